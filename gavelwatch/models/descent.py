@@ -1,0 +1,115 @@
+"""Data-parallel training of a network by local Adam with periodic averaging (Stich, 2019).
+
+An epoch is one Spark job. Every shard runs mini-batch Adam over its own rows from the common
+parameters; parameters and moments are then averaged, weighted by rows.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from gavelwatch.config import SEED
+from gavelwatch.functions.arrow import StepBatch
+from gavelwatch.models.layers import Tensors
+from gavelwatch.models.passes import scaled_batch, sharded
+from gavelwatch.operators.scaling import Scaler
+
+# Adds a mini-batch's gradients to its second argument and returns the mean loss. It is given the
+# parameters, the gradients, the scaled steps, the scaled padding step, the outcomes and a generator.
+Objective = Callable[[Tensors, Tensors, StepBatch, np.ndarray, np.ndarray, np.random.Generator], float]
+
+_MOMENTUM_DECAY = 0.9
+_VARIANCE_DECAY = 0.999
+_EPSILON = 1e-8
+_MIN_LOCAL_BATCH = 8
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How long and how fast a network learns. The learning rate halves every ``halving_epochs``."""
+
+    epochs: int = 50
+    batch_size: int = 32
+    learning_rate: float = 0.001
+    weight_decay: float = 0.01
+    halving_epochs: int = 10
+    seed: int = SEED
+
+    def rate_at(self, epoch: int) -> float:
+        """The learning rate of an epoch, counted from 1."""
+        return self.learning_rate * 0.5 ** ((epoch - 1) // self.halving_epochs)
+
+
+def descend(
+    examples: DataFrame, scaler: Scaler, initial: Tensors, objective: Objective, schedule: Schedule
+) -> tuple[Tensors, list[float]]:
+    """Fit parameters to stored ``(example_id, outcome, steps)`` rows; also returns each epoch's loss."""
+    row_count = examples.count()
+    if not row_count:
+        raise ValueError("There are no sequences to train on")
+    shapes = {name: tensor.shape for name, tensor in initial.items()}
+    weights = np.concatenate([tensor.ravel() for tensor in initial.values()])
+    state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
+    losses, updates = [], 0.0
+    rows = examples.select("example_id", "outcome", "steps")
+    with sharded(rows, "example_id", row_count, 2 * schedule.batch_size) as shards:
+        # Smaller local batches keep the number of updates near that of a single machine.
+        batch_size = max(schedule.batch_size // shards.count, min(_MIN_LOCAL_BATCH, schedule.batch_size))
+        trainer = _ShardTrainer(shapes, scaler, objective, schedule, batch_size)
+        for epoch in range(1, schedule.epochs + 1):
+            mean = shards.total(partial(trainer.run_epoch, epoch, updates), state) / row_count
+            losses.append(float(mean[0]))
+            updates, state = float(mean[1]), mean[2:].astype(np.float32).reshape(state.shape)
+    return _views(state[0], shapes), losses
+
+
+@dataclass(frozen=True)
+class _ShardTrainer:
+    shapes: dict[str, tuple[int, ...]]
+    scaler: Scaler
+    objective: Objective
+    schedule: Schedule
+    batch_size: int
+
+    def run_epoch(
+        self, epoch: int, updates: float, batches: Iterator[pa.RecordBatch], start: np.ndarray
+    ) -> np.ndarray:
+        """The shard's mean loss, update count and final state, each multiplied by its rows."""
+        rng = np.random.default_rng([self.schedule.seed, epoch, TaskContext.get().partitionId()])
+        state, gradient = start.copy(), np.empty_like(start[0])
+        tensors, gradients = _views(state[0], self.shapes), _views(gradient, self.shapes)
+        rows, loss = 0, 0.0
+        for records in batches:
+            batch, padding = scaled_batch(records["steps"], self.scaler, np.float32)
+            outcomes = records["outcome"].to_numpy()
+            parts = max(1, len(batch) // self.batch_size)
+            for picked in np.array_split(rng.permutation(len(batch)), parts):
+                np.multiply(state[0], self.schedule.weight_decay, out=gradient)
+                mean_loss = self.objective(tensors, gradients, batch.take(picked), padding, outcomes[picked], rng)
+                loss += len(picked) * mean_loss
+                updates += 1
+                _adam_update(state, gradient, updates, self.schedule.rate_at(epoch))
+            rows += len(batch)
+        return np.concatenate([[loss, rows * updates], rows * state.ravel()])
+
+
+def _adam_update(state: np.ndarray, gradient: np.ndarray, updates: float, rate: float) -> None:
+    weights, momentum, variance = state
+    momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
+    variance += (1 - _VARIANCE_DECAY) * (np.square(gradient) - variance)
+    spread = np.sqrt(variance / (1 - _VARIANCE_DECAY**updates)) + _EPSILON
+    weights -= rate / (1 - _MOMENTUM_DECAY**updates) * momentum / spread
+    # Weight decay takes unused weights towards subnormal numbers, on which processors are very slow.
+    for values in (weights, momentum):
+        values *= np.abs(values) > 1e-12
+
+
+def _views(flat: np.ndarray, shapes: dict[str, tuple[int, ...]]) -> Tensors:
+    ends = np.cumsum([np.prod(shape) for shape in shapes.values()])
+    parts = np.split(flat, ends[:-1])
+    return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts, strict=True)}
