@@ -84,6 +84,6 @@ def _bids_in_last_minute(placed: DataFrame) -> DataFrame:
             "auction",
             "bidder_id",
             f"""sum(leaving) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
-                + sum(entering - leaving) OVER ({window} ROWS UNBOUNDED PRECEDING) AS recent_bids""",
+                + sum(entering - leaving) OVER ({window} RANGE UNBOUNDED PRECEDING) AS recent_bids""",
         )
     )
