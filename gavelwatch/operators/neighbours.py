@@ -90,7 +90,7 @@ def nearest_neighbours(
     if exact and blocks > 1:
         pairs = materialize(pairs)
         queries, candidates = (
-            side.repartition(tasks, "home", "visited").groupBy("home", "visited")
+            side.toDF(*side.columns).repartition(tasks, "home", "visited").groupBy("home", "visited")
             for side in _plan_visits(points, pairs, blocks, k)
         )
         pairs = pairs.unionByName(queries.cogroup(candidates).applyInArrow(search, _PAIRS))

@@ -39,7 +39,7 @@ def fit_weighted_logistic(spark: SparkSession, data_dir: str, output_dir: str |
     pooled = materialize(mean_pooled_sequences(spark, data_dir).selectExpr("bidder_id", "outcome", "pooled AS inputs"))
     if not all(class_sizes(pooled)):
         return small_frame(spark, [], "bidder_id STRING, outcome INT, probability DOUBLE")
-    model = fit_logistic(add_class_weights(pooled), standardise=False, tolerance=1e-12)
+    model = fit_logistic(add_class_weights(pooled), standardise=False, tolerance=0.0)
     terms = [*zip(FEATURES, model.coefficients.toArray(), strict=True), ("intercept", model.intercept)]
     with output_store(spark, output_dir, "weighted_logistic").publish() as version:
         version.write("coefficients", small_frame(spark, terms, "term STRING, coefficient DOUBLE").coalesce(1))

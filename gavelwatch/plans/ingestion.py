@@ -5,6 +5,8 @@ record of what has been loaded. A file in that record is never loaded again. The
 can serve as the data folder of any other job.
 """
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.operators import parsing
@@ -23,7 +25,8 @@ def ingest_bid_files(
 ) -> DataFrame:
     """Load bid files into a typed table, matching columns by header and setting bad lines aside.
 
-    ``bids_csv`` is a file, folder or pattern. Without it, the lines come from the table ``csv_lines``.
+    ``bids_csv`` is a file, folder or pattern within the data folder. Without it, the lines come from
+    the table ``csv_lines``.
     """
     return _ingest(spark, data_dir, output_dir, BIDS_FEED, bids_csv)
 
@@ -62,7 +65,7 @@ def load_new_files(files: RawFiles, feed: Feed, store: Store, version: Version)
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed, path: str | None) -> DataFrame:
     if path:
-        files = RawFiles.from_text(read_text(spark, path))
+        files = RawFiles.from_text(read_text(spark, posixpath.join(data_dir, path)))
     else:
         files = RawFiles.from_line_table(read_table(spark, data_dir, "csv_lines").where(f"feed = '{feed.name}'"))
     store = output_store(spark, output_dir, feed.table)

@@ -3,9 +3,16 @@
 They go through Hadoop's client, so every path that Spark can read works here too.
 """
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A pattern that matches just this path. Readers take every path for a pattern; writers don't."""
+    return re.sub(r"([*?\[\]{}])", r"\\\1", path)
+
+
 class SharedPath:
     """A path on the storage that the cluster shares."""
 

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavelwatch.sources.files import SharedPath
+from gavelwatch.sources.files import SharedPath, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,4 +38,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
     SharedPath(spark, folder).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal(folder))

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.functions.sql import listed
-from gavelwatch.sources.files import SharedPath
+from gavelwatch.sources.files import SharedPath, literal
 from gavelwatch.sources.frames import union_all
 from gavelwatch.sources.scratch import new_folder
 
@@ -35,8 +35,8 @@ class Version:
     is_full: bool
 
     def location(self, table: str) -> str:
-        """Where a table of this version lies."""
-        return f"{self.path}/{table}.parquet"
+        """Where to read a table of this version from."""
+        return literal(f"{self.path}/{table}.parquet")
 
     def section(self, name: str) -> "Version":
         """A subfolder for a group of tables, committed together with the rest."""
@@ -44,7 +44,7 @@ class Version:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a table and return its rows as read back."""
-        rows.write.parquet(self.location(table))
+        rows.write.parquet(f"{self.path}/{table}.parquet")
         return self.spark.read.schema(rows.schema).parquet(self.location(table))
 
     def read(self, table: str) -> DataFrame:
@@ -67,7 +67,7 @@ class Store:
     def versions(self) -> list[Version]:
         """The committed versions that make up the present state, oldest first."""
         live: list[Version] = []
-        for marker in SharedPath(self.spark, f"{self.path}/v*/{MARKER}").matches():
+        for marker in SharedPath(self.spark, f"{literal(self.path)}/v*/{MARKER}").matches():
             name = marker.split("/")[-2]
             number, kind, _ = name[1:].split("-")
             version = Version(self.spark, f"{self.path}/{name}", int(number), kind == "full")

@@ -6,7 +6,7 @@ the CSV ingestion jobs.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavelwatch.sources.files import SharedPath
+from gavelwatch.sources.files import SharedPath, literal
 from gavelwatch.sources.schemas import COLUMNS, schema_of
 from gavelwatch.sources.store import Store
 
@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str, *, declared: bool
     """One input table, with its declared schema or, for reports on it, the one found in the files."""
     path = f"{data_dir}/{table}.parquet"
     if SharedPath(spark, path).exists():
-        return (spark.read.schema(schema_of(table)) if declared else spark.read).parquet(path)
+        return (spark.read.schema(schema_of(table)) if declared else spark.read).parquet(literal(path))
     ingested = Store(spark, f"{data_dir}/{table}")
     if not ingested.versions():
         raise FileNotFoundError(f"{data_dir} holds neither {table}.parquet nor an ingested {table} table")
