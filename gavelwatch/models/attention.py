@@ -9,7 +9,7 @@ Padding is not masked. It is the same in every sequence, though, which both scor
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
@@ -45,14 +45,17 @@ SHAPES = {
     "head2": (1, 16),
 }
 
-# In training, this many padding positions, redrawn each time, stand for all of a sequence's padding.
-PADDING_SAMPLES = 16
+# Training estimates the final mean from this many real steps and this many padding positions, drawn
+# afresh on every visit and weighted by the stretch they stand for. All real steps are attended to.
+STEP_SAMPLES = 24
+PADDING_SAMPLES = 8
 
 _HEAD_WIDTH = WIDTH // HEADS
 _QUERY_SCALE = 1 / math.sqrt(_HEAD_WIDTH)
 
-# Steps that go through the wide layer together; their activations fit a processor's cache.
-_STEP_CHUNK = 125
+# The wide layer is worked through in tiles of this many steps and units, which fit a processor's cache.
+_TILE_STEPS = 50
+_TILE_UNITS = 256
 
 
 @dataclass(frozen=True)
@@ -81,7 +84,7 @@ class AttentionNetwork:
         """Replace ``steps`` by ``score``."""
 
         def measure(steps: pa.Array) -> tuple[np.ndarray]:
-            return (self.probabilities(*scaled_batch(steps, scaler, np.float32)),)
+            return (self.probabilities(*scaled_batch(steps, scaler)),)
 
         return measure_sequences(sequences, measure, "score")
 
@@ -105,8 +108,8 @@ class AttentionNetwork:
         What padding contributes to the attention of other padding depends only on where it starts,
         so that part, by far the largest for most bidders, is worked out once per length.
         """
-        tensors = self.tensors
-        signal = position_signal(np.arange(self.n_steps)).astype(padding.dtype)
+        tensors, feed_forward = self.tensors, _tiled_feed_forward(self.tensors)
+        signal = position_signal(np.arange(self.n_steps))
         blank = linear(tensors, "embed", padding) + signal
         blank_q, blank_k, blank_v = _split_heads(tensors, blank)
         pooled = np.empty((len(batch), WIDTH))
@@ -121,9 +124,7 @@ class AttentionNetwork:
                 of_padding = _blend(among_padding, _attend(q[:, length:], k[:, :length], v[:, :length]))
                 attended = _join_heads(np.concatenate([of_real, of_padding], axis=1))
                 u = layer_norm(tensors, "norm1", h + linear(tensors, "attn_out", attended))
-                for part in np.split(u, range(_STEP_CHUNK, self.n_steps, _STEP_CHUNK)):
-                    part += linear(tensors, "ff2", relu(linear(tensors, "ff1", part)))
-                pooled[row] = layer_norm(tensors, "norm2", u).mean(axis=0, dtype=np.float64)
+                pooled[row] = layer_norm(tensors, "norm2", u + feed_forward(u)).mean(axis=0)
         logits = linear(tensors, "head2", relu(linear(tensors, "head1", pooled)))[:, 0]
         return np.exp(-np.logaddexp(0, -logits))
 
@@ -149,25 +150,24 @@ def add_focal_gradients(
     back = partial(layers.linear_backward, tensors, gradients)
     norm_back = partial(layers.layer_norm_backward, tensors, gradients)
     mask = partial(layers.dropout_mask, rng, rate=dropout)
+    signal = position_signal(np.arange(n_steps)).astype(padding.dtype)
     total = 0.0
     for row, outcome in enumerate(outcomes):
-        x, positions, shares = _with_sampled_padding(batch[row], padding, n_steps, rng)
+        positions, key_weights, asked, shares = _draw_positions(len(batch[row]), n_steps, rng, padding.dtype)
+        x = np.vstack([batch[row], np.tile(padding, (len(positions) - len(batch[row]), 1))])
 
-        h = linear(tensors, "embed", x) + position_signal(positions).astype(x.dtype)
+        h = linear(tensors, "embed", x) + signal[positions]
         q, k, v = _split_heads(tensors, h)
-        attention = q @ k.mT
-        attention -= attention.max(axis=2, keepdims=True)
-        np.exp(attention, out=attention)
-        attention *= shares
+        scores = q[:, asked] @ k.mT
+        attention = np.exp(scores - scores.max(axis=2, keepdims=True)) * key_weights
         attention /= attention.sum(axis=2, keepdims=True)
         kept_attention = attention * mask(attention)
         attended = _join_heads(kept_attention @ v)
-        attended_mask, widened_mask = mask(h), mask(h)
-        before_norm1 = h + linear(tensors, "attn_out", attended) * attended_mask
+        attended_mask, widened_mask = mask(attended), mask(attended)
+        before_norm1 = h[asked] + linear(tensors, "attn_out", attended) * attended_mask
         u = layer_norm(tensors, "norm1", before_norm1)
         wide = linear(tensors, "ff1", u)
-        wide_mask = mask(wide)
-        wide_mask *= wide > 0
+        wide_mask = mask(wide) * (wide > 0)
         wide *= wide_mask
         before_norm2 = u + linear(tensors, "ff2", wide) * widened_mask
         pooled = shares[None] @ layer_norm(tensors, "norm2", before_norm2)
@@ -180,16 +180,17 @@ def add_focal_gradients(
         d_head = back("head2", head, np.full((1, 1), slope / len(batch), x.dtype))
         d_z = shares[:, None] * back("head1", pooled, d_head * head_mask)
         d_u = norm_back("norm2", before_norm2, d_z)
-        d_wide = back("ff2", wide, d_u * widened_mask)
-        d_wide *= wide_mask
-        d_h = norm_back("norm1", before_norm1, d_u + back("ff1", u, d_wide))
-        d_attended = _per_head(back("attn_out", attended, d_h * attended_mask))
-        d_scores = d_attended @ v.mT
-        d_scores *= kept_attention
-        attention *= d_scores.sum(axis=2, keepdims=True)
-        d_scores -= attention
-        d_qkv = (d_scores @ k * _QUERY_SCALE, d_scores.mT @ q, kept_attention.mT @ d_attended)
-        back("embed", x, d_h + back("qkv", h, np.hstack([_join_heads(part) for part in d_qkv])))
+        d_wide = back("ff2", wide, d_u * widened_mask) * wide_mask
+        d_asked = norm_back("norm1", before_norm1, d_u + back("ff1", u, d_wide))
+        d_attended = _per_head(back("attn_out", attended, d_asked * attended_mask))
+        d_scores = d_attended @ v.mT * kept_attention
+        d_scores -= attention * d_scores.sum(axis=2, keepdims=True)
+        d_q = np.zeros_like(q)
+        d_q[:, asked] = d_scores @ k * _QUERY_SCALE
+        d_qkv = (d_q, d_scores.mT @ q[:, asked], kept_attention.mT @ d_attended)
+        d_h = back("qkv", h, np.hstack([_join_heads(part) for part in d_qkv]))
+        d_h[asked] += d_asked
+        back("embed", x, d_h)
     return total / len(batch)
 
 
@@ -202,15 +203,42 @@ def _focal_loss(logit: float, outcome: int) -> tuple[float, float]:
     return damping * entropy, -sign * damping * (1 - right + FOCAL_GAMMA * right * entropy)
 
 
-def _with_sampled_padding(
-    steps: np.ndarray, padding: np.ndarray, n_steps: int, rng: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All real steps and one padding step per stretch, with positions and shares of the sequence."""
-    stretches = min(PADDING_SAMPLES, n_steps - len(steps))
-    bounds = len(steps) + np.arange(stretches + 1) * (n_steps - len(steps)) // max(stretches, 1)
-    positions = np.concatenate([np.arange(len(steps)), rng.integers(bounds[:-1], bounds[1:])])
-    shares = np.concatenate([np.ones(len(steps)), np.diff(bounds)]) / n_steps
-    return np.vstack([steps, np.tile(padding, (stretches, 1))]), positions, shares.astype(steps.dtype)
+def _draw_positions(length: int, n_steps: int, rng: np.random.Generator, dtype: np.dtype) -> tuple[np.ndarray, ...]:
+    """The positions to attend to and their weights, and which of them to pool with what shares."""
+    real, real_sizes = _one_per_stretch(length, STEP_SAMPLES, rng)
+    blank, blank_sizes = _one_per_stretch(n_steps - length, PADDING_SAMPLES, rng)
+    return (
+        np.concatenate([np.arange(length), length + blank]),
+        np.concatenate([np.ones(length), blank_sizes]).astype(dtype),
+        np.concatenate([real, length + np.arange(len(blank))]),
+        (np.concatenate([real_sizes, blank_sizes]) / n_steps).astype(dtype),
+    )
+
+
+def _one_per_stretch(count: int, stretches: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Cut ``range(count)`` into at most that many even stretches: a random number from each, and their sizes."""
+    bounds = np.unique(np.arange(stretches + 1) * count // stretches)
+    return rng.integers(bounds[:-1], bounds[1:]), np.diff(bounds)
+
+
+def _tiled_feed_forward(tensors: Tensors) -> Callable[[np.ndarray], np.ndarray]:
+    """``ff2(relu(ff1(u)))``, which is most of the work of scoring, in the precision of the weights.
+
+    As relu(a + b) = max(a, -b) + b, the first bias moves out of the wide layer into the second.
+    """
+    widen = np.ascontiguousarray(tensors["ff1.weight"].reshape(-1, _TILE_UNITS, WIDTH).mT)
+    narrow = np.ascontiguousarray(tensors["ff2.weight"].T).reshape(-1, _TILE_UNITS, WIDTH)
+    floor = -tensors["ff1.bias"].reshape(-1, 1, _TILE_UNITS)
+    bias = linear(tensors, "ff2", tensors["ff1.bias"].astype(np.float64))
+
+    def feed_forward(u: np.ndarray) -> np.ndarray:
+        outputs = []
+        for tile in np.split(u.astype(widen.dtype), range(_TILE_STEPS, len(u), _TILE_STEPS)):
+            wide = tile @ widen
+            outputs.append((np.maximum(wide, floor, out=wide) @ narrow).sum(axis=0))
+        return np.concatenate(outputs) + bias
+
+    return feed_forward
 
 
 def _per_head(values: np.ndarray) -> np.ndarray:
@@ -223,7 +251,8 @@ def _join_heads(values: np.ndarray) -> np.ndarray:
 
 def _split_heads(tensors: Tensors, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Queries, already scaled, keys and values, each of shape (heads, steps, head width)."""
-    q, k, v = np.split(_per_head(linear(tensors, "qkv", h)), 3)
+    projected = linear(tensors, "qkv", h).astype(tensors["qkv.weight"].dtype, copy=False)
+    q, k, v = np.split(_per_head(projected), 3)
     return q * _QUERY_SCALE, k, v
 
 

@@ -68,21 +68,39 @@ def summarise(sequences: DataFrame, scaler: Scaler, n_steps: int = MAX_LEN) -> D
     )
 
 
-def fit_logistic(examples: DataFrame, *, standardise: bool = True, tolerance: float = 1e-5) -> LogisticRegressionModel:
+def fit_logistic(
+    examples: DataFrame, *, epochs: int = EPOCHS, standardise: bool = True, tolerance: float = 1e-5
+) -> LogisticRegressionModel:
     """Ridge logistic regression on ``inputs``, weighted by the column ``weight`` if there is one."""
+    if examples.isEmpty():
+        raise ValueError("There are no sequences to train on")
     estimator = LogisticRegression(
         labelCol="outcome",
         family="binomial",
         regParam=RIDGE,
         standardization=standardise,
         tol=tolerance,
-        maxIter=500,
+        maxIter=epochs,
     )
     if "weight" in examples.columns:
         estimator.setWeightCol("weight")
     return estimator.fit(_with_vectors(examples))
 
 
+def trace_logistic(examples: DataFrame) -> dict[int, PipelineModel]:
+    """The state of ``fit_logistic`` after every tenth pass, by the number of passes.
+
+    MLlib hands out only a fit's last state. The solver is deterministic and converges early, so the
+    one or two states before that are had by stopping it there.
+    """
+    final = fit_logistic(examples)
+    passes = final.summary.totalIterations
+    return {
+        epoch: PipelineModel([final if epoch >= passes else fit_logistic(examples, epochs=epoch)])
+        for epoch in range(SNAPSHOT_EPOCHS, EPOCHS + 1, SNAPSHOT_EPOCHS)
+    }
+
+
 def fit_perceptron(
     examples: DataFrame, hidden: Sequence[int] = HIDDEN_LAYERS, epochs: int = EPOCHS
 ) -> dict[int, PipelineModel]:

@@ -13,6 +13,7 @@ from gavelwatch.models.classifier import SummaryClassifier
 from gavelwatch.models.subspace import Subspace
 from gavelwatch.operators.scaling import Scaler
 from gavelwatch.operators.sequences import build_roster_sequences
+from gavelwatch.session import side_by_side
 from gavelwatch.sources.checkpoints import ModelCard, load_tensors, tensor_table
 from gavelwatch.sources.store import Version
 from gavelwatch.sources.tables import read_table
@@ -64,14 +65,16 @@ class Detector:
     def save(self, version: Version) -> None:
         """Write the card, the weights, the scaler and the codes."""
         spark = version.spark
-        version.write("checkpoints", self.card.to_frame(spark))
-        version.write("scaler", self.scaler.to_frame(spark).coalesce(1))
-        version.write("dictionary", self.dictionary)
+        tables = {
+            "checkpoints": self.card.to_frame(spark),
+            "scaler": self.scaler.to_frame(spark).coalesce(1),
+            "dictionary": self.dictionary,
+        }
         if isinstance(self.model, SummaryClassifier):
             self.model.stages.save(f"{version.path}/{_MLLIB_FOLDER}")
         else:
-            tensors = tensor_table(spark, self.card.model_type, self.model.tensors)
-            version.write("checkpoint_tensors", tensors.coalesce(1))
+            tables["checkpoint_tensors"] = tensor_table(spark, self.card.model_type, self.model.tensors).coalesce(1)
+        side_by_side(spark, lambda name: version.write(name, tables[name]), tables)
 
     def score(self, sequences: DataFrame) -> DataFrame:
         """Replace ``steps`` by ``score`` and the ``decision`` at the model's threshold."""

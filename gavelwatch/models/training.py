@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from gavelwatch.config import FEATURES, HUMAN, THRESHOLDS
+from gavelwatch.config import AUTOENCODER, FEATURES, HUMAN, THRESHOLDS
 from gavelwatch.functions.sql import double
 from gavelwatch.models.attention import AttentionNetwork
 from gavelwatch.models.autoencoder import AutoencoderNetwork
-from gavelwatch.models.classifier import SummaryClassifier, fit_perceptron, predict, summarise
+from gavelwatch.models.classifier import SummaryClassifier, predict, summarise, trace_logistic
 from gavelwatch.models.descent import Schedule
 from gavelwatch.models.detector import Detector, Model
 from gavelwatch.models.subspace import Subspace
@@ -23,6 +23,7 @@ from gavelwatch.operators.sampling import assign_split
 from gavelwatch.operators.scaling import Scaler, fit_scaler
 from gavelwatch.operators.sequences import unfold_steps
 from gavelwatch.operators.smote import synthesize_bots
+from gavelwatch.session import side_by_side
 from gavelwatch.sources.frames import small_frame, union_all
 from gavelwatch.sources.scratch import materialize
 from gavelwatch.sources.store import Version
@@ -40,7 +41,7 @@ class TrainingData:
     @classmethod
     def split(cls, sequences: DataFrame) -> "TrainingData":
         """Split a stored table of labelled sequences, keeping the class shares."""
-        return cls.of(with_split(sequences))
+        return cls.of(assign_split(sequences.select("bidder_id", "outcome", "length", "steps")))
 
     @classmethod
     def of(cls, sequences: DataFrame, features: tuple[str, ...] = FEATURES) -> "TrainingData":
@@ -86,12 +87,6 @@ class TrainingData:
         return materialize(summarise(examples, self.scaler))
 
 
-def with_split(sequences: DataFrame) -> DataFrame:
-    """A stored table of labelled sequences, stored again with their ``split``."""
-    splits = assign_split(sequences.select("bidder_id", "outcome"))
-    return materialize(splits.join(sequences.select("bidder_id", "length", "steps"), "bidder_id"))
-
-
 def loss_curve(snapshots: dict[int, PipelineModel], summaries: DataFrame) -> DataFrame:
     """Per snapshot of a fit: the loss on the balanced set and on the test split, and the verdict."""
     scored = union_all(
@@ -101,14 +96,17 @@ def loss_curve(snapshots: dict[int, PipelineModel], summaries: DataFrame) -> Dat
 
 
 def train_summary_classifier(data: TrainingData, dictionary: DataFrame, version: Version) -> Detector:
-    """Fit the standard classifier to the balanced set, and write it with its reports."""
+    """Fit the standard classifier to the balanced set, and write it with its reports.
+
+    It is linear and regularised, because a network soon memorises the few real bots there are.
+    """
     summaries = data.summaries()
-    snapshots = fit_perceptron(summaries.where("split = 'train'"))
+    snapshots = trace_logistic(summaries.where("split = 'train'"))
     curve = version.write("loss_curve", loss_curve(snapshots, summaries))
     last = max(snapshots)
-    overfitting = version.write("overfitting", curve.where(f"epoch = {last}"))
+    version.write("overfitting", curve.where(f"epoch = {last}"))
     test_scores = predict(snapshots[last], summaries.where("split = 'test'"))
-    return _publish(SummaryClassifier(snapshots[last]), data, dictionary, test_scores, version, overfitting)
+    return _publish(SummaryClassifier(snapshots[last]), data, dictionary, test_scores, version)
 
 
 def train_attention(data: TrainingData, dictionary: DataFrame, version: Version, schedule: Schedule) -> Detector:
@@ -117,8 +115,8 @@ def train_attention(data: TrainingData, dictionary: DataFrame, version: Version,
     model, losses = AttentionNetwork.fit(examples.where("split = 'train'"), data.scaler, schedule)
     _write_losses(losses, version)
     scored = materialize(model.score(examples, data.scaler)).selectExpr("*", f"{schedule.epochs} AS epoch")
-    overfitting = version.write("overfitting", evaluation.measure_overfitting(scored, ["epoch"]))
-    return _publish(model, data, dictionary, scored.where("split = 'test'"), version, overfitting)
+    version.write("overfitting", evaluation.measure_overfitting(scored, ["epoch"]))
+    return _publish(model, data, dictionary, scored.where("split = 'test'"), version)
 
 
 def train_subspace(data: TrainingData, dictionary: DataFrame, version: Version) -> Detector:
@@ -141,12 +139,7 @@ def _write_losses(losses: list[float], version: Version) -> None:
 
 
 def _publish(
-    model: Model,
-    data: TrainingData,
-    dictionary: DataFrame,
-    test_scores: DataFrame,
-    version: Version,
-    overfitting: DataFrame | None = None,
+    model: Model, data: TrainingData, dictionary: DataFrame, test_scores: DataFrame, version: Version
 ) -> Detector:
     """Write the reports on the test split, then the model with what they measured."""
     keys = ["model_type"]
@@ -160,14 +153,17 @@ def _publish(
             "score",
         ),
     )
-    version.write("threshold_sweep", evaluation.sweep_thresholds(judged, keys))
-    measured = [evaluation.ranking_quality(judged, keys).select("precision", "recall", "f1", "auc")]
-    if overfitting is None:
-        version.write("error_histogram", evaluation.bin_scores(judged, keys))
-        separation = version.write("error_separation", evaluation.separate_scores(judged, keys))
-        measured.append(separation.selectExpr("human_mean AS human_error", "bot_mean AS bot_error"))
+    reports = {"threshold_sweep": evaluation.sweep_thresholds, "ranking": evaluation.ranking_quality}
+    if model.model_type == AUTOENCODER:
+        reports |= {"error_histogram": evaluation.bin_scores, "error_separation": evaluation.separate_scores}
+    tables = side_by_side(version.spark, lambda name: version.write(name, reports[name](judged, keys)), reports)
+    written = dict(zip(reports, tables, strict=True))
+
+    measured = [written["ranking"].select("precision", "recall", "f1", "auc")]
+    if model.model_type == AUTOENCODER:
+        measured.append(written["error_separation"].selectExpr("human_mean AS human_error", "bot_mean AS bot_error"))
     else:
-        measured.append(overfitting.select("train_loss", "test_loss", "gap"))
+        measured.append(version.read("overfitting").select("train_loss", "test_loss", "gap"))
     metrics = {name: value for report in measured for row in report.take(1) for name, value in row.asDict().items()}
     detector = Detector.of(model, data.scaler, dictionary, metrics)
     detector.save(version)

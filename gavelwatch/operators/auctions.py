@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from gavelwatch.config import BID_ORDER
-from gavelwatch.functions.bids import MINUTE_MS, period_start
+from gavelwatch.functions.bids import HOUR_MS, MINUTE_MS
 from gavelwatch.functions.sql import exprs
 from gavelwatch.operators.labels import attach_labels
 from gavelwatch.operators.ordering import with_previous
@@ -41,49 +41,38 @@ def bot_shares(bids: DataFrame, labels: DataFrame) -> DataFrame:
 def bid_velocity(bids: DataFrame) -> DataFrame:
     """Per auction and bidder: the busiest minute, and how quickly they answer a rival's bid."""
     placed = bids.where("auction IS NOT NULL").select("auction", "bidder_id", *BID_ORDER)
-    delays = with_previous(placed, ["auction"], BID_ORDER, ["bidder_id", "time"]).selectExpr(
-        "auction",
-        "bidder_id",
-        "1 AS bids",
-        "if(bidder_id != previous_bidder_id, time - previous_time, NULL) AS delay",
+    instants = (
+        with_previous(placed, ["auction"], BID_ORDER, ["bidder_id", "time"])
+        .selectExpr("*", "if(bidder_id != previous_bidder_id, time - previous_time, NULL) AS delay")
+        .groupBy("auction", "slice", "bidder_id", "time")
+        .agg(*exprs("count(*) AS bids", "count(delay) AS answers", "sum(delay) AS waited"))
     )
     return (
-        delays.unionByName(_bids_in_last_minute(placed), allowMissingColumns=True)
+        _with_bids_in_minute(instants)
         .groupBy("auction", "bidder_id")
         .agg(
             *exprs(
                 "sum(bids) AS bid_count",
-                "max(recent_bids) AS peak_per_minute",
-                "count(delay) AS responses",
-                "avg(delay) AS mean_response_ms",
+                "max(in_minute) AS peak_per_minute",
+                "sum(answers) AS responses",
+                "try_divide(sum(waited), sum(answers)) AS mean_response_ms",
             )
         )
     )
 
 
-def _bids_in_last_minute(placed: DataFrame) -> DataFrame:
-    """Every value that a pair's count of bids in the past sixty seconds takes.
+def _with_bids_in_minute(instants: DataFrame) -> DataFrame:
+    """Add ``in_minute``, the pair's bids in the sixty seconds from each instant on.
 
-    A sliding frame would put a busy pair in one task and add up each frame afresh. Instead a bid
-    enters the count in its own clock minute and leaves it at the same offset in the next. Within a
-    minute the count is then the bids that have entered plus those that have yet to leave: a running
-    sum over at most 60,000 offsets, however many bids there are.
+    The window runs per clock hour, which has only so many instants however busy a pair is. An
+    hour's first minute is lent to the hour before, whose last intervals reach into it. The count is
+    the difference of two growing frames, because Spark would add up a sliding one afresh for each row.
     """
-    start = period_start("time", MINUTE_MS)
-    window = "PARTITION BY auction, bidder_id, minute ORDER BY offset"
+    hour = f"time DIV {HOUR_MS}"
+    up_to = "PARTITION BY auction, bidder_id, hour ORDER BY time RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    in_minute = f"sum(bids) OVER ({up_to} {MINUTE_MS - 1} FOLLOWING) - nvl(sum(bids) OVER ({up_to} 1 PRECEDING), 0)"
     return (
-        placed.groupBy("auction", "bidder_id", "time")
-        .agg(*exprs("count(*) AS bids"))
-        .selectExpr(
-            "auction",
-            "bidder_id",
-            f"pmod(time, {MINUTE_MS}) AS offset",
-            f"stack(2, {start}, bids, 0L, {start} + {MINUTE_MS}, 0L, bids) AS (minute, entering, leaving)",
-        )
-        .selectExpr(
-            "auction",
-            "bidder_id",
-            f"""sum(leaving) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
-                + sum(entering - leaving) OVER ({window} RANGE UNBOUNDED PRECEDING) AS recent_bids""",
-        )
+        instants.selectExpr("*", f"explode(sequence((time - {MINUTE_MS}) DIV {HOUR_MS}, {hour})) AS hour")
+        .selectExpr("*", f"{in_minute} AS in_minute")
+        .where(f"hour = {hour}")
     )

@@ -72,7 +72,7 @@ def count_values(bids: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def summarise_histories(bids: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per scope: the bids, their gaps (0 for a first bid) and how often they repeat the bid before.
+    """Per scope: bidders, bids, their gaps (0 for a first bid) and how often they repeat the bid before.
 
     Spark prunes the work for whichever columns a caller leaves out.
     """
@@ -95,6 +95,7 @@ def summarise_histories(bids: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("scope")
         .agg(
             *exprs(
+                "count(*) AS bidders",
                 "sum(bids) AS bid_count",
                 "min(shortest) AS min_gap",
                 "max(longest) AS max_gap",
@@ -174,15 +175,15 @@ def measure_rhythm(bids: DataFrame, labels: DataFrame) -> DataFrame:
     # A first bid has no gap. It is counted with frequency 0, which keeps one-bid bidders in sight.
     gaps = (
         history_features(keep_labelled(bids, labels), like=bids)
-        .groupBy("bidder_id", "time_diff")
+        .groupBy("bidder_id", "slice", "time_diff")
         .agg(
             *exprs(
-                "count_if(pos > 1) AS frequency",
+                "count_if(NOT is_first) AS frequency",
                 "sum(same_auction_flag) AS same_auctions",
                 "sum(same_device_flag) AS same_devices",
             )
         )
-        .selectExpr("*", "time_diff * frequency AS span")
+        .selectExpr("* EXCEPT (slice)", "time_diff * frequency AS span")
     )
     deviation = "time_diff - try_divide(span_total, frequency_total)"
     rhythm = (

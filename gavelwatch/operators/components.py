@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     contractions: list[DataFrame] = []
     while edges.count() > few_edges:
         leaders = materialize(_choose_leaders(edges, seed=len(contractions)))
-        edges = _distinct_edges(_contract(edges, leaders))
+        edges = _distinct_edges(_between_leaders(edges, leaders))
         contractions.append(leaders)
 
     components = materialize(edges.coalesce(1).mapInArrow(_merge_edges, "node STRING, component STRING"))
@@ -52,7 +52,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     size = size_in_bytes(leaders)
     renamed = edges
     for end in ("a", "b"):

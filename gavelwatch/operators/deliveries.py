@@ -17,10 +17,14 @@ _KEY_BYTES = 32
 def unseen_bids(delivery: DataFrame, known: DataFrame) -> DataFrame:
     """One row for each ``bid_id`` of the delivery that ``known`` lacks.
 
-    A small delivery is broadcast to pick its ids out of ``known``, which then isn't shuffled.
+    Only the delivery's range of ids is read from ``known``. A small delivery is broadcast to pick its
+    ids out of that, so that nothing else is shuffled.
     """
-    known_ids = known.select("bid_id")
-    size = delivery.count() * _KEY_BYTES
+    count, first, last = delivery.selectExpr("count(*)", "min(bid_id)", "max(bid_id)").collect()[0]
+    if not count:
+        return delivery
+    known_ids = known.select("bid_id").where(f"bid_id BETWEEN {first}L AND {last}L")
+    size = count * _KEY_BYTES
     if fits_broadcast(delivery.sparkSession, size):
         known_ids = lookup(known_ids, delivery.select("bid_id"), ["bid_id"], "left_semi", dimension_bytes=size)
     return delivery.distinct().join(known_ids.distinct(), "bid_id", "left_anti")
@@ -29,12 +33,11 @@ def unseen_bids(delivery: DataFrame, known: DataFrame) -> DataFrame:
 def merge_earliest(kept: DataFrame | None, arrivals: DataFrame, max_len: int = MAX_LEN) -> DataFrame:
     """The new earliest bids, with ``pos``, of every bidder who gains one from ``arrivals``.
 
-    ``kept`` holds all bidders' earliest bids so far, with at least the columns of ``arrivals``.
+    ``kept`` holds those bidders' earliest bids so far, with at least the columns of ``arrivals``.
     """
     if kept is None:
         return keep_earliest(arrivals, max_len)
-    touched = kept.join(arrivals.select("bidder_id").distinct(), "bidder_id", "left_semi")
-    both = touched.selectExpr(*arrivals.columns, "false AS is_new").unionByName(
+    both = kept.selectExpr(*arrivals.columns, "false AS is_new").unionByName(
         arrivals.selectExpr("*", "true AS is_new")
     )
     return (
@@ -48,11 +51,11 @@ def merge_earliest(kept: DataFrame | None, arrivals: DataFrame, max_len: int = M
 def merge_sequences(stored: DataFrame, coded_arrivals: DataFrame, max_len: int = MAX_LEN) -> DataFrame:
     """The labelled sequences that encoded new bids alter or add, with their ``change``.
 
-    ``change`` is relative to the last full build, so it survives later deliveries.
+    ``stored`` holds those bidders' sequences so far. ``change`` is relative to the last full build,
+    so it survives later deliveries.
     """
     cells = (f"bigint(kept.steps[{FEATURES.index(name)}]) AS {name}" for name in ("time", *CATEGORIES))
-    touched = stored.join(coded_arrivals.select("bidder_id").distinct(), "bidder_id", "left_semi")
-    kept = touched.selectExpr("bidder_id", "outcome", "explode(arrays_zip(bid_ids, steps)) AS kept").selectExpr(
+    kept = stored.selectExpr("bidder_id", "outcome", "explode(arrays_zip(bid_ids, steps)) AS kept").selectExpr(
         "bidder_id", "outcome", "kept.bid_ids AS bid_id", *cells
     )
     steps = add_step_features(merge_earliest(kept, coded_arrivals, max_len))
@@ -63,5 +66,5 @@ def merge_sequences(stored: DataFrame, coded_arrivals: DataFrame, max_len: int =
             WHEN steps != earlier_steps THEN 'updated'
             ELSE earlier_change
         END AS change"""
-    earlier = touched.selectExpr("bidder_id", "steps AS earlier_steps", "change AS earlier_change")
+    earlier = stored.selectExpr("bidder_id", "steps AS earlier_steps", "change AS earlier_change")
     return rebuilt.join(earlier, "bidder_id", "left").selectExpr(*rebuilt.columns, change)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from gavelwatch.config import CATEGORIES, UNSEEN_CODE
 from gavelwatch.functions.bids import filled
 from gavelwatch.functions.sql import exprs, unpivot
-from gavelwatch.operators.labels import labelled_bidders
+from gavelwatch.operators.labels import attach_labels, labelled_bidders
 from gavelwatch.operators.ordering import number_rows, running_totals
 from gavelwatch.operators.skew import TABLE_BYTES, lookup
 from gavelwatch.sources.scratch import materialize
@@ -68,11 +68,20 @@ def encode(bids: DataFrame, dictionary: DataFrame, *, like: DataFrame | None = N
     )
 
 
-def code_drift(bids: DataFrame, labels: DataFrame, roster: DataFrame) -> DataFrame:
-    """The values whose code among labelled bids differs from their code among all bids.
+def fit_both_dictionaries(bids: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored dictionaries of the labelled bidders' bids and of all bids, from one pass over the log."""
+    values = (
+        category_values(attach_labels(bids, labels), "outcome")
+        .groupBy("column_name", "value")
+        .agg(*exprs("int(count(outcome) > 0) AS trained"))
+    )
+    codes = materialize(_numbered_twice(values))
+    training = codes.where("trained = 1").selectExpr("column_name", "value", "training_code AS code")
+    return training, codes.selectExpr("column_name", "value", "scoring_code AS code")
 
-    Both numberings are running counts over the same sorted values, so one pass gives both.
-    """
+
+def code_drift(bids: DataFrame, labels: DataFrame, roster: DataFrame) -> DataFrame:
+    """The values whose code among labelled bids differs from their code among all bids."""
     roles = (
         labelled_bidders(labels)
         .selectExpr("bidder_id", "1 AS is_labelled", "0 AS on_roster")
@@ -84,18 +93,19 @@ def code_drift(bids: DataFrame, labels: DataFrame, roster: DataFrame) -> DataFra
         category_values(lookup(bids, roles, ["bidder_id"]), "is_labelled", "on_roster")
         .groupBy("column_name", "value")
         .agg(*exprs("nvl(max(is_labelled), 0) AS trained", "count_if(on_roster = 1) AS roster_bids"))
-        .selectExpr("*", "1 AS seen")
     )
     return (
-        running_totals(materialize(values), ["column_name"], ["value"], ["trained", "seen"])
-        .selectExpr(
-            "column_name",
-            "value",
-            "if(trained = 1, trained_so_far - 1, NULL) AS training_code",
-            "seen_so_far - 1 AS scoring_code",
-            "roster_bids",
-        )
+        _numbered_twice(values)
         .where("training_code IS DISTINCT FROM scoring_code")
+        .selectExpr("column_name", "value", "training_code", "scoring_code", "roster_bids")
+    )
+
+
+def _numbered_twice(values: DataFrame) -> DataFrame:
+    """Both codes are running counts over the same sorted values: of the ``trained`` ones, and of all."""
+    marked = materialize(values).selectExpr("*", "1 AS seen")
+    return running_totals(marked, ["column_name"], ["value"], ["trained", "seen"]).selectExpr(
+        *values.columns, "if(trained = 1, trained_so_far - 1, NULL) AS training_code", "seen_so_far - 1 AS scoring_code"
     )
 
 

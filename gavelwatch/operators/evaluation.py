@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from gavelwatch.config import THRESHOLD_GRIDS
 from gavelwatch.functions import metrics
-from gavelwatch.functions.sql import array, double, exprs, listed, ratio
+from gavelwatch.functions.sql import array, double, exprs, ratio
 from gavelwatch.operators.ordering import running_totals
 from gavelwatch.operators.skew import lookup
 from gavelwatch.sources.scratch import materialize

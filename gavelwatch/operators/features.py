@@ -17,14 +17,16 @@ _FROM_PREVIOUS = (
 )
 
 
-def history_features(bids: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
-    """``pos``, ``time_diff`` and both repeat flags for every bid, however long a history is.
+def history_features(bids: DataFrame, *, numbered: bool = False, like: DataFrame | None = None) -> DataFrame:
+    """``time_diff``, both repeat flags and ``is_first`` for every bid, however long a history is.
 
-    ``like`` may name the log that ``bids`` was selected from.
+    ``numbered`` adds ``pos``. ``like`` may name the log from which ``bids`` selects some bidders.
+    The result is partitioned by ``bidder_id`` and ``slice``.
     """
     narrow = fill_missing(bids.selectExpr("bidder_id", "bid_id", *_COMPARED))
-    ordered = with_previous(narrow, ["bidder_id"], BID_ORDER, _COMPARED, like=like)
-    return ordered.selectExpr("bidder_id", "pos", "bid_id", "time", *_FROM_PREVIOUS)
+    whole = None if like is None else fill_missing(like)
+    ordered = with_previous(narrow, ["bidder_id"], BID_ORDER, _COMPARED, numbered=numbered, like=whole)
+    return ordered.selectExpr("*", *_FROM_PREVIOUS, "previous_time IS NULL AS is_first")
 
 
 def keep_earliest(bids: DataFrame, max_len: int = MAX_LEN) -> DataFrame:
@@ -37,7 +39,7 @@ def keep_earliest(bids: DataFrame, max_len: int = MAX_LEN) -> DataFrame:
     if max_len <= int(bids.sparkSession.conf.get(setting)):
         numbered = with_few_partials(bids).selectExpr("*", f"row_number() OVER ({_HISTORY}) AS pos")
     else:
-        numbered = with_previous(bids, ["bidder_id"], BID_ORDER, [])
+        numbered = with_previous(bids, ["bidder_id"], BID_ORDER, [], numbered=True)
     return numbered.where(f"pos <= {max_len}").selectExpr(*bids.columns, "int(pos) AS pos")
 
 

@@ -15,6 +15,7 @@ the best few candidates, so no pairs are ever shuffled and no region of the spac
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -32,8 +33,12 @@ from gavelwatch.sources.scratch import materialize
 
 NEIGHBOURS = 5
 
+# Blocks grow with the square root of the input, within these bounds. Planning visits takes the exact
+# search several jobs, which small blocks would not repay.
 MIN_BLOCK_ROWS = 64
+MIN_EXACT_BLOCK_ROWS = 512
 MAX_BLOCK_ROWS = 2048
+
 MAX_CURVES = 24
 
 # Consecutive blocks share a bounding box, so that no more than this many boxes go to the tasks.
@@ -47,7 +52,7 @@ _STRETCH_STARTS = np.array([0, 1, 2, 4, 7, 11, 17, 25, 36, 52, 74, 104, 145, 200
 _LENGTH_WEIGHT = 32
 _CURVE_BITS = 9
 
-_QUERY_CHUNK = 256
+_QUERY_CHUNK = 64
 _PAIRS = "bidder_id STRING, neighbour_id STRING, distance DOUBLE"
 
 
@@ -65,8 +70,8 @@ def nearest_neighbours(
     """
     count = sequences.count()
     if block_rows is None:
-        wanted = (24 if exact else 8) * math.isqrt(count)
-        block_rows = min(max(wanted, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+        smallest = MIN_EXACT_BLOCK_ROWS if exact else MIN_BLOCK_ROWS
+        block_rows = min(max(8 * math.isqrt(count), smallest), MAX_BLOCK_ROWS)
     blocks = max(1, math.ceil(count / block_rows))
     curves = 1 if exact else min(max(math.ceil(1.5 * math.log2(blocks)), 1), MAX_CURVES)
     weights = 1.0 / np.asarray(scale)
@@ -198,47 +203,56 @@ def _closest(queries: pa.Table, candidates: pa.Table, weights: np.ndarray, k: in
     A matrix product shortlists, with room for its cancellation error. Distances are then taken
     from the differences themselves, so equal sequences tie exactly, in whichever task they meet.
     """
-    candidates = candidates.sort_by("bidder_id")
-    asking, offered = (StepBatch.from_arrow(side["steps"], len(weights)) for side in (queries, candidates))
-    if not len(asking) or not len(offered):
+    if not len(queries) or not len(candidates):
         return _pair_table(queries, candidates, [])
-    width = max(asking.lengths.max(), offered.lengths.max())
+    candidates = _without_surplus_copies(candidates.sort_by("bidder_id"), len(weights), k)
+    asking, offered = (StepBatch.from_arrow(side["steps"], len(weights)) for side in (queries, candidates))
     own_column = pc.index_in(queries["bidder_id"], candidates["bidder_id"]).fill_null(-1).to_numpy()
     limits = np.square(queries["radius"].to_numpy())
-
+    metric = np.square(weights)
+    width = max(asking.lengths.max(), offered.lengths.max())
     others = offered.dense(width)
-    centre = others.mean(axis=0)
-    right = ((others - centre) * weights).reshape(len(others), -1)
-    right_norms = np.einsum("ij,ij->i", right, right)
+    other_norms = np.einsum("ijk,ijk->ik", others, others) @ metric
+    last = min(k, len(others)) - 1
 
     found = []
     for start, chunk in zip(range(0, len(asking), _QUERY_CHUNK), asking.chunks(_QUERY_CHUNK), strict=True):
-        own = chunk.dense(width)
-        left = ((own - centre) * weights).reshape(len(own), -1)
-        left_norms = np.einsum("ij,ij->i", left, left)
-        estimates = left_norms[:, None] + right_norms - 2 * (left @ right.T)
-        is_other = own_column[start : start + len(own), None] != np.arange(len(others))
-        estimates[~is_other] = np.inf
-        last = min(k, len(others)) - 1
-        cut = np.minimum(np.partition(estimates, last, axis=1)[:, last], limits[start : start + len(own)])
-        margin = 1e-11 * (left_norms + right_norms.max())
-        rows, columns = np.nonzero((estimates <= (cut + margin)[:, None]) & is_other)
-
-        distances = _distances(own, rows, others, columns, weights)
+        own, part = chunk.dense(width), slice(start, start + len(chunk))
+        own_norms = np.einsum("ijk,ijk->ik", own, own) @ metric
+        products = (own * metric).reshape(len(own), -1) @ others.reshape(len(others), -1).T
+        is_other = own_column[part, None] != np.arange(len(others))
+        estimates = np.where(is_other, own_norms[:, None] + other_norms - 2 * products, np.inf)
+        cut = np.minimum(np.partition(estimates, last, axis=1)[:, last], limits[part])
+        margin = 1e-11 * (own_norms + other_norms.max())
+        rows, columns = np.nonzero(is_other & (estimates <= (cut + margin)[:, None]))
+
+        distances = _distances(own, rows, others, columns, metric)
         order = np.lexsort((columns, distances, rows))
         best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
         found.append((rows[best] + start, columns[best], distances[best]))
     return _pair_table(queries, candidates, found)
 
 
+def _without_surplus_copies(candidates: pa.Table, width: int, k: int) -> pa.Table:
+    """Of equal sequences in id order, only the first ``k + 1`` can be among anyone's nearest."""
+    batch = StepBatch.from_arrow(candidates["steps"], width)
+    seen: Counter[bytes] = Counter()
+    kept = []
+    for row in range(len(batch)):
+        cells = batch[row].tobytes()
+        seen[cells] += 1
+        kept.append(seen[cells] <= k + 1)
+    return candidates if all(kept) else candidates.filter(kept)
+
+
 def _distances(
-    left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray, weights: np.ndarray
+    left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray, metric: np.ndarray
 ) -> np.ndarray:
     distances = np.empty(len(rows))
     for start in range(0, len(rows), _QUERY_CHUNK):
         part = slice(start, start + _QUERY_CHUNK)
-        per_feature = np.square(left[rows[part]] - right[columns[part]]).sum(axis=1)
-        distances[part] = np.sqrt((per_feature * np.square(weights)).sum(axis=1))
+        differences = left[rows[part]] - right[columns[part]]
+        distances[part] = np.sqrt((np.square(differences).sum(axis=1) * metric).sum(axis=1))
     return distances
 
 

@@ -1,11 +1,12 @@
 """Row numbers, running totals and lags within groups of any size.
 
 A window function sends a whole group to one task, and adaptive execution cannot split it. Here a
-group that is too large is cut into consecutive slices at points read off a sample. The window runs
-per slice, and a small table of what precedes each slice stitches the slices together again. The
-rows are still shuffled only once, and input without a large group gets the plain window.
+group that is too large is cut into consecutive slices, each ending at a row picked from a sample,
+and the window runs per slice. A slice's first row looks back to the cut before it; sums add a small
+table of what the earlier slices hold. The rows are still shuffled only once, and input without a
+large group gets the plain window.
 
-The input is read up to three times, so pass a table scan or a materialized result. Group keys and
+The input is read several times, so pass a table scan or a materialized result. Group keys and
 ordering columns must not be null.
 """
 
@@ -28,7 +29,7 @@ _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Where the large groups are cut. Its size is bounded by that of the sample."""
+    """The rows at which the large groups are cut. Their number is bounded by the size of the sample."""
 
     points: DataFrame
     most_per_group: int
@@ -37,21 +38,14 @@ class _Cuts:
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add the BIGINT column ``name``: a row's place in its group, from 1."""
-    return _scan(rows, keys, order, _find_cuts(rows, keys, order), running={name: "1"})
+    return _scan(rows, keys, order, _find_cuts(rows, keys, order), running={name: "1"}).drop("slice")
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``COLUMN_so_far``, the sum up to and including the row, and the group's ``COLUMN_total``."""
-    return _scan(
-        rows,
-        keys,
-        order,
-        _find_cuts(rows, keys, order),
-        running={f"{column}_so_far": column for column in columns},
-        totals={f"{column}_total": column for column in columns},
-    )
+    running = {f"{column}_so_far": column for column in columns}
+    totals = {f"{column}_total": column for column in columns}
+    return _scan(rows, keys, order, _find_cuts(rows, keys, order), running=running, totals=totals).drop("slice")
 
 
 def with_previous(
@@ -60,40 +54,45 @@ def with_previous(
     order: Sequence[str],
     columns: Sequence[str],
     *,
+    numbered: bool = False,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``pos``, from 1, and ``previous_COLUMN`` from the row before, null at the first row.
+    """Add ``previous_COLUMN`` from the row before, null at a group's first row.
+
+    ``numbered`` adds ``pos``, from 1, at the price of one more pass over the large groups. Rows that
+    tie in ``order`` must be copies of each other; they take consecutive positions. ``like`` may name
+    a cheaper table, of which the rows are some whole groups, to find the cuts in.
 
-    Rows that tie in ``order`` must be copies of each other; they take consecutive positions.
-    ``like`` may name a cheaper table that the rows were selected from, to find the cuts in.
+    The result is partitioned by the keys and its column ``slice``, so an aggregate that groups by
+    at least those needs no further shuffle.
     """
-    cuts = _find_cuts(rows if like is None else like, keys, order)
+    cuts = _find_cuts(rows if like is None else like, keys, order, columns)
     if cuts is None or not cuts.has_many_copies:
-        return _scan(rows, keys, order, cuts, running={"pos": "1"}, lagged=columns)
+        return _scan(rows, keys, order, cuts, running={"pos": "1"} if numbered else {}, lagged=columns)
 
     # No cut can separate copies, so they are ordered as one counted row and multiplied out again.
     counted = rows.groupBy(*rows.columns).agg(*exprs("count(*) AS _copies"))
-    scanned = _scan(counted, keys, order, cuts, running={"_last": "_copies"}, lagged=columns)
-    return repeat_rows(scanned, "_copies", [*keys, "_last"]).selectExpr(
+    scanned = _scan(counted, keys, order, cuts, running={"pos": "_copies"} if numbered else {}, lagged=columns)
+    return repeat_rows(scanned, "_copies", [*keys, *order]).selectExpr(
         *rows.columns,
-        "_last - _copies + copy_no AS pos",
+        *(["pos - _copies + copy_no AS pos"] if numbered else []),
         *(f"if(copy_no = 1, previous_{column}, {column}) AS previous_{column}" for column in columns),
+        "slice",
     )
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    sample = sample_shares(rows.selectExpr(*keys, f"struct({listed(order)}) AS _point"))
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lagged: Sequence[str] = ()) -> _Cuts | None:
+    cut = listed([f"struct({listed(order)}) AS _point", *lagged])
+    sample = sample_shares(rows.selectExpr(*keys, f"struct({cut}) AS _cut"))
     if sample is None:
         return None
-    window = f"PARTITION BY {listed(keys)} ORDER BY _point"
+    window = f"PARTITION BY {listed(keys)} ORDER BY _cut"
     found = (
-        sample.selectExpr(
-            "*", f"row_number() OVER ({window}) AS _place", f"count(*) OVER ({window} {_WHOLE}) AS _size"
-        )
+        sample.selectExpr("*", f"row_number() OVER ({window}) AS _place", f"count(*) OVER ({window} {_WHOLE}) AS _size")
         .where(f"_size > {SAMPLES_PER_SHARE} AND _place % {_SAMPLES_PER_SLICE} = 0")
-        .selectExpr("*", f"_point <=> lag(_point) OVER ({window}) AS _repeats")
+        .selectExpr("*", f"_cut <=> lag(_cut) OVER ({window}) AS _repeats")
         .groupBy(*keys)
-        .agg(*exprs("sort_array(collect_list(_point)) AS _cuts", "bool_or(_repeats) AS _repeats"))
+        .agg(*exprs("sort_array(collect_list(_cut)) AS _cuts", "bool_or(_repeats) AS _repeats"))
         .toArrow()
     )
     if not found.num_rows:
@@ -106,12 +105,12 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
 
 
 def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: _Cuts) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before the row, by an unrolled binary search."""
-    sliced = rows.join(F.broadcast(cuts.points), list(keys), "left").selectExpr("*", "0 AS _slice")
+    """Add ``slice``, the number of cuts before the row, by an unrolled binary search."""
+    sliced = rows.join(F.broadcast(cuts.points), list(keys), "left").selectExpr("*", "0 AS slice")
     for power in reversed(range(cuts.most_per_group.bit_length())):
         stride = 2**power
-        is_passed = f"get(_cuts, _slice + {stride - 1}) <= struct({listed(order)})"
-        sliced = sliced.withColumn("_slice", F.expr(f"if({is_passed}, _slice + {stride}, _slice)"))
+        is_passed = f"get(_cuts, slice + {stride - 1})._point < struct({listed(order)})"
+        sliced = sliced.withColumn("slice", F.expr(f"if({is_passed}, slice + {stride}, slice)"))
     return sliced
 
 
@@ -125,48 +124,50 @@ def _scan(
     totals: Mapping[str, str] | None = None,
     lagged: Sequence[str] = (),
 ) -> DataFrame:
-    """Add running sums, group sums and lagged columns, slice by slice where there are cuts."""
+    """Add running sums, group sums, lagged columns and ``slice``."""
     totals = totals or {}
+    result = [*rows.columns, *running, *totals, *(f"previous_{column}" for column in lagged)]
 
     def windowed(source: DataFrame, partition: Sequence[str]) -> DataFrame:
         window = f"PARTITION BY {listed(partition)} ORDER BY {listed(order)}"
         return source.selectExpr(
             "*",
-            f"row_number() OVER ({window}) = 1 AS _is_first",
+            f"lag({order[0]}) OVER ({window}) IS NULL AS _is_first",
             *(f"sum({value}) OVER ({window} {_SO_FAR}) AS {name}" for name, value in running.items()),
             *(f"sum({value}) OVER ({window} {_WHOLE}) AS {name}" for name, value in totals.items()),
             *(f"lag({column}) OVER ({window}) AS previous_{column}" for column in lagged),
         )
 
     if cuts is None:
-        return windowed(rows, keys).drop("_is_first")
+        return windowed(rows, keys).selectExpr(*result, "0 AS slice")
 
     sliced = _with_slice(rows, keys, order, cuts)
-    slice_key = [*keys, "_slice"]
-    across = f"PARTITION BY {listed(keys)} ORDER BY _slice"
-    seams = (
-        sliced.where("_cuts IS NOT NULL")
-        .groupBy(*slice_key)
-        .agg(
-            *exprs(
-                f"max(struct({listed(dict.fromkeys([*order, *lagged]))})) AS _end",
-                *(f"sum({value}) AS {name}" for name, value in {**running, **totals}.items()),
-            )
-        )
-        .selectExpr(
-            *slice_key,
-            *(f"sum({name}) OVER ({across} {_SO_FAR}) - {name} AS _before_{name}" for name in running),
-            *(f"sum({name}) OVER ({across} {_WHOLE}) AS _all_{name}" for name in totals),
-            *(f"lag(_end.{column}) OVER ({across}) AS _carried_{column}" for column in lagged),
-        )
-    )
+    scanned = windowed(sliced.drop("_cuts"), [*keys, "slice"])
+    if lagged:
+        scanned = scanned.join(F.broadcast(cuts.points), list(keys), "left")
+    if running:
+        seams = _sums_across_slices(sliced.where("_cuts IS NOT NULL"), keys, running, totals)
+        scanned = scanned.join(F.broadcast(seams), [*keys, "slice"], "left")
+    stitched = {
+        **{name: f"{name} + nvl(_before_{name}, 0)" for name in running},
+        **{name: f"nvl(_all_{name}, {name})" for name in totals},
+        **{f"previous_{name}": f"if(_is_first, get(_cuts, slice - 1).{name}, previous_{name})" for name in lagged},
+    }
+    return scanned.selectExpr(*(f"{stitched.get(name, name)} AS {name}" for name in result), "slice")
+
+
+def _sums_across_slices(
+    sliced: DataFrame, keys: Sequence[str], running: Mapping[str, str], totals: Mapping[str, str]
+) -> DataFrame:
+    """One row per slice of a large group, with the sums over the earlier slices and over all."""
+    window = f"PARTITION BY {listed(keys)} ORDER BY slice"
     return (
-        windowed(sliced.drop("_cuts"), slice_key)
-        .join(F.broadcast(seams), slice_key, "left")
+        sliced.groupBy(*keys, "slice")
+        .agg(*exprs(*(f"sum({value}) AS {name}" for name, value in {**running, **totals}.items())))
         .selectExpr(
-            *rows.columns,
-            *(f"{name} + nvl(_before_{name}, 0) AS {name}" for name in running),
-            *(f"nvl(_all_{name}, {name}) AS {name}" for name in totals),
-            *(f"if(_is_first, _carried_{name}, previous_{name}) AS previous_{name}" for name in lagged),
+            *keys,
+            "slice",
+            *(f"sum({name}) OVER ({window} {_SO_FAR}) - {name} AS _before_{name}" for name in running),
+            *(f"sum({name}) OVER ({window} {_WHOLE}) AS _all_{name}" for name in totals),
         )
     )

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 
 from gavelwatch.functions.csv import field_value, is_bigint, split_fields, unquoted
 from gavelwatch.functions.sql import exprs
-from gavelwatch.operators.skew import lookup
+from gavelwatch.operators.skew import lookup, repeat_rows
 from gavelwatch.sources.csv_files import RawFiles
 from gavelwatch.sources.schemas import COLUMNS
 
 # Reasons to reject a line of any feed, with their conditions. The first that holds is recorded.
 _COMMON_FAULTS = {
-    "repeated header": "line = header",
     "more fields than the header": "size(fields) > field_count",
     "bidder_id is missing": "bidder_id IS NULL",
 }
@@ -37,7 +36,9 @@ ROSTER_FEED = Feed("roster", "score_roster", {})
 def parse_lines(files: RawFiles, feed: Feed) -> DataFrame:
     """Every line with its ``status``: 'header', 'skipped', 'rejected' or 'accepted'.
 
-    Accepted lines have the feed's typed columns; rejected ones have their ``line`` and a ``reason``.
+    Accepted lines have the feed's typed columns; others keep their ``line``, and rejected ones
+    get a ``reason``. Every line that equals its file's header counts as 'header'.
+
     Column positions are worked out once per file and joined to its lines, wherever those are read.
     """
     columns = COLUMNS[feed.table]
@@ -51,7 +52,7 @@ def parse_lines(files: RawFiles, feed: Feed) -> DataFrame:
     reasons = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in faults.items())
     status = """
         CASE
-            WHEN line_no = header_no THEN 'header'
+            WHEN line = header THEN 'header'
             WHEN line = '' THEN 'skipped'
             WHEN reason IS NOT NULL THEN 'rejected'
             ELSE 'accepted'
@@ -67,7 +68,7 @@ def parse_lines(files: RawFiles, feed: Feed) -> DataFrame:
             "file_name",
             "status",
             *(f"CAST(if(status = 'accepted', {name}, NULL) AS {kind}) AS {name}" for name, kind in columns.items()),
-            "if(status = 'rejected', line, NULL) AS line",
+            "if(status = 'accepted', NULL, line) AS line",
             "if(status = 'rejected', reason, NULL) AS reason",
         )
     )
@@ -79,12 +80,26 @@ def accepted_rows(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines set aside, as they came, with their file and the reason."""
-    return parsed.where("status = 'rejected'").select("file_name", "reason", "line")
+    """The lines set aside, as they came, with their file and the reason. All headers but one are among them."""
+    surplus_headers = (
+        parsed.where("status = 'header'").groupBy("file_name", "line").agg(*exprs("count(*) - 1 AS repeats"))
+    )
+    repeated = repeat_rows(surplus_headers.where("repeats > 0"), "repeats", ["file_name"])
+    return (
+        parsed.where("status = 'rejected'")
+        .select("file_name", "reason", "line")
+        .union(repeated.selectExpr("file_name", "'repeated header'", "line"))
+    )
 
 
 def tally_files(parsed: DataFrame) -> DataFrame:
-    """Per file, what became of its lines and, for bids, the time that they span."""
-    counts = [f"count_if(status = '{status}') AS {status}" for status in ("accepted", "rejected", "skipped")]
+    """Per file, what became of the lines after the first and, for bids, the time that they span."""
     span = ["min(time) AS min_time", "max(time) AS max_time"] if "time" in parsed.columns else []
-    return parsed.groupBy("file_name").agg(*exprs(*counts, *span))
+    return parsed.groupBy("file_name").agg(
+        *exprs(
+            "count_if(status = 'accepted') AS accepted",
+            "count_if(status IN ('rejected', 'header')) - 1 AS rejected",
+            "count_if(status = 'skipped') AS skipped",
+            *span,
+        )
+    )

@@ -16,7 +16,7 @@ from gavelwatch.sources.scratch import materialize
 def rank_values(
     counts: DataFrame, keys: Sequence[str], value: str, also_summed: Sequence[str] = ()
 ) -> DataFrame:
-    """Prepare one row per group and distinct value, with its ``frequency``, for ``quantile``."""
+    """Prepare values that have been counted into ``frequency``, wholly or in a few parts, for ``quantile``."""
     return running_totals(materialize(counts), keys, [value], ["frequency", *also_summed])
 
 

@@ -38,7 +38,7 @@ def judged_test_scores(scores: DataFrame, runs: DataFrame, labels: DataFrame) ->
 
 
 def rank_runs(judged: DataFrame, runs: DataFrame) -> DataFrame:
-    """All runs with their F1, best F1, AUC and rank; null for a run with nothing to judge."""
+    """All runs with their F1, best F1, AUC and rank; null for a run without usable scores."""
     return runs.join(ranking_quality(judged, ["run_id"]), "run_id", "left").selectExpr(
         "run_id",
         "run_name",

@@ -1,17 +1,18 @@
 """Splits, folds, oversampling and class weights, with exact counts and repeatable draws.
 
 Every function takes one row per bidder, with ``bidder_id`` and ``outcome``, and reads it several
-times: pass a stored table, and only the columns that are needed.
+times, so pass a stored table.
 """
 
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gavelwatch.config import BOT, SEED
+from gavelwatch.config import BOT, HUMAN, SEED
 from gavelwatch.functions.draws import random_bits, random_choice
-from gavelwatch.functions.sql import double, exprs
+from gavelwatch.functions.sql import double, exprs, listed
 from gavelwatch.operators.labels import class_sizes, class_subset
 from gavelwatch.operators.ordering import number_rows
 
@@ -37,22 +38,27 @@ def held_out_places(humans: int, bots: int, share: Fraction = TEST_SHARE) -> tup
 
 
 def shuffle_classes(bidders: DataFrame, purpose: str, seed: int = SEED) -> DataFrame:
-    """Add ``place``: the bidder's number, from 1, in a pseudo-random order of their class."""
-    drawn = bidders.selectExpr("*", f"{random_bits('bidder_id', purpose, seed)} AS _draw")
-    return number_rows(drawn, ["outcome"], ["_draw", "bidder_id"], "place").drop("_draw")
+    """Each bidder's ``draw``, and their ``place``, from 1, when their class is ordered by it."""
+    drawn = bidders.selectExpr("bidder_id", "outcome", f"{random_bits('bidder_id', purpose, seed)} AS draw")
+    return number_rows(drawn, ["outcome"], ["draw", "bidder_id"], "place")
 
 
 def assign_split(bidders: DataFrame, share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``, 'train' or 'test', keeping the class shares in both."""
     humans, bots = held_out_places(*class_sizes(bidders), share)
-    split = f"if(place <= if(outcome = {BOT}, {bots}, {humans}), 'test', 'train') AS split"
-    return shuffle_classes(bidders, "split", seed).selectExpr(*bidders.columns, split)
+    part = _part(bidders, {HUMAN: [humans + 1], BOT: [bots + 1]}, "split", seed)
+    return bidders.withColumn("split", F.when(part == 0, "test").otherwise("train"))
 
 
 def assign_folds(bidders: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 1, dealing out each class evenly."""
-    fold = f"int((place - 1) % {folds}) + 1 AS fold"
-    return shuffle_classes(bidders, "fold", seed).selectExpr(*bidders.columns, fold)
+    humans, bots = class_sizes(bidders)
+    # Left-over humans go to early folds and left-over bots to late ones, which evens out the totals.
+    starts = {
+        HUMAN: [math.ceil(Fraction(humans * fold, folds)) + 1 for fold in range(1, folds)],
+        BOT: [math.floor(Fraction(bots * fold, folds)) + 1 for fold in range(1, folds)],
+    }
+    return bidders.withColumn("fold", _part(bidders, starts, "fold", seed) + 1)
 
 
 def add_class_weights(bidders: DataFrame) -> DataFrame:
@@ -64,7 +70,7 @@ def add_class_weights(bidders: DataFrame) -> DataFrame:
 
 def draw_copies(training: DataFrame, factor: Fraction = OVERSAMPLING_FACTOR, seed: int = SEED) -> DataFrame:
     """Add ``copies``: 1 for a human, and for a bot how often a draw with replacement picks it."""
-    bots = class_subset(training, BOT).select("bidder_id", "outcome")
+    bots = class_subset(training, BOT)
     count = bots.count()
     picks = (
         training.sparkSession.range(math.ceil(count * factor))
@@ -83,3 +89,21 @@ def repeat_copies(drawn: DataFrame) -> DataFrame:
     return drawn.where("copies > 0").selectExpr(
         "* EXCEPT (copies)", "explode(sequence(1L, copies)) AS copy_no"
     )
+
+
+def _part(bidders: DataFrame, starts: dict[int, list[int]], purpose: str, seed: int) -> Column:
+    """Which part of their shuffled class a bidder is in, from 0, given the places where later parts start.
+
+    Only the draws at those places are fetched. Any row then tells its part by comparing its own draw
+    with them, so the rest of the row is neither shuffled nor joined.
+    """
+    is_start = " OR ".join(
+        f"outcome = {outcome} AND place IN ({listed(map(str, places))})" for outcome, places in starts.items()
+    )
+    firsts = shuffle_classes(bidders, purpose, seed).where(is_start).selectExpr("outcome", "draw", "hex(bidder_id)")
+    own = random_bits("bidder_id", purpose, seed)
+    reached = (
+        f"int(outcome = {outcome} AND ({own} > {draw}L OR {own} = {draw}L AND hex(bidder_id) >= '{key}'))"
+        for outcome, draw, key in firsts.collect()
+    )
+    return F.expr(" + ".join(["0", *reached]))

@@ -20,7 +20,7 @@ from gavelwatch.functions.sql import array, exprs
 from gavelwatch.functions.steps import NO_STEPS, padded, step_columns, step_vector, unflattened
 from gavelwatch.operators.encoding import encode, fill_missing
 from gavelwatch.operators.features import add_step_features, keep_earliest
-from gavelwatch.operators.skew import repeat_rows
+from gavelwatch.operators.skew import fits_broadcast, repeat_rows, size_in_bytes
 
 # The columns of a bid that a sequence is made from.
 SEQUENCE_INPUTS = ("bidder_id", "bid_id", "time", *CATEGORIES)
@@ -31,10 +31,13 @@ ZERO_STEP = (0.0,) * len(FEATURES)
 def kept_bids(bids: DataFrame, bidders: DataFrame, max_len: int = MAX_LEN) -> DataFrame:
     """The earliest bids of ``bidders``, one row each, with their columns and with nulls filled.
 
-    The join comes after the limit: it then reuses that shuffle and meets no hot key.
+    Few bidders are picked out of the log before it is shuffled. Many are joined after the limit,
+    where the join reuses that shuffle and meets no hot key.
     """
-    earliest = keep_earliest(fill_missing(bids.selectExpr(*SEQUENCE_INPUTS)), max_len)
-    return earliest.join(bidders, "bidder_id")
+    narrow = fill_missing(bids.selectExpr(*SEQUENCE_INPUTS))
+    if fits_broadcast(bids.sparkSession, size_in_bytes(bidders)):
+        return keep_earliest(narrow.join(F.broadcast(bidders), "bidder_id"), max_len)
+    return keep_earliest(narrow, max_len).join(bidders, "bidder_id")
 
 
 def build_steps(

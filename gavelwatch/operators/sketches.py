@@ -60,7 +60,7 @@ def estimate_gap_quantiles(
     bids: DataFrame, labels: DataFrame, percents: Sequence[int] = GAP_PERCENTS
 ) -> DataFrame:
     """Per class, estimated percentiles of the gaps between a bidder's consecutive bids."""
-    gaps = history_features(bids).where("pos > 1").select("bidder_id", "time_diff")
+    gaps = history_features(bids).where("NOT is_first").select("bidder_id", "time_diff")
     probabilities = array(double(percent / 100) for percent in percents)
     estimates = listed(f"{percent}, gaps[{index}]" for index, percent in enumerate(percents))
     return (

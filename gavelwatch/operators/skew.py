@@ -4,7 +4,7 @@ Samples taken here only decide how rows are spread over tasks. They never change
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +108,11 @@ def lookup(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def touched_by(changes: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that keeps the rows whose keys occur in ``changes``."""
+    return lambda rows: lookup(rows, changes.select(*keys).distinct(), keys, "left_semi")
+
+
 def _key_hash(on: Sequence[str]) -> str:
     """Hot keys are matched by hash so that null can be one; a collision only salts another key."""
     return f"xxhash64({listed(on)}) AS _key"

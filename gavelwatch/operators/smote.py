@@ -32,7 +32,7 @@ def synthesize_bots(
     wanted = max(human_count - bot_count, 0) if bot_count > 1 else 0
     bots = class_subset(sequences, BOT) if wanted else sequences.where("false")
 
-    parents = shuffle_classes(bots.select("bidder_id", "outcome"), "parent", seed)
+    parents = shuffle_classes(bots, "parent", seed)
     links = materialize(
         nearest_neighbours(bots, scaler.scale, k, exact=exact)
         .join(parents, "bidder_id")

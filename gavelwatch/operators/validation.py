@@ -5,8 +5,9 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
 from gavelwatch.functions.sql import array, double, exprs, identifier, listed, text, unpivot
 from gavelwatch.operators.quantiles import exact_quantiles
-from gavelwatch.operators.skew import with_few_partials
+from gavelwatch.operators.skew import lookup, with_few_partials
 from gavelwatch.sources.frames import small_frame
+from gavelwatch.sources.scratch import materialize
 
 PREVIEW_ROWS = 5
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -93,9 +94,14 @@ def repeated_bids(bids: DataFrame) -> DataFrame:
     """The groups of two or more rows that differ at most in ``bid_id``.
 
     One id in a group means a repeated delivery; several mean that the bid was submitted again.
+    Hashes are counted first, so that only the few rows that share one are grouped in full.
     """
+    content = [name for name in bids.columns if name != "bid_id"]
+    hashed = bids.selectExpr("*", f"xxhash64({listed(content)}) AS _hash")
+    suspects = materialize(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
     return (
-        bids.groupBy(*(name for name in bids.columns if name != "bid_id"))
+        lookup(hashed, suspects, ["_hash"], "left_semi")
+        .groupBy(*content)
         .agg(
             *exprs(
                 "min(bid_id) AS first_bid_id", "count(*) AS row_count", "count(DISTINCT bid_id) AS distinct_ids"

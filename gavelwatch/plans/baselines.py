@@ -26,7 +26,7 @@ def train_profile_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     bids, labels = read_tables(spark, data_dir, "bids", "bidder_labels")
     inputs = "array(ln(total_bids), log1p(mean_time_diff), log1p(unique_devices)) AS inputs"
     profiles = labelled_bidders(labels).join(profile_bidders(bids), "bidder_id")
-    examples = materialize(assign_split(materialize(profiles.selectExpr("bidder_id", "outcome", inputs))))
+    examples = assign_split(materialize(profiles.selectExpr("bidder_id", "outcome", inputs)))
     model = fit_logistic(add_class_weights(examples.where("split = 'train'")))
     return predict(model, examples).withColumnRenamed("score", "probability")
 
@@ -39,7 +39,7 @@ def fit_weighted_logistic(spark: SparkSession, data_dir: str, output_dir: str |
     pooled = materialize(mean_pooled_sequences(spark, data_dir).selectExpr("bidder_id", "outcome", "pooled AS inputs"))
     if not all(class_sizes(pooled)):
         return small_frame(spark, [], "bidder_id STRING, outcome INT, probability DOUBLE")
-    model = fit_logistic(add_class_weights(pooled), standardise=False, tolerance=0.0)
+    model = fit_logistic(add_class_weights(pooled), epochs=500, standardise=False, tolerance=0.0)
     terms = [*zip(FEATURES, model.coefficients.toArray(), strict=True), ("intercept", model.intercept)]
     with output_store(spark, output_dir, "weighted_logistic").publish() as version:
         version.write("coefficients", small_frame(spark, terms, "term STRING, coefficient DOUBLE").coalesce(1))

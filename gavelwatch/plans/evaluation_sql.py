@@ -11,7 +11,8 @@ final AS (SELECT * FROM scores QUALIFY epoch = max(epoch) OVER (PARTITION BY run
 judged AS (SELECT * FROM final WHERE split = 'test' AND score IS NOT NULL AND outcome IS NOT NULL)"""
 
 _COUNTS = """
-    count(*) FILTER (outcome = 1 AND score > threshold) AS tp, count(*) FILTER (outcome = 0 AND score > threshold) AS fp,
+    count(*) FILTER (outcome = 1 AND score > threshold) AS tp,
+    count(*) FILTER (outcome = 0 AND score > threshold) AS fp,
     count(*) FILTER (outcome = 1 AND score <= threshold) AS fn,
     count(*) FILTER (outcome = 0 AND score <= threshold) AS tn"""
 

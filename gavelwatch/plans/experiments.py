@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gavelwatch.config import CATEGORIES, CLASSIFIER, FEATURES, THRESHOLDS
 from gavelwatch.functions.sql import double
 from gavelwatch.models.classifier import fit_logistic, fit_perceptron, predict
-from gavelwatch.models.training import TrainingData, loss_curve, with_split
+from gavelwatch.models.training import TrainingData, loss_curve
 from gavelwatch.operators import evaluation, sampling
 from gavelwatch.operators.sequences import select_features
 from gavelwatch.plans.inputs import LabelledLog
@@ -33,7 +33,7 @@ _TEST_RESULTS = (*_TEST_SIZES, "tp", "fp", "recall", "f1", "auc")
 
 
 def classifier_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training loss, held-out loss and accuracy after every tenth pass of a fit, to catch overfitting."""
+    """Training loss, held-out loss and accuracy after every tenth pass of a small network, to catch overfitting."""
     summaries = TrainingData.split(_sequences(spark, data_dir)).summaries()
     return loss_curve(fit_perceptron(summaries.where("split = 'train'")), summaries).drop("verdict")
 
@@ -62,7 +62,7 @@ def compare_imbalance_remedies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the gap, the repeat flags and the hour of day add to the classifier."""
-    sequences = with_split(_sequences(spark, data_dir))
+    sequences = sampling.assign_split(_sequences(spark, data_dir))
 
     def score(name: str) -> DataFrame:
         features = FEATURE_SETS[name]
@@ -99,9 +99,7 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str, output_dir: st
 
     Scaler, synthetic bots and model are made anew for each fold. A ``fold_report`` is stored.
     """
-    sequences = _sequences(spark, data_dir)
-    folds = sampling.assign_folds(sequences.select("bidder_id", "outcome"))
-    folded = materialize(folds.join(sequences.drop("outcome"), "bidder_id"))
+    folded = sampling.assign_folds(_sequences(spark, data_dir))
 
     def score(fold: int) -> DataFrame:
         data = TrainingData.of(folded.selectExpr("* EXCEPT (fold)", f"if(fold = {fold}, 'test', 'train') AS split"))

@@ -55,9 +55,8 @@ def ingest_bidder_files(
 
 def load_new_files(files: RawFiles, feed: Feed, store: Store, version: Version) -> None:
     """Parse the files that ``store`` has no record of, and write all three tables to ``version``."""
-    if not version.is_full:
-        files = RawFiles(files.lines, files.headers.join(store.read("files"), "file_name", "left_anti"))
-    with cached(parsing.parse_lines(files, feed)) as parsed:
+    headers = files.headers if version.is_full else files.headers.join(store.read("files"), "file_name", "left_anti")
+    with cached(headers), cached(parsing.parse_lines(RawFiles(files.lines, headers), feed)) as parsed:
         version.write(INGESTED_ROWS, parsing.accepted_rows(parsed))
         version.write("quarantine", parsing.rejected_lines(parsed))
         version.write("files", parsing.tally_files(parsed))

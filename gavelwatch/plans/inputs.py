@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavelwatch.operators.encoding import fit_dictionary
+from gavelwatch.operators.encoding import fit_both_dictionaries, fit_dictionary
 from gavelwatch.operators.labels import keep_labelled, labelled_bidders
 from gavelwatch.operators.scaling import Scaler, fit_scaler
 from gavelwatch.operators.sequences import build_steps, collect_sequences, unfold_steps
@@ -28,6 +28,13 @@ class LabelledLog:
         dictionary = fit_dictionary(keep_labelled(bids, labels))
         return cls(bids, labels, output.write("dictionary", dictionary) if output else materialize(dictionary))
 
+    @classmethod
+    def read_for_scoring(cls, spark: SparkSession, data_dir: str) -> tuple["LabelledLog", DataFrame]:
+        """As ``read``, together with the dictionary of all bids."""
+        bids, labels = read_tables(spark, data_dir, "bids", "bidder_labels")
+        training_codes, scoring_codes = fit_both_dictionaries(bids, labels)
+        return cls(bids, labels, training_codes), scoring_codes
+
     def steps(self) -> DataFrame:
         """The steps of all labelled bidders, with their ``outcome``."""
         return build_steps(self.bids, labelled_bidders(self.labels), self.dictionary)

@@ -10,6 +10,7 @@ from gavelwatch.operators.deliveries import merge_sequences, unseen_bids
 from gavelwatch.operators.encoding import dictionary_additions, encode, fit_dictionary
 from gavelwatch.operators.labels import apply_verdicts, attach_labels, keep_labelled, starting_labels
 from gavelwatch.operators.sequences import SEQUENCE_INPUTS, pad_sequences
+from gavelwatch.operators.skew import touched_by
 from gavelwatch.plans.sequences import built_sequence_store
 from gavelwatch.sources.scratch import materialize
 from gavelwatch.sources.store import output_store
@@ -38,7 +39,8 @@ def extend_category_dictionary(spark: SparkSession, data_dir: str, output_dir: s
 def upsert_sequence_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge ``new_bids`` into the stored labelled sequences, rebuilding only the bidders it touches."""
     store = built_sequence_store(spark, data_dir, output_dir)
-    stored, dictionary = store.read("sequences"), store.read("dictionary")
+    stored = store.read("sequences", touched_by(read_table(spark, data_dir, "new_bids"), ["bidder_id"]))
+    dictionary = store.read("dictionary")
     added = materialize(_added_bids(spark, data_dir, stored.selectExpr("explode(bid_ids) AS bid_id")))
     with store.publish(full=False) as version:
         additions = version.write("dictionary", dictionary_additions(dictionary, added))
@@ -52,8 +54,9 @@ def merge_label_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     if not store.versions():
         with store.publish() as version:
             version.write("labels", starting_labels(read_table(spark, data_dir, "bidder_labels")))
+    updates = read_table(spark, data_dir, "label_updates")
     with store.publish(full=False) as version:
-        version.write("labels", apply_verdicts(store.read("labels"), read_table(spark, data_dir, "label_updates")))
+        version.write("labels", apply_verdicts(store.read("labels", touched_by(updates, ["bidder_id"])), updates))
     change = """
         CASE
             WHEN is_inserted THEN 'inserted'

@@ -43,7 +43,7 @@ def random_oversample(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The training set itself, with one row per copy, is stored as ``training``.
     """
-    bidders = materialize(sampling.assign_split(_bidders(spark, data_dir)))
+    bidders = stratified_split(spark, data_dir)
     test = bidders.where("split = 'test'").selectExpr("*", "1L AS copies")
     with output_store(spark, output_dir, "oversampled").publish() as version:
         copies = version.write("copies", sampling.draw_copies(bidders.where("split = 'train'")).unionByName(test))

@@ -58,7 +58,7 @@ def truncation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bids per class and UTC hour, to judge whether the hour tells bots from humans."""
+    """Bids per class and UTC hour, to see whether the hour tells bots from humans."""
     return bidders.count_by_hour(*_bids_and_labels(spark, data_dir))
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gavelwatch.config import CLASSIFIER, FEATURES, MAX_LEN
 from gavelwatch.models.attention import AttentionNetwork
 from gavelwatch.operators import scaling
-from gavelwatch.operators.encoding import fit_dictionary
 from gavelwatch.operators.sequences import (
     build_roster_sequences,
     build_steps,
@@ -66,10 +65,10 @@ def mean_pooled_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaling_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and deviation of scaled cells: 0 and 1 for labelled data, and the roster's drift from that."""
-    log = LabelledLog.read(spark, data_dir)
+    log, scoring_codes = LabelledLog.read_for_scoring(spark, data_dir)
     steps, scaler = _steps_and_scaler(log)
     roster = read_table(spark, data_dir, "score_roster")
-    roster_steps = build_steps(log.bids, roster_bidders(roster), materialize(fit_dictionary(log.bids)))
+    roster_steps = build_steps(log.bids, roster_bidders(roster), scoring_codes)
 
     def check(source: str, real_steps: DataFrame, sequence_count: int, weight: str) -> DataFrame:
         scaled = scaling.scale_steps(real_steps, scaler)

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.config import CATEGORIES
-from gavelwatch.functions.bids import CLASS_NAME
-from gavelwatch.functions.sql import exprs, unpivot
+from gavelwatch.functions.sql import unpivot
 from gavelwatch.operators.bidders import summarise_histories
 from gavelwatch.operators.encoding import code_drift, encode, fill_missing, fit_dictionary
 from gavelwatch.operators.features import history_features, keep_earliest
 from gavelwatch.operators.labels import attach_labels, keep_labelled
 from gavelwatch.operators.sequences import build_roster_sequences, pad_sequences, per_roster_row
 from gavelwatch.plans.inputs import LabelledLog
-from gavelwatch.sources.frames import union_all
+from gavelwatch.session import together
 from gavelwatch.sources.scratch import materialize
 from gavelwatch.sources.store import Store, Version, output_store
 from gavelwatch.sources.tables import read_table, read_tables
@@ -62,7 +61,9 @@ def dictionary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bid_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bid's position in its bidder's history, its gap and its repeat flags."""
-    return history_features(read_table(spark, data_dir, "bids"))
+    return history_features(read_table(spark, data_dir, "bids"), numbered=True).selectExpr(
+        "bidder_id", "pos", "bid_id", "time", "time_diff", "same_auction_flag", "same_device_flag"
+    )
 
 
 def earliest_bids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,16 +78,13 @@ def build_labelled_sequences(spark: SparkSession, data_dir: str, output_dir: str
     The ``dictionary`` and a ``report`` on the build are stored with them. A rerun replaces all three.
     """
     with sequence_store(spark, output_dir).publish() as version:
-        sequences = write_sequences(spark, data_dir, version)
+        sequences = write_build(spark, data_dir, version)
     return pad_sequences(sequences).select("bidder_id", "outcome", "length", "steps")
 
 
-def sequence_build_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The figures to check a sequence build by: bids kept, distinct values, gaps, repeats and classes.
-
-    They describe the last full build in ``output_dir``; if there is none, one is made first.
-    """
-    return built_sequence_store(spark, data_dir, output_dir).versions()[0].read("report")
+def sequence_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures to check a sequence build by: bids kept, distinct values, gaps, repeats and classes."""
+    return _build_report(LabelledLog.read(spark, data_dir))
 
 
 def roster_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,25 +104,33 @@ def built_sequence_store(spark: SparkSession, data_dir: str, output_dir: str | N
     store = sequence_store(spark, output_dir)
     if not store.versions():
         with store.publish() as version:
-            write_sequences(spark, data_dir, version)
+            _write_sequences(LabelledLog.read(spark, data_dir, version), version)
     return store
 
 
-def write_sequences(spark: SparkSession, data_dir: str, version: Version) -> DataFrame:
-    """Write a full build to ``version`` and return the unpadded sequences as read back."""
+def write_build(spark: SparkSession, data_dir: str, version: Version) -> DataFrame:
+    """Write dictionary, sequences and report to ``version``, and return the unpadded sequences as read back."""
     log = LabelledLog.read(spark, data_dir, version)
-    sequences = version.write("sequences", log.sequences().selectExpr("*", "'unchanged' AS change"))
-    version.write("report", _build_report(log, sequences))
+    sequences, _ = together(
+        spark, lambda: _write_sequences(log, version), lambda: version.write("report", _build_report(log))
+    )
     return sequences
 
 
-def _build_report(log: LabelledLog, sequences: DataFrame) -> DataFrame:
-    """``(scope, measure, value)`` rows. Gaps and repeats are those of whole histories, before truncation."""
+def _write_sequences(log: LabelledLog, version: Version) -> DataFrame:
+    return version.write("sequences", log.sequences().selectExpr("*", "'unchanged' AS change"))
+
+
+def _build_report(log: LabelledLog) -> DataFrame:
+    """``(scope, measure, value)`` rows; scopes 'all' and 'labelled' lie before and after the label filter.
+
+    Gaps and repeats are those of whole histories, before truncation.
+    """
     histories = summarise_histories(log.bids, log.labels)
     measures = {name: f"double({name})" for name in histories.columns if name != "scope"}
-    counted = [
-        sequences.selectExpr(f"{CLASS_NAME} AS scope", "'sequences' AS measure"),
-        log.dictionary.selectExpr("'labelled' AS scope", "concat('distinct_', column_name) AS measure"),
-    ]
-    counts = union_all(counted).groupBy("scope", "measure").agg(*exprs("double(count(*)) AS value"))
-    return histories.selectExpr("scope", unpivot(measures, name="measure")).unionByName(counts)
+    value_counts = (
+        log.dictionary.groupBy("column_name")
+        .count()
+        .selectExpr("'labelled' AS scope", "concat('distinct_', column_name) AS measure", "double(count) AS value")
+    )
+    return histories.selectExpr("scope", unpivot(measures, name="measure")).unionByName(value_counts)

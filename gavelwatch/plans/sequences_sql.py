@@ -62,15 +62,13 @@ SELECT bidder_id, outcome, length, steps FROM {sequences("labelled_steps")} JOIN
 SEQUENCE_BUILD_REPORT = f"""
 WITH {TRAINING_CODES}, {SCOPES},
 histories AS (
-    SELECT scope, count(*)::DOUBLE AS bid_count, min(time_diff)::DOUBLE AS min_gap, max(time_diff)::DOUBLE AS max_gap,
-        avg(time_diff) AS mean_gap, avg(same_auction_flag) AS same_auction_rate,
-        avg(same_device_flag) AS same_device_rate
+    SELECT scope, count(DISTINCT bidder_id)::DOUBLE AS bidders, count(*)::DOUBLE AS bid_count,
+        min(time_diff)::DOUBLE AS min_gap, max(time_diff)::DOUBLE AS max_gap, avg(time_diff) AS mean_gap,
+        avg(same_auction_flag) AS same_auction_rate, avg(same_device_flag) AS same_device_rate
     FROM history JOIN scopes USING (bidder_id) GROUP BY scope
 )
 SELECT * FROM (UNPIVOT histories ON COLUMNS(* EXCLUDE (scope)) INTO NAME measure VALUE value)
 UNION ALL
-SELECT if(outcome = 1, 'bot', 'human'), 'sequences', count(DISTINCT bidder_id) FROM labelled_bids GROUP BY outcome
-UNION ALL
 SELECT 'labelled', 'distinct_' || column_name, count(*) FROM training_codes GROUP BY column_name
 """
 

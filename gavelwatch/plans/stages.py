@@ -13,7 +13,7 @@ from gavelwatch.config import CLASSIFIER
 from gavelwatch.models.detector import Detector
 from gavelwatch.models.training import TrainingData, train_summary_classifier
 from gavelwatch.plans.scoring import write_predictions
-from gavelwatch.plans.sequences import sequence_store, write_sequences
+from gavelwatch.plans.sequences import sequence_store, write_build
 from gavelwatch.plans.validation import validate_tables
 from gavelwatch.sources.scratch import new_folder
 from gavelwatch.sources.store import Version, output_store
@@ -27,7 +27,7 @@ def _validate(data_dir: str, _output_dir: str, version: Version) -> DataFrame:
 
 
 def _build_sequences(data_dir: str, _output_dir: str, version: Version) -> DataFrame:
-    return write_sequences(version.spark, data_dir, version)
+    return write_build(version.spark, data_dir, version)
 
 
 def _train(_data_dir: str, output_dir: str, version: Version) -> DataFrame:

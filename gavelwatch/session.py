@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,16 +11,28 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Jobs give the same results without these. They consist of many short stages with much the same
+# generated code, which a larger cache under a single class loader compiles only once.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def get_session(app_name: str = "gavelwatch") -> SparkSession:
     """The session for command-line runs. Master, sizes and folders come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """``job(item)`` for a few items at once, so that one job's tasks fill the gaps of another's."""
-    items = list(items)
-    with ThreadPoolExecutor(len(items)) as pool:
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run a few independent actions at once, so that one's tasks fill the gaps of another's."""
+    with ThreadPoolExecutor(len(actions)) as pool:
         # Each thread gets its own copy of the caller's job group and tags.
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """``action(item)`` for each of a few items, run ``together``."""
+    return together(spark, *(partial(action, item) for item in items))

@@ -11,7 +11,7 @@ also makes this safe on object stores. A folder supports one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
@@ -93,24 +93,26 @@ class Store:
         yield version
         SharedPath(self.spark, f"{version.path}/{MARKER}").touch()
 
-    def read(self, table: str) -> DataFrame:
-        """The present rows of a table."""
-        base, *deltas = self._required_versions()
+    def read(self, table: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The present rows of a table.
+
+        ``narrow`` may select some keys. It is applied before versions are merged, so the rows of
+        all other keys are never shuffled.
+        """
+        base, *deltas = versions = self._required_versions()
         if table not in self.keys or not deltas:
-            return self.spark.read.parquet(*(version.location(table) for version in [base, *deltas]))
+            rows = self.spark.read.parquet(*(version.location(table) for version in versions))
+            return narrow(rows) if narrow else rows
         key = list(self.keys[table])
-        rows = base.read(table)
-        reader = self.spark.read.schema(rows.schema)
-        changes = union_all(
-            reader.parquet(delta.location(table)).selectExpr("*", f"{delta.number}L AS _version")
-            for delta in deltas
-        )
-        newest = (
-            changes.selectExpr("*", f"max(_version) OVER (PARTITION BY {listed(key)}) AS _newest")
-            .where("_version = _newest")
-            .drop("_version", "_newest")
+        base_rows = base.read(table)
+        reader = self.spark.read.schema(base_rows.schema)
+        stacked = union_all(
+            reader.parquet(version.location(table)).selectExpr("*", f"{version.number}L AS _version")
+            for version in (versions if narrow else deltas)
         )
-        return newest.unionByName(rows.join(changes.select(*key), key, "left_anti"))
+        if narrow:
+            return _newest_per_key(narrow(stacked), key)
+        return _newest_per_key(stacked, key).unionByName(base_rows.join(stacked.select(*key), key, "left_anti"))
 
     def compact(self, tables: Sequence[str]) -> None:
         """Fold the deltas into a full version. It keeps the newest number and sorts after it."""
@@ -133,3 +135,11 @@ def output_store(
 ) -> Store:
     """The store ``name`` under a job's output folder, or under a new shared folder without one."""
     return Store(spark, f"{output_dir or new_folder(spark, 'output')}/{name}", keys or {})
+
+
+def _newest_per_key(stacked: DataFrame, key: Sequence[str]) -> DataFrame:
+    return (
+        stacked.selectExpr("*", f"max(_version) OVER (PARTITION BY {listed(key)}) AS _newest")
+        .where("_version = _newest")
+        .drop("_version", "_newest")
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.functions.bids import MINUTE_MS
 from gavelwatch.functions.sql import exprs
-from gavelwatch.operators.skew import lookup
+from gavelwatch.operators.skew import touched_by
 from gavelwatch.sources.store import Version, output_store
 from gavelwatch.sources.tables import stream_table
 from gavelwatch.streaming.runner import run_into_store
@@ -28,8 +28,7 @@ def stream_bid_bursts(
     def merge(batch: DataFrame, version: Version) -> None:
         spans = bid_spans(batch)
         if not version.is_full:
-            touched = batch.select("bidder_id").distinct()
-            spans = spans.unionByName(lookup(store.read("bursts"), touched, ["bidder_id"], "left_semi"))
+            spans = spans.unionByName(store.read("bursts", touched_by(batch, ["bidder_id"])))
         version.write("bursts", join_spans(spans))
 
     bids = stream_table(spark, data_dir, "bids", files_per_batch).select("bidder_id", "time")

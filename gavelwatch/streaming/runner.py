@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from gavelwatch.sources.files import SharedPath
 from gavelwatch.sources.store import Store, Version
 
 # Upserted tables are rewritten in full once reading them means merging this many versions.
@@ -26,20 +27,21 @@ def run_into_store(
     and the store still shows the state before it. ``compacted`` names the tables to carry over when
     versions are folded together; it must name all of them or none.
     """
+    checkpoint = f"{store.path}/checkpoint"
+    if not SharedPath(store.spark, checkpoint).exists() and store.latest_number() >= first_number:
+        raise RuntimeError(f"{store.path} holds versions that no stream checkpoint accounts for")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         number = first_number + batch_id
         versions = store.versions()
-        if versions and versions[-1].number > number:
-            raise RuntimeError(f"{store.path} is ahead of its stream's checkpoint")
-        if versions and versions[-1].number == number:
+        if versions and versions[-1].number >= number:
             return
         with store.publish(full=not versions, number=number) as version:
             merge(batch, version)
         if compacted and len(versions) + 1 >= COMPACT_AFTER:
             store.compact(compacted)
 
-    writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.path}/checkpoint")
+    writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
     if not store.versions():

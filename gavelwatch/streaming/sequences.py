@@ -9,7 +9,7 @@ from gavelwatch.operators.encoding import encode, fill_missing
 from gavelwatch.operators.features import add_step_features
 from gavelwatch.operators.scaling import fit_scaler
 from gavelwatch.operators.sequences import SEQUENCE_INPUTS, collect_sequences, kept_bids, sequences_for
-from gavelwatch.operators.skew import lookup
+from gavelwatch.operators.skew import lookup, touched_by
 from gavelwatch.plans.inputs import LabelledLog
 from gavelwatch.sources.frames import cached
 from gavelwatch.sources.store import Store, Version, output_store
@@ -32,7 +32,7 @@ def stream_sequences(
     store = output_store(spark, output_dir, "bidder_steps", {"steps": _BY_BIDDER})
 
     def merge(batch: DataFrame, version: Version) -> None:
-        kept = None if version.is_full else store.read("steps")
+        kept = None if version.is_full else store.read("steps", touched_by(batch, _BY_BIDDER))
         version.write("steps", add_step_features(merge_earliest(kept, batch)))
 
     bids = stream_table(spark, data_dir, "bids", files_per_batch)
@@ -67,7 +67,7 @@ def stream_predict_roster(
 
     def merge(batch: DataFrame, version: Version) -> None:
         # A bid of an earlier batch is either among the kept ones or too late to be kept now.
-        kept = store.read("kept")
+        kept = store.read("kept", touched_by(batch, _BY_BIDDER))
         known = bids.select("bid_id").union(kept.select("bid_id"))
         with cached(unseen_bids(lookup(batch, bidders, _BY_BIDDER, "left_semi"), known)) as arrivals:
             changed = version.write("kept", merge_earliest(kept, arrivals))

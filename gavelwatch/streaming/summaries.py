@@ -9,7 +9,7 @@ from gavelwatch.config import BOT
 from gavelwatch.functions.bids import DAY_MS, HOUR_MS, period_start
 from gavelwatch.functions.sql import exprs
 from gavelwatch.operators.labels import attach_labels, class_subset
-from gavelwatch.operators.skew import lookup
+from gavelwatch.operators.skew import touched_by
 from gavelwatch.sources.frames import cached
 from gavelwatch.sources.store import Store, Version, output_store
 from gavelwatch.sources.tables import read_table, stream_table
@@ -56,10 +56,9 @@ class RunningSummary:
             parts = partial.drop(self.member)
             if not version.is_full:
                 covered = self._covered_range(partial)
-                known = lookup(store.read("members").where(covered), arrived, grain, "left_semi")
+                known = store.read("members").where(covered).transform(touched_by(arrived, grain))
                 arrived = arrived.join(known, grain, "left_anti")
-                touched = partial.select(*self.keys).distinct()
-                earlier = lookup(store.read("summary").where(covered), touched, self.keys, "left_semi")
+                earlier = store.read("summary", touched_by(partial, self.keys)).where(covered)
                 parts = parts.unionByName(earlier, allowMissingColumns=True)
             first_seen = version.write("members", arrived).selectExpr(*self.keys, "1L AS members")
             merged = (f"{merge}({name}) AS {name}" for name, (merge, _) in self.measures.items())

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from gavelwatch.session import SETTINGS
 from tests import marketplace
-from tests.support import settings
+from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -15,10 +16,10 @@ def spark(tmp_path_factory):
     """A local session. Its time zone is far from UTC, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn400m")
@@ -32,8 +33,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths meant for huge ones: no broadcasts, salted joins, sliced groups."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.gavelwatch.minTaskRows": "8"}):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

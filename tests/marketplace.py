@@ -127,7 +127,7 @@ def csv_files():
         "shuffled.csv": ("bids", ['time,"remark, quoted","bidder_id",bid_id', '7,"a,b",u1,20', "8,,u2", "9,x,u3,21,x"]),
         "header_only.csv": ("bids", ["bid_id,bidder_id,time"]),
         "no_ids.csv": ("bids", ["bidder_id,time", "u1,5"]),
-        "large.csv": ("bids", ["bid_id,time,bidder_id", *(f"{number},{number},u{number % 7}" for number in range(300))]),
+        "large.csv": ("bids", ["bid_id,time,bidder_id", *(f"{n},{n},u{n % 7}" for n in range(300))]),
         "labels.csv": (
             "labels",
             ["outcome,bidder_id,address", "1,u1,x", "0.0,u2", "NA,u3,", "2,u4,x", "1.00,u5,x", "1,,x", "", "0,u6,x,y"],
@@ -195,7 +195,8 @@ def _runs(rng, bidders):
         (7, "one human", "autoencoder", 0.7),
     ]
     probabilities = [None, float("nan"), 0.0, 1.0, 0.3, 0.4, 0.5, *(rng.random() for _ in range(25))]
-    choices = {1: probabilities, 2: probabilities, 5: [None, 0.0, 0.7, *(3 * rng.random() for _ in range(25))], 6: [0.2]}
+    errors = [None, 0.0, 0.7, *(3 * rng.random() for _ in range(25))]
+    choices = {1: probabilities, 2: probabilities, 5: errors, 6: [0.2]}
     scores = [
         (run_id, epoch, bidder, rng.choice(["train", "test", "test"]), rng.choice(values))
         for run_id, values in choices.items()

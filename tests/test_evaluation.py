@@ -19,7 +19,7 @@ def test_rates_follow_from_confusion_counts(spark):
         (0, 0, 0, 4): (0, 0, 0),
     }
     kinds = [(0.9, 1), (0.9, 0), (0.4, 1), (0.4, 0)]
-    rows = [(run, *kind) for run, cells in enumerate(cases) for kind, n in zip(kinds, cells, strict=True) for _ in range(n)]
+    rows = [(run, *kinds[cell]) for run, cells in enumerate(cases) for cell, n in enumerate(cells) for _ in range(n)]
     judged = small_frame(spark, rows, SCORES).selectExpr("*", "0.4D AS threshold")
     measured = {tuple(row[1:5]): tuple(row[5:]) for row in evaluation.confusion(judged, ["run"]).collect()}
     assert measured == {cells: pytest.approx(rates, abs=5e-4) for cells, rates in cases.items()}

@@ -99,9 +99,8 @@ def test_streamed_predictions_equal_scoring_the_merged_log(spark, odd_dir, tmp_p
 def test_verdicts_may_come_in_any_batches(spark, odd_dir, tmp_path):
     tables = odd_tables()
     for number, part in enumerate((2, 0, 1, 2)):
-        data_dir = write_tables(
-            tmp_path / str(number), bidder_labels=tables["bidder_labels"], label_updates=tables["label_updates"][part::3]
-        )
+        updates = tables["label_updates"][part::3]
+        data_dir = write_tables(tmp_path / str(number), bidder_labels=tables["bidder_labels"], label_updates=updates)
         labels = maintenance.merge_label_updates(spark, data_dir, str(tmp_path / "out"))
     assert_same_rows(labels, run_sql(odd_dir, STATEMENTS[maintenance.merge_label_updates]))
 

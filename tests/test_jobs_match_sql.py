@@ -1,17 +1,29 @@
-"""Every job that SQL can state returns exactly what DuckDB does."""
+"""Every job that SQL can state returns exactly what DuckDB does.
+
+Each runs on the sample tables with the plans for small inputs, and on the odd tables with the plans
+for huge ones.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.statements import STATEMENTS
-from tests.support import assert_same_rows, run_sql
-
-pytestmark = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+from tests.support import AS_IF_HUGE, assert_same_rows, run_sql, settings
 
 
-def test_on_sample_tables(spark, small_dir, job):
-    assert_same_rows(job(spark, small_dir), run_sql(small_dir, STATEMENTS[job]))
+@pytest.fixture(scope="module", params=[("small_dir", {}), ("odd_dir", AS_IF_HUGE)], ids=["sample", "odd"])
+def runs(request, spark):
+    """The data folder and each selected job's future result. A small job mostly waits, so several run at once."""
+    folder, values = request.param
+    data_dir = request.getfixturevalue(folder)
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in request.session.items if item.path == request.path)
+    with settings(spark, values), ThreadPoolExecutor(4) as pool:
+        yield data_dir, {job: pool.submit(lambda job=job: job(spark, data_dir).toArrow()) for job in jobs}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_on_odd_tables_with_large_scale_plans(spark, odd_dir, job):
-    assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, STATEMENTS[job]))
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_equals_its_statement(runs, job):
+    data_dir, results = runs
+    assert_same_rows(results.pop(job).result(), run_sql(data_dir, STATEMENTS[job]))

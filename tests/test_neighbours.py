@@ -101,6 +101,7 @@ def test_the_prepared_sets_do_not_leak(spark, odd_dir, tmp_path):
     # Merchandise is constant in these tables, so only seven of the eight features spread.
     assert report.loc["train", ["cell_mean", "cell_std"]].tolist() == pytest.approx([0, (7 / 8) ** 0.5], abs=1e-9)
     assert report.bots["balanced"] == report.humans["balanced"] == report.humans["humans"] > report.bots["train"]
-    used = {name for column in ("bidder_id", "parent_id", "neighbour_id") for name in sets["balanced"][column].to_pylist()}
+    sources = sets["balanced"].select(["bidder_id", "parent_id", "neighbour_id"])
+    used = {name for column in sources.columns for name in column.to_pylist()}
     assert used - {None} == set(sets["train"]["bidder_id"].to_pylist())
     assert used.isdisjoint(sets["test"]["bidder_id"].to_pylist())

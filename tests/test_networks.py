@@ -42,7 +42,8 @@ def test_roster_predictions_csv_and_summary(spark, odd_dir, tmp_path):
     )
 
     version = output_store(spark, str(tmp_path), "predictions").latest()
-    parts = [list(csv.reader(path.read_text().splitlines())) for path in Path(version.path).glob("predictions.csv/*.csv")]
+    files = Path(version.path).glob("predictions.csv/*.csv")
+    parts = [list(csv.reader(file.read_text().splitlines())) for file in files]
     assert all(part[0] == ["bidder_id", "prediction"] for part in parts)
     written = sorted((bidder, float(score)) for part in parts for bidder, score in part[1:])
     assert written == sorted(tuple(row[:2]) for row in predictions.collect())
@@ -84,7 +85,7 @@ def test_sharing_the_padding_changes_no_probability():
 
 
 def test_training_loss_is_the_focal_loss_of_the_scoring_network():
-    tensors, (batch, padding), outcomes = double_tensors(attention.SHAPES), random_batch([3, 12]), np.array([1, 0])
+    tensors, (batch, padding), outcomes = double_tensors(attention.SHAPES), random_batch([4, 12]), np.array([1, 0])
     right = np.abs(1 - outcomes - attention.AttentionNetwork(tensors, 12).probabilities(batch, padding))
     gradients = {name: np.zeros_like(cells) for name, cells in tensors.items()}
     rng = np.random.default_rng(0)

@@ -39,7 +39,7 @@ def largest_task_share(frame):
 
 @pytest.mark.usefixtures("many_tasks")
 def test_lags_cross_slices_and_no_task_gets_the_hot_key(skewed):
-    ordered = with_previous(skewed, ["key"], ["time", "id"], ["value"])
+    ordered = with_previous(skewed, ["key"], ["time", "id"], ["value"], numbered=True).drop("slice")
     plain = skewed.selectExpr("*", f"bigint(row_number() {WINDOW}) AS pos", f"lag(value) {WINDOW} AS previous_value")
     assert_same_rows(ordered, plain)
     assert largest_task_share(plain) > 0.66 > 0.3 > largest_task_share(ordered)
@@ -48,7 +48,7 @@ def test_lags_cross_slices_and_no_task_gets_the_hot_key(skewed):
 @pytest.mark.usefixtures("many_tasks")
 def test_a_mass_of_copies_is_spread_too(skewed):
     copies = skewed.selectExpr("key", "time", "if(key = 'hot' AND id BETWEEN 10 AND 11900, 10L, id) AS id")
-    ordered = with_previous(copies, ["key"], ["time", "id"], ["id"])
+    ordered = with_previous(copies, ["key"], ["time", "id"], ["id"], numbered=True).drop("slice")
     plain = copies.selectExpr("*", f"bigint(row_number() {WINDOW}) AS pos", f"lag(id) {WINDOW} AS previous_id")
     assert_same_rows(ordered, plain)
     assert largest_task_share(ordered) < 0.3
@@ -58,7 +58,9 @@ def test_running_totals_and_row_numbers(skewed):
     rows = skewed.fillna(0)
     assert_same_rows(
         running_totals(rows, ["key"], ["time", "id"], ["value"]),
-        rows.selectExpr("*", f"sum(value) {WINDOW} AS value_so_far", "sum(value) OVER (PARTITION BY key) AS value_total"),
+        rows.selectExpr(
+            "*", f"sum(value) {WINDOW} AS value_so_far", "sum(value) OVER (PARTITION BY key) AS value_total"
+        ),
     )
     assert_same_rows(
         number_rows(rows, ["key"], ["time", "id"], "place"),

@@ -81,11 +81,11 @@ def test_both_models_are_compared_on_the_same_bidders(spark, odd_dir, tmp_path):
     ],
 )
 def test_networks_learn_and_write_a_usable_checkpoint(spark, small_dir, tmp_path, job, name, model_type):
-    rows = job(spark, small_dir, str(tmp_path), epochs=5).toPandas()
+    rows = job(spark, small_dir, str(tmp_path), epochs=15).toPandas()
     assert held_out_auc(rows, rows.columns[3]) >= 0.75
     version = output_store(spark, str(tmp_path), name).latest()
     losses = version.read("loss_curve").orderBy("epoch").toPandas().train_loss
-    assert len(losses) == 5 and losses.iloc[-1] < 0.95 * losses.iloc[0]
+    assert len(losses) == 15 and losses.iloc[-1] < 0.9 * losses.iloc[0]
 
     stored = dense.stored_tensors(small_dir)
     assert all(cells.shape == stored[tensor].shape for tensor, cells in dense.stored_tensors(version.path).items())
