@@ -1,4 +1,4 @@
-"""Values that sequences, stored models and reports must agree on."""
+"""Values that sequences, stored models and reports must agree on, and the session settings."""
 
 # The features of one step of a sequence, in the order that stored models expect.
 FEATURES = (
@@ -43,3 +43,9 @@ THRESHOLD_GRIDS = {
     CLASSIFIER: (0.3, 0.4, 0.5, 0.6, 0.7),
     AUTOENCODER: (0.5, 0.7, 0.9, 1.1, 1.3, 1.5),
 }
+
+# Session settings, each with its default: the largest measured table that is broadcast, the number
+# of rows below which a group is not worth splitting, and whether synthetic bots need exact neighbours.
+BROADCAST_BYTES = ("spark.gavelwatch.broadcastBytes", str(64 * 2**20))
+MIN_TASK_ROWS = ("spark.gavelwatch.minTaskRows", "20000")
+EXACT_NEIGHBOURS = ("spark.gavelwatch.exactNeighbours", "true")

@@ -25,6 +25,7 @@ EPOCHS = 50
 SNAPSHOT_EPOCHS = 10
 HIDDEN_LAYERS = (32,)
 RIDGE = 0.01
+TOLERANCE = 1e-5
 
 _MIN_SHARD_ROWS = 2_000
 
@@ -68,9 +69,7 @@ def summarise(sequences: DataFrame, scaler: Scaler, n_steps: int = MAX_LEN) -> D
     )
 
 
-def fit_logistic(
-    examples: DataFrame, *, epochs: int = EPOCHS, standardise: bool = True, tolerance: float = 1e-5
-) -> LogisticRegressionModel:
+def fit_logistic(examples: DataFrame, *, epochs: int = EPOCHS, standardise: bool = True) -> LogisticRegressionModel:
     """Ridge logistic regression on ``inputs``, weighted by the column ``weight`` if there is one."""
     if examples.isEmpty():
         raise ValueError("There are no sequences to train on")
@@ -79,7 +78,7 @@ def fit_logistic(
         family="binomial",
         regParam=RIDGE,
         standardization=standardise,
-        tol=tolerance,
+        tol=TOLERANCE,
         maxIter=epochs,
     )
     if "weight" in examples.columns:

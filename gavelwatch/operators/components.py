@@ -11,8 +11,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gavelwatch.config import MIN_TASK_ROWS
 from gavelwatch.functions.sql import exprs
-from gavelwatch.operators.skew import MIN_TASK_ROWS, lookup, size_in_bytes
+from gavelwatch.operators.skew import lookup, size_in_bytes
 from gavelwatch.sources.scratch import materialize
 
 

@@ -170,7 +170,7 @@ def bin_scores(judged: DataFrame, keys: Sequence[str], bins: int = HISTOGRAM_BIN
     )
     counts = (
         lookup(judged, ranges, by_class, "inner")
-        .selectExpr(*by_class, f"least(int(({bins} * (score - low)) / (high - low)), {bins - 1}) AS bin")
+        .selectExpr(*by_class, f"least(int(try_divide({bins} * (score - low), high - low)), {bins - 1}) AS bin")
         .groupBy(*by_class, "bin")
         .agg(*exprs("count(*) AS row_count"))
     )

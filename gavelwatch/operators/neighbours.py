@@ -33,11 +33,10 @@ from gavelwatch.sources.scratch import materialize
 
 NEIGHBOURS = 5
 
-# Blocks grow with the square root of the input, within these bounds. Planning visits takes the exact
-# search several jobs, which small blocks would not repay.
-MIN_BLOCK_ROWS = 64
-MIN_EXACT_BLOCK_ROWS = 512
-MAX_BLOCK_ROWS = 2048
+# Blocks grow with the square root of the input, within these bounds. The exact search takes larger
+# ones, as it ships a sequence once for every block that it visits.
+BLOCK_ROWS = (64, 2048)
+EXACT_BLOCK_ROWS = (512, 4096)
 
 MAX_CURVES = 24
 
@@ -70,8 +69,8 @@ def nearest_neighbours(
     """
     count = sequences.count()
     if block_rows is None:
-        smallest = MIN_EXACT_BLOCK_ROWS if exact else MIN_BLOCK_ROWS
-        block_rows = min(max(8 * math.isqrt(count), smallest), MAX_BLOCK_ROWS)
+        factor, (smallest, largest) = (16, EXACT_BLOCK_ROWS) if exact else (8, BLOCK_ROWS)
+        block_rows = min(max(factor * math.isqrt(count), smallest), largest)
     blocks = max(1, math.ceil(count / block_rows))
     curves = 1 if exact else min(max(math.ceil(1.5 * math.log2(blocks)), 1), MAX_CURVES)
     weights = 1.0 / np.asarray(scale)

@@ -20,7 +20,7 @@ from gavelwatch.functions.sql import array, exprs
 from gavelwatch.functions.steps import NO_STEPS, padded, step_columns, step_vector, unflattened
 from gavelwatch.operators.encoding import encode, fill_missing
 from gavelwatch.operators.features import add_step_features, keep_earliest
-from gavelwatch.operators.skew import fits_broadcast, repeat_rows, size_in_bytes
+from gavelwatch.operators.skew import fits_broadcast, salted_join, size_in_bytes
 
 # The columns of a bid that a sequence is made from.
 SEQUENCE_INPUTS = ("bidder_id", "bid_id", "time", *CATEGORIES)
@@ -64,22 +64,17 @@ def sequences_for(bidders: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def roster_bidders(roster: DataFrame) -> DataFrame:
-    """One row per roster bidder, with the number of ``copies`` of their roster row."""
-    return roster.groupBy("bidder_id").agg(*exprs("count(*) AS copies"))
-
-
 def build_roster_sequences(
     bids: DataFrame, roster: DataFrame, dictionary: DataFrame, max_len: int = MAX_LEN
 ) -> DataFrame:
-    """One sequence for each of the ``roster_bidders``, whether they have bid or not."""
-    bidders = roster_bidders(roster)
+    """One sequence per distinct roster bidder, whether they have bid or not."""
+    bidders = roster.select("bidder_id").distinct()
     return sequences_for(bidders, build_steps(bids, bidders, dictionary, max_len))
 
 
-def per_roster_row(per_bidder: DataFrame) -> DataFrame:
+def per_roster_row(roster: DataFrame, per_bidder: DataFrame) -> DataFrame:
     """Repeat each bidder's row as often as the roster does, after the work on it has been done once."""
-    return repeat_rows(per_bidder, "copies", ["bidder_id"]).drop("copies", "copy_no")
+    return salted_join(roster.select("bidder_id"), per_bidder, ["bidder_id"])
 
 
 def pad_sequences(

@@ -9,14 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelwatch.config import SEED
+from gavelwatch.config import BROADCAST_BYTES, MIN_TASK_ROWS, SEED
 from gavelwatch.functions.sql import exprs, listed
 
-# Session settings, with their defaults: the largest measured table that is broadcast, and the
-# number of rows below which a group is not worth splitting.
-BROADCAST_BYTES = ("spark.gavelwatch.broadcastBytes", str(64 * 2**20))
-MIN_TASK_ROWS = ("spark.gavelwatch.minTaskRows", "20000")
-
 # A sample holds this many rows for each task's fair share of the input, and at most MAX_SHARES
 # shares. Whatever is derived from one is therefore bounded, however large the input is.
 SAMPLES_PER_SHARE = 64
@@ -28,7 +23,9 @@ TABLE_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have on this cluster."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = adaptive or spark.conf.get("spark.sql.shuffle.partitions")
+    return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
 def with_few_partials(rows: DataFrame) -> DataFrame:
@@ -91,16 +88,24 @@ def lookup(
     """Join each fact to its row of ``dimension``, as an inner, left, semi or anti join.
 
     The dimension is broadcast if it is small: by measurement, or by the bound given in
-    ``dimension_bytes``. Otherwise both sides are shuffled and keys that would overload a task
-    are salted. These are found in ``like``, a cheaper table with the same keys, or in the facts.
+    ``dimension_bytes``. Otherwise this is a ``salted_join``.
     """
-    on = list(on)
     size = size_in_bytes(dimension) if dimension_bytes is None else dimension_bytes
     if fits_broadcast(facts.sparkSession, size):
-        return facts.join(F.broadcast(dimension), on, how)
+        return facts.join(F.broadcast(dimension), list(on), how)
+    return salted_join(facts, dimension, on, how, like=like)
+
+
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", *, like: DataFrame | None = None
+) -> DataFrame:
+    """A many-to-one join in which just the keys that would overload a task are salted.
+
+    Those are found in ``like``, a cheaper table with the same keys, or else in the facts.
+    """
     hot = _hot_keys(facts if like is None else like, on)
     if hot is None:
-        return facts.join(dimension, on, how)
+        return facts.join(dimension, list(on), how)
     # Salting by source partition also spreads rows that are equal in every column, and a
     # retried task gives each row the same salt again.
     salted = _with_salt(facts, hot, on, "pmod(spark_partition_id(), nvl(_salts, 1))")

@@ -6,7 +6,7 @@ and afterwards treated like any other. Only the choice of neighbours needs the s
 
 from pyspark.sql import DataFrame
 
-from gavelwatch.config import BOT, SEED
+from gavelwatch.config import BOT, EXACT_NEIGHBOURS, SEED
 from gavelwatch.functions.draws import random_choice, random_fraction
 from gavelwatch.functions.steps import interpolated
 from gavelwatch.operators.labels import class_sizes, class_subset
@@ -17,16 +17,15 @@ from gavelwatch.operators.skew import lookup, task_count
 from gavelwatch.sources.scratch import materialize
 
 
-def synthesize_bots(
-    sequences: DataFrame, scaler: Scaler, *, k: int = NEIGHBOURS, exact: bool = True, seed: int = SEED
-) -> DataFrame:
+def synthesize_bots(sequences: DataFrame, scaler: Scaler, *, k: int = NEIGHBOURS, seed: int = SEED) -> DataFrame:
     """As many synthetic bots as make the classes of a stored table of sequences equal in size.
 
     Returns ``(sample_no, parent_id, neighbour_id, weight, length, steps)``, and no rows if there
-    are fewer than two bots or no fewer bots than humans. ``exact=False`` picks among approximate
-    neighbours, for classes too large for the exact search.
+    are fewer than two bots or no fewer bots than humans. For a class too large for the exact
+    search, a session setting allows approximate neighbours.
     """
     spark = sequences.sparkSession
+    exact = spark.conf.get(*EXACT_NEIGHBOURS).lower() != "false"
     width = len(scaler.features)
     human_count, bot_count = class_sizes(sequences)
     wanted = max(human_count - bot_count, 0) if bot_count > 1 else 0

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.config import FEATURES, HUMAN
+from gavelwatch.models import linear
 from gavelwatch.models.classifier import fit_logistic, predict
 from gavelwatch.models.detector import Detector
 from gavelwatch.models.subspace import Subspace
@@ -39,11 +40,11 @@ def fit_weighted_logistic(spark: SparkSession, data_dir: str, output_dir: str |
     pooled = materialize(mean_pooled_sequences(spark, data_dir).selectExpr("bidder_id", "outcome", "pooled AS inputs"))
     if not all(class_sizes(pooled)):
         return small_frame(spark, [], "bidder_id STRING, outcome INT, probability DOUBLE")
-    model = fit_logistic(add_class_weights(pooled), epochs=500, standardise=False, tolerance=0.0)
-    terms = [*zip(FEATURES, model.coefficients.toArray(), strict=True), ("intercept", model.intercept)]
+    terms = linear.solve_logistic(add_class_weights(pooled))
+    named = zip((*FEATURES, "intercept"), terms, strict=True)
     with output_store(spark, output_dir, "weighted_logistic").publish() as version:
-        version.write("coefficients", small_frame(spark, terms, "term STRING, coefficient DOUBLE").coalesce(1))
-    return predict(model, pooled).withColumnRenamed("score", "probability")
+        version.write("coefficients", small_frame(spark, named, "term STRING, coefficient DOUBLE").coalesce(1))
+    return pooled.selectExpr("bidder_id", "outcome", f"{linear.probability(terms)} AS probability")
 
 
 def human_subspace_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ from gavelwatch.operators.sequences import (
     build_steps,
     flatten_sequences,
     pad_sequences,
-    roster_bidders,
     unfold_steps,
 )
 from gavelwatch.operators.skew import task_count
@@ -48,7 +47,7 @@ def flat_scaled_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster bidders as 4,000 flat model inputs, coded and scaled like the labelled sequences."""
     log = LabelledLog.read(spark, data_dir)
     sequences = build_roster_sequences(log.bids, read_table(spark, data_dir, "score_roster"), log.dictionary)
-    return flatten_sequences(scaling.scale_and_pad(sequences.drop("copies"), scaling.fit_scaler(log.steps())))
+    return flatten_sequences(scaling.scale_and_pad(sequences, scaling.fit_scaler(log.steps())))
 
 
 def position_encoded_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +67,7 @@ def scaling_check(spark: SparkSession, data_dir: str) -> DataFrame:
     log, scoring_codes = LabelledLog.read_for_scoring(spark, data_dir)
     steps, scaler = _steps_and_scaler(log)
     roster = read_table(spark, data_dir, "score_roster")
-    roster_steps = build_steps(log.bids, roster_bidders(roster), scoring_codes)
+    roster_steps = build_steps(log.bids, roster.groupBy("bidder_id").count(), scoring_codes)
 
     def check(source: str, real_steps: DataFrame, sequence_count: int, weight: str) -> DataFrame:
         scaled = scaling.scale_steps(real_steps, scaler)
@@ -80,7 +79,7 @@ def scaling_check(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     of_labelled = check("labelled", steps, steps.where("pos = 1").count(), "1")
-    return of_labelled.unionByName(check("roster", roster_steps, roster.count(), "copies"))
+    return of_labelled.unionByName(check("roster", roster_steps, roster.count(), "count"))
 
 
 def _steps_and_scaler(log: LabelledLog) -> tuple[DataFrame, scaling.Scaler]:

@@ -91,7 +91,7 @@ def roster_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One padded sequence per roster row, coded over all bids; all zeros for a bidder who never bid."""
     bids, roster = read_tables(spark, data_dir, "bids", "score_roster")
     sequences = build_roster_sequences(bids, roster, materialize(fit_dictionary(bids)))
-    return pad_sequences(per_roster_row(sequences))
+    return pad_sequences(per_roster_row(roster, sequences))
 
 
 def sequence_store(spark: SparkSession, output_dir: str | None) -> Store:

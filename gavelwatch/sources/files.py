@@ -4,6 +4,7 @@ They go through Hadoop's client, so every path that Spark can read works here to
 """
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -28,10 +29,10 @@ class SharedPath:
         """Whether a single file is there."""
         return self._file_system.isFile(self._path)
 
-    def matches(self) -> list[str]:
-        """The paths that this one matches as a glob pattern, sorted."""
+    def matches_from_last(self) -> Iterator[str]:
+        """The paths that this one matches as a glob pattern, in descending order of their names."""
         found = self._file_system.globStatus(self._path) or []
-        return sorted(status.getPath().toString() for status in found)
+        return (status.getPath().toString() for status in reversed(found))
 
     def touch(self) -> None:
         """Create an empty file; it is an error if there is one already."""

@@ -67,14 +67,13 @@ class Store:
     def versions(self) -> list[Version]:
         """The committed versions that make up the present state, oldest first."""
         live: list[Version] = []
-        for marker in SharedPath(self.spark, f"{literal(self.path)}/v*/{MARKER}").matches():
+        for marker in SharedPath(self.spark, f"{literal(self.path)}/v*/{MARKER}").matches_from_last():
             name = marker.split("/")[-2]
             number, kind, _ = name[1:].split("-")
-            version = Version(self.spark, f"{self.path}/{name}", int(number), kind == "full")
-            if version.is_full:
-                live.clear()
-            live.append(version)
-        return live
+            live.append(Version(self.spark, f"{self.path}/{name}", int(number), kind == "full"))
+            if kind == "full":
+                break
+        return live[::-1]
 
     def latest_number(self) -> int:
         """The number of the newest committed version; 0 if there is none."""

@@ -24,15 +24,15 @@ class RunningSummary:
 
     ``measures`` maps a column to its aggregate (sum, min or max) and that aggregate's input; the
     same aggregate merges partial results. ``members`` counts the distinct non-null values of
-    ``member``. They are rows of their own, so no key ever holds a growing set. If one key is a time
-    ``period``, only the stored range that a batch covers is read. ``prepare`` may add columns to
-    each batch first.
+    ``member``. They are rows of their own, so no key ever holds a growing set. If the integer column
+    ``rising`` grows with time, only the stored members in a batch's range of it are read. ``prepare``
+    may add columns to each batch first.
     """
 
     keys: Sequence[str]
     member: str
     measures: dict[str, tuple[str, str]]
-    period: str | None = None
+    rising: str | None = None
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def maintain(self, stream: DataFrame, output_dir: str | None, name: str, every: str | None) -> DataFrame:
@@ -55,10 +55,9 @@ class RunningSummary:
             arrived = partial.where(f"{self.member} IS NOT NULL").select(*grain)
             parts = partial.drop(self.member)
             if not version.is_full:
-                covered = self._covered_range(partial)
-                known = store.read("members").where(covered).transform(touched_by(arrived, grain))
+                known = store.read("members", touched_by(arrived, grain)).where(self._covered_range(partial))
                 arrived = arrived.join(known, grain, "left_anti")
-                earlier = store.read("summary", touched_by(partial, self.keys)).where(covered)
+                earlier = store.read("summary", touched_by(partial, self.keys))
                 parts = parts.unionByName(earlier, allowMissingColumns=True)
             first_seen = version.write("members", arrived).selectExpr(*self.keys, "1L AS members")
             merged = (f"{merge}({name}) AS {name}" for name, (merge, _) in self.measures.items())
@@ -70,10 +69,10 @@ class RunningSummary:
             version.write("summary", summary)
 
     def _covered_range(self, partial: DataFrame) -> str:
-        if self.period is None:
+        if self.rising is None:
             return "true"
-        first, last = partial.selectExpr(f"min({self.period})", f"max({self.period})").collect()[0]
-        return "false" if first is None else f"{self.period} BETWEEN {first} AND {last}"
+        first, last = partial.selectExpr(f"min({self.rising})", f"max({self.rising})").collect()[0]
+        return "false" if first is None else f"{self.rising} BETWEEN {first} AND {last}"
 
 
 def stream_bidder_profile(
@@ -108,7 +107,7 @@ def stream_auction_activity(
         keys=["auction", "hour_start"],
         member="bidder_id",
         measures={"bid_count": ("sum", "1"), "bot_bids": ("sum", "nvl(outcome, 0)")},
-        period="hour_start",
+        rising="hour_start",
         prepare=lambda batch: attach_labels(batch, class_subset(labels, BOT)),
     )
     bids = (
@@ -141,7 +140,7 @@ def stream_validation_counts(
             "missing_country": ("sum", "missing_country"),
             "missing_cells": ("sum", "missing_cells"),
         },
-        period="day_no",
+        rising="bid_id",
     )
     checked = bids.selectExpr(
         f"int(time DIV {DAY_MS}) AS day_no",
