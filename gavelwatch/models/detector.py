@@ -15,7 +15,8 @@ from gavelwatch.operators.scaling import Scaler
 from gavelwatch.operators.sequences import build_roster_sequences
 from gavelwatch.session import side_by_side
 from gavelwatch.sources.checkpoints import ModelCard, load_tensors, tensor_table
-from gavelwatch.sources.store import Version
+from gavelwatch.sources.files import SharedPath
+from gavelwatch.sources.store import Store, Version
 from gavelwatch.sources.tables import read_table
 
 Model = AttentionNetwork | AutoencoderNetwork | Subspace | SummaryClassifier
@@ -58,7 +59,14 @@ class Detector:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, model_type: str) -> "Detector":
-        """Load what ``save`` wrote into a version's folder."""
+        """Load what ``save`` wrote: from a version, or from the latest one of a store.
+
+        A version with several models holds each in the section named after its type.
+        """
+        versions = Store(spark, folder).versions()
+        folder = versions[-1].path if versions else folder
+        if SharedPath(spark, f"{folder}/{model_type}").exists():
+            folder = f"{folder}/{model_type}"
         scaler, dictionary = (read_table(spark, folder, name, declared=False) for name in ("scaler", "dictionary"))
         return cls(*load_model(spark, folder, model_type), Scaler.from_frame(scaler), dictionary)
 

@@ -62,16 +62,17 @@ class Shards:
     ) -> np.ndarray:
         """The sum over all shards of ``partial(batches, state)``, a vector of fixed size.
 
-        ``state`` holds the model's parameters. Tasks keep nothing between passes, so a lost one is
-        simply run again, and the order of the additions is fixed, so the sum is repeatable.
+        ``state`` holds the model's parameters, and the sum has its precision. Tasks keep nothing between
+        passes, so a lost one is simply run again. The order of the additions is fixed, so the sum is
+        repeatable.
         """
-        shared = self.rows.sparkSession.sparkContext.broadcast(state)
+        shared, dtype = self.rows.sparkSession.sparkContext.broadcast(state), state.dtype
 
         def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _part(TaskContext.get().partitionId(), partial(batches, shared.value))
+            yield _part(TaskContext.get().partitionId(), partial(batches, shared.value).astype(dtype, copy=False))
 
         def add(parts: pa.Table) -> pa.Table:
-            return pa.table(_part(parts["branch"][0].as_py(), _sum(parts)))
+            return pa.table(_part(parts["branch"][0].as_py(), _sum(parts, dtype)))
 
         schema = "part BIGINT, cells BINARY"
         parts, remaining = self.rows.mapInArrow(compute, schema), self.count
@@ -79,7 +80,7 @@ class Shards:
             parts = parts.selectExpr("*", f"part DIV {FAN_IN} AS branch").groupBy("branch").applyInArrow(add, schema)
             remaining = math.ceil(remaining / FAN_IN)
         try:
-            return _sum(parts.toArrow())
+            return _sum(parts.toArrow(), dtype)
         finally:
             shared.destroy()
 
@@ -98,9 +99,9 @@ def sharded(rows: DataFrame, identity: str, row_count: int, min_shard_rows: int)
 
 
 def _part(number: int, cells: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"part": [number], "cells": [cells.astype(np.float64, copy=False).tobytes()]})
+    return pa.record_batch({"part": [number], "cells": [cells.tobytes()]})
 
 
-def _sum(parts: pa.Table) -> np.ndarray:
+def _sum(parts: pa.Table, dtype: np.dtype) -> np.ndarray:
     cells = parts["cells"]
-    return sum(np.frombuffer(cells[index].as_buffer()) for index in np.argsort(parts["part"].to_numpy()))
+    return sum(np.frombuffer(cells[index].as_buffer(), dtype) for index in np.argsort(parts["part"].to_numpy()))

@@ -39,7 +39,7 @@ def _train(_data_dir: str, output_dir: str, version: Version) -> DataFrame:
 
 def _score_roster(data_dir: str, output_dir: str, version: Version) -> DataFrame:
     spark = version.spark
-    detector = Detector.load(spark, output_store(spark, output_dir, "model").latest().path, CLASSIFIER)
+    detector = Detector.load(spark, output_store(spark, output_dir, "model").path, CLASSIFIER)
     bids, roster = read_tables(spark, data_dir, "bids", "score_roster")
     return write_predictions(roster, detector.score_roster(bids, roster), detector.card.threshold, version)
 

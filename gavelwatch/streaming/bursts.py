@@ -28,12 +28,13 @@ def stream_bid_bursts(
     def merge(batch: DataFrame, version: Version) -> None:
         spans = bid_spans(batch)
         if not version.is_full:
-            spans = spans.unionByName(store.read("bursts", touched_by(batch, ["bidder_id"])))
-        version.write("bursts", join_spans(spans))
+            spans = spans.unionByName(store.read("bursts", touched_by(batch, ["bidder_id"])).drop("mean_gap"))
+        mean_gap = "try_divide(end_time - start_time, bid_count - 1) AS mean_gap"
+        version.write("bursts", join_spans(spans).selectExpr("*", mean_gap))
 
     bids = stream_table(spark, data_dir, "bids", files_per_batch).select("bidder_id", "time")
     run_into_store(bids, store, merge, compacted=["bursts"], every=every)
-    return store.read("bursts").selectExpr("*", "try_divide(end_time - start_time, bid_count - 1) AS mean_gap")
+    return store.read("bursts")
 
 
 def bid_spans(bids: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def stream_predict_roster(
 
 def _fixed_detector(spark: SparkSession, data_dir: str, saved: Store) -> Detector:
     if saved.versions():
-        return Detector.load(spark, saved.latest().path, CLASSIFIER)
+        return Detector.load(spark, saved.path, CLASSIFIER)
     log = LabelledLog.read(spark, data_dir)
     detector = Detector(*load_model(spark, data_dir, CLASSIFIER), fit_scaler(log.steps()), log.dictionary)
     with saved.publish() as version:

@@ -2,15 +2,16 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.config import BOT
-from gavelwatch.functions.bids import DAY_MS, HOUR_MS, period_start
+from gavelwatch.functions.bids import HOUR_MS, UTC_DAY, period_start
 from gavelwatch.functions.sql import exprs
 from gavelwatch.operators.labels import attach_labels, class_subset
 from gavelwatch.operators.skew import touched_by
-from gavelwatch.sources.frames import cached
+from gavelwatch.sources.frames import cached, union_all
 from gavelwatch.sources.store import Store, Version, output_store
 from gavelwatch.sources.tables import read_table, stream_table
 from gavelwatch.streaming.runner import run_into_store
@@ -22,56 +23,58 @@ __all__ = ["stream_auction_activity", "stream_bidder_profile", "stream_validatio
 class RunningSummary:
     """A ``summary`` table with one row per key, and the table of ``members`` seen under each key.
 
-    ``measures`` maps a column to its aggregate (sum, min or max) and that aggregate's input; the
-    same aggregate merges partial results. ``members`` counts the distinct non-null values of
-    ``member``. They are rows of their own, so no key ever holds a growing set. If the integer column
-    ``rising`` grows with time, only the stored members in a batch's range of it are read. ``prepare``
-    may add columns to each batch first.
+    Members are rows of their own, so no key ever holds a growing set.
+
+    Attributes:
+        keys: The columns that identify a summary row.
+        measures: Per column, its aggregate (sum, min or max) and that aggregate's input. The same
+            aggregate merges partial results.
+        member: The column whose distinct non-null values are counted.
+        member_count: The name of that count.
+        derived: Expressions for further columns, worked out from the others.
+        rising: An integer column that grows with time. Only the stored members within a batch's
+            range of it are read.
+        prepare: Adds columns to each batch before it is aggregated.
     """
 
     keys: Sequence[str]
-    member: str
     measures: dict[str, tuple[str, str]]
+    member: str
+    member_count: str
+    derived: Sequence[str] = ()
     rising: str | None = None
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def maintain(self, stream: DataFrame, output_dir: str | None, name: str, every: str | None) -> DataFrame:
         """Fold the stream into the store ``name`` and return the summary."""
         store = output_store(stream.sparkSession, output_dir, name, {"summary": self.keys})
-        run_into_store(
-            stream,
-            store,
-            lambda batch, version: self._merge(batch, store, version),
-            compacted=("summary", "members"),
-            every=every,
-        )
+        run_into_store(stream, store, partial(self._merge, store), compacted=("summary", "members"), every=every)
         return store.read("summary")
 
-    def _merge(self, batch: DataFrame, store: Store, version: Version) -> None:
+    def _merge(self, store: Store, batch: DataFrame, version: Version) -> None:
         rows = self.prepare(batch) if self.prepare else batch
         grain = [*self.keys, self.member]
-        partials = (f"{merge}({value}) AS {name}" for name, (merge, value) in self.measures.items())
-        with cached(rows.groupBy(*grain).agg(*exprs(*partials))) as partial:
-            arrived = partial.where(f"{self.member} IS NOT NULL").select(*grain)
-            parts = partial.drop(self.member)
+        measured = (f"{merge}({value}) AS {name}" for name, (merge, value) in self.measures.items())
+        merged = (f"{merge}({name}) AS {name}" for name, (merge, _) in self.measures.items())
+        with cached(rows.groupBy(*grain).agg(*exprs(*measured))) as per_member:
+            arrived = per_member.where(f"{self.member} IS NOT NULL").select(*grain)
+            parts = [per_member]
             if not version.is_full:
-                known = store.read("members", touched_by(arrived, grain)).where(self._covered_range(partial))
+                known = store.read("members", touched_by(arrived, grain)).where(self._covered_range(per_member))
                 arrived = arrived.join(known, grain, "left_anti")
-                earlier = store.read("summary", touched_by(partial, self.keys))
-                parts = parts.unionByName(earlier, allowMissingColumns=True)
-            first_seen = version.write("members", arrived).selectExpr(*self.keys, "1L AS members")
-            merged = (f"{merge}({name}) AS {name}" for name, (merge, _) in self.measures.items())
+                parts.append(store.read("summary", touched_by(per_member, self.keys)))
+            parts.append(version.write("members", arrived).selectExpr(*self.keys, f"1L AS {self.member_count}"))
             summary = (
-                parts.unionByName(first_seen, allowMissingColumns=True)
+                union_all(parts)
                 .groupBy(*self.keys)
-                .agg(*exprs(*merged, "nvl(sum(members), 0) AS members"))
+                .agg(*exprs(*merged, f"nvl(sum({self.member_count}), 0) AS {self.member_count}"))
             )
-            version.write("summary", summary)
+            version.write("summary", summary.selectExpr("*", *self.derived))
 
-    def _covered_range(self, partial: DataFrame) -> str:
+    def _covered_range(self, rows: DataFrame) -> str:
         if self.rising is None:
             return "true"
-        first, last = partial.selectExpr(f"min({self.rising})", f"max({self.rising})").collect()[0]
+        first, last = rows.selectExpr(f"min({self.rising})", f"max({self.rising})").collect()[0]
         return "false" if first is None else f"{self.rising} BETWEEN {first} AND {last}"
 
 
@@ -85,12 +88,14 @@ def stream_bidder_profile(
     """Keep every bidder's bid count, time span, mean gap and distinct devices current."""
     summary = RunningSummary(
         keys=["bidder_id"],
-        member="device",
         measures={"total_bids": ("sum", "1"), "first_time": ("min", "time"), "last_time": ("max", "time")},
+        member="device",
+        member_count="unique_devices",
+        derived=["(last_time - first_time) / total_bids AS mean_time_diff"],
     )
     bids = stream_table(spark, data_dir, "bids", files_per_batch).select("bidder_id", "device", "time")
-    return summary.maintain(bids, output_dir, "bidder_profile", every).selectExpr(
-        "* EXCEPT (members)", "(last_time - first_time) / total_bids AS mean_time_diff", "members AS unique_devices"
+    return summary.maintain(bids, output_dir, "bidder_profile", every).select(
+        "bidder_id", "total_bids", "first_time", "last_time", "mean_time_diff", "unique_devices"
     )
 
 
@@ -105,8 +110,9 @@ def stream_auction_activity(
     labels = read_table(spark, data_dir, "bidder_labels")
     summary = RunningSummary(
         keys=["auction", "hour_start"],
-        member="bidder_id",
         measures={"bid_count": ("sum", "1"), "bot_bids": ("sum", "nvl(outcome, 0)")},
+        member="bidder_id",
+        member_count="bidders",
         rising="hour_start",
         prepare=lambda batch: attach_labels(batch, class_subset(labels, BOT)),
     )
@@ -115,8 +121,8 @@ def stream_auction_activity(
         .where("auction IS NOT NULL")
         .selectExpr("auction", f"{period_start('time', HOUR_MS)} AS hour_start", "bidder_id")
     )
-    return summary.maintain(bids, output_dir, "auction_activity", every).selectExpr(
-        "auction", "hour_start", "bid_count", "members AS bidders", "bot_bids"
+    return summary.maintain(bids, output_dir, "auction_activity", every).select(
+        "auction", "hour_start", "bid_count", "bidders", "bot_bids"
     )
 
 
@@ -133,25 +139,23 @@ def stream_validation_counts(
     """
     bids = stream_table(spark, data_dir, "bids", files_per_batch)
     summary = RunningSummary(
-        keys=["day_no"],
-        member="bid_id",
+        keys=["day"],
         measures={
             "row_count": ("sum", "1"),
             "missing_country": ("sum", "missing_country"),
             "missing_cells": ("sum", "missing_cells"),
         },
+        member="bid_id",
+        member_count="distinct_rows",
+        derived=["row_count - distinct_rows AS duplicate_rows"],
         rising="bid_id",
     )
     checked = bids.selectExpr(
-        f"int(time DIV {DAY_MS}) AS day_no",
+        f"{UTC_DAY} AS day",
         "bid_id",
         "int(country IS NULL) AS missing_country",
         " + ".join(f"int({name} IS NULL)" for name in bids.columns) + " AS missing_cells",
     )
-    return summary.maintain(checked, output_dir, "validation_counts", every).selectExpr(
-        "date_from_unix_date(day_no) AS day",
-        "row_count",
-        "row_count - members AS duplicate_rows",
-        "missing_country",
-        "missing_cells",
+    return summary.maintain(checked, output_dir, "validation_counts", every).select(
+        "day", "row_count", "duplicate_rows", "missing_country", "missing_cells"
     )

@@ -71,6 +71,7 @@ def test_both_models_are_compared_on_the_same_bidders(spark, odd_dir, tmp_path):
     assert version.section("classifier").read("loss_curve").count() == 5
     assert version.section("classifier").read("overfitting").first().verdict in ("none", "slight", "overfit")
     assert version.section("autoencoder").read("error_histogram").count() == 100
+    assert Detector.load(spark, str(tmp_path / "models"), "autoencoder").card.metrics["human_error"] > 0
 
 
 @pytest.mark.parametrize(
@@ -89,7 +90,7 @@ def test_networks_learn_and_write_a_usable_checkpoint(spark, small_dir, tmp_path
 
     stored = dense.stored_tensors(small_dir)
     assert all(cells.shape == stored[tensor].shape for tensor, cells in dense.stored_tensors(version.path).items())
-    roster = scoring.predict_with_detector(spark, small_dir, version.path, model_type=model_type).toPandas()
+    roster = scoring.predict_with_detector(spark, small_dir, str(tmp_path / name), model_type=model_type).toPandas()
     on_both = roster.merge(rows, on="bidder_id")
     assert len(on_both) > 0
     np.testing.assert_allclose(on_both.prediction, on_both[rows.columns[3]], rtol=1e-9)
