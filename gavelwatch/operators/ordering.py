@@ -105,12 +105,17 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lagge
 
 
 def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: _Cuts) -> DataFrame:
-    """Add ``slice``, the number of cuts before the row, by an unrolled binary search."""
+    """Add ``slice``, the number of cuts before the row, by an unrolled binary search.
+
+    Each step names the one before three times. As plain projections, Catalyst would substitute them
+    into each other and planning would take exponential time, so each is a generator of one row.
+    """
     sliced = rows.join(F.broadcast(cuts.points), list(keys), "left").selectExpr("*", "0 AS slice")
     for power in reversed(range(cuts.most_per_group.bit_length())):
         stride = 2**power
         is_passed = f"get(_cuts, slice + {stride - 1})._point < struct({listed(order)})"
-        sliced = sliced.withColumn("slice", F.expr(f"if({is_passed}, slice + {stride}, slice)"))
+        step = f"if({is_passed}, slice + {stride}, slice)"
+        sliced = sliced.selectExpr("* EXCEPT (slice)", f"explode(array({step})) AS slice")
     return sliced
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from gavelwatch.operators import skew
 from gavelwatch.operators.components import connected_components
 from gavelwatch.operators.features import keep_earliest
 from gavelwatch.operators.ordering import number_rows, running_totals, with_previous
@@ -54,6 +55,14 @@ def test_a_mass_of_copies_is_spread_too(skewed):
     assert largest_task_share(ordered) < 0.3
 
 
+def test_thousands_of_slices_are_planned_and_stitched(spark, monkeypatch):
+    monkeypatch.setattr(skew, "task_count", lambda _: skew.MAX_SHARES)
+    rows = spark.range(600_000).selectExpr("'hot' AS key", "id")
+    ordered = with_previous(rows, ["key"], ["id"], ["id"], numbered=True)
+    checks = ("max(slice) > 32768", "bool_and(pos = id + 1)", "bool_and(nvl(previous_id, -1) = id - 1)")
+    assert all(ordered.selectExpr(*checks).collect()[0])
+
+
 def test_running_totals_and_row_numbers(skewed):
     rows = skewed.fillna(0)
     assert_same_rows(
