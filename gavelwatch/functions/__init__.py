@@ -1,6 +1,6 @@
 """Row-level building blocks.
 
-Apart from ``arrow``, which serves code that runs inside tasks, each helper takes and returns Spark
-SQL expression text, ready for ``selectExpr``, ``where`` or ``F.expr``. These compile to built-in
-functions and never leave the JVM.
+Most helpers take and return Spark SQL expression text, ready for ``selectExpr``, ``where`` or
+``F.expr``; these compile to built-in functions and never leave the JVM. ``arrow`` and ``distances``
+serve the few steps that run as NumPy inside tasks.
 """

@@ -20,6 +20,7 @@ from gavelwatch.functions.sql import array, double, exprs
 from gavelwatch.functions.steps import step_columns
 from gavelwatch.models.passes import sharded
 from gavelwatch.operators.scaling import Scaler
+from gavelwatch.session import side_by_side
 
 EPOCHS = 50
 SNAPSHOT_EPOCHS = 10
@@ -94,10 +95,12 @@ def trace_logistic(examples: DataFrame) -> dict[int, PipelineModel]:
     """
     final = fit_logistic(examples)
     passes = final.summary.totalIterations
-    return {
-        epoch: PipelineModel([final if epoch >= passes else fit_logistic(examples, epochs=epoch)])
-        for epoch in range(SNAPSHOT_EPOCHS, EPOCHS + 1, SNAPSHOT_EPOCHS)
-    }
+
+    def state_after(epoch: int) -> PipelineModel:
+        return PipelineModel([final if epoch >= passes else fit_logistic(examples, epochs=epoch)])
+
+    epochs = range(SNAPSHOT_EPOCHS, EPOCHS + 1, SNAPSHOT_EPOCHS)
+    return dict(zip(epochs, side_by_side(examples.sparkSession, state_after, epochs), strict=True))
 
 
 def fit_perceptron(

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from gavelwatch.config import AUTOENCODER, CLASSIFIER, FEATURES, THRESHOLDS
+from gavelwatch.config import AUTOENCODER, CLASSIFIER, FEATURES, MAX_LEN, THRESHOLDS
 from gavelwatch.functions.metrics import decision
 from gavelwatch.models.attention import AttentionNetwork
 from gavelwatch.models.autoencoder import AutoencoderNetwork
@@ -32,8 +32,8 @@ _MLLIB_FOLDER = "mllib"
 def load_model(spark: SparkSession, folder: str, model_type: str) -> tuple[Model, ModelCard]:
     """The model of one type from a folder with a ``checkpoints`` table."""
     card = ModelCard.from_frame(read_table(spark, folder, "checkpoints", declared=False), model_type)
-    if card.features != FEATURES:
-        raise ValueError(f"The checkpoint expects the features {card.features}, not {FEATURES}")
+    if (card.n_steps, card.features) != (MAX_LEN, FEATURES):
+        raise ValueError(f"The checkpoint expects {card.n_steps} steps of {card.features}, not {MAX_LEN} of {FEATURES}")
     if card.architecture == SummaryClassifier.architecture:
         return SummaryClassifier(PipelineModel.load(f"{folder}/{_MLLIB_FOLDER}"), card.n_steps), card
     kind = _TENSOR_MODELS[card.architecture] if card.architecture else _DEFAULT_MODELS[model_type]

@@ -55,11 +55,11 @@ def merge_sequences(stored: DataFrame, coded_arrivals: DataFrame, max_len: int =
     so it survives later deliveries.
     """
     cells = (f"bigint(kept.steps[{FEATURES.index(name)}]) AS {name}" for name in ("time", *CATEGORIES))
-    kept = stored.selectExpr("bidder_id", "outcome", "explode(arrays_zip(bid_ids, steps)) AS kept").selectExpr(
-        "bidder_id", "outcome", "kept.bid_ids AS bid_id", *cells
+    kept = stored.selectExpr("bidder_id", "explode(arrays_zip(bid_ids, steps)) AS kept").selectExpr(
+        "bidder_id", "kept.bid_ids AS bid_id", *cells
     )
-    steps = add_step_features(merge_earliest(kept, coded_arrivals, max_len))
-    rebuilt = collect_sequences(steps, ["bidder_id", "outcome"])
+    steps = add_step_features(merge_earliest(kept, coded_arrivals.drop("outcome"), max_len))
+    rebuilt = coded_arrivals.select("bidder_id", "outcome").distinct().join(collect_sequences(steps), "bidder_id")
     change = """
         CASE
             WHEN earlier_change IS NULL OR earlier_change = 'inserted' THEN 'inserted'

@@ -1,11 +1,8 @@
 """Nearest neighbours among sequences, by Euclidean distance over all scaled cells.
 
-The scaler's mean cancels in a difference, so a sequence is just its real steps divided by the
-scale, followed by zeros, and padding is never shipped.
-
-Sequences are sorted along a Z-order curve over their length and feature means, and the order is cut
-into blocks of equal, bounded size. Each task compares two blocks by a matrix product and emits only
-the best few candidates, so no pairs are ever shuffled and no region of the space can be hot.
+Sequences are sorted along a Z-order curve, which keeps similar ones together, and the order is cut
+into blocks of equal, bounded size. A task compares two blocks and emits only each sequence's best few
+candidates, so its work is bounded and no region of the space can be hot.
 
 * The approximate search looks only within a sequence's own block, along several shifted curves. Its
   cost is n log n.
@@ -15,20 +12,20 @@ the best few candidates, so no pairs are ever shuffled and no region of the spac
 """
 
 import math
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelwatch.config import SEED
+from gavelwatch.functions import distances
 from gavelwatch.functions.arrow import StepBatch, to_list_array, to_matrix
 from gavelwatch.functions.sql import exprs
 from gavelwatch.operators.ordering import number_rows
-from gavelwatch.operators.skew import task_count
+from gavelwatch.operators.skew import salted_join, task_count, with_few_partials
+from gavelwatch.sources.frames import union_all
 from gavelwatch.sources.scratch import materialize
 
 NEIGHBOURS = 5
@@ -40,18 +37,9 @@ EXACT_BLOCK_ROWS = (512, 4096)
 
 MAX_CURVES = 24
 
-# Consecutive blocks share a bounding box, so that no more than this many boxes go to the tasks.
+# Consecutive blocks form a zone with one bounding box, so that no more than this many go to the tasks.
 MAX_ZONES = 1024
 
-# An outline holds each feature's norm over these stretches of positions. The distance between two
-# outlines never exceeds that between their sequences.
-_STRETCH_STARTS = np.array([0, 1, 2, 4, 7, 11, 17, 25, 36, 52, 74, 104, 145, 200, 275, 375])
-
-# One step more adds as much distance as a very different step does, so length dominates the curve.
-_LENGTH_WEIGHT = 32
-_CURVE_BITS = 9
-
-_QUERY_CHUNK = 64
 _PAIRS = "bidder_id STRING, neighbour_id STRING, distance DOUBLE"
 
 
@@ -65,203 +53,134 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``(bidder_id, rank, neighbour_id, distance)`` for the ``k`` nearest others of each sequence.
 
-    ``sequences`` is a stored table of unscaled sequences. Ties go to the lower id.
+    ``sequences`` is a stored table of unscaled, non-empty sequences. Ties go to the lower id.
     """
     count = sequences.count()
     if block_rows is None:
         factor, (smallest, largest) = (16, EXACT_BLOCK_ROWS) if exact else (8, BLOCK_ROWS)
         block_rows = min(max(factor * math.isqrt(count), smallest), largest)
-    blocks = max(1, math.ceil(count / block_rows))
-    curves = 1 if exact else min(max(math.ceil(1.5 * math.log2(blocks)), 1), MAX_CURVES)
-    weights = 1.0 / np.asarray(scale)
-
-    def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        return _closest(queries, candidates, weights, k)
-
-    def search_within(block: pa.Table) -> pa.Table:
-        return search(block, block)
-
-    tasks = task_count(sequences.sparkSession)
-    points = _assign_blocks(sequences, weights, count, blocks, curves)
-    if exact and blocks > 1:
-        points = materialize(points)
-    pairs = (
-        points.selectExpr("curve", "block", "bidder_id", "steps", "double('inf') AS radius")
-        .repartition(min(tasks, curves * blocks), "curve", "block")
-        .groupBy("curve", "block")
-        .applyInArrow(search_within, _PAIRS)
-    )
-    if exact and blocks > 1:
-        pairs = materialize(pairs)
-        queries, candidates = (
-            side.toDF(*side.columns).repartition(tasks, "home", "visited").groupBy("home", "visited")
-            for side in _plan_visits(points, pairs, blocks, k)
-        )
-        pairs = pairs.unionByName(queries.cogroup(candidates).applyInArrow(search, _PAIRS))
-    elif curves > 1:
-        pairs = pairs.groupBy("bidder_id", "neighbour_id").agg(*exprs("min(distance) AS distance"))
+    search = _Search(1.0 / np.asarray(scale), k, count, blocks=max(1, math.ceil(count / block_rows)))
+
+    points = sequences.select("bidder_id", "steps")
+    if search.blocks == 1:
+        pairs = search.within_blocks(points.selectExpr("*", "0 AS curve", "0 AS block"), curves=1)
+    else:
+        pairs = search.exact(points) if exact else search.approximate(points)
     rank = "row_number() OVER (PARTITION BY bidder_id ORDER BY distance, neighbour_id) AS rank"
     return pairs.selectExpr("bidder_id", rank, "neighbour_id", "distance").where(f"rank <= {k}")
 
 
-def _assign_blocks(sequences: DataFrame, weights: np.ndarray, count: int, blocks: int, curves: int) -> DataFrame:
-    """Each sequence once per curve, with its ``block`` on that curve and its ``outline``."""
-    points = sequences.select("bidder_id", "steps")
-    if blocks == 1:
-        return points.selectExpr("*", "0 AS curve", "0 AS block")
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            batch = StepBatch.from_arrow(rows["steps"], len(weights))
-            keys, outlines = _curve_keys(batch, weights, curves), _outlines(batch, weights)
-            columns = [rows["bidder_id"], to_list_array(keys), to_list_array(outlines)]
-            yield pa.record_batch(columns, ["bidder_id", "keys", "outline"])
-
-    described = materialize(
-        points.mapInArrow(describe, "bidder_id STRING, keys ARRAY<BIGINT>, outline ARRAY<DOUBLE>")
-    )
-    on_curves = described.selectExpr("bidder_id", "posexplode(keys) AS (curve, key)")
-    placed = number_rows(on_curves, ["curve"], ["key", "bidder_id"], "place").selectExpr(
-        "bidder_id", "curve", f"int((place - 1) * {blocks} DIV {count}) AS block"
-    )
-    points = points.join(placed, "bidder_id")
-    return points.join(described.drop("keys"), "bidder_id") if curves == 1 else points
-
-
-def _plan_visits(points: DataFrame, pairs: DataFrame, blocks: int, k: int) -> tuple[DataFrame, DataFrame]:
-    """The queries and the candidates for each pair of a ``home`` block and a ``visited`` block."""
-    zone_blocks = math.ceil(blocks / MAX_ZONES)
-    boxes = (
-        points.selectExpr(f"block DIV {zone_blocks} AS zone", "posexplode(outline) AS (axis, value)")
-        .groupBy("zone", "axis")
-        .agg(*exprs("min(value) AS low", "max(value) AS high"))
-        .toArrow()
-        .sort_by([("zone", "ascending"), ("axis", "ascending")])
-    )
-    lows, highs = (boxes[side].to_numpy().reshape(math.ceil(blocks / zone_blocks), -1) for side in ("low", "high"))
-
-    @F.arrow_udf("ARRAY<INT>")
-    def zones_in_reach(outlines: pa.Array, radii: pa.Array) -> pa.Array:
-        return _boxes_within(to_matrix(outlines, lows.shape[1]), radii.to_numpy(), lows, highs)
-
-    radii = pairs.groupBy("bidder_id").agg(*exprs(f"if(count(*) = {k}, max(distance), NULL) AS radius"))
-    visits = materialize(
-        points.join(radii, "bidder_id", "left")
-        .selectExpr("bidder_id", "block AS home", "outline", "nvl(radius, double('inf')) AS radius")
-        .select("bidder_id", "home", "radius", zones_in_reach("outline", "radius").alias("zones"))
-    )
-
-    def per_visited_block(rows: DataFrame) -> DataFrame:
-        in_zone = f"sequence(zone * {zone_blocks}, least((zone + 1) * {zone_blocks}, {blocks}) - 1)"
-        return (
-            rows.selectExpr("* EXCEPT (zones)", "explode(zones) AS zone")
-            .selectExpr("* EXCEPT (zone)", f"explode({in_zone}) AS visited")
-            .where("visited != home")
-        )
-
-    queries = per_visited_block(points.select("bidder_id", "steps").join(visits, "bidder_id"))
-    block_pairs = per_visited_block(visits.selectExpr("home AS home", "zones")).distinct()
-    return queries, points.selectExpr("block AS visited", "bidder_id", "steps").join(block_pairs, "visited")
+@dataclass(frozen=True)
+class _Search:
+    """Finds candidate pairs among ``count`` points, each pair once."""
 
+    weights: np.ndarray
+    k: int
+    count: int
+    blocks: int
 
-def _curve_keys(batch: StepBatch, weights: np.ndarray, curves: int) -> np.ndarray:
-    """Each sequence's place on ``curves`` Z-order curves, each over its own shifted grid."""
-    means = np.add.reduceat(batch.steps, batch.offsets[:-1]) * weights / batch.lengths[:, None]
-    # Mean times and gaps are left out: they hardly tell which sequences are close.
-    coordinates = np.column_stack([_LENGTH_WEIGHT * np.log(batch.lengths), means[:, 2:8]])
-    shifts = np.random.default_rng(SEED).uniform(1, 48, (curves, coordinates.shape[1]))
-    cells = np.clip(2 * (coordinates[:, None, :] + shifts), 0, 2**_CURVE_BITS - 1).astype(np.int64)
-    keys = np.zeros((len(batch), curves), np.int64)
-    for bit in reversed(range(_CURVE_BITS)):
-        for axis in range(cells.shape[2]):
-            keys = keys << 1 | (cells[:, :, axis] >> bit) & 1
-    return keys
+    def approximate(self, points: DataFrame) -> DataFrame:
+        """The best of each point's own blocks. More blocks need more curves for the same recall."""
+        curves = min(math.ceil(1.5 * math.log2(self.blocks)), MAX_CURVES)
+        pairs = self.within_blocks(self._with_blocks(points, curves), curves)
+        return pairs.groupBy("bidder_id", "neighbour_id").agg(*exprs("min(distance) AS distance"))
 
+    def exact(self, points: DataFrame) -> DataFrame:
+        """Pairs that include each point's true nearest."""
 
-def _outlines(batch: StepBatch, weights: np.ndarray) -> np.ndarray:
-    rows = np.repeat(np.arange(len(batch)), batch.lengths)
-    stretches = np.searchsorted(_STRETCH_STARTS, np.arange(len(rows)) - batch.offsets[rows], side="right") - 1
-    squares = np.zeros((len(batch), len(_STRETCH_STARTS), len(weights)))
-    np.add.at(squares, (rows, stretches), np.square(batch.steps * weights))
-    return np.sqrt(squares).reshape(len(batch), -1)
+        @F.arrow_udf("ARRAY<DOUBLE>")
+        def outline(steps: pa.Array) -> pa.Array:
+            return to_list_array(distances.outlines(StepBatch.from_arrow(steps, len(self.weights)), self.weights))
 
+        points = materialize(self._with_blocks(points, curves=1).withColumn("outline", outline("steps")))
+        at_home = materialize(self.within_blocks(points, curves=1))
+        radii = at_home.groupBy("bidder_id").agg(*exprs(f"if(count(*) = {self.k}, max(distance), NULL) AS radius"))
+        searching = points.join(radii, "bidder_id", "left").fillna(math.inf, "radius")
+        found = [at_home.join(radii.where("radius = 0"), "bidder_id", "left_anti")]
+        found.append(self._in_other_blocks(searching.where("radius > 0"), points))
+        if not at_home.where("distance = 0").isEmpty():
+            found.append(self._among_copies(searching.where("radius = 0"), points))
+        return union_all(found)
 
-def _boxes_within(outlines: np.ndarray, radii: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> pa.Array:
-    """For each outline, the boxes that come within its radius, with a margin for float error."""
-    reach = radii + 1e-9 * (radii + np.linalg.norm(outlines, axis=1))
-    near = np.empty((len(outlines), len(lows)), bool)
-    for zone, (low, high) in enumerate(zip(lows, highs, strict=True)):
-        near[:, zone] = np.linalg.norm(outlines - np.clip(outlines, low, high), axis=1) <= reach
-    offsets = np.concatenate([[0], np.cumsum(near.sum(axis=1))])
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.nonzero(near)[1].astype(np.int32))
+    def within_blocks(self, points: DataFrame, curves: int) -> DataFrame:
+        """Each point's nearest within its ``block`` on each ``curve``."""
 
+        def search(block: pa.Table) -> pa.Table:
+            return distances.closest(block, block, self.weights, self.k)
 
-def _closest(queries: pa.Table, candidates: pa.Table, weights: np.ndarray, k: int) -> pa.Table:
-    """For each query, its ``k`` nearest candidates within its ``radius``.
+        return (
+            points.selectExpr("curve", "block", "bidder_id", "steps", "double('inf') AS radius")
+            .repartition(min(task_count(points.sparkSession), curves * self.blocks), "curve", "block")
+            .groupBy("curve", "block")
+            .applyInArrow(search, _PAIRS)
+        )
 
-    A matrix product shortlists, with room for its cancellation error. Distances are then taken
-    from the differences themselves, so equal sequences tie exactly, in whichever task they meet.
-    """
-    if not len(queries) or not len(candidates):
-        return _pair_table(queries, candidates, [])
-    candidates = _without_surplus_copies(candidates.sort_by("bidder_id"), len(weights), k)
-    asking, offered = (StepBatch.from_arrow(side["steps"], len(weights)) for side in (queries, candidates))
-    own_column = pc.index_in(queries["bidder_id"], candidates["bidder_id"]).fill_null(-1).to_numpy()
-    limits = np.square(queries["radius"].to_numpy())
-    metric = np.square(weights)
-    width = max(asking.lengths.max(), offered.lengths.max())
-    others = offered.dense(width)
-    other_norms = np.einsum("ijk,ijk->ik", others, others) @ metric
-    last = min(k, len(others)) - 1
-
-    found = []
-    for start, chunk in zip(range(0, len(asking), _QUERY_CHUNK), asking.chunks(_QUERY_CHUNK), strict=True):
-        own, part = chunk.dense(width), slice(start, start + len(chunk))
-        own_norms = np.einsum("ijk,ijk->ik", own, own) @ metric
-        products = (own * metric).reshape(len(own), -1) @ others.reshape(len(others), -1).T
-        is_other = own_column[part, None] != np.arange(len(others))
-        estimates = np.where(is_other, own_norms[:, None] + other_norms - 2 * products, np.inf)
-        cut = np.minimum(np.partition(estimates, last, axis=1)[:, last], limits[part])
-        margin = 1e-11 * (own_norms + other_norms.max())
-        rows, columns = np.nonzero(is_other & (estimates <= (cut + margin)[:, None]))
-
-        distances = _distances(own, rows, others, columns, metric)
-        order = np.lexsort((columns, distances, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        found.append((rows[best] + start, columns[best], distances[best]))
-    return _pair_table(queries, candidates, found)
-
-
-def _without_surplus_copies(candidates: pa.Table, width: int, k: int) -> pa.Table:
-    """Of equal sequences in id order, only the first ``k + 1`` can be among anyone's nearest."""
-    batch = StepBatch.from_arrow(candidates["steps"], width)
-    seen: Counter[bytes] = Counter()
-    kept = []
-    for row in range(len(batch)):
-        cells = batch[row].tobytes()
-        seen[cells] += 1
-        kept.append(seen[cells] <= k + 1)
-    return candidates if all(kept) else candidates.filter(kept)
-
-
-def _distances(
-    left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray, metric: np.ndarray
-) -> np.ndarray:
-    distances = np.empty(len(rows))
-    for start in range(0, len(rows), _QUERY_CHUNK):
-        part = slice(start, start + _QUERY_CHUNK)
-        differences = left[rows[part]] - right[columns[part]]
-        distances[part] = np.sqrt((np.square(differences).sum(axis=1) * metric).sum(axis=1))
-    return distances
-
-
-def _pair_table(queries: pa.Table, candidates: pa.Table, found: list[tuple[np.ndarray, ...]]) -> pa.Table:
-    nothing = (np.empty(0, int), np.empty(0, int), np.empty(0))
-    rows, columns, distances = map(np.concatenate, zip(nothing, *found, strict=True))
-    return pa.table(
-        {
-            "bidder_id": queries["bidder_id"].take(rows),
-            "neighbour_id": candidates["bidder_id"].take(columns),
-            "distance": distances,
-        }
-    )
+    def _with_blocks(self, points: DataFrame, curves: int) -> DataFrame:
+        """Each point once per ``curve``, with its ``block`` on that curve."""
+
+        @F.arrow_udf("ARRAY<BIGINT>")
+        def keys(steps: pa.Array) -> pa.Array:
+            batch = StepBatch.from_arrow(steps, len(self.weights))
+            return to_list_array(distances.curve_keys(batch, self.weights, curves))
+
+        keyed = materialize(points.withColumn("keys", keys("steps")))
+        on_curves = keyed.selectExpr("bidder_id", "posexplode(keys) AS (curve, key)")
+        placed = number_rows(on_curves, ["curve"], ["key", "bidder_id"], "place")
+        block = f"int((place - 1) * {self.blocks} DIV {self.count}) AS block"
+        return keyed.drop("keys").join(placed.selectExpr("bidder_id", "curve", block), "bidder_id")
+
+    def _in_other_blocks(self, searching: DataFrame, points: DataFrame) -> DataFrame:
+        """The nearest within each point's ``radius`` in every other block that may hold one."""
+        zone_blocks = math.ceil(self.blocks / MAX_ZONES)
+        lows, highs = self._zone_boxes(points, zone_blocks)
+
+        @F.arrow_udf("ARRAY<INT>")
+        def zones_in_reach(outlines: pa.Array, radii: pa.Array) -> pa.Array:
+            return distances.boxes_within(to_matrix(outlines, lows.shape[1]), radii.to_numpy(), lows, highs)
+
+        def per_visited_block(rows: DataFrame) -> DataFrame:
+            in_zone = f"sequence(zone * {zone_blocks}, least((zone + 1) * {zone_blocks}, {self.blocks}) - 1)"
+            return (
+                rows.selectExpr("* EXCEPT (zones)", "explode(zones) AS zone")
+                .selectExpr("* EXCEPT (zone)", f"explode({in_zone}) AS visited")
+                .where("visited != block")
+            )
+
+        def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+            return distances.closest(queries, candidates, self.weights, self.k)
+
+        zones = zones_in_reach("outline", "radius").alias("zones")
+        visitors = materialize(searching.select("bidder_id", "block", "steps", "radius", zones))
+        visits = per_visited_block(visitors.select("block", "zones")).distinct()
+        hosts = points.selectExpr("block AS visited", "bidder_id", "steps").join(visits, "visited")
+        queries, candidates = (
+            side.repartition(task_count(points.sparkSession), "block", "visited").groupBy("block", "visited")
+            for side in (per_visited_block(visitors), hosts.toDF(*hosts.columns))
+        )
+        return queries.cogroup(candidates).applyInArrow(search, _PAIRS)
+
+    def _zone_boxes(self, points: DataFrame, zone_blocks: int) -> list[np.ndarray]:
+        """The least and the greatest outline values of each zone, one row per zone."""
+        boxes = (
+            points.selectExpr(f"block DIV {zone_blocks} AS zone", "posexplode(outline) AS (axis, value)")
+            .groupBy("zone", "axis")
+            .agg(*exprs("min(value) AS low", "max(value) AS high"))
+            .toArrow()
+            .sort_by([("zone", "ascending"), ("axis", "ascending")])
+        )
+        return [boxes[side].to_numpy().reshape(math.ceil(self.blocks / zone_blocks), -1) for side in ("low", "high")]
+
+    def _among_copies(self, copied: DataFrame, points: DataFrame) -> DataFrame:
+        """A point with ``k`` equal ones needs no search: its nearest are the lowest ids among them."""
+        lowest = (
+            with_few_partials(points)
+            .selectExpr("steps", "bidder_id", "row_number() OVER (PARTITION BY steps ORDER BY bidder_id) AS place")
+            .where(f"place <= {self.k + 1}")
+            .groupBy("steps")
+            .agg(*exprs("collect_list(bidder_id) AS lowest"))
+        )
+        return (
+            salted_join(copied.select("bidder_id", "steps"), lowest, ["steps"], "inner")
+            .selectExpr("bidder_id", "explode(lowest) AS neighbour_id", "0D AS distance")
+            .where("neighbour_id != bidder_id")
+        )

@@ -14,7 +14,7 @@ from gavelwatch.operators.parsing import BIDS_FEED, LABELS_FEED, ROSTER_FEED, Fe
 from gavelwatch.session import side_by_side
 from gavelwatch.sources.csv_files import RawFiles, read_text
 from gavelwatch.sources.frames import cached, union_all
-from gavelwatch.sources.store import Store, Version, output_store
+from gavelwatch.sources.store import Store, output_store
 from gavelwatch.sources.tables import INGESTED_ROWS, read_table
 
 __all__ = ["ingest_bid_files", "ingest_bidder_files"]
@@ -53,10 +53,15 @@ def ingest_bidder_files(
     return union_all(side_by_side(spark, load, named or sources))
 
 
-def load_new_files(files: RawFiles, feed: Feed, store: Store, version: Version) -> None:
-    """Parse the files that ``store`` has no record of, and write all three tables to ``version``."""
-    headers = files.headers if version.is_full else files.headers.join(store.read("files"), "file_name", "left_anti")
-    with cached(headers), cached(parsing.parse_lines(RawFiles(files.lines, headers), feed)) as parsed:
+def load_new_files(files: RawFiles, feed: Feed, store: Store) -> None:
+    """Parse the files that ``store`` has no record of, and commit all three tables as one version."""
+    is_first = not store.versions()
+    headers = files.headers if is_first else files.headers.join(store.read("files"), "file_name", "left_anti")
+    with (
+        cached(headers),
+        cached(parsing.parse_lines(RawFiles(files.lines, headers), feed)) as parsed,
+        store.publish(full=is_first) as version,
+    ):
         version.write(INGESTED_ROWS, parsing.accepted_rows(parsed))
         version.write("quarantine", parsing.rejected_lines(parsed))
         version.write("files", parsing.tally_files(parsed))
@@ -68,6 +73,5 @@ def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Fe
     else:
         files = RawFiles.from_line_table(read_table(spark, data_dir, "csv_lines").where(f"feed = '{feed.name}'"))
     store = output_store(spark, output_dir, feed.table)
-    with store.publish(full=not store.versions()) as version:
-        load_new_files(files, feed, store, version)
+    load_new_files(files, feed, store)
     return store.read(INGESTED_ROWS)

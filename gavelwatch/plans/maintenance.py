@@ -37,7 +37,10 @@ def extend_category_dictionary(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def upsert_sequence_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge ``new_bids`` into the stored labelled sequences, rebuilding only the bidders it touches."""
+    """Merge ``new_bids`` into the stored labelled sequences, rebuilding only the bidders it touches.
+
+    The store holds nothing of unlabelled bidders, so it needs a full build after the labels change.
+    """
     store = built_sequence_store(spark, data_dir, output_dir)
     stored = store.read("sequences", touched_by(read_table(spark, data_dir, "new_bids"), ["bidder_id"]))
     dictionary = store.read("dictionary")

@@ -33,7 +33,7 @@ def stream_bid_bursts(
         version.write("bursts", join_spans(spans).selectExpr("*", mean_gap))
 
     bids = stream_table(spark, data_dir, "bids", files_per_batch).select("bidder_id", "time")
-    run_into_store(bids, store, merge, compacted=["bursts"], every=every)
+    run_into_store(bids, store, merge, ["bursts"], every=every)
     return store.read("bursts")
 
 

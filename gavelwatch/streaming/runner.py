@@ -11,24 +11,32 @@ from gavelwatch.sources.store import Store, Version
 COMPACT_AFTER = 20
 
 
+def run_batches(stream: DataFrame, store: Store, commit: Callable[[DataFrame, int], None], every: str | None) -> None:
+    """Call ``commit(batch, batch_id)`` at least once per micro-batch, until the input is used up or for ever."""
+    writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", _checkpoint_of(store))
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+    if not store.versions():
+        # No batch ran because no file has arrived yet. Readers get empty tables instead of an error.
+        commit(store.spark.createDataFrame([], stream.schema), -1)
+
+
 def run_into_store(
     stream: DataFrame,
     store: Store,
     merge: Callable[[DataFrame, Version], None],
+    tables: Sequence[str],
     *,
-    compacted: Sequence[str] = (),
     first_number: int = 1,
     every: str | None = None,
 ) -> None:
-    """Call ``merge(batch, version)`` for each micro-batch, until the input is used up or for ever.
+    """Have ``merge(batch, version)`` write ``tables`` exactly once per micro-batch.
 
     A batch's version is numbered after the batch, from ``first_number``. If Spark delivers a batch
     again after a failure, its version is either committed, and the batch is skipped, or it isn't,
-    and the store still shows the state before it. ``compacted`` names the tables to carry over when
-    versions are folded together; it must name all of them or none.
+    and the store still shows the state before it.
     """
-    checkpoint = f"{store.path}/checkpoint"
-    if not SharedPath(store.spark, checkpoint).exists() and store.latest_number() >= first_number:
+    if not SharedPath(store.spark, _checkpoint_of(store)).exists() and store.latest_number() >= first_number:
         raise RuntimeError(f"{store.path} holds versions that no stream checkpoint accounts for")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -38,13 +46,11 @@ def run_into_store(
             return
         with store.publish(full=not versions, number=number) as version:
             merge(batch, version)
-        if compacted and len(versions) + 1 >= COMPACT_AFTER:
-            store.compact(compacted)
+        if len(versions) + 1 >= COMPACT_AFTER:
+            store.compact(tables)
 
-    writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
-    if not store.versions():
-        # No batch ran because no file has arrived yet. Readers get empty tables instead of an error.
-        with store.publish(number=first_number - 1) as version:
-            merge(store.spark.createDataFrame([], stream.schema), version)
+    run_batches(stream, store, commit, every)
+
+
+def _checkpoint_of(store: Store) -> str:
+    return f"{store.path}/checkpoint"

@@ -37,7 +37,7 @@ def stream_sequences(
 
     bids = stream_table(spark, data_dir, "bids", files_per_batch)
     narrow = fill_missing(bids.select("bidder_id", "bid_id", "time", "auction", "device"))
-    run_into_store(narrow, store, merge, compacted=["steps"], every=every)
+    run_into_store(narrow, store, merge, ["steps"], every=every)
     return store.read("steps").selectExpr(
         "bidder_id", "pos", "bid_id", "time", "time_diff", "same_auction_flag", "same_device_flag"
     )
@@ -77,7 +77,7 @@ def stream_predict_roster(
         with store.publish() as start:
             write_scores(sequences_for(bidders, steps_of(start.write("kept", kept_bids(bids, bidders)))), start)
     delivery = fill_missing(stream_table(spark, data_dir, "new_bids", files_per_batch).selectExpr(*SEQUENCE_INPUTS))
-    run_into_store(delivery, store, merge, compacted=list(store.keys), first_number=2, every=every)
+    run_into_store(delivery, store, merge, list(store.keys), first_number=2, every=every)
     return store.read("predictions")
 
 

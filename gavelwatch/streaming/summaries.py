@@ -48,7 +48,7 @@ class RunningSummary:
     def maintain(self, stream: DataFrame, output_dir: str | None, name: str, every: str | None) -> DataFrame:
         """Fold the stream into the store ``name`` and return the summary."""
         store = output_store(stream.sparkSession, output_dir, name, {"summary": self.keys})
-        run_into_store(stream, store, partial(self._merge, store), compacted=("summary", "members"), every=every)
+        run_into_store(stream, store, partial(self._merge, store), ["summary", "members"], every=every)
         return store.read("summary")
 
     def _merge(self, store: Store, batch: DataFrame, version: Version) -> None:

@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn400m")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn400m -XX:+ExitOnOutOfMemoryError")
         .config("spark.buffer.pageSize", "1m")
         .getOrCreate()
     )

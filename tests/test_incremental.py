@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from gavelwatch.plans import maintenance, stages
 from gavelwatch.plans.inputs_sql import LABELLED_STEPS, filled, history, padded_steps, scaled, sequences
 from gavelwatch.sources.files import SharedPath
+from gavelwatch.sources.store import output_store
 from gavelwatch.streaming import runner
 from gavelwatch.streaming.bursts import stream_bid_bursts
 from gavelwatch.streaming.sequences import stream_predict_roster, stream_sequences
@@ -85,6 +86,13 @@ def test_a_stream_can_start_before_any_file_has_arrived(spark, odd_dir, tmp_path
     assert_same_rows(bursts, run_sql(odd_dir, STATEMENTS[stream_bid_bursts]))
 
 
+def test_a_stream_refuses_an_output_that_it_did_not_write(spark, odd_dir, tmp_path):
+    with output_store(spark, str(tmp_path), "bid_bursts").publish() as version:
+        version.write("bursts", spark.range(1))
+    with pytest.raises(RuntimeError, match="no stream checkpoint"):
+        stream_bid_bursts(spark, odd_dir, str(tmp_path))
+
+
 def test_streamed_predictions_equal_scoring_the_merged_log(spark, odd_dir, tmp_path):
     feed = Deliveries(tmp_path, "new_bids")
     for parts in ([2], [0, 1]):

@@ -49,7 +49,8 @@ def test_files_are_loaded_once_however_often_the_job_runs(spark, odd_dir, tmp_pa
     }
 
 
-def test_landing_files_are_streamed_across_a_restart(spark, odd_dir, tmp_path):
+def test_landing_files_are_streamed_after_a_batch_load_and_across_a_restart(spark, odd_dir, tmp_path):
+    ingest_bid_files(spark, odd_dir, str(tmp_path / "out"), land(tmp_path / "raw", BID_FILES[1:2]))
     for names in (BID_FILES[3:], BID_FILES[:3]):
         landing = land(tmp_path / "raw", names)
         tally = stream_ingest_bid_files(spark, odd_dir, str(tmp_path / "out"), files_per_batch=2, landing_dir=landing)

@@ -4,7 +4,10 @@ import numpy as np
 import pytest
 
 from gavelwatch.config import FEATURES
+from gavelwatch.models.autoencoder import AutoencoderNetwork
+from gavelwatch.models.descent import Schedule
 from gavelwatch.models.detector import Detector
+from gavelwatch.models.passes import Shards
 from gavelwatch.models.training import TrainingData
 from gavelwatch.plans import baselines, experiments, scoring, training
 from gavelwatch.plans.inputs import LabelledLog
@@ -32,6 +35,25 @@ def test_changing_test_bidders_changes_nothing_that_is_learned_from(spark, odd_d
     assert_same_rows(*(side.summaries().where("split = 'train'") for side in (tampered, data)))
 
 
+def test_a_fit_is_unchanged_by_losing_cached_rows_and_shuffle_files_between_passes(spark, odd_dir, monkeypatch):
+    data = TrainingData.split(LabelledLog.read(spark, odd_dir).stored_sequences())
+    examples = data.humans.selectExpr("bidder_id AS example_id", "*")
+    _, undisturbed = AutoencoderNetwork.fit(examples, data.scaler, Schedule(epochs=3))
+    context, total, lost = spark.sparkContext._jsc, Shards.total, []
+
+    def total_after_a_loss(shards, *arguments):
+        environment = context.env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+            lost.append(cached)
+        return total(shards, *arguments)
+
+    monkeypatch.setattr(Shards, "total", total_after_a_loss)
+    assert AutoencoderNetwork.fit(examples, data.scaler, Schedule(epochs=3))[1] == undisturbed
+    assert lost
+
+
 def test_bot_classifier(spark, small_dir, labelled, tmp_path):
     rows = training.train_bot_classifier(spark, small_dir, str(tmp_path)).toPandas()
     assert sorted(rows.bidder_id) == labelled[0]
