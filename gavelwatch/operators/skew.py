@@ -17,6 +17,8 @@ from gavelwatch.functions.sql import exprs, listed
 SAMPLES_PER_SHARE = 64
 MAX_SHARES = 50_000
 
+_TINY_BYTES = 2**20
+
 # An aggregate for the size of a table. Field names stand in for the overhead of a hash table.
 TABLE_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
 
@@ -70,10 +72,9 @@ def size_in_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether ``size`` bytes may be broadcast. Turning off Spark's own broadcasts turns these off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return size <= int(spark.conf.get(*BROADCAST_BYTES))
+    """Whether ``size`` bytes may be broadcast. Where Spark's own broadcasts are off, only a tiny table may."""
+    is_discouraged = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return size <= int(spark.conf.get(*BROADCAST_BYTES)) and (size <= _TINY_BYTES or not is_discouraged)
 
 
 def lookup(

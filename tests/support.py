@@ -12,7 +12,11 @@ from gavelwatch.plans.inputs_sql import SCALED_STEPS, sequences
 from gavelwatch.sources.schemas import COLUMNS
 
 # Settings that make small tables take the paths meant for huge ones: salted joins and sliced groups.
-AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.gavelwatch.minTaskRows": "8"}
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.gavelwatch.broadcastBytes": "-1",
+    "spark.gavelwatch.minTaskRows": "8",
+}
 
 
 @contextmanager
