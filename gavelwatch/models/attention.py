@@ -151,56 +151,86 @@ def add_focal_gradients(
     norm_back = partial(layers.layer_norm_backward, tensors, gradients)
     mask = partial(layers.dropout_mask, rng, rate=dropout)
     signal = position_signal(np.arange(n_steps)).astype(padding.dtype)
-    total = 0.0
-    for row, outcome in enumerate(outcomes):
-        positions, key_weights, asked, shares = _draw_positions(len(batch[row]), n_steps, rng, padding.dtype)
-        x = np.vstack([batch[row], np.tile(padding, (len(positions) - len(batch[row]), 1))])
-
-        h = linear(tensors, "embed", x) + signal[positions]
-        q, k, v = _split_heads(tensors, h)
-        scores = q[:, asked] @ k.mT
-        attention = np.exp(scores - scores.max(axis=2, keepdims=True)) * key_weights
-        attention /= attention.sum(axis=2, keepdims=True)
-        kept_attention = attention * mask(attention)
-        attended = _join_heads(kept_attention @ v)
-        attended_mask, widened_mask = mask(attended), mask(attended)
-        before_norm1 = h[asked] + linear(tensors, "attn_out", attended) * attended_mask
-        u = layer_norm(tensors, "norm1", before_norm1)
-        wide = linear(tensors, "ff1", u)
-        wide_mask = mask(wide) * (wide > 0)
-        wide *= wide_mask
-        before_norm2 = u + linear(tensors, "ff2", wide) * widened_mask
-        pooled = shares[None] @ layer_norm(tensors, "norm2", before_norm2)
-        head = linear(tensors, "head1", pooled)
-        head_mask = mask(head) * (head > 0)
-        head *= head_mask
-        loss, slope = _focal_loss(float(linear(tensors, "head2", head)[0, 0]), outcome)
-        total += loss
-
-        d_head = back("head2", head, np.full((1, 1), slope / len(batch), x.dtype))
-        d_z = shares[:, None] * back("head1", pooled, d_head * head_mask)
-        d_u = norm_back("norm2", before_norm2, d_z)
-        d_wide = back("ff2", wide, d_u * widened_mask) * wide_mask
-        d_asked = norm_back("norm1", before_norm1, d_u + back("ff1", u, d_wide))
-        d_attended = _per_head(back("attn_out", attended, d_asked * attended_mask))
-        d_scores = d_attended @ v.mT * kept_attention
-        d_scores -= attention * d_scores.sum(axis=2, keepdims=True)
-        d_q = np.zeros_like(q)
-        d_q[:, asked] = d_scores @ k * _QUERY_SCALE
-        d_qkv = (d_q, d_scores.mT @ q[:, asked], kept_attention.mT @ d_attended)
-        d_h = back("qkv", h, np.hstack([_join_heads(part) for part in d_qkv]))
-        d_h[asked] += d_asked
-        back("embed", x, d_h)
-    return total / len(batch)
-
-
-def _focal_loss(logit: float, outcome: int) -> tuple[float, float]:
-    """The loss and its derivative by the logit."""
-    sign = 1.0 if outcome else -1.0
-    entropy = float(np.logaddexp(0.0, -sign * logit))
-    right = math.exp(-entropy)
+    parts = [_SampledAttention(tensors, batch[row], padding, signal, rng, dropout) for row in range(len(batch))]
+    sizes = [len(part.shares) for part in parts]
+    starts = np.cumsum([0, *sizes[:-1]])
+    shares = np.concatenate([part.shares for part in parts])[:, None]
+
+    attended = np.vstack([part.attended for part in parts])
+    attended_mask, widened_mask = mask(attended), mask(attended)
+    before_norm1 = np.vstack([part.embedded for part in parts]) + linear(tensors, "attn_out", attended) * attended_mask
+    u = layer_norm(tensors, "norm1", before_norm1)
+    wide = linear(tensors, "ff1", u)
+    wide_mask = mask(wide)
+    wide_mask *= wide > 0
+    wide *= wide_mask
+    before_norm2 = u + linear(tensors, "ff2", wide) * widened_mask
+    pooled = np.add.reduceat(shares * layer_norm(tensors, "norm2", before_norm2), starts)
+    head = linear(tensors, "head1", pooled)
+    head_mask = mask(head) * (head > 0)
+    head *= head_mask
+    losses, slopes = _focal_loss(linear(tensors, "head2", head), outcomes[:, None])
+
+    d_head = back("head2", head, (slopes / len(batch)).astype(head.dtype))
+    d_z = shares * np.repeat(back("head1", pooled, d_head * head_mask), sizes, axis=0)
+    d_u = norm_back("norm2", before_norm2, d_z)
+    d_wide = back("ff2", wide, d_u * widened_mask)
+    d_wide *= wide_mask
+    d_embedded = norm_back("norm1", before_norm1, d_u + back("ff1", u, d_wide))
+    d_attended = back("attn_out", attended, d_embedded * attended_mask)
+    for part, start, size in zip(parts, starts, sizes, strict=True):
+        part.backward(gradients, d_embedded[start : start + size], d_attended[start : start + size])
+    return float(losses.mean())
+
+
+class _SampledAttention:
+    """One sequence's way through embedding and attention in training.
+
+    ``embedded`` and ``attended`` have a row for each position drawn for pooling, and ``shares`` says
+    how much of the sequence each stands for.
+    """
+
+    def __init__(
+        self,
+        tensors: Tensors,
+        steps: np.ndarray,
+        padding: np.ndarray,
+        signal: np.ndarray,
+        rng: np.random.Generator,
+        dropout: float,
+    ):
+        positions, key_weights, self._asked, self.shares = _draw_positions(len(steps), len(signal), rng, padding.dtype)
+        self._tensors = tensors
+        self._x = np.vstack([steps, np.tile(padding, (len(positions) - len(steps), 1))])
+        self._h = linear(tensors, "embed", self._x) + signal[positions]
+        q, self._k, self._v = _split_heads(tensors, self._h)
+        self._q = q[:, self._asked]
+        scores = self._q @ self._k.mT
+        weights = np.exp(scores - scores.max(axis=2, keepdims=True)) * key_weights
+        self._weights = weights / weights.sum(axis=2, keepdims=True)
+        self._kept = self._weights * layers.dropout_mask(rng, weights, dropout)
+        self.embedded, self.attended = self._h[self._asked], _join_heads(self._kept @ self._v)
+
+    def backward(self, gradients: Tensors, d_embedded: np.ndarray, d_attended: np.ndarray) -> None:
+        """Add the gradients of the layers ``qkv`` and ``embed``, given those of both outputs."""
+        d_heads = _per_head(d_attended)
+        d_scores = d_heads @ self._v.mT * self._kept
+        d_scores -= self._weights * d_scores.sum(axis=2, keepdims=True)
+        d_q = np.zeros_like(self._k)
+        d_q[:, self._asked] = d_scores @ self._k * _QUERY_SCALE
+        d_qkv = np.hstack([_join_heads(part) for part in (d_q, d_scores.mT @ self._q, self._kept.mT @ d_heads)])
+        d_h = layers.linear_backward(self._tensors, gradients, "qkv", self._h, d_qkv)
+        d_h[self._asked] += d_embedded
+        layers.linear_backward(self._tensors, gradients, "embed", self._x, d_h)
+
+
+def _focal_loss(logits: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each loss and its derivative by the logit."""
+    signs = 2.0 * outcomes - 1
+    entropy = np.logaddexp(0, -signs * logits)
+    right = np.exp(-entropy)
     damping = FOCAL_ALPHA * (1 - right) ** FOCAL_GAMMA
-    return damping * entropy, -sign * damping * (1 - right + FOCAL_GAMMA * right * entropy)
+    return damping * entropy, -signs * damping * (1 - right + FOCAL_GAMMA * right * entropy)
 
 
 def _draw_positions(length: int, n_steps: int, rng: np.random.Generator, dtype: np.dtype) -> tuple[np.ndarray, ...]:

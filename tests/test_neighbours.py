@@ -10,7 +10,7 @@ from gavelwatch.operators.scaling import Scaler
 from gavelwatch.operators.smote import synthesize_bots
 from gavelwatch.plans import preparation
 from gavelwatch.sources.scratch import materialize
-from tests.support import assert_same_rows, plan_of, scaled_tensor, tensor
+from tests.support import assert_same_rows, plan_of, scaled_tensor, settings, tensor
 
 SCALE = (4e11, 1e6, 300, 20, 500, 5, 0.2, 0.2)
 SCALER = Scaler(FEATURES, (0.0,) * 8, SCALE)
@@ -84,6 +84,14 @@ def test_synthetic_bots_are_the_same_under_large_scale_plans(crowd, request):
     assert_same_rows(synthesize_bots(sequences.repartition(3), SCALER), expected)
 
 
+def test_synthetic_bots_may_draw_on_approximate_neighbours(spark, crowd):
+    sequences = crowd[0].selectExpr("*", "int(int(substring(bidder_id, 2)) < 70) AS outcome")
+    with settings(spark, {"spark.gavelwatch.exactNeighbours": "false"}):
+        made = synthesize_bots(sequences, SCALER).select("parent_id", "neighbour_id").collect()
+    near = neighbours.nearest_neighbours(sequences.where("outcome = 1"), SCALE, exact=False)
+    assert len(made) == 10 and set(made) <= set(near.select("bidder_id", "neighbour_id").collect())
+
+
 @pytest.mark.parametrize(("bots", "expected"), [(1, 0), (2, 146), (100, 0)])
 def test_synthetic_bots_need_two_bots_and_a_deficit(crowd, bots, expected):
     sequences = crowd[0].selectExpr("*", f"int(int(substring(bidder_id, 2)) < {bots}) AS outcome")

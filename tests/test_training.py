@@ -13,6 +13,7 @@ from gavelwatch.plans import baselines, experiments, scoring, training
 from gavelwatch.plans.inputs import LabelledLog
 from gavelwatch.sources.store import output_store
 from tests import dense
+from tests.marketplace import bid, label, write_tables
 from tests.support import assert_same_rows, auc, scaled_tensor
 
 
@@ -151,6 +152,15 @@ def test_weighted_logistic_reaches_the_minimum(spark, small_dir, labelled, tmp_p
     np.testing.assert_allclose([stored[term] for term in (*FEATURES, "intercept")], terms, atol=1e-7)
 
 
+def test_without_humans_baselines_return_nothing_and_the_anomaly_model_says_why(spark, tmp_path):
+    bids = [bid(number, f"u{number}", 100 + number) for number in range(3)]
+    data_dir = write_tables(tmp_path, bids=bids, bidder_labels=[label(row["bidder_id"], 1.0) for row in bids])
+    assert baselines.fit_weighted_logistic(spark, data_dir).isEmpty()
+    assert baselines.human_subspace_errors(spark, data_dir).isEmpty()
+    with pytest.raises(ValueError, match="no sequences to train on"):
+        training.train_anomaly_model(spark, data_dir)
+
+
 def test_profile_classifier(spark, small_dir):
     assert held_out_auc(baselines.train_profile_classifier(spark, small_dir).toPandas(), "probability") >= 0.75
 
