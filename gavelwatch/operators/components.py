@@ -6,7 +6,7 @@ logarithmic number of passes. Once the graph has shrunk below what is worth spre
 its last few edges are merged directly.
 """
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,26 +14,30 @@ from pyspark.sql import DataFrame
 from gavelwatch.config import MIN_TASK_ROWS
 from gavelwatch.functions.sql import exprs
 from gavelwatch.operators.skew import lookup, size_in_bytes
-from gavelwatch.sources.scratch import materialize
+from gavelwatch.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node that the text columns ``a`` and ``b`` link to another.
+    """``(node, component)`` for every node that the columns ``a`` and ``b`` link to another.
 
-    A component is named after one of its nodes.
+    Nodes are texts or integers. A component is named after one of its nodes.
     """
     few_edges = int(links.sparkSession.conf.get(*MIN_TASK_ROWS))
     edges = _distinct_edges(links)
     contractions: list[DataFrame] = []
     while edges.count() > few_edges:
         leaders = materialize(_choose_leaders(edges, seed=len(contractions)))
-        edges = _distinct_edges(_between_leaders(edges, leaders))
+        superseded, edges = edges, _distinct_edges(_between_leaders(edges, leaders))
+        release(superseded)
         contractions.append(leaders)
 
-    components = materialize(edges.coalesce(1).mapInArrow(_merge_edges, "node STRING, component STRING"))
+    node_type = edges.schema["a"].dataType.simpleString()
+    components = materialize(edges.coalesce(1).mapInArrow(_merge_edges, f"node {node_type}, component {node_type}"))
+    release(edges)
     for leaders in reversed(contractions):
         found = lookup(leaders, components.withColumnRenamed("node", "leader"), ["leader"])
-        components = materialize(found.selectExpr("node", "nvl(component, leader) AS component"))
+        superseded, components = components, materialize(found.selectExpr("node", "nvl(component, leader) component"))
+        release(superseded, leaders)
     return components
 
 
@@ -63,9 +67,9 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
+    parents: dict[Hashable, Hashable] = {}
 
-    def root(node: str) -> str:
+    def root(node: Hashable) -> Hashable:
         while parents.setdefault(node, node) != node:
             parents[node] = parents[parents[node]]
             node = parents[node]
@@ -75,4 +79,5 @@ def _merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
             parents[root(b)] = root(a)
     if parents:
-        yield pa.record_batch({"node": list(parents), "component": [root(node) for node in parents]})
+        schema = pa.schema({"node": batch["a"].type, "component": batch["a"].type})
+        yield pa.record_batch({"node": list(parents), "component": [root(node) for node in parents]}, schema=schema)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -28,8 +29,8 @@ def get_session(app_name: str = "gavelwatch") -> SparkSession:
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run a few independent actions at once, so that one's tasks fill the gaps of another's."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        # Each thread gets its own copy of the caller's job group and tags.
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        # Each thread gets its own copy of the caller's job group, tags and scratch scopes.
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 

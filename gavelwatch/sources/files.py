@@ -41,3 +41,8 @@ class SharedPath:
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

@@ -2,6 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +13,12 @@ from gavelwatch.sources.files import SharedPath, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder behind each table that this process has materialized. No other path is ever removed.
+_folders: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
+
+# The tables made in each ``scratch_scope`` that is open, outermost first.
+_scopes: ContextVar[tuple[set[DataFrame], ...]] = ContextVar("scratch_scopes", default=())
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may go without the setting."""
@@ -27,15 +37,43 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/gavelwatch-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by way of a table in the shared folder.
 
     Parquet is used instead of ``checkpoint()`` because later passes can then prune columns and
     count from footers, and joins are planned on the true size. The table is made here under a
-    new name and goes when the application ends.
+    new name and goes when it is released or the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    SharedPath(spark, folder).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(literal(folder))
+    rows.write.parquet(folder, compression=compression)
+    table = spark.read.schema(rows.schema).parquet(literal(folder))
+    _folders[table] = SharedPath(spark, folder)
+    _folders[table].remove_at_exit()
+    for made in _scopes.get():
+        made.add(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again. Other frames are ignored."""
+    for table in tables:
+        if table in _folders:
+            _folders.pop(table).remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables materialized in the block when it ends, except those passed to the yielded function."""
+    made: set[DataFrame] = set()
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.discard(table)
+        return table
+
+    token = _scopes.set((*_scopes.get(), made))
+    try:
+        yield keep
+    finally:
+        _scopes.reset(token)
+        release(*made)
