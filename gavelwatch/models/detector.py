@@ -63,8 +63,8 @@ class Detector:
 
         A version with several models holds each in the section named after its type.
         """
-        versions = Store(spark, folder).versions()
-        folder = versions[-1].path if versions else folder
+        store = Store(spark, folder)
+        folder = store.latest().path if store.exists() else folder
         if SharedPath(spark, f"{folder}/{model_type}").exists():
             folder = f"{folder}/{model_type}"
         scaler, dictionary = (read_table(spark, folder, name, declared=False) for name in ("scaler", "dictionary"))

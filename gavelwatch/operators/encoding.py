@@ -45,13 +45,21 @@ def dictionary_additions(dictionary: DataFrame, bids: DataFrame) -> DataFrame:
     )
 
 
-def encode(bids: DataFrame, dictionary: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
+def category_bytes(dictionary: DataFrame) -> dict[str, int]:
+    """The measured size of each category's entries."""
+    return dict(dictionary.groupBy("column_name").agg(*exprs(TABLE_BYTES)).collect())
+
+
+def encode(
+    bids: DataFrame, dictionary: DataFrame, *, like: DataFrame | None = None, sizes: dict[str, int] | None = None
+) -> DataFrame:
     """Replace the category texts by their codes, with UNSEEN_CODE for values that have none.
 
     The dictionary is read once per category, so pass a stored one. Each category is broadcast or
-    shuffled on its own size. ``like`` may name the log that ``bids`` was selected from.
+    shuffled on its own size, which is measured unless ``sizes`` has it. ``like`` may name the log
+    that ``bids`` was selected from.
     """
-    sizes = dict(dictionary.groupBy("column_name").agg(*exprs(TABLE_BYTES)).collect())
+    sizes = category_bytes(dictionary) if sizes is None else sizes
     coded = fill_missing(bids)
     source = coded if like is None else fill_missing(like)
     # Small categories go first, so a shuffle for a large one carries their codes instead of texts.

@@ -16,6 +16,9 @@ _COMMON_FAULTS = {
     "bidder_id is missing": "bidder_id IS NULL",
 }
 
+# The columns that say what became of a line that was not accepted.
+VERDICT = ("status", "reason", "line")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -25,6 +28,10 @@ class Feed:
     table: str
     faults: dict[str, str]
 
+    def own_lines(self, lines: DataFrame) -> DataFrame:
+        """This feed's part of the table ``csv_lines``."""
+        return lines.where(f"feed = '{self.name}'")
+
 
 BIDS_FEED = Feed(
     "bids", "bids", {f"{name} is not a 64-bit integer": f"NOT {is_bigint(name)}" for name in ("bid_id", "time")}
@@ -37,7 +44,8 @@ def parse_lines(files: RawFiles, feed: Feed) -> DataFrame:
     """Every line with its ``status``: 'header', 'skipped', 'rejected' or 'accepted'.
 
     Accepted lines have the feed's typed columns; others keep their ``line``, and rejected ones
-    get a ``reason``. Every line that equals its file's header counts as 'header'.
+    get a ``reason``. Every line that equals its file's header counts as 'header'. Lines of a file
+    whose header is not among ``files`` cannot be read, and are an error.
 
     Column positions are worked out once per file and joined to its lines, wherever those are read.
     """
@@ -52,13 +60,14 @@ def parse_lines(files: RawFiles, feed: Feed) -> DataFrame:
     reasons = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in faults.items())
     status = """
         CASE
+            WHEN header IS NULL THEN raise_error(concat('Lines arrived without the header of their file: ', file_name))
             WHEN line = header THEN 'header'
             WHEN line = '' THEN 'skipped'
             WHEN reason IS NOT NULL THEN 'rejected'
             ELSE 'accepted'
         END"""
     return (
-        lookup(files.lines, layouts, ["file_name"], "inner")
+        lookup(files.lines, layouts, ["file_name"])
         .selectExpr("*", f"{split_fields('line')} AS fields")
         .selectExpr("*", *(f"get(fields, {name}_index) AS {name}_field" for name in columns))
         .selectExpr("*", *(f"{field_value(f'{name}_field')} AS {name}" for name in columns))
@@ -74,11 +83,6 @@ def parse_lines(files: RawFiles, feed: Feed) -> DataFrame:
     )
 
 
-def accepted_rows(parsed: DataFrame) -> DataFrame:
-    """The typed rows, with the file they came from."""
-    return parsed.where("status = 'accepted'").drop("status", "line", "reason")
-
-
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines set aside, as they came, with their file and the reason. All headers but one are among them."""
     surplus_headers = (

@@ -30,6 +30,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
+def key_bucket(spark: SparkSession, key: str) -> str:
+    """An expression that deals a key's values into one bucket per task, to partition a stored table by."""
+    return f"pmod(xxhash64({key}), {task_count(spark)})"
+
+
 def with_few_partials(rows: DataFrame) -> DataFrame:
     """Merge input splits without a shuffle, ahead of a sketch or a per-group limit.
 

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.operators import parsing
 from gavelwatch.operators.parsing import BIDS_FEED, LABELS_FEED, ROSTER_FEED, Feed
+from gavelwatch.operators.skew import key_bucket, lookup, touched_by
 from gavelwatch.session import side_by_side
 from gavelwatch.sources.csv_files import RawFiles, read_text
 from gavelwatch.sources.frames import cached, union_all
-from gavelwatch.sources.store import Store, output_store
+from gavelwatch.sources.schemas import COLUMNS
+from gavelwatch.sources.store import Layout, Store, output_store
 from gavelwatch.sources.tables import INGESTED_ROWS, read_table
 
 __all__ = ["ingest_bid_files", "ingest_bidder_files"]
@@ -53,25 +55,35 @@ def ingest_bidder_files(
     return union_all(side_by_side(spark, load, named or sources))
 
 
+def feed_store(spark: SparkSession, output_dir: str | None, feed: Feed) -> Store:
+    """Where a feed's tables are kept."""
+    return output_store(spark, output_dir, feed.table, {"files": Layout(partition=key_bucket(spark, "file_name"))})
+
+
 def load_new_files(files: RawFiles, feed: Feed, store: Store) -> None:
-    """Parse the files that ``store`` has no record of, and commit all three tables as one version."""
-    is_first = not store.versions()
-    headers = files.headers if is_first else files.headers.join(store.read("files"), "file_name", "left_anti")
-    with (
-        cached(headers),
-        cached(parsing.parse_lines(RawFiles(files.lines, headers), feed)) as parsed,
-        store.publish(full=is_first) as version,
-    ):
-        version.write(INGESTED_ROWS, parsing.accepted_rows(parsed))
-        version.write("quarantine", parsing.rejected_lines(parsed))
-        version.write("files", parsing.tally_files(parsed))
+    """Parse the files that ``store`` has no record of, in one pass, and commit all tables as one version."""
+    is_first = not store.exists()
+    with cached(files.headers) as headers, store.publish(full=is_first) as version:
+        lines = files.lines
+        if not is_first:
+            loaded = store.read("files", touched_by(headers, ["file_name"]), like=headers)
+            lines = lookup(lines, loaded.select("file_name"), ["file_name"], "left_anti")
+        parsed = parsing.parse_lines(RawFiles(lines, headers), feed)
+        rows, others = version.write_apart(
+            parsed.selectExpr("*", f"if(status = 'accepted', '{INGESTED_ROWS}', 'other_lines') AS table"),
+            {INGESTED_ROWS: ["file_name", *COLUMNS[feed.table]], "other_lines": ["file_name", *parsing.VERDICT]},
+        )
+        tally = parsing.tally_files(union_all([rows.selectExpr("*", "'accepted' AS status"), others]))
+        reports = {"quarantine": parsing.rejected_lines(others), "files": tally}
+        side_by_side(store.spark, lambda name: version.write(name, reports[name]), reports)
 
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed, path: str | None) -> DataFrame:
+    store = feed_store(spark, output_dir, feed)
     if path:
-        files = RawFiles.from_text(read_text(spark, posixpath.join(data_dir, path)))
+        loaded = store.read("files") if store.exists() else None
+        files = RawFiles.from_text(read_text(spark, posixpath.join(data_dir, path), without=loaded))
     else:
-        files = RawFiles.from_line_table(read_table(spark, data_dir, "csv_lines").where(f"feed = '{feed.name}'"))
-    store = output_store(spark, output_dir, feed.table)
+        files = RawFiles.from_line_table(feed.own_lines(read_table(spark, data_dir, "csv_lines")))
     load_new_files(files, feed, store)
     return store.read(INGESTED_ROWS)

@@ -13,7 +13,7 @@ from gavelwatch.operators.sequences import SEQUENCE_INPUTS, pad_sequences
 from gavelwatch.operators.skew import touched_by
 from gavelwatch.plans.sequences import built_sequence_store
 from gavelwatch.sources.scratch import materialize
-from gavelwatch.sources.store import output_store
+from gavelwatch.sources.store import Layout, output_store
 from gavelwatch.sources.tables import read_table, read_tables
 
 __all__ = ["extend_category_dictionary", "merge_label_updates", "upsert_sequence_store"]
@@ -25,14 +25,14 @@ def extend_category_dictionary(spark: SparkSession, data_dir: str, output_dir: s
     ``is_new`` marks the values added since the dictionary was last fitted in full.
     """
     store = output_store(spark, output_dir, "dictionary")
-    if not store.versions():
+    if not store.exists():
         with store.publish() as version:
             labelled = keep_labelled(*read_tables(spark, data_dir, "bids", "bidder_labels"))
             version.write("dictionary", fit_dictionary(labelled))
     with store.publish(full=False) as version:
         version.write("dictionary", dictionary_additions(store.read("dictionary"), _added_bids(spark, data_dir)))
     fitted, *extensions = store.versions()
-    added = spark.read.parquet(*(extension.location("dictionary") for extension in extensions))
+    added = store.added_by((extension.name for extension in extensions), "dictionary")
     return fitted.read("dictionary").selectExpr("*", "false AS is_new").union(added.selectExpr("*", "true"))
 
 
@@ -53,8 +53,8 @@ def upsert_sequence_store(spark: SparkSession, data_dir: str, output_dir: str |
 
 def merge_label_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the verdicts in ``label_updates`` into the stored labels; a bidder's latest verdict wins."""
-    store = output_store(spark, output_dir, "labels", {"labels": ["bidder_id"]})
-    if not store.versions():
+    store = output_store(spark, output_dir, "labels", {"labels": Layout(["bidder_id"])})
+    if not store.exists():
         with store.publish() as version:
             version.write("labels", starting_labels(read_table(spark, data_dir, "bidder_labels")))
     updates = read_table(spark, data_dir, "label_updates")

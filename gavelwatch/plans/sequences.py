@@ -12,7 +12,7 @@ from gavelwatch.operators.sequences import build_roster_sequences, pad_sequences
 from gavelwatch.plans.inputs import LabelledLog
 from gavelwatch.session import together
 from gavelwatch.sources.scratch import materialize
-from gavelwatch.sources.store import Store, Version, output_store
+from gavelwatch.sources.store import Layout, Store, Version, output_store
 from gavelwatch.sources.tables import read_table, read_tables
 
 __all__ = [
@@ -96,13 +96,13 @@ def roster_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_store(spark: SparkSession, output_dir: str | None) -> Store:
     """Where labelled sequences are kept."""
-    return output_store(spark, output_dir, "sequences", {"sequences": ["bidder_id"]})
+    return output_store(spark, output_dir, "sequences", {"sequences": Layout(["bidder_id"])})
 
 
 def built_sequence_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
     """The ``sequence_store``, filled from the data folder first if it is empty."""
     store = sequence_store(spark, output_dir)
-    if not store.versions():
+    if not store.exists():
         with store.publish() as version:
             _write_sequences(LabelledLog.read(spark, data_dir, version), version)
     return store

@@ -1,8 +1,8 @@
 """The whole workflow as restartable stages that hand over through stored outputs.
 
-Each stage publishes a version in the output subfolder of its name, numbered after all versions so
-far. A stage is finished if its version is newer than that of the stage before, so running one stage
-again makes the later ones due again too.
+Each stage publishes a version in the output subfolder of its name, and notes in it which version of
+its input it read. A stage is finished as long as that version is the latest. Whichever job changes the
+sequences or the model therefore makes the later stages due again.
 """
 
 from collections.abc import Callable
@@ -15,7 +15,7 @@ from gavelwatch.models.training import TrainingData, train_summary_classifier
 from gavelwatch.plans.scoring import write_predictions
 from gavelwatch.plans.sequences import sequence_store, write_build
 from gavelwatch.plans.validation import validate_tables
-from gavelwatch.sources.scratch import new_folder
+from gavelwatch.sources.scratch import new_folder, scratch_scope
 from gavelwatch.sources.store import Version, output_store
 from gavelwatch.sources.tables import read_tables
 
@@ -51,6 +51,9 @@ STAGES: dict[str, Callable[[str, str, Version], DataFrame]] = {
     "predictions": _score_roster,
 }
 
+# The stage whose output a stage reads.
+INPUTS = {"model": "sequences", "predictions": "model"}
+
 
 def run_all_stages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: str | None = None
@@ -64,20 +67,21 @@ def run_all_stages(
         raise ValueError(f"Unknown stage {stage!r}; the stages are {', '.join(STAGES)}")
     output_dir = output_dir or new_folder(spark, "output")
     stores = {name: output_store(spark, output_dir, name) for name in STAGES}
-    numbers = {name: store.latest_number() for name, store in stores.items()}
+    stores["sequences"] = sequence_store(spark, output_dir)
+
+    def present_input(name: str) -> str:
+        return stores[INPUTS[name]].latest().name if name in INPUTS else ""
 
     def run(name: str) -> DataFrame:
-        numbers[name] = max(numbers.values()) + 1
-        with stores[name].publish(number=numbers[name]) as version:
+        with scratch_scope(), stores[name].publish() as version:
+            version.notes["input"] = present_input(name)
             return STAGES[name](data_dir, output_dir, version)
 
     if stage is not None:
         return run(stage)
-    preceding = 0
-    for name in STAGES:
-        if numbers[name] <= preceding:
+    for name, store in stores.items():
+        if not store.exists() or store.latest().notes.get("input", "") != present_input(name):
             run(name)
-        preceding = numbers[name]
 
     labelled = stores["model"].read("labelled_scores")
     roster = stores["predictions"].read("predictions").distinct()

@@ -14,10 +14,12 @@ Result = TypeVar("Result")
 
 # Jobs give the same results without these. They consist of many short stages with much the same
 # generated code, which a larger cache under a single class loader compiles only once.
+# With a few files open at a time, a task can write to several partitions without sorting its rows.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

@@ -5,6 +5,7 @@ They go through Hadoop's client, so every path that Spark can read works here to
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -29,14 +30,27 @@ class SharedPath:
         """Whether a single file is there."""
         return self._file_system.isFile(self._path)
 
-    def matches_from_last(self) -> Iterator[str]:
-        """The paths that this one matches as a glob pattern, in descending order of their names."""
+    def names_from_last(self) -> Iterator[str]:
+        """The names of the files or folders that this path matches as a glob pattern, in descending order."""
         found = self._file_system.globStatus(self._path) or []
-        return (status.getPath().toString() for status in reversed(found))
-
-    def touch(self) -> None:
-        """Create an empty file; it is an error if there is one already."""
-        self._file_system.create(self._path, False).close()
+        return (status.getPath().getName() for status in reversed(found))
+
+    def make_folder(self) -> None:
+        """Create the folder unless it is there."""
+        self._file_system.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_at_once(self, text: str) -> None:
+        """Create a small file in such a way that a reader sees either all of it or no file."""
+        draft = self._path.suffix(".draft")
+        with closing(self._file_system.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if not self._file_system.rename(draft, self._path):
+            raise OSError(f"Could not create {self._path}")
 
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends."""

@@ -2,143 +2,253 @@
 
 An output folder holds numbered versions, each a folder of ordinary Parquet tables::
 
-    sequences/v0000000001-full-3fa2c1d9/{sequences.parquet, dictionary.parquet, _COMMITTED}
+    sequences/v0000000001-full-3fa2c1d9/{sequences.parquet, dictionary.parquet, COMMITTED.json}
     sequences/v0000000002-delta-77b01e4a/...
 
 A version counts once its marker file exists, so all its tables appear together and a job that is
-stopped midway leaves the earlier state in place. Nothing is renamed, overwritten or deleted, which
-also makes this safe on object stores. A folder supports one writer at a time.
+stopped midway leaves the earlier state in place. The marker describes the tables, so a reader needs
+nothing but the path. No table is ever renamed, overwritten or deleted, which also makes this safe on
+object stores. A folder supports one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.functions.sql import listed
 from gavelwatch.sources.files import SharedPath, literal
-from gavelwatch.sources.frames import union_all
 from gavelwatch.sources.scratch import new_folder
 
-MARKER = "_COMMITTED"
+MARKER = "COMMITTED.json"
+
+# A version holds the whole output, the changes since the one before, or partitions rewritten in one piece.
+FULL, DELTA, MERGED = "full", "delta", "merged"
+
+# A partition is rewritten in one piece once reading it means merging this many versions.
+COMPACT_AFTER = 20
+
+Narrow = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How the versions of a table add up.
+
+    Attributes:
+        keys: A delta's rows replace all earlier rows with the same keys. Without keys they are appended.
+        partition: An integer expression of the keys. Partitions are read and compacted one by one.
+        live: A row that fails this condition stands for the deletion of its key.
+    """
+
+    keys: Sequence[str] = ()
+    partition: str | None = None
+    live: str = "true"
+
+
+@dataclass(frozen=True)
+class _Table(Layout):
+    """A table as a marker describes it. ``parts`` names the versions that make up each partition."""
+
+    schema: str = ""
+    folder: str = ""
+    parts: dict[str, list[str]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One folder of tables: either the whole output or the changes since the version before."""
+    """One folder of tables. ``notes`` are facts about it that are committed with it, such as what it was made from."""
 
-    spark: SparkSession
-    path: str
-    number: int
-    is_full: bool
+    store: "Store"
+    name: str
+    tables: dict[str, _Table]
+    notes: dict[str, str]
+    prefix: str = ""
 
-    def location(self, table: str) -> str:
-        """Where to read a table of this version from."""
-        return literal(f"{self.path}/{table}.parquet")
+    @property
+    def spark(self) -> SparkSession:
+        return self.store.spark
+
+    @property
+    def path(self) -> str:
+        return f"{self.store.path}/{self.name}/{self.prefix}".rstrip("/")
+
+    @property
+    def number(self) -> int:
+        return int(self.name[1:].split("-")[0])
+
+    @property
+    def is_full(self) -> bool:
+        return _kind(self.name) == FULL
 
     def section(self, name: str) -> "Version":
         """A subfolder for a group of tables, committed together with the rest."""
-        return replace(self, path=f"{self.path}/{name}")
+        return replace(self, prefix=f"{self.prefix}{name}/")
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a table and return its rows as read back."""
-        rows.write.parquet(f"{self.path}/{table}.parquet")
-        return self.spark.read.schema(rows.schema).parquet(self.location(table))
+        described = self._describe(table, rows, f"{table}.parquet")
+        folder = f"{self.path}/{table}.parquet"
+        if described.keys and not self.is_full:
+            rows = rows.selectExpr("*", f"{self.number}L AS _version")
+        if described.partition is None:
+            rows.write.parquet(folder)
+        else:
+            spread = rows.selectExpr("*", f"{described.partition} AS _part")
+            spread.hint("rebalance", "_part").write.partitionBy("_part").parquet(folder)
+            for name in SharedPath(self.spark, f"{literal(folder)}/_part=*").names_from_last():
+                described.parts.setdefault(name.removeprefix("_part="), []).append(self.name)
+        return self.read(table)
+
+    def write_apart(self, rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> list[DataFrame]:
+        """Write several tables, each with its ``columns``, in one pass. The column ``table`` says where a row goes."""
+        rows.write.partitionBy("table").parquet(f"{self.path}/tables")
+        for table, names in columns.items():
+            self._describe(table, rows.select(*names), f"tables/table={table}")
+            SharedPath(self.spark, f"{self.path}/tables/table={table}").make_folder()
+        return [self.read(table) for table in columns]
 
     def read(self, table: str) -> DataFrame:
         """A table of this version alone."""
-        return self.spark.read.parquet(self.location(table))
+        described = self.tables[self.prefix + table]
+        folder = literal(f"{self.store.path}/{self.name}/{described.folder}")
+        return self.spark.read.schema(described.schema).parquet(folder).drop("_part")
+
+    def _describe(self, table: str, rows: DataFrame, folder: str) -> _Table:
+        layout = asdict(self.store.layouts.get(table, Layout()))
+        first = _Table(**layout, schema=rows.schema.toNullable().toDDL(), folder=self.prefix + folder)
+        return self.tables.setdefault(self.prefix + table, first)
 
 
 @dataclass(frozen=True)
 class Store:
-    """The versions in one output folder.
-
-    ``keys`` names the tables that are upserted: a delta's rows replace all earlier rows with the
-    same key. The deltas of any other table are appended.
-    """
+    """The versions in one output folder. ``layouts`` are needed only to write a full version."""
 
     spark: SparkSession
     path: str
-    keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    layouts: Mapping[str, Layout] = field(default_factory=dict)
 
-    def versions(self) -> list[Version]:
-        """The committed versions that make up the present state, oldest first."""
-        live: list[Version] = []
-        for marker in SharedPath(self.spark, f"{literal(self.path)}/v*/{MARKER}").matches_from_last():
-            name = marker.split("/")[-2]
-            number, kind, _ = name[1:].split("-")
-            live.append(Version(self.spark, f"{self.path}/{name}", int(number), kind == "full"))
-            if kind == "full":
-                break
-        return live[::-1]
+    def exists(self) -> bool:
+        """Whether any version is committed."""
+        return any(self._committed_from_last())
+
+    def latest(self) -> Version:
+        """The newest committed version."""
+        for name in self._committed_from_last():
+            return self.version(name)
+        raise FileNotFoundError(f"No finished output in {self.path}")
 
     def latest_number(self) -> int:
         """The number of the newest committed version; 0 if there is none."""
-        return max((version.number for version in self.versions()), default=0)
+        return self.latest().number if self.exists() else 0
 
-    def latest(self) -> Version:
-        """The newest committed version."""
-        return self._required_versions()[-1]
+    def version(self, name: str) -> Version:
+        """The committed version with this folder name."""
+        marker = json.loads(SharedPath(self.spark, f"{self.path}/{name}/{MARKER}").read_text())
+        tables = {table: _Table(**facts) for table, facts in marker["tables"].items()}
+        return Version(self, name, tables, marker["notes"])
+
+    def versions(self) -> list[Version]:
+        """The latest full version and the deltas since, oldest first."""
+        return [self.version(name) for name in self._since_full()]
 
     @contextmanager
     def publish(self, *, full: bool = True, number: int | None = None) -> Iterator[Version]:
         """Yield a new version to write tables into, and commit it if the block succeeds."""
-        number = self.latest_number() + 1 if number is None else number
-        name = f"v{number:010d}-{'full' if full else 'delta'}-{uuid.uuid4().hex[:8]}"
-        version = Version(self.spark, f"{self.path}/{name}", number, full)
-        yield version
-        SharedPath(self.spark, f"{version.path}/{MARKER}").touch()
+        with self._publish(FULL if full else DELTA, self.latest_number() + 1 if number is None else number) as version:
+            yield version
 
-    def read(self, table: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, table: str, narrow: Narrow | None = None, like: DataFrame | None = None) -> DataFrame:
         """The present rows of a table.
 
-        ``narrow`` may select some keys. It is applied before versions are merged, so the rows of
-        all other keys are never shuffled.
+        ``narrow`` may select some keys. It is applied before versions are merged, so the rows of all other
+        keys are never shuffled. Given ``like``, only the partitions in which its rows would lie are opened.
         """
-        base, *deltas = versions = self._required_versions()
-        if table not in self.keys or not deltas:
-            rows = self.spark.read.parquet(*(version.location(table) for version in versions))
-            return narrow(rows) if narrow else rows
-        key = list(self.keys[table])
-        base_rows = base.read(table)
-        reader = self.spark.read.schema(base_rows.schema)
-        stacked = union_all(
-            reader.parquet(version.location(table)).selectExpr("*", f"{version.number}L AS _version")
-            for version in (versions if narrow else deltas)
-        )
-        if narrow:
-            return _newest_per_key(narrow(stacked), key)
-        return _newest_per_key(stacked, key).unionByName(base_rows.join(stacked.select(*key), key, "left_anti"))
-
-    def compact(self, tables: Sequence[str]) -> None:
-        """Fold the deltas into a full version. It keeps the newest number and sorts after it."""
-        with self.publish(number=self.latest_number()) as version:
-            for table in tables:
-                version.write(table, self.read(table))
-
-    def _required_versions(self) -> list[Version]:
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"No finished output in {self.path}")
-        return versions
+        described = self.latest().tables[table]
+        parts = described.parts.keys()
+        if like is not None and described.partition is not None:
+            parts &= {str(part) for (part,) in like.selectExpr(described.partition).distinct().collect()}
+        return self._merge(described, parts, narrow)
+
+    def markers(self) -> str:
+        """A pattern for the markers of all versions that add rows. A file stream of it announces each commit."""
+        return f"{literal(self.path)}/v*-{{{FULL},{DELTA}}}-*/{MARKER}"
+
+    def added_by(self, names: Iterable[str], table: str) -> DataFrame:
+        """The rows that the versions with these names added to a table without partitions."""
+        described = self.latest().tables[table]
+        folders = (literal(f"{self.path}/{name}/{described.folder}") for name in names)
+        return self.spark.read.schema(described.schema).parquet(*folders)
+
+    def compact(self) -> None:
+        """Rewrite just the partitions that have grown to COMPACT_AFTER versions. The newest number stays."""
+        latest = self.latest()
+        crowded = {
+            table: [part for part, names in described.parts.items() if len(names) >= COMPACT_AFTER]
+            for table, described in latest.tables.items()
+        }
+        if not any(crowded.values()):
+            return
+        with self._publish(MERGED, latest.number) as version:
+            for table in filter(crowded.get, crowded):
+                for part in crowded[table]:
+                    del version.tables[table].parts[part]
+                version.write(table, self._merge(latest.tables[table], crowded[table]))
+
+    @contextmanager
+    def _publish(self, kind: str, number: int) -> Iterator[Version]:
+        name = f"v{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        version = Version(self, name, {} if kind == FULL else self.latest().tables, {})
+        yield version
+        marker = {"tables": {table: asdict(facts) for table, facts in version.tables.items()}, "notes": version.notes}
+        SharedPath(self.spark, f"{version.path}/{MARKER}").write_at_once(json.dumps(marker))
+
+    def _merge(self, table: _Table, parts: Iterable[str], narrow: Narrow | None = None) -> DataFrame:
+        def scan(folders: Iterable[str]) -> DataFrame:
+            reader = self.spark.read.schema(f"{table.schema}, _version BIGINT")
+            return reader.parquet(*(literal(f"{self.path}/{folder}") for folder in folders))
+
+        chains = [[f"{name}/{table.folder}/_part={part}" for name in table.parts[part]] for part in parts]
+        if table.partition is None:
+            chains = [[f"{name}/{table.folder}" for name in self._since_full()]]
+        oldest, later = [chain[0] for chain in chains], [folder for chain in chains for folder in chain[1:]]
+        if not (table.keys and later):
+            rows = scan(oldest + later).transform(narrow or (lambda everything: everything))
+        elif narrow:
+            rows = _newest_per_key(narrow(scan(oldest + later)), table.keys)
+        else:
+            untouched = scan(oldest).join(scan(later), list(table.keys), "left_anti")
+            rows = _newest_per_key(scan(later), table.keys).unionByName(untouched)
+        return rows.drop("_version").where(table.live)
+
+    def _committed_from_last(self) -> Iterator[str]:
+        names = SharedPath(self.spark, f"{literal(self.path)}/v*-*-*").names_from_last()
+        return (name for name in names if SharedPath(self.spark, f"{self.path}/{name}/{MARKER}").exists())
+
+    def _since_full(self) -> list[str]:
+        names = []
+        for name in self._committed_from_last():
+            if _kind(name) != MERGED:
+                names.append(name)
+            if _kind(name) == FULL:
+                break
+        return names[::-1]
 
 
 def output_store(
-    spark: SparkSession,
-    output_dir: str | None,
-    name: str,
-    keys: Mapping[str, Sequence[str]] | None = None,
+    spark: SparkSession, output_dir: str | None, name: str, layouts: Mapping[str, Layout] | None = None
 ) -> Store:
     """The store ``name`` under a job's output folder, or under a new shared folder without one."""
-    return Store(spark, f"{output_dir or new_folder(spark, 'output')}/{name}", keys or {})
+    return Store(spark, f"{output_dir or new_folder(spark, 'output')}/{name}", layouts or {})
+
+
+def _kind(name: str) -> str:
+    return name.split("-")[1]
 
 
-def _newest_per_key(stacked: DataFrame, key: Sequence[str]) -> DataFrame:
-    return (
-        stacked.selectExpr("*", f"max(_version) OVER (PARTITION BY {listed(key)}) AS _newest")
-        .where("_version = _newest")
-        .drop("_version", "_newest")
-    )
+def _newest_per_key(stacked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    newest = f"max(_version) OVER (PARTITION BY {listed(keys)}) AS _newest"
+    return stacked.selectExpr("*", newest).where("_version <=> _newest").drop("_newest")

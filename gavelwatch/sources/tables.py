@@ -4,6 +4,9 @@ A table is either ``NAME.parquet`` (one file or a folder of files) or ``NAME/``,
 the CSV ingestion jobs.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.sources.files import SharedPath, literal
@@ -12,16 +15,23 @@ from gavelwatch.sources.store import Store
 
 INGESTED_ROWS = "rows"
 
+Transformation = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class RowStream:
+    """A stream of ``arrivals``, and the rows that a micro-batch of them stands for."""
+
+    arrivals: DataFrame
+    rows_of: Transformation = lambda batch: batch
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str, *, declared: bool = True) -> DataFrame:
     """One input table, with its declared schema or, for reports on it, the one found in the files."""
     path = f"{data_dir}/{table}.parquet"
     if SharedPath(spark, path).exists():
         return (spark.read.schema(schema_of(table)) if declared else spark.read).parquet(literal(path))
-    ingested = Store(spark, f"{data_dir}/{table}")
-    if not ingested.versions():
-        raise FileNotFoundError(f"{data_dir} holds neither {table}.parquet nor an ingested {table} table")
-    return ingested.read(INGESTED_ROWS).selectExpr(*COLUMNS[table])
+    return _ingested(spark, data_dir, table).read(INGESTED_ROWS).selectExpr(*COLUMNS[table])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -30,14 +40,32 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files of a table as a stream, each file delivered once."""
-    reader = spark.readStream.schema(schema_of(table))
+    spark: SparkSession, data_dir: str, table: str, select: Transformation, files_per_batch: int | None = None
+) -> RowStream:
+    """The rows and columns that ``select`` picks from a table, as a stream that delivers each once.
+
+    A Parquet table arrives file by file. An ingested one arrives version by version, as each is committed.
+    """
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = f"{data_dir}/{table}.parquet"
-    if SharedPath(spark, path).is_file():
+    path = SharedPath(spark, f"{data_dir}/{table}.parquet")
+    if path.exists():
         # A file stream takes folders and patterns only, so a lone file is named by a pattern.
-        path = f"{data_dir}/{{{table}.parquet}}"
-    return reader.parquet(path)
+        name = f"{{{table}.parquet}}" if path.is_file() else f"{table}.parquet"
+        return RowStream(select(reader.schema(schema_of(table)).parquet(f"{data_dir}/{name}")))
+
+    store = _ingested(spark, data_dir, table)
+
+    def rows_of(markers: DataFrame) -> DataFrame:
+        names = {marker.split("/")[-2] for (marker,) in markers.collect()}
+        return select(store.added_by(names, INGESTED_ROWS).selectExpr(*COLUMNS[table]))
+
+    return RowStream(reader.text(store.markers()).select("_metadata.file_path"), rows_of)
+
+
+def _ingested(spark: SparkSession, data_dir: str, table: str) -> Store:
+    store = Store(spark, f"{data_dir}/{table}")
+    if not store.exists():
+        raise FileNotFoundError(f"{data_dir} holds neither {table}.parquet nor an ingested {table} table")
+    return store

@@ -1,11 +1,14 @@
 """Bursts of rapid bidding, which expose a machine-like pace."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gavelwatch.functions.bids import MINUTE_MS
-from gavelwatch.functions.sql import exprs
-from gavelwatch.operators.skew import touched_by
-from gavelwatch.sources.store import Version, output_store
+from gavelwatch.functions.bids import DAY_MS, MINUTE_MS
+from gavelwatch.functions.sql import exprs, listed
+from gavelwatch.operators.skew import lookup
+from gavelwatch.sources.scratch import materialize
+from gavelwatch.sources.store import Layout, Store, Version, output_store
 from gavelwatch.sources.tables import stream_table
 from gavelwatch.streaming.runner import run_into_store
 
@@ -14,6 +17,15 @@ __all__ = ["stream_bid_bursts"]
 # A longer pause than this ends a burst.
 BURST_GAP_MS = MINUTE_MS
 
+# A burst is stored under the day on which it starts, so the bursts around a bid are found within a day
+# of it. The rare ones that last longer than a day share a partition that every batch looks into.
+_LONG_BURSTS = -1
+_STORED = Layout(
+    keys=("bidder_id", "start_time", "end_time"),
+    partition=f"if(end_time - start_time > {DAY_MS}, {_LONG_BURSTS}, start_time DIV {DAY_MS})",
+    live="bid_count > 0",
+)
+
 
 def stream_bid_bursts(
     spark: SparkSession,
@@ -23,25 +35,22 @@ def stream_bid_bursts(
     every: str | None = None,
 ) -> DataFrame:
     """Keep every bidder's bursts current. A late bid may join two bursts, which then replaces both."""
-    store = output_store(spark, output_dir, "bid_bursts", {"bursts": ["bidder_id"]})
+    store = output_store(spark, output_dir, "bid_bursts", {"bursts": _STORED})
 
     def merge(batch: DataFrame, version: Version) -> None:
         spans = bid_spans(batch)
-        if not version.is_full:
-            spans = spans.unionByName(store.read("bursts", touched_by(batch, ["bidder_id"])).drop("mean_gap"))
-        mean_gap = "try_divide(end_time - start_time, bid_count - 1) AS mean_gap"
-        version.write("bursts", join_spans(spans).selectExpr("*", mean_gap))
+        bursts = join_spans(spans) if version.is_full else _changed_bursts(store, materialize(spans))
+        version.write("bursts", bursts.selectExpr("*", "try_divide(end_time - start_time, bid_count - 1) AS mean_gap"))
 
-    bids = stream_table(spark, data_dir, "bids", files_per_batch).select("bidder_id", "time")
-    run_into_store(bids, store, merge, ["bursts"], every=every)
+    bids = stream_table(spark, data_dir, "bids", lambda rows: rows.select("bidder_id", "time"), files_per_batch)
+    run_into_store(bids, store, merge, every=every)
     return store.read("bursts")
 
 
 def bid_spans(bids: DataFrame) -> DataFrame:
     """One ``(bidder_id, start_time, end_time, bid_count)`` span per bidder and clock minute.
 
-    Bids of the same minute always share a burst. However many bids a bidder has, the calendar thus
-    bounds the rows that are left to put in order.
+    Bids of the same minute always share a burst, so a bidder has at most 1,440 spans a day.
     """
     return (
         bids.selectExpr("bidder_id", "time", f"time DIV {BURST_GAP_MS} AS minute")
@@ -52,13 +61,49 @@ def bid_spans(bids: DataFrame) -> DataFrame:
 
 
 def join_spans(spans: DataFrame) -> DataFrame:
-    """Merge each bidder's spans that overlap or lie within BURST_GAP_MS of each other."""
-    window = "PARTITION BY bidder_id ORDER BY start_time, end_time"
+    """Merge each bidder's spans that overlap or lie within BURST_GAP_MS of each other.
+
+    Every day is merged on its own. Only its first and last burst can then go on into another day.
+    """
+    per_day = spans.selectExpr("*", f"explode(sequence(start_time DIV {DAY_MS}, end_time DIV {DAY_MS})) AS day")
+    pieces = per_day.selectExpr(
+        "bidder_id",
+        "day",
+        f"greatest(start_time, day * {DAY_MS}) AS start_time",
+        f"least(end_time, (day + 1) * {DAY_MS} - 1) AS end_time",
+        f"if(day = start_time DIV {DAY_MS}, bid_count, 0) AS bid_count",
+    )
+    daily = _join_within(pieces, ["bidder_id", "day"])
+    at_midnight = f"start_time % {DAY_MS} < {BURST_GAP_MS} OR end_time % {DAY_MS} >= {DAY_MS - BURST_GAP_MS}"
+    return daily.where(f"NOT ({at_midnight})").union(_join_within(daily.where(at_midnight), ["bidder_id"]))
+
+
+def _join_within(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    window = f"PARTITION BY {listed(keys)} ORDER BY start_time, end_time"
     reached = f"max(end_time) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
         spans.selectExpr("*", f"start_time - {reached} > {BURST_GAP_MS} AS follows_pause")
         .selectExpr("*", f"count_if(follows_pause) OVER ({window}) AS burst")
-        .groupBy("bidder_id", "burst")
+        .groupBy(*keys, "burst")
         .agg(*exprs("min(start_time) AS start_time", "max(end_time) AS end_time", "sum(bid_count) AS bid_count"))
-        .drop("burst")
+        .select(*_STORED.keys, "bid_count")
+    )
+
+
+def _changed_bursts(store: Store, spans: DataFrame) -> DataFrame:
+    """The bursts that new spans form with their stored neighbours, and with no bids those that they supersede."""
+    days = f"sequence((start_time - {BURST_GAP_MS + DAY_MS}) DIV {DAY_MS}, (end_time + {BURST_GAP_MS}) DIV {DAY_MS})"
+    reach = (
+        spans.selectExpr("*", f"explode(array_append({days}, {_LONG_BURSTS})) AS day")
+        .groupBy("bidder_id", "day")
+        .agg(*exprs(f"min(start_time) - {BURST_GAP_MS} AS earliest", f"max(end_time) + {BURST_GAP_MS} AS latest"))
     )
+
+    def within_reach(stored: DataFrame) -> DataFrame:
+        near = lookup(stored.selectExpr("*", f"{_STORED.partition} AS day"), reach, ["bidder_id", "day"], "inner")
+        return near.where("end_time >= earliest AND start_time <= latest").select(*stored.columns)
+
+    midnights = reach.selectExpr(f"day * {DAY_MS} AS start_time", f"day * {DAY_MS} AS end_time")
+    neighbours = materialize(store.read("bursts", within_reach, like=midnights).drop("mean_gap"))
+    both = join_spans(spans.unionByName(neighbours)).union(neighbours.selectExpr(*_STORED.keys, "0L"))
+    return both.groupBy(*_STORED.keys).agg(*exprs("max(bid_count) AS bid_count"))

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.operators.parsing import BIDS_FEED
-from gavelwatch.plans.ingestion import load_new_files
+from gavelwatch.plans.ingestion import feed_store, load_new_files
 from gavelwatch.sources.csv_files import RawFiles, stream_text
-from gavelwatch.sources.store import output_store
-from gavelwatch.sources.tables import stream_table
+from gavelwatch.sources.tables import RowStream, stream_table
 from gavelwatch.streaming.runner import run_batches
 
 __all__ = ["stream_ingest_bid_files"]
@@ -22,15 +21,15 @@ def stream_ingest_bid_files(
 ) -> DataFrame:
     """Append each arriving bid file to the bid table exactly once, and return the tally per file.
 
-    Files land in ``landing_dir``. Without it they arrive as rows of the table ``csv_lines``, where
-    all lines of a file must be delivered together. Rejected lines go to the ``quarantine``. The record
+    Files land in ``landing_dir``. Without it they arrive as rows of the table ``csv_lines``, where it is an
+    error if the lines of a file are not delivered together. Rejected lines go to the ``quarantine``. The record
     of loaded files makes a repeated batch harmless, and lets the stream carry on after a batch load.
     """
     if landing_dir:
-        stream, as_files = stream_text(spark, landing_dir, files_per_batch), RawFiles.from_text
+        stream, as_files = RowStream(stream_text(spark, landing_dir, files_per_batch)), RawFiles.from_text
     else:
-        lines = stream_table(spark, data_dir, "csv_lines", files_per_batch)
-        stream, as_files = lines.where(f"feed = '{BIDS_FEED.name}'"), RawFiles.from_line_table
-    store = output_store(spark, output_dir, BIDS_FEED.table)
+        stream = stream_table(spark, data_dir, "csv_lines", BIDS_FEED.own_lines, files_per_batch)
+        as_files = RawFiles.from_line_table
+    store = feed_store(spark, output_dir, BIDS_FEED)
     run_batches(stream, store, lambda batch, _: load_new_files(as_files(batch), BIDS_FEED, store), every)
     return store.read("files")

@@ -1,36 +1,40 @@
 """Exactly-once delivery of micro-batches into a store."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from gavelwatch.sources.files import SharedPath
+from gavelwatch.sources.scratch import scratch_scope
 from gavelwatch.sources.store import Store, Version
+from gavelwatch.sources.tables import RowStream
 
-# Upserted tables are rewritten in full once reading them means merging this many versions.
-COMPACT_AFTER = 20
 
+def run_batches(stream: RowStream, store: Store, commit: Callable[[DataFrame, int], None], every: str | None) -> None:
+    """Call ``commit(rows, batch_id)`` at least once per micro-batch, until the input is used up or for ever."""
 
-def run_batches(stream: DataFrame, store: Store, commit: Callable[[DataFrame, int], None], every: str | None) -> None:
-    """Call ``commit(batch, batch_id)`` at least once per micro-batch, until the input is used up or for ever."""
-    writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", _checkpoint_of(store))
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            commit(stream.rows_of(batch), batch_id)
+        store.compact()
+
+    writer = stream.arrivals.writeStream.foreachBatch(on_batch).option("checkpointLocation", _checkpoint_of(store))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
-    if not store.versions():
+    if not store.exists():
         # No batch ran because no file has arrived yet. Readers get empty tables instead of an error.
-        commit(store.spark.createDataFrame([], stream.schema), -1)
+        on_batch(store.spark.createDataFrame([], stream.arrivals.schema), -1)
 
 
 def run_into_store(
-    stream: DataFrame,
+    stream: RowStream,
     store: Store,
     merge: Callable[[DataFrame, Version], None],
-    tables: Sequence[str],
     *,
     first_number: int = 1,
     every: str | None = None,
 ) -> None:
-    """Have ``merge(batch, version)`` write ``tables`` exactly once per micro-batch.
+    """Have ``merge(batch, version)`` write its tables exactly once per micro-batch.
 
     A batch's version is numbered after the batch, from ``first_number``. If Spark delivers a batch
     again after a failure, its version is either committed, and the batch is skipped, or it isn't,
@@ -40,14 +44,10 @@ def run_into_store(
         raise RuntimeError(f"{store.path} holds versions that no stream checkpoint accounts for")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        number = first_number + batch_id
-        versions = store.versions()
-        if versions and versions[-1].number >= number:
-            return
-        with store.publish(full=not versions, number=number) as version:
-            merge(batch, version)
-        if len(versions) + 1 >= COMPACT_AFTER:
-            store.compact(tables)
+        number, is_first = first_number + batch_id, not store.exists()
+        if is_first or store.latest_number() < number:
+            with store.publish(full=is_first, number=number) as version:
+                merge(batch, version)
 
     run_batches(stream, store, commit, every)
 

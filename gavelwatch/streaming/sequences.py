@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gavelwatch.config import CLASSIFIER
 from gavelwatch.models.detector import Detector, load_model
 from gavelwatch.operators.deliveries import merge_earliest, unseen_bids
-from gavelwatch.operators.encoding import encode, fill_missing
+from gavelwatch.operators.encoding import category_bytes, encode, fill_missing
 from gavelwatch.operators.features import add_step_features
 from gavelwatch.operators.scaling import fit_scaler
 from gavelwatch.operators.sequences import SEQUENCE_INPUTS, collect_sequences, kept_bids, sequences_for
-from gavelwatch.operators.skew import lookup, touched_by
+from gavelwatch.operators.skew import key_bucket, touched_by
 from gavelwatch.plans.inputs import LabelledLog
-from gavelwatch.sources.frames import cached
-from gavelwatch.sources.store import Store, Version, output_store
+from gavelwatch.sources.scratch import materialize
+from gavelwatch.sources.store import Layout, Store, Version, output_store
 from gavelwatch.sources.tables import read_tables, stream_table
 from gavelwatch.streaming.runner import run_into_store
 
@@ -29,15 +29,16 @@ def stream_sequences(
     every: str | None = None,
 ) -> DataFrame:
     """Keep every bidder's earliest 500 bids current, with their gaps and repeat flags."""
-    store = output_store(spark, output_dir, "bidder_steps", {"steps": _BY_BIDDER})
+    store = output_store(spark, output_dir, "bidder_steps", {"steps": _per_bidder(spark)})
 
     def merge(batch: DataFrame, version: Version) -> None:
-        kept = None if version.is_full else store.read("steps", touched_by(batch, _BY_BIDDER))
+        kept = None if version.is_full else store.read("steps", touched_by(batch, _BY_BIDDER), like=batch)
         version.write("steps", add_step_features(merge_earliest(kept, batch)))
 
-    bids = stream_table(spark, data_dir, "bids", files_per_batch)
-    narrow = fill_missing(bids.select("bidder_id", "bid_id", "time", "auction", "device"))
-    run_into_store(narrow, store, merge, ["steps"], every=every)
+    def narrow(bids: DataFrame) -> DataFrame:
+        return fill_missing(bids.select("bidder_id", "bid_id", "time", "auction", "device"))
+
+    run_into_store(stream_table(spark, data_dir, "bids", narrow, files_per_batch), store, merge, every=every)
     return store.read("steps").selectExpr(
         "bidder_id", "pos", "bid_id", "time", "time_diff", "same_auction_flag", "same_device_flag"
     )
@@ -52,37 +53,46 @@ def stream_predict_roster(
 ) -> DataFrame:
     """Score the roster from ``bids``, then rescore the bidders whose sequence ``new_bids`` changes.
 
-    Weights, codes and scaler are saved at the first start and stay fixed from then on.
+    Roster, weights, codes and scaler are saved at the first start and stay fixed from then on. A batch
+    reads only what is stored for its own bidders, and never the log.
     """
-    bids, roster = read_tables(spark, data_dir, "bids", "score_roster")
-    bidders = roster.select("bidder_id").distinct()
-    store = output_store(spark, output_dir, "live_predictions", {"kept": _BY_BIDDER, "predictions": _BY_BIDDER})
+    layouts = dict.fromkeys(["kept", "predictions"], _per_bidder(spark))
+    store = output_store(spark, output_dir, "live_predictions", layouts)
     detector = _fixed_detector(spark, data_dir, Store(spark, f"{store.path}/detector"))
+    sizes = category_bytes(detector.dictionary)
 
     def steps_of(kept: DataFrame) -> DataFrame:
-        return encode(add_step_features(kept), detector.dictionary, like=kept)
+        return encode(add_step_features(kept), detector.dictionary, like=kept, sizes=sizes)
 
     def write_scores(sequences: DataFrame, version: Version) -> None:
         version.write("predictions", detector.score(sequences).withColumnRenamed("score", "prediction"))
 
     def merge(batch: DataFrame, version: Version) -> None:
-        # A bid of an earlier batch is either among the kept ones or too late to be kept now.
-        kept = store.read("kept", touched_by(batch, _BY_BIDDER))
-        known = bids.select("bid_id").union(kept.select("bid_id"))
-        with cached(unseen_bids(lookup(batch, bidders, _BY_BIDDER, "left_semi"), known)) as arrivals:
-            changed = version.write("kept", merge_earliest(kept, arrivals))
+        kept, scored = (materialize(store.read(name, touched_by(batch, _BY_BIDDER), like=batch)) for name in layouts)
+        # A bid that was seen before is either among the kept ones or too late to be kept now.
+        arrivals = unseen_bids(batch.transform(touched_by(scored, _BY_BIDDER)), kept)
+        changed = version.write("kept", merge_earliest(kept, arrivals))
         write_scores(collect_sequences(steps_of(changed)), version)
 
-    if not store.versions():
+    def narrow(delivery: DataFrame) -> DataFrame:
+        return fill_missing(delivery.selectExpr(*SEQUENCE_INPUTS))
+
+    if not store.exists():
+        bids, roster = read_tables(spark, data_dir, "bids", "score_roster")
+        bidders = roster.select("bidder_id").distinct()
         with store.publish() as start:
             write_scores(sequences_for(bidders, steps_of(start.write("kept", kept_bids(bids, bidders)))), start)
-    delivery = fill_missing(stream_table(spark, data_dir, "new_bids", files_per_batch).selectExpr(*SEQUENCE_INPUTS))
-    run_into_store(delivery, store, merge, list(store.keys), first_number=2, every=every)
+    deliveries = stream_table(spark, data_dir, "new_bids", narrow, files_per_batch)
+    run_into_store(deliveries, store, merge, first_number=2, every=every)
     return store.read("predictions")
 
 
+def _per_bidder(spark: SparkSession) -> Layout:
+    return Layout(_BY_BIDDER, key_bucket(spark, "bidder_id"))
+
+
 def _fixed_detector(spark: SparkSession, data_dir: str, saved: Store) -> Detector:
-    if saved.versions():
+    if saved.exists():
         return Detector.load(spark, saved.path, CLASSIFIER)
     log = LabelledLog.read(spark, data_dir)
     detector = Detector(*load_model(spark, data_dir, CLASSIFIER), fit_scaler(log.steps()), log.dictionary)

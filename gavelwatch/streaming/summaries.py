@@ -7,13 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.config import BOT
-from gavelwatch.functions.bids import HOUR_MS, UTC_DAY, period_start
+from gavelwatch.functions.bids import DAY_MS, HOUR_MS, UTC_DAY, period_start
 from gavelwatch.functions.sql import exprs
-from gavelwatch.operators.labels import attach_labels, class_subset
-from gavelwatch.operators.skew import touched_by
+from gavelwatch.operators.labels import class_subset, labelled_bidders
+from gavelwatch.operators.skew import key_bucket, lookup, size_in_bytes, touched_by
 from gavelwatch.sources.frames import cached, union_all
-from gavelwatch.sources.store import Store, Version, output_store
-from gavelwatch.sources.tables import read_table, stream_table
+from gavelwatch.sources.scratch import materialize
+from gavelwatch.sources.store import Layout, Store, Version, output_store
+from gavelwatch.sources.tables import RowStream, read_table, stream_table
 from gavelwatch.streaming.runner import run_into_store
 
 __all__ = ["stream_auction_activity", "stream_bidder_profile", "stream_validation_counts"]
@@ -31,9 +32,8 @@ class RunningSummary:
             aggregate merges partial results.
         member: The column whose distinct non-null values are counted.
         member_count: The name of that count.
+        partition: An integer expression of the keys. A batch opens only the partitions of its own rows.
         derived: Expressions for further columns, worked out from the others.
-        rising: An integer column that grows with time. Only the stored members within a batch's
-            range of it are read.
         prepare: Adds columns to each batch before it is aggregated.
     """
 
@@ -41,14 +41,15 @@ class RunningSummary:
     measures: dict[str, tuple[str, str]]
     member: str
     member_count: str
+    partition: str
     derived: Sequence[str] = ()
-    rising: str | None = None
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
-    def maintain(self, stream: DataFrame, output_dir: str | None, name: str, every: str | None) -> DataFrame:
+    def maintain(self, stream: RowStream, output_dir: str | None, name: str, every: str | None) -> DataFrame:
         """Fold the stream into the store ``name`` and return the summary."""
-        store = output_store(stream.sparkSession, output_dir, name, {"summary": self.keys})
-        run_into_store(stream, store, partial(self._merge, store), ["summary", "members"], every=every)
+        layouts = {"summary": Layout(self.keys, self.partition), "members": Layout(partition=self.partition)}
+        store = output_store(stream.arrivals.sparkSession, output_dir, name, layouts)
+        run_into_store(stream, store, partial(self._merge, store), every=every)
         return store.read("summary")
 
     def _merge(self, store: Store, batch: DataFrame, version: Version) -> None:
@@ -60,9 +61,9 @@ class RunningSummary:
             arrived = per_member.where(f"{self.member} IS NOT NULL").select(*grain)
             parts = [per_member]
             if not version.is_full:
-                known = store.read("members", touched_by(arrived, grain)).where(self._covered_range(per_member))
+                known = store.read("members", touched_by(arrived, grain), like=arrived)
                 arrived = arrived.join(known, grain, "left_anti")
-                parts.append(store.read("summary", touched_by(per_member, self.keys)))
+                parts.append(store.read("summary", touched_by(per_member, self.keys), like=per_member))
             parts.append(version.write("members", arrived).selectExpr(*self.keys, f"1L AS {self.member_count}"))
             summary = (
                 union_all(parts)
@@ -71,12 +72,6 @@ class RunningSummary:
             )
             version.write("summary", summary.selectExpr("*", *self.derived))
 
-    def _covered_range(self, rows: DataFrame) -> str:
-        if self.rising is None:
-            return "true"
-        first, last = rows.selectExpr(f"min({self.rising})", f"max({self.rising})").collect()[0]
-        return "false" if first is None else f"{self.rising} BETWEEN {first} AND {last}"
-
 
 def stream_bidder_profile(
     spark: SparkSession,
@@ -91,9 +86,11 @@ def stream_bidder_profile(
         measures={"total_bids": ("sum", "1"), "first_time": ("min", "time"), "last_time": ("max", "time")},
         member="device",
         member_count="unique_devices",
+        partition=key_bucket(spark, "bidder_id"),
         derived=["(last_time - first_time) / total_bids AS mean_time_diff"],
     )
-    bids = stream_table(spark, data_dir, "bids", files_per_batch).select("bidder_id", "device", "time")
+    columns = ("bidder_id", "device", "time")
+    bids = stream_table(spark, data_dir, "bids", lambda rows: rows.select(*columns), files_per_batch)
     return summary.maintain(bids, output_dir, "bidder_profile", every).select(
         "bidder_id", "total_bids", "first_time", "last_time", "mean_time_diff", "unique_devices"
     )
@@ -107,20 +104,22 @@ def stream_auction_activity(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the bids, distinct bidders and known-bot bids of every auction and hour current."""
-    labels = read_table(spark, data_dir, "bidder_labels")
+    bots = materialize(class_subset(labelled_bidders(read_table(spark, data_dir, "bidder_labels")), BOT))
+    bot_bytes = size_in_bytes(bots)
     summary = RunningSummary(
         keys=["auction", "hour_start"],
         measures={"bid_count": ("sum", "1"), "bot_bids": ("sum", "nvl(outcome, 0)")},
         member="bidder_id",
         member_count="bidders",
-        rising="hour_start",
-        prepare=lambda batch: attach_labels(batch, class_subset(labels, BOT)),
-    )
-    bids = (
-        stream_table(spark, data_dir, "bids", files_per_batch)
-        .where("auction IS NOT NULL")
-        .selectExpr("auction", f"{period_start('time', HOUR_MS)} AS hour_start", "bidder_id")
+        partition=f"hour_start DIV {DAY_MS}",
+        prepare=lambda batch: lookup(batch, bots, ["bidder_id"], dimension_bytes=bot_bytes),
     )
+
+    def by_hour(rows: DataFrame) -> DataFrame:
+        hour_start = f"{period_start('time', HOUR_MS)} AS hour_start"
+        return rows.where("auction IS NOT NULL").selectExpr("auction", hour_start, "bidder_id")
+
+    bids = stream_table(spark, data_dir, "bids", by_hour, files_per_batch)
     return summary.maintain(bids, output_dir, "auction_activity", every).select(
         "auction", "hour_start", "bid_count", "bidders", "bot_bids"
     )
@@ -137,7 +136,6 @@ def stream_validation_counts(
 
     Rows with the same ``bid_id`` are copies, so a day's distinct rows are its distinct ids.
     """
-    bids = stream_table(spark, data_dir, "bids", files_per_batch)
     summary = RunningSummary(
         keys=["day"],
         measures={
@@ -147,15 +145,19 @@ def stream_validation_counts(
         },
         member="bid_id",
         member_count="distinct_rows",
+        partition="unix_date(day)",
         derived=["row_count - distinct_rows AS duplicate_rows"],
-        rising="bid_id",
     )
-    checked = bids.selectExpr(
-        f"{UTC_DAY} AS day",
-        "bid_id",
-        "int(country IS NULL) AS missing_country",
-        " + ".join(f"int({name} IS NULL)" for name in bids.columns) + " AS missing_cells",
-    )
-    return summary.maintain(checked, output_dir, "validation_counts", every).select(
+
+    def checked(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
+            f"{UTC_DAY} AS day",
+            "bid_id",
+            "int(country IS NULL) AS missing_country",
+            " + ".join(f"int({name} IS NULL)" for name in rows.columns) + " AS missing_cells",
+        )
+
+    bids = stream_table(spark, data_dir, "bids", checked, files_per_batch)
+    return summary.maintain(bids, output_dir, "validation_counts", every).select(
         "day", "row_count", "duplicate_rows", "missing_country", "missing_cells"
     )

@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from gavelwatch.plans import maintenance, stages
 from gavelwatch.plans.inputs_sql import LABELLED_STEPS, filled, history, padded_steps, scaled, sequences
+from gavelwatch.sources import store
 from gavelwatch.sources.files import SharedPath
 from gavelwatch.sources.store import output_store
-from gavelwatch.streaming import runner
 from gavelwatch.streaming.bursts import stream_bid_bursts
 from gavelwatch.streaming.sequences import stream_predict_roster, stream_sequences
 from gavelwatch.streaming.summaries import stream_auction_activity, stream_bidder_profile, stream_validation_counts
@@ -44,15 +44,15 @@ class Deliveries:
 
 def fail_at_next_commit(monkeypatch, *, after_marker):
     """Stop the next job just before, or just after, it commits a version."""
-    touch = SharedPath.touch
+    write_at_once = SharedPath.write_at_once
 
-    def failing(path):
-        monkeypatch.setattr(SharedPath, "touch", touch)
+    def failing(path, text):
+        monkeypatch.setattr(SharedPath, "write_at_once", write_at_once)
         if after_marker:
-            touch(path)
+            write_at_once(path, text)
         raise ConnectionError("stopped for the test")
 
-    monkeypatch.setattr(SharedPath, "touch", failing)
+    monkeypatch.setattr(SharedPath, "write_at_once", failing)
 
 
 @pytest.mark.parametrize(
@@ -66,7 +66,7 @@ def fail_at_next_commit(monkeypatch, *, after_marker):
     ],
 )
 def test_streams_survive_late_bids_a_failure_and_compaction(spark, odd_dir, tmp_path, monkeypatch, job, after_marker):
-    monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
     feed = Deliveries(tmp_path, "bids")
     feed.deliver(0)
     job(spark, feed.data_dir, feed.output_dir)
