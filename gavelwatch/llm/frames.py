@@ -14,7 +14,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
     return spark.read.parquet(literal(f"{data_dir}/{table}.parquet"))
 
 
-def whole_text(column: str = "text") -> Column:
+def whole_text(column: Column | str = "text") -> Column:
     """The text as every operator reads it: null is empty, and a byte that is not UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce(column, F.lit(""))).alias("text")
 
