@@ -6,9 +6,9 @@ Tokenizer files are looked for in ``tokenizer_dir``, by default ``$TOKENIZER_DIR
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelwatch.llm import byte_bpe, exact_dedup, language_id, near_dedup, packing
+from gavelwatch.llm import byte_bpe, exact_dedup, language_id, licences, lm_scoring, near_dedup, packing
 from gavelwatch.llm.digests import ids_crc32, ids_sha256
-from gavelwatch.llm.frames import read_corpus_table
+from gavelwatch.llm.frames import read_corpus_table, settle
 from gavelwatch.llm.vocabularies import BYTE_BPE, MULTILINGUAL_BYTE_BPE, WORD_BPE, load_vocabulary
 
 # The id that closes every packed document.
@@ -45,6 +45,19 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return packing.pack_pieces(pieces.withColumn("ids_crc32", ids_crc32("ids")).drop("ids"))
 
 
+def score_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's cross-entropy difference. The target is those that ``labels`` calls good and not toxic."""
+    good = read_corpus_table(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
+    targets = settle(good.selectExpr("doc_id", "true AS is_target").distinct())
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text").join(targets, "doc_id", "left")
+    return lm_scoring.cross_entropy_difference(docs, load_vocabulary(BYTE_BPE, tokenizer_dir))
+
+
+def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the standard licences that it declares."""
+    return licences.scan_licences(read_corpus_table(spark, data_dir))
+
+
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For every document, the number and digest of its byte-level BPE ids, and the digest of what they decode to."""
     vocabulary = load_vocabulary(BYTE_BPE, tokenizer_dir)
