@@ -2,7 +2,7 @@
 
 A licence is usually a small part of a document, so passages are compared, not only whole texts. A text
 is lower-cased, cut into sentences at line ends and full stops, and reduced to its words. The passages
-are the whole text, each sentence that is worded like some template, and each run of such sentences.
+are each sentence that is worded like some template, each run of those, and if there is one, the whole text.
 
 Sets of sizes a and b have a Dice coefficient of at most 2 min(a, b) / (a + b). A passage is therefore
 intersected only with the templates whose size allows the threshold; no match is lost by that.
@@ -15,6 +15,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gavelwatch.functions.sql import double
 from gavelwatch.llm.expressions import large_literal, let
 from gavelwatch.llm.frames import whole_text
 from gavelwatch.llm.licence_templates import STANDARD_TEMPLATES, Template
@@ -49,7 +50,6 @@ def scan_licences(
     )
     # The list is parsed as one expression, and the optimizer turns it into a hash set.
     known = ", ".join(f"'{bigram}'" for bigram in sorted({""}.union(*(bigrams for bigrams, _ in prepared))))
-    least_share = threshold / (2 - threshold)
 
     def best_match(bigrams: Column) -> Column:
         def dice(shared: Column, template: Column) -> Column:
@@ -68,19 +68,26 @@ def scan_licences(
         best, names = F.array_max(matches), F.array_sort(F.array_distinct(matches.licence))
         return F.struct(best.licence.alias("licence"), best.dice.alias("dice"), names.alias("licences"))
 
-    text = F.replace(F.lower(whole_text()), *map(F.lit, _SPELLINGS))
-    words = F.transform(F.split(text, _SENTENCE_END), lambda sentence: F.regexp_extract_all(sentence, F.lit(_WORD), 0))
-    hits = f"size(filter(words, (word, place) -> place > 0 AND concat(words[place - 1], ' ', word) IN ({known})))"
-    sentences = F.expr(f"transform(sentences, words -> named_struct('words', words, 'hits', {hits}))")
-    passages = let(sentences, lambda found: _passages(found, least_share))
-    matches = F.filter(
-        F.transform(passages, lambda passage: let(_bigrams(passage), best_match)), lambda best: best.dice >= threshold
-    )
-    return docs.select("doc_id", F.filter(words, lambda found: F.size(found) > 0).alias("sentences")).select(
+    # A passage can only reach the threshold if this share of its bigrams occurs in some template.
+    least_share = double(threshold / (2 - threshold) - 1e-9)
+    hits = f"size(filter(sentence.bigrams, bigram -> bigram IN ({known})))"
+    is_alike = f"{hits} >= greatest({least_share} * size(sentence.bigrams), 1)"
+    places = F.expr(f"array_compact(transform(sentences, (sentence, place) -> if({is_alike}, place, NULL)))")
+    passages = let(places, lambda found: _passages(F.col("sentences"), found))
+    matches = F.filter(F.transform(passages, best_match), lambda best: best.dice >= threshold)
+    return docs.select("doc_id", F.explode(F.array(_sentences(whole_text()))).alias("sentences")).select(
         "doc_id", F.inline(F.array(let(matches, verdict)))
     )
 
 
+def _sentences(text: Column) -> Column:
+    """The ``words`` and the distinct ``bigrams`` of each sentence that has a word."""
+    sentences = F.split(F.replace(F.lower(text), *map(F.lit, _SPELLINGS)), _SENTENCE_END)
+    words = F.transform(sentences, lambda sentence: F.regexp_extract_all(sentence, F.lit(_WORD), 0))
+    worded = F.filter(words, lambda found: F.size(found) > 0)
+    return F.transform(worded, lambda found: F.struct(found.alias("words"), _bigrams(found).alias("bigrams")))
+
+
 def _template_bigrams(text: str) -> list[str]:
     words = re.findall(_TEMPLATE_WORD, text.lower().replace(*_SPELLINGS))
     return sorted({f"{first} {second}" for first, second in pairwise(words)})
@@ -91,27 +98,17 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.transform(following, lambda word, place: F.concat(words[place], F.lit(" "), word)))
 
 
-def _passages(sentences: Column, least_share: float) -> Column:
-    """The words of each passage. ``hits`` is how many of a sentence's bigrams occur in any template.
-
-    A passage can only match if ``least_share`` of its bigrams do, so that is asked of a sentence. The
-    whole text is worth comparing once any sentence has that share.
-    """
-
-    def if_worded_alike(sentence: Column, place: Column) -> Column:
-        return F.when(sentence.hits >= F.greatest(least_share * (F.size(sentence.words) - 1) - 1e-9, F.lit(1)), place)
-
-    def spans(places: Column) -> Column:
-        def is_far(place: Column, index: Column) -> Column:
-            return F.coalesce(F.abs(F.get(places, index) - place) > _MAX_GAP + 1, F.lit(True))
+def _passages(sentences: Column, places: Column) -> Column:
+    """The bigrams of each passage, given the places of the sentences that are worded like a template."""
 
-        def words_between(first: Column, last: Column) -> Column:
-            return F.flatten(F.slice(sentences, first + 1, last - first + 1).words)
+    def is_far(place: Column, index: Column) -> Column:
+        return F.coalesce(F.abs(F.get(places, index) - place) > _MAX_GAP + 1, F.lit(True))
 
-        firsts = F.filter(places, lambda place, index: is_far(place, index - 1))
-        lasts = F.filter(places, lambda place, index: is_far(place, index + 1))
-        single = F.transform(places, lambda place: sentences[place].words)
-        whole = F.array_compact(F.array(F.when(F.size(places) > 0, F.flatten(sentences.words))))
-        return F.concat(single, F.zip_with(firsts, lasts, words_between), whole)
+    def between(first: Column, last: Column) -> Column:
+        return let(F.flatten(F.slice(sentences, first + 1, last - first + 1).words), _bigrams)
 
-    return let(F.array_compact(F.transform(sentences, if_worded_alike)), spans)
+    firsts = F.filter(places, lambda place, index: is_far(place, index - 1))
+    lasts = F.filter(places, lambda place, index: is_far(place, index + 1))
+    single = F.transform(places, lambda place: sentences[place].bigrams)
+    whole = F.transform(F.slice(places, 1, 1), lambda _: between(F.lit(0), F.size(sentences)))
+    return F.concat(single, F.zip_with(firsts, lasts, between), whole)
