@@ -35,6 +35,8 @@ N_STATES = 2 * len(ROLES)
 # The features of a line and the number of values of each.
 FEATURES = {"marker": 4 * (len(ROLES) + 4), "length": 12, "ending": 4}
 
+_OVERALL_SHARE = 0.01
+
 # The canonical form of a turn (ChatML).
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -73,8 +75,8 @@ class TranscriptModel:
 def fit_transcript_model(annotated: DataFrame) -> TranscriptModel:
     """Count over all rows of ``turns ARRAY<STRUCT<role, raw>>``: transcripts cut into turns, markers and all.
 
-    Turns without a known role are left out, and a null ``raw`` is an empty line. Every count starts at
-    one, so the model is defined, if not useful, without any rows.
+    Turns without a known role are left out, and a null ``raw`` is an empty line. Smoothing keeps the
+    model defined, if not useful, without any rows.
     """
 
     def states_of(turn: Column) -> Column:
@@ -95,14 +97,14 @@ def fit_transcript_model(annotated: DataFrame) -> TranscriptModel:
 
     previous, state = np.indices((N_STATES + 1, N_STATES))
     transitions = ((state % 2 == 0) | (state // 2 == previous // 2)).astype(float)
-    emissions = [np.ones((values, N_STATES)) for values in FEATURES.values()]
+    emissions = [np.zeros((values, N_STATES)) for values in FEATURES.values()]
     for previous, state, codes, count in combinations:
         transitions[previous, state] += count
         for table, code in zip(emissions, codes, strict=True):
             table[code, state] += count
     with np.errstate(divide="ignore"):
         log_transitions = np.log(transitions / transitions.sum(axis=1, keepdims=True))
-    return TranscriptModel(log_transitions, tuple(np.log(table / table.sum(axis=0)) for table in emissions))
+    return TranscriptModel(log_transitions, tuple(np.log(_smoothed(table)) for table in emissions))
 
 
 def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
@@ -141,6 +143,13 @@ def render_turns(turns: Column) -> Column:
     return F.array_join(F.transform(turns, render), "")
 
 
+def _smoothed(counts: np.ndarray) -> np.ndarray:
+    """Each state's distribution, mixed with that of all lines. A value never seen then speaks for no state."""
+    overall = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + len(counts))
+    own = np.where(counts.any(axis=0), counts / np.maximum(counts.sum(axis=0), 1), overall)
+    return (1 - _OVERALL_SHARE) * own + _OVERALL_SHARE * overall
+
+
 def _lines(text: Column) -> Column:
     return F.split(whole_text(text), r"\r?\n")
 
