@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from gavelwatch.plans.inputs_sql import SCALED_STEPS, sequences
-from gavelwatch.sources.schemas import COLUMNS
 
 # Settings that make small tables take the paths meant for huge ones: salted joins and sliced groups.
 AS_IF_HUGE = {
@@ -38,11 +37,9 @@ def settings(spark, values):
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over the tables of a data folder, as an Arrow table."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for table in COLUMNS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(statement))
 
 
