@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gavelwatch.config import SEED
+from gavelwatch.config import MAX_LEN, SEED
 from gavelwatch.functions.arrow import StepBatch
 
 # Where the stretches of positions start that an outline is taken over.
@@ -21,6 +21,7 @@ _LENGTH_WEIGHT = 32
 _CURVE_BITS = 9
 
 _CHUNK = 64
+_SCREEN_CHUNK = 256
 
 
 def curve_keys(batch: StepBatch, weights: np.ndarray, curves: int) -> np.ndarray:
@@ -38,12 +39,48 @@ def curve_keys(batch: StepBatch, weights: np.ndarray, curves: int) -> np.ndarray
 
 
 def outlines(batch: StepBatch, weights: np.ndarray) -> np.ndarray:
-    """Each feature's norm over each stretch. Two outlines are never further apart than their sequences."""
+    """Each feature's level and spread over each stretch. Two outlines are never further apart than their sequences.
+
+    The level is the projection on the constant sequence, and the spread the norm of what that leaves.
+    """
     rows = np.repeat(np.arange(len(batch)), batch.lengths)
     stretches = np.searchsorted(_STRETCH_STARTS, np.arange(len(rows)) - batch.offsets[rows], side="right") - 1
-    squares = np.zeros((len(batch), len(_STRETCH_STARTS), len(weights)))
-    np.add.at(squares, (rows, stretches), np.square(batch.steps * weights))
-    return np.sqrt(squares).reshape(len(batch), -1)
+    widths, cells = np.diff(_STRETCH_STARTS, append=MAX_LEN)[:, None], batch.steps * weights
+    means = np.zeros((len(batch), len(widths), len(weights)))
+    np.add.at(means, (rows, stretches), cells / widths[stretches])
+    padded = widths - np.clip(batch.lengths[:, None, None] - _STRETCH_STARTS[:, None], 0, widths)
+    squares = padded * np.square(means)
+    np.add.at(squares, (rows, stretches), np.square(cells - means[rows, stretches]))
+    return np.hstack([means * np.sqrt(widths), np.sqrt(squares)]).reshape(len(batch), -1)
+
+
+def sketches(batch: StepBatch, weights: np.ndarray) -> pa.Array:
+    """Each sequence at one byte per cell, after each feature's lowest value and grain and the distance to the truth."""
+    sketched = []
+    for row in range(len(batch)):
+        cells = batch[row] * weights
+        low, grain = cells.min(axis=0), np.ptp(cells, axis=0) / 255
+        codes = np.rint((cells - low) / np.where(grain > 0, grain, 1)).astype(np.uint8)
+        header = np.concatenate([low, grain, [np.linalg.norm(cells - low - codes * grain)]])
+        sketched.append(header.tobytes() + codes.tobytes())
+    return pa.array(sketched, pa.binary())
+
+
+def within_reach(queries: pa.Table, candidates: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which queries and which candidates are in a pair that their sketches cannot put beyond the query's ``radius``."""
+    (own, own_errors), (others, other_errors) = (_unsketched(side["sketch"], width) for side in (queries, candidates))
+    shared = min(own.shape[1], others.shape[1])
+    # Shrinking the norms by this much outweighs all rounding in single precision.
+    slack = 1 - 2 * (max(own.shape[1], others.shape[1]) + 8) * np.finfo(np.float32).eps
+    own_norms, other_norms = slack * np.vecdot(own, own), slack * np.vecdot(others, others)
+    reach = queries["radius"].to_numpy() + own_errors
+    asks, is_asked = np.zeros(len(own), bool), np.zeros(len(others), bool)
+    for part in (slice(start, start + _SCREEN_CHUNK) for start in range(0, len(own), _SCREEN_CHUNK)):
+        bounds = own_norms[part, None] + other_norms - 2 * own[part, :shared] @ others[:, :shared].T
+        is_near = bounds <= np.square(reach[part, None] + other_errors)
+        asks[part] = is_near.any(axis=1)
+        is_asked |= is_near.any(axis=0)
+    return asks, is_asked
 
 
 def boxes_within(points: np.ndarray, radii: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> pa.Array:
@@ -92,6 +129,18 @@ def closest(queries: pa.Table, candidates: pa.Table, weights: np.ndarray, k: int
     return _pair_table(queries, candidates, found)
 
 
+def _unsketched(column: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The flat cells that sketches stand for, and how far each row may be from its sequence."""
+    header_bytes = 8 * (2 * width + 1)
+    cells = np.zeros((len(column), pc.max(pc.binary_length(column)).as_py() - header_bytes), np.float32)
+    errors = np.empty(len(column))
+    for row, sketch in enumerate(column.to_pylist()):
+        header, codes = np.frombuffer(sketch[:header_bytes]), np.frombuffer(sketch, np.uint8, offset=header_bytes)
+        cells[row, : len(codes)] = (header[:width] + codes.reshape(-1, width) * header[width:-1]).ravel()
+        errors[row] = header[-1]
+    return cells, errors
+
+
 def _without_surplus_copies(candidates: pa.Table, width: int, k: int) -> pa.Table:
     """Of equal sequences in id order, only the first ``k + 1`` can be among anyone's nearest."""
     batch = StepBatch.from_arrow(candidates["steps"], width)

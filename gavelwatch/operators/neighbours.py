@@ -6,9 +6,11 @@ candidates, so its work is bounded and no region of the space can be hot.
 
 * The approximate search looks only within a sequence's own block, along several shifted curves. Its
   cost is n log n.
-* The exact search takes the own block's result as a radius and then visits every block whose
-  bounding box comes within it. That is quadratic where boxes rule little out, as any exact search
-  in thousands of dimensions is.
+* The exact search takes that result as each sequence's radius and rules out the rest by two lower
+  bounds. A block is visited only if its bounding box comes within the radius, and only by a sketch of
+  one byte per cell. Whole sequences move just for the few pairs that their sketches leave in doubt.
+  The work on sketches is quadratic where boxes rule little out, as in any exact search in thousands
+  of dimensions.
 """
 
 import math
@@ -17,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from gavelwatch.functions import distances
@@ -31,17 +33,21 @@ from gavelwatch.sources.scratch import materialize
 NEIGHBOURS = 5
 
 # Blocks grow with the square root of the input, within these bounds. The exact search takes larger
-# ones, as it ships a sequence once for every block that it visits.
+# ones, as it ships a sketch once for every block that it visits.
 BLOCK_ROWS = (64, 2048)
 EXACT_BLOCK_ROWS = (512, 4096)
 
-MAX_CURVES = 24
+# The exact search finds its radii along this many curves. More would hardly tighten them.
+RADIUS_CURVES = 3
 
 # Consecutive blocks form a zone with one bounding box, so that no more than this many go to the tasks.
 MAX_ZONES = 1024
 
 _PAIRS = "bidder_id STRING, neighbour_id STRING, distance DOUBLE"
 
+# A sequence's part in the visit of one block to another. A candidate has no radius.
+_VISIT = ["block", "visited", "bidder_id", "radius"]
+
 
 def nearest_neighbours(
     sequences: DataFrame,
@@ -65,14 +71,30 @@ def nearest_neighbours(
     if search.blocks == 1:
         pairs = search.within_blocks(points.selectExpr("*", "0 AS curve", "0 AS block"), curves=1)
     else:
-        pairs = search.exact(points) if exact else search.approximate(points)
+        pairs = _each_once(search.exact(points) if exact else search.approximate(points))
+    return _nearest(pairs, k)
+
+
+def _per_visit(queries: DataFrame, candidates: DataFrame) -> PandasCogroupedOps:
+    left, right = (
+        side.toDF(*side.columns).repartition(task_count(side.sparkSession), "block", "visited")
+        for side in (queries, candidates)
+    )
+    return left.groupBy("block", "visited").cogroup(right.groupBy("block", "visited"))
+
+
+def _each_once(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("bidder_id", "neighbour_id").agg(*exprs("min(distance) AS distance"))
+
+
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY bidder_id ORDER BY distance, neighbour_id) AS rank"
     return pairs.selectExpr("bidder_id", rank, "neighbour_id", "distance").where(f"rank <= {k}")
 
 
 @dataclass(frozen=True)
 class _Search:
-    """Finds candidate pairs among ``count`` points, each pair once."""
+    """Finds candidate pairs among ``count`` points. Its fields go to the tasks, never the search itself."""
 
     weights: np.ndarray
     k: int
@@ -81,19 +103,25 @@ class _Search:
 
     def approximate(self, points: DataFrame) -> DataFrame:
         """The best of each point's own blocks. More blocks need more curves for the same recall."""
-        curves = min(math.ceil(1.5 * math.log2(self.blocks)), MAX_CURVES)
-        pairs = self.within_blocks(self._with_blocks(points, curves), curves)
-        return pairs.groupBy("bidder_id", "neighbour_id").agg(*exprs("min(distance) AS distance"))
+        curves = math.ceil(1.5 * math.log2(self.blocks))
+        return self.within_blocks(self._with_blocks(points, curves), curves)
 
     def exact(self, points: DataFrame) -> DataFrame:
         """Pairs that include each point's true nearest."""
+        weights = self.weights
 
         @F.arrow_udf("ARRAY<DOUBLE>")
         def outline(steps: pa.Array) -> pa.Array:
-            return to_list_array(distances.outlines(StepBatch.from_arrow(steps, len(self.weights)), self.weights))
+            return to_list_array(distances.outlines(StepBatch.from_arrow(steps, len(weights)), weights))
+
+        @F.arrow_udf("BINARY")
+        def sketch(steps: pa.Array) -> pa.Array:
+            return distances.sketches(StepBatch.from_arrow(steps, len(weights)), weights)
 
-        points = materialize(self._with_blocks(points, curves=1).withColumn("outline", outline("steps")))
-        at_home = materialize(self.within_blocks(points, curves=1))
+        on_curves = self._with_blocks(points, RADIUS_CURVES)
+        at_home = materialize(_nearest(_each_once(self.within_blocks(on_curves, RADIUS_CURVES)), self.k).drop("rank"))
+        bounds = {"outline": outline("steps"), "sketch": sketch("steps")}
+        points = materialize(on_curves.where("curve = 0").withColumns(bounds))
         radii = at_home.groupBy("bidder_id").agg(*exprs(f"if(count(*) = {self.k}, max(distance), NULL) AS radius"))
         searching = points.join(radii, "bidder_id", "left").fillna(math.inf, "radius")
         found = [at_home.join(radii.where("radius = 0"), "bidder_id", "left_anti")]
@@ -104,9 +132,10 @@ class _Search:
 
     def within_blocks(self, points: DataFrame, curves: int) -> DataFrame:
         """Each point's nearest within its ``block`` on each ``curve``."""
+        weights, k = self.weights, self.k
 
         def search(block: pa.Table) -> pa.Table:
-            return distances.closest(block, block, self.weights, self.k)
+            return distances.closest(block, block, weights, k)
 
         return (
             points.selectExpr("curve", "block", "bidder_id", "steps", "double('inf') AS radius")
@@ -117,11 +146,12 @@ class _Search:
 
     def _with_blocks(self, points: DataFrame, curves: int) -> DataFrame:
         """Each point once per ``curve``, with its ``block`` on that curve."""
+        weights = self.weights
 
         @F.arrow_udf("ARRAY<BIGINT>")
         def keys(steps: pa.Array) -> pa.Array:
-            batch = StepBatch.from_arrow(steps, len(self.weights))
-            return to_list_array(distances.curve_keys(batch, self.weights, curves))
+            batch = StepBatch.from_arrow(steps, len(weights))
+            return to_list_array(distances.curve_keys(batch, weights, curves))
 
         keyed = materialize(points.withColumn("keys", keys("steps")))
         on_curves = keyed.selectExpr("bidder_id", "posexplode(keys) AS (curve, key)")
@@ -131,6 +161,7 @@ class _Search:
 
     def _in_other_blocks(self, searching: DataFrame, points: DataFrame) -> DataFrame:
         """The nearest within each point's ``radius`` in every other block that may hold one."""
+        weights, k = self.weights, self.k
         zone_blocks = math.ceil(self.blocks / MAX_ZONES)
         lows, highs = self._zone_boxes(points, zone_blocks)
 
@@ -146,18 +177,21 @@ class _Search:
                 .where("visited != block")
             )
 
+        def screen(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+            sides = zip((queries, candidates), distances.within_reach(queries, candidates, len(weights)))
+            return pa.concat_tables(side.select(_VISIT).filter(is_near) for side, is_near in sides)
+
         def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            return distances.closest(queries, candidates, self.weights, self.k)
+            return distances.closest(queries, candidates, weights, k)
 
         zones = zones_in_reach("outline", "radius").alias("zones")
-        visitors = materialize(searching.select("bidder_id", "block", "steps", "radius", zones))
+        visitors = materialize(searching.select("bidder_id", "block", "sketch", "radius", zones))
         visits = per_visited_block(visitors.select("block", "zones")).distinct()
-        hosts = points.selectExpr("block AS visited", "bidder_id", "steps").join(visits, "visited")
-        queries, candidates = (
-            side.repartition(task_count(points.sparkSession), "block", "visited").groupBy("block", "visited")
-            for side in (per_visited_block(visitors), hosts.toDF(*hosts.columns))
-        )
-        return queries.cogroup(candidates).applyInArrow(search, _PAIRS)
+        hosts = points.selectExpr("block AS visited", "bidder_id", "sketch", "double(NULL) AS radius")
+        queries, candidates = per_visited_block(visitors), hosts.join(visits, "visited")
+        in_doubt = materialize(_per_visit(queries, candidates).applyInArrow(screen, queries.select(_VISIT).schema))
+        whole = in_doubt.join(points.select("bidder_id", "steps"), "bidder_id")
+        return _per_visit(whole.where("radius IS NOT NULL"), whole.where("radius IS NULL")).applyInArrow(search, _PAIRS)
 
     def _zone_boxes(self, points: DataFrame, zone_blocks: int) -> list[np.ndarray]:
         """The least and the greatest outline values of each zone, one row per zone."""

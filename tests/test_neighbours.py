@@ -5,6 +5,8 @@ import pyarrow as pa
 import pytest
 
 from gavelwatch.config import FEATURES
+from gavelwatch.functions import distances
+from gavelwatch.functions.arrow import StepBatch
 from gavelwatch.operators import neighbours
 from gavelwatch.operators.scaling import Scaler
 from gavelwatch.operators.smote import synthesize_bots
@@ -48,6 +50,20 @@ def test_exact_search_equals_brute_force(crowd, monkeypatch, block_rows, max_zon
     assert "Cartesian" not in plan_of(found) and "NestedLoop" not in plan_of(found)
 
 
+def test_both_lower_bounds_hold_and_sketches_leave_little_doubt(crowd):
+    frame, ids, points = crowd
+    table = frame.toArrow()
+    points, weights = points[[ids.index(name) for name in table["bidder_id"].to_pylist()]], 1 / np.array(SCALE)
+    batch = StepBatch.from_arrow(table["steps"], 8)
+    outlines, sketches = distances.outlines(batch, weights), pa.table({"sketch": distances.sketches(batch, weights)})
+    for row, point in enumerate(points):
+        true = np.sqrt(np.square(points - point).sum(axis=(1, 2)))
+        radius = np.sort(true)[5]
+        _, in_doubt = distances.within_reach(sketches[row : row + 1].append_column("radius", [[radius]]), sketches, 8)
+        assert (np.linalg.norm(outlines - outlines[row], axis=1) <= true + 1e-9).all()
+        assert in_doubt[true <= radius].all() and not in_doubt[true > 1.02 * radius + 1].any()
+
+
 def test_approximate_search_finds_most_neighbours_with_true_distances(spark, sample_data):
     data_dir = str(sample_data / "sf0.1")
     exact = preparation.bot_neighbours(spark, data_dir).toPandas()
