@@ -15,6 +15,7 @@ from gavelwatch.operators.encoding import category_values
 from gavelwatch.operators.features import history_features
 from gavelwatch.operators.labels import attach_labels, keep_labelled, labelled_bidders, with_outcome
 from gavelwatch.operators.quantiles import quantile, rank_values
+from gavelwatch.operators.skew import Like
 from gavelwatch.sources.frames import small_frame
 
 CANDIDATE_LENGTHS = (50, 100, 250, 500, 1000)
@@ -71,13 +72,13 @@ def count_values(bids: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def summarise_histories(bids: DataFrame, labels: DataFrame) -> DataFrame:
+def summarise_histories(bids: DataFrame, labels: DataFrame, like: Like | None = None) -> DataFrame:
     """Per scope: bidders, bids, their gaps (0 for a first bid) and how often they repeat the bid before.
 
     Spark prunes the work for whichever columns a caller leaves out.
     """
     per_bidder = (
-        history_features(bids)
+        history_features(bids, like=like)
         .groupBy("bidder_id")
         .agg(
             *exprs(

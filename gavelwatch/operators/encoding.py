@@ -14,7 +14,7 @@ from gavelwatch.functions.bids import filled
 from gavelwatch.functions.sql import exprs, unpivot
 from gavelwatch.operators.labels import attach_labels, labelled_bidders
 from gavelwatch.operators.ordering import number_rows, running_totals
-from gavelwatch.operators.skew import TABLE_BYTES, lookup
+from gavelwatch.operators.skew import TABLE_BYTES, Like, SharedSample, lookup
 from gavelwatch.sources.scratch import materialize
 
 
@@ -51,7 +51,7 @@ def category_bytes(dictionary: DataFrame) -> dict[str, int]:
 
 
 def encode(
-    bids: DataFrame, dictionary: DataFrame, *, like: DataFrame | None = None, sizes: dict[str, int] | None = None
+    bids: DataFrame, dictionary: DataFrame, *, like: Like | None = None, sizes: dict[str, int] | None = None
 ) -> DataFrame:
     """Replace the category texts by their codes, with UNSEEN_CODE for values that have none.
 
@@ -61,7 +61,7 @@ def encode(
     """
     sizes = category_bytes(dictionary) if sizes is None else sizes
     coded = fill_missing(bids)
-    source = coded if like is None else fill_missing(like)
+    source = SharedSample.of(coded.select(*CATEGORIES)) if like is None else like.transform(fill_missing)
     # Small categories go first, so a shuffle for a large one carries their codes instead of texts.
     for name in sorted(CATEGORIES, key=lambda category: sizes.get(category, 0)):
         codes = dictionary.where(f"column_name = '{name}'").selectExpr(

@@ -1,12 +1,14 @@
 """Per-bid features: the place in the bidder's history, the gap, and what the bid repeats."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from gavelwatch.config import BID_ORDER, MAX_LEN
 from gavelwatch.functions.sql import listed
 from gavelwatch.operators.encoding import fill_missing
 from gavelwatch.operators.ordering import with_previous
-from gavelwatch.operators.skew import with_few_partials
+from gavelwatch.operators.skew import Like, with_few_partials
 
 _HISTORY = f"PARTITION BY bidder_id ORDER BY {listed(BID_ORDER)}"
 _COMPARED = ("time", "auction", "device")
@@ -17,14 +19,16 @@ _FROM_PREVIOUS = (
 )
 
 
-def history_features(bids: DataFrame, *, numbered: bool = False, like: DataFrame | None = None) -> DataFrame:
+def history_features(
+    bids: DataFrame, *, numbered: bool = False, carried: Sequence[str] = (), like: Like | None = None
+) -> DataFrame:
     """``time_diff``, both repeat flags and ``is_first`` for every bid, however long a history is.
 
     ``numbered`` adds ``pos``. ``like`` may name the log from which ``bids`` selects some bidders.
-    The result is partitioned by ``bidder_id`` and ``slice``.
+    The result is partitioned by ``bidder_id`` and ``slice``, and keeps the ``carried`` columns.
     """
-    narrow = fill_missing(bids.selectExpr("bidder_id", "bid_id", *_COMPARED))
-    whole = None if like is None else fill_missing(like)
+    narrow = fill_missing(bids.selectExpr("bidder_id", "bid_id", *_COMPARED, *carried))
+    whole = None if like is None else like.transform(fill_missing)
     ordered = with_previous(narrow, ["bidder_id"], BID_ORDER, _COMPARED, numbered=numbered, like=whole)
     return ordered.selectExpr("*", *_FROM_PREVIOUS, "previous_time IS NULL AS is_first")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from gavelwatch.functions.sql import exprs
-from gavelwatch.operators.skew import lookup, size_in_bytes
+from gavelwatch.operators.skew import Like, lookup, size_in_bytes
 
 
 def labelled_bidders(labels: DataFrame) -> DataFrame:
@@ -25,17 +25,15 @@ def with_outcome(per_bidder: DataFrame, labels: DataFrame) -> DataFrame:
     return per_bidder.join(labelled_bidders(labels), "bidder_id", "left")
 
 
-def attach_labels(
-    rows: DataFrame, labels: DataFrame, how: str = "left", *, like: DataFrame | None = None
-) -> DataFrame:
+def attach_labels(rows: DataFrame, labels: DataFrame, how: str = "left", *, like: Like | None = None) -> DataFrame:
     """Add ``outcome`` to a table in which one bidder may have any number of rows."""
     size = size_in_bytes(labels.selectExpr("bidder_id", "outcome"))
     return lookup(rows, labelled_bidders(labels), ["bidder_id"], how, dimension_bytes=size, like=like)
 
 
-def keep_labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+def keep_labelled(rows: DataFrame, labels: DataFrame, like: Like | None = None) -> DataFrame:
     """The rows of labelled bidders."""
-    return attach_labels(rows, labels, "left_semi")
+    return attach_labels(rows, labels, "left_semi", like=like)
 
 
 def class_subset(rows: DataFrame, outcome: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelwatch.functions.sql import exprs, listed
-from gavelwatch.operators.skew import SAMPLES_PER_SHARE, repeat_rows, sample_shares
+from gavelwatch.operators.skew import SAMPLES_PER_SHARE, Like, repeat_rows, sample_shares
 
 # Slices are a quarter of a task's share, so that two of them meeting in one task does no harm.
 _SAMPLES_PER_SLICE = SAMPLES_PER_SHARE // 4
@@ -55,7 +55,7 @@ def with_previous(
     columns: Sequence[str],
     *,
     numbered: bool = False,
-    like: DataFrame | None = None,
+    like: Like | None = None,
 ) -> DataFrame:
     """Add ``previous_COLUMN`` from the row before, null at a group's first row.
 
@@ -81,9 +81,9 @@ def with_previous(
     )
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lagged: Sequence[str] = ()) -> _Cuts | None:
+def _find_cuts(rows: Like, keys: Sequence[str], order: Sequence[str], lagged: Sequence[str] = ()) -> _Cuts | None:
     cut = listed([f"struct({listed(order)}) AS _point", *lagged])
-    sample = sample_shares(rows.selectExpr(*keys, f"struct({cut}) AS _cut"))
+    sample = sample_shares(rows.transform(lambda table: table.selectExpr(*keys, f"struct({cut}) AS _cut")))
     if sample is None:
         return None
     window = f"PARTITION BY {listed(keys)} ORDER BY _cut"

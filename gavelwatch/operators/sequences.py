@@ -20,7 +20,7 @@ from gavelwatch.functions.sql import array, exprs
 from gavelwatch.functions.steps import NO_STEPS, padded, step_columns, step_vector, unflattened
 from gavelwatch.operators.encoding import encode, fill_missing
 from gavelwatch.operators.features import add_step_features, keep_earliest
-from gavelwatch.operators.skew import fits_broadcast, salted_join, size_in_bytes
+from gavelwatch.operators.skew import Like, SharedSample, fits_broadcast, salted_join, size_in_bytes
 
 # The columns of a bid that a sequence is made from.
 SEQUENCE_INPUTS = ("bidder_id", "bid_id", "time", *CATEGORIES)
@@ -40,11 +40,21 @@ def kept_bids(bids: DataFrame, bidders: DataFrame, max_len: int = MAX_LEN) -> Da
     return keep_earliest(narrow, max_len).join(bidders, "bidder_id")
 
 
+def coded_steps(kept: DataFrame, dictionary: DataFrame, like: Like | None = None) -> DataFrame:
+    """The steps of ``kept_bids``. Flags compare texts, so two unseen values are no repeat."""
+    return encode(add_step_features(kept), dictionary, like=like)
+
+
+def sample_log(bids: DataFrame) -> SharedSample:
+    """The one sample of the log from which all steps of a job learn its hot keys."""
+    return SharedSample.of(bids.select(*SEQUENCE_INPUTS))
+
+
 def build_steps(
-    bids: DataFrame, bidders: DataFrame, dictionary: DataFrame, max_len: int = MAX_LEN
+    bids: DataFrame, bidders: DataFrame, dictionary: DataFrame, max_len: int = MAX_LEN, like: Like | None = None
 ) -> DataFrame:
-    """The steps of ``bidders``. Flags compare texts, so two unseen values are no repeat."""
-    return encode(add_step_features(kept_bids(bids, bidders, max_len)), dictionary, like=bids)
+    """The steps of ``bidders``."""
+    return coded_steps(kept_bids(bids, bidders, max_len), dictionary, like or sample_log(bids))
 
 
 def collect_sequences(steps: DataFrame, keys: Sequence[str] = ("bidder_id",)) -> DataFrame:

@@ -4,13 +4,17 @@ Samples taken here only decide how rows are spread over tasks. They never change
 """
 
 import math
+import threading
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelwatch.config import BROADCAST_BYTES, MIN_TASK_ROWS, SEED
 from gavelwatch.functions.sql import exprs, listed
+from gavelwatch.sources.scratch import materialize
 
 # A sample holds this many rows for each task's fair share of the input, and at most MAX_SHARES
 # shares. Whatever is derived from one is therefore bounded, however large the input is.
@@ -57,11 +61,43 @@ def repeat_rows(rows: DataFrame, count: str, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def sample_shares(rows: DataFrame) -> DataFrame | None:
+@dataclass(frozen=True)
+class SharedSample:
+    """Stands in for a table as the ``like`` of several steps, so that they count and sample it only once."""
+
+    take: Callable[[], DataFrame | None]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "SharedSample":
+        """Nothing is read until a step needs the sample."""
+        lock = threading.Lock()
+
+        @cache
+        def stored() -> DataFrame | None:
+            sample = sample_shares(rows)
+            return None if sample is None else materialize(sample)
+
+        def take() -> DataFrame | None:
+            with lock:
+                return stored()
+
+        return cls(take)
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "SharedSample":
+        """The stand-in for the table after a row-by-row step."""
+        return SharedSample(lambda: None if (sample := self.take()) is None else step(sample))
+
+
+Like = DataFrame | SharedSample
+
+
+def sample_shares(rows: Like) -> DataFrame | None:
     """A sample in which a group with over SAMPLES_PER_SHARE rows is too large for one task.
 
     None if the whole input is too small for that to happen.
     """
+    if isinstance(rows, SharedSample):
+        return rows.take()
     spark = rows.sparkSession
     total = rows.count()
     shares = min(task_count(spark), MAX_SHARES)
@@ -89,7 +125,7 @@ def lookup(
     how: str = "left",
     *,
     dimension_bytes: int | None = None,
-    like: DataFrame | None = None,
+    like: Like | None = None,
 ) -> DataFrame:
     """Join each fact to its row of ``dimension``, as an inner, left, semi or anti join.
 
@@ -103,7 +139,7 @@ def lookup(
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", *, like: DataFrame | None = None
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", *, like: Like | None = None
 ) -> DataFrame:
     """A many-to-one join in which just the keys that would overload a task are salted.
 
@@ -129,9 +165,9 @@ def _key_hash(on: Sequence[str]) -> str:
     return f"xxhash64({listed(on)}) AS _key"
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
+def _hot_keys(rows: Like, on: Sequence[str]) -> DataFrame | None:
     """The keys that exceed a task's share, of which there are at most about MAX_SHARES."""
-    sample = sample_shares(rows.selectExpr(_key_hash(on)))
+    sample = sample_shares(rows.transform(lambda table: table.selectExpr(_key_hash(on))))
     if sample is None:
         return None
     hot = (

@@ -4,10 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavelwatch.operators.encoding import fit_both_dictionaries, fit_dictionary
+from gavelwatch.operators.encoding import fit_dictionary
 from gavelwatch.operators.labels import keep_labelled, labelled_bidders
 from gavelwatch.operators.scaling import Scaler, fit_scaler
-from gavelwatch.operators.sequences import build_steps, collect_sequences, unfold_steps
+from gavelwatch.operators.sequences import build_steps, collect_sequences, sample_log, unfold_steps
+from gavelwatch.operators.skew import SharedSample
 from gavelwatch.sources.scratch import materialize
 from gavelwatch.sources.store import Version
 from gavelwatch.sources.tables import read_tables
@@ -15,29 +16,28 @@ from gavelwatch.sources.tables import read_tables
 
 @dataclass(frozen=True)
 class LabelledLog:
-    """The bid log, the labels, and the stored dictionary of the labelled bidders' bids."""
+    """The bid log with its sample, the labels, and the stored dictionary of the labelled bidders' bids."""
 
     bids: DataFrame
+    sample: SharedSample
     labels: DataFrame
     dictionary: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, output: Version | None = None) -> "LabelledLog":
-        """Read both tables and fit the dictionary, which is written to ``output`` if there is one."""
-        bids, labels = read_tables(spark, data_dir, "bids", "bidder_labels")
-        dictionary = fit_dictionary(keep_labelled(bids, labels))
-        return cls(bids, labels, output.write("dictionary", dictionary) if output else materialize(dictionary))
+        """From the tables of a data folder."""
+        return cls.of(*read_tables(spark, data_dir, "bids", "bidder_labels"), output)
 
     @classmethod
-    def read_for_scoring(cls, spark: SparkSession, data_dir: str) -> tuple["LabelledLog", DataFrame]:
-        """As ``read``, together with the dictionary of all bids."""
-        bids, labels = read_tables(spark, data_dir, "bids", "bidder_labels")
-        training_codes, scoring_codes = fit_both_dictionaries(bids, labels)
-        return cls(bids, labels, training_codes), scoring_codes
+    def of(cls, bids: DataFrame, labels: DataFrame, output: Version | None = None) -> "LabelledLog":
+        """Fit the dictionary, which is written to ``output`` if there is one."""
+        sample = sample_log(bids)
+        codes = fit_dictionary(keep_labelled(bids, labels, sample))
+        return cls(bids, sample, labels, output.write("dictionary", codes) if output else materialize(codes))
 
     def steps(self) -> DataFrame:
         """The steps of all labelled bidders, with their ``outcome``."""
-        return build_steps(self.bids, labelled_bidders(self.labels), self.dictionary)
+        return build_steps(self.bids, labelled_bidders(self.labels), self.dictionary, like=self.sample)
 
     def sequences(self) -> DataFrame:
         """The sequences of all labelled bidders who have bids."""

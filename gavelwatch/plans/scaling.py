@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from gavelwatch.config import CLASSIFIER, FEATURES, MAX_LEN
 from gavelwatch.models.attention import AttentionNetwork
 from gavelwatch.operators import scaling
+from gavelwatch.operators.encoding import fit_both_dictionaries
 from gavelwatch.operators.sequences import (
     build_roster_sequences,
     build_steps,
     flatten_sequences,
     pad_sequences,
+    sample_log,
     unfold_steps,
 )
 from gavelwatch.operators.skew import task_count
@@ -17,7 +19,7 @@ from gavelwatch.plans.inputs import LabelledLog, sequences_and_scaler
 from gavelwatch.sources.checkpoints import load_tensors
 from gavelwatch.sources.scratch import materialize
 from gavelwatch.sources.store import output_store
-from gavelwatch.sources.tables import read_table
+from gavelwatch.sources.tables import read_table, read_tables
 
 __all__ = [
     "flat_scaled_roster",
@@ -64,10 +66,11 @@ def mean_pooled_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaling_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and deviation of scaled cells: 0 and 1 for labelled data, and the roster's drift from that."""
-    log, scoring_codes = LabelledLog.read_for_scoring(spark, data_dir)
+    bids, labels, roster = read_tables(spark, data_dir, "bids", "bidder_labels", "score_roster")
+    training_codes, scoring_codes = fit_both_dictionaries(bids, labels)
+    log = LabelledLog(bids, sample_log(bids), labels, training_codes)
     steps, scaler = _steps_and_scaler(log)
-    roster = read_table(spark, data_dir, "score_roster")
-    roster_steps = build_steps(log.bids, roster.groupBy("bidder_id").count(), scoring_codes)
+    roster_steps = build_steps(bids, roster.groupBy("bidder_id").count(), scoring_codes, like=log.sample)
 
     def check(source: str, real_steps: DataFrame, sequence_count: int, weight: str) -> DataFrame:
         scaled = scaling.scale_steps(real_steps, scaler)

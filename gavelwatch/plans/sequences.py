@@ -126,7 +126,7 @@ def _build_report(log: LabelledLog) -> DataFrame:
 
     Gaps and repeats are those of whole histories, before truncation.
     """
-    histories = summarise_histories(log.bids, log.labels)
+    histories = summarise_histories(log.bids, log.labels, log.sample)
     measures = {name: f"double({name})" for name in histories.columns if name != "scope"}
     value_counts = (
         log.dictionary.groupBy("column_name")

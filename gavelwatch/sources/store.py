@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.functions.sql import listed
 from gavelwatch.sources.files import SharedPath, literal
-from gavelwatch.sources.scratch import new_folder
+from gavelwatch.sources.scratch import new_folder, scratch_scope
 
 MARKER = "COMMITTED.json"
 
@@ -157,7 +157,10 @@ class Store:
 
     @contextmanager
     def publish(self, *, full: bool = True, number: int | None = None) -> Iterator[Version]:
-        """Yield a new version to write tables into, and commit it if the block succeeds."""
+        """Yield a new version to write tables into, and commit it if the block succeeds.
+
+        The version supersedes the scratch tables that the block makes, so they are released when it ends.
+        """
         with self._publish(FULL if full else DELTA, self.latest_number() + 1 if number is None else number) as version:
             yield version
 
@@ -202,7 +205,8 @@ class Store:
     def _publish(self, kind: str, number: int) -> Iterator[Version]:
         name = f"v{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         version = Version(self, name, {} if kind == FULL else self.latest().tables, {})
-        yield version
+        with scratch_scope():
+            yield version
         marker = {"tables": {table: asdict(facts) for table, facts in version.tables.items()}, "notes": version.notes}
         SharedPath(self.spark, f"{version.path}/{MARKER}").write_at_once(json.dumps(marker))
 

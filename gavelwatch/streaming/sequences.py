@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.config import CLASSIFIER
-from gavelwatch.models.detector import Detector, load_model
+from gavelwatch.models.detector import Detector
 from gavelwatch.operators.deliveries import merge_earliest, unseen_bids
 from gavelwatch.operators.encoding import category_bytes, encode, fill_missing
 from gavelwatch.operators.features import add_step_features
-from gavelwatch.operators.scaling import fit_scaler
 from gavelwatch.operators.sequences import SEQUENCE_INPUTS, collect_sequences, kept_bids, sequences_for
 from gavelwatch.operators.skew import key_bucket, touched_by
-from gavelwatch.plans.inputs import LabelledLog
+from gavelwatch.plans.scoring import checkpoint_detector
 from gavelwatch.sources.scratch import materialize
 from gavelwatch.sources.store import Layout, Store, Version, output_store
 from gavelwatch.sources.tables import read_tables, stream_table
@@ -62,7 +61,7 @@ def stream_predict_roster(
     sizes = category_bytes(detector.dictionary)
 
     def steps_of(kept: DataFrame) -> DataFrame:
-        return encode(add_step_features(kept), detector.dictionary, like=kept, sizes=sizes)
+        return encode(add_step_features(kept), detector.dictionary, sizes=sizes)
 
     def write_scores(sequences: DataFrame, version: Version) -> None:
         version.write("predictions", detector.score(sequences).withColumnRenamed("score", "prediction"))
@@ -94,8 +93,7 @@ def _per_bidder(spark: SparkSession) -> Layout:
 def _fixed_detector(spark: SparkSession, data_dir: str, saved: Store) -> Detector:
     if saved.exists():
         return Detector.load(spark, saved.path, CLASSIFIER)
-    log = LabelledLog.read(spark, data_dir)
-    detector = Detector(*load_model(spark, data_dir, CLASSIFIER), fit_scaler(log.steps()), log.dictionary)
+    detector = checkpoint_detector(spark, data_dir)
     with saved.publish() as version:
         detector.save(version)
     return detector
