@@ -33,6 +33,12 @@ class StepBatch:
         """The number of real steps of each sequence."""
         return np.diff(self.offsets)
 
+    def means(self) -> np.ndarray:
+        """Each feature's mean over each sequence's real steps; 0 without any."""
+        sums, is_filled = np.zeros((len(self), self.steps.shape[1])), self.lengths > 0
+        sums[is_filled] = np.add.reduceat(self.steps, self.offsets[:-1][is_filled])
+        return sums / np.maximum(self.lengths, 1)[:, None]
+
     def take(self, rows: np.ndarray) -> "StepBatch":
         """The sequences with the given indices."""
         lengths = self.offsets[rows + 1] - self.offsets[rows]

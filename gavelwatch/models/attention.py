@@ -5,7 +5,7 @@
     z = norm2(u + ff2(relu(ff1(u))))
     probability = sigmoid(head2(relu(head1(mean of z))))
 
-Padding is not masked. It is the same in every sequence, though, which both scoring and training use.
+Padding is not masked: in training as in scoring, every one of the positions attends to all of them.
 """
 
 import math
@@ -45,11 +45,6 @@ SHAPES = {
     "head2": (1, 16),
 }
 
-# Training estimates the final mean from this many real steps and this many padding positions, drawn
-# afresh on every visit and weighted by the stretch they stand for. All real steps are attended to.
-STEP_SAMPLES = 24
-PADDING_SAMPLES = 8
-
 _HEAD_WIDTH = WIDTH // HEADS
 _QUERY_SCALE = 1 / math.sqrt(_HEAD_WIDTH)
 
@@ -74,11 +69,11 @@ class AttentionNetwork:
     @classmethod
     def fit(
         cls, examples: DataFrame, scaler: Scaler, schedule: Schedule, n_steps: int = MAX_LEN
-    ) -> tuple["AttentionNetwork", list[float]]:
-        """Train on the focal loss; also returns each epoch's loss."""
+    ) -> tuple[list["AttentionNetwork"], list[float]]:
+        """Train on the focal loss. Returns the network after each epoch, and each epoch's loss."""
         objective = partial(add_focal_gradients, n_steps=n_steps)
-        tensors, losses = descend(examples, scaler, layers.initial_tensors(SHAPES, schedule.seed), objective, schedule)
-        return cls(tensors, n_steps), losses
+        states, losses = descend(examples, scaler, layers.initial_tensors(SHAPES, schedule.seed), objective, schedule)
+        return [cls(tensors, n_steps) for tensors in states], losses
 
     def score(self, sequences: DataFrame, scaler: Scaler) -> DataFrame:
         """Replace ``steps`` by ``score``."""
@@ -149,79 +144,79 @@ def add_focal_gradients(
     """Add the gradients of the batch's mean focal loss, and return that loss."""
     back = partial(layers.linear_backward, tensors, gradients)
     norm_back = partial(layers.layer_norm_backward, tensors, gradients)
-    mask = partial(layers.dropout_mask, rng, rate=dropout)
+    drop = layers.Dropout(rng, dropout)
     signal = position_signal(np.arange(n_steps)).astype(padding.dtype)
-    parts = [_SampledAttention(tensors, batch[row], padding, signal, rng, dropout) for row in range(len(batch))]
-    sizes = [len(part.shares) for part in parts]
-    starts = np.cumsum([0, *sizes[:-1]])
-    shares = np.concatenate([part.shares for part in parts])[:, None]
-
-    attended = np.vstack([part.attended for part in parts])
-    attended_mask, widened_mask = mask(attended), mask(attended)
-    before_norm1 = np.vstack([part.embedded for part in parts]) + linear(tensors, "attn_out", attended) * attended_mask
-    u = layer_norm(tensors, "norm1", before_norm1)
-    wide = linear(tensors, "ff1", u)
-    wide_mask = mask(wide)
-    wide_mask *= wide > 0
-    wide *= wide_mask
-    before_norm2 = u + linear(tensors, "ff2", wide) * widened_mask
-    pooled = np.add.reduceat(shares * layer_norm(tensors, "norm2", before_norm2), starts)
-    head = linear(tensors, "head1", pooled)
-    head_mask = mask(head) * (head > 0)
-    head *= head_mask
-    losses, slopes = _focal_loss(linear(tensors, "head2", head), outcomes[:, None])
-
-    d_head = back("head2", head, (slopes / len(batch)).astype(head.dtype))
-    d_z = shares * np.repeat(back("head1", pooled, d_head * head_mask), sizes, axis=0)
-    d_u = norm_back("norm2", before_norm2, d_z)
-    d_wide = back("ff2", wide, d_u * widened_mask)
-    d_wide *= wide_mask
-    d_embedded = norm_back("norm1", before_norm1, d_u + back("ff1", u, d_wide))
-    d_attended = back("attn_out", attended, d_embedded * attended_mask)
-    for part, start, size in zip(parts, starts, sizes, strict=True):
-        part.backward(gradients, d_embedded[start : start + size], d_attended[start : start + size])
-    return float(losses.mean())
-
-
-class _SampledAttention:
-    """One sequence's way through embedding and attention in training.
-
-    ``embedded`` and ``attended`` have a row for each position drawn for pooling, and ``shares`` says
-    how much of the sequence each stands for.
-    """
-
-    def __init__(
-        self,
-        tensors: Tensors,
-        steps: np.ndarray,
-        padding: np.ndarray,
-        signal: np.ndarray,
-        rng: np.random.Generator,
-        dropout: float,
-    ):
-        positions, key_weights, self._asked, self.shares = _draw_positions(len(steps), len(signal), rng, padding.dtype)
-        self._tensors = tensors
-        self._x = np.vstack([steps, np.tile(padding, (len(positions) - len(steps), 1))])
-        self._h = linear(tensors, "embed", self._x) + signal[positions]
-        q, self._k, self._v = _split_heads(tensors, self._h)
-        self._q = q[:, self._asked]
-        scores = self._q @ self._k.mT
-        weights = np.exp(scores - scores.max(axis=2, keepdims=True)) * key_weights
-        self._weights = weights / weights.sum(axis=2, keepdims=True)
-        self._kept = self._weights * layers.dropout_mask(rng, weights, dropout)
-        self.embedded, self.attended = self._h[self._asked], _join_heads(self._kept @ self._v)
-
-    def backward(self, gradients: Tensors, d_embedded: np.ndarray, d_attended: np.ndarray) -> None:
-        """Add the gradients of the layers ``qkv`` and ``embed``, given those of both outputs."""
-        d_heads = _per_head(d_attended)
-        d_scores = d_heads @ self._v.mT * self._kept
-        d_scores -= self._weights * d_scores.sum(axis=2, keepdims=True)
-        d_q = np.zeros_like(self._k)
-        d_q[:, self._asked] = d_scores @ self._k * _QUERY_SCALE
-        d_qkv = np.hstack([_join_heads(part) for part in (d_q, d_scores.mT @ self._q, self._kept.mT @ d_heads)])
-        d_h = layers.linear_backward(self._tensors, gradients, "qkv", self._h, d_qkv)
-        d_h[self._asked] += d_embedded
-        layers.linear_backward(self._tensors, gradients, "embed", self._x, d_h)
+    total = 0.0
+    for x, outcome in zip(batch.dense(n_steps, padding), outcomes, strict=True):
+        h = linear(tensors, "embed", x) + signal
+        heads = [_Head(q, k, v, drop) for q, k, v in zip(*_split_heads(tensors, h), strict=True)]
+        attended = np.hstack([head.output for head in heads])
+        attended_mask, widened_mask = drop.mask(h), drop.mask(h)
+        before_norm1 = h + linear(tensors, "attn_out", attended) * attended_mask
+        u = layer_norm(tensors, "norm1", before_norm1)
+        tiles = [_WideTile(tensors, slice(at, at + _TILE_UNITS), u, drop) for at in range(0, HIDDEN, _TILE_UNITS)]
+        before_norm2 = u + sum((tile.output for tile in tiles), tensors["ff2.bias"]) * widened_mask
+        pooled = layer_norm(tensors, "norm2", before_norm2).mean(axis=0, keepdims=True)
+        hidden = linear(tensors, "head1", pooled)
+        hidden_mask = drop.mask(hidden) * (hidden > 0)
+        hidden *= hidden_mask
+        loss, slope = _focal_loss(linear(tensors, "head2", hidden), outcome)
+        total += loss.item()
+
+        d_hidden = back("head2", hidden, (slope / len(batch)).astype(h.dtype))
+        d_z = np.broadcast_to(back("head1", pooled, d_hidden * hidden_mask) / n_steps, h.shape)
+        d_u = norm_back("norm2", before_norm2, d_z)
+        d_widened = d_u * widened_mask
+        gradients["ff2.bias"] += d_widened.sum(axis=0)
+        d_h = norm_back("norm1", before_norm1, sum((tile.backward(gradients, d_widened) for tile in tiles), d_u))
+        d_heads = _per_head(back("attn_out", attended, d_h * attended_mask))
+        d_q, d_k, d_v = zip(*map(_Head.backward, heads, d_heads), strict=True)
+        back("embed", x, d_h + back("qkv", h, np.hstack([*d_q, *d_k, *d_v])))
+    return total / len(batch)
+
+
+class _Head:
+    """One head's attention in training. The square matrices are left unnormalised, as the narrow ones cost less."""
+
+    def __init__(self, q: np.ndarray, k: np.ndarray, v: np.ndarray, drop: layers.Dropout):
+        scores = q @ k.T
+        scores -= scores.max(axis=1, keepdims=True)
+        self._q, self._k, self._v = q, k, v
+        self._weights = np.exp(scores, out=scores)
+        self._kept = self._weights * drop.kept(scores)
+        self._sums, self._scale = self._weights.sum(axis=1, keepdims=True), drop.scale
+        self.output = self._kept @ v * (self._scale / self._sums)
+
+    def backward(self, d_output: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The gradients of the unscaled queries, the keys and the values."""
+        d_weighted = d_output * (self._scale / self._sums)
+        d_scores = d_weighted @ self._v.T
+        d_scores *= self._kept
+        self._weights *= (d_output * self.output).sum(axis=1, keepdims=True) / self._sums
+        d_scores -= self._weights
+        return d_scores @ self._k * _QUERY_SCALE, d_scores.T @ self._q, self._kept.T @ d_weighted
+
+
+class _WideTile:
+    """What some units of the wide layer add to ``ff2(relu(ff1(u)))`` in training."""
+
+    def __init__(self, tensors: Tensors, units: slice, u: np.ndarray, drop: layers.Dropout):
+        self._units, self._u, self._scale = units, u, drop.scale
+        self._widen, self._narrow = tensors["ff1.weight"][units], tensors["ff2.weight"][:, units] * drop.scale
+        self._wide = u @ self._widen.T
+        self._wide += tensors["ff1.bias"][units]
+        self._is_active = (self._wide > 0) & drop.kept(self._wide)
+        self._wide *= self._is_active
+        self.output = self._wide @ self._narrow.T
+
+    def backward(self, gradients: Tensors, d_output: np.ndarray) -> np.ndarray:
+        """Add the gradients of these units, and return their share of the gradient of ``u``."""
+        d_wide = d_output @ self._narrow
+        d_wide *= self._is_active
+        gradients["ff2.weight"][:, self._units] += d_output.T @ self._wide * self._scale
+        gradients["ff1.weight"][self._units] += d_wide.T @ self._u
+        gradients["ff1.bias"][self._units] += d_wide.sum(axis=0)
+        return d_wide @ self._widen
 
 
 def _focal_loss(logits: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -233,24 +228,6 @@ def _focal_loss(logits: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, n
     return damping * entropy, -signs * damping * (1 - right + FOCAL_GAMMA * right * entropy)
 
 
-def _draw_positions(length: int, n_steps: int, rng: np.random.Generator, dtype: np.dtype) -> tuple[np.ndarray, ...]:
-    """The positions to attend to and their weights, and which of them to pool with what shares."""
-    real, real_sizes = _one_per_stretch(length, STEP_SAMPLES, rng)
-    blank, blank_sizes = _one_per_stretch(n_steps - length, PADDING_SAMPLES, rng)
-    return (
-        np.concatenate([np.arange(length), length + blank]),
-        np.concatenate([np.ones(length), blank_sizes]).astype(dtype),
-        np.concatenate([real, length + np.arange(len(blank))]),
-        (np.concatenate([real_sizes, blank_sizes]) / n_steps).astype(dtype),
-    )
-
-
-def _one_per_stretch(count: int, stretches: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Cut ``range(count)`` into at most that many even stretches: a random number from each, and their sizes."""
-    bounds = np.unique(np.arange(stretches + 1) * count // stretches)
-    return rng.integers(bounds[:-1], bounds[1:]), np.diff(bounds)
-
-
 def _tiled_feed_forward(tensors: Tensors) -> Callable[[np.ndarray], np.ndarray]:
     """``ff2(relu(ff1(u)))``, which is most of the work of scoring, in the precision of the weights.
 

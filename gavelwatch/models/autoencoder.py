@@ -56,8 +56,8 @@ class AutoencoderNetwork:
     ) -> tuple["AutoencoderNetwork", list[float]]:
         """Train on the masked squared error; also returns each epoch's loss."""
         initial = layers.initial_tensors(layer_shapes(n_steps), schedule.seed)
-        tensors, losses = descend(examples, scaler, initial, partial(add_error_gradients, n_steps=n_steps), schedule)
-        return cls(tensors, n_steps), losses
+        states, losses = descend(examples, scaler, initial, partial(add_error_gradients, n_steps=n_steps), schedule)
+        return cls(states[-1], n_steps), losses
 
     def score(self, sequences: DataFrame, scaler: Scaler) -> DataFrame:
         """Replace ``steps`` by ``score`` and ``real_error``."""

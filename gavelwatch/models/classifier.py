@@ -1,4 +1,4 @@
-"""Bot classifiers fitted by MLlib on a fixed-size summary of each scaled sequence.
+"""Bot classifiers fitted on a fixed-size summary of each scaled sequence.
 
 Summarising takes one pass over the sequences, after which every iteration of a fit reads a few
 dozen numbers per bidder instead of thousands.
@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
@@ -16,16 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelwatch.config import CLASSIFIER, MAX_LEN, SEED
-from gavelwatch.functions.sql import array, double, exprs
-from gavelwatch.functions.steps import step_columns
+from gavelwatch.functions.arrow import StepBatch, to_list_array
+from gavelwatch.models.layers import Tensors
+from gavelwatch.models.linear import RIDGE, probability
 from gavelwatch.models.passes import sharded
 from gavelwatch.operators.scaling import Scaler
-from gavelwatch.session import side_by_side
 
 EPOCHS = 50
 SNAPSHOT_EPOCHS = 10
 HIDDEN_LAYERS = (32,)
-RIDGE = 0.01
 TOLERANCE = 1e-5
 
 _MIN_SHARD_ROWS = 2_000
@@ -33,76 +34,55 @@ _MIN_SHARD_ROWS = 2_000
 
 @dataclass(frozen=True)
 class SummaryClassifier:
-    """Scores a sequence with the bot probability that an MLlib model gives to its summary."""
+    """Scores a sequence with the bot probability that a logistic regression gives to its summary."""
 
     model_type: ClassVar[str] = CLASSIFIER
     architecture: ClassVar[str] = "summary"
 
-    stages: PipelineModel
+    tensors: Tensors
     n_steps: int = MAX_LEN
 
     def score(self, sequences: DataFrame, scaler: Scaler) -> DataFrame:
-        """Replace ``steps`` by ``score``. The other columns must identify a row."""
-        return predict(self.stages, summarise(sequences, scaler, self.n_steps))
+        """Replace ``steps`` by ``score``."""
+        return self.predict(summarise(sequences, scaler, self.n_steps))
+
+    def predict(self, summaries: DataFrame) -> DataFrame:
+        """Replace ``inputs`` by ``score``."""
+        return summaries.selectExpr("* EXCEPT (inputs)", f"{probability(self.tensors['terms'])} AS score")
 
 
 def summarise(sequences: DataFrame, scaler: Scaler, n_steps: int = MAX_LEN) -> DataFrame:
-    """Replace ``steps`` by the array ``inputs``. The other columns must identify a row.
+    """Replace ``steps`` by the array ``inputs``, row by row.
 
     It holds the log length, each feature's mean over the padded sequence, and its mean and spread
     over the real steps. The last two are left out for time: interpolating with padding gives
     synthetic bots impossible times, and a model would learn to spot those instead of bots.
     """
-    keys = [name for name in sequences.columns if name not in ("steps", "bid_ids")]
-    features = scaler.features
-    pooled = scaler.scaled([f"nvl(sum({name}), 0) / {n_steps}" for name in features])
-    means = scaler.scaled([f"nvl(avg({name}), 0)" for name in features])
-    inputs = ["ln(1 + count(time))", *pooled]
-    for name, mean, scale in zip(features, means, scaler.scale, strict=True):
-        if name != "time":
-            # The inverse hyperbolic sine tames long tails, above all that of the gaps.
-            inputs += [f"asinh({mean})", f"asinh(nvl(stddev_pop({name}), 0) / {double(scale)})"]
-    return (
-        sequences.selectExpr(*keys, "explode_outer(steps) AS step")
-        .selectExpr(*keys, *step_columns("step", features))
-        .groupBy(*keys)
-        .agg(*exprs(f"{array(inputs)} AS inputs"))
-    )
+    is_kept = np.array(scaler.features) != "time"
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def inputs(steps: pa.Array) -> pa.Array:
+        batch = StepBatch.from_arrow(steps, len(scaler.features))
+        means = batch.means()
+        deviations = StepBatch(np.square(batch.steps - np.repeat(means, batch.lengths, axis=0)), batch.offsets)
+        pooled = (means * batch.lengths[:, None] / n_steps - scaler.mean) / scaler.scale
+        real = np.array([means - scaler.mean, np.sqrt(deviations.means())]) / scaler.scale
+        # The inverse hyperbolic sine tames long tails, above all that of the gaps.
+        return to_list_array(np.column_stack([np.log1p(batch.lengths), pooled, *np.arcsinh(real[..., is_kept])]))
 
+    return sequences.withColumn("inputs", inputs("steps")).drop("steps", "bid_ids")
 
-def fit_logistic(examples: DataFrame, *, epochs: int = EPOCHS, standardise: bool = True) -> LogisticRegressionModel:
+
+def fit_logistic(examples: DataFrame) -> LogisticRegressionModel:
     """Ridge logistic regression on ``inputs``, weighted by the column ``weight`` if there is one."""
     if examples.isEmpty():
         raise ValueError("There are no sequences to train on")
-    estimator = LogisticRegression(
-        labelCol="outcome",
-        family="binomial",
-        regParam=RIDGE,
-        standardization=standardise,
-        tol=TOLERANCE,
-        maxIter=epochs,
-    )
+    estimator = LogisticRegression(labelCol="outcome", family="binomial", regParam=RIDGE, tol=TOLERANCE, maxIter=EPOCHS)
     if "weight" in examples.columns:
         estimator.setWeightCol("weight")
     return estimator.fit(_with_vectors(examples))
 
 
-def trace_logistic(examples: DataFrame) -> dict[int, PipelineModel]:
-    """The state of ``fit_logistic`` after every tenth pass, by the number of passes.
-
-    MLlib hands out only a fit's last state. The solver is deterministic and converges early, so the
-    one or two states before that are had by stopping it there.
-    """
-    final = fit_logistic(examples)
-    passes = final.summary.totalIterations
-
-    def state_after(epoch: int) -> PipelineModel:
-        return PipelineModel([final if epoch >= passes else fit_logistic(examples, epochs=epoch)])
-
-    epochs = range(SNAPSHOT_EPOCHS, EPOCHS + 1, SNAPSHOT_EPOCHS)
-    return dict(zip(epochs, side_by_side(examples.sparkSession, state_after, epochs), strict=True))
-
-
 def fit_perceptron(
     examples: DataFrame, hidden: Sequence[int] = HIDDEN_LAYERS, epochs: int = EPOCHS
 ) -> dict[int, PipelineModel]:

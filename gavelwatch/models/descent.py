@@ -1,9 +1,11 @@
 """Data-parallel training of a network by local Adam with periodic averaging (Stich, 2019).
 
 An epoch is one Spark job. Every shard runs mini-batch Adam over its own rows from the common
-parameters; parameters and moments are then averaged, weighted by rows.
+parameters; parameters and moments are then averaged, weighted by rows. Shards and their seeds follow
+from the schedule and the examples' ids, so the weights are the same on any number of cores.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from gavelwatch.config import SEED
 from gavelwatch.functions.arrow import StepBatch
 from gavelwatch.models.layers import Tensors
-from gavelwatch.models.passes import scaled_batch, sharded
+from gavelwatch.models.passes import dealt_out, scaled_batch
 from gavelwatch.operators.scaling import Scaler
 
 # Adds a mini-batch's gradients to its second argument and returns the mean loss. It is given the
@@ -26,15 +28,18 @@ Objective = Callable[[Tensors, Tensors, StepBatch, np.ndarray, np.ndarray, np.ra
 _MOMENTUM_DECAY = 0.9
 _VARIANCE_DECAY = 0.999
 _EPSILON = 1e-8
-_MIN_LOCAL_BATCH = 8
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast a network learns. The learning rate halves every ``halving_epochs``."""
+    """How long and how fast a network learns. The learning rate halves every ``halving_epochs``.
+
+    Fewer ``shard_rows`` spread an epoch over more tasks, and make fewer updates between two averages.
+    """
 
     epochs: int = 50
     batch_size: int = 32
+    shard_rows: int = 1024
     learning_rate: float = 0.001
     weight_decay: float = 0.01
     halving_epochs: int = 10
@@ -47,25 +52,24 @@ class Schedule:
 
 def descend(
     examples: DataFrame, scaler: Scaler, initial: Tensors, objective: Objective, schedule: Schedule
-) -> tuple[Tensors, list[float]]:
-    """Fit parameters to stored ``(example_id, outcome, steps)`` rows; also returns each epoch's loss."""
+) -> tuple[list[Tensors], list[float]]:
+    """Fit parameters to stored ``(example_id, outcome, steps)`` rows. Returns each epoch's, and its loss."""
     row_count = examples.count()
     if not row_count:
         raise ValueError("There are no sequences to train on")
     shapes = {name: tensor.shape for name, tensor in initial.items()}
     weights = np.concatenate([tensor.ravel() for tensor in initial.values()])
     state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
-    losses, updates = [], 0.0
+    states, losses, updates = [], [], 0.0
     rows = examples.select("example_id", "outcome", "steps")
-    with sharded(rows, "example_id", row_count, 2 * schedule.batch_size) as shards:
-        # Smaller local batches keep the number of updates near that of a single machine.
-        batch_size = max(schedule.batch_size // shards.count, min(_MIN_LOCAL_BATCH, schedule.batch_size))
-        trainer = _ShardTrainer(shapes, scaler, objective, schedule, batch_size)
+    trainer = _ShardTrainer(shapes, scaler, objective, schedule)
+    with dealt_out(rows, "example_id", math.ceil(row_count / schedule.shard_rows)) as shards:
         for epoch in range(1, schedule.epochs + 1):
             mean = shards.total(partial(trainer.run_epoch, epoch, updates), state) / row_count
             losses.append(float(mean[0]))
             updates, state = float(mean[1]), mean[2:].astype(np.float32).reshape(state.shape)
-    return _views(state[0], shapes), losses
+            states.append(_views(state[0].copy(), shapes))
+    return states, losses
 
 
 @dataclass(frozen=True)
@@ -74,7 +78,6 @@ class _ShardTrainer:
     scaler: Scaler
     objective: Objective
     schedule: Schedule
-    batch_size: int
 
     def run_epoch(
         self, epoch: int, updates: float, batches: Iterator[pa.RecordBatch], start: np.ndarray
@@ -83,19 +86,18 @@ class _ShardTrainer:
         rng = np.random.default_rng([self.schedule.seed, epoch, TaskContext.get().partitionId()])
         state, gradient = start.copy(), np.empty_like(start[0])
         tensors, gradients = _views(state[0], self.shapes), _views(gradient, self.shapes)
-        rows, loss = 0, 0.0
-        for records in batches:
-            batch, padding = scaled_batch(records["steps"], self.scaler, np.float32)
-            outcomes = records["outcome"].to_numpy()
-            parts = max(1, len(batch) // self.batch_size)
-            for picked in np.array_split(rng.permutation(len(batch)), parts):
-                np.multiply(state[0], self.schedule.weight_decay, out=gradient)
-                mean_loss = self.objective(tensors, gradients, batch.take(picked), padding, outcomes[picked], rng)
-                loss += len(picked) * mean_loss
-                updates += 1
-                _adam_update(state, gradient, updates, self.schedule.rate_at(epoch))
-            rows += len(batch)
-        return np.concatenate([[loss, rows * updates], rows * state.ravel()])
+        shard = list(batches)
+        if not shard:
+            return np.zeros(2 + state.size)
+        rows, size, loss = pa.Table.from_batches(shard), self.schedule.batch_size, 0.0
+        batch, padding = scaled_batch(rows["steps"], self.scaler, np.float32)
+        outcomes = rows["outcome"].to_numpy()
+        for picked in np.split(rng.permutation(len(rows)), range(size, len(rows), size)):
+            np.multiply(state[0], self.schedule.weight_decay, out=gradient)
+            loss += len(picked) * self.objective(tensors, gradients, batch.take(picked), padding, outcomes[picked], rng)
+            updates += 1
+            _adam_update(state, gradient, updates, self.schedule.rate_at(epoch))
+        return np.concatenate([[loss, len(rows) * updates], len(rows) * state.ravel()])
 
 
 def _adam_update(state: np.ndarray, gradient: np.ndarray, updates: float, rate: float) -> None:

@@ -1,8 +1,8 @@
 """Saving and loading models together with everything that scoring needs."""
 
 from dataclasses import dataclass
+from typing import get_args
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.config import AUTOENCODER, CLASSIFIER, FEATURES, MAX_LEN, THRESHOLDS
@@ -12,7 +12,7 @@ from gavelwatch.models.autoencoder import AutoencoderNetwork
 from gavelwatch.models.classifier import SummaryClassifier
 from gavelwatch.models.subspace import Subspace
 from gavelwatch.operators.scaling import Scaler
-from gavelwatch.operators.sequences import build_roster_sequences
+from gavelwatch.operators.sequences import build_roster_sequences, coded_steps, sequences_for
 from gavelwatch.session import side_by_side
 from gavelwatch.sources.checkpoints import ModelCard, load_tensors, tensor_table
 from gavelwatch.sources.files import SharedPath
@@ -21,22 +21,18 @@ from gavelwatch.sources.tables import read_table
 
 Model = AttentionNetwork | AutoencoderNetwork | Subspace | SummaryClassifier
 
-_TENSOR_MODELS = {model.architecture: model for model in (AttentionNetwork, AutoencoderNetwork, Subspace)}
+_ARCHITECTURES = {model.architecture: model for model in get_args(Model)}
 
 # What a checkpoint holds if it doesn't name its architecture.
 _DEFAULT_MODELS = {CLASSIFIER: AttentionNetwork, AUTOENCODER: AutoencoderNetwork}
 
-_MLLIB_FOLDER = "mllib"
-
 
 def load_model(spark: SparkSession, folder: str, model_type: str) -> tuple[Model, ModelCard]:
     """The model of one type from a folder with a ``checkpoints`` table."""
     card = ModelCard.from_frame(read_table(spark, folder, "checkpoints", declared=False), model_type)
     if (card.n_steps, card.features) != (MAX_LEN, FEATURES):
         raise ValueError(f"The checkpoint expects {card.n_steps} steps of {card.features}, not {MAX_LEN} of {FEATURES}")
-    if card.architecture == SummaryClassifier.architecture:
-        return SummaryClassifier(PipelineModel.load(f"{folder}/{_MLLIB_FOLDER}"), card.n_steps), card
-    kind = _TENSOR_MODELS[card.architecture] if card.architecture else _DEFAULT_MODELS[model_type]
+    kind = _ARCHITECTURES[card.architecture] if card.architecture else _DEFAULT_MODELS[model_type]
     tensors = load_tensors(read_table(spark, folder, "checkpoint_tensors", declared=False), model_type)
     return kind(tensors, card.n_steps), card
 
@@ -77,17 +73,18 @@ class Detector:
             "checkpoints": self.card.to_frame(spark),
             "scaler": self.scaler.to_frame(spark).coalesce(1),
             "dictionary": self.dictionary,
+            "checkpoint_tensors": tensor_table(spark, self.card.model_type, self.model.tensors).coalesce(1),
         }
-        if isinstance(self.model, SummaryClassifier):
-            self.model.stages.save(f"{version.path}/{_MLLIB_FOLDER}")
-        else:
-            tables["checkpoint_tensors"] = tensor_table(spark, self.card.model_type, self.model.tensors).coalesce(1)
         side_by_side(spark, lambda name: version.write(name, tables[name]), tables)
 
     def score(self, sequences: DataFrame) -> DataFrame:
         """Replace ``steps`` by ``score`` and the ``decision`` at the model's threshold."""
         return self.model.score(sequences, self.scaler).selectExpr("*", decision(self.card.threshold))
 
+    def score_kept(self, kept: DataFrame, bidders: DataFrame) -> DataFrame:
+        """``score`` each of ``bidders`` from a stored table of their ``kept_bids``, which several models can share."""
+        return self.score(sequences_for(bidders, coded_steps(kept, self.dictionary)))
+
     def score_roster(self, bids: DataFrame, roster: DataFrame) -> DataFrame:
         """``score`` each distinct roster bidder from raw bids."""
         return self.score(build_roster_sequences(bids, roster, self.dictionary, self.card.n_steps))

@@ -71,11 +71,21 @@ def layer_norm_backward(
     return (inner - inner.mean(axis=1, keepdims=True) - standard * along) / deviation
 
 
-def dropout_mask(rng: np.random.Generator, like: np.ndarray, rate: float) -> np.ndarray:
-    """Factors that zero a share ``rate`` of the values, to the nearest 1/256, and keep their mean."""
-    dropped = int(256 * rate + 0.5)
-    draws = rng.bit_generator.random_raw(like.size // 8 + 1).view(np.uint8)[: like.size]
-    return (draws >= dropped).reshape(like.shape) * like.dtype.type(256 / (256 - dropped))
+class Dropout:
+    """Drops a share ``rate`` of the values, to the nearest 1/256. ``scale`` restores their mean."""
+
+    def __init__(self, rng: np.random.Generator, rate: float):
+        self._rng, self._dropped = rng, round(256 * rate)
+        self.scale = 256 / (256 - self._dropped)
+
+    def kept(self, like: np.ndarray) -> np.ndarray:
+        """Whether each value stays."""
+        draws = self._rng.bit_generator.random_raw(like.size // 8 + 1).view(np.uint8)[: like.size]
+        return (draws >= self._dropped).reshape(like.shape)
+
+    def mask(self, like: np.ndarray) -> np.ndarray:
+        """The factor of each value: 0 or ``scale``."""
+        return self.kept(like) * like.dtype.type(self.scale)
 
 
 def _standardised(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,54 +1,80 @@
-"""Weighted ridge logistic regression, solved to the precision of floating point.
+"""Weighted ridge logistic regression by Newton's method, solved to the precision of floating point.
 
-MLlib's solver stops about seven digits short of the minimum. From there Newton's method doubles the
-digits with each pass, and a pass is one aggregate.
+A pass sums the loss, its gradient and its Hessian over the shards, and about eight passes reach the
+minimum. MLlib's solver takes several times as many, stops short of it, and hands out only its last state.
 """
 
-from itertools import combinations_with_replacement
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gavelwatch.functions.sql import array, double
-from gavelwatch.models.classifier import RIDGE, fit_logistic
+from gavelwatch.functions.arrow import to_matrix
+from gavelwatch.functions.sql import double
+from gavelwatch.models.passes import sharded
 
-_MAX_NEWTON_STEPS = 20
+RIDGE = 0.01
+
+_MAX_PASSES = 50
+_MIN_SHARD_ROWS = 20_000
 
 # After a step this small, the next one would be of the order of its square.
-_LAST_STEP = 1e-7
-
-
-def solve_logistic(examples: DataFrame) -> np.ndarray:
-    """The coefficients of the unscaled ``inputs``, followed by the intercept, which isn't penalised."""
-    rough = fit_logistic(examples, standardise=False)
-    terms = np.append(rough.coefficients.toArray(), rough.intercept)
-    for _ in range(_MAX_NEWTON_STEPS):
-        step = _newton_step(examples, terms)
-        terms -= step
-        if np.abs(step).max() < _LAST_STEP:
-            return terms
+_LAST_STEP = 1e-6
+
+
+def trace_logistic(examples: DataFrame, identity: str, *, standardise: bool = True) -> list[np.ndarray]:
+    """The terms after each step of one fit to stored ``(outcome, inputs, weight)`` rows; the last is the solution.
+
+    The terms are the coefficients of the ``inputs``, followed by the intercept, which isn't penalised.
+    ``standardise`` penalises each coefficient as if its input had a deviation of 1. The column
+    ``identity`` tells the rows apart.
+    """
+    row_count, width = examples.selectExpr("count(*)", "max(size(inputs)) + 1").collect()[0]
+    if not row_count:
+        raise ValueError("There are no sequences to train on")
+    path, losses = [np.zeros(width)], []
+    rows = examples.select(identity, "outcome", "inputs", "weight")
+    with sharded(rows, identity, row_count, _MIN_SHARD_ROWS) as shards:
+        for _ in range(_MAX_PASSES):
+            terms, sums = path[-1], shards.total(_sum_derivatives, path[-1])
+            loss, gradient, hessian = np.split(sums[1:] / sums[0], [1, 1 + width])
+            hessian = hessian.reshape(width, width)
+            if not losses:
+                penalty = RIDGE * np.append(_variances(hessian) if standardise else np.ones(width - 1), 0)
+            loss = loss[0] + penalty @ terms**2 / 2
+            if losses and loss > losses[-1] + _LAST_STEP:
+                path[-1] = (path[-2] + terms) / 2
+                continue
+            step = np.linalg.lstsq(hessian + np.diag(penalty), gradient + penalty * terms)[0]
+            path.append(terms - step)
+            losses.append(loss)
+            # With a single class there is no minimum, only a loss that vanishes.
+            if min(np.abs(step).max(), loss) < _LAST_STEP:
+                return path[1:]
     raise ArithmeticError("The logistic regression did not converge")
 
 
 def probability(terms: np.ndarray) -> str:
     """An expression for the bot probability that ``terms`` give to the array ``inputs``."""
-    logit = " + ".join(f"{double(term)} * {value}" for term, value in zip(terms, _values(terms), strict=True))
-    return f"1 / (1 + exp(-({logit})))"
-
+    products = (f"{double(term)} * inputs[{index}]" for index, term in enumerate(terms[:-1]))
+    return f"1 / (1 + exp(-({' + '.join([*products, double(terms[-1])])})))"
 
-def _values(terms: np.ndarray) -> list[str]:
-    return [*(f"inputs[{index}]" for index in range(len(terms) - 1)), "1"]
 
+def _sum_derivatives(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> np.ndarray:
+    """A shard's weight, and its weighted loss, gradient and Hessian, end to end."""
+    sums = np.zeros(2 + len(terms) + len(terms) ** 2)
+    for rows in batches:
+        x = np.column_stack([to_matrix(rows["inputs"], len(terms) - 1), np.ones(len(rows))])
+        weights, outcomes, logits = rows["weight"].to_numpy(), rows["outcome"].to_numpy(), x @ terms
+        p = np.exp(-np.logaddexp(0, -logits))
+        loss = weights @ (np.logaddexp(0, logits) - outcomes * logits)
+        hessian = (x.T * (weights * p * (1 - p))) @ x
+        sums += np.concatenate([[weights.sum(), loss], (weights * (p - outcomes)) @ x, hessian.ravel()])
+    return sums
 
-def _newton_step(examples: DataFrame, terms: np.ndarray) -> np.ndarray:
-    values = _values(terms)
-    slopes = array(f"sum(weight * (p - outcome) * {x})" for x in values)
-    bends = array(f"sum(weight * p * (1 - p) * {x} * {y})" for x, y in combinations_with_replacement(values, 2))
-    scored = examples.selectExpr("*", f"{probability(terms)} AS p")
-    weight, gradient, triangle = scored.selectExpr("sum(weight)", slopes, bends).collect()[0]
 
-    hessian = np.empty((len(terms), len(terms)))
-    rows, columns = np.triu_indices(len(terms))
-    hessian[rows, columns] = hessian[columns, rows] = triangle
-    penalty = np.diag([RIDGE] * (len(terms) - 1) + [0])
-    return np.linalg.solve(hessian / weight + penalty, np.array(gradient) / weight + penalty @ terms)
+def _variances(hessian_at_zero: np.ndarray) -> np.ndarray:
+    """Each input's variance, or 1 if it is constant. At zero, the Hessian is a quarter of the second moments."""
+    squares, means = 4 * hessian_at_zero.diagonal()[:-1], 4 * hessian_at_zero[-1, :-1]
+    return np.where(squares - means**2 > 1e-9 * (1 + squares), squares - means**2, 1)

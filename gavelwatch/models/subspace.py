@@ -21,9 +21,7 @@ from gavelwatch.models.passes import measure_sequences, scaled_batch, sharded
 from gavelwatch.models.reconstruction import BOTTLENECK, DENSE_CHUNK, rebuilding_errors
 from gavelwatch.operators.scaling import Scaler
 
-MAX_PASSES = 12
-
-# The fit ends when a pass lowers the error by less than this share.
+# The fit ends when a pass lowers the error by less than this share, or when no direction is left.
 TOLERANCE = 2e-3
 
 _MIN_SHARD_ROWS = 256
@@ -53,7 +51,7 @@ class Subspace:
         block = _new_directions(np.random.default_rng(SEED).normal(size=(cells, 2 * rank)), explored)
         errors: list[float] = []
         with sharded(sequences.select("bidder_id", "steps"), "bidder_id", count, _MIN_SHARD_ROWS) as shards:
-            while block.shape[1] and len(errors) < MAX_PASSES and not _has_settled(errors):
+            while block.shape[1] and not _has_settled(errors):
                 moments = shards.total(partial(_moments, scaler), block) / count
                 square, mean, product = moments[0], moments[1 : cells + 1], moments[cells + 1 :]
                 image = product.reshape(block.shape) - np.outer(mean, mean @ block)

@@ -40,7 +40,7 @@ def fit_weighted_logistic(spark: SparkSession, data_dir: str, output_dir: str |
     pooled = materialize(mean_pooled_sequences(spark, data_dir).selectExpr("bidder_id", "outcome", "pooled AS inputs"))
     if not all(class_sizes(pooled)):
         return small_frame(spark, [], "bidder_id STRING, outcome INT, probability DOUBLE")
-    terms = linear.solve_logistic(add_class_weights(pooled))
+    terms = linear.trace_logistic(add_class_weights(pooled), "bidder_id", standardise=False)[-1]
     named = zip((*FEATURES, "intercept"), terms, strict=True)
     with output_store(spark, output_dir, "weighted_logistic").publish() as version:
         version.write("coefficients", small_frame(spark, named, "term STRING, coefficient DOUBLE").coalesce(1))

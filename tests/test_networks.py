@@ -84,13 +84,14 @@ def test_sharing_the_padding_changes_no_probability():
     np.testing.assert_allclose(attention.AttentionNetwork(tensors, 40).probabilities(batch, padding), expected, 1e-10)
 
 
-def test_training_loss_is_the_focal_loss_of_the_scoring_network():
-    tensors, (batch, padding), outcomes = double_tensors(attention.SHAPES), random_batch([4, 12]), np.array([1, 0])
-    right = np.abs(1 - outcomes - attention.AttentionNetwork(tensors, 12).probabilities(batch, padding))
+@pytest.mark.parametrize("length", [1, 25, 499, 500])
+def test_training_loss_is_the_focal_loss_over_all_500_steps(length):
+    tensors, (batch, padding), outcomes = double_tensors(attention.SHAPES), random_batch([length] * 2), np.array([1, 0])
+    right = np.abs(1 - outcomes - [dense.probability(tensors, steps) for steps in batch.dense(500, padding)])
     gradients = {name: np.zeros_like(cells) for name, cells in tensors.items()}
     rng = np.random.default_rng(0)
-    loss = attention.add_focal_gradients(tensors, gradients, batch, padding, outcomes, rng, n_steps=12, dropout=0)
-    assert loss == pytest.approx(np.mean(-0.75 * (1 - right) ** 2 * np.log(right)))
+    loss = attention.add_focal_gradients(tensors, gradients, batch, padding, outcomes, rng, n_steps=500, dropout=0)
+    assert loss == pytest.approx(np.mean(-0.75 * (1 - right) ** 2 * np.log(right)), rel=1e-10)
 
 
 @pytest.mark.parametrize(

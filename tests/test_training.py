@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from gavelwatch.config import FEATURES
 from gavelwatch.models.autoencoder import AutoencoderNetwork
@@ -14,7 +15,7 @@ from gavelwatch.plans.inputs import LabelledLog
 from gavelwatch.sources.store import output_store
 from tests import dense
 from tests.marketplace import bid, label, write_tables
-from tests.support import assert_same_rows, auc, scaled_tensor
+from tests.support import assert_same_rows, auc, scaled_tensor, settings
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +56,18 @@ def test_a_fit_is_unchanged_by_losing_cached_rows_and_shuffle_files_between_pass
     assert lost
 
 
+def test_a_fit_gives_the_same_weights_on_any_number_of_cores(spark, odd_dir, monkeypatch):
+    data = TrainingData.split(LabelledLog.read(spark, odd_dir).stored_sequences())
+
+    def weights(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        examples = data.humans.selectExpr("bidder_id AS example_id", "*").repartition(cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": cores}):
+            return AutoencoderNetwork.fit(examples, data.scaler, Schedule(2, batch_size=4, shard_rows=8))[0].tensors
+
+    np.testing.assert_equal(weights(1), weights(16))
+
+
 def test_bot_classifier(spark, small_dir, labelled, tmp_path):
     rows = training.train_bot_classifier(spark, small_dir, str(tmp_path)).toPandas()
     assert sorted(rows.bidder_id) == labelled[0]
@@ -91,7 +104,9 @@ def test_both_models_are_compared_on_the_same_bidders(spark, odd_dir, tmp_path):
         actual, predicted = scores.outcome == wanted, (scores.score > row.threshold) == wanted
         assert (row.support, row.predicted, row.correct) == (actual.sum(), predicted.sum(), (actual & predicted).sum())
         assert row.accuracy == pytest.approx((actual == predicted).mean())
-    assert version.section("classifier").read("loss_curve").count() == 5
+    curve = version.section("classifier").read("loss_curve").orderBy("epoch").toPandas()
+    assert len(curve) >= 5 and curve.epoch.tolist() == list(range(1, len(curve) + 1)) and curve.notna().all(axis=None)
+    assert curve.train_loss.iloc[-1] < curve.train_loss.iloc[0]
     assert version.section("classifier").read("overfitting").first().verdict in ("none", "slight", "overfit")
     assert version.section("autoencoder").read("error_histogram").count() == 100
     assert Detector.load(spark, str(tmp_path / "models"), "autoencoder").card.metrics["human_error"] > 0
