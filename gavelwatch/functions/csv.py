@@ -12,6 +12,7 @@ NULL_WORDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 # A quoted or plain field and its comma. Possessive quantifiers keep long fields off the stack.
 _FIELD = '("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _INTEGER = r"\A-?[0-9]+\z"
+_NUMBER = r"\A-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?\z"
 
 
 def split_fields(line: str) -> str:
@@ -37,3 +38,9 @@ def field_value(field: str) -> str:
 def is_bigint(value: str) -> str:
     """Whether a text is digits with an optional minus sign and fits 64 bits; false for null."""
     return f"(try_cast({value} AS BIGINT) IS NOT NULL AND {value} RLIKE {text(_INTEGER)})"
+
+
+def number_value(value: str) -> str:
+    """A text as a DOUBLE if it is a finite decimal number, with or without an exponent; otherwise null."""
+    number = f"try_cast({value} AS DOUBLE)"
+    return f"if({value} RLIKE {text(_NUMBER)} AND abs({number}) < double('inf'), {number}, NULL)"

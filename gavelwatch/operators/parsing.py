@@ -16,6 +16,8 @@ _COMMON_FAULTS = {
     "bidder_id is missing": "bidder_id IS NULL",
 }
 
+HEADER_NAMES = f"transform({split_fields('header')}, name -> {unquoted('name')})"
+
 # The columns that say what became of a line that was not accepted.
 VERDICT = ("status", "reason", "line")
 
@@ -50,8 +52,7 @@ def parse_lines(files: RawFiles, feed: Feed) -> DataFrame:
     Column positions are worked out once per file and joined to its lines, wherever those are read.
     """
     columns = COLUMNS[feed.table]
-    names = f"transform({split_fields('header')}, name -> {unquoted('name')})"
-    layouts = files.headers.selectExpr("*", f"{names} AS names").selectExpr(
+    layouts = files.headers.selectExpr("*", f"{HEADER_NAMES} AS names").selectExpr(
         "* EXCEPT (names)",
         "size(names) AS field_count",
         *(f"int(array_position(names, '{name}')) - 1 AS {name}_index" for name in columns),

@@ -1,13 +1,17 @@
 """A first look at the input tables, and reports on their quality."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gavelwatch.operators.csv_profile import profile_files
 from gavelwatch.operators.validation import preview, repeated_bids, table_shape, validate_table
 from gavelwatch.session import side_by_side
+from gavelwatch.sources.csv_files import RawFiles, read_text
 from gavelwatch.sources.frames import union_all
 from gavelwatch.sources.tables import read_table
 
-__all__ = ["duplicate_bids", "inspect_tables", "preview_table", "validate_tables"]
+__all__ = ["duplicate_bids", "inspect_tables", "preview_table", "profile_csv_files", "validate_tables"]
 
 
 def inspect_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +37,14 @@ def validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bids that occur more than once, telling repeated deliveries from double submissions."""
     return repeated_bids(read_table(spark, data_dir, "bids"))
+
+
+def profile_csv_files(spark: SparkSession, data_dir: str, csv: str | None = None) -> DataFrame:
+    """Infer the column types of any CSV files with a header, and report missing values, duplicates and statistics.
+
+    ``csv`` is a file, folder or pattern within the data folder. Without it, the files are those of the
+    table ``csv_lines``.
+    """
+    if csv:
+        return profile_files(RawFiles.from_text(read_text(spark, posixpath.join(data_dir, csv))))
+    return profile_files(RawFiles.from_line_table(read_table(spark, data_dir, "csv_lines")))
