@@ -15,6 +15,7 @@ from gavelwatch.plans import (
     evaluation,
     experiments,
     ingestion,
+    lifecycle,
     maintenance,
     preparation,
     profiling,
@@ -45,6 +46,7 @@ _JOB_MODULES = (
     evaluation,
     stages,
     maintenance,
+    lifecycle,
     streamed_ingestion,
     summaries,
     bursts,
