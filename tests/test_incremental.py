@@ -7,16 +7,18 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gavelwatch.functions.bids import DAY_MS
 from gavelwatch.plans import maintenance, stages
 from gavelwatch.plans.inputs_sql import LABELLED_STEPS, filled, history, padded_steps, scaled, sequences
+from gavelwatch.session import side_by_side
 from gavelwatch.sources import store
 from gavelwatch.sources.files import SharedPath
-from gavelwatch.sources.store import output_store
+from gavelwatch.sources.store import Store, output_store
 from gavelwatch.streaming.bursts import stream_bid_bursts
 from gavelwatch.streaming.sequences import stream_predict_roster, stream_sequences
 from gavelwatch.streaming.summaries import stream_auction_activity, stream_bidder_profile, stream_validation_counts
 from tests import dense
-from tests.marketplace import odd_tables, write_table, write_tables
+from tests.marketplace import bid, label, odd_tables, write_table, write_tables
 from tests.statements import STATEMENTS
 from tests.support import assert_same_rows, run_sql, tensor
 
@@ -77,6 +79,35 @@ def test_streams_survive_late_bids_a_failure_and_compaction(spark, odd_dir, tmp_
     assert_same_rows(job(spark, feed.data_dir, feed.output_dir, files_per_batch=1), run_sql(odd_dir, STATEMENTS[job]))
 
 
+def test_a_batch_neither_reads_nor_rewrites_the_days_that_it_does_not_touch(spark, tmp_path):
+    jobs = (stream_validation_counts, stream_bid_bursts, stream_auction_activity)
+    data_dir, output = write_tables(tmp_path, bidder_labels=[label("x", 1.0)]), tmp_path / "out"
+
+    def deliver(batch, times):
+        bids = [bid(100 * batch + number, "x", time) for number, time in enumerate(times)]
+        write_table(tmp_path / "bids.parquet" / f"{batch}.parquet", "bids", bids * 2)
+
+    def run(job):
+        return job(spark, data_dir, str(output), files_per_batch=1)
+
+    deliver(0, [day * DAY_MS + 5 for day in (1, 2, 9)])
+    side_by_side(spark, run, jobs)
+    # The early days' files are corrupted on purpose, so that any batch that opened them would fail.
+    early = {file: file.read_bytes() for file in output.glob("*/*/*/_part=[12]/*.parquet")}
+    for file, content in early.items():
+        file.write_bytes(bytes(len(content)))
+    for batch in range(1, 26):
+        deliver(batch, [9 * DAY_MS + 40_000 * (7 * batch % 30)])
+    results = side_by_side(spark, run, jobs)
+
+    assert set(output.glob("*/*/*/_part=[12]/*.parquet")) == set(early)
+    assert [folder.name for folder in output.glob("*/*-merged-*/*/_part=*")] == ["_part=9"] * 5
+    for file, content in early.items():
+        file.write_bytes(content)
+    for job, result in zip(jobs, results, strict=True):
+        assert_same_rows(result, run_sql(data_dir, STATEMENTS[job]))
+
+
 def test_a_stream_can_start_before_any_file_has_arrived(spark, odd_dir, tmp_path):
     feed = Deliveries(tmp_path, "bids")
     Path(feed.data_dir, "bids.parquet").mkdir()
@@ -111,6 +142,7 @@ def test_verdicts_may_come_in_any_batches(spark, odd_dir, tmp_path):
         data_dir = write_tables(tmp_path / str(number), bidder_labels=tables["bidder_labels"], label_updates=updates)
         labels = maintenance.merge_label_updates(spark, data_dir, str(tmp_path / "out"))
     assert_same_rows(labels, run_sql(odd_dir, STATEMENTS[maintenance.merge_label_updates]))
+    assert Store(spark, str(tmp_path / "out/labels")).read("labels").count() == labels.count()
 
 
 @pytest.mark.parametrize("job", [maintenance.extend_category_dictionary, maintenance.upsert_sequence_store])
@@ -137,3 +169,14 @@ def test_stages_resume_after_a_stop_with_the_same_result(spark, odd_dir, tmp_pat
     assert not rows.duplicated(["source", "bidder_id"]).any() and rows.prediction.between(0, 1).all()
     assert rows.bidder_id.duplicated().any() and (rows.groupby("bidder_id").prediction.nunique() == 1).all()
     assert (rows.length == 0).sum() > 1 == rows.prediction[rows.length == 0].nunique()
+
+
+def test_an_upsert_is_seen_by_any_reader_and_makes_the_later_stages_due(spark, odd_dir, tmp_path):
+    before = stages.run_all_stages(spark, odd_dir, str(tmp_path)).where("source = 'labelled'").count()
+    stages.run_all_stages(spark, odd_dir, str(tmp_path), stage="model")
+    upserted = maintenance.upsert_sequence_store(spark, odd_dir, str(tmp_path)).select("bidder_id", "length")
+    assert upserted.count() > before
+    assert_same_rows(Store(spark, str(tmp_path / "sequences")).read("sequences").select(upserted.columns), upserted)
+    after = stages.run_all_stages(spark, odd_dir, str(tmp_path)).where("source = 'labelled'")
+    assert_same_rows(after.select(upserted.columns), upserted)
+    assert len(list(tmp_path.glob("predictions/v*"))) == 2

@@ -1,14 +1,17 @@
 """Loading real CSV files, from the library and from the command line."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from gavelwatch import cli
 from gavelwatch.plans import ingestion_sql
 from gavelwatch.plans.ingestion import ingest_bid_files
+from gavelwatch.sources.csv_files import read_text
 from gavelwatch.sources.store import output_store
 from gavelwatch.streaming import results_sql
 from gavelwatch.streaming.ingestion import stream_ingest_bid_files
-from tests.marketplace import csv_files
+from gavelwatch.streaming.summaries import stream_bidder_profile
+from tests.marketplace import csv_files, write_table
 from tests.support import assert_same_rows, run_sql, settings
 
 BID_FILES = [name for name, (feed, _) in csv_files().items() if feed == "bids"]
@@ -57,6 +60,32 @@ def test_landing_files_are_streamed_after_a_batch_load_and_across_a_restart(spar
     assert_same_rows(tally.selectExpr(*BY_BASE_NAME), run_sql(odd_dir, results_sql.FILE_TALLIES))
 
 
+def test_a_file_that_is_split_over_two_batches_is_an_error(spark, tmp_path):
+    lines = [("large.csv", number, "bids", line) for number, line in enumerate(csv_files()["large.csv"][1], start=1)]
+    for part, rows in enumerate((lines[:9], lines[9:])):
+        write_table(tmp_path / "csv_lines.parquet" / f"{part}.parquet", "csv_lines", rows)
+    with pytest.raises(StreamingQueryException, match="without the header of their file: large.csv"):
+        stream_ingest_bid_files(spark, str(tmp_path), files_per_batch=1)
+
+
+def test_loaded_files_are_not_opened_again(spark, odd_dir, tmp_path):
+    raw, output = tmp_path / "raw files", str(tmp_path / "out")
+    counts = [ingest_bid_files(spark, odd_dir, output, land(raw, BID_FILES[:2])).count() for _ in range(2)]
+    unread = read_text(spark, land(raw, BID_FILES[2:3]), without=output_store(spark, output, "bids").read("files"))
+    assert counts[0] == counts[1] and [name.split("/")[-1] for name in unread.inputFiles()] == BID_FILES[2:3]
+
+
+def test_a_stream_follows_the_committed_versions_of_an_ingested_table(spark, odd_dir, tmp_path):
+    tables, output = str(tmp_path / "tables"), str(tmp_path / "out")
+    for names in (["plain.csv"], ["large.csv"]):
+        rows = ingest_bid_files(spark, odd_dir, tables, land(tmp_path / "raw", names))
+        with pytest.raises(KeyboardInterrupt), output_store(spark, tables, "bids").publish(full=False) as unfinished:
+            unfinished.write_apart(rows.selectExpr("*", "'rows' AS table"), {"rows": rows.columns})
+            raise KeyboardInterrupt
+        profile = stream_bidder_profile(spark, tables, output).selectExpr("bidder_id", "total_bids AS count")
+        assert_same_rows(profile, rows.groupBy("bidder_id").count())
+
+
 def test_ingested_tables_serve_as_a_data_folder(tmp_path, capsys):
     raw, tables = land(tmp_path / "raw", ["large.csv", "labels.csv"]), str(tmp_path / "tables")
     cli.main(["ingest_bid_files", raw, "--bids-csv", "large.csv", "--output-dir", tables])

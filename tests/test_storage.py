@@ -5,14 +5,17 @@ from types import SimpleNamespace
 
 import pytest
 
-from gavelwatch.sources.scratch import materialize, shared_folder
-from gavelwatch.sources.store import Store
+from gavelwatch.plans.scoring import predict_roster
+from gavelwatch.session import together
+from gavelwatch.sources.scratch import materialize, release, scratch_scope, shared_folder
+from gavelwatch.sources.store import Layout, Store
 from gavelwatch.sources.tables import read_table
 
 
-@pytest.fixture
-def store(spark, tmp_path):
-    return Store(spark, str(tmp_path / "with space [1]"), {"current": ["key"]})
+@pytest.fixture(params=[None, "ascii(key) % 2"], ids=["whole", "partitioned"])
+def store(request, spark, tmp_path):
+    layouts = {"current": Layout(["key"], request.param, "value > 0"), "log": Layout(partition=request.param)}
+    return Store(spark, str(tmp_path / "with space [1]"), layouts)
 
 
 def publish(store, values, *, full):
@@ -23,18 +26,23 @@ def publish(store, values, *, full):
 
 
 def rows_of(store, table):
-    return sorted(map(tuple, store.read(table).collect()))
+    """As read by someone who knows nothing but the path."""
+    return sorted(map(tuple, Store(store.spark, store.path).read(table).collect()))
 
 
-def test_deltas_upsert_or_append_and_compaction_keeps_the_rows(store):
-    publish(store, "('a', 1), ('a', 2), ('b', 1)", full=True)
-    publish(store, "('a', 3), ('c', 1)", full=False)
+def test_deltas_upsert_delete_or_append_and_compaction_keeps_the_rows(store, monkeypatch):
+    monkeypatch.setattr("gavelwatch.sources.store.COMPACT_AFTER", 3)
+    publish(store, "('a', 1), ('a', 2), ('b', 1), ('e', 1)", full=True)
+    publish(store, "('a', 3), ('c', 1), ('e', 0)", full=False)
     publish(store, "('c', 2), ('c', 3)", full=False)
-    for live_versions in (3, 1):
-        assert len(store.versions()) == live_versions and store.latest_number() == 3
+    for _ in range(2):
+        assert len(store.versions()) == store.latest_number() == 3
         assert rows_of(store, "current") == [("a", 3), ("b", 1), ("c", 2), ("c", 3)]
-        assert len(rows_of(store, "log")) == 7
-        store.compact(["current", "log"])
+        assert len(rows_of(store, "log")) == 9
+        store.compact()
+    assert ("merged" in store.latest().name) == (store.layouts["log"].partition is not None)
+    publish(store, "('c', 4)", full=False)
+    assert rows_of(store, "current") == [("a", 3), ("b", 1), ("c", 4)]
 
 
 def test_a_full_version_replaces_and_an_unfinished_one_is_never_read(store):
@@ -42,7 +50,7 @@ def test_a_full_version_replaces_and_an_unfinished_one_is_never_read(store):
         store.read("log")
     publish(store, "('a', 1)", full=True)
     with pytest.raises(KeyboardInterrupt), store.publish() as version:
-        version.write("log", store.spark.range(3))
+        version.write("log", store.read("log"))
         raise KeyboardInterrupt
     assert rows_of(store, "log") == [("a", 1)]
     publish(store, "('b', 2)", full=True)
@@ -55,6 +63,25 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_scratch_tables_are_released_and_only_those_not_kept(spark, tiny_dir):
+    def exists(files):
+        return [Path(name.removeprefix("file://")).exists() for name in files]
+
+    given, outside = read_table(spark, tiny_dir, "bids"), materialize(spark.range(1))
+    with scratch_scope() as keep:
+        tables = [given, outside, keep(materialize(given)), *together(spark, lambda: materialize(outside))]
+        files = [table.inputFiles()[0] for table in tables]
+    assert exists(files) == [True, True, True, False]
+    release(given, outside)
+    assert exists(files) == [True, False, True, False]
+
+
+def test_a_job_that_stores_its_result_leaves_no_scratch_table(spark, tiny_dir):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("*scratch*"))
+    assert predict_roster(spark, tiny_dir).count() > 0 and set(shared.glob("*scratch*")) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
