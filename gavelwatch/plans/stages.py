@@ -15,7 +15,7 @@ from gavelwatch.models.training import TrainingData, train_summary_classifier
 from gavelwatch.plans.scoring import write_predictions
 from gavelwatch.plans.sequences import sequence_store, write_build
 from gavelwatch.plans.validation import validate_tables
-from gavelwatch.sources.scratch import new_folder, scratch_scope
+from gavelwatch.sources.scratch import new_folder
 from gavelwatch.sources.store import Version, output_store
 from gavelwatch.sources.tables import read_tables
 
@@ -73,7 +73,7 @@ def run_all_stages(
         return stores[INPUTS[name]].latest().name if name in INPUTS else ""
 
     def run(name: str) -> DataFrame:
-        with scratch_scope(), stores[name].publish() as version:
+        with stores[name].publish() as version:
             version.notes["input"] = present_input(name)
             return STAGES[name](data_dir, output_dir, version)
 
