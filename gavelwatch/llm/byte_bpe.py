@@ -10,7 +10,7 @@ is ever shuffled.
 import base64
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import accumulate, pairwise
 
@@ -41,6 +41,9 @@ _RANK_BUCKETS = 2**15
 MAX_SHARED_WORDS = 1_000_000
 _MAX_SHARED_WORD_BYTES = 32
 
+# A task has a block in two Python workers and in Spark at once, so blocks are smaller than elsewhere.
+_BLOCK_BYTES = 8 * 2**20
+
 _WORDS_THEN_TEXTS = pa.schema({"word": pa.binary(), "ids": TOKEN_IDS, "doc_id": pa.int64(), "codes": TOKEN_IDS})
 
 
@@ -54,9 +57,12 @@ def encode_documents(docs: DataFrame, vocabulary: RankedBytes, max_shared_words:
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
     folded = encode_word(F.col("word"), vocabulary)
     shared = _fold_shared_words(texts, folded, max_shared_words)
+    # Spark hands a run of null arrays to Python in quadratic time, so they are passed as empty ones.
+    nothing = F.array().cast("ARRAY<INT>")
+    ids, codes = F.coalesce("ids", folded, nothing), F.coalesce("codes", nothing)
     return (
         texts.mapInArrow(partial(_list_words_then_texts, shared), from_arrow_schema(_WORDS_THEN_TEXTS))
-        .select(F.coalesce("ids", folded).alias("ids"), "doc_id", "codes")
+        .select(F.isnull("word").alias("is_text"), ids.alias("ids"), "doc_id", codes.alias("codes"))
         .mapInArrow(_resolve_texts, "doc_id BIGINT, ids ARRAY<INT>")
     )
 
@@ -98,7 +104,7 @@ def encode_word(word: Column, vocabulary: RankedBytes) -> Column:
     unmerged = F.translate(F.decode(word, "ISO-8859-1"), bytes(range(256)).decode("latin-1"), _symbols(*single_bytes))
     # A single byte is the merge of no pair, so the first step changes nothing and only finds the best rank.
     initial = F.struct(unmerged.cast("binary").alias("symbols"), F.lit(single_bytes[0]).alias("rank"))
-    return F.aggregate(F.array_repeat(F.lit(0), F.length(word)), initial, merge_best, ids)
+    return F.aggregate(F.array_repeat(F.lit(0), F.length(word)), initial, merge_best, ids).alias("ids")
 
 
 def decode_ids(ids: Column, vocabulary: RankedBytes) -> Column:
@@ -106,9 +112,18 @@ def decode_ids(ids: Column, vocabulary: RankedBytes) -> Column:
 
     Null gives null. An id that is null or outside the vocabulary adds nothing.
     """
-    pieces = large_literal([base64.b64encode(piece).decode() for piece in vocabulary.pieces], "ARRAY<BINARY>")
+    return _concatenate(ids, vocabulary.pieces).alias("decoded")
+
+
+def pack_ids(ids: Column, vocabulary: RankedBytes) -> Column:
+    """An array of ids as little-endian unsigned 32-bit integers, the layout of a token file."""
+    return _concatenate(ids, [token.to_bytes(4, "little") for token in range(vocabulary.size)]).alias("packed")
+
+
+def _concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
     # The casts only relabel bytes; ``array_join`` is the one concatenation of an array that takes linear time.
-    return F.array_join(F.transform(ids, lambda token: F.get(pieces, token).cast("string")), "").cast("binary")
+    table = large_literal([base64.b64encode(piece).decode() for piece in pieces], "ARRAY<BINARY>").cast("ARRAY<STRING>")
+    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
 
 
 def _symbols(*ids: int) -> str:
@@ -149,7 +164,7 @@ def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
     def all_matches(words: pa.Array) -> pa.ListArray:
         return pa.array(map(find_matches, strings(words)), pa.list_(pa.string()))
 
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, _BLOCK_BYTES):
         yield block, Words.of(block["text"]).split(lambda cut: by_case(cut, r" ?\pL+", each_alone, all_matches))
 
 
@@ -166,7 +181,10 @@ def _list_words_then_texts(shared: pa.Table, batches: Iterator[pa.RecordBatch])
     shared_ids = shared["ids"].combine_chunks().cast(TOKEN_IDS)
     for block, words in _split_blocks(batches):
         distinct = words.distinct.cast(pa.binary())
-        yield rows(len(distinct), word=distinct, ids=shared_ids.take(pc.index_in(distinct, shared["word"])))
+        # The block's words are the smaller side, so they are the ones to build a hash table of.
+        found, places = pc.index_in(shared["word"], distinct), np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        yield rows(len(distinct), word=distinct, ids=shared_ids.take(pa.array(places, mask=places < 0)))
         yield rows(block.num_rows, doc_id=block["doc_id"], codes=words.codes)
 
 
@@ -174,7 +192,7 @@ def _resolve_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     arriving: list[pa.Array] = []
     encoded = pa.array([], TOKEN_IDS)
     for batch in batches:
-        is_text = batch["codes"].is_valid().to_numpy(zero_copy_only=False)
+        is_text = batch["is_text"].to_numpy(zero_copy_only=False)
         for start, stop in pairwise([0, *np.flatnonzero(np.diff(is_text)) + 1, len(is_text)]):
             run = batch.slice(start, stop - start)
             if not is_text[start]:

@@ -1,6 +1,5 @@
 """Checksums of token ids, taken over the ids as little-endian unsigned 32-bit integers."""
 
-import hashlib
 import zlib
 from collections.abc import Iterator
 from itertools import pairwise
@@ -22,15 +21,6 @@ def ids_crc32(column: str) -> Column:
     return F.arrow_udf(crc32, "BIGINT")(column)
 
 
-def ids_sha256(column: str) -> Column:
-    """The SHA-256 of a non-null array of ids, in lower-case hex."""
-
-    def sha256(ids: pa.Array) -> pa.Array:
-        return pa.array((hashlib.sha256(row).hexdigest() for row in _rows(ids)), pa.string())
-
-    return F.arrow_udf(sha256, "STRING")(column)
-
-
 def _rows(ids: pa.ListArray) -> Iterator[np.ndarray]:
     values = ids.flatten().to_numpy().astype("<u4")
     return (values[start:stop] for start, stop in pairwise(list_offsets(ids)))

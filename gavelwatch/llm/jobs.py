@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelwatch.llm import byte_bpe, exact_dedup, language_id, licences, lm_scoring, near_dedup, packing
-from gavelwatch.llm.digests import ids_crc32, ids_sha256
+from gavelwatch.llm.digests import ids_crc32
 from gavelwatch.llm.frames import read_corpus_table, settle
 from gavelwatch.llm.vocabularies import BYTE_BPE, MULTILINGUAL_BYTE_BPE, WORD_BPE, load_vocabulary
 
@@ -64,7 +64,7 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     return byte_bpe.encode_documents(read_corpus_table(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
+        F.sha2(byte_bpe.pack_ids(F.col("ids"), vocabulary), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode_ids(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
 
