@@ -1,16 +1,15 @@
 """Byte-level BPE as Spark expressions: a fold of ranked merges encodes, a concatenation of pieces decodes.
 
 The fold is far too costly to run on every word of a corpus, and joining encoded words back to their
-texts would shuffle every word. So each task lists the distinct words of a block of texts as rows,
-followed by the texts as references to those rows. Spark folds the word rows, and the task then
-resolves the references. Words that many blocks share are folded only once, in a first pass. No text
-is ever shuffled.
+texts would shuffle every word. So each block of texts becomes one row: its distinct words, and its
+texts as references to them. Spark folds the words and resolves the references. Words that many blocks
+share are folded only once, in a first pass. No text is ever shuffled.
 """
 
 import base64
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate, pairwise
 
@@ -20,12 +19,11 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from gavelwatch.llm.expressions import large_literal, let
 from gavelwatch.llm.frames import settle, whole_text
-from gavelwatch.llm.vocabularies import BYTE_SPLIT_PATTERN, TOKEN_IDS, RankedBytes
-from gavelwatch.llm.words import Words, by_case, each_alone, gather_lists, strings, text_blocks
+from gavelwatch.llm.vocabularies import BYTE_SPLIT_PATTERN, RankedBytes
+from gavelwatch.llm.words import Words, by_case, each_alone, list_array, strings, text_blocks
 from gavelwatch.operators.skew import task_count
 from gavelwatch.sources.scratch import release
 
@@ -37,14 +35,14 @@ _SYMBOL_BYTES = 4
 # Spark searches a map entry by entry, so the rank map is laid out as this many small maps.
 _RANK_BUCKETS = 2**15
 
-# The shared words go to every task. With these bounds, they and their ids take 170 MB at the very most.
-MAX_SHARED_WORDS = 1_000_000
+# The shared words go to every task. With these bounds, they and their ids take 85 MB at the very most.
+MAX_SHARED_WORDS = 500_000
 _MAX_SHARED_WORD_BYTES = 32
 
-# A task has a block in two Python workers and in Spark at once, so blocks are smaller than elsewhere.
+# Spark holds all ids of a block at once, so blocks are smaller than elsewhere.
 _BLOCK_BYTES = 8 * 2**20
 
-_WORDS_THEN_TEXTS = pa.schema({"word": pa.binary(), "ids": TOKEN_IDS, "doc_id": pa.int64(), "codes": TOKEN_IDS})
+_BLOCKS = "words ARRAY<STRUCT<word BINARY, ids ARRAY<INT>>>, texts ARRAY<STRUCT<doc_id BIGINT, codes ARRAY<INT>>>"
 
 
 def encode_documents(docs: DataFrame, vocabulary: RankedBytes, max_shared_words: int = MAX_SHARED_WORDS) -> DataFrame:
@@ -55,20 +53,21 @@ def encode_documents(docs: DataFrame, vocabulary: RankedBytes, max_shared_words:
     ``max_shared_words`` only decides where a word is folded; it never changes a result.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
-    folded = encode_word(F.col("word"), vocabulary)
-    shared = _fold_shared_words(texts, folded, max_shared_words)
-    # Spark hands a run of null arrays to Python in quadratic time, so they are passed as empty ones.
-    nothing = F.array().cast("ARRAY<INT>")
-    ids, codes = F.coalesce("ids", folded, nothing), F.coalesce("codes", nothing)
-    return (
-        texts.mapInArrow(partial(_list_words_then_texts, shared), from_arrow_schema(_WORDS_THEN_TEXTS))
-        .select(F.isnull("word").alias("is_text"), ids.alias("ids"), "doc_id", codes.alias("codes"))
-        .mapInArrow(_resolve_texts, "doc_id BIGINT, ids ARRAY<INT>")
-    )
+    encode_word = word_encoder(vocabulary)
+    shared = _fold_shared_words(texts, encode_word(F.col("word")), max_shared_words)
+    encoded = F.transform("words", lambda entry: F.coalesce(entry.ids, encode_word(entry.word)))
+
+    def resolve(ids_of: Column) -> Column:
+        def ids(text: Column) -> Column:
+            return F.flatten(F.transform(text.codes, lambda code: ids_of[code]))
+
+        return F.transform("texts", lambda text: F.struct(text.doc_id.alias("doc_id"), ids(text).alias("ids")))
 
+    return texts.mapInArrow(partial(_as_block_rows, shared), _BLOCKS).select(F.inline(let(encoded, resolve)))
 
-def encode_word(word: Column, vocabulary: RankedBytes) -> Column:
-    """The ids of a non-empty byte array. The pair of lowest rank merges first, from left to right."""
+
+def word_encoder(vocabulary: RankedBytes) -> Callable[[Column], Column]:
+    """A function from a non-empty byte array to its ids. The pair of lowest rank merges first, from left to right."""
     ranks = vocabulary.ranks
     pairs = [_symbols(*_last_merge(piece, ranks)) for piece in vocabulary.pieces]
     buckets: list[dict[str, int]] = [{} for _ in range(_RANK_BUCKETS)]
@@ -100,11 +99,14 @@ def encode_word(word: Column, vocabulary: RankedBytes) -> Column:
             lambda start: F.ascii(F.substring(final.symbols, start, _SYMBOL_BYTES).cast("string")) - _FIRST_SYMBOL,
         )
 
-    single_bytes = [ranks[bytes([byte])] for byte in range(256)]
-    unmerged = F.translate(F.decode(word, "ISO-8859-1"), bytes(range(256)).decode("latin-1"), _symbols(*single_bytes))
-    # A single byte is the merge of no pair, so the first step changes nothing and only finds the best rank.
-    initial = F.struct(unmerged.cast("binary").alias("symbols"), F.lit(single_bytes[0]).alias("rank"))
-    return F.aggregate(F.array_repeat(F.lit(0), F.length(word)), initial, merge_best, ids).alias("ids")
+    def encode_word(word: Column) -> Column:
+        singles = [ranks[bytes([byte])] for byte in range(256)]
+        unmerged = F.translate(F.decode(word, "ISO-8859-1"), bytes(range(256)).decode("latin-1"), _symbols(*singles))
+        # A single byte is the merge of no pair, so the first step changes nothing and only finds the best rank.
+        initial = F.struct(unmerged.cast("binary").alias("symbols"), F.lit(singles[0]).alias("rank"))
+        return F.aggregate(F.array_repeat(F.lit(0), F.length(word)), initial, merge_best, ids).alias("ids")
+
+    return encode_word
 
 
 def decode_ids(ids: Column, vocabulary: RankedBytes) -> Column:
@@ -153,7 +155,7 @@ def _fold_shared_words(texts: DataFrame, folded: Column, limit: int) -> pa.Table
     levels = sorted(spread.groupBy("level").count().collect(), reverse=True)
     fitting = levels[: bisect_right(list(accumulate(words for _, words in levels)), limit)]
     chosen = spread.where(F.col("level").isin([level for level, _ in fitting]))
-    shared = chosen.repartition(task_count(texts.sparkSession)).select("word", folded.alias("ids")).toArrow()
+    shared = chosen.repartition(task_count(texts.sparkSession)).select("word", folded).toArrow()
     release(spread)
     return shared
 
@@ -173,31 +175,16 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.distinct.cast(pa.binary())})
 
 
-def _list_words_then_texts(shared: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rows(count: int, **columns: pa.Array) -> pa.RecordBatch:
-        filled = [columns.get(field.name, pa.nulls(count, field.type)) for field in _WORDS_THEN_TEXTS]
-        return pa.record_batch(filled, schema=_WORDS_THEN_TEXTS)
+def _as_block_rows(shared: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def one_list(**fields: pa.Array) -> pa.ListArray:
+        entries = pa.record_batch(fields).to_struct_array()
+        return list_array([0, len(entries)], entries)
 
-    shared_ids = shared["ids"].combine_chunks().cast(TOKEN_IDS)
     for block, words in _split_blocks(batches):
         distinct = words.distinct.cast(pa.binary())
         # The block's words are the smaller side, so they are the ones to build a hash table of.
         found, places = pc.index_in(shared["word"], distinct), np.full(len(distinct), -1)
         places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
-        yield rows(len(distinct), word=distinct, ids=shared_ids.take(pa.array(places, mask=places < 0)))
-        yield rows(block.num_rows, doc_id=block["doc_id"], codes=words.codes)
-
-
-def _resolve_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    arriving: list[pa.Array] = []
-    encoded = pa.array([], TOKEN_IDS)
-    for batch in batches:
-        is_text = batch["is_text"].to_numpy(zero_copy_only=False)
-        for start, stop in pairwise([0, *np.flatnonzero(np.diff(is_text)) + 1, len(is_text)]):
-            run = batch.slice(start, stop - start)
-            if not is_text[start]:
-                arriving.append(run["ids"].cast(TOKEN_IDS))
-                continue
-            if arriving:
-                encoded, arriving = pa.concat_arrays(arriving), []
-            yield pa.record_batch({"doc_id": run["doc_id"], "ids": gather_lists(encoded, run["codes"])})
+        ids = shared["ids"].take(pa.array(places, mask=places < 0)).combine_chunks()
+        texts = one_list(doc_id=block["doc_id"], codes=words.codes)
+        yield pa.record_batch({"words": one_list(word=distinct, ids=ids), "texts": texts})
