@@ -177,7 +177,7 @@ def _hot_keys(rows: Like, on: Sequence[str]) -> DataFrame | None:
         .selectExpr("_key", "int(ceil(4 * shares)) AS _salts")
         .toArrow()
     )
-    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+    return sample.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
 def _with_salt(rows: DataFrame, hot: DataFrame, on: Sequence[str], salt: str) -> DataFrame:

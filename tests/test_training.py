@@ -5,9 +5,11 @@ import pytest
 from pyspark import SparkContext
 
 from gavelwatch.config import FEATURES
+from gavelwatch.models import classifier
 from gavelwatch.models.autoencoder import AutoencoderNetwork
 from gavelwatch.models.descent import Schedule
 from gavelwatch.models.detector import Detector
+from gavelwatch.models.linear import trace_logistic
 from gavelwatch.models.passes import Shards
 from gavelwatch.models.training import TrainingData
 from gavelwatch.plans import baselines, experiments, scoring, training
@@ -106,7 +108,7 @@ def test_both_models_are_compared_on_the_same_bidders(spark, odd_dir, tmp_path):
         assert row.accuracy == pytest.approx((actual == predicted).mean())
     curve = version.section("classifier").read("loss_curve").orderBy("epoch").toPandas()
     assert len(curve) >= 5 and curve.epoch.tolist() == list(range(1, len(curve) + 1)) and curve.notna().all(axis=None)
-    assert curve.train_loss.iloc[-1] < curve.train_loss.iloc[0]
+    assert curve.train_loss.iloc[0] != pytest.approx(curve.train_loss.iloc[-1]) == curve.train_loss.iloc[-2]
     assert version.section("classifier").read("overfitting").first().verdict in ("none", "slight", "overfit")
     assert version.section("autoencoder").read("error_histogram").count() == 100
     assert Detector.load(spark, str(tmp_path / "models"), "autoencoder").card.metrics["human_error"] > 0
@@ -167,6 +169,13 @@ def test_weighted_logistic_reaches_the_minimum(spark, small_dir, labelled, tmp_p
     np.testing.assert_allclose([stored[term] for term in (*FEATURES, "intercept")], terms, atol=1e-7)
 
 
+def test_newtons_method_agrees_with_mllib_on_standardised_inputs(spark, odd_dir):
+    summaries = TrainingData.split(LabelledLog.read(spark, odd_dir).stored_sequences()).summaries()
+    terms = trace_logistic(summaries.selectExpr("*", "1D AS weight"), "example_id")[-1]
+    by_mllib = classifier.predict(classifier.fit_logistic(summaries), summaries)
+    assert_same_rows(classifier.SummaryClassifier({"terms": terms}).predict(summaries), by_mllib, atol=0.01)
+
+
 def test_without_humans_baselines_return_nothing_and_the_anomaly_model_says_why(spark, tmp_path):
     bids = [bid(number, f"u{number}", 100 + number) for number in range(3)]
     data_dir = write_tables(tmp_path, bids=bids, bidder_labels=[label(row["bidder_id"], 1.0) for row in bids])
