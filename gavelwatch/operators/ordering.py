@@ -98,7 +98,7 @@ def _find_cuts(rows: Like, keys: Sequence[str], order: Sequence[str], lagged: Se
     if not found.num_rows:
         return None
     return _Cuts(
-        points=rows.sparkSession.createDataFrame(found.drop_columns("_repeats")),
+        points=sample.sparkSession.createDataFrame(found.drop_columns("_repeats")),
         most_per_group=pc.max(pc.list_value_length(found["_cuts"])).as_py(),
         has_many_copies=pc.any(found["_repeats"]).as_py(),
     )

@@ -101,7 +101,8 @@ def test_a_batch_neither_reads_nor_rewrites_the_days_that_it_does_not_touch(spar
     results = side_by_side(spark, run, jobs)
 
     assert set(output.glob("*/*/*/_part=[12]/*.parquet")) == set(early)
-    assert [folder.name for folder in output.glob("*/*-merged-*/*/_part=*")] == ["_part=9"] * 5
+    # Of the five tables, that of the auction's bidders never gains a row.
+    assert [folder.name for folder in output.glob("*/*-merged-*/*/_part=*")] == ["_part=9"] * 4
     for file, content in early.items():
         file.write_bytes(content)
     for job, result in zip(jobs, results, strict=True):
