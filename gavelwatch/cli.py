@@ -6,6 +6,7 @@ Every job is a subcommand, and its keyword arguments are that subcommand's optio
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -54,16 +55,16 @@ _JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name."""
-    return {name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__}
+def all_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job of these modules by name."""
+    return {name: getattr(module, name) for module in modules for name in module.__all__}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="gavelwatch", description="Find automated bidders in a bid log.")
+    parser = argparse.ArgumentParser(prog="gavelwatch", description="Run one job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -78,11 +79,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run one job, and print or write the rows it returns."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     name, result_dir, shown = options.pop("job"), options.pop("result_dir"), options.pop("show")
-    result = all_jobs()[name](get_session(f"gavelwatch {name}"), **options)
+    result = all_jobs(modules)[name](get_session(f"gavelwatch {name}"), **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:
