@@ -16,9 +16,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavelwatch.functions.arrow import to_list_array
 from gavelwatch.llm.frames import settle, whole_text
 from gavelwatch.llm.vocabularies import RankedBytes
 from gavelwatch.llm.words import Words, by_case, each_alone, offsets_of, strings, text_blocks
@@ -119,6 +120,21 @@ class LanguageModel:
     log_probabilities: np.ndarray
     trie: PieceTrie
 
+    @classmethod
+    def from_frame(cls, table: DataFrame, vocabulary: RankedBytes) -> "LanguageModel":
+        """Load what ``to_frame`` made, with the vocabulary that it was fitted on."""
+        rows = table.limit(MAX_LANGUAGES + 1).toArrow().sort_by("lang")
+        cells = pc.list_flatten(rows["log_probabilities"]).to_numpy()
+        if len(rows) > MAX_LANGUAGES or len(cells) != len(rows) * vocabulary.size:
+            raise ValueError("The table is not a language model over this vocabulary")
+        by_piece, trie = cells.reshape(len(rows), vocabulary.size).T.copy(), PieceTrie.of(vocabulary.pieces)
+        return cls(tuple(rows["lang"].to_pylist()), rows["log_prior"].to_numpy(), by_piece, trie)
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The model as a table with one row per language, to be stored and used on corpora without labels."""
+        columns = [pa.array(self.languages, pa.string()), self.log_priors, to_list_array(self.log_probabilities.T)]
+        return spark.createDataFrame(pa.table(columns, ["lang", "log_prior", "log_probabilities"]))
+
     def identify(self, text: str = "text") -> Column:
         """A struct of ``lang_pred``, the most probable language of the text, and ``score``, its posterior."""
 

@@ -10,6 +10,7 @@ import pytest
 from gavelwatch.llm import jobs, language_id
 from gavelwatch.llm.language_id import Lattice, PieceTrie, fit_language_model, identify_languages, keep_languages
 from gavelwatch.llm.vocabularies import MULTILINGUAL_BYTE_BPE, load_vocabulary
+from gavelwatch.sources.scratch import materialize
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, write_documents
 
 LANGUAGES = ("de", "en", "ru")
@@ -64,6 +65,12 @@ def test_exactly_the_texts_without_a_letter_are_undetermined(spark, model):
     assert all(row.score == 0 if row.lang_pred == "und" else 1 / 3 <= row.score <= 1 for row in found)
 
 
+def test_a_stored_model_predicts_the_same(spark, model, vocabulary):
+    reloaded = language_id.LanguageModel.from_frame(materialize(model.to_frame(spark)), vocabulary)
+    before, after = (identify_languages(documents(spark, odd_rows()), each).collect() for each in (model, reloaded))
+    assert in_any_order(before) == in_any_order(after)
+
+
 def test_the_filter_keeps_whole_rows_of_the_wanted_languages(spark, model):
     docs = documents(spark, [(1, prose(1, 30, "de")), (2, prose(2, 30, "en")), (3, "123"), (4, None)])
     assert keep_languages(docs, model, ["de"]).collect() == docs.where("doc_id = 1").collect()
