@@ -74,8 +74,12 @@ class Shingles:
         return pc.list_flatten(answers["frequencies"]).take(places).fill_null(1).to_numpy()
 
     def weights(self, frequencies: np.ndarray, n_texts: int) -> np.ndarray:
-        """Sublinear term frequency times smoothed inverse document frequency. No weight is below 1."""
-        return (1 + np.log(self.counts)) * (1 + np.log((1 + n_texts) / (1 + frequencies)))
+        """Sublinear term frequency times an inverse document frequency that runs from 1, in all texts, to 2, in one.
+
+        Were it not normalised, an edit would outweigh the text that a large family of near copies shares,
+        and the more so the larger the corpus.
+        """
+        return (1 + np.log(self.counts)) * (1 + np.log((1 + n_texts) / frequencies) / np.log(1 + n_texts))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -37,7 +37,7 @@ def brute_force(rows):
         words = regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
         counts[text] = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
     frequencies = Counter(shingle for shingles in counts.values() for shingle in shingles)
-    rarity = {shingle: 1 + math.log((1 + len(counts)) / (1 + texts)) for shingle, texts in frequencies.items()}
+    rarity = {shingle: 2 - math.log(texts, 1 + len(counts)) for shingle, texts in frequencies.items()}
     vectors = {text: {s: (1 + math.log(n)) * rarity[s] for s, n in counts[text].items()} for text in counts}
 
     classes = {text: {text} for text in vectors}
@@ -83,6 +83,13 @@ def test_one_unchanged_row_of_each_class_stays(spark, expected):
     assert {row.doc_id for row in kept} == {class_id for _, class_id, _ in expected}
 
 
+def test_a_family_that_is_a_third_of_the_corpus_is_one_class_and_shared_boilerplate_is_none(spark):
+    family = [edited(prose(0, 150), number, 1) for number in range(300)]
+    others = [prose(1, 100) + "\n" + prose(2 + number, 20) for number in range(600)]
+    found = near_duplicate_classes(documents(spark, list(enumerate(family + others)))).collect()
+    assert [row.class_id for row in sorted(found)] == [0] * 300 + list(range(300, 900))
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert near_duplicate_classes(docs).collect() == drop_near_duplicates(docs).collect() == []
