@@ -42,6 +42,8 @@ _MAX_SHARED_WORD_BYTES = 32
 # Spark holds all ids of a block at once, so blocks are smaller than elsewhere.
 _BLOCK_BYTES = 8 * 2**20
 
+_LONG_WORD = 200
+
 _BLOCKS = "words ARRAY<STRUCT<word BINARY, ids ARRAY<INT>>>, texts ARRAY<STRUCT<doc_id BIGINT, codes ARRAY<INT>>>"
 
 
@@ -55,6 +57,7 @@ def encode_documents(docs: DataFrame, vocabulary: RankedBytes, max_shared_words:
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
     encode_word = word_encoder(vocabulary)
     shared = _fold_shared_words(texts, encode_word(F.col("word")), max_shared_words)
+    joinable = {pair for piece in vocabulary.pieces for pair in pairwise(piece)}
     encoded = F.transform("words", lambda entry: F.coalesce(entry.ids, encode_word(entry.word)))
 
     def resolve(ids_of: Column) -> Column:
@@ -63,7 +66,7 @@ def encode_documents(docs: DataFrame, vocabulary: RankedBytes, max_shared_words:
 
         return F.transform("texts", lambda text: F.struct(text.doc_id.alias("doc_id"), ids(text).alias("ids")))
 
-    return texts.mapInArrow(partial(_as_block_rows, shared), _BLOCKS).select(F.inline(let(encoded, resolve)))
+    return texts.mapInArrow(partial(_as_block_rows, shared, joinable), _BLOCKS).select(F.inline(let(encoded, resolve)))
 
 
 def word_encoder(vocabulary: RankedBytes) -> Callable[[Column], Column]:
@@ -170,17 +173,36 @@ def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
         yield block, Words.of(block["text"]).split(lambda cut: by_case(cut, r" ?\pL+", each_alone, all_matches))
 
 
+def _cut_long_words(words: Words, joinable: set[tuple[int, int]]) -> Words:
+    """Every merge reads its whole word. So long ones are cut between bytes that no piece holds side by side."""
+
+    def parts(word: str) -> list[str]:
+        neighbours = enumerate(pairwise(map(str.encode, word)), start=1)
+        cuts = [at for at, (left, right) in neighbours if (left[-1], right[0]) not in joinable]
+        return [word[start:stop] for start, stop in pairwise([0, *cuts, len(word)])]
+
+    def cut(long: pa.Array) -> pa.ListArray:
+        return pa.array(map(parts, strings(long)), pa.list_(pa.string()))
+
+    if pc.binary_length(words.distinct).to_numpy().max(initial=0) <= _LONG_WORD:
+        return words
+    return words.split(lambda distinct: by_case(distinct, f"(?s).{{1,{_LONG_WORD}}}", each_alone, cut))
+
+
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, words in _split_blocks(batches):
         yield pa.record_batch({"word": words.distinct.cast(pa.binary())})
 
 
-def _as_block_rows(shared: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_block_rows(
+    shared: pa.Table, joinable: set[tuple[int, int]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def one_list(**fields: pa.Array) -> pa.ListArray:
         entries = pa.record_batch(fields).to_struct_array()
         return list_array([0, len(entries)], entries)
 
-    for block, words in _split_blocks(batches):
+    for block, matches in _split_blocks(batches):
+        words = _cut_long_words(matches, joinable)
         distinct = words.distinct.cast(pa.binary())
         # The block's words are the smaller side, so they are the ones to build a hash table of.
         found, places = pc.index_in(shared["word"], distinct), np.full(len(distinct), -1)

@@ -1,6 +1,8 @@
 """The fold of merges against tiktoken, and decoding as its exact inverse."""
 
 import hashlib
+import random
+import string
 import struct
 
 import pytest
@@ -34,6 +36,14 @@ def test_neither_batch_boundaries_nor_shared_words_change_the_ids(spark, byte_vo
     assert in_any_order(found) == in_any_order((row[0], byte_ids(row[1])) for row in odd_rows())
 
 
+def test_very_long_words_keep_their_ids(spark, byte_vocabulary, byte_ids):
+    rng = random.Random(0)
+    alphabets = (string.ascii_letters, string.punctuation, string.digits, "".join(map(chr, range(0x4E00, 0x6000))))
+    rows = [(number, "".join(rng.choices(alphabet, k=4000))) for number, alphabet in enumerate(alphabets)]
+    found = encode_documents(documents(spark, rows), byte_vocabulary).collect()
+    assert sorted(found) == [(number, byte_ids(text)) for number, text in rows]
+
+
 def test_every_piece_encodes_as_itself(spark, byte_vocabulary):
     pieces = small_frame(spark, enumerate(byte_vocabulary.pieces), "id INT, piece BINARY").repartition(2)
     found = pieces.select("id", word_encoder(byte_vocabulary)(F.col("piece"))).collect()
