@@ -125,8 +125,13 @@ def test_networks_learn_and_write_a_usable_checkpoint(spark, small_dir, tmp_path
     rows = job(spark, small_dir, str(tmp_path), epochs=15).toPandas()
     assert held_out_auc(rows, rows.columns[3]) >= 0.75
     version = output_store(spark, str(tmp_path), name).latest()
-    losses = version.read("loss_curve").orderBy("epoch").toPandas().train_loss
-    assert len(losses) == 15 and losses.iloc[-1] < 0.9 * losses.iloc[0]
+    curve = version.read("loss_curve").orderBy("epoch").toPandas()
+    assert len(curve) == 15 and curve.train_loss.iloc[-1] < 0.9 * curve.train_loss.iloc[0]
+    if model_type == "classifier":
+        test = rows[rows.split == "test"]
+        assert curve.notna().all(axis=None)
+        assert curve.test_loss.iloc[-1] == pytest.approx(version.read("overfitting").first().test_loss)
+        assert curve.test_accuracy.iloc[-1] == pytest.approx(((test.probability > 0.5) == test.outcome).mean())
 
     stored = dense.stored_tensors(small_dir)
     assert all(cells.shape == stored[tensor].shape for tensor, cells in dense.stored_tensors(version.path).items())
