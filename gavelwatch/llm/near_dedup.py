@@ -7,9 +7,10 @@ Classes are the connected components of all such links. They are found without l
 2. A text with too much weight in shingles of its own cannot reach the threshold and is set aside.
    In any other text those shingles become one element, which leaves every similarity as it was.
 3. Each band bucket has a pivot, its most typical text, and every member is compared with it.
-4. Members that are then still outside the pivot's class are compared with the other members too.
+4. Members that are then outside the bucket's largest class are compared with the other members too.
 
-Comparisons run in tiles of bounded size, so a bucket of any size spreads over many tasks.
+Comparisons run in tiles of bounded size, so a bucket of any size spreads over many tasks. Step 3 is linear.
+Step 4 costs the product of a bucket's strays and members, which is the price of losing no link.
 """
 
 from dataclasses import dataclass
@@ -28,7 +29,7 @@ from gavelwatch.llm.weighted_minhash import WeightedSampler
 from gavelwatch.llm.words import list_array, list_offsets, offsets_of, segment_sums
 from gavelwatch.operators.components import connected_components
 from gavelwatch.operators.skew import salted_join, task_count
-from gavelwatch.sources.scratch import release
+from gavelwatch.sources.scratch import release, scratch_scope
 
 _VECTORS = (
     "text_id BIGINT, total DOUBLE, shared DOUBLE, rarity DOUBLE, size BIGINT, "
@@ -95,7 +96,8 @@ def _digest() -> Column:
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = distinct_texts(docs.select(whole_text()))
     vectors = _sign_texts(texts, similarity)
-    components = _link_texts(vectors, similarity)
+    with scratch_scope() as keep:
+        components = keep(_link_texts(vectors, similarity))
     labels = texts.join(components, "text_id", "left").selectExpr("digest", "nvl(component, text_id) AS component")
     digests = settle(docs.select("doc_id", _digest()))
     rows = settle(salted_join(digests, labels, ["digest"], "inner"))
@@ -144,7 +146,7 @@ def _sign(
             "total": total[hopeful],
             "shared": shared[hopeful],
             "rarity": total[hopeful] / np.diff(shingles.offsets)[hopeful],
-            "size": np.minimum(np.diff(offsets)[hopeful] + similarity.bands, similarity.tile_shingles),
+            "size": np.diff(offsets)[hopeful] + similarity.bands,
             "hashes": list_array(offsets, shingles.hashes[is_shared]).take(hopeful),
             "weights": list_array(offsets, weights[is_shared]).take(hopeful),
             "bands": to_list_array(bands),
@@ -162,20 +164,21 @@ def _link_texts(vectors: DataFrame, similarity: Similarity) -> DataFrame:
 
     with_pivots = members.selectExpr("*", "text_id AS component", "text_id = pivot AS is_probe")
     first = connected_components(_compare(with_pivots, vectors, similarity))
-
-    def with_component(rows: DataFrame, column: str, name: str) -> DataFrame:
-        found = salted_join(rows, first.selectExpr(f"node AS {column}", "component AS found"), [column], like=members)
-        return found.selectExpr("* EXCEPT (found)", f"nvl(found, {column}) AS {name}")
-
-    placed = with_component(with_component(members.where("text_id != pivot"), "text_id", "component"), "pivot", "home")
-    with_strays = settle(placed.selectExpr("* EXCEPT (home)", "component != home AS is_probe"))
+    with_strays = _mark_strays(members, first)
     second = connected_components(_compare(with_strays, vectors, similarity))
 
     merges = second.selectExpr("node AS component", "component AS merged")
     renamed = salted_join(first, merges, ["component"]).selectExpr("node", "nvl(merged, component) AS component")
-    components = settle(renamed.union(second).distinct().withColumnRenamed("node", "text_id"))
-    release(pivots, members, first, with_strays, second)
-    return components
+    return settle(renamed.union(second).distinct().withColumnRenamed("node", "text_id"))
+
+
+def _mark_strays(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Each pivot's other members with their ``component``. Those outside the largest one there are probes."""
+    others, known = members.where("text_id != pivot"), components.withColumnRenamed("node", "text_id")
+    placed = settle(others.join(known, "text_id", "left").withColumn("component", F.coalesce("component", "text_id")))
+    sizes = placed.groupBy("pivot", "component").agg(F.sum("size").alias("size"))
+    largest = settle(sizes.groupBy("pivot").agg(F.max_by("component", "size").alias("largest")))
+    return salted_join(placed, largest, ["pivot"], "inner").selectExpr("*", "component != largest AS is_probe")
 
 
 def _compare(members: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
@@ -184,8 +187,8 @@ def _compare(members: DataFrame, vectors: DataFrame, similarity: Similarity) ->
     Probes and members are each dealt into tiles, and every probe tile meets every member tile.
     """
     measures = exprs(
-        f"ceil(sum(if(is_probe, size, 0)) / {similarity.tile_shingles}) AS probes",
-        f"ceil(sum(size) / {similarity.tile_shingles}) AS targets",
+        f"ceil(sum(if(is_probe, least(size, {similarity.tile_shingles}), 0)) / {similarity.tile_shingles}) AS probes",
+        f"ceil(sum(least(size, {similarity.tile_shingles})) / {similarity.tile_shingles}) AS targets",
         "min(component) < max(component) AS is_open",
     )
     tiles = settle(members.groupBy("pivot").agg(*measures).where("probes > 0 AND is_open"))
