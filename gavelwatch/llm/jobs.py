@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelwatch.llm import byte_bpe, exact_dedup, language_id, licences, lm_scoring, near_dedup, packing
-from gavelwatch.llm.digests import ids_crc32
 from gavelwatch.llm.frames import read_corpus_table, settle
 from gavelwatch.llm.vocabularies import BYTE_BPE, MULTILINGUAL_BYTE_BPE, WORD_BPE, load_vocabulary
 
@@ -41,8 +40,8 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``pack_documents`` for any documents. A checksum stands in for the ids of a piece, so no token is shuffled."""
-    pieces = packing.cut_pieces(docs, load_vocabulary(WORD_BPE, tokenizer_dir), END_OF_DOCUMENT)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", ids_crc32("ids")).drop("ids"))
+    pieces = packing.cut_pieces(docs, load_vocabulary(WORD_BPE, tokenizer_dir), END_OF_DOCUMENT, with_ids=False)
+    return packing.pack_pieces(pieces)
 
 
 def score_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

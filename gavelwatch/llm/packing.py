@@ -7,9 +7,10 @@ standing alone. Within a shard the longest piece goes first, into the sequence i
 """
 
 import math
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -62,16 +63,27 @@ class Capacity:
         return min(self.tokens, math.isqrt(self.limits[2]))
 
 
-def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: Capacity = Capacity()) -> DataFrame:
-    """``(doc_id, piece, start, length, ids)``: every text's ids and ``end_id``, cut only where no sequence holds them.
+def cut_pieces(
+    docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: Capacity = Capacity(), *, with_ids: bool = True
+) -> DataFrame:
+    """Every text's ids and ``end_id``, cut only where no sequence could hold them.
+
+    Returns ``(doc_id, piece, start, length, ids_crc32, ids)``. The checksum is over the ids as little-endian
+    32-bit integers; a layout needs no more, and is much cheaper without the ids themselves.
 
     A null or empty text is one piece of just ``end_id``. Null ids and repeated rows pass through, other
     columns are ignored, and no rows give no rows.
     """
-    return docs.select(F.col("doc_id").cast("bigint"), whole_text()).mapInArrow(
-        partial(_cut, vocabulary, end_id, capacity.longest_piece),
-        "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids ARRAY<INT>",
-    )
+    columns = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT"
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = vocabulary.encoder()
+        for block in text_blocks(batches):
+            pieces = _cut(block["doc_id"], encode(block["text"]), end_id, capacity.longest_piece)
+            yield pieces if with_ids else pieces.drop_columns("ids")
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
+    return texts.mapInArrow(cut, f"{columns}, ids ARRAY<INT>" if with_ids else columns)
 
 
 def pack_pieces(
@@ -82,7 +94,7 @@ def pack_pieces(
     Offsets are gapless from 0 and no sequence exceeds any capacity. Pieces of equal length are placed
     in order of id and number, nulls last, and of equally good sequences the oldest is taken, so the
     result does not depend on partitioning. Repeated rows are all placed. Other columns are carried
-    along; drop ``ids`` first if only the layout is wanted.
+    along, and no rows give no rows.
     """
     kept = pieces.drop("sequence_id", "offset")
     rows = settle(kept.select(F.struct("*").alias("row")))
@@ -137,25 +149,22 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, misfit: Misfit) -> tuple[n
     return sequences, offsets
 
 
-def _cut(
-    vocabulary: Vocabulary, end_id: int, longest: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    encode = vocabulary.encoder()
-    for block in text_blocks(batches):
-        encoded = encode(block["text"])
-        bounds = list_offsets(encoded)
-        ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], end_id)
-        sizes = np.diff(bounds) + 1
-        counts = -(-sizes // longest)
-        owners = np.repeat(np.arange(block.num_rows), counts)
-        numbers = np.arange(len(owners)) - offsets_of(counts)[owners]
-        lengths = np.minimum(sizes[owners] - numbers * longest, longest)
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"].take(owners),
-                "piece": numbers.astype(np.int32),
-                "start": numbers * longest,
-                "length": lengths,
-                "ids": list_array(offsets_of(lengths), ids),
-            }
-        )
+def _cut(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, longest: int) -> pa.RecordBatch:
+    bounds = list_offsets(encoded)
+    ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], end_id)
+    sizes = np.diff(bounds) + 1
+    counts = -(-sizes // longest)
+    owners = np.repeat(np.arange(len(doc_ids)), counts)
+    numbers = np.arange(len(owners)) - offsets_of(counts)[owners]
+    lengths = np.minimum(sizes[owners] - numbers * longest, longest)
+    offsets = offsets_of(lengths)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(owners),
+            "piece": numbers.astype(np.int32),
+            "start": numbers * longest,
+            "length": lengths,
+            "ids_crc32": [zlib.crc32(ids[start:stop].astype("<u4")) for start, stop in pairwise(offsets)],
+            "ids": list_array(offsets, ids),
+        }
+    )
