@@ -93,11 +93,12 @@ def pack_pieces(
 
     Offsets are gapless from 0 and no sequence exceeds any capacity. Pieces of equal length are placed
     in order of id and number, nulls last, and of equally good sequences the oldest is taken, so the
-    result does not depend on partitioning. Repeated rows are all placed. Other columns are carried
+    result does not depend on partitioning. Repeated rows are all placed; if there are so many that they
+    would overfill a shard, all rows are dealt out by their position instead. Other columns are carried
     along, and no rows give no rows.
     """
     kept = pieces.drop("sequence_id", "offset")
-    rows = settle(kept.select(F.struct("*").alias("row")))
+    rows = settle(kept.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial")))
     shards = max(1, math.ceil(rows.count() / shard_pieces))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
@@ -107,6 +108,8 @@ def pack_pieces(
         return pa.table({"row": shard["row"], "sequence_id": first_id + sequences, "offset": offsets})
 
     shard = F.pmod(F.xxhash64("row.doc_id", "row.piece", "row.length"), shards).alias("shard")
+    if shards > 1 and not rows.groupBy(shard).count().where(f"count > {2 * shard_pieces}").isEmpty():
+        shard = F.pmod(F.xxhash64("serial"), shards).alias("shard")
     return (
         rows.select(shard, "row.length", "row.doc_id", "row.piece", "row")
         .groupBy("shard")

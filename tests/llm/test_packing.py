@@ -3,7 +3,7 @@
 import math
 import struct
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -55,6 +55,12 @@ def test_every_capacity_holds_however_the_rows_are_partitioned(spark, capacity,
     assert len(used) <= 1.25 * (used.sum(axis=0) / capacity.limits).max()
 
 
+def test_a_row_that_is_a_third_of_all_is_spread_over_the_shards(spark):
+    pieces = spark.range(900).selectExpr("greatest(id, 300) AS doc_id", "0 AS piece", "10L AS length")
+    placed = pack_pieces(pieces, Capacity(100), shard_pieces=50).collect()
+    assert len(placed) == 900 and max(Counter(row.sequence_id >> 32 for row in placed).values()) <= 100
+
+
 def test_a_piece_goes_to_the_tightest_sequence_and_on_a_tie_to_the_oldest():
     sequences, offsets = best_fit(np.array([7, 7, 4, 4, 2, 1]), Capacity(10), packing.residual_norm)
     assert (sequences.tolist(), offsets.tolist()) == ([0, 1, 2, 2, 2, 0], [0, 0, 0, 4, 8, 7])
