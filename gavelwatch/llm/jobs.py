@@ -6,14 +6,47 @@ Tokenizer files are looked for in ``tokenizer_dir``, by default ``$TOKENIZER_DIR
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelwatch.llm import byte_bpe, exact_dedup, language_id, licences, lm_scoring, near_dedup, packing
+from gavelwatch.llm import byte_bpe, exact_dedup, fingerprints, language_id, licences, lm_scoring, near_dedup, packing
 from gavelwatch.llm.frames import read_corpus_table, settle
+from gavelwatch.llm.token_counts import INSERT, TokenLedger, count_tokens
 from gavelwatch.llm.vocabularies import BYTE_BPE, MULTILINGUAL_BYTE_BPE, WORD_BPE, load_vocabulary
 
+__all__ = [
+    "encode_and_decode",
+    "find_exact_duplicates",
+    "find_near_duplicates",
+    "fingerprint_documents",
+    "identify_languages",
+    "pack_documents",
+    "scan_licences",
+    "score_documents",
+    "update_token_totals",
+]
+
 # The id that closes every packed document.
 END_OF_DOCUMENT = 1
 
 
+def update_token_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Add the folder's documents to the stored token totals, once however often this is run; return the totals.
+
+    They count as inserts unless they have a column ``change``. The folder's path is the batch's id.
+    """
+    docs = read_corpus_table(spark, data_dir)
+    changes = docs if "change" in docs.columns else docs.withColumn("change", F.lit(INSERT))
+    tokenizers = {name: load_vocabulary(name, tokenizer_dir) for name in (BYTE_BPE, WORD_BPE)}
+    ledger = TokenLedger(spark, output_dir)
+    ledger.commit(count_tokens(changes, tokenizers), data_dir.rstrip("/"))
+    return ledger.totals()
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the fingerprint of its paragraphs, whatever their order."""
+    return fingerprints.fingerprint_documents(read_corpus_table(spark, data_dir))
+
+
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near duplicates: five-word shingles, weighted Jaccard of 0.8 or more."""
     return near_dedup.near_duplicate_classes(read_corpus_table(spark, data_dir))

@@ -5,11 +5,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from gavelwatch import cli
+from gavelwatch.llm import jobs
 from gavelwatch.llm.token_counts import TokenLedger, count_tokens
 from gavelwatch.sources import store
 from gavelwatch.sources.files import SharedPath
 from gavelwatch.sources.frames import small_frame, union_all
-from tests.llm.corpus import documents, in_any_order, odd_rows
+from tests.llm.corpus import documents, in_any_order, odd_rows, write_documents
 
 COUNTS = "change STRING, source STRING, lang STRING, tokenizer_version STRING, n_tokens BIGINT, n_bytes BIGINT"
 
@@ -70,3 +72,10 @@ def test_no_changes_and_unknown_ones(spark, byte_vocabulary):
     assert ledger.commit(count_tokens(nothing, {"byte": byte_vocabulary}), 0) and totals(ledger) == []
     with pytest.raises(Exception, match="Unknown kind of change: upsert"):
         ledger.commit(counted(spark, ("upsert", 1)), 1)
+
+
+def test_the_command_line_counts_a_folder_once(spark, tmp_path, capsys):
+    data_dir = write_documents(tmp_path, [(1, "one two", "en", "web")])
+    for _ in range(2):
+        cli.main(["update_token_totals", data_dir, "--output-dir", str(tmp_path / "out")], [jobs])
+        assert "|web|en|word_bpe_49k.json|1|2|7|" in capsys.readouterr().out.replace(" ", "")
