@@ -47,14 +47,18 @@ def profile_files(files: RawFiles) -> DataFrame:
 
     values = lines.selectExpr("file_name", "posexplode(cells) AS (position, cell)")
     values = values.selectExpr("*", f"{number_value('cell')} AS number")
-    statistics = {"mean": "avg", "std": "stddev_samp", "minimum": "min", "maximum": "max", "number_count": "count"}
+    statistics = {"mean": "avg", "minimum": "min", "maximum": "max", "number_count": "count"}
     measures = (f"{aggregate}(number) AS {name}" for name, aggregate in statistics.items())
     columns = materialize(values.groupBy(*_COLUMN).agg(*exprs(_DATA_TYPE, "count(cell) AS filled", *measures)))
-    quartiles = exact_quantiles(values.where("number IS NOT NULL"), _COLUMN, "number", QUARTILES)
+    numbers = values.where("number IS NOT NULL")
+    quartiles = exact_quantiles(numbers, _COLUMN, "number", QUARTILES)
+    # Large ids lie close together. Taken without their mean, the deviation loses no digits to that.
+    centred = lookup(numbers, columns.select(*_COLUMN, "mean"), _COLUMN, "inner")
+    spreads = centred.groupBy(*_COLUMN).agg(*exprs("stddev_samp(number - mean) AS std")).join(quartiles, _COLUMN)
     return (
         layouts.selectExpr("file_name", "posexplode(names) AS (position, column_name)")
         .join(tallies.join(_distinct_rows(lines, columns), "file_name", "left"), "file_name")
-        .join(columns.join(quartiles, _COLUMN, "left"), _COLUMN, "left")
+        .join(columns.join(spreads, _COLUMN, "left"), _COLUMN, "left")
         .fillna({"data_type": "string", "filled": 0, "number_count": 0, "distinct_rows": 0})
         .selectExpr(
             "file_name",

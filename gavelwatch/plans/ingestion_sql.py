@@ -2,6 +2,8 @@
 
 from gavelwatch.sources.schemas import COLUMNS
 
+_NULL_WORDS = "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None')"
+
 
 def _fields(line: str) -> str:
     return f"""list_transform(
@@ -11,7 +13,7 @@ def _fields(line: str) -> str:
 
 def _texts(feed: str, table: str) -> str:
     values = ", ".join(
-        f"""if(fields[list_position(names, '{name}')] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None'),
+        f"""if(fields[list_position(names, '{name}')] IN {_NULL_WORDS},
                NULL, fields[list_position(names, '{name}')]) AS {name}"""
         for name in COLUMNS[table]
     )
@@ -49,3 +51,43 @@ SELECT feed, file_name, bidder_id, payment_account, address, NULL
 FROM {_texts("roster", "score_roster")}
 WHERE is_well_formed AND bidder_id IS NOT NULL
 """
+
+CSV_PROFILES = f"""
+WITH files AS (SELECT file_name, line AS header, {_fields("line")} AS names FROM csv_lines WHERE line_no = 1),
+named AS (SELECT file_name, unnest(names) AS column_name, generate_subscripts(names, 1) AS place FROM files),
+lines AS (
+    SELECT file_name, line_no, {_fields("line")} AS fields, line = header OR len({_fields("line")}) > len(names) AS bad
+    FROM csv_lines JOIN files USING (file_name) WHERE line_no > 1 AND line != ''
+),
+cells AS (
+    SELECT file_name, line_no, place, if(fields[place] IN {_NULL_WORDS}, NULL, fields[place]) AS cell,
+        if(regexp_full_match(cell, '-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?') AND isfinite(try_cast(cell AS DOUBLE)),
+           try_cast(cell AS DOUBLE), NULL) AS number
+    FROM lines JOIN named USING (file_name) WHERE NOT bad
+),
+measured AS (
+    SELECT file_name, place, column_name,
+        CASE
+            WHEN count(cell) > 0 AND count(cell) = count_if({_is_integer("cell")}) THEN 'bigint'
+            WHEN count(cell) > 0 AND count(cell) = count(number) THEN 'double'
+            ELSE 'string'
+        END AS data_type,
+        count(line_no) AS row_count, count(line_no) - count(cell) AS missing_count, count(number) AS number_count,
+        avg(number) AS mean, stddev_samp(centred) AS std, min(number) AS minimum, quantile_cont(number, 0.25) AS q1,
+        median(number) AS median, quantile_cont(number, 0.75) AS q3, max(number) AS maximum
+    FROM named LEFT JOIN (SELECT *, number - min(number) OVER (PARTITION BY file_name, place) AS centred FROM cells)
+    USING (file_name, place) GROUP BY file_name, place, column_name
+),
+typed AS (
+    SELECT file_name, list(
+        (if(data_type = 'bigint', try_cast(cell AS BIGINT), NULL), number, if(data_type = 'string', cell, NULL))
+        ORDER BY place) AS typed_row
+    FROM cells JOIN measured USING (file_name, place) GROUP BY file_name, line_no
+)
+SELECT file_name, column_name, data_type, row_count,
+    (SELECT count(*) FROM lines WHERE file_name = m.file_name AND bad) AS bad_lines,
+    (SELECT count(*) - count(DISTINCT typed_row) FROM typed WHERE file_name = m.file_name) AS duplicate_rows,
+    missing_count, 100 * missing_count / nullif(row_count, 0) AS missing_percent, number_count,
+    mean, std, minimum, q1, median, q3, maximum
+FROM measured AS m
+"""

@@ -30,6 +30,7 @@ STATEMENTS = {
     validation.inspect_tables: validation_sql.TABLE_SHAPES,
     validation.validate_tables: validation_sql.VALIDATION_REPORT,
     validation.duplicate_bids: validation_sql.DUPLICATE_BIDS,
+    validation.profile_csv_files: ingestion_sql.CSV_PROFILES,
     sequences.labelled_bids: sequences_sql.LABELLED_BIDS,
     sequences.bids_with_labels: sequences_sql.BIDS_WITH_LABELS,
     sequences.category_dictionary: sequences_sql.CATEGORY_DICTIONARY,

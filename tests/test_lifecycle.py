@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from gavelwatch.operators.sampling import held_out_places
-from gavelwatch.plans import lifecycle, maintenance_sql, scaling_sql, training
+from gavelwatch.plans import lifecycle, lifecycle_sql, maintenance_sql, scaling_sql, training
 from gavelwatch.sources.store import output_store
 from tests import dense
 from tests.support import assert_same_rows, auc, run_sql, tensor
@@ -57,7 +57,7 @@ def test_a_refresh_keeps_the_splits_and_the_previous_model(spark, small_dir, tmp
         assert report.recall[model] == pytest.approx((scores[test.outcome == 1] > 0.4).mean())
 
 
-def test_prediction_drift_equals_scoring_both_logs(spark, odd_dir, as_if_huge):
+def test_drift_equals_its_statement_and_scoring_both_logs(spark, odd_dir, as_if_huge):
     tensors = dense.stored_tensors(odd_dir)
 
     def scores(statement, column):
@@ -65,6 +65,8 @@ def test_prediction_drift_equals_scoring_both_logs(spark, odd_dir, as_if_huge):
         return np.array([dense.probability(tensors, steps) for steps in tensor(roster, column)])
 
     old, new = scores(scaling_sql.FLAT_SCALED_ROSTER, "features"), scores(MERGED_ROSTER, "steps")
-    found = lifecycle.monitor_delivery(spark, odd_dir).where("signal = 'prediction'").first()
+    report = lifecycle.monitor_delivery(spark, odd_dir)
+    assert_same_rows(report.where("signal != 'prediction'"), run_sql(odd_dir, lifecycle_sql.BID_DRIFT))
+    found = report.where("signal = 'prediction'").first()
     expected = (len(old), len(new), old.mean(), new.mean(), None, abs(new - old).mean())
     assert found[1:] == pytest.approx(expected, abs=1e-7)
