@@ -36,6 +36,9 @@ _VECTORS = (
     "hashes ARRAY<BIGINT>, weights ARRAY<DOUBLE>, bands ARRAY<BIGINT>"
 )
 
+# Fewer shingles than this are not worth a tile of their own.
+_SMALLEST_TILE = 2**13
+
 # Sums of weights are rounded, so a similarity this close to the threshold counts as reaching it.
 _TOLERANCE = 1e-9
 
@@ -45,14 +48,14 @@ class Similarity:
     """What counts as a near duplicate.
 
     With the defaults, a pair at the threshold shares a band with probability 0.99995, and a closer
-    pair with more. ``tile_shingles`` only sizes the tasks that compare texts.
+    pair with more. ``tile_shingles`` only bounds the tasks that compare texts.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 25
     rows: int = 5
-    tile_shingles: int = 2**17
+    tile_shingles: int = 2**18
 
     def is_reached(self, overlap: np.ndarray, union: np.ndarray) -> np.ndarray:
         """Whether ``overlap / union`` reaches the threshold."""
@@ -184,14 +187,20 @@ def _mark_strays(members: DataFrame, components: DataFrame) -> DataFrame:
 def _compare(members: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``(a, b)`` between components, from comparing the probes under each pivot with all its members.
 
-    Probes and members are each dealt into tiles, and every probe tile meets every member tile.
+    Probes and members are each dealt into tiles, and every probe tile meets every member tile. Finer
+    tiles mean more copies, so they are only as fine as it takes to give every task one such meeting.
     """
     measures = exprs(
-        f"ceil(sum(if(is_probe, least(size, {similarity.tile_shingles}), 0)) / {similarity.tile_shingles}) AS probes",
-        f"ceil(sum(least(size, {similarity.tile_shingles})) / {similarity.tile_shingles}) AS targets",
+        "sum(size) FILTER (WHERE is_probe) AS probe_size",
+        "sum(size) AS target_size",
+        "count_if(is_probe) AS probe_texts",
+        "count(*) AS target_texts",
         "min(component) < max(component) AS is_open",
     )
-    tiles = settle(members.groupBy("pivot").agg(*measures).where("probes > 0 AND is_open"))
+    tasks = task_count(members.sparkSession)
+    side = f"least(greatest(sqrt(probe_size / {tasks} * target_size), {_SMALLEST_TILE}), {similarity.tile_shingles})"
+    counts = (f"least(ceil({kind}_size / {side}), {kind}_texts) AS {kind}s" for kind in ("probe", "target"))
+    tiles = settle(members.groupBy("pivot").agg(*measures).where("is_open").selectExpr("pivot", *counts))
     as_target = "transform(sequence(0, probes - 1), tile -> (tile, pmod(xxhash64(text_id), targets), false))"
     as_probe = "transform(sequence(0, targets - 1), tile -> (pmod(xxhash64(text_id), probes), tile, true))"
     places = "ARRAY<STRUCT<probe_tile BIGINT, target_tile BIGINT, is_probe BOOLEAN>>"
@@ -209,7 +218,7 @@ def _compare(members: DataFrame, vectors: DataFrame, similarity: Similarity) ->
             f"inline(concat(cast({as_target} AS {places}), if(is_probe, cast({as_probe} AS {places}), array())))",
         )
         .join(vectors.drop("rarity", "size"), "text_id")
-        .repartition(task_count(members.sparkSession), *keys)
+        .repartition(tasks, *keys)
         .groupBy(*keys)
         .applyInArrow(link_tile, "a BIGINT, b BIGINT")
     )
