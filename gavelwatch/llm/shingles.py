@@ -4,6 +4,10 @@ There are about as many distinct shingles as words, so their frequencies can be
 joined back row by row at a bearable cost. Instead each block of texts sends its distinct shingles,
 counted and packed into arrays, to the buckets that own their hash ranges. A bucket answers only for
 the shingles that occur in two or more texts. Any other has frequency one, and that is most of them.
+
+Among millions of blocks those arrays would shrink to single entries, and the bucket of a common shingle
+would hear from every block. So no task addresses more than FAN_OUT others. A hash range that is then too
+wide for one task is shared by relays, each of which sums the counts of some blocks and asks on their behalf.
 """
 
 import math
@@ -22,10 +26,14 @@ from pyspark.sql import functions as F
 from gavelwatch.llm.frames import settle
 from gavelwatch.llm.words import Words, list_array, list_offsets, numbered_blocks, offsets_of, strings
 from gavelwatch.operators.skew import task_count
+from gavelwatch.sources.scratch import release
 
 # The bytes of text per block, and per bucket of shingles. A task holds one or the other in memory.
 BLOCK_BYTES = 4 * 2**20
 
+# Keeps arrays at about 80 shingles. Relays are needed from 32 GB of text on, and a second tier from 256 TB on.
+FAN_OUT = 8192
+
 # Words are the lower-cased runs of letters, marks and digits.
 _BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 
@@ -33,6 +41,7 @@ _BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _QUESTIONS = "bucket BIGINT, block BIGINT, hashes ARRAY<BIGINT>, texts ARRAY<INT>"
+_RELAYED_QUESTIONS = "bucket BIGINT, block BIGINT, hashes ARRAY<BIGINT>, texts ARRAY<BIGINT>"
 _ANSWERS = "block BIGINT, hashes ARRAY<BIGINT>, frequencies ARRAY<BIGINT>"
 
 
@@ -70,8 +79,7 @@ class Shingles:
 
     def frequencies(self, answers: pa.Table) -> np.ndarray:
         """In how many texts each shingle occurs, given the rows of ``shared_frequencies`` for these texts' block."""
-        places = pc.index_in(self.hashes, pc.list_flatten(answers["hashes"]))
-        return pc.list_flatten(answers["frequencies"]).take(places).fill_null(1).to_numpy()
+        return _look_up(self.hashes, answers)
 
     def weights(self, frequencies: np.ndarray, n_texts: int) -> np.ndarray:
         """Sublinear term frequency times an inverse document frequency that runs from 1, in all texts, to 2, in one.
@@ -100,16 +108,39 @@ def distinct_texts(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     return settle(numbered.selectExpr("*", "octet_length(text) AS size", "unhex(sha2(text, 256)) AS digest"))
 
 
-def shared_frequencies(texts: DataFrame, width: int) -> DataFrame:
-    """Stored rows of ``(block, hashes, frequencies)`` for the shingles that occur in several ``distinct_texts``."""
-    size = texts.agg(F.sum("size")).first()[0] or 0
-    buckets = max(4 * task_count(texts.sparkSession), math.ceil(size / BLOCK_BYTES))
-    return settle(
-        texts.select("block", "text")
-        .mapInArrow(partial(_ask, width, buckets), _QUESTIONS)
-        .groupBy("bucket")
-        .applyInArrow(_answer, _ANSWERS)
-    )
+def shared_frequencies(
+    texts: DataFrame, width: int, bucket_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
+    """Stored rows of ``(block, hashes, frequencies)`` for the shingles that occur in several ``distinct_texts``.
+
+    ``bucket_bytes`` and ``fan_out`` only bound the tasks; they never change a frequency.
+    """
+    needed = math.ceil((texts.agg(F.sum("size")).first()[0] or 0) / bucket_bytes)
+    buckets = min(max(4 * task_count(texts.sparkSession), needed), fan_out)
+    questions = texts.select("block", "text").mapInArrow(partial(_ask, width, buckets), _QUESTIONS)
+    return _resolve(questions, buckets, needed, fan_out)
+
+
+def _resolve(questions: DataFrame, buckets: int, needed: int, fan_out: int) -> DataFrame:
+    """The stored answers to questions that lie in ``buckets`` hash ranges and are enough for ``needed`` tasks."""
+    relays = math.ceil(needed / buckets)
+    if relays <= 1:
+        return settle(questions.groupBy("bucket").applyInArrow(_answer, _ANSWERS))
+    finer = buckets * min(relays, fan_out)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        hashes, counts, _ = _sum_by_hash(asked)
+        return pa.table(_questions(asked["relay"][0].as_py(), hashes, counts, finer))
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return _replies(asked, _look_up(pc.list_flatten(asked["hashes"]).to_numpy(), answers))
+
+    routed = settle(questions.withColumn("relay", F.col("bucket") * relays + F.pmod(F.xxhash64("block"), relays)))
+    answers = _resolve(routed.groupBy("relay").applyInArrow(pass_on, _RELAYED_QUESTIONS), finer, needed, fan_out)
+    askers = routed.select("relay", "block", "hashes").groupBy("relay")
+    replies = settle(askers.cogroup(answers.groupBy("block")).applyInArrow(pass_back, _ANSWERS))
+    release(routed, answers)
+    return replies
 
 
 def _lower_words(words: pa.Array) -> pa.ListArray:
@@ -124,24 +155,42 @@ def _ask(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         for block in np.unique(blocks):
             shingles = Shingles.of(batch["text"].filter(blocks == block), width)
             hashes, counts = np.unique(shingles.hashes, return_counts=True)
-            owners, starts = np.unique(hashes // (2**64 // buckets), return_index=True)
-            offsets = np.append(starts, len(hashes))
-            yield pa.record_batch(
-                {
-                    "bucket": owners,
-                    "block": np.full_like(owners, block),
-                    "hashes": list_array(offsets, hashes),
-                    "texts": list_array(offsets, counts.astype(np.int32)),
-                }
-            )
+            yield _questions(block, hashes, counts.astype(np.int32), buckets)
+
+
+def _questions(block: int, hashes: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Ascending hashes and their counts, as one row for each bucket that owns some of them."""
+    owners, starts = np.unique((hashes >> 2) // (2**62 // buckets), return_index=True)
+    offsets = np.append(starts, len(hashes))
+    return pa.record_batch(
+        {
+            "bucket": owners,
+            "block": np.full_like(owners, block),
+            "hashes": list_array(offsets, hashes),
+            "texts": list_array(offsets, counts),
+        }
+    )
+
+
+def _sum_by_hash(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes of some questions, their summed counts, and each asked hash's place among them."""
+    hashes, places = np.unique(pc.list_flatten(asked["hashes"]).to_numpy(), return_inverse=True)
+    return hashes, np.bincount(places, pc.list_flatten(asked["texts"]).to_numpy()).astype(np.int64), places
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    lists = asked["hashes"].combine_chunks()
-    hashes = lists.flatten().to_numpy()
-    _, which = np.unique(hashes, return_inverse=True)
-    frequencies = np.bincount(which, pc.list_flatten(asked["texts"]).to_numpy()).astype(np.int64)[which]
-    is_shared = frequencies > 1
+    _, counts, places = _sum_by_hash(asked)
+    return _replies(asked, counts[places])
+
+
+def _replies(asked: pa.Table, frequencies: np.ndarray) -> pa.Table:
+    """For each question, those of its hashes that are shared, given the frequency of every asked hash."""
+    lists, is_shared = asked["hashes"].combine_chunks(), frequencies > 1
     offsets = offsets_of(is_shared)[list_offsets(lists)]
-    answers = [asked["block"], list_array(offsets, hashes[is_shared]), list_array(offsets, frequencies[is_shared])]
-    return pa.table(answers, ["block", "hashes", "frequencies"]).filter(np.diff(offsets) > 0)
+    shared = [list_array(offsets, values[is_shared]) for values in (lists.flatten().to_numpy(), frequencies)]
+    return pa.table([asked["block"], *shared], ["block", "hashes", "frequencies"]).filter(np.diff(offsets) > 0)
+
+
+def _look_up(hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
+    places = pc.index_in(hashes, pc.list_flatten(answers["hashes"]))
+    return pc.list_flatten(answers["frequencies"]).take(places).fill_null(1).to_numpy()
