@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gavelwatch.llm import byte_bpe, exact_dedup, fingerprints, language_id, licences, lm_scoring, near_dedup, packing
 from gavelwatch.llm.frames import read_corpus_table, settle
+from gavelwatch.llm.licence_templates import STANDARD_TEMPLATES, load_templates
 from gavelwatch.llm.token_counts import INSERT, TokenLedger, count_tokens
 from gavelwatch.llm.vocabularies import BYTE_BPE, MULTILINGUAL_BYTE_BPE, WORD_BPE, load_vocabulary
 
@@ -85,9 +86,10 @@ def score_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return lm_scoring.cross_entropy_difference(docs, load_vocabulary(BYTE_BPE, tokenizer_dir))
 
 
-def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the standard licences that it declares."""
-    return licences.scan_licences(read_corpus_table(spark, data_dir))
+def scan_licences(spark: SparkSession, data_dir: str, templates_dir: str | None = None) -> DataFrame:
+    """Every document with the licences that it declares: the standard ones, and each ``LICENCE.txt`` of a folder."""
+    further = load_templates(templates_dir) if templates_dir else []
+    return licences.scan_licences(read_corpus_table(spark, data_dir), [*STANDARD_TEMPLATES, *further])
 
 
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 Licences are named by their SPDX identifiers. The texts are those that their stewards publish.
 """
 
+from pathlib import Path
 from typing import NamedTuple
 
 
@@ -13,6 +14,14 @@ class Template(NamedTuple):
     text: str
 
 
+def load_templates(folder: str) -> list[Template]:
+    """A template for each file ``LICENCE.txt`` of a folder where the job starts, the layout of the SPDX list."""
+    files = sorted(Path(folder).glob("*.txt"))
+    if not files:
+        raise FileNotFoundError(f"No licence texts (*.txt) in {folder}")
+    return [Template(file.stem, file.read_text(encoding="utf-8", errors="replace")) for file in files]
+
+
 # The usual ways to name a licence in one sentence, and what goes into them.
 _NOTICES = (
     "Licensed under {}.",

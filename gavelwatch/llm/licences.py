@@ -28,8 +28,10 @@ _WORD, _TEMPLATE_WORD = r"[\p{L}\p{N}]+", r"[^\W_]+"
 # Both spellings of the word are read as the second.
 _SPELLINGS = ("licence", "license")
 
-# A run goes on over this many other sentences, such as a line with the holder's name.
-_MAX_GAP = 2
+# A run goes on over a few other sentences, such as a line with the holder's name, or over a few words,
+# such as a clause's number and heading, which are sentences of their own and have no bigram to go by.
+_MAX_GAP_SENTENCES = 2
+_MAX_GAP_WORDS = 12
 
 
 def scan_licences(
@@ -101,14 +103,18 @@ def _bigrams(words: Column) -> Column:
 def _passages(sentences: Column, places: Column) -> Column:
     """The bigrams of each passage, given the places of the sentences that are worded like a template."""
 
-    def is_far(place: Column, index: Column) -> Column:
-        return F.coalesce(F.abs(F.get(places, index) - place) > _MAX_GAP + 1, F.lit(True))
+    def words(first: Column, last: Column) -> Column:
+        return F.flatten(F.slice(sentences, first + 1, last - first + 1).words)
+
+    def is_break(before: Column, after: Column) -> Column:
+        gap = after - before - 1
+        return gap.isNull() | (gap > _MAX_GAP_SENTENCES) & (F.size(words(before + 1, after - 1)) > _MAX_GAP_WORDS)
 
     def between(first: Column, last: Column) -> Column:
-        return let(F.flatten(F.slice(sentences, first + 1, last - first + 1).words), _bigrams)
+        return let(words(first, last), _bigrams)
 
-    firsts = F.filter(places, lambda place, index: is_far(place, index - 1))
-    lasts = F.filter(places, lambda place, index: is_far(place, index + 1))
+    firsts = F.filter(places, lambda place, index: is_break(F.get(places, index - 1), place))
+    lasts = F.filter(places, lambda place, index: is_break(place, F.get(places, index + 1)))
     single = F.transform(places, lambda place: sentences[place].bigrams)
     whole = F.transform(F.slice(places, 1, 1), lambda _: between(F.lit(0), F.size(sentences)))
     return F.concat(single, F.zip_with(firsts, lasts, between), whole)

@@ -9,7 +9,7 @@ import pytest
 from gavelwatch.llm import jobs
 from gavelwatch.llm.licence_templates import LICENCE_TEXTS, STANDARD_TEMPLATES, Template
 from gavelwatch.llm.licences import scan_licences
-from tests.llm.corpus import documents, in_any_order, odd_rows, prose
+from tests.llm.corpus import documents, in_any_order, odd_rows, prose, write_documents
 from tests.support import plan_of
 
 
@@ -61,6 +61,30 @@ def test_pruning_loses_no_match(spark, threshold):
     assert scanned(spark, texts, templates, threshold) == [best(text) for text in texts]
 
 
+def test_a_long_licence_from_a_folder_is_found_across_its_numbered_headings(spark, tmp_path):
+    # The licence is made up for the test. Between its clauses stand three sentences of one word each.
+    terms = "\n".join(f"{number}.\nSection.\n(a)\n{prose(500 + number, 120)}" for number in range(1, 16))
+    (tmp_path / "Example-1.0.txt").write_text(terms)
+    texts = [f"{prose(1, 3000)}\n{part}\n{prose(2, 3000)}" for part in (terms, terms[: len(terms) // 2])]
+    data_dir = write_documents(tmp_path, [(number, text, "en", "web") for number, text in enumerate(texts)])
+    found = jobs.scan_licences(spark, data_dir, templates_dir=str(tmp_path))
+    assert sorted(found.collect()) == [
+        (0, "Example-1.0", pytest.approx(1, abs=0.01), ["Example-1.0"]),
+        (1, None, None, []),
+    ]
+
+
+def test_a_long_list_of_single_words_keeps_two_licences_apart(spark):
+    menu = prose(4, 400, line_words=1)
+    [(_, _, licences)] = scanned(spark, [f"{LICENCE_TEXTS['MIT']}\n{menu}\n{LICENCE_TEXTS['BSD-2-Clause']}"])
+    assert {"MIT", "BSD-2-Clause"} <= set(licences)
+
+
+def test_a_folder_without_licence_texts_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No licence texts"):
+        jobs.scan_licences(spark, str(tmp_path), templates_dir=str(tmp_path))
+
+
 def test_odd_rows_declare_nothing(spark):
     found = scan_licences(documents(spark, odd_rows())).collect()
     assert in_any_order(found) == in_any_order((row[0], None, None, []) for row in odd_rows())
