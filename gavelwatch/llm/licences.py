@@ -1,11 +1,12 @@
 """Licence scans by the Dice coefficient of word bigrams, in Spark expressions alone and without a shuffle.
 
 A licence is usually a small part of a document, so passages are compared, not only whole texts. A text
-is lower-cased, cut into sentences at line ends and full stops, and reduced to its words. The passages
-are each sentence that is worded like some template, each run of those, and if there is one, the whole text.
+is lower-cased, cut into sentences at line ends and full stops, and reduced to its words. Sentences that
+are worded like some template form runs, and a run may hold several licences. So the passages are every
+window of consecutive sentences within a run, and if there is a run, the whole text.
 
 Sets of sizes a and b have a Dice coefficient of at most 2 min(a, b) / (a + b). A passage is therefore
-intersected only with the templates whose size allows the threshold; no match is lost by that.
+compared only with the templates whose size allows the threshold; no match is lost by that.
 """
 
 import re
@@ -33,14 +34,21 @@ _SPELLINGS = ("licence", "license")
 _MAX_GAP_SENTENCES = 2
 _MAX_GAP_WORDS = 12
 
+# A window starts at the sentence `first`. Of its `size` distinct bigrams, a template has `shared` too.
+_WINDOW = "STRUCT<first INT, size INT, shared INT>"
+
+# The better match sorts higher. `brevity` is `first - last`, so that the shorter passage wins a tie.
+_MATCH = f"STRUCT<dice DOUBLE, precedence INT, brevity INT, last INT, window {_WINDOW}, licence STRING>"
+
 
 def scan_licences(
     docs: DataFrame, templates: Sequence[Template] = STANDARD_TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
     """``(doc_id, licence, dice, licences)`` for every row.
 
-    Each passage matches the one template that is most like it, if that reaches ``threshold``. ``licences``
-    lists all that are matched, in name order, and ``licence`` is that of the best match. Of equally good
+    Each passage matches the one template that is most like it, if that reaches ``threshold``. Of the matches
+    the best set without overlaps is kept, but a notice does not hide a licence around it. ``licences``
+    lists all that are kept, in name order, and ``licence`` is that of the best match. Of equally good
     templates the longer wins, then the first by name. A text without a match, as a null or empty one, has
     a null ``licence`` and ``dice``, and no ``licences``. A text of any length is scanned whole. Null ids
     and repeated rows pass through, other columns are ignored, and no rows give no rows.
@@ -53,19 +61,6 @@ def scan_licences(
     # The list is parsed as one expression, and the optimizer turns it into a hash set.
     known = ", ".join(f"'{bigram}'" for bigram in sorted({""}.union(*(bigrams for bigrams, _ in prepared))))
 
-    def best_match(bigrams: Column) -> Column:
-        def dice(shared: Column, template: Column) -> Column:
-            return F.try_divide(2 * shared, F.size(bigrams) + F.size(template.bigrams))
-
-        def may_match(template: Column) -> Column:
-            return dice(F.least(F.size(bigrams), F.size(template.bigrams)), template) >= threshold
-
-        def match(template: Column) -> Column:
-            score = dice(F.size(F.array_intersect(bigrams, template.bigrams)), template)
-            return F.struct(score.alias("dice"), template.precedence, template.licence.alias("licence"))
-
-        return F.array_max(F.transform(F.filter(catalogue, may_match), match))
-
     def verdict(matches: Column) -> Column:
         best, names = F.array_max(matches), F.array_sort(F.array_distinct(matches.licence))
         return F.struct(best.licence.alias("licence"), best.dice.alias("dice"), names.alias("licences"))
@@ -75,8 +70,7 @@ def scan_licences(
     hits = f"size(filter(sentence.bigrams, bigram -> bigram IN ({known})))"
     is_alike = f"{hits} >= greatest({least_share} * size(sentence.bigrams), 1)"
     places = F.expr(f"array_compact(transform(sentences, (sentence, place) -> if({is_alike}, place, NULL)))")
-    passages = let(places, lambda found: _passages(F.col("sentences"), found))
-    matches = F.filter(F.transform(passages, best_match), lambda best: best.dice >= threshold)
+    matches = let(places, lambda found: _matches(F.col("sentences"), found, catalogue, threshold))
     return docs.select("doc_id", F.explode(F.array(_sentences(whole_text()))).alias("sentences")).select(
         "doc_id", F.inline(F.array(let(matches, verdict)))
     )
@@ -100,21 +94,194 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.transform(following, lambda word, place: F.concat(words[place], F.lit(" "), word)))
 
 
-def _passages(sentences: Column, places: Column) -> Column:
-    """The bigrams of each passage, given the places of the sentences that are worded like a template."""
+def _matches(sentences: Column, places: Column, catalogue: Column, threshold: float) -> Column:
+    """The matches to keep, given the places of the sentences that are worded like a template."""
 
-    def words(first: Column, last: Column) -> Column:
-        return F.flatten(F.slice(sentences, first + 1, last - first + 1).words)
+    def between(first: Column, last: Column) -> Column:
+        return F.slice(sentences, first + 1, last - first + 1)
 
     def is_break(before: Column, after: Column) -> Column:
-        gap = after - before - 1
-        return gap.isNull() | (gap > _MAX_GAP_SENTENCES) & (F.size(words(before + 1, after - 1)) > _MAX_GAP_WORDS)
+        gap, words = after - before - 1, F.flatten(between(before + 1, after - 1).words)
+        return gap.isNull() | (gap > _MAX_GAP_SENTENCES) & (F.size(words) > _MAX_GAP_WORDS)
 
-    def between(first: Column, last: Column) -> Column:
-        return let(words(first, last), _bigrams)
+    def in_run(first: Column, last: Column) -> Column:
+        def search(steps: Column) -> Column:
+            bigrams = F.array_distinct(F.flatten(steps).bigram)
+            templates = let(bigrams, lambda found: _within_reach(found, catalogue, threshold))
+            return F.flatten(F.transform(templates, lambda template: _window_matches(steps, template, threshold)))
+
+        return let(let(_steps(sentences, first, last), search), lambda matches: _kept(matches, threshold))
+
+    def in_whole(bigrams: Column) -> Column:
+        def may_match(template: Column) -> Column:
+            return _dice(F.least(F.size(bigrams), F.size(template.bigrams)), F.size(bigrams), template) >= threshold
+
+        def match(template: Column) -> Column:
+            whole = _window(F.lit(0), F.size(bigrams), F.size(F.array_intersect(bigrams, template.bigrams)))
+            return _match(whole, F.size(sentences) - 1, template)
+
+        return F.array_max(F.transform(F.filter(catalogue, may_match), match))
 
     firsts = F.filter(places, lambda place, index: is_break(F.get(places, index - 1), place))
     lasts = F.filter(places, lambda place, index: is_break(place, F.get(places, index + 1)))
-    single = F.transform(places, lambda place: sentences[place].bigrams)
-    whole = F.transform(F.slice(places, 1, 1), lambda _: between(F.lit(0), F.size(sentences)))
-    return F.concat(single, F.zip_with(firsts, lasts, between), whole)
+    whole = F.transform(F.slice(places, 1, 1), lambda _: let(let(F.flatten(sentences.words), _bigrams), in_whole))
+
+    def with_whole(kept: Column) -> Column:
+        def stands(match: Column) -> Column:
+            return (match.dice >= threshold) & ~F.exists(kept, lambda other: _covers(other, match) & (other >= match))
+
+        return F.concat(kept, F.filter(whole, stands))
+
+    return let(F.flatten(F.zip_with(firsts, lasts, in_run)), with_whole)
+
+
+def _within_reach(bigrams: Column, catalogue: Column, threshold: float) -> Column:
+    """The templates that some subset of the bigrams matches. The best subset is that of the shared ones."""
+
+    def may_match(template: Column) -> Column:
+        size, shared = F.size(bigrams), F.size(F.array_intersect(bigrams, template.bigrams))
+        is_large_enough = _dice(size, size, template) >= threshold
+        return is_large_enough & let(shared, lambda count: _dice(count, count, template) >= threshold)
+
+    return F.filter(catalogue, may_match)
+
+
+def _steps(sentences: Column, first: Column, last: Column) -> Column:
+    """For each sentence of a run, the bigrams that ``end`` in it, of which there is at least one.
+
+    Each has the sentence of its ``start``, and that where it started the time ``before``. It is new to
+    just the windows that begin after the latter and no later than the former.
+    """
+
+    def ending_in(place: Column) -> Column:
+        def occurrence(bigram: Column, start: Column) -> Column:
+            return F.struct(bigram.alias("bigram"), start.alias("start"), place.alias("end"))
+
+        inner = F.transform(sentences[place].bigrams, lambda bigram: occurrence(bigram, place))
+        bridge = F.concat_ws(" ", F.element_at(sentences[place - 1].words, -1), sentences[place].words[0])
+        return F.when(place == first, inner).otherwise(F.array_append(inner, occurrence(bridge, place - 1)))
+
+    def linked(by_bigram: Column) -> Column:
+        def link(this: Column, index: Column) -> Column:
+            previous = F.get(by_bigram, index - 1)
+            before = F.when(previous.bigram == this.bigram, previous.start).otherwise(-1)
+            return F.struct(*(this[name].alias(name) for name in ("end", "start", "bigram")), before.alias("before"))
+
+        return F.sort_array(F.transform(by_bigram, link))
+
+    def grouped(by_end: Column) -> Column:
+        def cut(opening: Column, following: Column) -> Column:
+            return F.slice(by_end, opening + 1, F.coalesce(following, F.size(by_end)) - opening)
+
+        indices = F.sequence(F.lit(0), F.size(by_end) - 1)
+        openings = F.filter(indices, lambda index: ~by_end[index].end.eqNullSafe(F.get(by_end, index - 1).end))
+        return let(openings, lambda found: F.zip_with(found, F.slice(found, 2, F.size(found)), cut))
+
+    return let(let(F.sort_array(F.flatten(F.transform(F.sequence(first, last), ending_in))), linked), grouped)
+
+
+def _window_matches(steps: Column, template: Column, threshold: float) -> Column:
+    """The windows of a run that match a template. Each sentence opens one and lengthens all that are open.
+
+    A window is closed once it has outgrown the template, or has the same bigrams as the next shorter one,
+    which from then on scores the same. So the template's size bounds the open ones, however long the run.
+    """
+
+    def advance(state: Column, step: Column) -> Column:
+        place = step.bigrams[0].end
+
+        def lengthen(window: Column) -> Column:
+            def new(bigrams: Column) -> Column:
+                return F.size(F.filter(bigrams, lambda one: (one.before < window.first) & (window.first <= one.start)))
+
+            return _window(window.first, window.size + new(step.bigrams), window.shared + new(step.shared))
+
+        def still_open(windows: Column) -> Column:
+            def is_open(window: Column, index: Column) -> Column:
+                fits = _dice(F.size(template.bigrams), window.size, template) >= threshold
+                return fits & ~window.size.eqNullSafe(F.get(windows, index + 1).size)
+
+            return F.filter(windows, is_open)
+
+        windows = F.transform(F.array_append(state.windows, _window(place, F.lit(0), F.lit(0))), lengthen)
+        return progress(let(windows, still_open), place, found_so_far(state))
+
+    def found_so_far(state: Column) -> Column:
+        matching = F.filter(state.windows, lambda window: _dice(window.shared, window.size, template) >= threshold)
+        matches = F.transform(matching, lambda window: _match(window, state.last, template))
+        return F.when(F.size(matching) > 0, F.array_append(state.found, matches)).otherwise(state.found)
+
+    def progress(windows: Column, last: Column, found: Column) -> Column:
+        return F.struct(windows.alias("windows"), last.alias("last"), found.alias("found"))
+
+    def with_shared(bigrams: Column) -> Column:
+        shared = F.filter(bigrams, lambda one: F.array_contains(template.bigrams, one.bigram))
+        return F.struct(bigrams.alias("bigrams"), shared.alias("shared"))
+
+    start = progress(F.array().cast(f"ARRAY<{_WINDOW}>"), F.lit(-1), F.array().cast(f"ARRAY<ARRAY<{_MATCH}>>"))
+    return F.flatten(F.aggregate(F.transform(steps, with_shared), start, advance, found_so_far))
+
+
+def _kept(matches: Column, threshold: float) -> Column:
+    """The best set of matches apart, and from the best down, the notices within those and the licences around them."""
+
+    def consider(kept: Column, match: Column) -> Column:
+        gives_way = F.exists(kept, lambda other: _covers(other, match) & ((other >= match) | _covers(match, other)))
+        return F.when(gives_way, kept).otherwise(F.array_append(kept, match))
+
+    return F.aggregate(F.sort_array(matches, asc=False), _best_apart(matches, threshold), consider)
+
+
+def _best_apart(matches: Column, threshold: float) -> Column:
+    """The matches without overlap that together share the most bigrams beyond what the threshold asks.
+
+    Taking the best one first would not do: the end of a licence and the start of a similar one may together
+    score higher than either. So each plan holds the best set up to its ``last`` sentence.
+    """
+
+    def best_per_window(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, index: ~one.span.eqNullSafe(F.get(ordered, index + 1).span)).match
+
+    def with_span(match: Column) -> Column:
+        return F.struct(F.array(match.last, -match.brevity).alias("span"), match.alias("match"))
+
+    def plan(last: Column, surplus: Column, kept: Column) -> Column:
+        return F.struct(last.alias("last"), surplus.alias("surplus"), kept.alias("kept"))
+
+    def consider(plans: Column, match: Column) -> Column:
+        def before(place: Column) -> Column:
+            return F.filter(plans, lambda earlier: earlier.last < place)
+
+        base = F.element_at(before(match.window.first), -1)
+        surplus = base.surplus + match.window.shared * (1 - F.try_divide(F.lit(threshold), match.dice))
+        improved = F.array_append(before(match.last), plan(match.last, surplus, F.array_append(base.kept, match)))
+        return F.when(surplus > F.element_at(plans, -1).surplus, improved).otherwise(plans)
+
+    start = F.array(plan(F.lit(-1), F.lit(0.0), F.array().cast(f"ARRAY<{_MATCH}>")))
+    candidates = let(F.sort_array(F.transform(matches, with_span)), best_per_window)
+    return F.element_at(F.aggregate(candidates, start, consider), -1).kept
+
+
+def _covers(match: Column, other: Column) -> Column:
+    """Whether a match overlaps the other and is large enough to account for half of the other's shared bigrams."""
+    overlaps = (other.window.first <= match.last) & (match.window.first <= other.last)
+    return overlaps & (2 * match.window.size >= other.window.shared)
+
+
+def _window(first: Column, size: Column, shared: Column) -> Column:
+    return F.struct(first.alias("first"), size.alias("size"), shared.alias("shared"))
+
+
+def _match(window: Column, last: Column, template: Column) -> Column:
+    return F.struct(
+        _dice(window.shared, window.size, template).alias("dice"),
+        template.precedence.alias("precedence"),
+        (window.first - last).alias("brevity"),
+        last.alias("last"),
+        window.alias("window"),
+        template.licence.alias("licence"),
+    )
+
+
+def _dice(shared: Column, size: Column, template: Column) -> Column:
+    return F.try_divide(2 * shared, size + F.size(template.bigrams))

@@ -2,7 +2,8 @@
 
 import random
 import textwrap
-from itertools import pairwise
+from collections import namedtuple
+from itertools import pairwise, permutations
 
 import pytest
 
@@ -80,6 +81,74 @@ def test_a_long_list_of_single_words_keeps_two_licences_apart(spark):
     assert {"MIT", "BSD-2-Clause"} <= set(licences)
 
 
+@pytest.mark.parametrize("separator", ["\n", "\n\nCopyright 2020 Example\n\n"])
+def test_licences_that_follow_each_other_are_all_found(spark, separator):
+    groups = [*permutations(LICENCE_TEXTS, 2), list(LICENCE_TEXTS) * 3]
+    found = scanned(spark, [separator.join(LICENCE_TEXTS[name] for name in group) for group in groups])
+    assert [row[1:] for row in found] == [(1.0, sorted(set(group))) for group in groups]
+
+
+def test_a_window_across_two_similar_licences_displaces_neither(spark):
+    # The edits are made up for the test. They leave the end of the first and the start of the second verbatim.
+    first = LICENCE_TEXTS["BSD-3-Clause"].replace("source code", "the Example sources").replace("holder", "owner")
+    second = LICENCE_TEXTS["BSD-2-Clause"].replace("COPYRIGHT HOLDER", "EXAMPLE AUTHOR")
+    [(_, _, licences)] = scanned(spark, [f"{first}\n{second}\n{prose(1, 500)}"])
+    assert licences == ["BSD-2-Clause", "BSD-3-Clause"]
+
+
+def test_a_notice_inside_a_licence_does_not_hide_it(spark):
+    text = LICENCE_TEXTS["MIT"].replace("THE SOFTWARE IS", "All rights reserved. THE SOFTWARE IS")
+    [(_, _, licences)] = scanned(spark, [f"{text}\n{LICENCE_TEXTS['BSD-3-Clause']}"])
+    assert licences == ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved", "MIT"]
+
+
+def test_a_window_spans_any_number_of_repeated_lines(spark):
+    text = LICENCE_TEXTS["MIT"].replace("THE SOFTWARE IS", "The Software.\n" * 2000 + "THE SOFTWARE IS")
+    assert scanned(spark, [f"{text}\n{LICENCE_TEXTS['GPL-3.0']}"]) == [("MIT", 1.0, ["GPL-3.0", "MIT"])]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_windows_give_what_scoring_each_one_afresh_gives(spark, threshold):
+    rng = random.Random(1)
+    wordings = [rng.choices("abcde", k=rng.randint(3, 25)) for _ in range(20)]
+    texts = [[rng.choices("abcde", k=rng.randint(2, 6)) for _ in range(rng.randint(1, 12))] for _ in range(150)]
+    # Every bigram is in some template, so each text is a single run.
+    assert len({bigram for words in wordings for bigram in pairwise(words)}) == 25
+
+    Match = namedtuple("Match", "dice length precedence brevity first stop size shared")
+
+    def covers(match, other):
+        return match.first < other.stop and other.first < match.stop and 2 * match.size >= other.shared
+
+    def best(lines):
+        matches, plans = [], [(0.0, [])]
+        for stop in range(1, len(lines) + 1):
+            plans.append(plans[-1])
+            for first in reversed(range(stop)):
+                own, scored = set(pairwise(word for line in lines[first:stop] for word in line)), []
+                for number, other in enumerate(set(pairwise(words)) for words in wordings):
+                    shared = len(own & other)
+                    dice = 2 * shared / (len(own) + len(other))
+                    scored.append(Match(dice, len(other), -number, first - stop, first, stop, len(own), shared))
+                matches += [match for match in scored if match.dice >= threshold]
+                top, (surplus, kept) = max(scored), plans[first]
+                if (surplus := surplus + top.shared * (1 - threshold / top.dice)) > plans[stop][0]:
+                    plans[stop] = (surplus, [*kept, top])
+        kept = plans[-1][1]
+        for match in sorted(matches, reverse=True):
+            if not any(covers(other, match) and (other >= match or covers(match, other)) for other in kept):
+                kept.append(match)
+        # The last window scored is the whole text.
+        if top.dice >= threshold and not any(covers(other, top) and other >= top for other in kept):
+            kept.append(top)
+        names = {match: f"L{-match.precedence:02}" for match in kept}
+        return (names[max(kept)], max(kept).dice, sorted(set(names.values()))) if kept else (None, None, [])
+
+    templates = [Template(f"L{number:02}", " ".join(words)) for number, words in enumerate(wordings)]
+    found = scanned(spark, ["\n".join(map(" ".join, lines)) for lines in texts], templates, threshold)
+    assert found == [best(lines) for lines in texts]
+
+
 def test_a_folder_without_licence_texts_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No licence texts"):
         jobs.scan_licences(spark, str(tmp_path), templates_dir=str(tmp_path))
