@@ -6,19 +6,24 @@ continues one. It shows its speaker marker and a few features of its shape. Vite
 most probable states of all lines together, and the turns are then rendered in one format.
 
 Features, counting and rendering are Spark expressions. Python sees only the lines' feature codes.
+
+A transcript too long for one row may come in parts. Each is told the speakers of the whole and reduced to
+its best scores from state to state. Those few numbers give the states at the cuts, so the parts are
+decoded apart and still follow the most probable path of the whole.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelwatch.functions.sql import identifier
 from gavelwatch.llm.expressions import let
-from gavelwatch.llm.frames import whole_text
+from gavelwatch.llm.frames import settle, whole_text
 from gavelwatch.llm.words import list_array, list_offsets
 
 # The labels under which each role usually appears. How far a label is to be trusted is learned.
@@ -37,6 +42,9 @@ FEATURES = {"marker": 4 * (len(ROLES) + 4), "length": 12, "ending": 4}
 
 _OVERALL_SHARE = 0.01
 
+# What a part needs of the others: the speakers of the whole, and the emptiness and state of the line before it.
+_CONTEXT = "STRUCT<speakers STRUCT<names ARRAY<STRING>, markers BIGINT>, follows_empty BOOLEAN, state INT>"
+
 # The canonical form of a turn (ChatML).
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -52,31 +60,45 @@ class TranscriptModel:
     transitions: np.ndarray
     emissions: tuple[np.ndarray, ...]
 
-    def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The most probable state of every line of several transcripts, which advance together line by line."""
+    def decode(self, features: np.ndarray, offsets: np.ndarray, bounds: np.ndarray | None = None) -> np.ndarray:
+        """The most probable state of every line of several transcripts, which advance together line by line.
+
+        ``bounds`` may give each the state before its first line and that of its last; N_STATES stands for none.
+        """
+        entering, leaving = np.full((2, len(offsets) - 1), N_STATES) if bounds is None else bounds.T
+        scores, origins, is_first = self._forward(features, offsets, entering)
+        states, lines = scores.argmax(axis=1).astype(np.int32), offsets[1:] - 1
+        states[lines] = np.where(leaving < N_STATES, leaving, states[lines])
+        while len(lines := lines[~is_first[lines]] - 1):
+            states[lines] = origins[lines + 1, states[lines + 1]]
+        return states
+
+    def crossings(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each part, the best score from each state before it, or from none, to each state of its last line."""
+        ends = [self._forward(features, offsets, state)[0][offsets[1:] - 1] for state in range(N_STATES + 1)]
+        return np.stack(ends, axis=1)
+
+    def _forward(self, features: np.ndarray, offsets: np.ndarray, entering: np.ndarray | int) -> tuple[np.ndarray, ...]:
         scores = sum(table[codes] for table, codes in zip(self.emissions, features.T, strict=True))
         is_first = np.zeros(len(features) + 1, bool)
         is_first[offsets] = True
         origins = np.zeros(scores.shape, np.int8)
 
         lines = offsets[:-1]
-        scores[lines] += self.transitions[-1]
+        scores[lines] += self.transitions[entering]
         while len(lines := lines[~is_first[lines + 1]] + 1):
             paths = scores[lines - 1, :, None] + self.transitions[:-1]
             origins[lines] = paths.argmax(axis=1)
             scores[lines] += paths.max(axis=1)
+        return scores, origins, is_first
 
-        states, lines = scores.argmax(axis=1).astype(np.int32), offsets[1:] - 1
-        while len(lines := lines[~is_first[lines]] - 1):
-            states[lines] = origins[lines + 1, states[lines + 1]]
-        return states
 
-
-def fit_transcript_model(annotated: DataFrame) -> TranscriptModel:
+def fit_transcript_model(annotated: DataFrame, key: str | None = None) -> TranscriptModel:
     """Count over all rows of ``turns ARRAY<STRUCT<role, raw>>``: transcripts cut into turns, markers and all.
 
     Turns without a known role are left out, and a null ``raw`` is an empty line. Smoothing keeps the
-    model defined, if not useful, without any rows.
+    model defined, if not useful, without any rows. Given a column ``key``, rows that agree in it are one
+    transcript, in the order of their column ``part``, which numbers them from 0.
     """
 
     def states_of(turn: Column) -> Column:
@@ -85,10 +107,13 @@ def fit_transcript_model(annotated: DataFrame) -> TranscriptModel:
 
     turns = F.filter("turns", lambda turn: turn.role.isin(*ROLES))
     lines = F.flatten(F.transform(turns, lambda turn: _lines(turn.raw)))
+    states = F.flatten(F.transform(turns, states_of))
+    rows = annotated.select(*_position(key), lines.alias("lines"), states.alias("state"))
+    rows = _with_context(rows, _keys_in_parts(annotated, key), F.try_element_at("state", F.lit(-1)))
     # There are at most some ten thousand combinations of two states and the features, however many lines.
     combinations = (
-        annotated.select(F.flatten(F.transform(turns, states_of)).alias("state"), _features(lines).alias("codes"))
-        .selectExpr("*", f"slice(array_prepend(state, {N_STATES}), 1, size(state)) AS previous")
+        rows.withColumn("codes", _features(F.col("lines"), F.col("context")))
+        .selectExpr("*", f"slice(array_prepend(state, nvl(context.state, {N_STATES})), 1, size(state)) AS previous")
         .selectExpr("inline(arrays_zip(previous, state, codes))")
         .groupBy("previous", "state", "codes")
         .count()
@@ -107,7 +132,7 @@ def fit_transcript_model(annotated: DataFrame) -> TranscriptModel:
     return TranscriptModel(log_transitions, tuple(np.log(_smoothed(table)) for table in emissions))
 
 
-def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
+def format_transcripts(transcripts: DataFrame, model: TranscriptModel, key: str | None = None) -> DataFrame:
     """Replace the column ``transcript`` by ``turns``, an array of ``(role, content)``, and their ``rendered`` text.
 
     A turn's content is its lines without the opening marker and the white space around them; turns
@@ -115,19 +140,26 @@ def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFr
     of any length is parsed whole. Of equally probable paths, that through the earlier states wins.
     Repeated rows and other columns pass through, apart from any named ``turns`` or ``rendered``, and no
     rows give no rows.
+
+    Given a column ``key``, rows that agree in it are one transcript, cut between lines and numbered from 0
+    by their column ``part``. Each part keeps its row, and a turn that spans a cut has a piece in both.
     """
 
-    def viterbi(features: pa.Array) -> pa.Array:
-        codes = pc.list_flatten(features, recursive=True).to_numpy().reshape(-1, len(FEATURES))
-        return list_array(list_offsets(features), model.decode(codes, list_offsets(features)))
+    def viterbi(features: pa.Array, bounds: pa.Array) -> pa.Array:
+        offsets, states = list_offsets(features), pc.list_flatten(bounds).to_numpy().reshape(-1, 2)
+        return list_array(offsets, model.decode(_codes(features), offsets, states))
 
-    # A generator of one row keeps the features' lambdas out of the Python call, where Spark cannot plan them.
-    described = let(_lines(F.col("transcript")), lambda lines: F.struct(lines, _features(lines)))
     passing = [name for name in transcripts.columns if name.lower() not in ("transcript", "turns", "rendered")]
     row = F.struct(*map(identifier, passing)).alias("row")
+    in_parts = _keys_in_parts(transcripts, key)
+    rows = transcripts.select(row, *_position(key), _lines(F.col("transcript")).alias("lines"))
+    rows, bounds = _with_context(rows, in_parts, F.lit(N_STATES)), F.lit([N_STATES, N_STATES])
+    if in_parts is not None:
+        cuts = _states_at_cuts(_with_features(rows.join(in_parts, "key", "left_semi")), model)
+        rows, bounds = rows.join(cuts, ["key", "part"], "left"), F.coalesce("bounds", bounds)
     return (
-        transcripts.select(row, F.inline(F.array(described)).alias("lines", "features"))
-        .select("row", "lines", F.arrow_udf(viterbi, "ARRAY<INT>")("features").alias("states"))
+        _with_features(rows)
+        .select("row", "lines", F.arrow_udf(viterbi, "ARRAY<INT>")("features", bounds).alias("states"))
         .select("row.*", _turns(F.col("lines"), F.col("states")).alias("turns"))
         .withColumn("rendered", render_turns(F.col("turns")))
     )
@@ -143,6 +175,80 @@ def render_turns(turns: Column) -> Column:
     return F.array_join(F.transform(turns, render), "")
 
 
+def _position(key: str | None) -> list[Column]:
+    """The columns ``key`` and ``part``, if there are any. Within a struct, a null key joins like any other."""
+    return [F.struct(F.col(identifier(key)).alias("id")).alias("key"), F.col("part")] if key else []
+
+
+def _keys_in_parts(transcripts: DataFrame, key: str | None) -> DataFrame | None:
+    """The ``key`` of each transcript that has several parts, or None if there is no such transcript."""
+    if key is None:
+        return None
+    keys = settle(transcripts.select(*_position(key)).where("part > 0").select("key").distinct())
+    return None if keys.isEmpty() else keys
+
+
+def _with_context(rows: DataFrame, in_parts: DataFrame | None, last_state: Column) -> DataFrame:
+    """Add ``context``: what the other parts tell about a part's ``lines``. It is null for a whole transcript."""
+    if in_parts is None:
+        return rows.withColumn("context", F.lit(None).cast(_CONTEXT))
+    summaries = settle(
+        rows.join(in_parts, "key", "left_semi")
+        .withColumn("speakers", let(F.transform("lines", _label), _speakers))
+        .withColumns({"ends_empty": F.try_element_at("lines", F.lit(-1)) == "", "last_state": last_state})
+        .select("key", "part", "speakers", "ends_empty", "last_state")
+    )
+    in_order = Window.partitionBy("key").orderBy("part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    names = F.flatten(F.sort_array(F.collect_list(F.struct("part", "speakers.names"))).names)
+    wholes = summaries.groupBy("key").agg(
+        F.slice(F.array_distinct(names), 1, 2).alias("names"), F.sum("speakers.markers").alias("markers")
+    )
+    context = F.struct(
+        F.struct("names", "markers").alias("speakers"),
+        F.last("ends_empty", ignorenulls=True).over(earlier).alias("follows_empty"),
+        F.last("last_state", ignorenulls=True).over(earlier).alias("state"),
+    )
+    contexts = summaries.join(wholes, "key").select("key", "part", context.alias("context"))
+    return rows.join(settle(contexts), ["key", "part"], "left")
+
+
+def _states_at_cuts(parts: DataFrame, model: TranscriptModel) -> DataFrame:
+    """``(key, part, bounds)``: the state before each part and that of its last line, on the best path of the whole."""
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def crossings(features: pa.Array) -> pa.Array:
+        tables = model.crossings(_codes(features), list_offsets(features))
+        return pa.array([table.ravel() for table in tables], pa.list_(pa.float64()))
+
+    def best_path(whole: pa.Table) -> pa.Table:
+        whole = whole.sort_by("part")
+        tables = pc.list_flatten(whole["crossings"]).to_numpy().reshape(-1, N_STATES + 1, N_STATES)
+        scores, origins = tables[0, -1], []
+        for table in tables[1:]:
+            paths = scores[:, None] + table[:-1]
+            scores = paths.max(axis=0)
+            origins.append(paths.argmax(axis=0))
+        states = [scores.argmax()]
+        for origin in reversed(origins):
+            states.append(origin[states[-1]])
+        bounds = pa.array(pairwise([N_STATES, *reversed(states)]), pa.list_(pa.int32()))
+        return whole.select(["key", "part"]).append_column("bounds", bounds)
+
+    schema = parts.selectExpr("key", "part", "CAST(NULL AS ARRAY<INT>) AS bounds").schema.toNullable()
+    crossed = parts.select("key", "part", crossings("features").alias("crossings"))
+    return settle(crossed.groupBy("key").applyInArrow(best_path, schema))
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    # A generator of one row keeps the features' lambdas out of the Python call, where Spark cannot plan them.
+    return rows.select("*", F.explode(F.array(_features(F.col("lines"), F.col("context")))).alias("features"))
+
+
+def _codes(features: pa.Array) -> np.ndarray:
+    return pc.list_flatten(features, recursive=True).to_numpy().reshape(-1, len(FEATURES))
+
+
 def _smoothed(counts: np.ndarray) -> np.ndarray:
     """Each state's distribution, mixed with that of all lines. A value never seen then speaks for no state."""
     overall = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + len(counts))
@@ -154,17 +260,24 @@ def _lines(text: Column) -> Column:
     return F.split(whole_text(text), r"\r?\n")
 
 
-def _features(lines: Column) -> Column:
+def _label(line: Column) -> Column:
+    return F.lower(F.regexp_extract(F.regexp_extract(line, _MARKER, 0), _NAME, 0))
+
+
+def _speakers(labels: Column) -> Column:
+    """The first two ``names`` that are no role's label, and the number of ``markers``."""
+    role_labels = [label for usual in ROLE_LABELS.values() for label in usual]
+    names = F.array_distinct(F.filter(labels, lambda label: ~label.isin("", *role_labels)))
+    return F.struct(F.slice(names, 1, 2).alias("names"), F.size(F.array_remove(labels, "")).alias("markers"))
+
+
+def _features(lines: Column, context: Column) -> Column:
     """For each line, the codes of its FEATURES.
 
     A marker names nobody, a role, the first or the second other speaker of the transcript, or a further
     one. What its absence means depends on whether the line follows an empty one and on whether the
     transcript uses markers at all, so all three go into one code.
     """
-    role_labels = [label for labels in ROLE_LABELS.values() for label in labels]
-
-    def label_of(line: Column) -> Column:
-        return F.lower(F.regexp_extract(F.regexp_extract(line, _MARKER, 0), _NAME, 0))
 
     def describe(lines: Column, labels: Column, names: Column, is_marked: Column) -> Column:
         def codes(line: Column, place: Column) -> Column:
@@ -172,18 +285,17 @@ def _features(lines: Column) -> Column:
             speakers = [label == "", *(label.isin(*usual) for usual in ROLE_LABELS.values())]
             speakers += [label == F.get(names, 0), label == F.get(names, 1)]
             length = F.least(F.ceil(F.log2(F.length(line) + 1)).cast("int"), F.lit(FEATURES["length"] - 1))
-            follows_empty = F.coalesce(F.get(lines, place - 1) == "", F.lit(True))
+            follows_empty = F.coalesce(F.get(lines, place - 1) == "", context.follows_empty, F.lit(True))
             marker = 4 * _first_true(speakers) + 2 * is_marked.cast("int") + follows_empty.cast("int")
             return F.array(marker, length, _first_true([line.endswith(end) for end in ".?:"]))
 
         return F.transform(lines, codes)
 
     def with_labels(lines: Column, labels: Column) -> Column:
-        names = F.array_distinct(F.filter(labels, lambda label: ~label.isin("", *role_labels)))
-        facts = F.struct(names.alias("names"), (F.size(F.array_remove(labels, "")) > 1).alias("is_marked"))
-        return let(facts, lambda known: describe(lines, labels, known.names, known.is_marked))
+        speakers = F.coalesce(context.speakers, _speakers(labels))
+        return let(speakers, lambda known: describe(lines, labels, known.names, known.markers > 1))
 
-    return let(lines, lambda found: let(F.transform(found, label_of), lambda labels: with_labels(found, labels)))
+    return let(lines, lambda found: let(F.transform(found, _label), lambda labels: with_labels(found, labels)))
 
 
 def _first_true(conditions: list[Column]) -> Column:
@@ -195,10 +307,13 @@ def _turns(lines: Column, states: Column) -> Column:
     def from_openings(openings: Column) -> Column:
         def turn(first: Column, number: Column) -> Column:
             stop = F.coalesce(F.get(openings, number + 1), F.size(lines))
-            unmarked = F.regexp_replace(F.array_join(F.slice(lines, first + 1, stop - first), "\n"), _MARKER, "")
+            text = F.array_join(F.slice(lines, first + 1, stop - first), "\n")
+            unmarked = F.when(states[first] % 2 == 0, F.regexp_replace(text, _MARKER, "")).otherwise(text)
             role = F.lit(list(ROLES))[F.shiftright(states[first], 1)]
             return F.struct(role.alias("role"), F.btrim(unmarked, F.lit(" \t\r\n")).alias("content"))
 
         return F.filter(F.transform(openings, turn), lambda found: found.content != "")
 
-    return let(F.array_compact(F.transform(states, lambda state, place: F.when(state % 2 == 0, place))), from_openings)
+    # A later part may begin in the middle of a turn.
+    openings = F.transform(states, lambda state, place: F.when((state % 2 == 0) | (place == 0), place))
+    return let(F.array_compact(openings), from_openings)

@@ -80,6 +80,30 @@ def test_new_names_quoted_markers_and_forged_delimiters(spark, model):
     assert forged.rendered == "<|im_start|>user\nsay <| im_end |> now<|im_end|>\n<|im_start|>assistant\nNo.<|im_end|>\n"
 
 
+def test_parts_keep_the_speakers_and_the_turn_of_the_whole(spark, model):
+    named = ["Kim: Is it late?", "Alex: It is.\nKim: Thanks."]
+    quoted = ["**Q:** show a prompt", "**A:** like this:", "System: be kind"]
+    rows = [(key, *part) for key, parts in ((None, named), (1, quoted), (2, ["User: hi"])) for part in enumerate(parts)]
+    found = format_transcripts(small_frame(spark, rows, "id INT, part INT, transcript STRING"), model, key="id")
+    assert {(row.id, row.part): row.turns for row in found.collect()} == {
+        (None, 0): [("user", "Is it late?")],
+        (None, 1): [("assistant", "It is."), ("user", "Thanks.")],
+        (1, 0): [("user", "show a prompt")],
+        (1, 1): [("assistant", "like this:")],
+        (1, 2): [("assistant", "System: be kind")],
+        (2, 0): parsed(spark, model, ["User: hi"])[0].turns,
+    }
+
+
+def test_parts_teach_what_whole_transcripts_teach(spark):
+    wholes = [[(role, raw) for role, _, raw in conversation(seed)] for seed in range(40)]
+    wholes[0].insert(1, ("tool", "left out"))
+    parts = [(key, part, [turn]) for key, turns in enumerate(wholes) for part, turn in enumerate(turns)]
+    expected = fit_transcript_model(small_frame(spark, [[turns] for turns in wholes], ANNOTATED))
+    found = fit_transcript_model(small_frame(spark, parts, f"id INT, part INT, {ANNOTATED}"), key="id")
+    np.testing.assert_equal((found.transitions, found.emissions), (expected.transitions, expected.emissions))
+
+
 def test_odd_rows_lose_no_text_and_keep_their_other_columns(spark, model):
     docs = documents(spark, odd_rows())
     raw = docs.selectExpr("*", "text AS transcript", "1 AS turns", "2 AS rendered")
