@@ -3,17 +3,37 @@
 Tokenizer files are looked for in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``.
 """
 
+import hashlib
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelwatch.llm import byte_bpe, exact_dedup, fingerprints, language_id, licences, lm_scoring, near_dedup, packing
+from gavelwatch.llm import (
+    byte_bpe,
+    exact_dedup,
+    fingerprints,
+    language_id,
+    licences,
+    lm_scoring,
+    merkle_manifest,
+    near_dedup,
+    packing,
+    sentence_pieces,
+    token_alignment,
+)
 from gavelwatch.llm.frames import read_corpus_table, settle
 from gavelwatch.llm.licence_templates import STANDARD_TEMPLATES, load_templates
 from gavelwatch.llm.token_counts import INSERT, TokenLedger, count_tokens
 from gavelwatch.llm.vocabularies import BYTE_BPE, MULTILINGUAL_BYTE_BPE, WORD_BPE, load_vocabulary
+from gavelwatch.llm.words import list_offsets
 
 __all__ = [
+    "align_tokenizers",
+    "build_manifest",
     "encode_and_decode",
+    "encode_and_decode_pieces",
     "find_exact_duplicates",
     "find_near_duplicates",
     "fingerprint_documents",
@@ -103,5 +123,48 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     )
 
 
+def encode_and_decode_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """For every document, the number and digest of its SentencePiece ids, and the digest of what they decode to."""
+    model = sentence_pieces.PieceModel.load(folder=tokenizer_dir)
+    return sentence_pieces.encode_documents(read_corpus_table(spark, data_dir), model).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        _ids_digest(F.col("ids")).alias("ids_sha256"),
+        F.sha2(sentence_pieces.decode_ids(F.col("ids"), model), 256).alias("decoded_sha256"),
+    )
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """For every document, how its byte-level and SentencePiece tokens line up, and how usual their links are."""
+    a = token_alignment.ByteLevelTokenizer.load(folder=tokenizer_dir)
+    b = sentence_pieces.PieceModel.load(folder=tokenizer_dir)
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_group_sizes"}
+    digest = F.when(F.col("n_a") > 0, F.sha2(token_alignment.render_groups(), 256)).otherwise("")
+    aligned = (
+        token_alignment.align_documents(read_corpus_table(spark, data_dir), a, b)
+        .withColumns({name: F.size(array).cast("bigint") for name, array in sizes.items()})
+        .withColumn("groups_sha256", digest)
+    )
+    return token_alignment.score_links(aligned).select(
+        "doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its leaf, its source's subroot, the root of the dataset and the proof that joins them."""
+    return merkle_manifest.build_manifest(read_corpus_table(spark, data_dir))
+
+
+def _ids_digest(ids: Column) -> Column:
+    """The SHA-256 of ids written as little-endian 32-bit integers."""
+
+    @F.arrow_udf("STRING")
+    def digest(lists: pa.Array) -> pa.Array:
+        flat = lists.flatten().to_numpy().astype("<i4", copy=False)
+        return pa.array([hashlib.sha256(flat[start:end]).hexdigest() for start, end in pairwise(list_offsets(lists))])
+
+    return digest(ids)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

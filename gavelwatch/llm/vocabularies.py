@@ -112,9 +112,14 @@ class TokenizerFile:
         return _wordwise_encoder(tokenizer, whole) if is_wordwise else whole
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> Path:
+    """A tokenizer file in ``folder``, by default ``$TOKENIZER_DIR``."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def load_vocabulary(name: str, folder: str | None = None) -> RankedBytes | TokenizerFile:
     """A ``.tiktoken`` rank file or a ``.json`` tokenizer in ``folder``, by default ``$TOKENIZER_DIR``."""
-    path = Path(folder or os.environ["TOKENIZER_DIR"], name)
+    path = tokenizer_path(name, folder)
     if path.suffix == ".json":
         return TokenizerFile(path.read_text(encoding="utf-8"))
     pieces = {int(rank): base64.b64decode(piece) for piece, rank in map(bytes.split, path.read_bytes().splitlines())}

@@ -31,21 +31,31 @@ _MAY_BE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in the same order, in even blocks of about ``block_bytes`` of ``text`` at most."""
     for batch in batches:
-        if batch.num_rows:
-            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES)
-            marks = np.linspace(0, ends[-1], math.ceil(ends[-1] / block_bytes) + 1)
-            for start, stop in pairwise(np.unique(np.searchsorted(ends, marks, side="right"))):
-                yield batch.slice(start, stop - start)
+        yield from slices_by_size(batch, pc.binary_length(batch["text"]).to_numpy(), block_bytes)
 
 
-def numbered_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """``text_blocks``, each with the number of its first row. No two rows of a stage have the same number."""
+def slices_by_size(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """A batch in even slices, in each of which the rows' sizes add up to about ``limit`` at most."""
+    if batch.num_rows:
+        ends = np.cumsum(sizes.astype(np.int64) + _ROW_BYTES)
+        marks = np.linspace(0, ends[-1], math.ceil(ends[-1] / limit) + 1)
+        for start, stop in pairwise(np.unique(np.searchsorted(ends, marks, side="right"))):
+            yield batch.slice(start, stop - start)
+
+
+def numbered(blocks: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A task's blocks, each with the number of its first row. No two rows of a stage have the same number."""
     number = TaskContext.get().partitionId() << 33
-    for block in text_blocks(batches, block_bytes):
+    for block in blocks:
         yield number, block
         number += block.num_rows
 
 
+def numbered_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """``text_blocks``, ``numbered``."""
+    return numbered(text_blocks(batches, block_bytes))
+
+
 @dataclass(frozen=True)
 class Words:
     """Every word once, and for each text the places of its words among those."""
@@ -60,19 +70,18 @@ class Words:
         Nothing is dropped: a word keeps the white space before it. No token of the supported tokenizers
         spans such a cut, so their pieces are found by cutting the words further.
         """
-        texts = texts.cast(pa.large_string())
-        _, offsets, content = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
-        bounds = bounds - bounds[0]
-
+        data, bounds = byte_view(texts)
         is_cut = np.append(_IS_SEPARATOR[data], True)
         places = np.flatnonzero(is_cut[:-1])
         before = data[places - 1]
         may_follow_space = _IS_SPACE[before] | (before >= 0x80) & _MAY_BE_WIDE_SPACE[data.take(places - 2, mode="clip")]
         is_cut[places] = _IS_ALPHANUMERIC[before] | _IS_SPACE[data[places]] & ~may_follow_space
-        is_cut[bounds] = True
+        return cls.cut(data, bounds, is_cut)
 
+    @classmethod
+    def cut(cls, data: np.ndarray, bounds: np.ndarray, is_cut: np.ndarray) -> "Words":
+        """Cut a ``byte_view`` between texts and wherever ``is_cut``, which has a place for the end too, says so."""
+        is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return cls._encoded(words, np.searchsorted(cuts, bounds))
@@ -97,6 +106,19 @@ class Words:
         return segment_sums(values[self.codes.flatten().to_numpy()], list_offsets(self.codes))
 
 
+def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null texts or binary values end to end, and the offsets of the values within them."""
+    values = values.cast(pa.large_binary())
+    _, offsets, content = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def joined(pieces: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """Each segment of some texts or binary values as one."""
+    return pc.binary_join(list_array(offsets, pieces), pa.scalar("", pieces.type))
+
+
 def gather_lists(parts: pa.ListArray, codes: pa.ListArray) -> pa.ListArray:
     """For each list of codes, the parts with those numbers end to end."""
     chosen = parts.take(codes.flatten())

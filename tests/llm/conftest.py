@@ -8,6 +8,12 @@ import tiktoken
 import tokenizers
 
 from gavelwatch.llm import vocabularies
+from gavelwatch.llm.sentence_pieces import PieceModel
+
+
+@pytest.fixture(scope="session")
+def piece_model():
+    return PieceModel.load()
 
 
 @pytest.fixture(scope="session")
