@@ -5,13 +5,12 @@
     z = norm2(u + ff2(relu(ff1(u))))
     probability = sigmoid(head2(relu(head1(mean of z))))
 
-Padding is not masked: in training as in scoring, every one of the positions attends to all of them.
+Padding is not masked: every one of the positions attends to all of them. The weights come from a checkpoint.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -20,17 +19,14 @@ from pyspark.sql import DataFrame
 
 from gavelwatch.config import CLASSIFIER, FEATURES, MAX_LEN
 from gavelwatch.functions.arrow import StepBatch, to_list_array
-from gavelwatch.functions.metrics import FOCAL_ALPHA, FOCAL_GAMMA
 from gavelwatch.models import layers
-from gavelwatch.models.descent import Schedule, descend
-from gavelwatch.models.layers import Tensors, layer_norm, linear, relu
+from gavelwatch.models.layers import Tensors, layer_norm, linear
 from gavelwatch.models.passes import measure_sequences, scaled_batch
 from gavelwatch.operators.scaling import Scaler, scale_steps
 
 WIDTH = 32
 HEADS = 4
 HIDDEN = 2048
-DROPOUT = 0.3
 
 # The weight shape of each layer.
 SHAPES = {
@@ -66,15 +62,6 @@ class AttentionNetwork:
     def __post_init__(self) -> None:
         layers.check_shapes(self.tensors, SHAPES)
 
-    @classmethod
-    def fit(
-        cls, examples: DataFrame, scaler: Scaler, schedule: Schedule, n_steps: int = MAX_LEN
-    ) -> tuple[list["AttentionNetwork"], list[float]]:
-        """Train on the focal loss. Returns the network after each epoch, and each epoch's loss."""
-        objective = partial(add_focal_gradients, n_steps=n_steps)
-        states, losses = descend(examples, scaler, layers.initial_tensors(SHAPES, schedule.seed), objective, schedule)
-        return [cls(tensors, n_steps) for tensors in states], losses
-
     def score(self, sequences: DataFrame, scaler: Scaler) -> DataFrame:
         """Replace ``steps`` by ``score``."""
 
@@ -120,8 +107,7 @@ class AttentionNetwork:
                 attended = _join_heads(np.concatenate([of_real, of_padding], axis=1))
                 u = layer_norm(tensors, "norm1", h + linear(tensors, "attn_out", attended))
                 pooled[row] = layer_norm(tensors, "norm2", u + feed_forward(u)).mean(axis=0)
-        logits = linear(tensors, "head2", relu(linear(tensors, "head1", pooled)))[:, 0]
-        return np.exp(-np.logaddexp(0, -logits))
+        return layers.bot_probability(tensors, pooled)
 
 
 def position_signal(positions: np.ndarray) -> np.ndarray:
@@ -130,104 +116,6 @@ def position_signal(positions: np.ndarray) -> np.ndarray:
     return np.stack([np.sin(angles), np.cos(angles)], axis=2).reshape(len(positions), WIDTH)
 
 
-def add_focal_gradients(
-    tensors: Tensors,
-    gradients: Tensors,
-    batch: StepBatch,
-    padding: np.ndarray,
-    outcomes: np.ndarray,
-    rng: np.random.Generator,
-    *,
-    n_steps: int,
-    dropout: float = DROPOUT,
-) -> float:
-    """Add the gradients of the batch's mean focal loss, and return that loss."""
-    back = partial(layers.linear_backward, tensors, gradients)
-    norm_back = partial(layers.layer_norm_backward, tensors, gradients)
-    drop = layers.Dropout(rng, dropout)
-    signal = position_signal(np.arange(n_steps)).astype(padding.dtype)
-    total = 0.0
-    for x, outcome in zip(batch.dense(n_steps, padding), outcomes, strict=True):
-        h = linear(tensors, "embed", x) + signal
-        heads = [_Head(q, k, v, drop) for q, k, v in zip(*_split_heads(tensors, h), strict=True)]
-        attended = np.hstack([head.output for head in heads])
-        attended_mask, widened_mask = drop.mask(h), drop.mask(h)
-        before_norm1 = h + linear(tensors, "attn_out", attended) * attended_mask
-        u = layer_norm(tensors, "norm1", before_norm1)
-        tiles = [_WideTile(tensors, slice(at, at + _TILE_UNITS), u, drop) for at in range(0, HIDDEN, _TILE_UNITS)]
-        before_norm2 = u + sum((tile.output for tile in tiles), tensors["ff2.bias"]) * widened_mask
-        pooled = layer_norm(tensors, "norm2", before_norm2).mean(axis=0, keepdims=True)
-        hidden = linear(tensors, "head1", pooled)
-        hidden_mask = drop.mask(hidden) * (hidden > 0)
-        hidden *= hidden_mask
-        loss, slope = _focal_loss(linear(tensors, "head2", hidden), outcome)
-        total += loss.item()
-
-        d_hidden = back("head2", hidden, (slope / len(batch)).astype(h.dtype))
-        d_z = np.broadcast_to(back("head1", pooled, d_hidden * hidden_mask) / n_steps, h.shape)
-        d_u = norm_back("norm2", before_norm2, d_z)
-        d_widened = d_u * widened_mask
-        gradients["ff2.bias"] += d_widened.sum(axis=0)
-        d_h = norm_back("norm1", before_norm1, sum((tile.backward(gradients, d_widened) for tile in tiles), d_u))
-        d_heads = _per_head(back("attn_out", attended, d_h * attended_mask))
-        d_q, d_k, d_v = zip(*map(_Head.backward, heads, d_heads), strict=True)
-        back("embed", x, d_h + back("qkv", h, np.hstack([*d_q, *d_k, *d_v])))
-    return total / len(batch)
-
-
-class _Head:
-    """One head's attention in training. The square matrices are left unnormalised, as the narrow ones cost less."""
-
-    def __init__(self, q: np.ndarray, k: np.ndarray, v: np.ndarray, drop: layers.Dropout):
-        scores = q @ k.T
-        scores -= scores.max(axis=1, keepdims=True)
-        self._q, self._k, self._v = q, k, v
-        self._weights = np.exp(scores, out=scores)
-        self._kept = self._weights * drop.kept(scores)
-        self._sums, self._scale = self._weights.sum(axis=1, keepdims=True), drop.scale
-        self.output = self._kept @ v * (self._scale / self._sums)
-
-    def backward(self, d_output: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The gradients of the unscaled queries, the keys and the values."""
-        d_weighted = d_output * (self._scale / self._sums)
-        d_scores = d_weighted @ self._v.T
-        d_scores *= self._kept
-        self._weights *= (d_output * self.output).sum(axis=1, keepdims=True) / self._sums
-        d_scores -= self._weights
-        return d_scores @ self._k * _QUERY_SCALE, d_scores.T @ self._q, self._kept.T @ d_weighted
-
-
-class _WideTile:
-    """What some units of the wide layer add to ``ff2(relu(ff1(u)))`` in training."""
-
-    def __init__(self, tensors: Tensors, units: slice, u: np.ndarray, drop: layers.Dropout):
-        self._units, self._u, self._scale = units, u, drop.scale
-        self._widen, self._narrow = tensors["ff1.weight"][units], tensors["ff2.weight"][:, units] * drop.scale
-        self._wide = u @ self._widen.T
-        self._wide += tensors["ff1.bias"][units]
-        self._is_active = (self._wide > 0) & drop.kept(self._wide)
-        self._wide *= self._is_active
-        self.output = self._wide @ self._narrow.T
-
-    def backward(self, gradients: Tensors, d_output: np.ndarray) -> np.ndarray:
-        """Add the gradients of these units, and return their share of the gradient of ``u``."""
-        d_wide = d_output @ self._narrow
-        d_wide *= self._is_active
-        gradients["ff2.weight"][:, self._units] += d_output.T @ self._wide * self._scale
-        gradients["ff1.weight"][self._units] += d_wide.T @ self._u
-        gradients["ff1.bias"][self._units] += d_wide.sum(axis=0)
-        return d_wide @ self._widen
-
-
-def _focal_loss(logits: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each loss and its derivative by the logit."""
-    signs = 2.0 * outcomes - 1
-    entropy = np.logaddexp(0, -signs * logits)
-    right = np.exp(-entropy)
-    damping = FOCAL_ALPHA * (1 - right) ** FOCAL_GAMMA
-    return damping * entropy, -signs * damping * (1 - right + FOCAL_GAMMA * right * entropy)
-
-
 def _tiled_feed_forward(tensors: Tensors) -> Callable[[np.ndarray], np.ndarray]:
     """``ff2(relu(ff1(u)))``, which is most of the work of scoring, in the precision of the weights.
 

@@ -6,18 +6,15 @@
 """
 
 from dataclasses import dataclass
-from functools import partial
 from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from gavelwatch.config import AUTOENCODER, FEATURES, MAX_LEN
-from gavelwatch.functions.arrow import StepBatch
 from gavelwatch.models import layers
-from gavelwatch.models.descent import Schedule, descend
 from gavelwatch.models.layers import Tensors
-from gavelwatch.models.reconstruction import BOTTLENECK, MASK_EPSILON, nonzero_steps, rebuilding_errors
+from gavelwatch.models.reconstruction import BOTTLENECK, rebuilding_errors
 from gavelwatch.operators.scaling import Scaler
 
 _STEP_HIDDEN = 16
@@ -50,51 +47,16 @@ class AutoencoderNetwork:
     def __post_init__(self) -> None:
         layers.check_shapes(self.tensors, layer_shapes(self.n_steps))
 
-    @classmethod
-    def fit(
-        cls, examples: DataFrame, scaler: Scaler, schedule: Schedule, n_steps: int = MAX_LEN
-    ) -> tuple["AutoencoderNetwork", list[float]]:
-        """Train on the masked squared error; also returns each epoch's loss."""
-        initial = layers.initial_tensors(layer_shapes(n_steps), schedule.seed)
-        states, losses = descend(examples, scaler, initial, partial(add_error_gradients, n_steps=n_steps), schedule)
-        return cls(states[-1], n_steps), losses
-
     def score(self, sequences: DataFrame, scaler: Scaler) -> DataFrame:
         """Replace ``steps`` by ``score`` and ``real_error``."""
         tensors = {name: tensor.astype(np.float64) for name, tensor in self.tensors.items()}
-        return rebuilding_errors(sequences, scaler, lambda x: _activations(tensors, x)[-1], self.n_steps)
-
-
-def add_error_gradients(
-    tensors: Tensors,
-    gradients: Tensors,
-    batch: StepBatch,
-    padding: np.ndarray,
-    _outcomes: np.ndarray,
-    _rng: np.random.Generator,
-    *,
-    n_steps: int,
-) -> float:
-    """Add the gradients of the batch's masked mean squared error, and return that error."""
-    original = batch.dense(n_steps, padding)
-    activations = _activations(tensors, original)
-    mask = nonzero_steps(original)
-    cells = len(padding) * int(mask.sum()) + MASK_EPSILON
-    miss = (activations[-1] - original) * mask[..., None]
-
-    upstream = miss * (2 / cells)
-    for index, (layer, (outputs, inputs)) in reversed(list(enumerate(layer_shapes(n_steps).items()))):
-        upstream = upstream.reshape(-1, outputs)
-        if layer in _RECTIFIED:
-            upstream *= activations[index + 1].reshape(-1, outputs) > 0
-        upstream = layers.linear_backward(tensors, gradients, layer, activations[index].reshape(-1, inputs), upstream)
-    return float(np.vdot(miss, miss)) / cells
+        return rebuilding_errors(sequences, scaler, lambda original: _rebuild(tensors, original), self.n_steps)
 
 
-def _activations(tensors: Tensors, sequences: np.ndarray) -> list[np.ndarray]:
-    """The input and each layer's output; the last is the reconstruction."""
-    activations = [sequences]
+def _rebuild(tensors: Tensors, sequences: np.ndarray) -> np.ndarray:
+    values = sequences
     for layer, (_, inputs) in layer_shapes(sequences.shape[1]).items():
-        outputs = layers.linear(tensors, layer, activations[-1].reshape(-1, inputs))
-        activations.append(layers.relu(outputs) if layer in _RECTIFIED else outputs)
-    return [*activations[:-1], activations[-1].reshape(sequences.shape)]
+        values = layers.linear(tensors, layer, values.reshape(-1, inputs))
+        if layer in _RECTIFIED:
+            values = layers.relu(values)
+    return values.reshape(sequences.shape)

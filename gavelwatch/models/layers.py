@@ -1,4 +1,4 @@
-"""The layers that both networks are made of, with their derivatives."""
+"""The layers that the stored networks are made of."""
 
 from collections.abc import Mapping
 
@@ -10,21 +10,6 @@ Tensors = dict[str, np.ndarray]
 _NORM_EPSILON = 1e-5
 
 
-def initial_tensors(shapes: Mapping[str, tuple[int, ...]], seed: int) -> Tensors:
-    """Fresh parameters for layers with the given weight shapes; one dimension means a layer norm."""
-    rng = np.random.default_rng(seed)
-    tensors = {}
-    for layer, shape in shapes.items():
-        if len(shape) == 1:
-            weight, bias = np.ones(shape), np.zeros(shape)
-        else:
-            bound = shape[1] ** -0.5
-            weight, bias = rng.uniform(-bound, bound, shape), rng.uniform(-bound, bound, shape[0])
-        tensors[f"{layer}.weight"] = weight.astype(np.float32)
-        tensors[f"{layer}.bias"] = bias.astype(np.float32)
-    return tensors
-
-
 def check_shapes(tensors: Tensors, shapes: Mapping[str, tuple[int, ...]]) -> None:
     """Raise unless every layer has a weight and a bias of the expected shape."""
     for layer, shape in shapes.items():
@@ -40,15 +25,6 @@ def linear(tensors: Tensors, layer: str, inputs: np.ndarray) -> np.ndarray:
     return outputs
 
 
-def linear_backward(
-    tensors: Tensors, gradients: Tensors, layer: str, inputs: np.ndarray, upstream: np.ndarray
-) -> np.ndarray:
-    """Add the layer's share to ``gradients`` and return the gradient of its inputs."""
-    gradients[f"{layer}.weight"] += upstream.T @ inputs
-    gradients[f"{layer}.bias"] += upstream.sum(axis=0)
-    return upstream @ tensors[f"{layer}.weight"]
-
-
 def relu(values: np.ndarray) -> np.ndarray:
     """``max(x, 0)``, in place."""
     return np.maximum(values, 0, out=values)
@@ -56,39 +32,12 @@ def relu(values: np.ndarray) -> np.ndarray:
 
 def layer_norm(tensors: Tensors, layer: str, inputs: np.ndarray) -> np.ndarray:
     """Standardise each row, then apply the layer's weight and bias."""
-    return _standardised(inputs)[0] * tensors[f"{layer}.weight"] + tensors[f"{layer}.bias"]
-
-
-def layer_norm_backward(
-    tensors: Tensors, gradients: Tensors, layer: str, inputs: np.ndarray, upstream: np.ndarray
-) -> np.ndarray:
-    """Add the layer's share to ``gradients`` and return the gradient of its inputs."""
-    standard, deviation = _standardised(inputs)
-    gradients[f"{layer}.weight"] += (upstream * standard).sum(axis=0)
-    gradients[f"{layer}.bias"] += upstream.sum(axis=0)
-    inner = upstream * tensors[f"{layer}.weight"]
-    along = (inner * standard).mean(axis=1, keepdims=True)
-    return (inner - inner.mean(axis=1, keepdims=True) - standard * along) / deviation
-
-
-class Dropout:
-    """Drops a share ``rate`` of the values, to the nearest 1/256. ``scale`` restores their mean."""
-
-    def __init__(self, rng: np.random.Generator, rate: float):
-        self._rng, self._dropped = rng, round(256 * rate)
-        self.scale = 256 / (256 - self._dropped)
-
-    def kept(self, like: np.ndarray) -> np.ndarray:
-        """Whether each value stays."""
-        draws = self._rng.bit_generator.random_raw(like.size // 8 + 1).view(np.uint8)[: like.size]
-        return (draws >= self._dropped).reshape(like.shape)
-
-    def mask(self, like: np.ndarray) -> np.ndarray:
-        """The factor of each value: 0 or ``scale``."""
-        return self.kept(like) * like.dtype.type(self.scale)
-
-
-def _standardised(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     centred = inputs - inputs.mean(axis=1, keepdims=True)
     deviation = np.sqrt(np.square(centred).mean(axis=1, keepdims=True) + _NORM_EPSILON)
-    return centred / deviation, deviation
+    return centred / deviation * tensors[f"{layer}.weight"] + tensors[f"{layer}.bias"]
+
+
+def bot_probability(tensors: Tensors, summaries: np.ndarray) -> np.ndarray:
+    """A classifier's head: ``sigmoid(head2(relu(head1(x))))`` for each row x."""
+    logits = linear(tensors, "head2", relu(linear(tensors, "head1", summaries)))[:, 0]
+    return np.exp(-np.logaddexp(0, -logits))

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,16 +85,11 @@ class Shards:
             shared.destroy()
 
 
-def sharded(rows: DataFrame, identity: str, row_count: int, min_shard_rows: int) -> AbstractContextManager[Shards]:
-    """``dealt_out`` to as many shards as suit the cluster, for a fit that only sums over its rows."""
+@contextmanager
+def sharded(rows: DataFrame, identity: str, row_count: int, min_shard_rows: int) -> Iterator[Shards]:
+    """Deal rows out to as many shards as suit the cluster, by a hash of ``identity``, however they arrive."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     count = max(1, min(cores, row_count // min_shard_rows), math.ceil(row_count / MAX_SHARD_ROWS))
-    return dealt_out(rows, identity, count)
-
-
-@contextmanager
-def dealt_out(rows: DataFrame, identity: str, count: int) -> Iterator[Shards]:
-    """Deal rows out to shards and shuffle each, by a hash of the expression ``identity``, however they arrive."""
     draw = F.expr(f"xxhash64({identity})")
     with cached(rows.repartition(count, draw).sortWithinPartitions(draw)) as dealt:
         yield Shards(dealt, count)

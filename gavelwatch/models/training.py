@@ -6,20 +6,14 @@ bidders alone. Nothing that a model learns from has seen a test bidder.
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from gavelwatch.config import AUTOENCODER, FEATURES, HUMAN, THRESHOLDS
 from gavelwatch.functions.sql import array, double
-from gavelwatch.models.attention import AttentionNetwork
-from gavelwatch.models.autoencoder import AutoencoderNetwork
 from gavelwatch.models.classifier import SummaryClassifier, predict, summarise
-from gavelwatch.models.descent import Schedule
 from gavelwatch.models.detector import Detector, Model
 from gavelwatch.models.linear import probability, trace_logistic
-from gavelwatch.models.passes import measure_sequences, scaled_batch
 from gavelwatch.models.subspace import Subspace
 from gavelwatch.operators import evaluation
 from gavelwatch.operators.labels import class_subset
@@ -113,21 +107,6 @@ def train_summary_classifier(data: TrainingData, dictionary: DataFrame, version:
     return _publish(model, data, dictionary, model.predict(summaries.where("split = 'test'")), version)
 
 
-def train_attention(data: TrainingData, dictionary: DataFrame, version: Version, schedule: Schedule) -> Detector:
-    """Fit the attention network to the balanced set, and write it with its reports.
-
-    The ``loss_curve`` has each epoch's training loss, and the loss and accuracy on the test split after it.
-    """
-    examples = materialize(data.examples())
-    networks, losses = AttentionNetwork.fit(examples.where("split = 'train'"), data.scaler, schedule)
-    held_out = evaluation.measure_losses(_scores_by_epoch(networks, data.test, data.scaler), ["epoch"])
-    held_out = held_out.selectExpr("epoch", "focal_loss AS test_loss", "accuracy AS test_accuracy")
-    version.write("loss_curve", _training_curve(losses, version).join(held_out, "epoch", "left"))
-    scored = materialize(networks[-1].score(examples, data.scaler)).selectExpr("*", f"{schedule.epochs} AS epoch")
-    version.write("overfitting", evaluation.measure_overfitting(scored, ["epoch"]))
-    return _publish(networks[-1], data, dictionary, scored.where("split = 'test'"), version)
-
-
 def train_subspace(data: TrainingData, dictionary: DataFrame, version: Version) -> Detector:
     """Fit the standard anomaly model to the training humans, and write it with its reports."""
     model, errors = Subspace.fit(data.humans, data.scaler)
@@ -135,13 +114,6 @@ def train_subspace(data: TrainingData, dictionary: DataFrame, version: Version)
     return _publish(model, data, dictionary, model.score(data.test, data.scaler), version)
 
 
-def train_autoencoder(data: TrainingData, dictionary: DataFrame, version: Version, schedule: Schedule) -> Detector:
-    """Fit the autoencoder network to the training humans, and write it with its reports."""
-    model, losses = AutoencoderNetwork.fit(data.humans.selectExpr(_EXAMPLE_ID, "*"), data.scaler, schedule)
-    version.write("loss_curve", _training_curve(losses, version))
-    return _publish(model, data, dictionary, model.score(data.test, data.scaler), version)
-
-
 def _training_curve(losses: list[float], version: Version) -> DataFrame:
     return small_frame(version.spark, enumerate(losses, start=1), "epoch INT, train_loss DOUBLE").coalesce(1)
 
@@ -151,15 +123,6 @@ def _per_epoch(scores: list[str]) -> str:
     return f"inline({array(f'({epoch} AS epoch, {score} AS score)' for epoch, score in enumerate(scores, start=1))})"
 
 
-def _scores_by_epoch(networks: list[AttentionNetwork], sequences: DataFrame, scaler: Scaler) -> DataFrame:
-    def measure(steps: pa.Array) -> tuple[np.ndarray, ...]:
-        batch, padding = scaled_batch(steps, scaler)
-        return tuple(network.probabilities(batch, padding) for network in networks)
-
-    names = [f"after_{epoch}" for epoch in range(1, len(networks) + 1)]
-    return measure_sequences(sequences, measure, *names).selectExpr("outcome", _per_epoch(names))
-
-
 def _publish(
     model: Model, data: TrainingData, dictionary: DataFrame, test_scores: DataFrame, version: Version
 ) -> Detector:

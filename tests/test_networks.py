@@ -1,4 +1,4 @@
-"""The stored networks against plain formulas, and their gradients against finite differences."""
+"""The stored networks against plain formulas."""
 
 import csv
 from pathlib import Path
@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 
 from gavelwatch.functions.arrow import StepBatch
-from gavelwatch.models import attention, autoencoder, passes
-from gavelwatch.models.layers import initial_tensors
+from gavelwatch.models import attention, passes
+from gavelwatch.models.detector import Detector, load_model
 from gavelwatch.plans import scoring
 from gavelwatch.plans.inputs_sql import LABELLED_STEPS, scaled, sequences
 from gavelwatch.plans.sequences_sql import ROSTER_STEPS
@@ -29,7 +29,9 @@ def random_batch(lengths):
 
 
 def double_tensors(shapes):
-    return {name: cells.astype(np.float64) for name, cells in initial_tensors(shapes, seed=2).items()}
+    rng = np.random.default_rng(2)
+    weights = {f"{layer}.weight": rng.normal(size=shape) / shape[-1] ** 0.5 for layer, shape in shapes.items()}
+    return weights | {f"{layer}.bias": rng.normal(size=shape[0]) / 4 for layer, shape in shapes.items()}
 
 
 def test_roster_predictions_csv_and_summary(spark, odd_dir, tmp_path):
@@ -84,36 +86,21 @@ def test_sharing_the_padding_changes_no_probability():
     np.testing.assert_allclose(attention.AttentionNetwork(tensors, 40).probabilities(batch, padding), expected, 1e-10)
 
 
-@pytest.mark.parametrize("length", [1, 25, 499, 500])
-def test_training_loss_is_the_focal_loss_over_all_500_steps(length):
-    tensors, (batch, padding), outcomes = double_tensors(attention.SHAPES), random_batch([length] * 2), np.array([1, 0])
-    right = np.abs(1 - outcomes - [dense.probability(tensors, steps) for steps in batch.dense(500, padding)])
-    gradients = {name: np.zeros_like(cells) for name, cells in tensors.items()}
-    rng = np.random.default_rng(0)
-    loss = attention.add_focal_gradients(tensors, gradients, batch, padding, outcomes, rng, n_steps=500, dropout=0)
-    assert loss == pytest.approx(np.mean(-0.75 * (1 - right) ** 2 * np.log(right)), rel=1e-10)
-
-
-@pytest.mark.parametrize(
-    ("objective", "shapes"),
-    [
-        (attention.add_focal_gradients, attention.SHAPES),
-        (autoencoder.add_error_gradients, autoencoder.layer_shapes(40)),
-    ],
-)
-def test_gradients_match_finite_differences(objective, shapes):
-    tensors, (batch, padding) = double_tensors(shapes), random_batch([2, 40, 9])
-
-    def loss_and_gradients(at):
-        gradients = {name: np.zeros_like(cells) for name, cells in at.items()}
-        rng = np.random.default_rng(0)
-        return objective(at, gradients, batch, padding, np.array([1, 0, 1]), rng, n_steps=40), gradients
-
-    _, gradients = loss_and_gradients(tensors)
-    for name, cells in tensors.items():
-        nudge = 1e-8 * np.random.default_rng(4).normal(size=cells.shape)
-        up, down = (loss_and_gradients({**tensors, name: cells + sign * nudge})[0] for sign in (1, -1))
-        assert (up - down) / 2 == pytest.approx(np.vdot(gradients[name], nudge), rel=1e-3, abs=1e-15), name
+@pytest.mark.parametrize("model_type", ["classifier", "autoencoder"])
+def test_a_stored_network_serves_from_a_bundle(spark, odd_dir, tmp_path, model_type):
+    ids, _, _, points = scaled_tensor(odd_dir)
+    tensors, prepared = dense.stored_tensors(odd_dir), scoring.checkpoint_detector(spark, odd_dir)
+    with output_store(spark, str(tmp_path), "bundle").publish() as version:
+        Detector(*load_model(spark, odd_dir, model_type), prepared.scaler, prepared.dictionary).save(version)
+
+    served = scoring.predict_with_detector(spark, odd_dir, version.path, model_type=model_type).toPandas()
+    served = served[served.bidder_id.isin(ids)]
+    assert len(served)
+    for row in served.itertuples():
+        steps = points[ids.index(row.bidder_id)]
+        error = np.square(dense.reconstruction(tensors, steps) - steps).mean()
+        expected = dense.probability(tensors, steps) if model_type == "classifier" else error
+        assert row.prediction == pytest.approx(expected, rel=1e-6)
 
 
 def test_an_incomplete_checkpoint_is_refused():

@@ -6,16 +6,14 @@ from pyspark import SparkContext
 
 from gavelwatch.config import FEATURES
 from gavelwatch.models import classifier
-from gavelwatch.models.autoencoder import AutoencoderNetwork
-from gavelwatch.models.descent import Schedule
 from gavelwatch.models.detector import Detector
 from gavelwatch.models.linear import trace_logistic
 from gavelwatch.models.passes import Shards
+from gavelwatch.models.subspace import Subspace
 from gavelwatch.models.training import TrainingData
-from gavelwatch.plans import baselines, experiments, scoring, training
+from gavelwatch.plans import baselines, experiments, training
 from gavelwatch.plans.inputs import LabelledLog
 from gavelwatch.sources.store import output_store
-from tests import dense
 from tests.marketplace import bid, label, write_tables
 from tests.support import assert_same_rows, auc, scaled_tensor, settings
 
@@ -41,8 +39,7 @@ def test_changing_test_bidders_changes_nothing_that_is_learned_from(spark, odd_d
 
 def test_a_fit_is_unchanged_by_losing_cached_rows_and_shuffle_files_between_passes(spark, odd_dir, monkeypatch):
     data = TrainingData.split(LabelledLog.read(spark, odd_dir).stored_sequences())
-    examples = data.humans.selectExpr("bidder_id AS example_id", "*")
-    _, undisturbed = AutoencoderNetwork.fit(examples, data.scaler, Schedule(epochs=3))
+    _, undisturbed = Subspace.fit(data.humans, data.scaler, rank=2)
     context, total, lost = spark.sparkContext._jsc, Shards.total, []
 
     def total_after_a_loss(shards, *arguments):
@@ -54,7 +51,7 @@ def test_a_fit_is_unchanged_by_losing_cached_rows_and_shuffle_files_between_pass
         return total(shards, *arguments)
 
     monkeypatch.setattr(Shards, "total", total_after_a_loss)
-    assert AutoencoderNetwork.fit(examples, data.scaler, Schedule(epochs=3))[1] == undisturbed
+    assert Subspace.fit(data.humans, data.scaler, rank=2)[1] == undisturbed
     assert lost
 
 
@@ -63,11 +60,12 @@ def test_a_fit_gives_the_same_weights_on_any_number_of_cores(spark, odd_dir, mon
 
     def weights(cores):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        examples = data.humans.selectExpr("bidder_id AS example_id", "*").repartition(cores)
         with settings(spark, {"spark.sql.shuffle.partitions": cores}):
-            return AutoencoderNetwork.fit(examples, data.scaler, Schedule(2, batch_size=4, shard_rows=8))[0].tensors
+            return trace_logistic(examples.repartition(cores), "example_id")[-1]
 
-    np.testing.assert_equal(weights(1), weights(16))
+    monkeypatch.setattr("gavelwatch.models.linear._MIN_SHARD_ROWS", 2)
+    examples = data.summaries().selectExpr("*", "1D AS weight")
+    np.testing.assert_allclose(weights(1), weights(16), rtol=1e-8, atol=1e-10)
 
 
 def test_bot_classifier(spark, small_dir, labelled, tmp_path):
@@ -114,33 +112,6 @@ def test_both_models_are_compared_on_the_same_bidders(spark, odd_dir, tmp_path):
     assert Detector.load(spark, str(tmp_path / "models"), "autoencoder").card.metrics["human_error"] > 0
 
 
-@pytest.mark.parametrize(
-    ("job", "name", "model_type"),
-    [
-        (training.train_attention_network, "attention_network", "classifier"),
-        (training.train_autoencoder_network, "autoencoder_network", "autoencoder"),
-    ],
-)
-def test_networks_learn_and_write_a_usable_checkpoint(spark, small_dir, tmp_path, job, name, model_type):
-    rows = job(spark, small_dir, str(tmp_path), epochs=15).toPandas()
-    assert held_out_auc(rows, rows.columns[3]) >= 0.75
-    version = output_store(spark, str(tmp_path), name).latest()
-    curve = version.read("loss_curve").orderBy("epoch").toPandas()
-    assert len(curve) == 15 and curve.train_loss.iloc[-1] < 0.9 * curve.train_loss.iloc[0]
-    if model_type == "classifier":
-        test = rows[rows.split == "test"]
-        assert curve.notna().all(axis=None)
-        assert curve.test_loss.iloc[-1] == pytest.approx(version.read("overfitting").first().test_loss)
-        assert curve.test_accuracy.iloc[-1] == pytest.approx(((test.probability > 0.5) == test.outcome).mean())
-
-    stored = dense.stored_tensors(small_dir)
-    assert all(cells.shape == stored[tensor].shape for tensor, cells in dense.stored_tensors(version.path).items())
-    roster = scoring.predict_with_detector(spark, small_dir, str(tmp_path / name), model_type=model_type).toPandas()
-    on_both = roster.merge(rows, on="bidder_id")
-    assert len(on_both) > 0
-    np.testing.assert_allclose(on_both.prediction, on_both[rows.columns[3]], rtol=1e-9)
-
-
 def test_subspace_is_within_a_percent_of_the_best(spark, small_dir, labelled):
     _, outcomes, _, points = labelled
     rows = baselines.human_subspace_errors(spark, small_dir).toPandas().sort_values("bidder_id")
