@@ -10,7 +10,6 @@ import pyarrow.parquet as pq
 
 from gavelwatch.config import FEATURES
 from gavelwatch.models import attention, autoencoder
-from gavelwatch.models.layers import initial_tensors
 from gavelwatch.sources.schemas import COLUMNS
 
 START = 1_700_000_000_000
@@ -31,6 +30,19 @@ _ARROW_TYPES = {
 _TRICKY = [None, None, "", " ", "nan", "unknown", "NaN", "na", "café", "café", "～", "\U0001f600", 'a,"b']
 
 
+def initial_tensors(shapes, seed):
+    """Made-up parameters for layers with the given weight shapes; one dimension means a layer norm."""
+    rng, tensors = np.random.default_rng(seed), {}
+    for layer, shape in shapes.items():
+        if len(shape) == 1:
+            weight, bias = np.ones(shape), np.zeros(shape)
+        else:
+            bound = shape[1] ** -0.5
+            weight, bias = rng.uniform(-bound, bound, shape), rng.uniform(-bound, bound, shape[0])
+        tensors |= {f"{layer}.weight": weight.astype(np.float32), f"{layer}.bias": bias.astype(np.float32)}
+    return tensors
+
+
 def write_table(path, table, rows):
     """Write rows, as tuples or dicts, with the declared schema of ``table``."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in COLUMNS[table].items()])

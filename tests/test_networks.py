@@ -15,6 +15,7 @@ from gavelwatch.plans.inputs_sql import LABELLED_STEPS, scaled, sequences
 from gavelwatch.plans.sequences_sql import ROSTER_STEPS
 from gavelwatch.sources.store import output_store
 from tests import dense
+from tests.marketplace import initial_tensors
 from tests.support import assert_same_rows, run_sql, scaled_tensor, tensor
 
 SCALED_ROSTER = f"""
@@ -29,9 +30,7 @@ def random_batch(lengths):
 
 
 def double_tensors(shapes):
-    rng = np.random.default_rng(2)
-    weights = {f"{layer}.weight": rng.normal(size=shape) / shape[-1] ** 0.5 for layer, shape in shapes.items()}
-    return weights | {f"{layer}.bias": rng.normal(size=shape[0]) / 4 for layer, shape in shapes.items()}
+    return {name: cells.astype(np.float64) for name, cells in initial_tensors(shapes, seed=2).items()}
 
 
 def test_roster_predictions_csv_and_summary(spark, odd_dir, tmp_path):
