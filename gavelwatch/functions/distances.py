@@ -10,12 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gavelwatch.config import MAX_LEN, SEED
+from gavelwatch.config import SEED
 from gavelwatch.functions.arrow import StepBatch
 
-# Where the stretches of positions start that an outline is taken over.
-_STRETCH_STARTS = np.array([0, 1, 2, 4, 7, 11, 17, 25, 36, 52, 74, 104, 145, 200, 275, 375])
-
 # One step more adds as much distance as a very different step does, so length dominates the curve.
 _LENGTH_WEIGHT = 32
 _CURVE_BITS = 9
@@ -38,22 +35,6 @@ def curve_keys(batch: StepBatch, weights: np.ndarray, curves: int) -> np.ndarray
     return keys
 
 
-def outlines(batch: StepBatch, weights: np.ndarray) -> np.ndarray:
-    """Each feature's level and spread over each stretch. Two outlines are never further apart than their sequences.
-
-    The level is the projection on the constant sequence, and the spread the norm of what that leaves.
-    """
-    rows = np.repeat(np.arange(len(batch)), batch.lengths)
-    stretches = np.searchsorted(_STRETCH_STARTS, np.arange(len(rows)) - batch.offsets[rows], side="right") - 1
-    widths, cells = np.diff(_STRETCH_STARTS, append=MAX_LEN)[:, None], batch.steps * weights
-    means = np.zeros((len(batch), len(widths), len(weights)))
-    np.add.at(means, (rows, stretches), cells / widths[stretches])
-    padded = widths - np.clip(batch.lengths[:, None, None] - _STRETCH_STARTS[:, None], 0, widths)
-    squares = padded * np.square(means)
-    np.add.at(squares, (rows, stretches), np.square(cells - means[rows, stretches]))
-    return np.hstack([means * np.sqrt(widths), np.sqrt(squares)]).reshape(len(batch), -1)
-
-
 def sketches(batch: StepBatch, weights: np.ndarray) -> pa.Array:
     """Each sequence at one byte per cell, after each feature's lowest value and grain and the distance to the truth."""
     sketched = []
@@ -67,7 +48,10 @@ def sketches(batch: StepBatch, weights: np.ndarray) -> pa.Array:
 
 
 def within_reach(queries: pa.Table, candidates: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which queries and which candidates are in a pair that their sketches cannot put beyond the query's ``radius``."""
+    """Which queries and which candidates are in a pair that their sketches cannot put beyond the query's ``radius``.
+
+    A query is compared only with the candidates whose ``cell`` is among its ``cells``.
+    """
     (own, own_errors), (others, other_errors) = (_unsketched(side["sketch"], width) for side in (queries, candidates))
     shared = min(own.shape[1], others.shape[1])
     # Shrinking the norms by this much outweighs all rounding in single precision.
@@ -75,24 +59,18 @@ def within_reach(queries: pa.Table, candidates: pa.Table, width: int) -> tuple[n
     own_norms, other_norms = slack * np.vecdot(own, own), slack * np.vecdot(others, others)
     reach = queries["radius"].to_numpy() + own_errors
     asks, is_asked = np.zeros(len(own), bool), np.zeros(len(others), bool)
-    for part in (slice(start, start + _SCREEN_CHUNK) for start in range(0, len(own), _SCREEN_CHUNK)):
-        bounds = own_norms[part, None] + other_norms - 2 * own[part, :shared] @ others[:, :shared].T
-        is_near = bounds <= np.square(reach[part, None] + other_errors)
-        asks[part] = is_near.any(axis=1)
-        is_asked |= is_near.any(axis=0)
+    askers, wanted = (part(queries["cells"]).to_numpy() for part in (pc.list_parent_indices, pc.list_flatten))
+    cells = candidates["cell"].to_numpy()
+    for cell in np.unique(cells):
+        members, visitors = np.flatnonzero(cells == cell), askers[wanted == cell]
+        for rows in np.array_split(visitors, len(visitors) // _SCREEN_CHUNK + 1):
+            bounds = own_norms[rows, None] + other_norms[members] - 2 * own[rows, :shared] @ others[members, :shared].T
+            is_near = bounds <= np.square(reach[rows, None] + other_errors[members])
+            asks[rows] |= is_near.any(axis=1)
+            is_asked[members] |= is_near.any(axis=0)
     return asks, is_asked
 
 
-def boxes_within(points: np.ndarray, radii: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> pa.Array:
-    """For each point, the numbers of the boxes that come within its radius, with a margin for float error."""
-    reach = radii + 1e-9 * (radii + np.linalg.norm(points, axis=1))
-    near = np.empty((len(points), len(lows)), bool)
-    for box, (low, high) in enumerate(zip(lows, highs, strict=True)):
-        near[:, box] = np.linalg.norm(points - np.clip(points, low, high), axis=1) <= reach
-    offsets = np.concatenate([[0], np.cumsum(near.sum(axis=1))])
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.nonzero(near)[1].astype(np.int32))
-
-
 def closest(queries: pa.Table, candidates: pa.Table, weights: np.ndarray, k: int) -> pa.Table:
     """``(bidder_id, neighbour_id, distance)`` for each query's ``k`` nearest candidates within its ``radius``.
 

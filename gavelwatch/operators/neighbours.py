@@ -1,16 +1,15 @@
 """Nearest neighbours among sequences, by Euclidean distance over all scaled cells.
 
-Sequences are sorted along a Z-order curve, which keeps similar ones together, and the order is cut
-into blocks of equal, bounded size. A task compares two blocks and emits only each sequence's best few
-candidates, so its work is bounded and no region of the space can be hot.
-
-* The approximate search looks only within a sequence's own block, along several shifted curves. Its
-  cost is n log n.
-* The exact search takes that result as each sequence's radius and rules out the rest by two lower
-  bounds. A block is visited only if its bounding box comes within the radius, and only by a sketch of
-  one byte per cell. Whole sequences move just for the few pairs that their sketches leave in doubt.
-  The work on sketches is quadratic where boxes rule little out, as in any exact search in thousands
-  of dimensions.
+Sequences are put in an order that keeps similar ones together, and the order is cut into blocks of
+equal, bounded size. A task compares two blocks and emits only each sequence's best few candidates, so
+its work is bounded and no region of the space can be hot.
+
+* The approximate search looks only within a sequence's own block, along several shifted Z-order curves.
+  Its cost is n log n.
+* The exact search orders sequences by the cells of a ``PivotIndex``. The own block gives each a radius,
+  and the index names the cells that this radius reaches. Only those are visited, by a sketch of one byte
+  per value. Whole sequences move just for the few pairs that their sketches leave in doubt. The more bots
+  resemble one another, the fewer cells are in reach; of bots that differ by pure noise, about a tenth.
 """
 
 import math
@@ -23,9 +22,10 @@ from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from gavelwatch.functions import distances
-from gavelwatch.functions.arrow import StepBatch, to_list_array, to_matrix
+from gavelwatch.functions.arrow import StepBatch, to_list_array
 from gavelwatch.functions.sql import exprs
 from gavelwatch.operators.ordering import number_rows
+from gavelwatch.operators.pivot_index import CELL_ROWS, PivotIndex
 from gavelwatch.operators.skew import salted_join, task_count, with_few_partials
 from gavelwatch.sources.frames import union_all
 from gavelwatch.sources.scratch import materialize
@@ -37,12 +37,6 @@ NEIGHBOURS = 5
 BLOCK_ROWS = (64, 2048)
 EXACT_BLOCK_ROWS = (512, 4096)
 
-# The exact search finds its radii along this many curves. More would hardly tighten them.
-RADIUS_CURVES = 3
-
-# Consecutive blocks form a zone with one bounding box, so that no more than this many go to the tasks.
-MAX_ZONES = 1024
-
 _PAIRS = "bidder_id STRING, neighbour_id STRING, distance DOUBLE"
 
 # A sequence's part in the visit of one block to another. A candidate has no radius.
@@ -56,6 +50,7 @@ def nearest_neighbours(
     *,
     exact: bool = True,
     block_rows: int | None = None,
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """``(bidder_id, rank, neighbour_id, distance)`` for the ``k`` nearest others of each sequence.
 
@@ -71,7 +66,7 @@ def nearest_neighbours(
     if search.blocks == 1:
         pairs = search.within_blocks(points.selectExpr("*", "0 AS curve", "0 AS block"), curves=1)
     else:
-        pairs = _each_once(search.exact(points) if exact else search.approximate(points))
+        pairs = _each_once(search.exact(points, cell_rows) if exact else search.approximate(points))
     return _nearest(pairs, k)
 
 
@@ -83,6 +78,20 @@ def _per_visit(queries: DataFrame, candidates: DataFrame) -> PandasCogroupedOps:
     return left.groupBy("block", "visited").cogroup(right.groupBy("block", "visited"))
 
 
+def _by_block(rows: np.ndarray, cells: np.ndarray, sizes: np.ndarray, block_rows: int, homes: np.ndarray) -> pa.Array:
+    """For each query, its cells grouped by the blocks that hold them, without its home block."""
+    ends = sizes.cumsum()
+    firsts = ((ends - sizes) // block_rows)[cells]
+    spans = ((ends - 1) // block_rows)[cells] - firsts + 1
+    blocks = np.repeat(firsts - (spans.cumsum() - spans), spans) + np.arange(spans.sum())
+    rows, cells = np.repeat(rows, spans), np.repeat(cells, spans)
+    rows, cells, blocks = np.array([rows, cells, blocks], np.int32)[:, blocks != homes[rows]]
+    starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(blocks, prepend=-1))
+    cell_lists = pa.ListArray.from_arrays(np.append(starts, len(cells)).astype(np.int32), cells)
+    visits = pa.StructArray.from_arrays([blocks[starts], cell_lists], ["visited", "cells"])
+    return pa.ListArray.from_arrays(np.searchsorted(rows[starts], np.arange(len(homes) + 1)).astype(np.int32), visits)
+
+
 def _each_once(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("bidder_id", "neighbour_id").agg(*exprs("min(distance) AS distance"))
 
@@ -101,31 +110,34 @@ class _Search:
     count: int
     blocks: int
 
+    @property
+    def block_rows(self) -> int:
+        return math.ceil(self.count / self.blocks)
+
     def approximate(self, points: DataFrame) -> DataFrame:
         """The best of each point's own blocks. More blocks need more curves for the same recall."""
         curves = math.ceil(1.5 * math.log2(self.blocks))
         return self.within_blocks(self._with_blocks(points, curves), curves)
 
-    def exact(self, points: DataFrame) -> DataFrame:
+    def exact(self, points: DataFrame, cell_rows: int) -> DataFrame:
         """Pairs that include each point's true nearest."""
         weights = self.weights
 
-        @F.arrow_udf("ARRAY<DOUBLE>")
-        def outline(steps: pa.Array) -> pa.Array:
-            return to_list_array(distances.outlines(StepBatch.from_arrow(steps, len(weights)), weights))
-
         @F.arrow_udf("BINARY")
         def sketch(steps: pa.Array) -> pa.Array:
             return distances.sketches(StepBatch.from_arrow(steps, len(weights)), weights)
 
-        on_curves = self._with_blocks(points, RADIUS_CURVES)
-        at_home = materialize(_nearest(_each_once(self.within_blocks(on_curves, RADIUS_CURVES)), self.k).drop("rank"))
-        bounds = {"outline": outline("steps"), "sketch": sketch("steps")}
-        points = materialize(on_curves.where("curve = 0").withColumns(bounds))
+        index, in_cells = PivotIndex.build(points, weights, self.count, cell_rows)
+        spans = {"cell": np.arange(len(index.sizes)), "start": index.sizes.cumsum() - index.sizes, "size": index.sizes}
+        # The members of a cell take its stretch of the order at random, so a crowded cell fills several blocks.
+        block = F.expr(f"int((start + pmod(xxhash64(bidder_id, 'place'), size)) DIV {self.block_rows})")
+        placed = in_cells.join(F.broadcast(points.sparkSession.createDataFrame(pa.table(spans))), "cell")
+        points = materialize(placed.withColumns({"block": block, "sketch": sketch("steps")}).drop("start", "size"))
+        at_home = materialize(self.within_blocks(points.selectExpr("*", "0 AS curve"), curves=1))
         radii = at_home.groupBy("bidder_id").agg(*exprs(f"if(count(*) = {self.k}, max(distance), NULL) AS radius"))
         searching = points.join(radii, "bidder_id", "left").fillna(math.inf, "radius")
         found = [at_home.join(radii.where("radius = 0"), "bidder_id", "left_anti")]
-        found.append(self._in_other_blocks(searching.where("radius > 0"), points))
+        found.append(self._in_other_blocks(searching.where("radius > 0"), points, index))
         if not at_home.where("distance = 0").isEmpty():
             found.append(self._among_copies(searching.where("radius = 0"), points))
         return union_all(found)
@@ -159,51 +171,34 @@ class _Search:
         block = f"int((place - 1) * {self.blocks} DIV {self.count}) AS block"
         return keyed.drop("keys").join(placed.selectExpr("bidder_id", "curve", block), "bidder_id")
 
-    def _in_other_blocks(self, searching: DataFrame, points: DataFrame) -> DataFrame:
+    def _in_other_blocks(self, searching: DataFrame, points: DataFrame, index: PivotIndex) -> DataFrame:
         """The nearest within each point's ``radius`` in every other block that may hold one."""
-        weights, k = self.weights, self.k
-        zone_blocks = math.ceil(self.blocks / MAX_ZONES)
-        lows, highs = self._zone_boxes(points, zone_blocks)
-
-        @F.arrow_udf("ARRAY<INT>")
-        def zones_in_reach(outlines: pa.Array, radii: pa.Array) -> pa.Array:
-            return distances.boxes_within(to_matrix(outlines, lows.shape[1]), radii.to_numpy(), lows, highs)
+        weights, k, block_rows = self.weights, self.k, self.block_rows
+        shared = points.sparkSession.sparkContext.broadcast(index)
 
-        def per_visited_block(rows: DataFrame) -> DataFrame:
-            in_zone = f"sequence(zone * {zone_blocks}, least((zone + 1) * {zone_blocks}, {self.blocks}) - 1)"
-            return (
-                rows.selectExpr("* EXCEPT (zones)", "explode(zones) AS zone")
-                .selectExpr("* EXCEPT (zone)", f"explode({in_zone}) AS visited")
-                .where("visited != block")
-            )
+        @F.arrow_udf("ARRAY<STRUCT<visited: INT, cells: ARRAY<INT>>>")
+        def plan_visits(steps: pa.Array, radii: pa.Array, homes: pa.Array) -> pa.Array:
+            rows, cells = shared.value.cells_in_reach(StepBatch.from_arrow(steps, len(weights)), radii.to_numpy())
+            return _by_block(rows, cells, shared.value.sizes, block_rows, homes.to_numpy())
 
         def screen(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+            if not len(candidates):
+                return candidates.select(_VISIT)
             sides = zip((queries, candidates), distances.within_reach(queries, candidates, len(weights)))
             return pa.concat_tables(side.select(_VISIT).filter(is_near) for side, is_near in sides)
 
         def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
             return distances.closest(queries, candidates, weights, k)
 
-        zones = zones_in_reach("outline", "radius").alias("zones")
-        visitors = materialize(searching.select("bidder_id", "block", "sketch", "radius", zones))
-        visits = per_visited_block(visitors.select("block", "zones")).distinct()
-        hosts = points.selectExpr("block AS visited", "bidder_id", "sketch", "double(NULL) AS radius")
-        queries, candidates = per_visited_block(visitors), hosts.join(visits, "visited")
+        planned = plan_visits("steps", "radius", "block").alias("visits")
+        visitors = materialize(searching.select("bidder_id", "block", "sketch", "radius", planned))
+        queries = visitors.selectExpr("* EXCEPT (visits)", "inline(visits)")
+        hosts = points.selectExpr("block AS visited", "cell", "bidder_id", "sketch", "double(NULL) AS radius")
+        candidates = hosts.join(queries.select("block", "visited").distinct(), "visited")
         in_doubt = materialize(_per_visit(queries, candidates).applyInArrow(screen, queries.select(_VISIT).schema))
         whole = in_doubt.join(points.select("bidder_id", "steps"), "bidder_id")
         return _per_visit(whole.where("radius IS NOT NULL"), whole.where("radius IS NULL")).applyInArrow(search, _PAIRS)
 
-    def _zone_boxes(self, points: DataFrame, zone_blocks: int) -> list[np.ndarray]:
-        """The least and the greatest outline values of each zone, one row per zone."""
-        boxes = (
-            points.selectExpr(f"block DIV {zone_blocks} AS zone", "posexplode(outline) AS (axis, value)")
-            .groupBy("zone", "axis")
-            .agg(*exprs("min(value) AS low", "max(value) AS high"))
-            .toArrow()
-            .sort_by([("zone", "ascending"), ("axis", "ascending")])
-        )
-        return [boxes[side].to_numpy().reshape(math.ceil(self.blocks / zone_blocks), -1) for side in ("low", "high")]
-
     def _among_copies(self, copied: DataFrame, points: DataFrame) -> DataFrame:
         """A point with ``k`` equal ones needs no search: its nearest are the lowest ids among them."""
         lowest = (

@@ -6,8 +6,9 @@ import pytest
 
 from gavelwatch.config import FEATURES
 from gavelwatch.functions import distances
-from gavelwatch.functions.arrow import StepBatch
+from gavelwatch.functions.arrow import StepBatch, to_list_array
 from gavelwatch.operators import neighbours
+from gavelwatch.operators.pivot_index import PivotIndex
 from gavelwatch.operators.scaling import Scaler
 from gavelwatch.operators.smote import synthesize_bots
 from gavelwatch.plans import preparation
@@ -41,26 +42,60 @@ def crowd(spark):
     return frame, ids, np.stack([np.pad(sequence, ((0, 60 - len(sequence)), (0, 0))) for sequence in steps]) / SCALE
 
 
-@pytest.mark.parametrize(("block_rows", "max_zones"), [(150, 1024), (20, 1024), (4, 7)])
-def test_exact_search_equals_brute_force(crowd, monkeypatch, block_rows, max_zones):
-    monkeypatch.setattr(neighbours, "MAX_ZONES", max_zones)
+def scripted_bots(count):
+    """Made-up bots of 20 to 40 steps. Each keeps close to a device, a country and an auction of its own."""
+    rng = np.random.default_rng(count)
+    lengths = rng.integers(20, 41, count)
+    habits = np.repeat(rng.uniform(0, [0, 0, 12, 12, 12, 0, 0, 0], (count, 8)) + np.eye(8)[0] * 4, lengths, axis=0)
+    return StepBatch((habits + rng.normal(0, 0.1, habits.shape)) * SCALE, np.cumsum([0, *lengths]))
+
+
+def as_frame(spark, batch):
+    steps = pa.ListArray.from_arrays(batch.offsets.astype(np.int32), to_list_array(batch.steps))
+    table = pa.table({"bidder_id": [f"u{row}" for row in range(len(batch))], "steps": steps})
+    return materialize(spark.createDataFrame(table))
+
+
+@pytest.mark.parametrize(("block_rows", "cell_rows"), [(150, 32), (20, 2), (4, 32)])
+def test_exact_search_equals_brute_force(crowd, block_rows, cell_rows):
     frame, ids, points = crowd
-    found = neighbours.nearest_neighbours(frame, SCALE, block_rows=block_rows)
+    found = neighbours.nearest_neighbours(frame, SCALE, block_rows=block_rows, cell_rows=cell_rows)
     assert_same_rows(found, brute_force(ids, points))
     assert "Cartesian" not in plan_of(found) and "NestedLoop" not in plan_of(found)
 
 
+def test_exact_search_equals_brute_force_where_most_cells_are_pruned(spark):
+    batch = scripted_bots(600)
+    found = neighbours.nearest_neighbours(as_frame(spark, batch), SCALE, block_rows=100, cell_rows=4)
+    assert_same_rows(found, brute_force([f"u{row}" for row in range(600)], batch.dense(40) / SCALE))
+
+
+def test_the_share_of_cells_in_reach_halves_with_ten_times_the_bots(spark):
+    def share(count):
+        batch = scripted_bots(count)
+        index, _ = PivotIndex.build(as_frame(spark, batch), 1 / np.array(SCALE), count)
+        points = (batch.dense(40) / SCALE).reshape(count, -1)
+        radii = np.array([np.sort(np.linalg.norm(points - point, axis=1))[5] for point in points[:50]])
+        assert index.sizes.sum() == count
+        return (index.in_reach(batch.take(np.arange(50)), radii) @ index.sizes).mean() / count
+
+    assert share(10_000) < share(1_000) / 2
+
+
 def test_both_lower_bounds_hold_and_sketches_leave_little_doubt(crowd):
     frame, ids, points = crowd
-    table = frame.toArrow()
-    points, weights = points[[ids.index(name) for name in table["bidder_id"].to_pylist()]], 1 / np.array(SCALE)
+    weights = 1 / np.array(SCALE)
+    index, in_cells = PivotIndex.build(frame, weights, len(ids), cell_rows=1)
+    table = in_cells.toArrow()
+    points, cells = points[[ids.index(name) for name in table["bidder_id"].to_pylist()]], table["cell"].to_numpy()
     batch = StepBatch.from_arrow(table["steps"], 8)
-    outlines, sketches = distances.outlines(batch, weights), pa.table({"sketch": distances.sketches(batch, weights)})
+    hosts = pa.table({"sketch": distances.sketches(batch, weights), "cell": cells})
     for row, point in enumerate(points):
         true = np.sqrt(np.square(points - point).sum(axis=(1, 2)))
         radius = np.sort(true)[5]
-        _, in_doubt = distances.within_reach(sketches[row : row + 1].append_column("radius", [[radius]]), sketches, 8)
-        assert (np.linalg.norm(outlines - outlines[row], axis=1) <= true + 1e-9).all()
+        query = hosts[row : row + 1].append_column("radius", [[radius]]).append_column("cells", [[np.unique(cells)]])
+        _, in_doubt = distances.within_reach(query, hosts, 8)
+        assert index.in_reach(batch, true)[:, cells[row]].all()
         assert in_doubt[true <= radius].all() and not in_doubt[true > 1.02 * radius + 1].any()
 
 
