@@ -23,8 +23,10 @@ from gavelwatch.plans import (
     scaling,
     scoring,
     sequences,
+    serving,
     stages,
     training,
+    unlabelled,
     validation,
 )
 from gavelwatch.session import get_session
@@ -41,9 +43,11 @@ _JOB_MODULES = (
     scaling,
     preparation,
     training,
+    unlabelled,
     baselines,
     experiments,
     scoring,
+    serving,
     evaluation,
     stages,
     maintenance,
@@ -69,7 +73,7 @@ def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.Argum
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            kind = int if parameter.annotation in (int, int | None) else str
+            kind = {int: int, int | None: int, float: float}.get(parameter.annotation, str)
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name, type=kind)
             else:

@@ -112,9 +112,13 @@ def fit_perceptron(
 
 def predict(model: Transformer, examples: DataFrame) -> DataFrame:
     """Replace ``inputs`` by ``score``, the model's bot probability."""
-    kept = [name for name in examples.columns if name != "inputs"]
-    scored = model.transform(_with_vectors(examples))
-    return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias("score"))
+    return predict_vectors(model, _with_vectors(examples))
+
+
+def predict_vectors(model: Transformer, examples: DataFrame) -> DataFrame:
+    """Replace the vector ``features`` by ``score``, the model's bot probability."""
+    kept = [name for name in examples.columns if name != "features"]
+    return model.transform(examples).select(*kept, vector_to_array(F.col("probability"))[1].alias("score"))
 
 
 def _with_vectors(examples: DataFrame) -> DataFrame:

@@ -3,23 +3,28 @@
 from dataclasses import dataclass
 from typing import get_args
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.config import AUTOENCODER, CLASSIFIER, FEATURES, MAX_LEN, THRESHOLDS
 from gavelwatch.functions.metrics import decision
 from gavelwatch.models.attention import AttentionNetwork
 from gavelwatch.models.autoencoder import AutoencoderNetwork
+from gavelwatch.models.calibration import Calibration
 from gavelwatch.models.classifier import SummaryClassifier
+from gavelwatch.models.pipelines import StepPipeline, SummaryPipeline
 from gavelwatch.models.subspace import Subspace
 from gavelwatch.operators.scaling import Scaler
 from gavelwatch.operators.sequences import build_roster_sequences, coded_steps, sequences_for
 from gavelwatch.session import side_by_side
 from gavelwatch.sources.checkpoints import ModelCard, load_tensors, tensor_table
-from gavelwatch.sources.files import SharedPath
+from gavelwatch.sources.files import SharedPath, literal
 from gavelwatch.sources.store import Store, Version
 from gavelwatch.sources.tables import read_table
 
-Model = AttentionNetwork | AutoencoderNetwork | Subspace | SummaryClassifier
+# The first kind is stored by MLlib, in the folder ``pipeline``; all others as a table of tensors.
+Pipelined = StepPipeline | SummaryPipeline
+Model = Pipelined | AttentionNetwork | AutoencoderNetwork | Subspace | SummaryClassifier
 
 _ARCHITECTURES = {model.architecture: model for model in get_args(Model)}
 
@@ -33,10 +38,40 @@ def load_model(spark: SparkSession, folder: str, model_type: str) -> tuple[Model
     if (card.n_steps, card.features) != (MAX_LEN, FEATURES):
         raise ValueError(f"The checkpoint expects {card.n_steps} steps of {card.features}, not {MAX_LEN} of {FEATURES}")
     kind = _ARCHITECTURES[card.architecture] if card.architecture else _DEFAULT_MODELS[model_type]
+    if issubclass(kind, Pipelined):
+        return kind(PipelineModel.load(literal(f"{folder}/pipeline")), card.n_steps), card
     tensors = load_tensors(read_table(spark, folder, "checkpoint_tensors", declared=False), model_type)
     return kind(tensors, card.n_steps), card
 
 
+def bundle_folder(spark: SparkSession, path: str, model_type: str) -> str:
+    """Where a model's tables lie, given a version or a store, whose latest version is taken.
+
+    A version with several models holds each in the section named after its type.
+    """
+    store = Store(spark, path)
+    folder = store.latest().path if store.exists() else path
+    return f"{folder}/{model_type}" if SharedPath(spark, f"{folder}/{model_type}").exists() else folder
+
+
+def load_preparation(spark: SparkSession, folder: str) -> tuple[Scaler, DataFrame]:
+    """The scaler and the dictionary that are stored in a folder."""
+    scaler, dictionary = (read_table(spark, folder, name, declared=False) for name in ("scaler", "dictionary"))
+    return Scaler.from_frame(scaler), dictionary
+
+
+@dataclass(frozen=True)
+class Tuning:
+    """How to read one model's scores."""
+
+    threshold: float
+    calibration: Calibration | None = None
+
+    @classmethod
+    def standard(cls, model_type: str) -> "Tuning":
+        return cls(THRESHOLDS[model_type])
+
+
 @dataclass(frozen=True)
 class Detector:
     """A model with the codes and the scaler it was trained on, so that scoring cannot drift from training."""
@@ -45,41 +80,33 @@ class Detector:
     card: ModelCard
     scaler: Scaler
     dictionary: DataFrame
+    calibration: Calibration | None = None
 
     @classmethod
-    def of(cls, model: Model, scaler: Scaler, dictionary: DataFrame, metrics: dict[str, float | None]) -> "Detector":
-        """Bundle a freshly fitted model, at the standard threshold of its type."""
-        threshold = THRESHOLDS[model.model_type]
-        card = ModelCard(model.model_type, threshold, model.n_steps, scaler.features, model.architecture, metrics)
-        return cls(model, card, scaler, dictionary)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, model_type: str) -> "Detector":
-        """Load what ``save`` wrote: from a version, or from the latest one of a store.
-
-        A version with several models holds each in the section named after its type.
-        """
-        store = Store(spark, folder)
-        folder = store.latest().path if store.exists() else folder
-        if SharedPath(spark, f"{folder}/{model_type}").exists():
-            folder = f"{folder}/{model_type}"
-        scaler, dictionary = (read_table(spark, folder, name, declared=False) for name in ("scaler", "dictionary"))
-        return cls(*load_model(spark, folder, model_type), Scaler.from_frame(scaler), dictionary)
+    def load(cls, spark: SparkSession, path: str, model_type: str) -> "Detector":
+        """Load what ``save`` wrote, from its ``bundle_folder``."""
+        folder, calibration = bundle_folder(spark, path, model_type), None
+        if SharedPath(spark, f"{folder}/calibration.parquet").exists():
+            calibration = Calibration.from_frame(read_table(spark, folder, "calibration", declared=False))
+        return cls(*load_model(spark, folder, model_type), *load_preparation(spark, folder), calibration)
 
     def save(self, version: Version) -> None:
-        """Write the card, the weights, the scaler and the codes."""
+        """Write the card, the weights, the scaler, the codes and any calibration."""
         spark = version.spark
-        tables = {
-            "checkpoints": self.card.to_frame(spark),
-            "scaler": self.scaler.to_frame(spark).coalesce(1),
-            "dictionary": self.dictionary,
-            "checkpoint_tensors": tensor_table(spark, self.card.model_type, self.model.tensors).coalesce(1),
-        }
+        small = {"checkpoints": self.card.to_frame(spark), "scaler": self.scaler.to_frame(spark)}
+        if self.calibration:
+            small["calibration"] = self.calibration.to_frame(spark)
+        if isinstance(self.model, Pipelined):
+            self.model.pipeline.save(f"{version.path}/pipeline")
+        else:
+            small["checkpoint_tensors"] = tensor_table(spark, self.card.model_type, self.model.tensors)
+        tables = {"dictionary": self.dictionary, **{name: rows.coalesce(1) for name, rows in small.items()}}
         side_by_side(spark, lambda name: version.write(name, tables[name]), tables)
 
     def score(self, sequences: DataFrame) -> DataFrame:
-        """Replace ``steps`` by ``score`` and the ``decision`` at the model's threshold."""
-        return self.model.score(sequences, self.scaler).selectExpr("*", decision(self.card.threshold))
+        """Replace ``steps`` by ``score``, the ``decision`` at the model's threshold and, if tuned, ``calibrated``."""
+        scored = self.model.score(sequences, self.scaler).selectExpr("*", decision(self.card.threshold))
+        return scored.withColumn("calibrated", self.calibration.apply("score")) if self.calibration else scored
 
     def score_kept(self, kept: DataFrame, bidders: DataFrame) -> DataFrame:
         """``score`` each of ``bidders`` from a stored table of their ``kept_bids``, which several models can share."""

@@ -4,16 +4,19 @@ The order is fixed: split first, then fit the scaler and make synthetic bots fro
 bidders alone. Nothing that a model learns from has seen a test bidder.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from gavelwatch.config import AUTOENCODER, FEATURES, HUMAN, THRESHOLDS
+from gavelwatch.config import AUTOENCODER, FEATURES, HUMAN
 from gavelwatch.functions.sql import array, double
-from gavelwatch.models.classifier import SummaryClassifier, predict, summarise
-from gavelwatch.models.detector import Detector, Model
+from gavelwatch.models.classifier import HIDDEN_LAYERS, SummaryClassifier, fit_perceptron, predict, summarise
+from gavelwatch.models.detector import Detector, Model, Tuning
 from gavelwatch.models.linear import probability, trace_logistic
+from gavelwatch.models.pipelines import StepPipeline, SummaryPipeline
 from gavelwatch.models.subspace import Subspace
 from gavelwatch.operators import evaluation
 from gavelwatch.operators.labels import class_subset
@@ -22,11 +25,12 @@ from gavelwatch.operators.scaling import Scaler, fit_scaler
 from gavelwatch.operators.sequences import unfold_steps
 from gavelwatch.operators.smote import synthesize_bots
 from gavelwatch.session import side_by_side
+from gavelwatch.sources.checkpoints import ModelCard
 from gavelwatch.sources.frames import small_frame, union_all
 from gavelwatch.sources.scratch import materialize
 from gavelwatch.sources.store import Version
 
-_EXAMPLE_ID = "concat('bidder:', bidder_id) AS example_id"
+EXAMPLE_ID = "concat('bidder:', bidder_id) AS example_id"
 
 
 @dataclass(frozen=True)
@@ -77,7 +81,7 @@ class TrainingData:
             "parent_id",
             "neighbour_id",
         )
-        return self.sequences.selectExpr(_EXAMPLE_ID, "*").unionByName(synthetic, allowMissingColumns=True)
+        return self.sequences.selectExpr(EXAMPLE_ID, "*").unionByName(synthetic, allowMissingColumns=True)
 
     def summaries(self) -> DataFrame:
         """The ``examples`` as a stored table of classifier ``inputs``."""
@@ -93,25 +97,67 @@ def loss_curve(snapshots: dict[int, PipelineModel], summaries: DataFrame) -> Dat
     return evaluation.measure_overfitting(scored, ["epoch"])
 
 
-def train_summary_classifier(data: TrainingData, dictionary: DataFrame, version: Version) -> Detector:
+def fit_to_summaries(summaries: DataFrame) -> SummaryClassifier:
+    """The standard classifier for the training split of ``TrainingData.summaries``."""
+    return SummaryClassifier({"terms": _newton_path(summaries)[-1]})
+
+
+def train_summary_classifier(
+    data: TrainingData, dictionary: DataFrame, version: Version, tuning: Tuning | None = None
+) -> Detector:
     """Fit the standard classifier to the balanced set, and write it with its reports.
 
     It is linear and regularised, because a network soon memorises the few real bots there are.
     """
     summaries = data.summaries()
-    path = trace_logistic(summaries.where("split = 'train'").selectExpr("*", "1D AS weight"), "example_id")
+    path = _newton_path(summaries)
     scored = summaries.selectExpr("outcome", "split", _per_epoch(list(map(probability, path))))
     curve = version.write("loss_curve", evaluation.measure_overfitting(scored, ["epoch"]))
     version.write("overfitting", curve.where(f"epoch = {len(path)}"))
     model = SummaryClassifier({"terms": path[-1]})
-    return _publish(model, data, dictionary, model.predict(summaries.where("split = 'test'")), version)
+    return _publish(model, data, dictionary, model.predict(summaries.where("split = 'test'")), version, tuning)
+
+
+def train_perceptron(
+    data: TrainingData, dictionary: DataFrame, version: Version, hidden: Sequence[int] = HIDDEN_LAYERS
+) -> Detector:
+    """Fit a perceptron to the summaries of the balanced set, and write it with its reports."""
+    summaries = data.summaries()
+    snapshots = fit_perceptron(summaries.where("split = 'train'"), hidden)
+    version.write("loss_curve", loss_curve(snapshots, summaries))
+    last = snapshots[max(snapshots)]
+    return publish_classifier(SummaryPipeline(last), data, dictionary, predict(last, summaries), version)
+
+
+def train_step_classifier(
+    data: TrainingData, dictionary: DataFrame, version: Version, hidden: Sequence[int] = ()
+) -> Detector:
+    """Fit a classifier to all steps of the balanced set in their order, and write it with its reports."""
+    examples = materialize(data.examples())
+    model = StepPipeline.fit(examples.where("split = 'train'"), data.scaler, hidden)
+    return publish_classifier(model, data, dictionary, model.score(examples, data.scaler), version)
 
 
-def train_subspace(data: TrainingData, dictionary: DataFrame, version: Version) -> Detector:
+def train_subspace(
+    data: TrainingData, dictionary: DataFrame, version: Version, tuning: Tuning | None = None
+) -> Detector:
     """Fit the standard anomaly model to the training humans, and write it with its reports."""
     model, errors = Subspace.fit(data.humans, data.scaler)
     version.write("loss_curve", _training_curve(errors, version))
-    return _publish(model, data, dictionary, model.score(data.test, data.scaler), version)
+    return _publish(model, data, dictionary, model.score(data.test, data.scaler), version, tuning)
+
+
+def publish_classifier(
+    model: Model, data: TrainingData, dictionary: DataFrame, scored: DataFrame, version: Version
+) -> Detector:
+    """Write a fitted classifier with its reports, given its scores on all ``TrainingData.examples``."""
+    scored = materialize(scored.selectExpr("bidder_id", "outcome", "split", "score", "'final' AS state"))
+    version.write("overfitting", evaluation.measure_overfitting(scored, ["state"]))
+    return _publish(model, data, dictionary, scored.where("split = 'test'"), version)
+
+
+def _newton_path(summaries: DataFrame) -> list[np.ndarray]:
+    return trace_logistic(summaries.where("split = 'train'").selectExpr("*", "1D AS weight"), "example_id")
 
 
 def _training_curve(losses: list[float], version: Version) -> DataFrame:
@@ -124,15 +170,20 @@ def _per_epoch(scores: list[str]) -> str:
 
 
 def _publish(
-    model: Model, data: TrainingData, dictionary: DataFrame, test_scores: DataFrame, version: Version
+    model: Model,
+    data: TrainingData,
+    dictionary: DataFrame,
+    test_scores: DataFrame,
+    version: Version,
+    tuning: Tuning | None = None,
 ) -> Detector:
     """Write the reports on the test split, then the model with what they measured."""
-    keys = ["model_type"]
+    keys, tuning = ["model_type"], tuning or Tuning.standard(model.model_type)
     judged = version.write(
         "test_scores",
         test_scores.selectExpr(
             f"'{model.model_type}' AS model_type",
-            f"{double(THRESHOLDS[model.model_type])} AS threshold",
+            f"{double(tuning.threshold)} AS threshold",
             "bidder_id",
             "outcome",
             "score",
@@ -150,6 +201,8 @@ def _publish(
     else:
         measured.append(version.read("overfitting").select("train_loss", "test_loss", "gap"))
     metrics = {name: value for report in measured for row in report.take(1) for name, value in row.asDict().items()}
-    detector = Detector.of(model, data.scaler, dictionary, metrics)
+    features = data.scaler.features
+    card = ModelCard(model.model_type, tuning.threshold, model.n_steps, features, model.architecture, metrics)
+    detector = Detector(model, card, data.scaler, dictionary, tuning.calibration)
     detector.save(version)
     return detector

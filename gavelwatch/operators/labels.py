@@ -84,3 +84,10 @@ def apply_verdicts(current: DataFrame, updates: DataFrame) -> DataFrame:
             "verdict.reviewed_at AS reviewed_at",
         )
     )
+
+
+def current_outcomes(labels: DataFrame, updates: DataFrame) -> DataFrame:
+    """``(bidder_id, outcome)`` once all verdicts are applied; null if the bidder is undecided again or still."""
+    start = starting_labels(labels)
+    changed = apply_verdicts(start, updates).select("bidder_id", "outcome")
+    return start.select("bidder_id", "outcome").join(changed, "bidder_id", "left_anti").union(changed)

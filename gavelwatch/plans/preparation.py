@@ -73,9 +73,11 @@ def prepare_training_set(spark: SparkSession, data_dir: str, output_dir: str | N
     """Write leak-free model inputs, and return the counts and cell statistics of what was written.
 
     The sets are ``train``, ``test``, ``humans`` (of the training split) and ``balanced`` (the
-    training split plus synthetic bots). ``read_training_set`` loads them.
+    training split plus synthetic bots). ``read_training_set`` loads them. The codes and the scaler are
+    stored too, so that a model trained elsewhere on these sets can be served by ``serve_models``.
     """
-    data = TrainingData.split(LabelledLog.read(spark, data_dir).stored_sequences())
+    log = LabelledLog.read(spark, data_dir)
+    data = TrainingData.split(log.stored_sequences())
     sets = {
         "train": data.training,
         "test": data.test,
@@ -84,6 +86,7 @@ def prepare_training_set(spark: SparkSession, data_dir: str, output_dir: str | N
     }
     with output_store(spark, output_dir, "training_set").publish() as version:
         version.write("scaler", data.scaler.to_frame(spark).coalesce(1))
+        version.write("dictionary", log.dictionary)
 
         def write(name: str) -> DataFrame:
             return _describe_set(name, version.write(name, scale_sequences(sets[name], data.scaler)), data.scaler)
