@@ -21,14 +21,30 @@ HEADER_NAMES = f"transform({split_fields('header')}, name -> {unquoted('name')})
 # The columns that say what became of a line that was not accepted.
 VERDICT = ("status", "reason", "line")
 
+_RESERVED = (*VERDICT, "file_name", "header", "fields", "field_count", "table")
+
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of CSV file: the table it fills and its own reasons to reject a line."""
+    """A kind of CSV file: the table it fills and its own reasons to reject a line.
+
+    Columns that the table does not declare are ignored, except the ``extra_columns``, which are kept as text.
+    """
 
     name: str
     table: str
     faults: dict[str, str]
+    extra_columns: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        for name in self.extra_columns:
+            if not (name.isascii() and name.isidentifier()) or name.lower() in (*_RESERVED, *COLUMNS[self.table]):
+                raise ValueError(f"{name!r} cannot be the name of an extra column")
+
+    @property
+    def columns(self) -> dict[str, str]:
+        """The type of each column that is loaded."""
+        return COLUMNS[self.table] | dict.fromkeys(self.extra_columns, "STRING")
 
     def own_lines(self, lines: DataFrame) -> DataFrame:
         """This feed's part of the table ``csv_lines``."""
@@ -51,7 +67,7 @@ def parse_lines(files: RawFiles, feed: Feed) -> DataFrame:
 
     Column positions are worked out once per file and joined to its lines, wherever those are read.
     """
-    columns = COLUMNS[feed.table]
+    columns = feed.columns
     layouts = files.headers.selectExpr("*", f"{HEADER_NAMES} AS names").selectExpr(
         "* EXCEPT (names)",
         "size(names) AS field_count",

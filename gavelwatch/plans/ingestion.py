@@ -6,31 +6,39 @@ can serve as the data folder of any other job.
 """
 
 import posixpath
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.operators import parsing
+from gavelwatch.operators.csv_records import read_records
 from gavelwatch.operators.parsing import BIDS_FEED, LABELS_FEED, ROSTER_FEED, Feed
-from gavelwatch.operators.skew import key_bucket, lookup, touched_by
+from gavelwatch.operators.skew import lookup, touched_by
 from gavelwatch.session import side_by_side
 from gavelwatch.sources.csv_files import RawFiles, read_text
 from gavelwatch.sources.frames import cached, union_all
-from gavelwatch.sources.schemas import COLUMNS
-from gavelwatch.sources.store import Layout, Store, output_store
+from gavelwatch.sources.scratch import scratch_scope
+from gavelwatch.sources.store import Store, output_store
 from gavelwatch.sources.tables import INGESTED_ROWS, read_table
 
 __all__ = ["ingest_bid_files", "ingest_bidder_files"]
 
 
 def ingest_bid_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, bids_csv: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bids_csv: str | None = None,
+    extra_columns: str | None = None,
 ) -> DataFrame:
     """Load bid files into a typed table, matching columns by header and setting bad lines aside.
 
     ``bids_csv`` is a file, folder or pattern within the data folder. Without it, the lines come from
-    the table ``csv_lines``.
+    the table ``csv_lines``. Quoted fields may hold line breaks, and a large file is still read by many
+    tasks. ``extra_columns`` names further columns to keep as text, separated by commas.
     """
-    return _ingest(spark, data_dir, output_dir, BIDS_FEED, bids_csv)
+    feed = replace(BIDS_FEED, extra_columns=tuple(extra_columns.split(",")) if extra_columns else ())
+    return _ingest(spark, data_dir, output_dir, feed, bids_csv)
 
 
 def ingest_bidder_files(
@@ -57,21 +65,20 @@ def ingest_bidder_files(
 
 def feed_store(spark: SparkSession, output_dir: str | None, feed: Feed) -> Store:
     """Where a feed's tables are kept."""
-    return output_store(spark, output_dir, feed.table, {"files": Layout(partition=key_bucket(spark, "file_name"))})
+    return output_store(spark, output_dir, feed.table)
 
 
-def load_new_files(files: RawFiles, feed: Feed, store: Store) -> None:
-    """Parse the files that ``store`` has no record of, in one pass, and commit all tables as one version."""
-    is_first = not store.exists()
-    with cached(files.headers) as headers, store.publish(full=is_first) as version:
+def load_files(files: RawFiles, feed: Feed, store: Store, loaded: DataFrame | None) -> None:
+    """Parse the files that are not among the ``loaded`` ones, in one pass, and commit all tables as one version."""
+    with cached(files.headers) as headers, store.publish(full=not store.exists()) as version:
         lines = files.lines
-        if not is_first:
-            loaded = store.read("files", touched_by(headers, ["file_name"]), like=headers)
-            lines = lookup(lines, loaded.select("file_name"), ["file_name"], "left_anti")
+        if loaded is not None:
+            repeated = loaded.select("file_name").transform(touched_by(headers, ["file_name"]))
+            lines = lookup(lines, repeated, ["file_name"], "left_anti")
         parsed = parsing.parse_lines(RawFiles(lines, headers), feed)
         rows, others = version.write_apart(
             parsed.selectExpr("*", f"if(status = 'accepted', '{INGESTED_ROWS}', 'other_lines') AS table"),
-            {INGESTED_ROWS: ["file_name", *COLUMNS[feed.table]], "other_lines": ["file_name", *parsing.VERDICT]},
+            {INGESTED_ROWS: ["file_name", *feed.columns], "other_lines": ["file_name", *parsing.VERDICT]},
         )
         tally = parsing.tally_files(union_all([rows.selectExpr("*", "'accepted' AS status"), others]))
         reports = {"quarantine": parsing.rejected_lines(others), "files": tally}
@@ -80,10 +87,11 @@ def load_new_files(files: RawFiles, feed: Feed, store: Store) -> None:
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed, path: str | None) -> DataFrame:
     store = feed_store(spark, output_dir, feed)
-    if path:
-        loaded = store.read("files") if store.exists() else None
-        files = RawFiles.from_text(read_text(spark, posixpath.join(data_dir, path), without=loaded))
-    else:
-        files = RawFiles.from_line_table(feed.own_lines(read_table(spark, data_dir, "csv_lines")))
-    load_new_files(files, feed, store)
+    loaded = store.read("files") if store.exists() else None
+    with scratch_scope():
+        if path:
+            files = read_records(read_text(spark, posixpath.join(data_dir, path), without=loaded))
+        else:
+            files = RawFiles.from_line_table(feed.own_lines(read_table(spark, data_dir, "csv_lines")))
+        load_files(files, feed, store, loaded)
     return store.read(INGESTED_ROWS)

@@ -5,6 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.operators.csv_profile import profile_files
+from gavelwatch.operators.csv_records import read_records
 from gavelwatch.operators.validation import preview, repeated_bids, table_shape, validate_table
 from gavelwatch.session import side_by_side
 from gavelwatch.sources.csv_files import RawFiles, read_text
@@ -46,5 +47,5 @@ def profile_csv_files(spark: SparkSession, data_dir: str, csv: str | None = None
     table ``csv_lines``.
     """
     if csv:
-        return profile_files(RawFiles.from_text(read_text(spark, posixpath.join(data_dir, csv))))
+        return profile_files(read_records(read_text(spark, posixpath.join(data_dir, csv))))
     return profile_files(RawFiles.from_line_table(read_table(spark, data_dir, "csv_lines")))

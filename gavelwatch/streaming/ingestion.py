@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gavelwatch.operators.csv_records import read_records
 from gavelwatch.operators.parsing import BIDS_FEED
-from gavelwatch.plans.ingestion import feed_store, load_new_files
+from gavelwatch.plans.ingestion import feed_store, load_files
 from gavelwatch.sources.csv_files import RawFiles, stream_text
+from gavelwatch.sources.scratch import materialize, scratch_scope
 from gavelwatch.sources.tables import RowStream, stream_table
 from gavelwatch.streaming.runner import run_batches
 
@@ -23,13 +25,20 @@ def stream_ingest_bid_files(
 
     Files land in ``landing_dir``. Without it they arrive as rows of the table ``csv_lines``, where it is an
     error if the lines of a file are not delivered together. Rejected lines go to the ``quarantine``. The record
-    of loaded files makes a repeated batch harmless, and lets the stream carry on after a batch load.
+    of loaded files is read once, at the start: it makes a repeated batch harmless, and lets the stream carry on
+    after a batch load. From then on Spark's own log of the source says which files are new.
     """
     if landing_dir:
-        stream, as_files = RowStream(stream_text(spark, landing_dir, files_per_batch)), RawFiles.from_text
+        stream, as_files = RowStream(stream_text(spark, landing_dir, files_per_batch)), read_records
     else:
         stream = stream_table(spark, data_dir, "csv_lines", BIDS_FEED.own_lines, files_per_batch)
         as_files = RawFiles.from_line_table
     store = feed_store(spark, output_dir, BIDS_FEED)
-    run_batches(stream, store, lambda batch, _: load_new_files(as_files(batch), BIDS_FEED, store), every)
+    loaded = materialize(store.read("files").select("file_name")) if store.exists() else None
+
+    def load(batch: DataFrame) -> None:
+        with scratch_scope():
+            load_files(as_files(batch), BIDS_FEED, store, loaded)
+
+    run_batches(stream, store, load, every)
     return store.read("files")
