@@ -44,8 +44,10 @@ THRESHOLD_GRIDS = {
     AUTOENCODER: (0.5, 0.7, 0.9, 1.1, 1.3, 1.5),
 }
 
-# Session settings, each with its default: the largest measured table that is broadcast, the number
-# of rows below which a group is not worth splitting, and whether synthetic bots need exact neighbours.
+# Session settings, each with its default: the largest measured table and the largest Bloom filter that are
+# broadcast, the number of rows below which a group is not worth splitting, and whether synthetic bots
+# need exact neighbours.
 BROADCAST_BYTES = ("spark.gavelwatch.broadcastBytes", str(64 * 2**20))
+BLOOM_BYTES = ("spark.gavelwatch.bloomBytes", str(256 * 2**20))
 MIN_TASK_ROWS = ("spark.gavelwatch.minTaskRows", "20000")
 EXACT_NEIGHBOURS = ("spark.gavelwatch.exactNeighbours", "true")

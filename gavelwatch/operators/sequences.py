@@ -18,6 +18,7 @@ from gavelwatch.config import CATEGORIES, FEATURES, MAX_LEN
 from gavelwatch.functions.bids import utc_hour
 from gavelwatch.functions.sql import array, exprs
 from gavelwatch.functions.steps import NO_STEPS, padded, step_columns, step_vector, unflattened
+from gavelwatch.operators.bloom import possibly_among
 from gavelwatch.operators.encoding import encode, fill_missing
 from gavelwatch.operators.features import add_step_features, keep_earliest
 from gavelwatch.operators.skew import Like, SharedSample, fits_broadcast, salted_join, size_in_bytes
@@ -31,13 +32,13 @@ ZERO_STEP = (0.0,) * len(FEATURES)
 def kept_bids(bids: DataFrame, bidders: DataFrame, max_len: int = MAX_LEN) -> DataFrame:
     """The earliest bids of ``bidders``, one row each, with their columns and with nulls filled.
 
-    Few bidders are picked out of the log before it is shuffled. Many are joined after the limit,
-    where the join reuses that shuffle and meets no hot key.
+    Few bidders are picked out of the log before it is shuffled. Many are picked out roughly, by a
+    Bloom filter, and joined after the limit, where the join reuses that shuffle and meets no hot key.
     """
     narrow = fill_missing(bids.selectExpr(*SEQUENCE_INPUTS))
     if fits_broadcast(bids.sparkSession, size_in_bytes(bidders)):
         return keep_earliest(narrow.join(F.broadcast(bidders), "bidder_id"), max_len)
-    return keep_earliest(narrow, max_len).join(bidders, "bidder_id")
+    return keep_earliest(possibly_among(narrow, bidders, ["bidder_id"]), max_len).join(bidders, "bidder_id")
 
 
 def coded_steps(kept: DataFrame, dictionary: DataFrame, like: Like | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gavelwatch.config import BROADCAST_BYTES, MIN_TASK_ROWS, SEED
 from gavelwatch.functions.sql import exprs, listed
+from gavelwatch.operators.bloom import possibly_among
 from gavelwatch.sources.scratch import materialize
 
 # A sample holds this many rows for each task's fair share of the input, and at most MAX_SHARES
@@ -34,11 +35,6 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
-def key_bucket(spark: SparkSession, key: str) -> str:
-    """An expression that deals a key's values into one bucket per task, to partition a stored table by."""
-    return f"pmod(xxhash64({key}), {task_count(spark)})"
-
-
 def with_few_partials(rows: DataFrame) -> DataFrame:
     """Merge input splits without a shuffle, ahead of a sketch or a per-group limit.
 
@@ -130,12 +126,14 @@ def lookup(
     """Join each fact to its row of ``dimension``, as an inner, left, semi or anti join.
 
     The dimension is broadcast if it is small: by measurement, or by the bound given in
-    ``dimension_bytes``. Otherwise this is a ``salted_join``.
+    ``dimension_bytes``. Otherwise this is a ``salted_join``; for a semi join, of only those facts that
+    pass a Bloom filter.
     """
     size = size_in_bytes(dimension) if dimension_bytes is None else dimension_bytes
     if fits_broadcast(facts.sparkSession, size):
         return facts.join(F.broadcast(dimension), list(on), how)
-    return salted_join(facts, dimension, on, how, like=like)
+    passing = possibly_among(facts, dimension, on) if how == "left_semi" else facts
+    return salted_join(passing, dimension, on, how, like=facts if like is None else like)
 
 
 def salted_join(

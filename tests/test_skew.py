@@ -3,11 +3,16 @@
 import pytest
 
 from gavelwatch.operators import skew
+from gavelwatch.operators.bloom import possibly_among
 from gavelwatch.operators.components import connected_components
 from gavelwatch.operators.features import keep_earliest
+from gavelwatch.operators.labels import keep_labelled
 from gavelwatch.operators.ordering import number_rows, running_totals, with_previous
 from gavelwatch.operators.quantiles import exact_quantiles
+from gavelwatch.operators.sequences import kept_bids
 from gavelwatch.operators.skew import lookup, repeat_rows
+from gavelwatch.sources.scratch import materialize
+from gavelwatch.sources.tables import read_table
 from tests.support import assert_same_rows, plan_of, settings
 
 ROWS = 12_000
@@ -126,3 +131,33 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
         found = connected_components(chain.union(star).union(rest)).toPandas()
     members = found.groupby("component").node.agg(lambda nodes: (len(nodes), *{node[0] for node in nodes}))
     assert sorted(members) == [(2, "p"), (401, "c"), (601, "s")]
+
+
+@pytest.mark.parametrize("one_in", [2, 20])
+def test_the_rows_that_pass_the_bloom_filter_follow_the_chosen_share(spark, one_in):
+    rows = spark.range(60_000).selectExpr("id", "int(id % 20000) AS key")
+    passing = possibly_among(rows, spark.range(0, 20_000, one_in).toDF("key"), ["key"])
+    chosen, everything = passing.selectExpr(f"count_if(key % {one_in} = 0)", "count(*)").first()
+    assert chosen == 60_000 // one_in and everything - chosen < 0.02 * 60_000
+    assert passing.columns == rows.columns and "Python" not in plan_of(passing)
+
+
+@pytest.mark.parametrize("most_bytes", [0, 1000])
+def test_a_bloom_filter_of_too_few_bytes_loses_no_row(spark, most_bytes):
+    wanted = spark.range(0, 9000, 3)
+    with settings(spark, {"spark.gavelwatch.bloomBytes": most_bytes}):
+        assert_same_rows(lookup(spark.range(9000), wanted, ["id"], "left_semi"), wanted)
+
+
+def test_the_log_is_thinned_out_before_it_is_shuffled(spark, small_dir):
+    def shuffled_rows(plan):
+        own = plan.metrics().get("shuffleRecordsWritten")
+        below = (shuffled_rows(plan.children().apply(child)) for child in range(plan.children().size()))
+        return max([own.get().value() if own.isDefined() else 0, *below])
+
+    bids = read_table(spark, small_dir, "bids")
+    labels = materialize(bids.groupBy("bidder_id").count().where("count < 20").selectExpr("bidder_id", "1D AS outcome"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for chosen in (keep_labelled(bids, labels), kept_bids(bids, labels)):
+            rows = len(chosen.collect())
+            assert rows <= shuffled_rows(chosen._jdf.queryExecution().executedPlan()) < 1.3 * rows < bids.count() / 4
