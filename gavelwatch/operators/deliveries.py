@@ -30,13 +30,11 @@ def unseen_bids(delivery: DataFrame, known: DataFrame) -> DataFrame:
     return delivery.distinct().join(known_ids.distinct(), "bid_id", "left_anti")
 
 
-def merge_earliest(kept: DataFrame | None, arrivals: DataFrame, max_len: int = MAX_LEN) -> DataFrame:
+def merge_earliest(kept: DataFrame, arrivals: DataFrame, max_len: int = MAX_LEN) -> DataFrame:
     """The new earliest bids, with ``pos``, of every bidder who gains one from ``arrivals``.
 
     ``kept`` holds those bidders' earliest bids so far, with at least the columns of ``arrivals``.
     """
-    if kept is None:
-        return keep_earliest(arrivals, max_len)
     both = kept.selectExpr(*arrivals.columns, "false AS is_new").unionByName(
         arrivals.selectExpr("*", "true AS is_new")
     )

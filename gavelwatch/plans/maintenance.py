@@ -12,11 +12,12 @@ from gavelwatch.operators.labels import apply_verdicts, attach_labels, keep_labe
 from gavelwatch.operators.sequences import SEQUENCE_INPUTS, pad_sequences
 from gavelwatch.operators.skew import touched_by
 from gavelwatch.plans.sequences import built_sequence_store
+from gavelwatch.sources.frames import small_frame
 from gavelwatch.sources.scratch import materialize
-from gavelwatch.sources.store import Layout, output_store
+from gavelwatch.sources.store import Layout, Store, output_store
 from gavelwatch.sources.tables import read_table, read_tables
 
-__all__ = ["extend_category_dictionary", "merge_label_updates", "upsert_sequence_store"]
+__all__ = ["consolidate_output", "extend_category_dictionary", "merge_label_updates", "upsert_sequence_store"]
 
 
 def extend_category_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,6 +70,17 @@ def merge_label_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     return store.read("labels").selectExpr("bidder_id", "outcome", "previous_outcome", "update_id", change)
 
 
+def consolidate_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the output of a stopped stream, or the merged labels, as one version; return each table's row count.
+
+    Readers otherwise have to merge the changes of every batch since the last such version.
+    """
+    store = Store(spark, folder)
+    store.consolidate()
+    counts = [(table, store.read(table).count()) for table in store.latest().tables]
+    return small_frame(spark, counts, "table_name STRING, row_count BIGINT")
+
+
 def _added_bids(spark: SparkSession, data_dir: str, merged_ids: DataFrame | None = None) -> DataFrame:
     """The labelled bids of the delivery, once each, that are neither in the log nor among ``merged_ids``."""
     bids, delivery, labels = read_tables(spark, data_dir, "bids", "new_bids", "bidder_labels")

@@ -52,6 +52,11 @@ class SharedPath:
         if not self._file_system.rename(draft, self._path):
             raise OSError(f"Could not create {self._path}")
 
+    def rename(self, target: "SharedPath") -> None:
+        """Give a finished draft its final name."""
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"Could not create {target._path}")
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._file_system.deleteOnExit(self._path)

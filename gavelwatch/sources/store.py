@@ -20,16 +20,14 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.functions.sql import listed
+from gavelwatch.sources.buckets import read_bucketed, write_bucketed
 from gavelwatch.sources.files import SharedPath, literal
 from gavelwatch.sources.scratch import new_folder, scratch_scope
 
 MARKER = "COMMITTED.json"
 
-# A version holds the whole output, the changes since the one before, or partitions rewritten in one piece.
-FULL, DELTA, MERGED = "full", "delta", "merged"
-
-# A partition is rewritten in one piece once reading it means merging this many versions.
-COMPACT_AFTER = 20
+# A version holds the whole output, or the changes since the one before.
+FULL, DELTA = "full", "delta"
 
 Narrow = Callable[[DataFrame], DataFrame]
 
@@ -40,22 +38,19 @@ class Layout:
 
     Attributes:
         keys: A delta's rows replace all earlier rows with the same keys. Without keys they are appended.
-        partition: An integer expression of the keys. Partitions are read and compacted one by one.
-        live: A row that fails this condition stands for the deletion of its key.
+        buckets: If given, a full version is bucketed and sorted by the keys, so that joins on them leave it in place.
     """
 
     keys: Sequence[str] = ()
-    partition: str | None = None
-    live: str = "true"
+    buckets: int | None = None
 
 
 @dataclass(frozen=True)
 class _Table(Layout):
-    """A table as a marker describes it. ``parts`` names the versions that make up each partition."""
+    """A table as a marker describes it."""
 
     schema: str = ""
     folder: str = ""
-    parts: dict[str, list[str]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -82,7 +77,7 @@ class Version:
 
     @property
     def is_full(self) -> bool:
-        return _kind(self.name) == FULL
+        return _is_full(self.name)
 
     def section(self, name: str) -> "Version":
         """A subfolder for a group of tables, committed together with the rest."""
@@ -94,13 +89,10 @@ class Version:
         folder = f"{self.path}/{table}.parquet"
         if described.keys and not self.is_full:
             rows = rows.selectExpr("*", f"{self.number}L AS _version")
-        if described.partition is None:
-            rows.write.parquet(folder)
+        if described.buckets:
+            write_bucketed(rows, folder, described.keys, described.buckets)
         else:
-            spread = rows.selectExpr("*", f"{described.partition} AS _part")
-            spread.hint("rebalance", "_part").write.partitionBy("_part").parquet(folder)
-            for name in SharedPath(self.spark, f"{literal(folder)}/_part=*").names_from_last():
-                described.parts.setdefault(name.removeprefix("_part="), []).append(self.name)
+            rows.write.parquet(folder)
         return self.read(table)
 
     def write_apart(self, rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> list[DataFrame]:
@@ -114,18 +106,20 @@ class Version:
     def read(self, table: str) -> DataFrame:
         """A table of this version alone."""
         described = self.tables[self.prefix + table]
-        folder = literal(f"{self.store.path}/{self.name}/{described.folder}")
-        return self.spark.read.schema(described.schema).parquet(folder).drop("_part")
+        folder = f"{self.store.path}/{self.name}/{described.folder}"
+        if described.buckets:
+            return read_bucketed(self.spark, folder, described.schema, described.keys, described.buckets)
+        return self.spark.read.schema(described.schema).parquet(literal(folder))
 
     def _describe(self, table: str, rows: DataFrame, folder: str) -> _Table:
-        layout = asdict(self.store.layouts.get(table, Layout()))
-        first = _Table(**layout, schema=rows.schema.toNullable().toDDL(), folder=self.prefix + folder)
-        return self.tables.setdefault(self.prefix + table, first)
+        layout, schema = self.store.layouts.get(table, Layout()), rows.schema.toNullable().toDDL()
+        described = _Table(layout.keys, layout.buckets if self.is_full else None, schema, self.prefix + folder)
+        return self.tables.setdefault(self.prefix + table, described)
 
 
 @dataclass(frozen=True)
 class Store:
-    """The versions in one output folder. ``layouts`` are needed only to write a full version."""
+    """The versions in one output folder. Only a writer needs the ``layouts``. A delta writes every table."""
 
     spark: SparkSession
     path: str
@@ -161,72 +155,52 @@ class Store:
 
         The version supersedes the scratch tables that the block makes, so they are released when it ends.
         """
-        with self._publish(FULL if full else DELTA, self.latest_number() + 1 if number is None else number) as version:
+        number = self.latest_number() + 1 if number is None else number
+        version = Version(self, f"v{number:010d}-{FULL if full else DELTA}-{uuid.uuid4().hex[:8]}", {}, {})
+        with scratch_scope():
             yield version
+        marker = {"tables": {table: asdict(facts) for table, facts in version.tables.items()}, "notes": version.notes}
+        SharedPath(self.spark, f"{version.path}/{MARKER}").write_at_once(json.dumps(marker))
 
-    def read(self, table: str, narrow: Narrow | None = None, like: DataFrame | None = None) -> DataFrame:
+    def read(self, table: str, narrow: Narrow = lambda rows: rows) -> DataFrame:
         """The present rows of a table.
 
         ``narrow`` may select some keys. It is applied before versions are merged, so the rows of all other
-        keys are never shuffled. Given ``like``, only the partitions in which its rows would lie are opened.
+        keys are never shuffled.
         """
-        described = self.latest().tables[table]
-        parts = described.parts.keys()
-        if like is not None and described.partition is not None:
-            parts &= {str(part) for (part,) in like.selectExpr(described.partition).distinct().collect()}
-        return self._merge(described, parts, narrow)
+        full, *deltas = self._since_full()
+        if not deltas:
+            return narrow(self.version(full).read(table))
+        described = self.version(deltas[-1]).tables[table]
+        if not described.keys:
+            return narrow(self._scan([full, *deltas], described).drop("_version"))
+        base, changes = narrow(self.version(full).read(table)), narrow(self._scan(deltas, described))
+        newest = f"max(_version) OVER (PARTITION BY {listed(described.keys)}) AS _newest"
+        current = changes.selectExpr("*", newest).where("_version = _newest").drop("_version", "_newest")
+        return current.unionByName(base.join(changes, list(described.keys), "left_anti"))
 
     def markers(self) -> str:
-        """A pattern for the markers of all versions that add rows. A file stream of it announces each commit."""
-        return f"{literal(self.path)}/v*-{{{FULL},{DELTA}}}-*/{MARKER}"
+        """A pattern for the markers of all versions. A file stream of it announces each commit."""
+        return f"{literal(self.path)}/v*/{MARKER}"
 
     def added_by(self, names: Iterable[str], table: str) -> DataFrame:
-        """The rows that the versions with these names added to a table without partitions."""
-        described = self.latest().tables[table]
-        folders = (literal(f"{self.path}/{name}/{described.folder}") for name in names)
-        return self.spark.read.schema(described.schema).parquet(*folders)
+        """The rows that the versions with these names wrote to a table."""
+        return self._scan(names, self.latest().tables[table]).drop("_version")
 
-    def compact(self) -> None:
-        """Rewrite just the partitions that have grown to COMPACT_AFTER versions. The newest number stays."""
+    def consolidate(self) -> None:
+        """Write the present rows of keyed tables as a full version, to spare readers the deltas. The number stays."""
         latest = self.latest()
-        crowded = {
-            table: [part for part, names in described.parts.items() if len(names) >= COMPACT_AFTER]
-            for table, described in latest.tables.items()
-        }
-        if not any(crowded.values()):
-            return
-        with self._publish(MERGED, latest.number) as version:
-            for table in filter(crowded.get, crowded):
-                for part in crowded[table]:
-                    del version.tables[table].parts[part]
-                version.write(table, self._merge(latest.tables[table], crowded[table]))
-
-    @contextmanager
-    def _publish(self, kind: str, number: int) -> Iterator[Version]:
-        name = f"v{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        version = Version(self, name, {} if kind == FULL else self.latest().tables, {})
-        with scratch_scope():
-            yield version
-        marker = {"tables": {table: asdict(facts) for table, facts in version.tables.items()}, "notes": version.notes}
-        SharedPath(self.spark, f"{version.path}/{MARKER}").write_at_once(json.dumps(marker))
-
-    def _merge(self, table: _Table, parts: Iterable[str], narrow: Narrow | None = None) -> DataFrame:
-        def scan(folders: Iterable[str]) -> DataFrame:
-            reader = self.spark.read.schema(f"{table.schema}, _version BIGINT")
-            return reader.parquet(*(literal(f"{self.path}/{folder}") for folder in folders))
-
-        chains = [[f"{name}/{table.folder}/_part={part}" for name in table.parts[part]] for part in parts]
-        if table.partition is None:
-            chains = [[f"{name}/{table.folder}" for name in self._since_full()]]
-        oldest, later = [chain[0] for chain in chains], [folder for chain in chains for folder in chain[1:]]
-        if not (table.keys and later):
-            rows = scan(oldest + later).transform(narrow or (lambda everything: everything))
-        elif narrow:
-            rows = _newest_per_key(narrow(scan(oldest + later)), table.keys)
-        else:
-            untouched = scan(oldest).join(scan(later), list(table.keys), "left_anti")
-            rows = _newest_per_key(scan(later), table.keys).unionByName(untouched)
-        return rows.drop("_version").where(table.live)
+        if not all(described.keys for described in latest.tables.values()):
+            raise ValueError(f"{self.path} has tables that are only appended to, and that streams may be following")
+        if not latest.is_full:
+            layouts = self.version(self._since_full()[0]).tables
+            with replace(self, layouts=layouts).publish(number=latest.number) as version:
+                for table in latest.tables:
+                    version.write(table, self.read(table))
+
+    def _scan(self, names: Iterable[str], described: _Table) -> DataFrame:
+        folders = (literal(f"{self.path}/{name}/{described.folder}") for name in names)
+        return self.spark.read.schema(f"{described.schema}, _version BIGINT").parquet(*folders)
 
     def _committed_from_last(self) -> Iterator[str]:
         names = SharedPath(self.spark, f"{literal(self.path)}/v*-*-*").names_from_last()
@@ -235,11 +209,10 @@ class Store:
     def _since_full(self) -> list[str]:
         names = []
         for name in self._committed_from_last():
-            if _kind(name) != MERGED:
-                names.append(name)
-            if _kind(name) == FULL:
-                break
-        return names[::-1]
+            names.append(name)
+            if _is_full(name):
+                return names[::-1]
+        raise FileNotFoundError(f"No finished output in {self.path}")
 
 
 def output_store(
@@ -249,10 +222,5 @@ def output_store(
     return Store(spark, f"{output_dir or new_folder(spark, 'output')}/{name}", layouts or {})
 
 
-def _kind(name: str) -> str:
-    return name.split("-")[1]
-
-
-def _newest_per_key(stacked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    newest = f"max(_version) OVER (PARTITION BY {listed(keys)}) AS _newest"
-    return stacked.selectExpr("*", newest).where("_version <=> _newest").drop("_newest")
+def _is_full(name: str) -> bool:
+    return name.split("-")[1] == FULL

@@ -20,10 +20,14 @@ Transformation = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class RowStream:
-    """A stream of ``arrivals``, and the rows that a micro-batch of them stands for."""
+    """A stream of ``arrivals``. Unless those are the rows themselves, ``rows_of`` finds what a batch stands for."""
 
     arrivals: DataFrame
-    rows_of: Transformation = lambda batch: batch
+    rows_of: Transformation | None = None
+
+    def rows(self, batch: DataFrame) -> DataFrame:
+        """The rows of a micro-batch of arrivals."""
+        return self.rows_of(batch) if self.rows_of else batch
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, *, declared: bool = True) -> DataFrame:

@@ -1,10 +1,8 @@
 """Structured Streaming jobs that keep stored tables current while bids arrive.
 
-Bids can be late by any amount and none may be dropped, so no watermark could ever evict state. The
-state therefore lives in tables on shared storage instead of in executor memory: each micro-batch is
-aggregated, merged with the stored rows of just the keys it touches, and committed as one version. The
-tables are partitioned by day or by a bucket of the key, and a batch neither opens nor compacts any
-partition but those of its own rows.
+Bids can be late by any amount and none may be dropped, so there is no watermark and state is never evicted. It lives
+in Spark's RocksDB state store, where a micro-batch looks up and checkpoints only the keys that it touches. The rows
+that change are committed to the job's output as one version; no batch reads that output.
 
 A job works off whatever has arrived and returns the resulting table. Run again with the same
 ``output_dir``, it resumes where it stopped; with ``every``, such as '1 minute', it keeps running.

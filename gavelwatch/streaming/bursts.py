@@ -1,30 +1,23 @@
 """Bursts of rapid bidding, which expose a machine-like pace."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.functions.bids import DAY_MS, MINUTE_MS
-from gavelwatch.functions.sql import exprs, listed
-from gavelwatch.operators.skew import lookup
-from gavelwatch.sources.scratch import materialize
-from gavelwatch.sources.store import Layout, Store, Version, output_store
+from gavelwatch.functions.sql import exprs
+from gavelwatch.sources.store import Layout, Version, output_store
 from gavelwatch.sources.tables import stream_table
 from gavelwatch.streaming.runner import run_into_store
+from gavelwatch.streaming.state import Rows, combine_in_tasks, update_bidders
 
 __all__ = ["stream_bid_bursts"]
 
 # A longer pause than this ends a burst.
 BURST_GAP_MS = MINUTE_MS
 
-# A burst is stored under the day on which it starts, so the bursts around a bid are found within a day
-# of it. The rare ones that last longer than a day share a partition that every batch looks into.
-_LONG_BURSTS = -1
-_STORED = Layout(
-    keys=("bidder_id", "start_time", "end_time"),
-    partition=f"if(end_time - start_time > {DAY_MS}, {_LONG_BURSTS}, start_time DIV {DAY_MS})",
-    live="bid_count > 0",
-)
+_SPAN = "start_time BIGINT, end_time BIGINT, bid_count BIGINT"
 
 
 def stream_bid_bursts(
@@ -34,76 +27,51 @@ def stream_bid_bursts(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep every bidder's bursts current. A late bid may join two bursts, which then replaces both."""
-    store = output_store(spark, output_dir, "bid_bursts", {"bursts": _STORED})
+    """Keep every bidder's bursts current. A late bid may join two bursts, which then replaces both.
 
-    def merge(batch: DataFrame, version: Version) -> None:
-        spans = bid_spans(batch)
-        bursts = join_spans(spans) if version.is_full else _changed_bursts(store, materialize(spans))
-        version.write("bursts", bursts.selectExpr("*", "try_divide(end_time - start_time, bid_count - 1) AS mean_gap"))
-
-    bids = stream_table(spark, data_dir, "bids", lambda rows: rows.select("bidder_id", "time"), files_per_batch)
-    run_into_store(bids, store, merge, every=every)
-    return store.read("bursts")
-
-
-def bid_spans(bids: DataFrame) -> DataFrame:
-    """One ``(bidder_id, start_time, end_time, bid_count)`` span per bidder and clock minute.
-
-    Bids of the same minute always share a burst, so a bidder has at most 1,440 spans a day.
+    The stored table has a row per bidder and ``day``, with the ``bursts`` that start on it; a batch writes only the
+    days that change. A bidder's state is their bursts, of which there can be no more than minutes have passed.
     """
-    return (
-        bids.selectExpr("bidder_id", "time", f"time DIV {BURST_GAP_MS} AS minute")
-        .groupBy("bidder_id", "minute")
-        .agg(*exprs("min(time) AS start_time", "max(time) AS end_time", "count(*) AS bid_count"))
-        .drop("minute")
-    )
+    store = output_store(spark, output_dir, "bid_bursts", {"bursts": Layout(["bidder_id", "day"])})
 
+    def write(changes: DataFrame, version: Version) -> None:
+        mean_gap = "try_divide(end_time - start_time, bid_count - 1) AS mean_gap"
+        burst = f"if(bid_count > 0, struct(start_time, end_time, bid_count, {mean_gap}), NULL)"
+        by_day = changes.selectExpr("*", f"start_time DIV {DAY_MS} AS day").groupBy("bidder_id", "day")
+        version.write("bursts", by_day.agg(*exprs(f"sort_array(collect_list({burst})) AS bursts")))
 
-def join_spans(spans: DataFrame) -> DataFrame:
-    """Merge each bidder's spans that overlap or lie within BURST_GAP_MS of each other.
+    def changes_of(bids: DataFrame) -> DataFrame:
+        by_minute = bids.selectExpr("*", f"time DIV {BURST_GAP_MS} AS minute")
+        return update_bidders(combine_in_tasks(by_minute, _spans, f"bidder_id STRING, {_SPAN}"), _update, _SPAN, _SPAN)
 
-    Every day is merged on its own. Only its first and last burst can then go on into another day.
-    """
-    per_day = spans.selectExpr("*", f"explode(sequence(start_time DIV {DAY_MS}, end_time DIV {DAY_MS})) AS day")
-    pieces = per_day.selectExpr(
-        "bidder_id",
-        "day",
-        f"greatest(start_time, day * {DAY_MS}) AS start_time",
-        f"least(end_time, (day + 1) * {DAY_MS} - 1) AS end_time",
-        f"if(day = start_time DIV {DAY_MS}, bid_count, 0) AS bid_count",
-    )
-    daily = _join_within(pieces, ["bidder_id", "day"])
-    at_midnight = f"start_time % {DAY_MS} < {BURST_GAP_MS} OR end_time % {DAY_MS} >= {DAY_MS - BURST_GAP_MS}"
-    return daily.where(f"NOT ({at_midnight})").union(_join_within(daily.where(at_midnight), ["bidder_id"]))
-
-
-def _join_within(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    window = f"PARTITION BY {listed(keys)} ORDER BY start_time, end_time"
-    reached = f"max(end_time) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return (
-        spans.selectExpr("*", f"start_time - {reached} > {BURST_GAP_MS} AS follows_pause")
-        .selectExpr("*", f"count_if(follows_pause) OVER ({window}) AS burst")
-        .groupBy(*keys, "burst")
-        .agg(*exprs("min(start_time) AS start_time", "max(end_time) AS end_time", "sum(bid_count) AS bid_count"))
-        .select(*_STORED.keys, "bid_count")
-    )
+    bids = stream_table(spark, data_dir, "bids", lambda rows: rows.select("bidder_id", "time"), files_per_batch)
+    run_into_store(bids, changes_of, store, write, every=every)
+    return store.read("bursts").selectExpr("bidder_id", "inline(bursts)")
 
 
-def _changed_bursts(store: Store, spans: DataFrame) -> DataFrame:
-    """The bursts that new spans form with their stored neighbours, and with no bids those that they supersede."""
-    days = f"sequence((start_time - {BURST_GAP_MS + DAY_MS}) DIV {DAY_MS}, (end_time + {BURST_GAP_MS}) DIV {DAY_MS})"
-    reach = (
-        spans.selectExpr("*", f"explode(array_append({days}, {_LONG_BURSTS})) AS day")
-        .groupBy("bidder_id", "day")
-        .agg(*exprs(f"min(start_time) - {BURST_GAP_MS} AS earliest", f"max(end_time) + {BURST_GAP_MS} AS latest"))
+def _spans(bids: pa.Table) -> pa.Table:
+    """Bids of the same clock minute always share a burst."""
+    spans = bids.group_by(["bidder_id", "minute"], use_threads=False).aggregate(
+        [("time", "min"), ("time", "max"), ("time", "count")]
     )
-
-    def within_reach(stored: DataFrame) -> DataFrame:
-        near = lookup(stored.selectExpr("*", f"{_STORED.partition} AS day"), reach, ["bidder_id", "day"], "inner")
-        return near.where("end_time >= earliest AND start_time <= latest").select(*stored.columns)
-
-    midnights = reach.selectExpr(f"day * {DAY_MS} AS start_time", f"day * {DAY_MS} AS end_time")
-    neighbours = materialize(store.read("bursts", within_reach, like=midnights).drop("mean_gap"))
-    both = join_spans(spans.unionByName(neighbours)).union(neighbours.selectExpr(*_STORED.keys, "0L"))
-    return both.groupBy(*_STORED.keys).agg(*exprs("max(bid_count) AS bid_count"))
+    names = {"time_min": "start_time", "time_max": "end_time", "time_count": "bid_count"}
+    return spans.select(["bidder_id", *names]).rename_columns(names)
+
+
+def _update(before: Rows, chunks: Iterable[Rows]) -> tuple[Rows, Rows]:
+    """Put out all bursts of the changed days, and for each day one without bids, in case it has no other."""
+    after = before
+    for spans in chunks:
+        after = _joined(after + spans)
+    days = {start // DAY_MS for start, _, _ in set(before) ^ set(after)}
+    return after, [(day * DAY_MS, day * DAY_MS, 0) for day in days] + [row for row in after if row[0] // DAY_MS in days]
+
+
+def _joined(spans: Rows) -> Rows:
+    bursts: Rows = []
+    for start, end, count in sorted(spans):
+        if bursts and start - bursts[-1][1] <= BURST_GAP_MS:
+            start, earlier_end, earlier_count = bursts.pop()
+            end, count = max(end, earlier_end), count + earlier_count
+        bursts.append((start, end, count))
+    return bursts

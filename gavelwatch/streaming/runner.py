@@ -1,53 +1,117 @@
-"""Exactly-once delivery of micro-batches into a store."""
+"""Running a streaming query, with each micro-batch committed to a store exactly once."""
 
+import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from gavelwatch.sources.files import SharedPath
+from gavelwatch.sources.files import SharedPath, literal
 from gavelwatch.sources.store import Store, Version
-from gavelwatch.sources.tables import RowStream
+from gavelwatch.sources.tables import RowStream, Transformation
 
+# What a query starts with unless the session says otherwise: state on disk, of which a batch uploads only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
-def run_batches(stream: RowStream, store: Store, commit: Callable[[DataFrame, int], None], every: str | None) -> None:
-    """Call ``commit(rows, batch_id)`` at least once per micro-batch, until the input is used up or for ever."""
+OnBatch = Callable[[DataFrame, int], None]
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        commit(stream.rows_of(batch), batch_id)
-        store.compact()
+_starting = threading.Lock()
 
-    writer = stream.arrivals.writeStream.foreachBatch(on_batch).option("checkpointLocation", _checkpoint_of(store))
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+
+def run_batches(stream: RowStream, store: Store, commit: Callable[[DataFrame], None], every: str | None) -> None:
+    """Call ``commit(rows)`` at least once per micro-batch, until the input is used up or for ever."""
+    _await(_start(stream.arrivals, lambda batch, _: commit(stream.rows(batch)), _checkpoint_of(store), every), None)
     if not store.exists():
-        # No batch ran because no file has arrived yet. Readers get empty tables instead of an error.
-        on_batch(store.spark.createDataFrame([], stream.arrivals.schema), -1)
+        commit(stream.rows(_no_rows(stream.arrivals)))
 
 
 def run_into_store(
     stream: RowStream,
+    changes_of: Transformation,
     store: Store,
-    merge: Callable[[DataFrame, Version], None],
+    write: Callable[[DataFrame, Version], object],
     *,
     first_number: int = 1,
     every: str | None = None,
 ) -> None:
-    """Have ``merge(batch, version)`` write its tables exactly once per micro-batch.
+    """Apply a stateful query to the stream, and have ``write(changes, version)`` store each batch's output once.
 
-    A batch's version is numbered after the batch, from ``first_number``. If Spark delivers a batch
-    again after a failure, its version is either committed, and the batch is skipped, or it isn't,
-    and the store still shows the state before it.
+    A batch's version is numbered after the batch, from ``first_number``. If Spark delivers a batch again after a
+    failure, its version is either committed, and only Spark's state has to catch up, or it isn't, and the store still
+    shows the rows before it. If nothing has arrived yet, readers get empty tables instead of an error.
     """
-    if not SharedPath(store.spark, _checkpoint_of(store)).exists() and store.latest_number() >= first_number:
+    committed = store.latest_number() if store.exists() else None
+    if (committed or 0) >= first_number and not SharedPath(store.spark, _checkpoint_of(store)).exists():
         raise RuntimeError(f"{store.path} holds versions that no stream checkpoint accounts for")
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        number, is_first = first_number + batch_id, not store.exists()
-        if is_first or store.latest_number() < number:
-            with store.publish(full=is_first, number=number) as version:
-                merge(batch, version)
+    def commit(changes: DataFrame, batch_id: int) -> None:
+        nonlocal committed
+        if committed is not None and committed >= first_number + batch_id:
+            changes.write.format("noop").mode("append").save()
+            return
+        with store.publish(full=committed is None, number=first_number + batch_id) as version:
+            write(changes, version)
+        committed = version.number
+
+    rows, relay = (stream.arrivals, None) if stream.rows_of is None else _relay(stream, f"{store.path}/arrivals", every)
+    changes = changes_of(rows)
+    _await(_start(changes, commit, _checkpoint_of(store), every), relay)
+    if committed is None:
+        commit(_no_rows(changes), -1)
+
+
+def _relay(stream: RowStream, folder: str, every: str | None) -> tuple[DataFrame, StreamingQuery]:
+    """A stream of the rows that arrivals only announce, as state needs, by way of a query that copies them out."""
+    spark = stream.arrivals.sparkSession
+
+    def copy(arrivals: DataFrame, batch_id: int) -> None:
+        draft, target = f"{folder}/draft-{uuid.uuid4().hex}", SharedPath(spark, f"{folder}/batch-{batch_id}")
+        if not target.exists():
+            stream.rows(arrivals).write.parquet(draft)
+            SharedPath(spark, draft).rename(target)
+
+    query = _start(stream.arrivals, copy, f"{folder}/checkpoint", every)
+    if not every:
+        query.awaitTermination()
+    schema = stream.rows(_no_rows(stream.arrivals)).schema
+    return spark.readStream.schema(schema).parquet(f"{literal(folder)}/batch-*"), query
+
+
+def _start(rows: DataFrame, on_batch: OnBatch, checkpoint: str, every: str | None) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so the session is left as it was."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    settings = rows.sparkSession.conf
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+        for name in unset:
+            settings.set(name, STATE_SETTINGS[name])
+        try:
+            return writer.trigger(**({"processingTime": every} if every else {"availableNow": True})).start()
+        finally:
+            for name in unset:
+                settings.unset(name)
+
+
+def _await(query: StreamingQuery, relay: StreamingQuery | None) -> None:
+    """Wait for the query to end. A failure of either one is raised, and stops the other."""
+    try:
+        while not query.awaitTermination(1):
+            if relay and relay.exception():
+                raise relay.exception()
+    finally:
+        for running in filter(None, (query, relay)):
+            running.stop()
+
 
-    run_batches(stream, store, commit, every)
+def _no_rows(like: DataFrame) -> DataFrame:
+    return like.sparkSession.createDataFrame([], like.schema)
 
 
 def _checkpoint_of(store: Store) -> str:

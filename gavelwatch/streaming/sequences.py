@@ -1,23 +1,31 @@
 """Bidders' earliest bids, and the predictions made from them, repaired as late bids arrive."""
 
+from collections.abc import Iterable
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from gavelwatch.config import CLASSIFIER
+from gavelwatch.config import BID_ORDER, CLASSIFIER, MAX_LEN
 from gavelwatch.models.detector import Detector
-from gavelwatch.operators.deliveries import merge_earliest, unseen_bids
 from gavelwatch.operators.encoding import category_bytes, encode, fill_missing
 from gavelwatch.operators.features import add_step_features
 from gavelwatch.operators.sequences import SEQUENCE_INPUTS, collect_sequences, kept_bids, sequences_for
-from gavelwatch.operators.skew import key_bucket, touched_by
+from gavelwatch.operators.skew import lookup
 from gavelwatch.plans.scoring import checkpoint_detector
+from gavelwatch.sources.files import literal
 from gavelwatch.sources.scratch import materialize
 from gavelwatch.sources.store import Layout, Store, Version, output_store
 from gavelwatch.sources.tables import read_tables, stream_table
 from gavelwatch.streaming.runner import run_into_store
+from gavelwatch.streaming.state import Rows, combine_in_tasks, distinct_rows, update_bidders
 
 __all__ = ["stream_predict_roster", "stream_sequences"]
 
-_BY_BIDDER = ["bidder_id"]
+_BY_BIDDER = Layout(["bidder_id"])
 
 
 def stream_sequences(
@@ -28,16 +36,19 @@ def stream_sequences(
     every: str | None = None,
 ) -> DataFrame:
     """Keep every bidder's earliest 500 bids current, with their gaps and repeat flags."""
-    store = output_store(spark, output_dir, "bidder_steps", {"steps": _per_bidder(spark)})
+    store = output_store(spark, output_dir, "bidder_steps", {"steps": _BY_BIDDER})
+
+    def write(changes: DataFrame, version: Version) -> None:
+        version.write("steps", add_step_features(changes))
 
-    def merge(batch: DataFrame, version: Version) -> None:
-        kept = None if version.is_full else store.read("steps", touched_by(batch, _BY_BIDDER), like=batch)
-        version.write("steps", add_step_features(merge_earliest(kept, batch)))
+    def changes_of(bids: DataFrame) -> DataFrame:
+        return _changed_bidders(_candidates(bids, once=False), once=False)
 
     def narrow(bids: DataFrame) -> DataFrame:
         return fill_missing(bids.select("bidder_id", "bid_id", "time", "auction", "device"))
 
-    run_into_store(stream_table(spark, data_dir, "bids", narrow, files_per_batch), store, merge, every=every)
+    bids = stream_table(spark, data_dir, "bids", narrow, files_per_batch)
+    run_into_store(bids, changes_of, store, write, every=every)
     return store.read("steps").selectExpr(
         "bidder_id", "pos", "bid_id", "time", "time_diff", "same_auction_flag", "same_device_flag"
     )
@@ -52,48 +63,71 @@ def stream_predict_roster(
 ) -> DataFrame:
     """Score the roster from ``bids``, then rescore the bidders whose sequence ``new_bids`` changes.
 
-    Roster, weights, codes and scaler are saved at the first start and stay fixed from then on. A batch
-    reads only what is stored for its own bidders, and never the log.
+    Roster, weights, codes and scaler are saved at the first start and stay fixed from then on. So are
+    the roster's earliest bids in the log, which the first batch takes into the state. No batch reads the log.
     """
-    layouts = dict.fromkeys(["kept", "predictions"], _per_bidder(spark))
-    store = output_store(spark, output_dir, "live_predictions", layouts)
-    detector = _fixed_detector(spark, data_dir, Store(spark, f"{store.path}/detector"))
+    store = output_store(spark, output_dir, "live_predictions", {"predictions": _BY_BIDDER})
+    start = _starting_point(spark, data_dir, Store(spark, f"{store.path}/start"))
+    detector, bidders, kept = Detector.load(spark, start.path, CLASSIFIER), start.read("bidders"), start.read("kept")
     sizes = category_bytes(detector.dictionary)
 
-    def steps_of(kept: DataFrame) -> DataFrame:
-        return encode(add_step_features(kept), detector.dictionary, sizes=sizes)
+    def steps_of(earliest: DataFrame) -> DataFrame:
+        return encode(add_step_features(earliest), detector.dictionary, sizes=sizes)
 
     def write_scores(sequences: DataFrame, version: Version) -> None:
         version.write("predictions", detector.score(sequences).withColumnRenamed("score", "prediction"))
 
-    def merge(batch: DataFrame, version: Version) -> None:
-        kept, scored = (materialize(store.read(name, touched_by(batch, _BY_BIDDER), like=batch)) for name in layouts)
-        # A bid that was seen before is either among the kept ones or too late to be kept now.
-        arrivals = unseen_bids(batch.transform(touched_by(scored, _BY_BIDDER)), kept)
-        changed = version.write("kept", merge_earliest(kept, arrivals))
-        write_scores(collect_sequences(steps_of(changed)), version)
+    def write(changes: DataFrame, version: Version) -> None:
+        write_scores(collect_sequences(steps_of(materialize(changes))), version)
+
+    def changes_of(delivered: DataFrame) -> DataFrame:
+        arrivals = lookup(_candidates(delivered, once=True), bidders, ["bidder_id"], "left_semi", like=bidders)
+        known = spark.readStream.schema(kept.schema).parquet(literal(f"{start.path}/kept.parquet"))
+        return _changed_bidders(arrivals.unionByName(known.selectExpr(*SEQUENCE_INPUTS, "false AS is_new")), once=True)
 
     def narrow(delivery: DataFrame) -> DataFrame:
         return fill_missing(delivery.selectExpr(*SEQUENCE_INPUTS))
 
     if not store.exists():
-        bids, roster = read_tables(spark, data_dir, "bids", "score_roster")
-        bidders = roster.select("bidder_id").distinct()
-        with store.publish() as start:
-            write_scores(sequences_for(bidders, steps_of(start.write("kept", kept_bids(bids, bidders)))), start)
+        with store.publish() as first:
+            write_scores(sequences_for(bidders, steps_of(kept)), first)
     deliveries = stream_table(spark, data_dir, "new_bids", narrow, files_per_batch)
-    run_into_store(deliveries, store, merge, first_number=2, every=every)
+    run_into_store(deliveries, changes_of, store, write, first_number=2, every=every)
     return store.read("predictions")
 
 
-def _per_bidder(spark: SparkSession) -> Layout:
-    return Layout(_BY_BIDDER, key_bucket(spark, "bidder_id"))
+def _starting_point(spark: SparkSession, data_dir: str, saved: Store) -> Version:
+    if not saved.exists():
+        bids, roster = read_tables(spark, data_dir, "bids", "score_roster")
+        with saved.publish() as version:
+            checkpoint_detector(spark, data_dir).save(version)
+            version.write("kept", kept_bids(bids, version.write("bidders", roster.select("bidder_id").distinct())))
+    return saved.latest()
+
+
+def _candidates(bids: DataFrame, *, once: bool) -> DataFrame:
+    """The arriving bids that may be among their bidder's earliest, marked ``is_new``. ``once`` drops copies."""
+
+    def limit(table: pa.Table) -> pa.Table:
+        order = [(name, "ascending") for name in ("bidder_id", *BID_ORDER)]
+        table = (distinct_rows(table) if once else table).sort_by(order)
+        ends = np.append(0, pc.run_end_encode(table["bidder_id"].combine_chunks()).run_ends)
+        return table.filter(np.arange(len(table)) - np.repeat(ends[:-1], np.diff(ends)) < MAX_LEN)
+
+    return combine_in_tasks(bids, limit, bids.schema.toNullable()).selectExpr("*", "true AS is_new")
+
+
+def _changed_bidders(bids: DataFrame, *, once: bool) -> DataFrame:
+    """All earliest bids, with ``pos``, of each bidder who gains a new one. ``once`` ignores copies of known ones."""
+    ordered = bids.selectExpr("bidder_id", *BID_ORDER, "is_new", "* EXCEPT (bidder_id, time, bid_id, is_new)")
+    columns = ordered.drop("bidder_id").schema.toNullable().toDDL()
+    return update_bidders(ordered, partial(_merge, once=once), columns, f"{columns}, pos INT").drop("is_new")
 
 
-def _fixed_detector(spark: SparkSession, data_dir: str, saved: Store) -> Detector:
-    if saved.exists():
-        return Detector.load(spark, saved.path, CLASSIFIER)
-    detector = checkpoint_detector(spark, data_dir)
-    with saved.publish() as version:
-        detector.save(version)
-    return detector
+def _merge(kept: Rows, chunks: Iterable[Rows], *, once: bool) -> tuple[Rows, Rows]:
+    """Rows start with ``(time, bid_id, is_new)``. A bid that was seen before is either kept or too late to be now."""
+    for arrivals in chunks:
+        merged = pairwise([(), *sorted(kept + arrivals)])
+        kept = [bid for before, bid in merged if not (once and bid[2] and bid[:2] == before[:2])][:MAX_LEN]
+    numbered = [(*bid, pos) for pos, bid in enumerate(kept, start=1)] if any(bid[2] for bid in kept) else []
+    return [(*bid[:2], False, *bid[3:]) for bid in kept], numbered

@@ -2,75 +2,62 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.config import BOT
-from gavelwatch.functions.bids import DAY_MS, HOUR_MS, UTC_DAY, period_start
+from gavelwatch.functions.bids import HOUR_MS, UTC_DAY, period_start
 from gavelwatch.functions.sql import exprs
 from gavelwatch.operators.labels import class_subset, labelled_bidders
-from gavelwatch.operators.skew import key_bucket, lookup, size_in_bytes, touched_by
-from gavelwatch.sources.frames import cached, union_all
+from gavelwatch.operators.skew import lookup
+from gavelwatch.sources.frames import union_all
 from gavelwatch.sources.scratch import materialize
-from gavelwatch.sources.store import Layout, Store, Version, output_store
+from gavelwatch.sources.store import Layout, output_store
 from gavelwatch.sources.tables import RowStream, read_table, stream_table
 from gavelwatch.streaming.runner import run_into_store
+from gavelwatch.streaming.state import combine_in_tasks, distinct_rows
 
 __all__ = ["stream_auction_activity", "stream_bidder_profile", "stream_validation_counts"]
 
 
 @dataclass(frozen=True)
 class RunningSummary:
-    """A ``summary`` table with one row per key, and the table of ``members`` seen under each key.
+    """A ``summary`` table with one row per key, kept by a streaming aggregate.
 
-    Members are rows of their own, so no key ever holds a growing set.
+    Each member of a key is an entry of its own in the state of a deduplication, so no key holds a growing set.
 
     Attributes:
         keys: The columns that identify a summary row.
-        measures: Per column, its aggregate (sum, min or max) and that aggregate's input. The same
-            aggregate merges partial results.
+        measures: Per column, its aggregate (sum, min or max) and that aggregate's integer input.
         member: The column whose distinct non-null values are counted.
         member_count: The name of that count.
-        partition: An integer expression of the keys. A batch opens only the partitions of its own rows.
         derived: Expressions for further columns, worked out from the others.
-        prepare: Adds columns to each batch before it is aggregated.
+        prepare: Adds columns for the measures to the stream.
     """
 
     keys: Sequence[str]
     measures: dict[str, tuple[str, str]]
     member: str
     member_count: str
-    partition: str
     derived: Sequence[str] = ()
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def maintain(self, stream: RowStream, output_dir: str | None, name: str, every: str | None) -> DataFrame:
         """Fold the stream into the store ``name`` and return the summary."""
-        layouts = {"summary": Layout(self.keys, self.partition), "members": Layout(partition=self.partition)}
-        store = output_store(stream.arrivals.sparkSession, output_dir, name, layouts)
-        run_into_store(stream, store, partial(self._merge, store), every=every)
+        store = output_store(stream.arrivals.sparkSession, output_dir, name, {"summary": Layout(self.keys)})
+        run_into_store(stream, self._changes, store, lambda rows, version: version.write("summary", rows), every=every)
         return store.read("summary")
 
-    def _merge(self, store: Store, batch: DataFrame, version: Version) -> None:
-        rows = self.prepare(batch) if self.prepare else batch
-        grain = [*self.keys, self.member]
-        measured = (f"{merge}({value}) AS {name}" for name, (merge, value) in self.measures.items())
-        merged = (f"{merge}({name}) AS {name}" for name, (merge, _) in self.measures.items())
-        with cached(rows.groupBy(*grain).agg(*exprs(*measured))) as per_member:
-            arrived = per_member.where(f"{self.member} IS NOT NULL").select(*grain)
-            parts = [per_member]
-            if not version.is_full:
-                known = store.read("members", touched_by(arrived, grain), like=arrived)
-                arrived = arrived.join(known, grain, "left_anti")
-                parts.append(store.read("summary", touched_by(per_member, self.keys), like=per_member))
-            parts.append(version.write("members", arrived).selectExpr(*self.keys, f"1L AS {self.member_count}"))
-            summary = (
-                union_all(parts)
-                .groupBy(*self.keys)
-                .agg(*exprs(*merged, f"nvl(sum({self.member_count}), 0) AS {self.member_count}"))
-            )
-            version.write("summary", summary.selectExpr("*", *self.derived))
+    def _changes(self, bids: DataFrame) -> DataFrame:
+        values = (f"bigint({value}) AS {name}" for name, (_, value) in self.measures.items())
+        rows = (self.prepare(bids) if self.prepare else bids).selectExpr(*self.keys, *values)
+        members = bids.where(f"{self.member} IS NOT NULL").select(*self.keys, self.member)
+        first_sights = combine_in_tasks(members, distinct_rows, members.schema.toNullable()).dropDuplicates()
+        aggregates = [f"{merge}({name}) AS {name}" for name, (merge, _) in self.measures.items()]
+        aggregates.append(f"count({self.member}) AS {self.member_count}")
+        summary = union_all([rows, first_sights]).groupBy(*self.keys).agg(*exprs(*aggregates))
+        return summary.selectExpr("*", *self.derived)
 
 
 def stream_bidder_profile(
@@ -86,7 +73,6 @@ def stream_bidder_profile(
         measures={"total_bids": ("sum", "1"), "first_time": ("min", "time"), "last_time": ("max", "time")},
         member="device",
         member_count="unique_devices",
-        partition=key_bucket(spark, "bidder_id"),
         derived=["(last_time - first_time) / total_bids AS mean_time_diff"],
     )
     columns = ("bidder_id", "device", "time")
@@ -105,14 +91,12 @@ def stream_auction_activity(
 ) -> DataFrame:
     """Keep the bids, distinct bidders and known-bot bids of every auction and hour current."""
     bots = materialize(class_subset(labelled_bidders(read_table(spark, data_dir, "bidder_labels")), BOT))
-    bot_bytes = size_in_bytes(bots)
     summary = RunningSummary(
         keys=["auction", "hour_start"],
         measures={"bid_count": ("sum", "1"), "bot_bids": ("sum", "nvl(outcome, 0)")},
         member="bidder_id",
         member_count="bidders",
-        partition=f"hour_start DIV {DAY_MS}",
-        prepare=lambda batch: lookup(batch, bots, ["bidder_id"], dimension_bytes=bot_bytes),
+        prepare=lambda rows: lookup(rows, bots, ["bidder_id"], like=read_table(spark, data_dir, "bids")),
     )
 
     def by_hour(rows: DataFrame) -> DataFrame:
@@ -145,7 +129,6 @@ def stream_validation_counts(
         },
         member="bid_id",
         member_count="distinct_rows",
-        partition="unix_date(day)",
         derived=["row_count - distinct_rows AS duplicate_rows"],
     )
 

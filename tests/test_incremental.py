@@ -1,17 +1,18 @@
 """Batch boundaries, arrival order, failures and repeats don't change what is stored."""
 
+import os
+import time
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from gavelwatch.functions.bids import DAY_MS
 from gavelwatch.plans import maintenance, stages
 from gavelwatch.plans.inputs_sql import LABELLED_STEPS, filled, history, padded_steps, scaled, sequences
-from gavelwatch.session import side_by_side
-from gavelwatch.sources import store
 from gavelwatch.sources.files import SharedPath
 from gavelwatch.sources.store import Store, output_store
 from gavelwatch.streaming.bursts import stream_bid_bursts
@@ -67,8 +68,7 @@ def fail_at_next_commit(monkeypatch, *, after_marker):
         (stream_sequences, True),
     ],
 )
-def test_streams_survive_late_bids_a_failure_and_compaction(spark, odd_dir, tmp_path, monkeypatch, job, after_marker):
-    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+def test_streams_survive_late_bids_failure_and_consolidation(spark, odd_dir, tmp_path, monkeypatch, job, after_marker):
     feed = Deliveries(tmp_path, "bids")
     feed.deliver(0)
     job(spark, feed.data_dir, feed.output_dir)
@@ -76,37 +76,43 @@ def test_streams_survive_late_bids_a_failure_and_compaction(spark, odd_dir, tmp_
     fail_at_next_commit(monkeypatch, after_marker=after_marker)
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         job(spark, feed.data_dir, feed.output_dir, files_per_batch=1)
+    maintenance.consolidate_output(spark, str(next(Path(feed.output_dir).iterdir())))
     assert_same_rows(job(spark, feed.data_dir, feed.output_dir, files_per_batch=1), run_sql(odd_dir, STATEMENTS[job]))
 
 
-def test_a_batch_neither_reads_nor_rewrites_the_days_that_it_does_not_touch(spark, tmp_path):
-    jobs = (stream_validation_counts, stream_bid_bursts, stream_auction_activity)
-    data_dir, output = write_tables(tmp_path, bidder_labels=[label("x", 1.0)]), tmp_path / "out"
-
-    def deliver(batch, times):
-        bids = [bid(100 * batch + number, "x", time) for number, time in enumerate(times)]
-        write_table(tmp_path / "bids.parquet" / f"{batch}.parquet", "bids", bids * 2)
-
-    def run(job):
-        return job(spark, data_dir, str(output), files_per_batch=1)
-
-    deliver(0, [day * DAY_MS + 5 for day in (1, 2, 9)])
-    side_by_side(spark, run, jobs)
-    # The early days' files are corrupted on purpose, so that any batch that opened them would fail.
-    early = {file: file.read_bytes() for file in output.glob("*/*/*/_part=[12]/*.parquet")}
-    for file, content in early.items():
-        file.write_bytes(bytes(len(content)))
-    for batch in range(1, 26):
-        deliver(batch, [9 * DAY_MS + 40_000 * (7 * batch % 30)])
-    results = side_by_side(spark, run, jobs)
-
-    assert set(output.glob("*/*/*/_part=[12]/*.parquet")) == set(early)
-    # Of the five tables, that of the auction's bidders never gains a row.
-    assert [folder.name for folder in output.glob("*/*-merged-*/*/_part=*")] == ["_part=9"] * 4
-    for file, content in early.items():
-        file.write_bytes(content)
-    for job, result in zip(jobs, results, strict=True):
-        assert_same_rows(result, run_sql(data_dir, STATEMENTS[job]))
+@pytest.mark.parametrize(
+    "job",
+    [stream_bidder_profile, stream_auction_activity, stream_validation_counts, stream_bid_bursts, stream_sequences],
+)
+def test_a_batch_costs_the_same_when_the_untouched_state_is_tenfold(spark, tmp_path, monkeypatch, job):
+    stop, progress = StreamingQuery.stop, []
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: (progress.extend(query.recentProgress), stop(query)))
+    data_dir = write_tables(tmp_path, bidder_labels=[label("u1", 1.0)])
+    # Each bidder bids on a day of their own. Batches 1 and 3 bring one more bid of a known bidder.
+    for batch, bidders in enumerate([range(1, 21), [1], range(21, 211), [2]]):
+        bids = [bid(1000 * batch + number, f"u{number}", number * DAY_MS + batch) for number in bidders]
+        write_table(tmp_path / "bids.parquet" / f"{batch}.parquet", "bids", bids)
+        os.utime(tmp_path / "bids.parquet" / f"{batch}.parquet", (time.time() + batch - 9,) * 2)
+    result = job(spark, data_dir, str(tmp_path / "out"), files_per_batch=1)
+    assert_same_rows(result, run_sql(data_dir, STATEMENTS[job]))
+
+    def cost(batch):
+        states = progress[batch].stateOperators
+        (table,) = tmp_path.glob(f"out/*/v*{batch + 1}-delta-*/*.parquet")
+        touched = [(state.customMetrics["rocksdbGetCount"], state.numRowsUpdated) for state in states]
+        scanned = sum(state.customMetrics["rocksdbTotalBytesReadThroughIterator"] for state in states)
+        return sum(state.numRowsTotal for state in states), touched, scanned, spark.read.parquet(str(table)).count()
+
+    small, large = cost(1), cost(3)
+    assert large[0] >= 10 * small[0] and large[1:] == small[1:] and small[-1] <= 2
+
+
+def test_a_late_bid_joins_bursts_across_midnight(spark, tmp_path):
+    for batch, times in enumerate([(DAY_MS - 50_000, DAY_MS + 70_000), (DAY_MS + 10_000,)]):
+        write_table(tmp_path / "bids.parquet" / f"{batch}.parquet", "bids", [bid(at, "x", at) for at in times])
+        bursts = stream_bid_bursts(spark, str(tmp_path), str(tmp_path / "out")).collect()
+        assert len(bursts) == 2 - batch
+    assert bursts == [("x", DAY_MS - 50_000, DAY_MS + 70_000, 3, 60_000)]
 
 
 def test_a_stream_can_start_before_any_file_has_arrived(spark, odd_dir, tmp_path):

@@ -5,24 +5,27 @@ from types import SimpleNamespace
 
 import pytest
 
+from gavelwatch.plans.maintenance import consolidate_output
 from gavelwatch.plans.scoring import predict_roster
+from gavelwatch.plans.sequences import build_labelled_sequences
 from gavelwatch.session import together
 from gavelwatch.sources.scratch import materialize, release, scratch_scope, shared_folder
 from gavelwatch.sources.store import Layout, Store
 from gavelwatch.sources.tables import read_table
+from tests.support import assert_same_rows, plan_of
 
 
-@pytest.fixture(params=[None, "ascii(key) % 2"], ids=["whole", "partitioned"])
+@pytest.fixture(params=[None, 3], ids=["plain", "bucketed"])
 def store(request, spark, tmp_path):
-    layouts = {"current": Layout(["key"], request.param, "value > 0"), "log": Layout(partition=request.param)}
+    layouts = {"current": Layout(["key"], request.param)}
     return Store(spark, str(tmp_path / "with space [1]"), layouts)
 
 
-def publish(store, values, *, full):
+def publish(store, values, *, full, tables=("current", "log")):
     rows = store.spark.sql(f"VALUES {values} AS t(key, value)")
     with store.publish(full=full) as version:
-        version.write("current", rows)
-        version.write("log", rows)
+        for table in tables:
+            version.write(table, rows)
 
 
 def rows_of(store, table):
@@ -30,21 +33,37 @@ def rows_of(store, table):
     return sorted(map(tuple, Store(store.spark, store.path).read(table).collect()))
 
 
-def test_deltas_upsert_delete_or_append_and_compaction_keeps_the_rows(store, monkeypatch):
-    monkeypatch.setattr("gavelwatch.sources.store.COMPACT_AFTER", 3)
+def test_deltas_upsert_or_append(store):
     publish(store, "('a', 1), ('a', 2), ('b', 1), ('e', 1)", full=True)
     publish(store, "('a', 3), ('c', 1), ('e', 0)", full=False)
     publish(store, "('c', 2), ('c', 3)", full=False)
-    for _ in range(2):
-        assert len(store.versions()) == store.latest_number() == 3
-        assert rows_of(store, "current") == [("a", 3), ("b", 1), ("c", 2), ("c", 3)]
-        assert len(rows_of(store, "log")) == 9
-        store.compact()
-    assert ("merged" in store.latest().name) == (store.layouts["log"].partition is not None)
-    publish(store, "('c', 4)", full=False)
+    assert len(store.versions()) == store.latest_number() == 3
+    assert rows_of(store, "current") == [("a", 3), ("b", 1), ("c", 2), ("c", 3), ("e", 0)]
+    assert len(rows_of(store, "log")) == 9
+    with pytest.raises(ValueError, match="only appended"):
+        store.consolidate()
+
+
+def test_consolidating_keeps_the_rows_the_number_and_the_layout(store):
+    publish(store, "('a', 1), ('b', 1)", full=True, tables=["current"])
+    publish(store, "('a', 3), ('c', 1)", full=False, tables=["current"])
+    assert consolidate_output(store.spark, store.path).collect() == [("current", 3)]
+    assert len(store.versions()) == 1 and store.latest_number() == 2
+    assert store.latest().tables["current"].buckets == store.layouts["current"].buckets
+    publish(store, "('c', 4)", full=False, tables=["current"])
     assert rows_of(store, "current") == [("a", 3), ("b", 1), ("c", 4)]
 
 
+def test_a_join_by_bidder_does_not_shuffle_the_stored_sequences(spark, as_if_huge, odd_dir, tmp_path):
+    build_labelled_sequences(spark, odd_dir, str(tmp_path))
+    stored, roster = Store(spark, str(tmp_path / "sequences")), read_table(spark, odd_dir, "score_roster")
+    joined = stored.read("sequences").join(roster, "bidder_id")
+    assert "Bucketed: true" in plan_of(joined) and plan_of(joined).count("Exchange") == 1
+    as_plain_files = spark.read.parquet(f"{stored.latest().path}/sequences.parquet")
+    assert_same_rows(joined, as_plain_files.join(roster, "bidder_id"))
+    assert not joined.isEmpty() and spark.catalog.listTables() == []
+
+
 def test_a_full_version_replaces_and_an_unfinished_one_is_never_read(store):
     with pytest.raises(FileNotFoundError):
         store.read("log")
