@@ -21,6 +21,16 @@ from gavelwatch.sources.frames import small_frame
 CANDIDATE_LENGTHS = (50, 100, 250, 500, 1000)
 TEXT_COLUMNS = (*CATEGORIES, "ip", "url")
 
+# What the reports need of any stretch of a bidder's ``history_features``.
+HISTORY_SUMS = (
+    "count(*) AS bids",
+    "min(time_diff) AS shortest",
+    "max(time_diff) AS longest",
+    "double(sum(time_diff)) AS span",
+    "sum(same_auction_flag) AS same_auctions",
+    "sum(same_device_flag) AS same_devices",
+)
+
 
 def bid_counts(bids: DataFrame) -> DataFrame:
     """``total_bids`` per bidder."""
@@ -77,26 +87,18 @@ def summarise_histories(bids: DataFrame, labels: DataFrame, like: Like | None =
 
     Spark prunes the work for whichever columns a caller leaves out.
     """
-    per_bidder = (
-        history_features(bids, like=like)
-        .groupBy("bidder_id")
-        .agg(
-            *exprs(
-                "count(*) AS bids",
-                "min(time_diff) AS shortest",
-                "max(time_diff) AS longest",
-                "double(sum(time_diff)) AS span",
-                "sum(same_auction_flag) AS same_auctions",
-                "sum(same_device_flag) AS same_devices",
-            )
-        )
-    )
+    per_bidder = history_features(bids, like=like).groupBy("bidder_id").agg(*exprs(*HISTORY_SUMS))
+    return summarise_scopes(with_outcome(per_bidder, labels).selectExpr("*", "1L AS bidders"))
+
+
+def summarise_scopes(parts: DataFrame) -> DataFrame:
+    """``summarise_histories`` from rows with an ``outcome``, a number of ``bidders`` and their HISTORY_SUMS."""
     return (
-        _by_scope(per_bidder, labels)
+        parts.selectExpr("*", f"explode({SCOPES}) AS scope")
         .groupBy("scope")
         .agg(
             *exprs(
-                "count(*) AS bidders",
+                "sum(bidders) AS bidders",
                 "sum(bids) AS bid_count",
                 "min(shortest) AS min_gap",
                 "max(longest) AS max_gap",

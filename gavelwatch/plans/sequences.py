@@ -8,7 +8,9 @@ from gavelwatch.operators.bidders import summarise_histories
 from gavelwatch.operators.encoding import code_drift, encode, fill_missing, fit_dictionary
 from gavelwatch.operators.features import history_features, keep_earliest
 from gavelwatch.operators.labels import attach_labels, keep_labelled
-from gavelwatch.operators.sequences import build_roster_sequences, pad_sequences, per_roster_row
+from gavelwatch.operators.observed_build import labelled_steps_and_histories
+from gavelwatch.operators.sequences import build_roster_sequences, collect_sequences, pad_sequences, per_roster_row
+from gavelwatch.operators.skew import task_count
 from gavelwatch.plans.inputs import LabelledLog
 from gavelwatch.session import together
 from gavelwatch.sources.scratch import materialize
@@ -84,7 +86,8 @@ def build_labelled_sequences(spark: SparkSession, data_dir: str, output_dir: str
 
 def sequence_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures to check a sequence build by: bids kept, distinct values, gaps, repeats and classes."""
-    return _build_report(LabelledLog.read(spark, data_dir))
+    log = LabelledLog.read(spark, data_dir)
+    return _build_report(summarise_histories(log.bids, log.labels, log.sample), log.dictionary)
 
 
 def roster_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +98,8 @@ def roster_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_store(spark: SparkSession, output_dir: str | None) -> Store:
-    """Where labelled sequences are kept."""
-    return output_store(spark, output_dir, "sequences", {"sequences": Layout(["bidder_id"])})
+    """Where labelled sequences are kept: bucketed by bidder, so that upserts and other joins do not shuffle them."""
+    return output_store(spark, output_dir, "sequences", {"sequences": Layout(["bidder_id"], task_count(spark))})
 
 
 def built_sequence_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
@@ -104,32 +107,35 @@ def built_sequence_store(spark: SparkSession, data_dir: str, output_dir: str | N
     store = sequence_store(spark, output_dir)
     if not store.exists():
         with store.publish() as version:
-            _write_sequences(LabelledLog.read(spark, data_dir, version), version)
+            _write_sequences(LabelledLog.read(spark, data_dir, version).sequences(), version)
     return store
 
 
 def write_build(spark: SparkSession, data_dir: str, version: Version) -> DataFrame:
     """Write dictionary, sequences and report to ``version``, and return the unpadded sequences as read back."""
     log = LabelledLog.read(spark, data_dir, version)
+    steps, histories = labelled_steps_and_histories(log.bids, log.labels, log.sample)
+    coded = encode(steps, log.dictionary, like=log.sample).repartition(task_count(spark), "bidder_id")
     sequences, _ = together(
-        spark, lambda: _write_sequences(log, version), lambda: version.write("report", _build_report(log))
+        spark,
+        lambda: _write_sequences(collect_sequences(coded, ["bidder_id", "outcome"]), version),
+        lambda: version.write("report", _build_report(histories, log.dictionary)),
     )
     return sequences
 
 
-def _write_sequences(log: LabelledLog, version: Version) -> DataFrame:
-    return version.write("sequences", log.sequences().selectExpr("*", "'unchanged' AS change"))
+def _write_sequences(sequences: DataFrame, version: Version) -> DataFrame:
+    return version.write("sequences", sequences.selectExpr("*", "'unchanged' AS change"))
 
 
-def _build_report(log: LabelledLog) -> DataFrame:
+def _build_report(histories: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(scope, measure, value)`` rows; scopes 'all' and 'labelled' lie before and after the label filter.
 
     Gaps and repeats are those of whole histories, before truncation.
     """
-    histories = summarise_histories(log.bids, log.labels, log.sample)
     measures = {name: f"double({name})" for name in histories.columns if name != "scope"}
     value_counts = (
-        log.dictionary.groupBy("column_name")
+        dictionary.groupBy("column_name")
         .count()
         .selectExpr("'labelled' AS scope", "concat('distinct_', column_name) AS measure", "double(count) AS value")
     )
