@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gavelwatch.llm.frames import settle, whole_text
 from gavelwatch.llm.vocabularies import Vocabulary
 from gavelwatch.llm.words import text_blocks
-from gavelwatch.operators.skew import key_bucket, touched_by
+from gavelwatch.operators.skew import touched_by
 from gavelwatch.sources.frames import small_frame
 from gavelwatch.sources.scratch import release
 from gavelwatch.sources.store import Layout, output_store
@@ -29,6 +29,9 @@ GROUP = ("source", "lang", "tokenizer_version")
 TOTALS = ("documents", "tokens", "bytes")
 
 _COUNTS = "change STRING, source STRING, lang STRING, tokenizer_version STRING, n_tokens BIGINT, n_bytes BIGINT"
+# After this many batches the ledger is rewritten in one piece, so that no commit reads more deltas.
+CONSOLIDATE_EVERY = 20
+
 _ROLLUP = ", ".join([*(f"{name} STRING" for name in GROUP), *(f"{name} BIGINT" for name in TOTALS)])
 
 
@@ -60,11 +63,7 @@ class TokenLedger:
     """The stored rollup ``token_counts`` under an output folder, with the ids of the batches that it includes."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
-        is_nonzero = " OR ".join(f"{name} != 0" for name in TOTALS)
-        layouts = {
-            "totals": Layout(["group_key"], key_bucket(spark, "group_key"), is_nonzero),
-            "batches": Layout(partition=key_bucket(spark, "batch_id")),
-        }
+        layouts = {"totals": Layout(["group_key"]), "batches": Layout(["batch_id"])}
         self._store = output_store(spark, output_dir, "token_counts", layouts)
 
     def commit(self, counts: DataFrame, batch_id: str | int) -> bool:
@@ -76,27 +75,29 @@ class TokenLedger:
         """
         store, is_first = self._store, not self._store.exists()
         batch = small_frame(store.spark, [[str(batch_id)]], "batch_id STRING")
-        if not is_first and not store.read("batches", like=batch).where(F.col("batch_id") == str(batch_id)).isEmpty():
+        if not is_first and not store.read("batches", touched_by(batch, ["batch_id"])).isEmpty():
             return False
 
         # One text stands for the three columns of a group, so that nulls match like any other value.
         deltas = settle(signed_totals(counts).withColumn("group_key", F.to_json(F.array(*GROUP))))
         terms = deltas
         if not is_first:
-            terms = deltas.unionByName(store.read("totals", touched_by(deltas, ["group_key"]), like=deltas))
+            terms = deltas.unionByName(store.read("totals", touched_by(deltas, ["group_key"])))
         totals = terms.groupBy("group_key", *GROUP).agg(*(F.sum(name).alias(name) for name in TOTALS))
         with store.publish(full=is_first) as version:
             version.write("totals", totals)
             version.write("batches", batch)
         release(deltas)
-        store.compact()
+        if version.number % CONSOLIDATE_EVERY == 0:
+            store.consolidate()
         return True
 
     def totals(self) -> DataFrame:
         """The present totals. A group whose documents are all gone has no row."""
         if not self._store.exists():
             return small_frame(self._store.spark, [], _ROLLUP)
-        return self._store.read("totals").select(*GROUP, *TOTALS)
+        is_nonzero = " OR ".join(f"{name} != 0" for name in TOTALS)
+        return self._store.read("totals").where(is_nonzero).select(*GROUP, *TOTALS)
 
 
 def _count(tokenizers: Mapping[str, Vocabulary], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,6 @@ import pytest
 from gavelwatch import cli
 from gavelwatch.llm import jobs
 from gavelwatch.llm.token_counts import TokenLedger, count_tokens
-from gavelwatch.sources import store
 from gavelwatch.sources.files import SharedPath
 from gavelwatch.sources.frames import small_frame, union_all
 from tests.llm.corpus import documents, in_any_order, odd_rows, write_documents
@@ -25,7 +24,7 @@ def totals(ledger):
 
 
 def test_totals_equal_a_recount_after_every_batch(spark, tmp_path, monkeypatch, request):
-    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+    monkeypatch.setattr("gavelwatch.llm.token_counts.CONSOLIDATE_EVERY", 2)
     tokenizers = {name: request.getfixturevalue(f"{name}_vocabulary") for name in ("byte", "word")}
     rows = odd_rows()
     revised = [(doc_id, f"{text} and more", "fr", source) for doc_id, text, _, source in rows[-6:]]
