@@ -3,15 +3,17 @@
 Licences are named by their SPDX identifiers. The texts are those that their stewards publish.
 """
 
+import re
 from pathlib import Path
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording that declares a licence."""
+    """A wording that declares a licence. A passage must have every bigram of its ``marks``, such as its name."""
 
     licence: str
     text: str
+    marks: tuple[str, ...] = ()
 
 
 def load_templates(folder: str) -> list[Template]:
@@ -32,18 +34,33 @@ _NOTICES = (
 )
 _NAMES = {
     "MIT": ["the MIT License"],
+    "MIT-0": ["the MIT No Attribution License"],
     "ISC": ["the ISC License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "Apache-2.0": ["the Apache License, Version 2.0"],
+    "BSD-4-Clause": ["the BSD 4-Clause License"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "Unlicense": ["the Unlicense"],
 }
+
+# The GNU licences, each with its name and version. A notice that gives no version has a reference of its own.
+_GNU = {
+    "GPL-1.0": ("GNU General Public License", "1"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+_NAMES |= {
+    licence: [f"the {name}, version {version}", f"the {licence.split('-')[0]}v{version}", f"the {licence}"]
+    for licence, (name, version) in _GNU.items()
+}
+_NAMES |= {f"LicenseRef-{short}": [f"the {short}"] for short in ("GPL", "LGPL", "AGPL")}
+
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -82,6 +99,10 @@ _BSD_THIRD_CLAUSE = """
     3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
     promote products derived from this software without specific prior written permission."""
 
+_BSD_ADVERTISING_CLAUSE = """
+    3. All advertising materials mentioning features or use of this software must display the following
+    acknowledgement: This product includes software developed by the organization."""
+
 LICENCE_TEXTS = {
     "MIT": """
         Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -104,6 +125,7 @@ LICENCE_TEXTS = {
         OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
     "BSD-2-Clause": _BSD.format(third_clause=""),
     "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
+    "BSD-4-Clause": _BSD.format(third_clause=_BSD_ADVERTISING_CLAUSE + _BSD_THIRD_CLAUSE.replace("3.", "4.")),
     "Apache-2.0": """
         Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at
@@ -114,16 +136,28 @@ LICENCE_TEXTS = {
     "MPL-2.0": """
         This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
         was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
-    "GPL-2.0": _GNU_HEADER.format(name="GNU General Public License", version="2"),
-    "GPL-3.0": _GNU_HEADER.format(name="GNU General Public License", version="3"),
-    "LGPL-2.1": _GNU_HEADER.format(name="GNU Lesser General Public License", version="2.1"),
-    "LGPL-3.0": _GNU_HEADER.format(name="GNU Lesser General Public License", version="3"),
-    "AGPL-3.0": _GNU_HEADER.format(name="GNU Affero General Public License", version="3"),
+    **{licence: _GNU_HEADER.format(name=name, version=version) for licence, (name, version) in _GNU.items()},
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# What sets a text apart from others that are worded almost alike.
+_MARKS = {
+    "BSD-3-Clause": ("endorse or promote",),
+    "BSD-4-Clause": ("advertising materials",),
+    "Apache-2.0": ("Apache License", "2.0"),
+    "MPL-2.0": ("Mozilla Public License", "2.0"),
+    **{licence: (name, f"version {version}") for licence, (name, version) in _GNU.items()},
+}
+
+
+def _notices(licence: str) -> list[Template]:
+    """A notice is mostly boilerplate, so the name in it is its mark: without the article, if a bigram is left."""
+    tagged = Template(licence, f"SPDX-License-Identifier: {licence}", (f"Identifier: {licence}",))
+    marks = {name: re.sub(r"^(the|a) (?=\w+\W)", "", name) for name in _NAMES[licence]}
+    return [tagged, *(Template(licence, form.format(name), (marks[name],)) for name in marks for form in _NOTICES)]
+
+
 STANDARD_TEMPLATES = (
-    *(Template(licence, text) for licence, text in LICENCE_TEXTS.items()),
-    *(Template(licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
-    *(Template(licence, form.format(name)) for licence in _NAMES for name in _NAMES[licence] for form in _NOTICES),
+    *(Template(licence, text, _MARKS.get(licence, ())) for licence, text in LICENCE_TEXTS.items()),
+    *(template for licence in _NAMES for template in _notices(licence)),
 )

@@ -1,44 +1,52 @@
 """Licence scans by the Dice coefficient of word bigrams, in Spark expressions alone and without a shuffle.
 
-A licence is usually a small part of a document, so passages are compared, not only whole texts. A text
-is lower-cased, cut into sentences at line ends and full stops, and reduced to its words. Sentences that
-are worded like some template form runs, and a run may hold several licences. So the passages are every
-window of consecutive sentences within a run, and if there is a run, the whole text.
+A text is lower-cased and reduced to its words. A licence is usually a small part of it, so every *window* of
+consecutive words is held against the templates, whatever its lines and sentences. A bigram is shared as often as both
+sides have it. A window *matches* a template if it reaches the threshold, holds the template's marks, and would not
+score higher with a word more or less at either end. Any window that reaches the threshold leads up to such a one.
 
-Sets of sizes a and b have a Dice coefficient of at most 2 min(a, b) / (a + b). A passage is therefore
-compared only with the templates whose size allows the threshold; no match is lost by that.
+Sizes a and b allow a Dice coefficient of at most 2 min(a, b) / (a + b). That bounds how long a window can be and how
+much it must share, which rules out most templates for a text, and most windows for a template, without losing a match.
 """
 
+import math
 import re
+from collections import Counter
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelwatch.functions.sql import double
 from gavelwatch.llm.expressions import large_literal, let
 from gavelwatch.llm.frames import whole_text
 from gavelwatch.llm.licence_templates import STANDARD_TEMPLATES, Template
 
-_SENTENCE_END = r"\n|[.!?]\s"
-
 # A word is a run of letters and digits, in Spark's dialect and in Python's.
 _WORD, _TEMPLATE_WORD = r"[\p{L}\p{N}]+", r"[^\W_]+"
 
 # Both spellings of the word are read as the second.
 _SPELLINGS = ("licence", "license")
 
-# A run goes on over a few other sentences, such as a line with the holder's name, or over a few words,
-# such as a clause's number and heading, which are sentences of their own and have no bigram to go by.
-_MAX_GAP_SENTENCES = 2
-_MAX_GAP_WORDS = 12
+# The tag of an SPDX expression, and an operand with the operator after it. Each operator is read as the tag again.
+_SPDX_TAG = "spdx-license-identifier:"
+_SPDX_OPERAND = rf"((?:{_SPDX_TAG}|\G(?!\A))[ \t(]*[\w.+-]+(?: with [\w.-]+)?[ \t)]+)(?:or|and)\b"
+
+# Templates at least this alike, directly or through others, are rivals for a passage.
+_RIVAL_DICE = 0.5
+
+# A match may reach into its neighbour by a word that fits both. So many bigrams at either end are not its own alone.
+_MAX_MARGIN = 2
 
-# A window starts at the sentence `first`. Of its `size` distinct bigrams, a template has `shared` too.
-_WINDOW = "STRUCT<first INT, size INT, shared INT>"
+_CATALOGUE = """ARRAY<STRUCT<
+    licence STRING, precedence INT, counts MAP<STRING, INT>, marks ARRAY<STRING>, size INT, least_shared INT,
+    longest INT, family_start BIGINT, family_longest INT>>"""
 
-# The better match sorts higher. `brevity` is `first - last`, so that the shorter passage wins a tie.
-_MATCH = f"STRUCT<dice DOUBLE, precedence INT, brevity INT, last INT, window {_WINDOW}, licence STRING>"
+# Of two findings, the greater is the text's licence.
+_FINDING = "STRUCT<shared INT, dice DOUBLE, precedence INT, licence STRING>"
+_PLAN = f"STRUCT<last BIGINT, surplus BIGINT, best {_FINDING}, licences ARRAY<STRING>>"
+
+_NEVER = 2**31 - 1
 
 
 def scan_licences(
@@ -46,242 +54,187 @@ def scan_licences(
 ) -> DataFrame:
     """``(doc_id, licence, dice, licences)`` for every row.
 
-    Each passage matches the one template that is most like it, if that reaches ``threshold``. Of the matches
-    the best set without overlaps is kept, but a notice does not hide a licence around it. ``licences``
-    lists all that are kept, in name order, and ``licence`` is that of the best match. Of equally good
-    templates the longer wins, then the first by name. A text without a match, as a null or empty one, has
-    a null ``licence`` and ``dice``, and no ``licences``. A text of any length is scanned whole. Null ids
-    and repeated rows pass through, other columns are ignored, and no rows give no rows.
+    Similar templates, such as the BSD licences, are rivals: of their matches, the set is kept that shares the most
+    beyond what ``threshold`` asks and in which none overlap by more than a few outer words. So a notice neither
+    hides nor is hidden by a licence around it. ``licences`` lists all that are kept, in name order. ``licence`` is
+    the one with the most shared bigrams, then the higher ``dice``, the longer template and the first name. A text
+    without a match, as a null or empty one, has a null ``licence`` and ``dice``, and no ``licences``. A text of any
+    length is scanned whole, in time proportional to it. Null ids and repeated rows pass through, other columns are
+    ignored, and no rows give no rows.
     """
-    prepared = sorted(((_template_bigrams(text), name) for name, text in templates), key=lambda t: (-len(t[0]), t[1]))
-    catalogue = large_literal(
-        [{"precedence": -place, "licence": name, "bigrams": bigrams} for place, (bigrams, name) in enumerate(prepared)],
-        "ARRAY<STRUCT<precedence INT, licence STRING, bigrams ARRAY<STRING>>>",
-    )
+    entries = _catalogue(templates, threshold)
+    catalogue = large_literal(entries, _CATALOGUE)
     # The list is parsed as one expression, and the optimizer turns it into a hash set.
-    known = ", ".join(f"'{bigram}'" for bigram in sorted({""}.union(*(bigrams for bigrams, _ in prepared))))
-
-    def verdict(matches: Column) -> Column:
-        best, names = F.array_max(matches), F.array_sort(F.array_distinct(matches.licence))
-        return F.struct(best.licence.alias("licence"), best.dice.alias("dice"), names.alias("licences"))
-
-    # A passage can only reach the threshold if this share of its bigrams occurs in some template.
-    least_share = double(threshold / (2 - threshold) - 1e-9)
-    hits = f"size(filter(sentence.bigrams, bigram -> bigram IN ({known})))"
-    is_alike = f"{hits} >= greatest({least_share} * size(sentence.bigrams), 1)"
-    places = F.expr(f"array_compact(transform(sentences, (sentence, place) -> if({is_alike}, place, NULL)))")
-    matches = let(places, lambda found: _matches(F.col("sentences"), found, catalogue, threshold))
-    return docs.select("doc_id", F.explode(F.array(_sentences(whole_text()))).alias("sentences")).select(
-        "doc_id", F.inline(F.array(let(matches, verdict)))
+    listed = ", ".join(f"'{bigram}'" for bigram in sorted({""}.union(*(entry["counts"] for entry in entries))))
+    bigram = "concat(word, ' ', get(words, place + 1))"
+    if_known = f"if({bigram} IN ({listed}), named_struct('bigram', {bigram}, 'place', place), NULL)"
+    known = F.col("known")
+
+    def matches_of(template: Column) -> Column:
+        return let(_hits(known, template), lambda hits: _matches(hits, template, threshold))
+
+    def candidates(held: Column) -> Column:
+        return F.filter(catalogue, lambda template: _may_match(held, template))
+
+    plan = _best_plan(F.flatten(F.transform(let(F.array_distinct(known.bigram), candidates), matches_of)))
+    return (
+        docs.select("doc_id", F.explode(F.array(_words(whole_text()))).alias("words"))
+        .selectExpr("doc_id", f"explode(array(array_compact(transform(words, (word, place) -> {if_known})))) AS known")
+        .select("doc_id", F.explode(F.array(plan)).alias("plan"))
+        .selectExpr("doc_id", "plan.best.licence", "plan.best.dice", "sort_array(plan.licences) AS licences")
     )
 
 
-def _sentences(text: Column) -> Column:
-    """The ``words`` and the distinct ``bigrams`` of each sentence that has a word."""
-    sentences = F.split(F.replace(F.lower(text), *map(F.lit, _SPELLINGS)), _SENTENCE_END)
-    words = F.transform(sentences, lambda sentence: F.regexp_extract_all(sentence, F.lit(_WORD), 0))
-    worded = F.filter(words, lambda found: F.size(found) > 0)
-    return F.transform(worded, lambda found: F.struct(found.alias("words"), _bigrams(found).alias("bigrams")))
-
-
-def _template_bigrams(text: str) -> list[str]:
-    words = re.findall(_TEMPLATE_WORD, text.lower().replace(*_SPELLINGS))
-    return sorted({f"{first} {second}" for first, second in pairwise(words)})
-
-
-def _bigrams(words: Column) -> Column:
-    following = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.transform(following, lambda word, place: F.concat(words[place], F.lit(" "), word)))
-
-
-def _matches(sentences: Column, places: Column, catalogue: Column, threshold: float) -> Column:
-    """The matches to keep, given the places of the sentences that are worded like a template."""
-
-    def between(first: Column, last: Column) -> Column:
-        return F.slice(sentences, first + 1, last - first + 1)
-
-    def is_break(before: Column, after: Column) -> Column:
-        gap, words = after - before - 1, F.flatten(between(before + 1, after - 1).words)
-        return gap.isNull() | (gap > _MAX_GAP_SENTENCES) & (F.size(words) > _MAX_GAP_WORDS)
-
-    def in_run(first: Column, last: Column) -> Column:
-        def search(steps: Column) -> Column:
-            bigrams = F.array_distinct(F.flatten(steps).bigram)
-            templates = let(bigrams, lambda found: _within_reach(found, catalogue, threshold))
-            return F.flatten(F.transform(templates, lambda template: _window_matches(steps, template, threshold)))
-
-        return let(let(_steps(sentences, first, last), search), lambda matches: _kept(matches, threshold))
-
-    def in_whole(bigrams: Column) -> Column:
-        def may_match(template: Column) -> Column:
-            return _dice(F.least(F.size(bigrams), F.size(template.bigrams)), F.size(bigrams), template) >= threshold
-
-        def match(template: Column) -> Column:
-            whole = _window(F.lit(0), F.size(bigrams), F.size(F.array_intersect(bigrams, template.bigrams)))
-            return _match(whole, F.size(sentences) - 1, template)
-
-        return F.array_max(F.transform(F.filter(catalogue, may_match), match))
-
-    firsts = F.filter(places, lambda place, index: is_break(F.get(places, index - 1), place))
-    lasts = F.filter(places, lambda place, index: is_break(place, F.get(places, index + 1)))
-    whole = F.transform(F.slice(places, 1, 1), lambda _: let(let(F.flatten(sentences.words), _bigrams), in_whole))
-
-    def with_whole(kept: Column) -> Column:
-        def stands(match: Column) -> Column:
-            return (match.dice >= threshold) & ~F.exists(kept, lambda other: _covers(other, match) & (other >= match))
-
-        return F.concat(kept, F.filter(whole, stands))
-
-    return let(F.flatten(F.zip_with(firsts, lasts, in_run)), with_whole)
-
-
-def _within_reach(bigrams: Column, catalogue: Column, threshold: float) -> Column:
-    """The templates that some subset of the bigrams matches. The best subset is that of the shared ones."""
-
-    def may_match(template: Column) -> Column:
-        size, shared = F.size(bigrams), F.size(F.array_intersect(bigrams, template.bigrams))
-        is_large_enough = _dice(size, size, template) >= threshold
-        return is_large_enough & let(shared, lambda count: _dice(count, count, template) >= threshold)
-
-    return F.filter(catalogue, may_match)
+def _catalogue(templates: Sequence[Template], threshold: float) -> list[dict]:
+    """The templates that have a bigram, longest first. Each family of rivals gets a range of places to itself."""
+    counted = [(Counter(_bigrams(template.text)), template) for template in templates]
+    counted = sorted((entry for entry in counted if entry[0]), key=lambda entry: (-entry[0].total(), entry[1].licence))
+    sizes, families = [counts.total() for counts, _ in counted], list(range(len(counted)))
+    for one, other in combinations(range(len(counted)), 2):
+        needed, pair = _RIVAL_DICE * (sizes[one] + sizes[other]) / 2, {families[one], families[other]}
+        if len(pair) > 1 and sizes[other] >= needed and (counted[other][0] & counted[one][0]).total() >= needed:
+            families = [min(pair) if family in pair else family for family in families]
+    longest = [math.floor(size * (2 - threshold) / threshold + 1e-9) for size in sizes]
+    return [
+        {
+            "licence": template.licence,
+            "precedence": -place,
+            "counts": counts,
+            "marks": sorted({bigram for mark in template.marks for bigram in _bigrams(mark)} & counts.keys()),
+            "size": sizes[place],
+            "least_shared": math.ceil(sizes[place] * threshold / (2 - threshold) - 1e-9),
+            "longest": longest[place],
+            "family_start": families[place] * 2**32,
+            "family_longest": longest[families[place]],
+        }
+        for place, (counts, template) in enumerate(counted)
+    ]
+
+
+def _bigrams(text: str) -> list[str]:
+    return list(map(" ".join, pairwise(re.findall(_TEMPLATE_WORD, text.lower().replace(*_SPELLINGS)))))
+
+
+def _words(text: Column) -> Column:
+    def spelled_out(lowered: Column) -> Column:
+        tagged = F.regexp_replace(lowered, _SPDX_OPERAND, f"$1{_SPDX_TAG}")
+        return F.when(lowered.contains(_SPDX_TAG), tagged).otherwise(lowered)
+
+    return F.regexp_extract_all(let(F.replace(F.lower(text), *map(F.lit, _SPELLINGS)), spelled_out), F.lit(_WORD), 0)
+
+
+def _may_match(held: Column, template: Column) -> Column:
+    """Whether a text with these distinct bigrams has the template's marks, and enough of its other bigrams."""
+    needed = template.least_shared - (template.size - F.size(template.counts))
+    return (
+        (F.size(held) >= needed)
+        & F.forall(template.marks, lambda mark: F.array_contains(held, mark))
+        & (F.size(F.array_intersect(held, F.map_keys(template.counts))) >= needed)
+    )
 
 
-def _steps(sentences: Column, first: Column, last: Column) -> Column:
-    """For each sentence of a run, the bigrams that ``end`` in it, of which there is at least one.
+def _hits(known: Column, template: Column) -> Column:
+    """The places where the text has a bigram of the template, ascending.
 
-    Each has the sentence of its ``start``, and that where it started the time ``before``. It is new to
-    just the windows that begin after the latter and no later than the former.
+    If the template has it k times, ``back`` and ``ahead`` are the places of its k-th occurrences before and after.
+    So it adds to a window that starts after ``back``, or seen from the other end, to one that ends before ``ahead``.
     """
 
-    def ending_in(place: Column) -> Column:
-        def occurrence(bigram: Column, start: Column) -> Column:
-            return F.struct(bigram.alias("bigram"), start.alias("start"), place.alias("end"))
-
-        inner = F.transform(sentences[place].bigrams, lambda bigram: occurrence(bigram, place))
-        bridge = F.concat_ws(" ", F.element_at(sentences[place - 1].words, -1), sentences[place].words[0])
-        return F.when(place == first, inner).otherwise(F.array_append(inner, occurrence(bridge, place - 1)))
+    def with_quota(one: Column) -> Column:
+        return one.withField("quota", F.try_element_at(template.counts, one.bigram))
 
     def linked(by_bigram: Column) -> Column:
-        def link(this: Column, index: Column) -> Column:
-            previous = F.get(by_bigram, index - 1)
-            before = F.when(previous.bigram == this.bigram, previous.start).otherwise(-1)
-            return F.struct(*(this[name].alias(name) for name in ("end", "start", "bigram")), before.alias("before"))
-
-        return F.sort_array(F.transform(by_bigram, link))
-
-    def grouped(by_end: Column) -> Column:
-        def cut(opening: Column, following: Column) -> Column:
-            return F.slice(by_end, opening + 1, F.coalesce(following, F.size(by_end)) - opening)
-
-        indices = F.sequence(F.lit(0), F.size(by_end) - 1)
-        openings = F.filter(indices, lambda index: ~by_end[index].end.eqNullSafe(F.get(by_end, index - 1).end))
-        return let(openings, lambda found: F.zip_with(found, F.slice(found, 2, F.size(found)), cut))
+        def link(hit: Column, index: Column) -> Column:
+            def place_of(other: Column, otherwise: int) -> Column:
+                return F.when(other.bigram == hit.bigram, other.place).otherwise(otherwise)
 
-    return let(let(F.sort_array(F.flatten(F.transform(F.sequence(first, last), ending_in))), linked), grouped)
+            back, ahead = F.get(by_bigram, index - hit.quota), F.get(by_bigram, index + hit.quota)
+            return _record(place=hit.place, bigram=hit.bigram, back=place_of(back, -1), ahead=place_of(ahead, _NEVER))
 
+        return F.sort_array(F.transform(by_bigram, link))
 
-def _window_matches(steps: Column, template: Column, threshold: float) -> Column:
-    """The windows of a run that match a template. Each sentence opens one and lengthens all that are open.
-
-    A window is closed once it has outgrown the template, or has the same bigrams as the next shorter one,
-    which from then on scores the same. So the template's size bounds the open ones, however long the run.
-    """
-
-    def advance(state: Column, step: Column) -> Column:
-        place = step.bigrams[0].end
+    return let(F.sort_array(F.filter(F.transform(known, with_quota), lambda hit: hit.quota > 0)), linked)
 
-        def lengthen(window: Column) -> Column:
-            def new(bigrams: Column) -> Column:
-                return F.size(F.filter(bigrams, lambda one: (one.before < window.first) & (window.first <= one.start)))
 
-            return _window(window.first, window.size + new(step.bigrams), window.shared + new(step.shared))
+def _matches(hits: Column, template: Column, threshold: float) -> Column:
+    """The template's matches: windows whose first and last bigrams add to them, unlike the two just outside."""
 
-        def still_open(windows: Column) -> Column:
-            def is_open(window: Column, index: Column) -> Column:
-                fits = _dice(F.size(template.bigrams), window.size, template) >= threshold
-                return fits & ~window.size.eqNullSafe(F.get(windows, index + 1).size)
+    def dice(shared: Column, size: Column) -> Column:
+        return 2 * shared / (size + template.size)
 
-            return F.filter(windows, is_open)
+    def starting_at(first: Column, index: Column) -> Column:
+        previous, beyond = F.get(hits, index - 1), F.least(first.ahead, first.place + template.longest)
+        earliest_end = F.when(previous.place == first.place - 1, previous.ahead).otherwise(0)
 
-        windows = F.transform(F.array_append(state.windows, _window(place, F.lit(0), F.lit(0))), lengthen)
-        return progress(let(windows, still_open), place, found_so_far(state))
+        def within(reach: Column) -> Column:
+            def is_end(count: Column) -> Column:
+                last, following = reach[count - 1], F.get(hits, index + count)
+                goes_on = ((following.place == last.place + 1) & (following.back < first.place)).eqNullSafe(True)
+                is_dense = dice(count, last.place - first.place + 1) >= threshold
+                return ~goes_on & last.place.between(earliest_end, beyond - 1) & (last.back < first.place) & is_dense
 
-    def found_so_far(state: Column) -> Column:
-        matching = F.filter(state.windows, lambda window: _dice(window.shared, window.size, template) >= threshold)
-        matches = F.transform(matching, lambda window: _match(window, state.last, template))
-        return F.when(F.size(matching) > 0, F.array_append(state.found, matches)).otherwise(state.found)
+            def judged(window: Column) -> Column:
+                size = F.element_at(window, -1).place - first.place + 1
+                is_marked = F.forall(template.marks, lambda mark: F.array_contains(window.bigram, mark))
 
-    def progress(windows: Column, last: Column, found: Column) -> Column:
-        return F.struct(windows.alias("windows"), last.alias("last"), found.alias("found"))
+                def match(shared: Column) -> Column:
+                    made = _match(first.place, size, shared, dice(shared, size), template, threshold)
+                    return F.when((dice(shared, size) >= threshold) & is_marked, made)
 
-    def with_shared(bigrams: Column) -> Column:
-        shared = F.filter(bigrams, lambda one: F.array_contains(template.bigrams, one.bigram))
-        return F.struct(bigrams.alias("bigrams"), shared.alias("shared"))
+                return let(F.size(F.filter(window, lambda hit: hit.back < first.place)), match)
 
-    start = progress(F.array().cast(f"ARRAY<{_WINDOW}>"), F.lit(-1), F.array().cast(f"ARRAY<ARRAY<{_MATCH}>>"))
-    return F.flatten(F.aggregate(F.transform(steps, with_shared), start, advance, found_so_far))
+            counts = F.filter(F.sequence(template.least_shared, F.size(reach)), is_end)
+            return F.array_compact(F.transform(counts, lambda count: let(F.slice(reach, 1, count), judged)))
 
+        has_room = (earliest_end < beyond) & (F.get(hits, index + template.least_shared - 1).place < beyond)
+        # Within a lambda, `slice` would copy all of the hits each time.
+        following = F.sequence(index, F.least(index + template.longest, F.size(hits)) - 1)
+        return F.when(has_room, let(F.transform(following, lambda other: hits[other]), within))
 
-def _kept(matches: Column, threshold: float) -> Column:
-    """The best set of matches apart, and from the best down, the notices within those and the licences around them."""
+    return F.flatten(F.array_compact(F.transform(hits, starting_at)))
 
-    def consider(kept: Column, match: Column) -> Column:
-        gives_way = F.exists(kept, lambda other: _covers(other, match) & ((other >= match) | _covers(match, other)))
-        return F.when(gives_way, kept).otherwise(F.array_append(kept, match))
 
-    return F.aggregate(F.sort_array(matches, asc=False), _best_apart(matches, threshold), consider)
+def _match(first: Column, size: Column, shared: Column, dice: Column, template: Column, threshold: float) -> Column:
+    """A match with the ends of its core, and a positive ``surplus`` in whole millionths, so that ties are exact."""
+    start, margin = template.family_start + first, F.least(F.floor(size / 10), F.lit(_MAX_MARGIN))
+    surplus = 2 * 10**6 * shared.cast("bigint") - round(10**6 * threshold) * (size + template.size).cast("bigint")
+    return _record(
+        last=start + size - 1 - margin,
+        turn=-template.precedence,
+        first=start + margin,
+        surplus=F.greatest(surplus, F.lit(0)) + 1,
+        horizon=template.family_longest,
+        finding=_record(shared=shared, dice=dice, precedence=template.precedence, licence=template.licence),
+    )
 
 
-def _best_apart(matches: Column, threshold: float) -> Column:
-    """The matches without overlap that together share the most bigrams beyond what the threshold asks.
+def _best_plan(matches: Column) -> Column:
+    """Weighted interval scheduling over the matches, in the order in which they end.
 
-    Taking the best one first would not do: the end of a licence and the start of a similar one may together
-    score higher than either. So each plan holds the best set up to its ``last`` sentence.
+    A plan is the best choice up to its ``last`` place. It holds only what is reported of it, and is dropped once no
+    match can start between it and the next. So a step's cost depends on the templates, not on the length of the text.
     """
 
-    def best_per_window(ordered: Column) -> Column:
-        return F.filter(ordered, lambda one, index: ~one.span.eqNullSafe(F.get(ordered, index + 1).span)).match
-
-    def with_span(match: Column) -> Column:
-        return F.struct(F.array(match.last, -match.brevity).alias("span"), match.alias("match"))
-
-    def plan(last: Column, surplus: Column, kept: Column) -> Column:
-        return F.struct(last.alias("last"), surplus.alias("surplus"), kept.alias("kept"))
-
     def consider(plans: Column, match: Column) -> Column:
-        def before(place: Column) -> Column:
-            return F.filter(plans, lambda earlier: earlier.last < place)
-
-        base = F.element_at(before(match.window.first), -1)
-        surplus = base.surplus + match.window.shared * (1 - F.try_divide(F.lit(threshold), match.dice))
-        improved = F.array_append(before(match.last), plan(match.last, surplus, F.array_append(base.kept, match)))
-        return F.when(surplus > F.element_at(plans, -1).surplus, improved).otherwise(plans)
+        def extending(base: Column) -> Column:
+            plan = _record(
+                last=match.last,
+                surplus=base.surplus + match.surplus,
+                best=F.greatest(base.best, match.finding),
+                licences=F.array_union(base.licences, F.array(match.finding.licence)),
+            )
+            needed = F.filter(plans, lambda _, index: ~is_outdated(F.get(plans, index + 1)))
+            is_better = base.surplus + match.surplus > F.element_at(plans, -1).surplus
+            return F.when(is_better, F.array_append(needed, plan)).otherwise(plans)
 
-    start = F.array(plan(F.lit(-1), F.lit(0.0), F.array().cast(f"ARRAY<{_MATCH}>")))
-    candidates = let(F.sort_array(F.transform(matches, with_span)), best_per_window)
-    return F.element_at(F.aggregate(candidates, start, consider), -1).kept
+        def is_outdated(successor: Column) -> Column:
+            return (successor.last < match.last - match.horizon).eqNullSafe(True)
 
+        return let(F.element_at(F.filter(plans, lambda plan: plan.last < match.first), -1), extending)
 
-def _covers(match: Column, other: Column) -> Column:
-    """Whether a match overlaps the other and is large enough to account for half of the other's shared bigrams."""
-    overlaps = (other.window.first <= match.last) & (match.window.first <= other.last)
-    return overlaps & (2 * match.window.size >= other.window.shared)
-
-
-def _window(first: Column, size: Column, shared: Column) -> Column:
-    return F.struct(first.alias("first"), size.alias("size"), shared.alias("shared"))
-
-
-def _match(window: Column, last: Column, template: Column) -> Column:
-    return F.struct(
-        _dice(window.shared, window.size, template).alias("dice"),
-        template.precedence.alias("precedence"),
-        (window.first - last).alias("brevity"),
-        last.alias("last"),
-        window.alias("window"),
-        template.licence.alias("licence"),
-    )
+    nothing = F.expr(f"CAST(array((-1, 0, NULL, array())) AS ARRAY<{_PLAN}>)")
+    return F.element_at(F.aggregate(F.sort_array(matches), nothing, consider), -1)
 
 
-def _dice(shared: Column, size: Column, template: Column) -> Column:
-    return F.try_divide(2 * shared, size + F.size(template.bigrams))
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

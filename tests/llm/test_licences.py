@@ -1,9 +1,10 @@
-"""Licences planted in made-up prose, and size pruning against comparing with every template."""
+"""Licences planted in made-up prose, and the pruned scan against scoring every window."""
 
 import random
 import textwrap
-from collections import namedtuple
-from itertools import pairwise, permutations
+import time
+from collections import Counter
+from itertools import combinations, pairwise, permutations
 
 import pytest
 
@@ -19,8 +20,8 @@ def scanned(spark, texts, *arguments):
 
 
 def test_every_template_is_found_within_other_text(spark):
-    texts = [f"{prose(n, 60)}\n{text.upper()}\n{prose(-n, 60)}" for n, (_, text) in enumerate(STANDARD_TEMPLATES)]
-    assert scanned(spark, texts) == [(licence, 1.0, [licence]) for licence, _ in STANDARD_TEMPLATES]
+    texts = [f"{prose(n, 60)}\n{text.upper()}\n{prose(-n, 60)}" for n, (_, text, _) in enumerate(STANDARD_TEMPLATES)]
+    assert scanned(spark, texts) == [(licence, 1.0, [licence]) for licence, *_ in STANDARD_TEMPLATES]
 
 
 def test_hand_worked_cases(spark):
@@ -36,7 +37,7 @@ def test_hand_worked_cases(spark):
         ],
     )
     assert found[:4] == [
-        ("MIT", 8 / 9, ["MIT"]),
+        ("MIT", 1.0, ["MIT"]),
         ("CC-BY-SA-4.0", 1.0, ["CC-BY-SA-4.0", "LicenseRef-All-Rights-Reserved"]),
         ("Apache-2.0", 1.0, ["Apache-2.0"]),
         (None, None, []),
@@ -44,22 +45,31 @@ def test_hand_worked_cases(spark):
     assert found[4] == ("MIT", pytest.approx(0.97, abs=0.02), ["MIT"])
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_pruning_loses_no_match(spark, threshold):
-    rng = random.Random(0)
-    texts = [" ".join(rng.choices("abcde", k=rng.randint(1, 25))) for _ in range(400)]
-    texts += [text + " x" * 40 for text in texts[:20]]
-    templates = [Template(f"L{number:02}", text) for number, text in enumerate(texts[:20])]
-
-    def best(text):
-        own, scores = set(pairwise(text.split())), []
-        for name, wording in templates:
-            other = set(pairwise(wording.split()))
-            scores.append((-2 * len(own & other) / max(1, len(own) + len(other)), -len(other), name))
-        dice, _, name = min(scores)
-        return (name, -dice, [name]) if -dice >= threshold else (None, None, [])
-
-    assert scanned(spark, texts, templates, threshold) == [best(text) for text in texts]
+def test_a_licence_is_named_only_with_its_name_and_version(spark):
+    notice, header = "This project is licensed under the terms of the {}.", LICENCE_TEXTS["GPL-2.0"]
+    page_break = "\nExample Manual, second edition, printed on recycled paper\nPage 12 of 300\nAppendix on other parts\n"
+    cases = {
+        notice.format("GPL"): ["LicenseRef-GPL"],
+        notice.format("AGPLv3"): ["AGPL-3.0"],
+        notice.format("Unlicense"): ["Unlicense"],
+        notice.format("BSD 4-Clause License"): ["BSD-4-Clause"],
+        notice.format("Zlib License"): [],
+        notice.format("Apache License, Version 1.1"): [],
+        header.replace("GNU General", "GNU Library General").replace("program", "library"): ["LGPL-2.0"],
+        header.replace("version 2 of the License", "version 1"): ["GPL-1.0"],
+        header.replace("version 2", "version 9"): [],
+        "The source code of this tool is released under the MIT License, see the file for details.": ["MIT"],
+        "// SPDX-License-Identifier: (MIT OR Apache-2.0) AND ISC\nthis or that": ["Apache-2.0", "ISC", "MIT"],
+        " ".join([prose(1, 400), LICENCE_TEXTS["MIT"], prose(2, 400)]).replace(".", "").replace("\n", " "): ["MIT"],
+        prose(1, 400) + LICENCE_TEXTS["MIT"].replace("THE SOFTWARE IS", f"{page_break}THE SOFTWARE IS"): ["MIT"],
+    }
+    assert [row[2] for row in scanned(spark, list(cases))] == list(cases.values())
+
+
+def test_a_whole_licence_outranks_a_notice_that_is_more_exact(spark):
+    text = "Copyright Example. All rights reserved." + LICENCE_TEXTS["BSD-3-Clause"].replace("holder", "owner")
+    [(licence, dice, licences)] = scanned(spark, [text])
+    assert (licence, licences) == ("BSD-3-Clause", ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"]) and dice < 1
 
 
 def test_a_long_licence_from_a_folder_is_found_across_its_numbered_headings(spark, tmp_path):
@@ -102,51 +112,60 @@ def test_a_notice_inside_a_licence_does_not_hide_it(spark):
     assert licences == ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved", "MIT"]
 
 
-def test_a_window_spans_any_number_of_repeated_lines(spark):
-    text = LICENCE_TEXTS["MIT"].replace("THE SOFTWARE IS", "The Software.\n" * 2000 + "THE SOFTWARE IS")
-    assert scanned(spark, [f"{text}\n{LICENCE_TEXTS['GPL-3.0']}"]) == [("MIT", 1.0, ["GPL-3.0", "MIT"])]
+def test_ten_thousand_notices_take_seconds(spark):
+    began = time.monotonic()
+    found = scanned(spark, ["All rights reserved.\n" * 10_000 + LICENCE_TEXTS["GPL-3.0"]])
+    assert found == [("GPL-3.0", 1.0, ["GPL-3.0", "LicenseRef-All-Rights-Reserved"])] and time.monotonic() - began < 30
+
+
+def brute_force(words, templates, threshold):
+    """Score every window against every template, and try every set of matches that may stand together."""
+    templates = sorted(templates, key=lambda template: (-len(template.text.split()), template.licence))
+    bags, bigrams = [Counter(pairwise(template.text.split())) for template in templates], list(pairwise(words))
+    families = [{number} for number in range(len(bags))]
+    for one, other in combinations(range(len(bags)), 2):
+        if 4 * (bags[one] & bags[other]).total() >= bags[one].total() + bags[other].total():
+            for member in (joined := families[one] | families[other]):
+                families[member] = joined
+
+    matches, spans = [], list(combinations(range(len(bigrams) + 1), 2))
+    for number, (template, bag) in enumerate(zip(templates, bags, strict=True)):
+        shared = {(first, stop): (bag & Counter(bigrams[first:stop])).total() for first, stop in spans}
+        dice = {(first, stop): 2 * shared[first, stop] / (stop - first + bag.total()) for first, stop in spans}
+        for (first, stop), score in dice.items():
+            near = [(first - 1, stop), (first + 1, stop), (first, stop - 1), (first, stop + 1)]
+            is_marked = all(tuple(mark.split()) in bigrams[first:stop] for mark in template.marks)
+            if score >= max(threshold, *(dice.get(span, 0) for span in near)) and is_marked:
+                family, margin = min(families[number]), min((stop - first) // 10, 2)
+                surplus = round(10**6 * (2 * shared[first, stop] - threshold * (stop - first + bag.total()))) + 1
+                finding = (shared[first, stop], score, -number, template.licence)
+                matches.append(((family, stop - 1 - margin), number, (family, first + margin), surplus, finding))
+
+    plans = [((-1, 0), 0, [])]
+    for last, _, first, surplus, finding in sorted(matches):
+        _, before, kept = max((plan for plan in plans if plan[0] < first), key=lambda plan: plan[1])
+        plans.append((last, before + surplus, [*kept, finding]))
+    kept = max(plans, key=lambda plan: plan[1])[2]
+    return (max(kept)[3], max(kept)[1], sorted({finding[3] for finding in kept})) if kept else (None, None, [])
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_windows_give_what_scoring_each_one_afresh_gives(spark, threshold):
+def test_mixed_prose_and_licences_give_what_scoring_every_window_gives(spark, threshold):
     rng = random.Random(1)
-    wordings = [rng.choices("abcde", k=rng.randint(3, 25)) for _ in range(20)]
-    texts = [[rng.choices("abcde", k=rng.randint(2, 6)) for _ in range(rng.randint(1, 12))] for _ in range(150)]
-    # Every bigram is in some template, so each text is a single run.
-    assert len({bigram for words in wordings for bigram in pairwise(words)}) == 25
-
-    Match = namedtuple("Match", "dice length precedence brevity first stop size shared")
-
-    def covers(match, other):
-        return match.first < other.stop and other.first < match.stop and 2 * match.size >= other.shared
-
-    def best(lines):
-        matches, plans = [], [(0.0, [])]
-        for stop in range(1, len(lines) + 1):
-            plans.append(plans[-1])
-            for first in reversed(range(stop)):
-                own, scored = set(pairwise(word for line in lines[first:stop] for word in line)), []
-                for number, other in enumerate(set(pairwise(words)) for words in wordings):
-                    shared = len(own & other)
-                    dice = 2 * shared / (len(own) + len(other))
-                    scored.append(Match(dice, len(other), -number, first - stop, first, stop, len(own), shared))
-                matches += [match for match in scored if match.dice >= threshold]
-                top, (surplus, kept) = max(scored), plans[first]
-                if (surplus := surplus + top.shared * (1 - threshold / top.dice)) > plans[stop][0]:
-                    plans[stop] = (surplus, [*kept, top])
-        kept = plans[-1][1]
-        for match in sorted(matches, reverse=True):
-            if not any(covers(other, match) and (other >= match or covers(match, other)) for other in kept):
-                kept.append(match)
-        # The last window scored is the whole text.
-        if top.dice >= threshold and not any(covers(other, top) and other >= top for other in kept):
-            kept.append(top)
-        names = {match: f"L{-match.precedence:02}" for match in kept}
-        return (names[max(kept)], max(kept).dice, sorted(set(names.values()))) if kept else (None, None, [])
-
-    templates = [Template(f"L{number:02}", " ".join(words)) for number, words in enumerate(wordings)]
-    found = scanned(spark, ["\n".join(map(" ".join, lines)) for lines in texts], templates, threshold)
-    assert found == [best(lines) for lines in texts]
+    wordings = [rng.choices(letters, k=rng.randint(2, 22)) for letters in ["abc", "abcdefg"] * 5]
+    templates = [
+        Template(f"L{number}", " ".join(words), (" ".join(words[-2:]),) * (number % 3 == 0))
+        for number, words in enumerate(wordings)
+    ]
+
+    def passage():
+        edited = [word if rng.random() < 0.93 else "x" for word in rng.choice(wordings)]
+        return rng.choice([edited, edited, rng.choices("abcdxyz", k=rng.randint(0, 15))])
+
+    texts = [passage() + passage() + passage() for _ in range(60)]
+    expected = [brute_force(words, templates, threshold) for words in texts]
+    assert scanned(spark, list(map(" ".join, texts)), templates, threshold) == expected
+    assert sum(len(row[2]) > 1 for row in expected) > 15
 
 
 def test_a_folder_without_licence_texts_is_refused(spark, tmp_path):
