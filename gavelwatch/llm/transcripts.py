@@ -31,8 +31,10 @@ ROLE_LABELS = {
     "system": ("system", "sys", "instructions", "context"),
     "user": ("user", "human", "customer", "question", "q"),
     "assistant": ("assistant", "ai", "bot", "agent", "model", "answer", "a"),
+    "tool": ("tool", "function", "observation"),
 }
 ROLES = tuple(ROLE_LABELS)
+_ALL_ROLE_LABELS = [label for usual in ROLE_LABELS.values() for label in usual]
 
 # State 2r opens a turn of role r, and state 2r + 1 continues one.
 N_STATES = 2 * len(ROLES)
@@ -40,17 +42,27 @@ N_STATES = 2 * len(ROLES)
 # The features of a line and the number of values of each.
 FEATURES = {"marker": 4 * (len(ROLES) + 4), "length": 12, "ending": 4}
 
-_OVERALL_SHARE = 0.01
+# How far each feature is smoothed. The shape of a line varies more between corpora than the meaning of its marker.
+_OVERALL_SHARES = (0.003, 0.1, 0.1)
+_SIBLING_SHARE = 0.1
+
+# Whether a name recurs is judged on a transcript's first so many lines that start with one.
+_EARLY_NAMES = 16
 
 # What a part needs of the others: the speakers of the whole, and the emptiness and state of the line before it.
-_CONTEXT = "STRUCT<speakers STRUCT<names ARRAY<STRING>, markers BIGINT>, follows_empty BOOLEAN, state INT>"
+_SPEAKERS = "STRUCT<names ARRAY<STRING>, early ARRAY<STRING>, markers BIGINT, has_user BOOLEAN, has_assistant BOOLEAN>"
+_CONTEXT = f"STRUCT<speakers {_SPEAKERS}, follows_empty BOOLEAN, state INT>"
 
 # The canonical form of a turn (ChatML).
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
-# A speaker marker: `<|name|>`, `[name]` or `name:`, the last perhaps as a heading, a quotation or in bold.
-_NAME = r"\p{L}[\p{L}\p{N}_]{0,23}"
-_MARKER = rf"^[ \t]*(?:<\|{_NAME}\|>|\[{_NAME}\]:?|[#>*]{{0,6}} ?{_NAME}\*{{0,2}}:\*{{0,2}}(?=\s|$)) ?"
+# What may be a speaker marker: `<|im_start|>name`, `<|name|>`, `[name]` or `name:`, the last perhaps as a heading, a
+# quotation or in bold. A name is one word, or a numbered stand-in such as `Speaker 1`.
+_STAND_IN = r"(?i:speaker|person|participant)[ _]?(?:\d{1,2}|(?<=[ _])\p{L})"
+_NAME = rf"(?:{_STAND_IN}\b|\p{{L}}[\p{{L}}\p{{N}}_]{{0,23}})"
+_TOKEN_MARKER = rf"\Q{TURN_START}\E{_NAME}(?=\s|$)|<\|{_NAME}\|>"
+_MARKER = rf"^[ \t]*(?:{_TOKEN_MARKER}|\[{_NAME}\]:?|[#>*]{{0,6}} ?{_NAME}\*{{0,2}}:\*{{0,2}}(?=\s|$)) ?"
+_CLOSING = rf"\Q{TURN_END}\E\s*\z"
 
 
 @dataclass(frozen=True)
@@ -112,7 +124,8 @@ def fit_transcript_model(annotated: DataFrame, key: str | None = None) -> Transc
     rows = _with_context(rows, _keys_in_parts(annotated, key), F.try_element_at("state", F.lit(-1)))
     # There are at most some ten thousand combinations of two states and the features, however many lines.
     combinations = (
-        rows.withColumn("codes", _features(F.col("lines"), F.col("context")))
+        _with_features(rows)
+        .withColumnRenamed("features", "codes")
         .selectExpr("*", f"slice(array_prepend(state, nvl(context.state, {N_STATES})), 1, size(state)) AS previous")
         .selectExpr("inline(arrays_zip(previous, state, codes))")
         .groupBy("previous", "state", "codes")
@@ -123,20 +136,26 @@ def fit_transcript_model(annotated: DataFrame, key: str | None = None) -> Transc
     previous, state = np.indices((N_STATES + 1, N_STATES))
     transitions = ((state % 2 == 0) | (state // 2 == previous // 2)).astype(float)
     emissions = [np.zeros((values, N_STATES)) for values in FEATURES.values()]
+    # A prior of one sighting says that a role's label opens its turn and that an unmarked line continues it.
+    for role in range(len(ROLES)):
+        emissions[0][4 * (role + 1) : 4 * (role + 2), 2 * role] = emissions[0][:4, 2 * role + 1] = 0.25
     for previous, state, codes, count in combinations:
         transitions[previous, state] += count
         for table, code in zip(emissions, codes, strict=True):
             table[code, state] += count
+    # A role's two states learn a little from each other, so that turns of unusual length stay possible.
+    transitions[:-1] += _SIBLING_SHARE * transitions[np.arange(N_STATES) ^ 1]
     with np.errstate(divide="ignore"):
         log_transitions = np.log(transitions / transitions.sum(axis=1, keepdims=True))
-    return TranscriptModel(log_transitions, tuple(np.log(_smoothed(table)) for table in emissions))
+    return TranscriptModel(log_transitions, tuple(map(_smoothed, emissions, _OVERALL_SHARES)))
 
 
 def format_transcripts(transcripts: DataFrame, model: TranscriptModel, key: str | None = None) -> DataFrame:
     """Replace the column ``transcript`` by ``turns``, an array of ``(role, content)``, and their ``rendered`` text.
 
     A turn's content is its lines without the opening marker and the white space around them; turns
-    without content are left out. A null or blank transcript thus has no turns and renders as empty. One
+    without content are left out. A word before a colon stays, unless it is a role's label or the name of
+    a speaker: one that recurs, or its partner in a dialogue without role labels. A null or blank transcript thus has no turns and renders as empty. One
     of any length is parsed whole. Of equally probable paths, that through the earlier states wins.
     Repeated rows and other columns pass through, apart from any named ``turns`` or ``rendered``, and no
     rows give no rows.
@@ -159,8 +178,8 @@ def format_transcripts(transcripts: DataFrame, model: TranscriptModel, key: str
         rows, bounds = rows.join(cuts, ["key", "part"], "left"), F.coalesce("bounds", bounds)
     return (
         _with_features(rows)
-        .select("row", "lines", F.arrow_udf(viterbi, "ARRAY<INT>")("features", bounds).alias("states"))
-        .select("row.*", _turns(F.col("lines"), F.col("states")).alias("turns"))
+        .select("row", "lines", "speakers", F.arrow_udf(viterbi, "ARRAY<INT>")("features", bounds).alias("states"))
+        .select("row.*", _turns(F.col("lines"), F.col("states"), F.col("speakers")).alias("turns"))
         .withColumn("rendered", render_turns(F.col("turns")))
     )
 
@@ -200,12 +219,15 @@ def _with_context(rows: DataFrame, in_parts: DataFrame | None, last_state: Colum
     )
     in_order = Window.partitionBy("key").orderBy("part")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    names = F.flatten(F.sort_array(F.collect_list(F.struct("part", "speakers.names"))).names)
+    by_part = F.sort_array(F.collect_list(F.struct("part", "speakers.names", "speakers.early")))
     wholes = summaries.groupBy("key").agg(
-        F.slice(F.array_distinct(names), 1, 2).alias("names"), F.sum("speakers.markers").alias("markers")
+        F.slice(F.array_distinct(F.flatten(by_part.names)), 1, 2).alias("names"),
+        F.slice(F.flatten(by_part.early), 1, _EARLY_NAMES).alias("early"),
+        F.sum("speakers.markers").alias("markers"),
+        *(F.bool_or(f"speakers.{flag}").alias(flag) for flag in ("has_user", "has_assistant")),
     )
     context = F.struct(
-        F.struct("names", "markers").alias("speakers"),
+        F.struct(*wholes.drop("key").columns).alias("speakers"),
         F.last("ends_empty", ignorenulls=True).over(earlier).alias("follows_empty"),
         F.last("last_state", ignorenulls=True).over(earlier).alias("state"),
     )
@@ -242,18 +264,18 @@ def _states_at_cuts(parts: DataFrame, model: TranscriptModel) -> DataFrame:
 
 def _with_features(rows: DataFrame) -> DataFrame:
     # A generator of one row keeps the features' lambdas out of the Python call, where Spark cannot plan them.
-    return rows.select("*", F.explode(F.array(_features(F.col("lines"), F.col("context")))).alias("features"))
+    return rows.select("*", F.inline(F.array(_features(F.col("lines"), F.col("context")))))
 
 
 def _codes(features: pa.Array) -> np.ndarray:
     return pc.list_flatten(features, recursive=True).to_numpy().reshape(-1, len(FEATURES))
 
 
-def _smoothed(counts: np.ndarray) -> np.ndarray:
-    """Each state's distribution, mixed with that of all lines. A value never seen then speaks for no state."""
+def _smoothed(counts: np.ndarray, share: float) -> np.ndarray:
+    """Each state's log distribution, mixed with that of all lines. A value never seen then speaks for no state."""
     overall = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + len(counts))
     own = np.where(counts.any(axis=0), counts / np.maximum(counts.sum(axis=0), 1), overall)
-    return (1 - _OVERALL_SHARE) * own + _OVERALL_SHARE * overall
+    return np.log((1 - share) * own + share * overall)
 
 
 def _lines(text: Column) -> Column:
@@ -261,54 +283,89 @@ def _lines(text: Column) -> Column:
 
 
 def _label(line: Column) -> Column:
-    return F.lower(F.regexp_extract(F.regexp_extract(line, _MARKER, 0), _NAME, 0))
+    return F.lower(F.regexp_extract(F.replace(F.regexp_extract(line, _MARKER, 0), F.lit(TURN_START)), _NAME, 0))
 
 
 def _speakers(labels: Column) -> Column:
-    """The first two ``names`` that are no role's label, and the number of ``markers``."""
-    role_labels = [label for usual in ROLE_LABELS.values() for label in usual]
-    names = F.array_distinct(F.filter(labels, lambda label: ~label.isin("", *role_labels)))
-    return F.struct(F.slice(names, 1, 2).alias("names"), F.size(F.array_remove(labels, "")).alias("markers"))
+    """Of the labels that are no role's: the first two ``names``, and the ``early`` ones with their repeats.
+
+    Also the number of all ``markers``, and whether the user and the assistant are labelled as such.
+    """
+    names = F.filter(labels, lambda label: ~label.isin("", *_ALL_ROLE_LABELS))
+    flags = {role: F.arrays_overlap(labels, F.lit(list(ROLE_LABELS[role]))) for role in ("user", "assistant")}
+    return F.struct(
+        F.slice(F.array_distinct(names), 1, 2).alias("names"),
+        F.slice(names, 1, _EARLY_NAMES).alias("early"),
+        F.size(F.array_remove(labels, "")).alias("markers"),
+        *(flag.alias(f"has_{role}") for role, flag in flags.items()),
+    )
+
+
+def _is_marker(line: Column, speakers: Column) -> Column:
+    """Whether what opens a turn's first line names a speaker, and is not a word of the content such as ``Error:``."""
+
+    def recurs(name: Column) -> Column:
+        return F.size(speakers.early) - F.size(F.array_remove(speakers.early, name)) > 1
+
+    def is_speaker(label: Column) -> Column:
+        is_dialogue = F.exists(speakers.names, recurs) | line.rlike(r"^[ \t]*\[") & (F.size(speakers.names) == 2)
+        return (
+            label.isin(*_ALL_ROLE_LABELS)
+            | label.rlike(f"^{_STAND_IN}$")
+            | recurs(label) & ~(speakers.has_user & speakers.has_assistant)
+            | F.array_contains(speakers.names, label) & is_dialogue & ~(speakers.has_user | speakers.has_assistant)
+        )
+
+    return let(_label(line), is_speaker) | line.rlike(rf"^[ \t]*(?:{_TOKEN_MARKER})")
 
 
 def _features(lines: Column, context: Column) -> Column:
-    """For each line, the codes of its FEATURES.
+    """The transcript's ``speakers``, and as ``features`` for each line the codes of its FEATURES.
 
     A marker names nobody, a role, the first or the second other speaker of the transcript, or a further
-    one. What its absence means depends on whether the line follows an empty one and on whether the
-    transcript uses markers at all, so all three go into one code.
+    one; where user and assistant are both labelled, other names are nobody. What its absence means depends
+    on whether the line follows an empty one and on whether the transcript uses markers at all, so all three
+    go into one code. Length and ending are those without the marker, so they carry over to new styles.
     """
 
-    def describe(lines: Column, labels: Column, names: Column, is_marked: Column) -> Column:
+    def describe(lines: Column, labels: Column, known: Column) -> Column:
+        names, is_marked = known.names, known.markers > 1
+
         def codes(line: Column, place: Column) -> Column:
             label = labels[place]
-            speakers = [label == "", *(label.isin(*usual) for usual in ROLE_LABELS.values())]
+            is_nobody = (label == "") | known.has_user & known.has_assistant & ~label.isin(*_ALL_ROLE_LABELS)
+            speakers = [is_nobody, *(label.isin(*usual) for usual in ROLE_LABELS.values())]
             speakers += [label == F.get(names, 0), label == F.get(names, 1)]
-            length = F.least(F.ceil(F.log2(F.length(line) + 1)).cast("int"), F.lit(FEATURES["length"] - 1))
             follows_empty = F.coalesce(F.get(lines, place - 1) == "", context.follows_empty, F.lit(True))
             marker = 4 * _first_true(speakers) + 2 * is_marked.cast("int") + follows_empty.cast("int")
-            return F.array(marker, length, _first_true([line.endswith(end) for end in ".?:"]))
+            return F.array_prepend(let(F.regexp_replace(line, f"{_MARKER}|{_CLOSING}", ""), _shape), marker)
 
-        return F.transform(lines, codes)
+        return F.struct(known.alias("speakers"), F.transform(lines, codes).alias("features"))
 
     def with_labels(lines: Column, labels: Column) -> Column:
         speakers = F.coalesce(context.speakers, _speakers(labels))
-        return let(speakers, lambda known: describe(lines, labels, known.names, known.markers > 1))
+        return let(speakers, lambda known: describe(lines, labels, known))
 
     return let(lines, lambda found: let(F.transform(found, _label), lambda labels: with_labels(found, labels)))
 
 
+def _shape(content: Column) -> Column:
+    length = F.least(F.ceil(F.log2(F.length(content) + 1)).cast("int"), F.lit(FEATURES["length"] - 1))
+    return F.array(length, _first_true([content.endswith(end) for end in ".?:"]))
+
+
 def _first_true(conditions: list[Column]) -> Column:
     """The index of the first condition that holds, or their number if none does."""
     return F.coalesce(*(F.when(holds, index) for index, holds in enumerate(conditions)), F.lit(len(conditions)))
 
 
-def _turns(lines: Column, states: Column) -> Column:
+def _turns(lines: Column, states: Column, speakers: Column) -> Column:
     def from_openings(openings: Column) -> Column:
         def turn(first: Column, number: Column) -> Column:
             stop = F.coalesce(F.get(openings, number + 1), F.size(lines))
-            text = F.array_join(F.slice(lines, first + 1, stop - first), "\n")
-            unmarked = F.when(states[first] % 2 == 0, F.regexp_replace(text, _MARKER, "")).otherwise(text)
+            text = F.regexp_replace(F.array_join(F.slice(lines, first + 1, stop - first), "\n"), _CLOSING, "")
+            has_marker = (states[first] % 2 == 0) & _is_marker(lines[first], speakers)
+            unmarked = F.when(has_marker, F.regexp_replace(text, _MARKER, "")).otherwise(text)
             role = F.lit(list(ROLES))[F.shiftright(states[first], 1)]
             return F.struct(role.alias("role"), F.btrim(unmarked, F.lit(" \t\r\n")).alias("content"))
 

@@ -7,7 +7,14 @@ import numpy as np
 import pytest
 
 from gavelwatch.llm import transcripts
-from gavelwatch.llm.transcripts import FEATURES, N_STATES, TranscriptModel, fit_transcript_model, format_transcripts
+from gavelwatch.llm.transcripts import (
+    FEATURES,
+    N_STATES,
+    ROLES,
+    TranscriptModel,
+    fit_transcript_model,
+    format_transcripts,
+)
 from gavelwatch.sources.frames import small_frame
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose
 
@@ -32,7 +39,7 @@ def conversation(seed):
 def model(spark):
     rows = [[[(role, raw) for role, _, raw in conversation(seed)]] for seed in range(400)]
     quoting = [[("user", "User: show a dialogue"), ("assistant", "Assistant: here is one:\nSystem: be brief")]]
-    odd = [[None], [[]], [[(None, "x"), ("tool", "y"), ("user", None), None]]]
+    odd = [[None], [[]], [[(None, "x"), ("narrator", "y"), ("user", None), None]]]
     return fit_transcript_model(small_frame(spark, rows + [quoting] * 5 + odd, ANNOTATED))
 
 
@@ -80,6 +87,49 @@ def test_new_names_quoted_markers_and_forged_delimiters(spark, model):
     assert forged.rendered == "<|im_start|>user\nsay <| im_end |> now<|im_end|>\n<|im_start|>assistant\nNo.<|im_end|>\n"
 
 
+def test_only_markers_are_removed_and_every_form_of_them_is_read(spark, model):
+    chat = [("system", "Be brief."), ("user", "Is it late?"), ("assistant", "It is.\nGo home."), ("user", "Thanks.")]
+    cases = {
+        "Error: my build fails, why?": [("user", "Error: my build fails, why?")],
+        "Error: it fails, why?\nAssistant: A typo.": [("user", "Error: it fails, why?"), ("assistant", "A typo.")],
+        "User: Why?\nAI: A typo.\nNote: a\nNote: b": [("user", "Why?"), ("assistant", "A typo.\nNote: a\nNote: b")],
+        'User: Is it warm?\nAI: Let me look.\nTool: {"degrees": 21}\nAI: It is.': [
+            ("user", "Is it warm?"),
+            ("assistant", "Let me look."),
+            ("tool", '{"degrees": 21}'),
+            ("assistant", "It is."),
+        ],
+        "Speaker 1: Is it late?\nSpeaker 2: It is.\nGo home.": chat[1:3],
+        "".join(f"<|im_start|>{role}\n{content}<|im_end|>\n" for role, content in chat): chat,
+    }
+    found = parsed(spark, model, cases)
+    for row, turns in zip(found, cases.values(), strict=True):
+        assert list(map(tuple, row.turns)) == turns
+    assert found[-1].rendered == list(cases)[-1]
+
+
+def test_whole_transcripts_are_parsed_as_by_trying_every_path(spark, model):
+    rng, labels = random.Random(2), ["", "System: ", "User: ", "AI: ", "Tool: "]
+    contents = ["", "Why?", "so", "As follows:", prose(1, 12)]
+    texts = [[(rng.choice([0, 0, 0, 1, 2, 3, 4]), rng.choice(contents)) for _ in range(n % 4 + 1)] for n in range(40)]
+
+    def plain_turns(lines):
+        raw, emitted = [labels[label] + content for label, content in lines], []
+        for (label, content), before in zip(lines, ["", *raw]):
+            marker = 4 * label + 2 * (sum(label > 0 for label, _ in lines) > 1) + (before == "")
+            codes = marker, len(content).bit_length(), {".": 0, "?": 1, ":": 2}.get(content[-1:], 3)
+            emitted.append(sum(table[code] for table, code in zip(model.emissions, codes, strict=True)))
+        paths = np.array([(N_STATES, *path) for path in product(range(N_STATES), repeat=len(lines))])
+        scores = model.transitions[paths[:, :-1], paths[:, 1:]] + np.array(emitted)[range(len(lines)), paths[:, 1:]]
+        turns = []
+        for state, (_, content), line in zip(paths[scores.sum(axis=1).argmax(), 1:], lines, raw, strict=True):
+            turns += [(turns[-1][0], f"{turns.pop()[1]}\n{line}") if state % 2 else (ROLES[state // 2], content)]
+        return [(role, content.strip()) for role, content in turns if content.strip()]
+
+    found = parsed(spark, model, ["\n".join(labels[label] + content for label, content in lines) for lines in texts])
+    assert [row.turns for row in found] == list(map(plain_turns, texts))
+
+
 def test_parts_keep_the_speakers_and_the_turn_of_the_whole(spark, model):
     named = ["Kim: Is it late?", "Alex: It is.\nKim: Thanks."]
     quoted = ["**Q:** show a prompt", "**A:** like this:", "System: be kind"]
@@ -97,7 +147,7 @@ def test_parts_keep_the_speakers_and_the_turn_of_the_whole(spark, model):
 
 def test_parts_teach_what_whole_transcripts_teach(spark):
     wholes = [[(role, raw) for role, _, raw in conversation(seed)] for seed in range(40)]
-    wholes[0].insert(1, ("tool", "left out"))
+    wholes[0].insert(1, ("narrator", "left out"))
     parts = [(key, part, [turn]) for key, turns in enumerate(wholes) for part, turn in enumerate(turns)]
     expected = fit_transcript_model(small_frame(spark, [[turns] for turns in wholes], ANNOTATED))
     found = fit_transcript_model(small_frame(spark, parts, f"id INT, part INT, {ANNOTATED}"), key="id")
