@@ -5,6 +5,9 @@ two are matched: the same order, the same Witten-Bell interpolation and one fixe
 vocabulary, under which no token is unknown to either. A document's score is its mean loss per token
 under the target model less that under the background model; the lower, the more like the target.
 
+A small target model remembers its own documents, which would lift them above equally good ones. So texts are dealt
+into folds by their content, and each is scored by a target model without the counts of its fold.
+
 The models are tables and are never broadcast. Each block of documents lists its distinct n-grams once.
 Summed, those lists are the counts; joined with the models, they bring the losses back to their block.
 """
@@ -26,24 +29,28 @@ from gavelwatch.llm.words import list_offsets, numbered_blocks, segment_sums
 from gavelwatch.operators.skew import salted_join
 from gavelwatch.sources.scratch import scratch_scope
 
-MODELS = ("target", "background")
+FOLDS = 3
+
+# The target model that scores each fold, and the background model.
+MODELS = (*(f"target_{fold}" for fold in range(FOLDS)), "background")
 
 # The bytes of text per block. A task holds one block's n-grams in memory.
 BLOCK_BYTES = 8 * 2**20
 
-_TOKENS = "doc_id BIGINT, is_target BOOLEAN, block BIGINT, ids ARRAY<INT>"
-_BLOCK_GRAMS = "block BIGINT, gram BIGINT, target BIGINT, background BIGINT"
+_TOKENS = "doc_id BIGINT, is_target BOOLEAN, fold INT, block BIGINT, ids ARRAY<INT>"
+_BLOCK_GRAMS = ", ".join(f"{name} BIGINT" for name in ("block", "gram", *MODELS))
+_SCORES = "doc_id BIGINT, n_tokens BIGINT, target_loss DOUBLE, background_loss DOUBLE, is_target BOOLEAN"
 
 
 def cross_entropy_difference(
     docs: DataFrame, vocabulary: Vocabulary, order: int = 2, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """``(doc_id, n_tokens, target_loss, background_loss, score)`` for rows of ``(doc_id, text, is_target)``.
+    """``(doc_id, n_tokens, target_loss, background_loss, score, is_target)`` for each ``(doc_id, text, is_target)``.
 
     Losses are in bits per token, the end of the text being one more token. A null or empty text is just
-    that end, and a text of any length counts whole. A null ``is_target`` is false; without any target
-    document, the target model is uniform. Null ids pass through, repeated rows are counted and scored
-    as often as they occur, other columns are ignored, and no rows give no rows.
+    that end, and a text of any length counts whole. A null ``is_target`` is false; without a target
+    document in the other folds, the target model is uniform. Null ids pass through, repeated rows share a
+    fold and are counted and scored as often as they occur, other columns are ignored, and no rows give no rows.
     """
     # An n-gram is one integer with its tokens as digits. The highest digit marks the start and the end of a text.
     base = vocabulary.size + 1
@@ -51,6 +58,7 @@ def cross_entropy_difference(
         raise ValueError(f"With this vocabulary the order must be 1 to {int(math.log(2**63, base))}")
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.expr("is_target IS TRUE AS is_target"), whole_text())
+    texts = texts.selectExpr("*", f"int(crc32(text) % {FOLDS}) AS fold")
     tokens = settle(texts.mapInArrow(partial(_tokenize, vocabulary, block_bytes), _TOKENS))
     with scratch_scope() as keep:
         block_grams = settle(tokens.drop("doc_id").mapInArrow(partial(_count_grams, base, order), _BLOCK_GRAMS))
@@ -61,19 +69,19 @@ def cross_entropy_difference(
     def score_block(block: pa.Table, known: pa.Table) -> pa.Table:
         grams, offsets = _grams(block["ids"].combine_chunks(), base, order)
         places, sizes = pc.index_in(grams, known["gram"]).to_numpy(), np.diff(offsets)
-        means = {f"{model}_loss": segment_sums(known[model].to_numpy()[places], offsets) / sizes for model in MODELS}
-        return pa.table({"doc_id": block["doc_id"], "n_tokens": sizes, **means})
+        means = np.array([segment_sums(known[model].to_numpy()[places], offsets) / sizes for model in MODELS])
+        columns = [block["doc_id"], sizes, np.choose(block["fold"], means), means[-1], block["is_target"]]
+        return pa.table(columns, ["doc_id", "n_tokens", "target_loss", "background_loss", "is_target"])
 
-    return (
-        tokens.groupBy("block")
-        .cogroup(block_losses.groupBy("block"))
-        .applyInArrow(score_block, "doc_id BIGINT, n_tokens BIGINT, target_loss DOUBLE, background_loss DOUBLE")
-        .selectExpr("*", "target_loss - background_loss AS score")
-    )
+    # With more partitions than blocks, few blocks meet in one task, however the session is set up.
+    tasks = 2 * tokens.select("block").distinct().count() + 1
+    blocks, losses = (side.repartition(tasks, "block").groupBy("block") for side in (tokens, block_losses))
+    scored = blocks.cogroup(losses).applyInArrow(score_block, _SCORES)
+    return scored.selectExpr("* EXCEPT (is_target)", "target_loss - background_loss AS score", "is_target")
 
 
 def fit_models(counts: DataFrame, base: int, order: int) -> DataFrame:
-    """From partial counts ``(gram, target, background)``, a stored table of each n-gram's two probabilities.
+    """From partial counts of each ``gram`` for all MODELS, a stored table of its probabilities under them.
 
     P(token | context) = (count + followers * P(token | shorter context)) / (context count + followers),
     where followers is the number of different tokens seen after the context. Below the unigrams lies
@@ -126,12 +134,8 @@ def _count_grams(base: int, order: int, batches: Iterator[pa.RecordBatch]) -> It
             grams, offsets = _grams(rows["ids"], base, order)
             encoded = pa.array(grams).dictionary_encode()
             codes, size = encoded.indices.to_numpy(), len(encoded.dictionary)
-            in_target = np.repeat(rows["is_target"].to_numpy(zero_copy_only=False), np.diff(offsets))
-            yield pa.record_batch(
-                {
-                    "block": np.full(size, block),
-                    "gram": encoded.dictionary,
-                    "target": np.bincount(codes[in_target], minlength=size),
-                    "background": np.bincount(codes),
-                }
-            )
+            # Documents outside the target are counted as one more fold.
+            folds = np.repeat(np.where(rows["is_target"], rows["fold"], FOLDS).astype(np.int8), np.diff(offsets))
+            counts = np.array([np.bincount(codes[folds == fold], minlength=size) for fold in range(FOLDS + 1)])
+            per_model = [*(counts[:FOLDS].sum(axis=0) - counts[:FOLDS]), counts.sum(axis=0)]
+            yield pa.record_batch([np.full(size, block), encoded.dictionary, *per_model], ["block", "gram", *MODELS])

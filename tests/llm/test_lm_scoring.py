@@ -1,13 +1,14 @@
 """Cross-entropy differences against n-gram models kept in dictionaries."""
 
 import math
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from gavelwatch.llm import jobs
-from gavelwatch.llm.lm_scoring import cross_entropy_difference
+from gavelwatch.llm.lm_scoring import FOLDS, cross_entropy_difference
 from tests.llm.corpus import documents, in_any_order, odd_rows
 from tests.support import auc
 
@@ -36,25 +37,28 @@ def witten_bell(texts, order, outcomes):
 
 @pytest.mark.parametrize(("order", "target"), [(1, "none"), (2, "de"), (3, "ru")])
 def test_scores_equal_those_of_plain_models(spark, as_if_huge, byte_vocabulary, byte_ids, order, target):
-    rows = [(doc_id, byte_ids(text), lang) for doc_id, text, lang, _ in odd_rows()]
-    models = [
-        witten_bell([ids for _, ids, lang in rows if lang == target], order, byte_vocabulary.size + 1),
-        witten_bell([ids for _, ids, _ in rows], order, byte_vocabulary.size + 1),
+    rows = [
+        (doc_id, byte_ids(text), lang == target, zlib.crc32((text or "").encode()) % FOLDS)
+        for doc_id, text, lang, _ in odd_rows()
     ]
-    expected = in_any_order((doc_id, len(ids) + 1, *(loss(ids) for loss in models)) for doc_id, ids, _ in rows)
+    learned = [[ids for _, ids, is_target, own in rows if is_target and own != fold] for fold in range(FOLDS)]
+    models = [witten_bell(texts, order, byte_vocabulary.size + 1) for texts in [*learned, [row[1] for row in rows]]]
+    expected = in_any_order((doc_id, len(ids) + 1, models[fold](ids), models[-1](ids)) for doc_id, ids, _, fold in rows)
 
     docs = documents(spark, odd_rows()).withColumn("is_target", F.col("lang") == target)
     found = in_any_order(cross_entropy_difference(docs, byte_vocabulary, order, block_bytes=2000).collect())
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     for row, (*_, target_loss, background_loss) in zip(found, expected, strict=True):
-        assert row[2:] == pytest.approx((target_loss, background_loss, target_loss - background_loss), abs=1e-5)
+        assert row[2:5] == pytest.approx((target_loss, background_loss, target_loss - background_loss), abs=1e-5)
 
 
 def test_junk_scores_worse_than_good_documents_that_the_target_model_never_saw(spark, small_dir, byte_vocabulary):
     docs, labels = (spark.read.parquet(f"{small_dir}/{table}.parquet") for table in ("documents", "labels"))
     marked = docs.join(labels, "doc_id", "left").selectExpr("*", "quality = 1 AND doc_id % 2 = 0 AS is_target")
-    found = cross_entropy_difference(marked, byte_vocabulary).join(labels, "doc_id").where("doc_id % 2 = 1").toPandas()
-    assert auc(found.score, 1 - found.quality) >= 0.9
+    found = cross_entropy_difference(marked, byte_vocabulary).join(labels, "doc_id").toPandas()
+    unseen, good = found[found.doc_id % 2 == 1], found[found.quality == 1]
+    assert auc(unseen.score, 1 - unseen.quality) >= 0.9
+    assert auc(good.score, good.is_target) == pytest.approx(0.5, abs=0.1), "being in the target is no advantage"
 
 
 def test_the_job_scores_every_document(spark, tiny_dir):
