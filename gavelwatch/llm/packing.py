@@ -20,9 +20,13 @@ from pyspark.sql import functions as F
 from gavelwatch.llm.frames import settle, whole_text
 from gavelwatch.llm.vocabularies import Vocabulary
 from gavelwatch.llm.words import list_array, list_offsets, offsets_of, text_blocks
+from gavelwatch.operators.ordering import number_rows
+from gavelwatch.operators.skew import lookup
 
 SHARD_PIECES = 8192
 
+_IDENTITY = ("row.doc_id", "row.piece", "row.length")
+
 # A capacity that is used half as much as the scarcest one weighs 2 ** -_SCARCITY_POWER as much.
 _SCARCITY_POWER = 16
 
@@ -93,25 +97,23 @@ def pack_pieces(
 
     Offsets are gapless from 0 and no sequence exceeds any capacity. Pieces of equal length are placed
     in order of id and number, nulls last, and of equally good sequences the oldest is taken, so the
-    result does not depend on partitioning. Repeated rows are all placed; if there are so many that they
-    would overfill a shard, all rows are dealt out by their position instead. Other columns are carried
-    along, and no rows give no rows.
+    result does not depend on partitioning. Repeated rows are all placed; the hash that deals them out
+    takes in a copy number, so that they spread like any others. Other columns are carried along, and no
+    rows give no rows.
     """
     kept = pieces.drop("sequence_id", "offset")
     rows = settle(kept.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial")))
     shards = max(1, math.ceil(rows.count() / shard_pieces))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        shard = shard.sort_by([("length", "descending"), *((by, "ascending") for by in ("doc_id", "piece", "copy"))])
         sequences, offsets = best_fit(shard["length"].to_numpy(), capacity, misfit)
         first_id = shard["shard"][0].as_py() << 32
         return pa.table({"row": shard["row"], "sequence_id": first_id + sequences, "offset": offsets})
 
-    shard = F.pmod(F.xxhash64("row.doc_id", "row.piece", "row.length"), shards).alias("shard")
-    if shards > 1 and not rows.groupBy(shard).count().where(f"count > {2 * shard_pieces}").isEmpty():
-        shard = F.pmod(F.xxhash64("serial"), shards).alias("shard")
     return (
-        rows.select(shard, "row.length", "row.doc_id", "row.piece", "row")
+        _with_copy_numbers(rows)
+        .selectExpr(f"pmod(xxhash64(key, copy), {shards}) AS shard", "copy", *_IDENTITY, "row")
         .groupBy("shard")
         .applyInArrow(pack_shard, rows.selectExpr("row", "bigint(NULL) sequence_id", "bigint(NULL) offset").schema)
         .select("row.*", "sequence_id", "offset")
@@ -152,6 +154,15 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, misfit: Misfit) -> tuple[n
     return sequences, offsets
 
 
+def _with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Add a piece's hash as ``key``, and ``copy``, from 1. Only the keys that repeat are ordered, by their content."""
+    keyed = rows.withColumn("key", F.xxhash64(*_IDENTITY))
+    repeated = settle(keyed.groupBy("key").count().where("count > 1").select("key"))
+    copies = lookup(keyed, repeated, ["key"], "left_semi").selectExpr("key", "serial", "xxhash64(string(row)) content")
+    numbers = settle(number_rows(settle(copies), ["key"], ["content", "serial"], "copy").select("serial", "copy"))
+    return lookup(keyed, numbers, ["serial"]).fillna(1, ["copy"])
+
+
 def _cut(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, longest: int) -> pa.RecordBatch:
     bounds = list_offsets(encoded)
     ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], end_id)

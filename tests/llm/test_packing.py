@@ -55,6 +55,28 @@ def test_every_capacity_holds_however_the_rows_are_partitioned(spark, capacity,
     assert len(used) <= 1.25 * (used.sum(axis=0) / capacity.limits).max()
 
 
+def test_placement_equals_trying_every_sequence_for_every_piece(spark):
+    limits, lengths = np.array([100, 4, 3000]), np.random.default_rng(1).integers(1, 51, 200)
+    demands = np.column_stack([lengths, np.ones(200), lengths**2])
+    usage = demands.sum(axis=0) / limits
+    weights, held, expected = (usage / usage.max()) ** 16, [], []
+    for doc_id in sorted(range(200), key=lambda doc_id: -lengths[doc_id]):
+        left = [(limits - used - demands[doc_id]) / limits for used in held]
+        options = [(round(weights @ room**2, 12), number) for number, room in enumerate(left) if room.min() >= 0]
+        _, chosen = min(options, default=(0, len(held)))
+        held += [np.zeros(3)] * (chosen == len(held))
+        expected.append((doc_id, 0, lengths[doc_id], chosen, held[chosen][0]))
+        held[chosen] += demands[doc_id]
+    pieces = small_frame(spark, [row[:3] for row in expected], "doc_id BIGINT, piece INT, length BIGINT")
+    assert sorted(pack_pieces(pieces.repartition(3), Capacity(*limits)).collect()) == sorted(expected)
+
+
+def test_repeated_ids_are_placed_alike_however_the_rows_are_partitioned(spark):
+    pieces = spark.range(300).selectExpr("greatest(id, 200) AS doc_id", "0 AS piece", "10L AS length", "id % 150 tag")
+    placed = [pack_pieces(pieces.repartition(n), Capacity(100), shard_pieces=20).collect() for n in (1, 4)]
+    assert sorted(placed[0]) == sorted(placed[1])
+
+
 def test_a_row_that_is_a_third_of_all_is_spread_over_the_shards(spark):
     pieces = spark.range(900).selectExpr("greatest(id, 300) AS doc_id", "0 AS piece", "10L AS length")
     placed = pack_pieces(pieces, Capacity(100), shard_pieces=50).collect()
