@@ -4,12 +4,16 @@ Each language has its own probabilities for the pieces of a fixed byte-level voc
 of a word is the sum, over every way of cutting it into pieces, of the product of their probabilities,
 which the forward algorithm computes on the word's lattice (Kudo, 2018). The probabilities are fitted
 by expectation-maximisation on the word counts of all labelled documents.
+
+A posterior only says which of the known languages fits best, not that any does. So a text is also held against a
+background that has learned nothing: the better of all pieces being equally likely, and all of 27 letters being so.
 """
 
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,15 +34,18 @@ UNDETERMINED = "und"
 # The model goes to every task. It has four bytes per piece and language, so 50 MB at this bound.
 MAX_LANGUAGES = 256
 
-# A word is a run of letters with their marks. Text without any breaks is read 256 characters at a time.
-_WORD = r"\p{L}[\p{L}\p{M}]{0,255}"
+# A word is a run of letters with their marks, however long.
+_WORD = r"\p{L}[\p{L}\p{M}]*"
 
 # Most words need no more than trimming and lower-casing: those of plain Latin letters.
 _PLAIN_WORD = r"\s*[A-Za-zÀ-ÖØ-öø-ÿ]{1,64}"
 
+# The log-likelihood of a byte of text that is typed at random from the Latin letters and the space.
+_RANDOM_BYTE = -np.log(27)
+
 # The pseudo-count that every piece has in every language, and the size of one lattice in cells times languages.
 _SMOOTHING = 0.01
-_LATTICE_CELLS = 2**21
+_LATTICE_CELLS = 2**19
 
 
 @dataclass(frozen=True)
@@ -74,27 +81,31 @@ class Lattice:
         is_last = np.zeros(self.size, bool)
         is_last[self.lasts] = True
 
-        # Each step holds the pieces of one length that start at one offset in their word, as (cells, length, ids).
-        self.steps: list[tuple[np.ndarray, int, np.ndarray]] = []
-        origins = self.firsts
-        while len(origins):
-            cells, nodes, length = origins, np.zeros_like(origins), 0
-            while len(cells):
-                nodes = trie.keys.get_indexer(256 * nodes + data[cells + length]) + 1
-                length += 1
-                ids = trie.piece_ids[nodes]
-                self.steps.append((cells[ids >= 0], length, ids[ids >= 0]))
-                goes_on = (nodes > 0) & ~is_last[cells + length]
-                cells, nodes = cells[goes_on], nodes[goes_on]
-            origins = origins[~is_last[origins + 1]] + 1
+        # An edge is a piece, from one of its word's cells to a later one. All cells walk down the trie together.
+        cells, edges, length = np.flatnonzero(~is_last).astype(np.int32), [], 0
+        nodes = np.zeros(len(cells), np.int64)
+        while len(cells):
+            nodes = trie.keys.get_indexer(256 * nodes + data[cells + length]) + 1
+            length += 1
+            ids = trie.piece_ids[nodes]
+            edges.append([cells[ids >= 0], cells[ids >= 0] + length, ids[ids >= 0]])
+            goes_on = (nodes > 0) & ~is_last[cells + length]
+            cells, nodes = cells[goes_on], nodes[goes_on]
+
+        # A step takes the edges that start at one offset in their words. No two of them end in the same cell.
+        edges = np.hstack(edges)
+        offsets = np.arange(self.size) - np.repeat(self.firsts, np.diff(bounds))
+        turns = offsets.astype(np.min_scalar_type(offsets.max()))[edges[0]]
+        self._edges, self._steps = edges.take(np.argsort(turns, kind="stable"), axis=1), offsets_of(np.bincount(turns))
 
     def forward(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Per cell and language, the log of the summed probabilities of all segmentations up to the cell."""
-        sums = np.full((self.size, *log_probabilities.shape[1:]), -np.inf, log_probabilities.dtype)
+        sums = np.full((self.size, *log_probabilities.shape[1:]), -np.inf)
         sums[self.firsts] = 0
-        for cells, length, ids in self.steps:
-            arriving = sums.take(cells, axis=0) + log_probabilities.take(ids, axis=0)
-            sums[cells + length] = np.logaddexp(sums.take(cells + length, axis=0), arriving)
+        for first, stop in pairwise(self._steps):
+            starts, ends, ids = self._edges[:, first:stop]
+            arriving = sums.take(starts, axis=0) + log_probabilities.take(ids, axis=0)
+            sums[ends] = np.logaddexp(sums.take(ends, axis=0), arriving)
         return sums
 
     def expected_counts(self, log_probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
@@ -104,10 +115,11 @@ class Lattice:
         after = np.full(self.size, -np.inf)
         after[self.lasts] = np.log(word_counts) - before[self.lasts]
         counts = np.zeros(len(log_probabilities))
-        for cells, length, ids in reversed(self.steps):
-            leaving = log_probabilities[ids] + after[cells + length]
-            after[cells] = np.logaddexp(after[cells], leaving)
-            np.add.at(counts, ids, np.exp(before[cells] + leaving))
+        for stop, first in pairwise(self._steps[::-1]):
+            starts, ends, ids = self._edges[:, first:stop]
+            leaving = log_probabilities[ids] + after[ends]
+            np.logaddexp.at(after, starts, leaving)
+            np.add.at(counts, ids, np.exp(before[starts] + leaving))
         return counts
 
 
@@ -136,34 +148,42 @@ class LanguageModel:
         return spark.createDataFrame(pa.table(columns, ["lang", "log_prior", "log_probabilities"]))
 
     def identify(self, text: str = "text") -> Column:
-        """A struct of ``lang_pred``, the most probable language of the text, and ``score``, its posterior."""
+        """A struct of ``lang_pred``, the most probable language of the text, ``score``, its posterior, and ``gain``.
+
+        That is how much likelier the language makes the text than the background does, in nats per byte of its words.
+        """
 
         def identify_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for block in text_blocks(pa.record_batch({"text": texts}) for texts in batches):
                 yield self._identify(block["text"])
 
         # Declared nondeterministic only to keep the optimizer from copying the call into filters.
-        scorer = F.arrow_udf(identify_language, "lang_pred STRING, score DOUBLE").asNondeterministic()
+        scorer = F.arrow_udf(identify_language, "lang_pred STRING, score DOUBLE, gain DOUBLE").asNondeterministic()
         return scorer(whole_text(text))
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
-        """The log-likelihood of each word in each language."""
-        scores = np.empty((len(words), len(self.languages)), np.float32)
-        for part in _lattice_parts(words, len(self.languages)):
+        """The log-likelihood of each word in each language, and last with all pieces equally likely."""
+        n_pieces = len(self.log_probabilities)
+        models = np.column_stack([self.log_probabilities, np.full(n_pieces, -np.log(n_pieces), np.float32)])
+        scores = np.empty((len(words), models.shape[1]))
+        for part in _lattice_parts(words, models.shape[1]):
             lattice = Lattice(words[part], self.trie)
-            scores[part] = lattice.forward(self.log_probabilities)[lattice.lasts]
+            scores[part] = lattice.forward(models)[lattice.lasts]
         return scores
 
     def _identify(self, texts: pa.Array) -> pa.StructArray:
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        names, (scores, gains) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
         if self.languages:
             words = _letter_words(texts)
-            joint = np.column_stack([words.totals(column) for column in self.log_likelihoods(words.distinct).T])
-            has_words = words.codes.value_lengths().to_numpy() > 0
-            joint = joint[has_words] + self.log_priors
+            sizes = words.totals(pc.binary_length(words.distinct).to_numpy() + 1)
+            has_words = sizes > 0
+            *known, uniform = (words.totals(column)[has_words] for column in self.log_likelihoods(words.distinct).T)
+            joint = np.column_stack(known) + self.log_priors
             names[has_words] = np.array(self.languages, object)[joint.argmax(axis=1)]
             scores[has_words] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
+            best, background = np.array([joint.max(axis=1) - self.log_priors[joint.argmax(axis=1)], uniform])
+            gains[has_words] = best / sizes[has_words] - np.maximum(background / sizes[has_words], _RANDOM_BYTE)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores, gains], ["lang_pred", "score", "gain"])
 
 
 def fit_language_model(docs: DataFrame, vocabulary: RankedBytes, iterations: int = 3) -> LanguageModel:
@@ -209,17 +229,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     saw no labels. Of equally probable languages the first by name wins. Null ids and repeated rows pass
     through, other columns are ignored, and no rows give no rows.
     """
-    return docs.select("doc_id", model.identify().alias("found")).select("doc_id", "found.*")
+    return docs.select("doc_id", model.identify().alias("found")).select("doc_id", "found.lang_pred", "found.score")
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = 0.8
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Sequence[str] | None = None,
+    min_score: float = 0.8,
+    min_gain: float = 0.0,
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in one of ``languages`` (by default any learned one) with ``min_score``."""
+    """The rows, unchanged, whose text is in one of ``languages``, by default any learned one.
+
+    ``min_score`` rejects texts that fit several languages alike. ``min_gain`` rejects those that fit none, such as
+    scripts that the model never saw and random letters.
+    """
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     return (
         docs.select(F.struct("*").alias("row"), model.identify().alias("found"))
         .where(F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score))
+        .where(F.col("found.gain") >= min_gain)
         .select("row.*")
     )
 
@@ -238,8 +267,8 @@ def _letter_words(texts: pa.Array) -> Words:
 
 
 def _lattice_parts(words: pa.Array, n_languages: int) -> list[slice]:
-    step = max(1, _LATTICE_CELLS * len(words) // (n_languages * max(1, words.nbytes)))
-    return [slice(start, start + step) for start in range(0, len(words), step)]
+    loads = offsets_of(pc.binary_length(words).to_numpy() + 2)[:-1] * n_languages // _LATTICE_CELLS
+    return [slice(*span) for span in pairwise([*np.unique(loads, return_index=True)[1], len(words)])]
 
 
 def _count_words(languages: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

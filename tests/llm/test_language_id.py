@@ -1,11 +1,13 @@
 """The lattice against listing every segmentation, and predictions on held-out texts."""
 
 import math
+import unicodedata
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from gavelwatch.llm import jobs, language_id
 from gavelwatch.llm.language_id import Lattice, PieceTrie, fit_language_model, identify_languages, keep_languages
@@ -51,6 +53,32 @@ def test_the_lattice_sums_and_counts_over_all_segmentations(vocabulary):
     np.testing.assert_allclose(lattice.expected_counts(np.log(probabilities), word_counts), counts)
 
 
+def plain_likelihood(text, log_probabilities, ranks):
+    total = 0
+    for word in regex.findall(r"\p{L}[\p{L}\p{M}]*", unicodedata.normalize("NFC", text).lower()):
+        data, sums = f" {word}".encode(), [np.zeros(log_probabilities.shape[1])]
+        for end in range(1, len(data) + 1):
+            starts = (start for start in range(max(0, end - 64), end) if data[start:end] in ranks)
+            sums.append(np.logaddexp.reduce([sums[at] + log_probabilities[ranks[data[at:end]]] for at in starts]))
+        total += sums[-1]
+    return total
+
+
+def test_whole_texts_score_as_by_a_plain_forward_sum_however_long_their_words(spark, model, vocabulary):
+    unbroken = regex.sub(r"\W", "", prose(9, 400, "de"))
+    texts = ["x", "Café, 日本語 x2y", "er", prose(8, 50), unbroken, f"short {'ab' * 40_000}"]
+    found = documents(spark, list(enumerate(texts))).select("doc_id", model.identify().alias("found")).collect()
+    models = np.column_stack([model.log_probabilities, np.full(vocabulary.size, -math.log(vocabulary.size))])
+    assert len(unbroken) > 1000
+    for doc_id, (lang, score, gain) in found:
+        *known, uniform = plain_likelihood(texts[doc_id], models, vocabulary.ranks)
+        size = sum(len(word.encode()) + 1 for word in regex.findall(r"\p{L}+", texts[doc_id]))
+        joint = known + model.log_priors
+        assert lang == LANGUAGES[joint.argmax()]
+        assert score == pytest.approx(math.exp(joint.max() - np.logaddexp.reduce(joint)))
+        assert gain == pytest.approx(known[joint.argmax()] / size - max(uniform / size, -math.log(27)), abs=1e-6)
+
+
 def test_unseen_texts_are_identified_from_all_their_words(spark, model):
     rows = [(3 * n + at, prose(50 + n, 8, lang), "xx") for n in range(20) for at, lang in enumerate(LANGUAGES)]
     rows.append((60, prose(1, 3000, "en") + "\n" + prose(1, 9000, "de").upper(), "en"))
