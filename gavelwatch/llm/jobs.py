@@ -27,7 +27,7 @@ from gavelwatch.llm.frames import read_corpus_table, settle
 from gavelwatch.llm.licence_templates import STANDARD_TEMPLATES, load_templates
 from gavelwatch.llm.token_counts import INSERT, TokenLedger, count_tokens
 from gavelwatch.llm.vocabularies import BYTE_BPE, MULTILINGUAL_BYTE_BPE, WORD_BPE, load_vocabulary
-from gavelwatch.llm.words import list_offsets
+from gavelwatch.llm.words import list_offsets, strings
 
 __all__ = [
     "align_tokenizers",
@@ -37,7 +37,9 @@ __all__ = [
     "find_exact_duplicates",
     "find_near_duplicates",
     "fingerprint_documents",
+    "fit_languages",
     "identify_languages",
+    "map_vocabularies",
     "pack_documents",
     "scan_licences",
     "score_documents",
@@ -87,6 +89,12 @@ def identify_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return found.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def fit_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """A language model of all labelled documents. Stored as ``language_model.parquet``, it serves the pipeline."""
+    vocabulary = load_vocabulary(MULTILINGUAL_BYTE_BPE, tokenizer_dir)
+    return language_id.fit_language_model(read_corpus_table(spark, data_dir), vocabulary).to_frame(spark)
+
+
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 4,096 tokens."""
     return packing_layout(read_corpus_table(spark, data_dir), tokenizer_dir)
@@ -98,6 +106,12 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return packing.pack_pieces(pieces)
 
 
+def token_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that ``packing_layout`` describes, one row of ids each."""
+    pieces = packing.cut_pieces(docs, load_vocabulary(WORD_BPE, tokenizer_dir), END_OF_DOCUMENT)
+    return packing.assemble_sequences(packing.pack_pieces(pieces))
+
+
 def score_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's cross-entropy difference. The target is those that ``labels`` calls good and not toxic."""
     good = read_corpus_table(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
@@ -136,18 +150,19 @@ def encode_and_decode_pieces(spark: SparkSession, data_dir: str, tokenizer_dir:
 
 def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For every document, how its byte-level and SentencePiece tokens line up, and how usual their links are."""
-    a = token_alignment.ByteLevelTokenizer.load(folder=tokenizer_dir)
-    b = sentence_pieces.PieceModel.load(folder=tokenizer_dir)
-    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_group_sizes"}
-    digest = F.when(F.col("n_a") > 0, F.sha2(token_alignment.render_groups(), 256)).otherwise("")
-    aligned = (
-        token_alignment.align_documents(read_corpus_table(spark, data_dir), a, b)
-        .withColumns({name: F.size(array).cast("bigint") for name, array in sizes.items()})
-        .withColumn("groups_sha256", digest)
-    )
-    return token_alignment.score_links(aligned).select(
-        "doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256"
-    )
+
+    def digests(aligned: token_alignment.Alignment) -> pa.Array:
+        written = strings(aligned.written_groups().cast(pa.binary()))
+        return pa.array([hashlib.sha256(groups).hexdigest() if groups else "" for groups in written])
+
+    docs, derived = read_corpus_table(spark, data_dir), {"groups_sha256 STRING": digests}
+    scored = token_alignment.score_links(docs, *_aligned_tokenizers(tokenizer_dir), derived)
+    return scored.select("doc_id", *token_alignment.SIZES, "n_best", "count_sum", "groups_sha256")
+
+
+def map_vocabularies(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every pair of a byte-level and a SentencePiece id that line up, with the number of documents in which they do."""
+    return token_alignment.count_linked_pairs(read_corpus_table(spark, data_dir), *_aligned_tokenizers(tokenizer_dir))
 
 
 def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +170,10 @@ def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return merkle_manifest.build_manifest(read_corpus_table(spark, data_dir))
 
 
+def _aligned_tokenizers(folder: str | None) -> tuple[token_alignment.ByteTokenizer, ...]:
+    return token_alignment.ByteLevelTokenizer.load(folder=folder), sentence_pieces.PieceModel.load(folder=folder)
+
+
 def _ids_digest(ids: Column) -> Column:
     """The SHA-256 of ids written as little-endian 32-bit integers."""
 

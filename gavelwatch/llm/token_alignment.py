@@ -3,36 +3,41 @@
 Both tokenizations cover the same bytes. With A and B the incidence matrices of tokens and bytes, A·Bᵀ holds the bytes
 that any two tokens share: the *overlaps*. Chains of overlaps end where both tokenizations end a token, which cuts a
 text into *groups*. With G and H the incidence matrices of tokens and groups, G·Hᵀ holds the *links*, all pairs of
-tokens within a group. A task multiplies the block-diagonal matrices of many texts at once.
+tokens within a group.
+
+Both tokenizers end a token wherever spaces follow a word, so the matrices are block-diagonal by words. A task
+therefore multiplies them for the distinct words of a block of texts, and spreads the results over the texts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gavelwatch.functions.sql import identifier
 from gavelwatch.llm import varints
 from gavelwatch.llm.frames import settle, whole_text
 from gavelwatch.llm.sparse_rows import SparseRows
-from gavelwatch.llm.vocabularies import Encoder, tokenizer_path
+from gavelwatch.llm.vocabularies import PLAIN_LETTERS, TOKEN_IDS, Encoder, tokenizer_path
 from gavelwatch.llm.words import (
     Words,
+    by_case,
+    byte_view,
+    gather_lists,
     joined,
     list_array,
     list_offsets,
-    numbered,
+    may_follow_space,
+    numbered_blocks,
     offsets_of,
     segment_sums,
-    slices_by_size,
     strings,
     text_blocks,
 )
@@ -41,34 +46,46 @@ from gavelwatch.sources.scratch import scratch_scope
 
 BYTE_LEVEL_BPE = "byte_bpe_50k.json"
 
-# The columns of an alignment, all ARRAY<INT>; see ``align_documents``.
-ALIGNMENT_COLUMNS = (
-    "a_ids",
-    "b_ids",
-    "a_group_sizes",
-    "b_group_sizes",
-    "overlap_a",
-    "overlap_b",
-    "overlap_bytes",
-    "link_a",
-    "link_b",
+# The arrays of an alignment; see ``align_documents``. Each that holds places of tokens names those tokens' ids.
+ARRAYS = {
+    "a_ids": None,
+    "b_ids": None,
+    "a_group_sizes": None,
+    "b_group_sizes": None,
+    "overlap_a": "a_ids",
+    "overlap_b": "b_ids",
+    "overlap_bytes": None,
+    "link_a": "a_ids",
+    "link_b": "b_ids",
+}
+
+# The counts that ``score_links`` reports, each with the array whose length it is.
+SIZES = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_group_sizes", "n_links": "link_a"}
+
+# The bytes of text whose words are aligned, and whose id pairs are counted, together.
+_BLOCK_BYTES = 6 * 2**20
+
+# Matrices are built for this many bytes of words at a time, which keeps them in the processor's cache.
+_MATRIX_BYTES = 2**18
+
+# A byte-level entry writes a printable byte as the character of that number, and the others as U+0100 onwards.
+_HIDDEN_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_STAND_INS = {byte: 256 + place for place, byte in enumerate(_HIDDEN_BYTES)}
+
+_HELD_PAIRS = (
+    "slot_steps BINARY",
+    "times BINARY",
+    "pairs ARRAY<STRUCT<slot: BIGINT, a_id: INT, b_id: INT, documents: BIGINT>>",
 )
 
-# Matrices are built for this many bytes of text at a time, which keeps them in the processor's cache.
-_MATRIX_BYTES = 2**16
-
-# Id pairs are counted, and their counts brought back, for blocks of about this many links.
-_BLOCK_LINKS = 2**21
-
-_WORDS_PER_CALL = 512
-
 
 class ByteTokenizer(Protocol):
-    """A tokenizer whose tokens spell out a space followed by the text."""
+    """A tokenizer that spells out a space followed by the text, and starts afresh where spaces follow a word."""
 
     def encoder(self) -> Encoder:
         """A function from non-null texts to their ids."""
 
+    @property
     def token_bytes(self) -> pa.Array:
         """The bytes that each id stands for."""
 
@@ -84,28 +101,109 @@ class ByteLevelTokenizer:
         return cls(tokenizer_path(name, folder).read_text(encoding="utf-8"))
 
     def encoder(self) -> Encoder:
-        tokenizer = _tokenizer(self.content)
+        tokenizer, tokenize = self._tokenizer, self._tokenizer.model.tokenize
+
+        def of_letters(words: pa.Array) -> pa.ListArray:
+            entries = (word.encode().decode("latin-1").translate(_STAND_INS) for word in strings(words))
+            return pa.array(([token.id for token in tokenize(entry)] for entry in entries), TOKEN_IDS, size=len(words))
+
+        def of_anything(words: pa.Array) -> pa.ListArray:
+            encodings = (tokenizer.encode(word, add_special_tokens=False) for word in strings(words))
+            return pa.array([encoding.ids for encoding in encodings], TOKEN_IDS)
 
         def encode(texts: pa.Array) -> pa.ListArray:
             words = Words.of(_after_space(texts))
-            ids, lengths = [], []
-            for start in range(0, len(words.distinct), _WORDS_PER_CALL):
-                some = strings(words.distinct.slice(start, _WORDS_PER_CALL)).tolist()
-                encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-                ids.append(np.array(encoding.ids, np.int32))
-                lengths.append(np.bincount(encoding.word_ids, minlength=len(some)))
-            return words.expand(list_array(offsets_of(np.concatenate(lengths)), np.concatenate(ids)))
+            return words.expand(by_case(words.distinct, f" [{PLAIN_LETTERS}]+", of_letters, of_anything))
 
         return encode
 
+    @cached_property
     def token_bytes(self) -> pa.Array:
-        """An entry writes a printable byte as the character of that number, and the others as U+0100 onwards."""
-        printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-        others = sorted(set(range(256)) - set(printable))
-        to_byte, tokenizer = dict(enumerate(others, start=256)), _tokenizer(self.content)
-        entries = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        to_byte = {stand_in: byte for byte, stand_in in _STAND_INS.items()}
+        entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         return pa.array([entry.translate(to_byte).encode("latin-1") for entry in entries], pa.binary())
 
+    @cached_property
+    def _tokenizer(self) -> tokenizers.Tokenizer:
+        tokenizer = tokenizers.Tokenizer.from_str(self.content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def __getstate__(self) -> dict:
+        """Only the content travels. A task makes the rest when it first needs it."""
+        return {"content": self.content}
+
+
+@dataclass(frozen=True)
+class Alignment:
+    """Aligned texts inside a task: the ARRAYS of their distinct ``words``, and each text's ``codes`` for its words."""
+
+    words: pa.RecordBatch
+    codes: pa.ListArray
+
+    @classmethod
+    def of(cls, texts: pa.Array, a: ByteTokenizer, b: ByteTokenizer) -> "Alignment":
+        """Align non-null texts. One with a word that either side fails to spell is left without words."""
+        data, bounds = byte_view(_after_space(texts))
+        spaces, is_cut = np.flatnonzero(data == ord(" ")), np.zeros(len(data) + 1, bool)
+        is_cut[spaces] = ~may_follow_space(data, spaces)
+        is_cut[bounds[1:] - 1] = False
+        words = Words.cut(data, bounds, is_cut)
+
+        bare, spellings = pc.binary_replace_slice(words.distinct, 0, 1, ""), (a.token_bytes, b.token_bytes)
+        encoded = pa.record_batch({"text": bare, "a": a.encoder()(bare), "b": b.encoder()(bare)})
+        aligned = pa.concat_batches(
+            _align(*_faithful_tokens(part["text"], (part["a"], part["b"]), spellings))
+            for part in text_blocks([encoded], _MATRIX_BYTES)
+        )
+        is_spelled = words.totals(aligned["a_ids"].value_lengths().to_numpy() == 0) == 0
+        return cls(aligned, pc.if_else(is_spelled, words.codes, pa.scalar([], words.codes.type)))
+
+    def sizes(self, name: str) -> np.ndarray:
+        """The length of one of the ARRAYS for each text."""
+        return segment_sums(self._lengths(name), list_offsets(self.codes))
+
+    def array(self, name: str) -> pa.ListArray:
+        """One of the ARRAYS for each text."""
+        gathered = gather_lists(self.words[name], self.codes)
+        if ARRAYS[name] is None:
+            return gathered
+        firsts, texts = offsets_of(self._lengths(ARRAYS[name])), list_offsets(self.codes)
+        in_text = firsts[:-1] - np.repeat(firsts[texts[:-1]], np.diff(texts))
+        places = gathered.flatten().to_numpy() + np.repeat(in_text, self._lengths(name))
+        return _int_lists(list_offsets(gathered), places)
+
+    def written_groups(self) -> pa.Array:
+        """Each text's groups in decimal ids, such as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
+        sides = [self.words[name] for name in ("a_ids", "b_ids")]
+        sizes = np.column_stack([self.words[name].flatten() for name in ("a_group_sizes", "b_group_sizes")]).ravel()
+        is_b, ends = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes), np.cumsum(sizes) - 1
+        # A token is written with the sign that follows it: a comma, unless it ends one side of a group.
+        ids, signs = np.empty(len(is_b), np.int32), np.zeros(len(is_b), np.int8)
+        ids[~is_b], ids[is_b] = (side.flatten() for side in sides)
+        signs[ends[0::2]], signs[ends[1::2]] = 1, 2
+        tokens = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), pa.array(list(",|;")).take(signs), "")
+        words = joined(tokens, sum(map(list_offsets, sides)))
+        return pc.ascii_rtrim(joined(words.take(self.codes.flatten()), list_offsets(self.codes)), ";")
+
+    def linked_pairs(self) -> tuple[np.ndarray, pa.ListArray]:
+        """Distinct pairs of ids, one per row, and for each text the numbers of its links' pairs."""
+        words = np.repeat(np.arange(len(self.words)), self.words["link_a"].value_lengths())
+
+        def linked_ids(name: str) -> np.ndarray:
+            ids = self.words[ARRAYS[name]]
+            return ids.flatten().to_numpy()[list_offsets(ids)[words] + self.words[name].flatten().to_numpy()]
+
+        pairs = np.column_stack([linked_ids("link_a"), linked_ids("link_b")])
+        coded = pa.array(pairs.view(np.int64).ravel()).dictionary_encode()
+        per_word = list_array(list_offsets(self.words["link_a"]), coded.indices)
+        return coded.dictionary.to_numpy().view(np.int32).reshape(-1, 2), gather_lists(per_word, self.codes)
+
+    def _lengths(self, name: str) -> np.ndarray:
+        return self.words[name].value_lengths().to_numpy()[self.codes.flatten().to_numpy()]
+
 
 def align_documents(docs: DataFrame, a: ByteTokenizer, b: ByteTokenizer) -> DataFrame:
     """``doc_id`` and the alignment of the whole ``text``, for every row. Nothing is shuffled.
@@ -119,68 +217,75 @@ def align_documents(docs: DataFrame, a: ByteTokenizer, b: ByteTokenizer) -> Data
     holds U+2581. A text of any length is aligned whole. Repeated rows each give a row, a null ``doc_id`` stays
     null, other columns are ignored, and no rows give no rows.
     """
+    columns = (f"{name} ARRAY<INT>" for name in ARRAYS)
+    return _per_block(docs, a, b, lambda aligned: list(map(aligned.array, ARRAYS)), columns).drop("block")
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_a, encode_b, spellings = a.encoder(), b.encoder(), (a.token_bytes(), b.token_bytes())
-        for block in text_blocks(batches):
-            encoded = block.append_column("a", encode_a(block["text"])).append_column("b", encode_b(block["text"]))
-            for part in text_blocks([encoded], _MATRIX_BYTES):
-                arrays = _align(*_faithful_tokens(part["text"], (part["a"], part["b"]), spellings))
-                yield pa.record_batch([part["doc_id"], *arrays], ["doc_id", *ALIGNMENT_COLUMNS])
-
-    arrays = ", ".join(f"{name} ARRAY<INT>" for name in ALIGNMENT_COLUMNS)
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {arrays}"
-    return docs.select("doc_id", whole_text()).mapInArrow(align, schema)
-
-
-def render_groups() -> Column:
-    """The groups of an aligned row as text, such as ``a1,a2|b1;a3|b2,b3`` in decimal ids; empty without tokens."""
-
-    @F.arrow_udf("STRING")
-    def render(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-        rows = pa.record_batch([a_ids, b_ids, a_sizes, b_sizes], ALIGNMENT_COLUMNS[:4])
-        parts = slices_by_size(rows, a_ids.value_lengths().to_numpy(), _MATRIX_BYTES)
-        return pa.concat_arrays([_render(*part.columns) for part in parts])
 
-    return render(*ALIGNMENT_COLUMNS[:4])
-
-
-def count_linked_pairs(aligned: DataFrame) -> DataFrame:
-    """``(a_id, b_id, documents, is_best)``: how many aligned rows link each pair of ids, however often.
+def count_linked_pairs(docs: DataFrame, a: ByteTokenizer, b: ByteTokenizer) -> DataFrame:
+    """``(a_id, b_id, documents, is_best)``: how many rows of ``align_documents`` link each pair of ids, however often.
 
     ``is_best`` marks the highest count of an ``a_id``; of tied pairs all are. This is the table to map one vocabulary
     to the other by. Repeated rows count each.
     """
-    return _pair_counts(_by_block(aligned))
+    return _pair_counts(_per_block(docs, a, b, _held_pairs, _HELD_PAIRS))
 
 
-def score_links(aligned: DataFrame) -> DataFrame:
-    """Replace the alignment of every row by how usual its links are among all rows; other columns stay.
+def score_links(
+    docs: DataFrame,
+    a: ByteTokenizer,
+    b: ByteTokenizer,
+    derived: Mapping[str, Callable[[Alignment], pa.Array]] | None = None,
+) -> DataFrame:
+    """For every row of ``align_documents``, its ``doc_id``, its SIZES, and how usual its links are among all rows.
 
-    ``n_links`` counts the links, ``n_best`` those whose pair ``is_best`` by ``count_linked_pairs``, and ``count_sum``
-    adds up their pairs' counts. All three are 0 without tokens, and replace columns of their names. A pair is
-    counted and looked up once per block, not per link, and a row waits for the counts as its distinct pairs alone.
+    ``n_best`` counts the links whose pair ``is_best`` by ``count_linked_pairs``, and ``count_sum`` adds up their
+    pairs' counts; both are 0 without tokens. ``derived`` adds columns, each given as ``name TYPE``, that are worked
+    out from the alignments in the same pass. A pair is counted and looked up once per block, not per link, and a
+    row waits for the counts as its distinct pairs alone.
     """
+    derived = derived or {}
+
+    def measure(aligned: Alignment) -> list[pa.Array]:
+        further = (derive(aligned) for derive in derived.values())
+        return [*map(aligned.sizes, SIZES.values()), *further, *_held_pairs(aligned)]
 
     def score(rows: pa.Table, counts: pa.Table) -> pa.Table:
         counts = counts.sort_by("slot")
         (steps, offsets), (times, _) = (varints.unpack(rows[name].combine_chunks()) for name in ("slot_steps", "times"))
         passed = offsets_of(steps)
         slots = passed[1:] - np.repeat(passed[offsets[:-1]], np.diff(offsets))
-        weights = {"n_best": counts["is_best"].to_numpy()[slots], "count_sum": counts["documents"].to_numpy()[slots]}
-        sums = {name: segment_sums(times * weight, offsets) for name, weight in {"n_links": 1, **weights}.items()}
-        return pa.table({"carried": rows["carried"], **sums})
+        for name, weight in (("n_best", "is_best"), ("count_sum", "documents")):
+            rows = rows.append_column(name, [segment_sums(times * counts[weight].to_numpy()[slots], offsets)])
+        return rows.drop_columns(["block", "slot_steps", "times"])
 
-    scores = ("n_links", "n_best", "count_sum")
+    columns = [*(f"{name} BIGINT" for name in SIZES), *derived, *_HELD_PAIRS]
     with scratch_scope() as keep:
-        blocks = keep(settle(_by_block(aligned.drop(*scores))))
-        wanted = blocks.selectExpr("block", "posexplode(pairs) AS (slot, pair)")
-        found = lookup(wanted.select("block", "slot", "pair.a_id", "pair.b_id"), _pair_counts(blocks), ["a_id", "b_id"])
-        found = keep(settle(found.select("block", "slot", "documents", "is_best")))
-    tasks = task_count(aligned.sparkSession)
+        blocks = keep(settle(_per_block(docs, a, b, measure, columns)))
+        wanted = blocks.selectExpr("block", "inline(pairs)").drop("documents")
+        found = keep(settle(lookup(wanted, _pair_counts(blocks), ["a_id", "b_id"], "inner").drop("a_id", "b_id")))
+    tasks = task_count(docs.sparkSession)
     rows, counts = (side.repartition(tasks, "block").groupBy("block") for side in (blocks.drop("pairs"), found))
-    schema = StructType([blocks.schema["carried"], *StructType.fromDDL(", ".join(f"{name} BIGINT" for name in scores))])
-    return rows.cogroup(counts).applyInArrow(score, schema).select("carried.*", *scores)
+    kept = blocks.drop("block", "slot_steps", "times", "pairs").schema.toDDL()
+    return rows.cogroup(counts).applyInArrow(score, f"{kept}, n_best BIGINT, count_sum BIGINT")
+
+
+def _per_block(
+    docs: DataFrame,
+    a: ByteTokenizer,
+    b: ByteTokenizer,
+    describe: Callable[[Alignment], list[pa.Array]],
+    columns: Iterable[str],
+) -> DataFrame:
+    """Every row's ``block`` and ``doc_id``, and the ``columns`` that ``describe`` makes of the block's alignment."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = StructType.fromDDL(", ".join(["block BIGINT", f"doc_id {id_type}", *columns]))
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block in numbered_blocks(batches, _BLOCK_BYTES):
+            described = describe(Alignment.of(block["text"], a, b))
+            yield pa.record_batch([pa.repeat(number, len(block)), block["doc_id"], *described], schema.names)
+
+    return docs.select("doc_id", whole_text()).mapInArrow(align, schema)
 
 
 @dataclass(frozen=True)
@@ -210,8 +315,8 @@ def _faithful_tokens(texts: pa.Array, ids: tuple[pa.Array, ...], spellings: tupl
         yield _Tokens(side.flatten().to_numpy()[kept], lengths[kept], offsets_of(counts * is_kept))
 
 
-def _align(a: _Tokens, b: _Tokens) -> list[pa.ListArray]:
-    """The ALIGNMENT_COLUMNS. A group starts at each token that overlaps none of those that its predecessor does."""
+def _align(a: _Tokens, b: _Tokens) -> pa.RecordBatch:
+    """The ARRAYS. A group starts at each token that overlaps none of those that its predecessor does."""
     overlaps = SparseRows.covering(a.lengths) @ SparseRows.covering(b.lengths).transposed()
     firsts, lasts = overlaps.columns[overlaps.starts[:-1]], overlaps.columns[overlaps.starts[1:] - 1]
     groups_before = offsets_of(firsts > np.append(-1, lasts)[:-1])
@@ -221,7 +326,7 @@ def _align(a: _Tokens, b: _Tokens) -> list[pa.ListArray]:
     count = int(groups_before[-1])
     links = SparseRows.assigning(a_groups, count) @ SparseRows.assigning(b_groups, count).transposed()
     of_groups, of_overlaps, of_links = (starts[a.offsets] for starts in (groups_before, overlaps.starts, links.starts))
-    return [
+    arrays = [
         *(_int_lists(side.offsets, side.ids) for side in (a, b)),
         *(_int_lists(of_groups, np.bincount(groups)) for groups in (a_groups, b_groups)),
         a.places(overlapping, of_overlaps),
@@ -230,54 +335,26 @@ def _align(a: _Tokens, b: _Tokens) -> list[pa.ListArray]:
         a.places(links.rows(), of_links),
         b.places(links.columns, of_links),
     ]
+    return pa.record_batch(arrays, list(ARRAYS))
 
 
-def _render(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-    """Every token is written with the sign that follows it, which is a comma unless it ends one side of a group."""
-    sizes = np.column_stack([a_sizes.flatten().to_numpy(), b_sizes.flatten().to_numpy()]).ravel()
-    is_b = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
-    ids, signs, ends = np.empty(len(is_b), np.int32), np.zeros(len(is_b), np.int32), np.cumsum(sizes) - 1
-    ids[~is_b], ids[is_b] = a_ids.flatten().to_numpy(), b_ids.flatten().to_numpy()
-    signs[ends[0::2]], signs[ends[1::2]] = 1, 2
-    written = _numerals(int(ids.max(initial=0)).bit_length()).take(3 * ids + signs)
-    return pc.ascii_rtrim(joined(written, list_offsets(a_ids) + list_offsets(b_ids)), ";")
+def _held_pairs(aligned: Alignment) -> list[pa.Array]:
+    """Each text's distinct id pairs and how many ``times`` it links each.
 
-
-def _by_block(aligned: DataFrame) -> DataFrame:
-    """Each row with its ``block``, its distinct id pairs and how many ``times`` it links each.
-
-    A block's first row lists the ``pairs`` of the whole block. Rows name them by their slots in that list,
+    The first text also lists the ``pairs`` of the whole block with their slots. Texts name them by those slots,
     ascending, each as the step from the one before.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sized = (slices_by_size(batch, batch["link_a"].value_lengths().to_numpy(), _BLOCK_LINKS) for batch in batches)
-        for number, block in numbered(part for parts in sized for part in parts):
-            yield pa.record_batch({"block": np.full(len(block), number), "carried": block["carried"], **_pairs(block)})
-
-    others = [identifier(name) for name in aligned.columns if name not in ALIGNMENT_COLUMNS]
-    rows = aligned.select(F.struct(*others).alias("carried"), "a_ids", "b_ids", "link_a", "link_b")
-    added = "slot_steps BINARY, times BINARY, pairs ARRAY<STRUCT<a_id: INT, b_id: INT, documents: BIGINT>>"
-    return rows.mapInArrow(count, f"block BIGINT, {rows.select('carried').schema.toNullable().toDDL()}, {added}")
-
-
-def _pairs(block: pa.RecordBatch) -> dict[str, pa.Array]:
-    rows = np.repeat(np.arange(len(block)), block["link_a"].value_lengths().to_numpy())
-    a, b = (
-        block[ids].flatten().to_numpy()[list_offsets(block[ids])[rows] + block[places].flatten().to_numpy()]
-        for ids, places in (("a_ids", "link_a"), ("b_ids", "link_b"))
-    )
-    coded = pa.array(a.astype(np.int64) << 32 | b).dictionary_encode()
-    held, times = np.unique(rows << 32 | coded.indices.to_numpy(), return_counts=True)
-    offsets, slots = np.searchsorted(held, np.arange(len(block) + 1) << 32), held & 0xFFFFFFFF
-    keys = coded.dictionary.to_numpy()
-    fields = [(keys >> 32).astype(np.int32), keys.astype(np.int32), np.bincount(slots)]
-    pairs = pa.StructArray.from_arrays(fields, ["a_id", "b_id", "documents"])
-    return {
-        "slot_steps": varints.pack(np.minimum(np.diff(held, prepend=0), slots), offsets),
-        "times": varints.pack(times, offsets),
-        "pairs": list_array(np.append(0, np.full(len(block), len(pairs))), pairs),
-    }
+    pairs, linked = aligned.linked_pairs()
+    held, times = np.unique(linked.value_parent_indices().to_numpy() << 32 | linked.flatten(), return_counts=True)
+    offsets, slots = np.searchsorted(held, np.arange(len(linked) + 1) << 32), held & 0xFFFFFFFF
+    documents = np.bincount(slots)
+    used = np.flatnonzero(documents)
+    listed = pa.StructArray.from_arrays([used, *pairs[used].T, documents[used]], ["slot", "a_id", "b_id", "documents"])
+    return [
+        varints.pack(np.minimum(np.diff(held, prepend=0), slots), offsets),
+        varints.pack(times, offsets),
+        list_array(np.append(0, np.full(len(linked), len(listed))), listed),
+    ]
 
 
 def _pair_counts(blocks: DataFrame) -> DataFrame:
@@ -294,17 +371,3 @@ def _after_space(texts: pa.Array) -> pa.Array:
 
 def _int_lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return list_array(offsets, values.astype(np.int32))
-
-
-@lru_cache(maxsize=2)
-def _tokenizer(content: str) -> tokenizers.Tokenizer:
-    tokenizer = tokenizers.Tokenizer.from_str(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
-@lru_cache
-def _numerals(bits: int) -> pa.Array:
-    return pa.array([f"{number}{sign}" for number in range(2**bits) for sign in ",|;"])

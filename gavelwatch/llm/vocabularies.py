@@ -46,7 +46,7 @@ _WORDWISE_STEPS = {
 }
 
 # Latin, Greek and Cyrillic letters. Those steps treat each of them the same wherever it stands in a word.
-_PLAIN_LETTERS = "".join(letter for letter in map(chr, range(0x530)) if letter.isalpha() and len(letter.lower()) == 1)
+PLAIN_LETTERS = "".join(letter for letter in map(chr, range(0x530)) if letter.isalpha() and len(letter.lower()) == 1)
 
 TOKEN_IDS = pa.list_(pa.int32())
 
@@ -130,7 +130,7 @@ def _wordwise_encoder(tokenizer: tokenizers.Tokenizer, whole: Encoder) -> Encode
     """The same ids as ``whole``, with each distinct word encoded once and plain words handed straight to the model."""
     spelling = {
         ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))[0][0]
-        for letter in _PLAIN_LETTERS
+        for letter in PLAIN_LETTERS
     }
     added = [rf"\Q{token.content}\E" for token in tokenizer.get_added_tokens_decoder().values()]
     tokenize = tokenizer.model.tokenize
@@ -142,7 +142,7 @@ def _wordwise_encoder(tokenizer: tokenizers.Tokenizer, whole: Encoder) -> Encode
 
     def by_word(texts: pa.Array) -> pa.ListArray:
         words = Words.of(texts)
-        return words.expand(by_case(words.distinct, rf"\s*[{_PLAIN_LETTERS}]+", plain, whole))
+        return words.expand(by_case(words.distinct, rf"\s*[{PLAIN_LETTERS}]+", plain, whole))
 
     # The string of a special token spans several words, so a text that spells one out stays whole.
     return lambda texts: by_case(texts, f"(?is).*({'|'.join(added)}).*", whole, by_word) if added else by_word(texts)

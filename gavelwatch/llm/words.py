@@ -31,31 +31,21 @@ _MAY_BE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in the same order, in even blocks of about ``block_bytes`` of ``text`` at most."""
     for batch in batches:
-        yield from slices_by_size(batch, pc.binary_length(batch["text"]).to_numpy(), block_bytes)
+        if batch.num_rows:
+            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES)
+            marks = np.linspace(0, ends[-1], math.ceil(ends[-1] / block_bytes) + 1)
+            for start, stop in pairwise(np.unique(np.searchsorted(ends, marks, side="right"))):
+                yield batch.slice(start, stop - start)
 
 
-def slices_by_size(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
-    """A batch in even slices, in each of which the rows' sizes add up to about ``limit`` at most."""
-    if batch.num_rows:
-        ends = np.cumsum(sizes.astype(np.int64) + _ROW_BYTES)
-        marks = np.linspace(0, ends[-1], math.ceil(ends[-1] / limit) + 1)
-        for start, stop in pairwise(np.unique(np.searchsorted(ends, marks, side="right"))):
-            yield batch.slice(start, stop - start)
-
-
-def numbered(blocks: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """A task's blocks, each with the number of its first row. No two rows of a stage have the same number."""
+def numbered_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """``text_blocks``, each with the number of its first row. No two rows of a stage have the same number."""
     number = TaskContext.get().partitionId() << 33
-    for block in blocks:
+    for block in text_blocks(batches, block_bytes):
         yield number, block
         number += block.num_rows
 
 
-def numbered_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """``text_blocks``, ``numbered``."""
-    return numbered(text_blocks(batches, block_bytes))
-
-
 @dataclass(frozen=True)
 class Words:
     """Every word once, and for each text the places of its words among those."""
@@ -73,9 +63,7 @@ class Words:
         data, bounds = byte_view(texts)
         is_cut = np.append(_IS_SEPARATOR[data], True)
         places = np.flatnonzero(is_cut[:-1])
-        before = data[places - 1]
-        may_follow_space = _IS_SPACE[before] | (before >= 0x80) & _MAY_BE_WIDE_SPACE[data.take(places - 2, mode="clip")]
-        is_cut[places] = _IS_ALPHANUMERIC[before] | _IS_SPACE[data[places]] & ~may_follow_space
+        is_cut[places] = _IS_ALPHANUMERIC[data[places - 1]] | _IS_SPACE[data[places]] & ~may_follow_space(data, places)
         return cls.cut(data, bounds, is_cut)
 
     @classmethod
@@ -114,6 +102,12 @@ def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def may_follow_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For places in UTF-8 bytes: true if the character before is white space, and for a few others too."""
+    before = data[places - 1]
+    return _IS_SPACE[before] | (before >= 0x80) & _MAY_BE_WIDE_SPACE[data.take(places - 2, mode="clip")]
+
+
 def joined(pieces: pa.Array, offsets: np.ndarray) -> pa.Array:
     """Each segment of some texts or binary values as one."""
     return pc.binary_join(list_array(offsets, pieces), pa.scalar("", pieces.type))

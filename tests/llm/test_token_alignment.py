@@ -14,7 +14,13 @@ from hypothesis import strategies as st
 
 from gavelwatch.llm import jobs
 from gavelwatch.llm.sparse_rows import SparseRows
-from gavelwatch.llm.token_alignment import ByteLevelTokenizer, align_documents, count_linked_pairs, score_links
+from gavelwatch.llm.token_alignment import (
+    Alignment,
+    ByteLevelTokenizer,
+    align_documents,
+    count_linked_pairs,
+    score_links,
+)
 from tests.llm.corpus import AWKWARD_TEXTS, documents, in_any_order, odd_rows, prose, write_documents
 
 
@@ -73,8 +79,11 @@ def test_sparse_products_equal_dense_ones(seed, height, inner, width):
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(st.sampled_from("ast1'.  \n\t\x1c\x85\xa0 ᠎é日")) | st.text(), min_size=1, max_size=4))
-def test_encoding_by_distinct_words_equals_the_library(byte_level, library_ids, texts):
-    assert byte_level.encoder()(pa.array(texts, pa.string())).to_pylist() == list(map(library_ids, texts))
+def test_aligning_by_distinct_words_gives_the_ids_of_whole_texts(byte_level, piece_model, plain_groups, texts):
+    aligned = Alignment.of(pa.array(texts, pa.string()), byte_level, piece_model)
+    for side, name in enumerate(("a_ids", "b_ids")):
+        expected = [[token[1] for group in plain_groups(text) for token in group[side]] for text in texts]
+        assert aligned.array(name).to_pylist() == expected
 
 
 def test_groups_overlaps_and_links(spark, byte_level, piece_model, plain_groups):
@@ -111,7 +120,7 @@ def test_the_job_equals_plain_counting(spark, as_if_huge, tmp_path, plain_groups
 
 def test_pairs_count_documents_across_blocks_and_ties_are_all_best(spark, byte_level, piece_model, plain_groups):
     texts = ["the the the", "the 2024", "2024", "the"]
-    counts = count_linked_pairs(align_documents(documents(spark, list(enumerate(texts))), byte_level, piece_model))
+    counts = count_linked_pairs(documents(spark, list(enumerate(texts))), byte_level, piece_model)
     held = [{(a[1], b[1]) for group in plain_groups(text) for a, b in product(*group)} for text in texts]
     expected = Counter(pair for pairs in held for pair in pairs)
     assert sorted(counts.collect()) == sorted((*pair, count, True) for pair, count in expected.items())
@@ -119,6 +128,5 @@ def test_pairs_count_documents_across_blocks_and_ties_are_all_best(spark, byte_l
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_tokens(spark, byte_level, piece_model, rows):
-    aligned = align_documents(documents(spark, rows), byte_level, piece_model)
-    scored = score_links(aligned.selectExpr("*", "'kept' AS block", "'replaced' AS n_best"))
-    assert sorted(scored.collect()) == [(doc_id, "kept", 0, 0, 0) for doc_id, _ in rows]
+    scored = score_links(documents(spark, rows), byte_level, piece_model)
+    assert sorted(scored.collect()) == [(doc_id, 0, 0, 0, 0, 0, 0) for doc_id, _ in rows]
