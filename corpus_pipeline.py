@@ -3,41 +3,67 @@
     spark-submit --py-files gavelwatch.zip --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return rows of their input unchanged. Null and empty texts have no language, so the first
-stage rejects them; of repeated rows, the second keeps one; no documents give no sequences.
+but the last return rows of their input unchanged, whatever further columns they have and however those
+are named. Every stage reads whole texts of any length, and gives no rows for no documents.
 """
 
 import argparse
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.llm.exact_dedup import drop_exact_duplicates
 from gavelwatch.llm.frames import read_corpus_table, settle
-from gavelwatch.llm.jobs import packing_layout
-from gavelwatch.llm.language_id import fit_language_model, keep_languages
+from gavelwatch.llm.jobs import packing_layout, token_sequences
+from gavelwatch.llm.language_id import LanguageModel, fit_language_model, keep_languages
 from gavelwatch.llm.near_dedup import drop_near_duplicates
 from gavelwatch.llm.vocabularies import MULTILINGUAL_BYTE_BPE, load_vocabulary
 from gavelwatch.session import get_session
+from gavelwatch.sources.files import SharedPath
 from gavelwatch.sources.scratch import release, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with, and reject texts that are not clearly in one."""
-    return keep_languages(docs, fit_language_model(docs, load_vocabulary(MULTILINGUAL_BYTE_BPE)))
+    """Reject the texts that are not clearly in one known language.
+
+    Such are null, empty and letterless texts, unseen scripts, random letters, and texts on which two languages
+    tie. The languages are those of the data folder's ``language_model.parquet`` if it has one, and otherwise
+    learned from the rows whose ``lang`` is not null. If there are none either, the stage warns and takes the
+    corpus for a single language, so that only texts unlike the rest go. Repeated rows are judged alike.
+    """
+    vocabulary = load_vocabulary(MULTILINGUAL_BYTE_BPE)
+    if SharedPath(spark, f"{sf_dir}/language_model.parquet").exists():
+        model = LanguageModel.from_frame(read_corpus_table(spark, sf_dir, "language_model"), vocabulary)
+    elif docs.where("lang IS NOT NULL").isEmpty() and not docs.isEmpty():
+        warnings.warn("No language labels and no stored model: the corpus is taken for one language", stacklevel=2)
+        model = fit_language_model(docs.selectExpr("text", "'unlabelled' AS lang"), vocabulary)
+    else:
+        model = fit_language_model(docs, vocabulary)
+    return keep_languages(docs, model)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of those that are equal apart from white space."""
+    """Keep one document of those that are equal apart from white space, and so one of any repeated rows.
+
+    The longest stays, then the lowest id. A null text equals an empty one.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
+    """Keep one document of each class of near duplicates, and so one of any repeated rows.
+
+    The lowest id stays. A null text counts as empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 4,096 tokens."""
+    """The layout of the documents' pieces in sequences of 4,096 tokens, with a checksum in place of the ids.
+
+    Only longer documents are cut. A null or empty text is just the end id, repeated rows are all placed, and
+    pieces of equal length go in order of id.
+    """
     return packing_layout(docs)
 
 
@@ -49,10 +75,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages: list | None = None) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in STAGES if stages is None else stages:
         with scratch_scope() as keep:
             result = keep(settle(stage(spark, docs, sf_dir)))
         release(docs)
@@ -61,12 +87,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline and write the packed layout as Parquet."""
+    """Run the pipeline and write the packed layout, or the token sequences themselves, as Parquet."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output_dir", help="a new folder for the result")
+    parser.add_argument("--tokens", action="store_true", help="write one row of token ids per sequence")
     options = parser.parse_args()
-    run(get_session("corpus pipeline"), options.data_dir).write.parquet(options.output_dir)
+    spark = get_session("corpus pipeline")
+    if options.tokens:
+        token_sequences(run(spark, options.data_dir, STAGES[:-1])).write.parquet(options.output_dir)
+    else:
+        run(spark, options.data_dir).write.parquet(options.output_dir)
 
 
 if __name__ == "__main__":

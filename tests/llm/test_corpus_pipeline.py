@@ -1,6 +1,12 @@
 """Each stage removes what it is there for and nothing else."""
 
+import random
+import string
+
+import pytest
+
 import corpus_pipeline
+from gavelwatch.llm import jobs
 from gavelwatch.sources.scratch import materialize
 from tests.llm.corpus import documents, edited, odd_rows, prose, write_documents
 
@@ -20,6 +26,38 @@ def test_stages_remove_their_own_cases(spark):
     assert {row.doc_id for row in pack(spark, docs, "").collect()} == set(range(9))
 
 
+def test_unseen_scripts_and_random_letters_go_and_the_sample_stays(spark, small_dir):
+    rng = random.Random(0)
+    typed = " ".join("".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9))) for _ in range(40))
+    strange = ["오늘은 날씨가 맑고 바람이 붑니다", "الطقس جميل اليوم والسماء صافية", "วันนี้อากาศดีมาก", typed]
+    sample = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
+    added = documents(spark, [(-number, text, "en") for number, text in enumerate(strange, start=1)])
+    kept = corpus_pipeline.keep_known_languages(spark, sample.union(added.select(sample.columns)), small_dir)
+    ids = [row.doc_id for row in kept.select("doc_id").collect()]
+    assert min(ids) >= 0 and len(ids) >= 0.995 * sample.count()
+
+
+def test_an_unlabelled_corpus_uses_a_stored_model_or_warns(spark, tmp_path):
+    unlabelled = documents(spark, [row[:2] for row in CLEAN] + [(9, "123")])
+    with pytest.warns(UserWarning, match="No language labels"):
+        assert corpus_pipeline.keep_known_languages(spark, unlabelled, str(tmp_path)).count() == 9
+    data_dir = write_documents(tmp_path, [row for row in CLEAN if row[2] != "ru"])
+    jobs.fit_languages(spark, data_dir).write.parquet(f"{data_dir}/language_model.parquet")
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, data_dir).collect()
+    assert sorted(row.doc_id for row in kept) == [0, 1, 3, 4, 6, 7]
+
+
+def test_the_command_line_writes_token_sequences(spark, tmp_path, monkeypatch, word_ids):
+    monkeypatch.setattr("sys.argv", ["", write_documents(tmp_path, CLEAN * 2), str(tmp_path / "out"), "--tokens"])
+    corpus_pipeline.main()
+    written = {
+        doc_id: row.ids[start:stop]
+        for row in spark.read.parquet(str(tmp_path / "out")).collect()
+        for doc_id, start, stop in zip(row.doc_ids, row.offsets, [*row.offsets[1:], None], strict=True)
+    }
+    assert written == {doc_id: [*word_ids(text), 1] for doc_id, text, *_ in CLEAN}
+
+
 def test_odd_rows_run_through(spark, tmp_path):
     placed = corpus_pipeline.run(spark, write_documents(tmp_path, odd_rows())).collect()
     first_pieces = [row.doc_id for row in placed if row.piece == 0]
