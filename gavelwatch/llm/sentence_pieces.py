@@ -2,17 +2,19 @@
 
 A model marks every space, and the start of a text, with U+2581. If no piece has a marker after another character,
 a text falls into *marked words*, each a run of markers and what follows up to the next, that are segmented
-independently. So each distinct word of the corpus is segmented once, and its ids are joined back by position.
+independently. So each distinct word of the corpus is segmented once, and its ids are joined back by position. Where
+no piece holds a line feed, that starts a word too, which spares the table every pair of words around a line break.
 
 That join is split by frequency. The commonest words, as many as fit a fixed number of bytes, are broadcast, which
 also takes the hot keys out of the shuffle. Only occurrences of the other words travel to the table and back. The
-texts never move: what waits for the ids is a code of about two bytes per word.
+texts never move: what waits for the ids is a code of under two bytes per word.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,6 @@ from gavelwatch.llm import varints
 from gavelwatch.llm.frames import settle, whole_text
 from gavelwatch.llm.vocabularies import TOKEN_IDS, Encoder, tokenizer_path
 from gavelwatch.llm.words import (
-    BLOCK_BYTES,
     Words,
     byte_view,
     gather_lists,
@@ -49,9 +50,14 @@ MARKER = "▁"
 COMMON_BYTES = 32 * 2**20
 _COMMON_WORD_BYTES = 256
 
+# The bytes of text whose distinct words a task holds at a time.
+_BLOCK_BYTES = 8 * 2**20
+
 # The ids of a section of about this many words are put together at a time. A longer text is never cut.
 _SECTION_WORDS = 50_000
 
+_WORDS_PER_CALL = 2_000
+
 # Any normalisation beyond marking spaces would change this text.
 _PROBE = " A  ﬁ\té "
 
@@ -68,29 +74,46 @@ class PieceModel:
     def load(cls, name: str = PIECE_BPE, folder: str | None = None) -> "PieceModel":
         """Read a model. One whose words cannot be segmented on their own raises ValueError."""
         model = cls(tokenizer_path(name, folder).read_bytes())
-        processor = model.processor
-        if processor.normalize(_PROBE) != f" {_PROBE}".replace(" ", MARKER):
+        if model.processor.normalize(_PROBE) != f" {_PROBE}".replace(" ", MARKER):
             raise ValueError(f"{name} changes a text in other ways than by marking its start and its spaces")
-        if any(MARKER in piece.lstrip(MARKER) for piece in processor.id_to_piece(list(range(model.size)))):
+        if any(MARKER in piece.lstrip(MARKER) for piece in strings(model.pieces)):
             raise ValueError(f"{name} has pieces that reach across words")
         return model
 
-    @property
+    def __getstate__(self) -> dict:
+        """Only the content travels. A task makes the rest when it first needs it."""
+        return {"content": self.content}
+
+    @cached_property
     def processor(self) -> SentencePieceProcessor:
-        return _processor(self.content)
+        return SentencePieceProcessor(model_proto=self.content)
 
-    @property
-    def size(self) -> int:
-        return self.processor.get_piece_size()
+    @cached_property
+    def pieces(self) -> pa.Array:
+        return pa.array(self.processor.id_to_piece(list(range(self.processor.get_piece_size()))))
 
+    @cached_property
     def token_bytes(self) -> pa.Array:
         """What each id stands for, with markers as spaces. The begin and end ids stand for nothing."""
-        return _surfaces(self.content)[0]
+        processor = self.processor
+
+        def spelling(token: int, piece: str) -> bytes:
+            if processor.is_byte(token):
+                return bytes.fromhex(piece[3:-1])
+            if processor.is_control(token) or processor.is_unknown(token):
+                return processor.decode([token]).encode()
+            return piece.replace(MARKER, " ").encode()
+
+        return pa.array([spelling(token, piece) for token, piece in enumerate(strings(self.pieces))], pa.binary())
 
     def segment(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of some ``marked_words``. The library puts back the first marker, except before nothing."""
-        encode, lone_marker = self.processor.encode, [self.processor.piece_to_id(MARKER)]
-        return pa.array((encode(word[1:]) or lone_marker for word in strings(words)), TOKEN_IDS)
+        processor, parts = self.processor, [pa.array([], TOKEN_IDS)]
+        lone_marker, bare = [processor.piece_to_id(MARKER)], pc.binary_replace_slice(words, 0, 1, "")
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            encoded = processor.encode(strings(bare.slice(start, _WORDS_PER_CALL)).tolist(), num_threads=1)
+            parts.append(pa.array([ids or lone_marker for ids in encoded], TOKEN_IDS))
+        return pa.concat_arrays(parts)
 
     def encoder(self) -> Encoder:
         """Encodes a block of texts within a task, without begin and end ids, by the block's own distinct words."""
@@ -102,6 +125,23 @@ class PieceModel:
         return encode
 
 
+@dataclass(frozen=True)
+class _CommonWords:
+    """The broadcast part of a word table, which a task inflates once."""
+
+    deflated: Broadcast
+
+    @cached_property
+    def columns(self) -> dict[str, pa.Array]:
+        return _inflate(self.deflated.value)
+
+    def ranks(self, distinct: pa.Array) -> np.ndarray:
+        """Each word's rank, from 1, or 0 if it is not common. The hash table is built of the fewer, given words."""
+        places, ranks = pc.index_in(self.columns["word"], distinct), np.zeros(len(distinct), np.int32)
+        ranks[places.drop_null()] = np.flatnonzero(places.is_valid()) + 1
+        return ranks
+
+
 def marked_words(texts: pa.Array) -> Words:
     """The marked words of non-null texts, with each marker written as a space. An empty text has none."""
     spaced = pc.binary_replace_slice(pc.replace_substring(texts, MARKER, " "), 0, 0, " ")
@@ -115,7 +155,7 @@ def word_table(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``(word, occurrences, ids)`` for each distinct marked word of the texts. Blocks count before Spark shuffles."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, _BLOCK_BYTES):
             words = marked_words(block["text"])
             yield pa.record_batch({"word": words.distinct, "seen": np.bincount(words.codes.flatten().to_numpy())})
 
@@ -136,17 +176,28 @@ def encode_documents(
     rows each give a row, a null ``doc_id`` stays null, other columns are ignored, and no rows give no rows.
     ``common_bytes`` only moves words between the two halves of the join; equally common words go to the same half.
     """
+
+    @F.arrow_udf("BINARY")
+    def packed(ids: pa.Array) -> pa.Array:
+        return varints.pack(ids.flatten().to_numpy(), list_offsets(ids))
+
+    def assemble(section: pa.Table, rare: pa.Table) -> pa.Table:
+        return _join_by_position(_inflate(section["texts"][0].as_py()), common.columns["ids"], rare, frame)
+
+    spark, frame = docs.sparkSession, [[model.processor.bos_id()] * begin, [model.processor.eos_id()] * end]
     with scratch_scope() as keep:
         table = settle(word_table(docs, model))
         is_common = _is_common(table, common_bytes)
-        by_frequency = table.where(is_common).toArrow().sort_by([("occurrences", "descending")])
-        common = docs.sparkSession.sparkContext.broadcast(by_frequency.select(["word", "ids"]))
-        coded = keep(settle(_code_words(docs, common)))
-        wanted = coded.selectExpr("section", "first_slot", "posexplode(rare) AS (place, word)")
-        found = salted_join(wanted, table.where(~is_common).select("word", "ids"), ["word"], "inner")
-        rare_ids = keep(settle(found.selectExpr("section", "first_slot + place AS slot", "ids")))
-    frame = [[model.processor.bos_id()] * begin, [model.processor.eos_id()] * end]
-    return _join_by_position(coded.drop("rare"), rare_ids, common, frame)
+        by_frequency = table.where(is_common).toArrow().sort_by([("occurrences", "descending"), ("word", "ascending")])
+        common = _CommonWords(spark.sparkContext.broadcast(_deflate(by_frequency.select(["word", "ids"]))))
+        sections = keep(settle(_code_words(docs, common)))
+        wanted = sections.selectExpr("section", "posexplode(rare) AS (slot, word)")
+        others = table.where(~is_common).select("word", packed("ids").alias("ids"))
+        found = keep(settle(salted_join(wanted, others, ["word"], "inner").drop("word")))
+    tasks = task_count(spark)
+    texts, rare = (side.repartition(tasks, "section").groupBy("section") for side in (sections.drop("rare"), found))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids ARRAY<INT>"
+    return texts.cogroup(rare).applyInArrow(assemble, schema)
 
 
 def decode_ids(ids: Column, model: PieceModel) -> Column:
@@ -158,7 +209,7 @@ def decode_ids(ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("STRING")
     def decode(lists: pa.Array) -> pa.Array:
-        surfaces, is_marked = _surfaces(model.content)
+        surfaces, is_marked = model.token_bytes, pc.starts_with(model.pieces, MARKER).to_numpy(zero_copy_only=False)
         flat, offsets = lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
         content = joined(surfaces.take(flat), offsets)
         visible = np.flatnonzero((pc.binary_length(surfaces).to_numpy() > 0)[flat])
@@ -180,54 +231,54 @@ def _is_common(table: DataFrame, budget: int) -> Column:
     return is_short
 
 
-def _code_words(docs: DataFrame, common: Broadcast) -> DataFrame:
-    """Each text as ``codes``: per word its rank among the common ones, from 1, or 0 for the next of ``rare``.
+def _code_words(docs: DataFrame, common: _CommonWords) -> DataFrame:
+    """One row per ``section`` of the ``texts``, with the ``rare`` words that they have, in order.
 
-    The rare words of a ``section`` have consecutive slots, those of a text from its ``first_slot`` on.
+    A text is its id and a code per word: the word's rank among the common ones, from 1, or 0 for the next rare one.
     """
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in numbered_blocks(batches, BLOCK_BYTES):
+        for number, block in numbered_blocks(batches, _BLOCK_BYTES):
             words = marked_words(block["text"])
-            places, offsets = words.codes.flatten().to_numpy(), list_offsets(words.codes)
-            codes = (pc.index_in(words.distinct, common.value["word"]).fill_null(-1).to_numpy() + 1)[places]
-            rare_offsets = offsets_of(segment_sums(codes == 0, offsets))
-            stretches = offsets[:-1] // _SECTION_WORDS
-            first_rows = np.searchsorted(stretches, stretches)
-            yield pa.record_batch(
-                {
-                    "section": number + first_rows,
-                    "doc_id": block["doc_id"],
-                    "codes": varints.pack(codes, offsets),
-                    "first_slot": (rare_offsets[:-1] - rare_offsets[first_rows]).astype(np.int32),
-                    "rare": list_array(rare_offsets, words.distinct.take(places[codes == 0])),
-                }
-            )
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"section BIGINT, doc_id {id_type}, codes BINARY, first_slot INT, rare ARRAY<STRING>"
-    return docs.select("doc_id", whole_text()).mapInArrow(code, schema)
-
-
-def _join_by_position(coded: DataFrame, rare_ids: DataFrame, common: Broadcast, frame: list[list[int]]) -> DataFrame:
-    """Replace each code by its word's ids, between the two lists of ``frame``."""
-
-    def assemble(texts: pa.Table, rare: pa.Table) -> pa.Table:
-        texts = texts.sort_by("first_slot")
-        codes, offsets = varints.unpack(texts["codes"].combine_chunks())
-        is_rare = codes == 0
-        known = common.value["ids"].chunk(0).take(codes[~is_rare] - 1) if not is_rare.all() else pa.array([], TOKEN_IDS)
-        parts = [pa.array(frame, TOKEN_IDS), rare.sort_by("slot")["ids"].combine_chunks(), known]
-        places = 1 + np.where(is_rare, np.cumsum(is_rare), len(rare) + np.cumsum(~is_rare))
-        framed = np.insert(places, np.column_stack([offsets[:-1], offsets[1:]]).ravel(), np.tile([0, 1], len(texts)))
-        lists = list_array(offsets + 2 * np.arange(len(offsets)), framed)
-        ids = gather_lists(pa.concat_arrays([part.cast(TOKEN_IDS) for part in parts]), lists)
-        return pa.table({"doc_id": texts["doc_id"], "ids": ids})
-
-    tasks = task_count(coded.sparkSession)
-    texts, rare = (side.repartition(tasks, "section").groupBy("section") for side in (coded, rare_ids))
-    schema = f"doc_id {coded.schema['doc_id'].dataType.simpleString()}, ids ARRAY<INT>"
-    return texts.cogroup(rare).applyInArrow(assemble, schema)
+            ranks = common.ranks(words.distinct)
+            starts = np.unique(list_offsets(words.codes)[:-1] // _SECTION_WORDS, return_index=True)[1]
+            for start, stop in pairwise([*starts, len(block)]):
+                texts = words.codes[start:stop]
+                places = texts.flatten().to_numpy()
+                codes = varints.pack(ranks[places], list_offsets(texts))
+                coded = _deflate(pa.table({"doc_id": block["doc_id"][start:stop], "codes": codes}))
+                rare = words.distinct.take(places[ranks[places] == 0])
+                yield pa.record_batch(
+                    {"section": [number + start], "texts": [coded], "rare": list_array([0, len(rare)], rare)}
+                )
+
+    return docs.select("doc_id", whole_text()).mapInArrow(code, "section BIGINT, texts BINARY, rare ARRAY<STRING>")
+
+
+def _join_by_position(texts: dict[str, pa.Array], common: pa.Array, rare: pa.Table, frame: list[list[int]]) -> pa.Table:
+    """Replace each code of a section by its word's ids, and put each text between the two lists of ``frame``."""
+    codes, offsets = varints.unpack(texts["codes"])
+    rare_ids, rare_offsets = varints.unpack(rare.sort_by("slot")["ids"].combine_chunks())
+    is_rare = codes == 0
+    parts = [pa.array(frame, TOKEN_IDS), list_array(rare_offsets, rare_ids), common.take(codes[~is_rare] - 1)]
+    places = 1 + np.where(is_rare, np.cumsum(is_rare), len(rare) + np.cumsum(~is_rare))
+    framed = np.insert(places, np.column_stack([offsets[:-1], offsets[1:]]).ravel(), np.tile([0, 1], len(offsets) - 1))
+    lists = list_array(offsets + 2 * np.arange(len(offsets)), framed)
+    ids = gather_lists(pa.concat_arrays([part.cast(TOKEN_IDS) for part in parts]), lists)
+    return pa.table({"doc_id": texts["doc_id"], "ids": ids})
+
+
+def _deflate(table: pa.Table) -> bytes:
+    """A table as one value. Its entropy coding shrinks codes that the light compression of a shuffle cannot."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _inflate(content: bytes) -> dict[str, pa.Array]:
+    table = pa.ipc.open_stream(content).read_all()
+    return {name: table[name].combine_chunks() for name in table.column_names}
 
 
 def _as_text(content: pa.Array) -> pa.Array:
@@ -235,25 +286,3 @@ def _as_text(content: pa.Array) -> pa.Array:
         return content.cast(pa.string())
     except pa.ArrowInvalid:
         return pa.array([_STRAY_BYTE.sub("�", row.decode(errors="surrogateescape")) for row in strings(content)])
-
-
-@lru_cache(maxsize=2)
-def _processor(content: bytes) -> SentencePieceProcessor:
-    return SentencePieceProcessor(model_proto=content)
-
-
-@lru_cache(maxsize=2)
-def _surfaces(content: bytes) -> tuple[pa.Array, np.ndarray]:
-    """The bytes of every id, and whether its piece starts with a marker."""
-    processor = _processor(content)
-    pieces = processor.id_to_piece(list(range(processor.get_piece_size())))
-
-    def surface(token: int, piece: str) -> bytes:
-        if processor.is_byte(token):
-            return bytes.fromhex(piece[3:-1])
-        if processor.is_control(token) or processor.is_unknown(token):
-            return processor.decode([token]).encode()
-        return piece.replace(MARKER, " ").encode()
-
-    surfaces = pa.array([surface(token, piece) for token, piece in enumerate(pieces)], pa.binary())
-    return surfaces, np.array([piece.startswith(MARKER) for piece in pieces])
