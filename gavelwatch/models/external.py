@@ -68,7 +68,7 @@ class ExternalModel:
         return cls(name, tuple(_onnx_session(content).get_inputs()[0].shape[1:]), threshold, load)
 
     def score(self, sequences: DataFrame, scaler: Scaler) -> DataFrame:
-        """Replace ``steps`` by ``score``. Rows are spread by count before they are padded, so no padding is shuffled."""
+        """Replace ``steps`` by ``score``. Rows are spread by count first, so that no padding is shuffled."""
         load = self.load
 
         def load_flat() -> Predict:

@@ -56,7 +56,7 @@ class StepPipeline:
 
     @classmethod
     def fit(cls, examples: DataFrame, scaler: Scaler, hidden: Sequence[int] = ()) -> "StepPipeline":
-        """Fit to stored ``(example_id, outcome, steps)`` rows: a perceptron with ``hidden`` layers, or else linearly."""
+        """Fit to stored ``(example_id, outcome, steps)`` rows: a perceptron with ``hidden`` layers, or linearly."""
         row_count = examples.count()
         if not row_count:
             raise ValueError("There are no sequences to train on")

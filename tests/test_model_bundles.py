@@ -9,7 +9,6 @@ from pyspark.ml.linalg import SparseVector
 
 from gavelwatch.config import FEATURES
 from gavelwatch.models import tuning
-from gavelwatch.models.calibration import Calibration
 from gavelwatch.models.classifier import summarise
 from gavelwatch.models.detector import Detector
 from gavelwatch.models.pipelines import StepPipeline, step_vectors
