@@ -155,10 +155,10 @@ def format_transcripts(transcripts: DataFrame, model: TranscriptModel, key: str
 
     A turn's content is its lines without the opening marker and the white space around them; turns
     without content are left out. A word before a colon stays, unless it is a role's label or the name of
-    a speaker: one that recurs, or its partner in a dialogue without role labels. A null or blank transcript thus has no turns and renders as empty. One
-    of any length is parsed whole. Of equally probable paths, that through the earlier states wins.
-    Repeated rows and other columns pass through, apart from any named ``turns`` or ``rendered``, and no
-    rows give no rows.
+    a speaker: one that recurs, or its partner in a dialogue without role labels. A null or blank
+    transcript has no turns and renders as empty. One of any length is parsed whole. Of equally probable
+    paths, that through the earlier states wins. Repeated rows and other columns pass through, apart from
+    any named ``turns`` or ``rendered``, and no rows give no rows.
 
     Given a column ``key``, rows that agree in it are one transcript, cut between lines and numbered from 0
     by their column ``part``. Each part keeps its row, and a turn that spans a cut has a piece in both.

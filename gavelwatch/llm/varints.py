@@ -1,4 +1,4 @@
-"""Lists of non-negative integers as binary values of seven bits a byte (LEB128), so that small ones take little room."""
+"""Lists of non-negative integers as binary values of seven bits a byte (LEB128), so small ones take little room."""
 
 import numpy as np
 import pyarrow as pa

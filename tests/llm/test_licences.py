@@ -47,7 +47,7 @@ def test_hand_worked_cases(spark):
 
 def test_a_licence_is_named_only_with_its_name_and_version(spark):
     notice, header = "This project is licensed under the terms of the {}.", LICENCE_TEXTS["GPL-2.0"]
-    page_break = "\nExample Manual, second edition, printed on recycled paper\nPage 12 of 300\nAppendix on other parts\n"
+    page_break = "\nExample Manual, second edition, printed on recycled paper\nPage 12 of 300\nAppendix on the parts\n"
     cases = {
         notice.format("GPL"): ["LicenseRef-GPL"],
         notice.format("AGPLv3"): ["AGPL-3.0"],
