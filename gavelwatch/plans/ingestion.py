@@ -68,9 +68,9 @@ def feed_store(spark: SparkSession, output_dir: str | None, feed: Feed) -> Store
     return output_store(spark, output_dir, feed.table)
 
 
-def load_files(files: RawFiles, feed: Feed, store: Store, loaded: DataFrame | None) -> None:
-    """Parse the files that are not among the ``loaded`` ones, in one pass, and commit all tables as one version."""
-    with cached(files.headers) as headers, store.publish(full=not store.exists()) as version:
+def load_files(files: RawFiles, feed: Feed, store: Store, loaded: DataFrame | None, number: int) -> None:
+    """Parse the files that are not among the ``loaded`` ones in one pass, and commit them as version ``number``."""
+    with cached(files.headers) as headers, store.publish(full=number == 1, number=number) as version:
         lines = files.lines
         if loaded is not None:
             repeated = loaded.select("file_name").transform(touched_by(headers, ["file_name"]))
@@ -93,5 +93,5 @@ def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Fe
             files = read_records(read_text(spark, posixpath.join(data_dir, path), without=loaded))
         else:
             files = RawFiles.from_line_table(feed.own_lines(read_table(spark, data_dir, "csv_lines")))
-        load_files(files, feed, store, loaded)
+        load_files(files, feed, store, loaded, store.latest_number() + 1)
     return store.read(INGESTED_ROWS)

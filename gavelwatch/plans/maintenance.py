@@ -71,7 +71,7 @@ def merge_label_updates(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def consolidate_output(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite the output of a stopped stream, or the merged labels, as one version; return each table's row count.
+    """Rewrite upserted sequences or labels, or a stopped stream's table, as one version; return the row counts.
 
     Readers otherwise have to merge the changes of every batch since the last such version.
     """

@@ -99,7 +99,8 @@ def roster_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_store(spark: SparkSession, output_dir: str | None) -> Store:
     """Where labelled sequences are kept: bucketed by bidder, so that upserts and other joins do not shuffle them."""
-    return output_store(spark, output_dir, "sequences", {"sequences": Layout(["bidder_id"], task_count(spark))})
+    layouts = {"sequences": Layout(["bidder_id"], task_count(spark)), "dictionary": Layout(["column_name", "value"])}
+    return output_store(spark, output_dir, "sequences", layouts)
 
 
 def built_sequence_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:

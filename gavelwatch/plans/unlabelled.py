@@ -9,10 +9,12 @@ from gavelwatch.models.detector import load_model
 from gavelwatch.models.linear import probability
 from gavelwatch.models.self_training import self_train
 from gavelwatch.models.training import EXAMPLE_ID, TrainingData, fit_to_summaries, publish_classifier
+from gavelwatch.operators.encoding import fill_missing
 from gavelwatch.operators.evaluation import ranking_quality
+from gavelwatch.operators.features import keep_earliest
 from gavelwatch.operators.labels import current_outcomes, with_outcome
 from gavelwatch.operators.ordering import number_rows
-from gavelwatch.operators.sequences import build_steps, collect_sequences
+from gavelwatch.operators.sequences import SEQUENCE_INPUTS, coded_steps, collect_sequences
 from gavelwatch.plans.inputs import LabelledLog
 from gavelwatch.plans.scoring import score_with_checkpoint
 from gavelwatch.session import together
@@ -32,9 +34,8 @@ def train_with_unlabelled_bidders(spark: SparkSession, data_dir: str, output_dir
     """
     with output_store(spark, output_dir, "self_trained_classifier").publish() as version:
         log = LabelledLog.read(spark, data_dir)
-        bidders = materialize(with_outcome(log.bids.select("bidder_id").distinct(), log.labels))
-        steps = build_steps(log.bids, bidders, log.dictionary, like=log.sample)
-        sequences = materialize(collect_sequences(steps, ["bidder_id", "outcome"]).drop("bid_ids"))
+        steps = coded_steps(keep_earliest(fill_missing(log.bids.select(*SEQUENCE_INPUTS))), log.dictionary, log.sample)
+        sequences = materialize(with_outcome(collect_sequences(steps).drop("bid_ids"), log.labels))
         data = TrainingData.split(sequences.where("outcome IS NOT NULL"))
         others = sequences.where("outcome IS NULL").selectExpr(EXAMPLE_ID, "*", "'unlabelled' AS split")
         summaries, unlabelled = together(spark, data.summaries, lambda: materialize(summarise(others, data.scaler)))

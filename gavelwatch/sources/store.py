@@ -175,6 +175,8 @@ class Store:
         if not described.keys:
             return narrow(self._scan([full, *deltas], described).drop("_version"))
         base, changes = narrow(self.version(full).read(table)), narrow(self._scan(deltas, described))
+        if buckets := self.version(full).tables[table].buckets:
+            changes = changes.repartition(buckets, *described.keys)
         newest = f"max(_version) OVER (PARTITION BY {listed(described.keys)}) AS _newest"
         current = changes.selectExpr("*", newest).where("_version = _newest").drop("_version", "_newest")
         return current.unionByName(base.join(changes, list(described.keys), "left_anti"))

@@ -1,5 +1,7 @@
 """Loading CSV bid files as they land."""
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.operators.csv_records import read_records
@@ -35,10 +37,11 @@ def stream_ingest_bid_files(
         as_files = RawFiles.from_line_table
     store = feed_store(spark, output_dir, BIDS_FEED)
     loaded = materialize(store.read("files").select("file_name")) if store.exists() else None
+    numbers = itertools.count(store.latest_number() + 1)
 
     def load(batch: DataFrame) -> None:
         with scratch_scope():
-            load_files(as_files(batch), BIDS_FEED, store, loaded)
+            load_files(as_files(batch), BIDS_FEED, store, loaded, next(numbers))
 
     run_batches(stream, store, load, every)
     return store.read("files")

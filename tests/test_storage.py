@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from gavelwatch.plans.maintenance import consolidate_output
+from gavelwatch.plans.maintenance import consolidate_output, upsert_sequence_store
 from gavelwatch.plans.scoring import predict_roster
 from gavelwatch.plans.sequences import build_labelled_sequences
 from gavelwatch.session import together
@@ -63,6 +63,11 @@ def test_a_join_by_bidder_does_not_shuffle_the_stored_sequences(spark, as_if_hug
     assert_same_rows(joined, as_plain_files.join(roster, "bidder_id"))
     assert not joined.isEmpty() and spark.catalog.listTables() == []
 
+    upserted = materialize(upsert_sequence_store(spark, odd_dir, str(tmp_path)).select("bidder_id", "length"))
+    joined = stored.read("sequences").join(roster, "bidder_id").select("bidder_id", "length")
+    assert "Exchange" not in plan_of(joined).partition("Union")[0] and "Bucketed: true" in plan_of(joined)
+    assert_same_rows(joined, upserted.join(roster.select("bidder_id"), "bidder_id"))
+
 
 def test_a_full_version_replaces_and_an_unfinished_one_is_never_read(store):
     with pytest.raises(FileNotFoundError):
