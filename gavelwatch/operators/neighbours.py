@@ -26,7 +26,7 @@ from gavelwatch.functions.arrow import StepBatch, to_list_array
 from gavelwatch.functions.sql import exprs
 from gavelwatch.operators.ordering import number_rows
 from gavelwatch.operators.pivot_index import CELL_ROWS, PivotIndex
-from gavelwatch.operators.skew import salted_join, task_count, with_few_partials
+from gavelwatch.operators.skew import lookup, salted_join, task_count, with_few_partials
 from gavelwatch.sources.frames import union_all
 from gavelwatch.sources.scratch import materialize
 
@@ -39,8 +39,8 @@ EXACT_BLOCK_ROWS = (512, 4096)
 
 _PAIRS = "bidder_id STRING, neighbour_id STRING, distance DOUBLE"
 
-# A sequence's part in the visit of one block to another. A candidate has no radius.
-_VISIT = ["block", "visited", "bidder_id", "radius"]
+# A sequence's part in the visit of one party of queries to a block. A candidate has no radius.
+_VISIT = ["visited", "party", "bidder_id", "radius"]
 
 
 def nearest_neighbours(
@@ -72,10 +72,10 @@ def nearest_neighbours(
 
 def _per_visit(queries: DataFrame, candidates: DataFrame) -> PandasCogroupedOps:
     left, right = (
-        side.toDF(*side.columns).repartition(task_count(side.sparkSession), "block", "visited")
+        side.toDF(*side.columns).repartition(task_count(side.sparkSession), "visited", "party")
         for side in (queries, candidates)
     )
-    return left.groupBy("block", "visited").cogroup(right.groupBy("block", "visited"))
+    return left.groupBy("visited", "party").cogroup(right.groupBy("visited", "party"))
 
 
 def _by_block(rows: np.ndarray, cells: np.ndarray, sizes: np.ndarray, block_rows: int, homes: np.ndarray) -> pa.Array:
@@ -182,8 +182,8 @@ class _Search:
             return _by_block(rows, cells, shared.value.sizes, block_rows, homes.to_numpy())
 
         def screen(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            if not len(candidates):
-                return candidates.select(_VISIT)
+            if not len(queries) or not len(candidates):
+                return queries.select(_VISIT)[:0]
             sides = zip((queries, candidates), distances.within_reach(queries, candidates, len(weights)))
             return pa.concat_tables(side.select(_VISIT).filter(is_near) for side, is_near in sides)
 
@@ -191,10 +191,15 @@ class _Search:
             return distances.closest(queries, candidates, weights, k)
 
         planned = plan_visits("steps", "radius", "block").alias("visits")
-        visitors = materialize(searching.select("bidder_id", "block", "sketch", "radius", planned))
-        queries = visitors.selectExpr("* EXCEPT (visits)", "inline(visits)")
+        visitors = materialize(searching.select("bidder_id", "sketch", "radius", planned))
+        visits = visitors.selectExpr("* EXCEPT (visits)", "inline(visits)")
+        # A block is sent out once for each block's worth of visitors, wherever those come from.
+        parties = materialize(visits.groupBy("visited").agg(*exprs(f"int(ceil(count(*) / {block_rows})) AS parties")))
+        party = F.expr("int(pmod(xxhash64(bidder_id, 'party'), parties))")
+        queries = lookup(visits, parties, ["visited"], "inner").withColumn("party", party)
         hosts = points.selectExpr("block AS visited", "cell", "bidder_id", "sketch", "double(NULL) AS radius")
-        candidates = hosts.join(queries.select("block", "visited").distinct(), "visited")
+        every_party = F.expr("explode(sequence(0, parties - 1))")
+        candidates = lookup(hosts, parties, ["visited"], "inner").withColumn("party", every_party)
         in_doubt = materialize(_per_visit(queries, candidates).applyInArrow(screen, queries.select(_VISIT).schema))
         whole = in_doubt.join(points.select("bidder_id", "steps"), "bidder_id")
         return _per_visit(whole.where("radius IS NOT NULL"), whole.where("radius IS NULL")).applyInArrow(search, _PAIRS)
