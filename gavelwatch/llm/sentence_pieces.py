@@ -36,7 +36,6 @@ from gavelwatch.llm.words import (
     list_offsets,
     numbered_blocks,
     offsets_of,
-    segment_sums,
     strings,
     text_blocks,
 )
@@ -47,16 +46,18 @@ PIECE_BPE = "piece_bpe_32k.model"
 MARKER = "▁"
 
 # The most bytes of words and ids that are broadcast, and the longest word that may be among them.
-COMMON_BYTES = 32 * 2**20
+COMMON_BYTES = 24 * 2**20
 _COMMON_WORD_BYTES = 256
 
 # The bytes of text whose distinct words a task holds at a time.
-_BLOCK_BYTES = 8 * 2**20
+_BLOCK_BYTES = 4 * 2**20
 
 # The ids of a section of about this many words are put together at a time. A longer text is never cut.
 _SECTION_WORDS = 50_000
 
+# Words are segmented, and ids decoded, so many at a time.
 _WORDS_PER_CALL = 2_000
+_DECODED_IDS = 2**18
 
 # Any normalisation beyond marking spaces would change this text.
 _PROBE = " A  ﬁ\té "
@@ -106,20 +107,39 @@ class PieceModel:
 
         return pa.array([spelling(token, piece) for token, piece in enumerate(strings(self.pieces))], pa.binary())
 
+    @cached_property
+    def _breaks_at_lines(self) -> bool:
+        is_byte = self.processor.is_byte(self.processor.encode("\n")[-1])
+        return is_byte and not pc.any(pc.match_substring(self.pieces, "\n")).as_py()
+
+    def words(self, texts: pa.Array) -> Words:
+        """The marked words of non-null texts, with each marker written as a space. An empty text has none."""
+        spaced = pc.binary_replace_slice(pc.replace_substring(texts, MARKER, " "), 0, 0, " ")
+        data, bounds = byte_view(pc.if_else(pc.equal(texts, ""), texts, spaced))
+        is_space = data == ord(" ")
+        is_cut = is_space & ~np.roll(is_space, 1) | (data == ord("\n")) & self._breaks_at_lines
+        return Words.cut(data, bounds, np.append(is_cut, True))
+
     def segment(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each of some ``marked_words``. The library puts back the first marker, except before nothing."""
+        """The ids of each of some ``words``.
+
+        The library puts a marker before any text but the empty one. That takes the place of a word's first, and is
+        dropped again before a line feed.
+        """
         processor, parts = self.processor, [pa.array([], TOKEN_IDS)]
-        lone_marker, bare = [processor.piece_to_id(MARKER)], pc.binary_replace_slice(words, 0, 1, "")
+        lone_marker = [processor.piece_to_id(MARKER)]
         for start in range(0, len(words), _WORDS_PER_CALL):
-            encoded = processor.encode(strings(bare.slice(start, _WORDS_PER_CALL)).tolist(), num_threads=1)
-            parts.append(pa.array([ids or lone_marker for ids in encoded], TOKEN_IDS))
+            some = strings(words.slice(start, _WORDS_PER_CALL))
+            encoded = zip(some, processor.encode([word.removeprefix(" ") for word in some], num_threads=1), strict=True)
+            own = [(ids or lone_marker) if word[0] == " " else ids[1:] for word, ids in encoded]
+            parts.append(pa.array(own, TOKEN_IDS))
         return pa.concat_arrays(parts)
 
     def encoder(self) -> Encoder:
         """Encodes a block of texts within a task, without begin and end ids, by the block's own distinct words."""
 
         def encode(texts: pa.Array) -> pa.ListArray:
-            words = marked_words(texts)
+            words = self.words(texts)
             return words.expand(self.segment(words.distinct))
 
         return encode
@@ -127,13 +147,20 @@ class PieceModel:
 
 @dataclass(frozen=True)
 class _CommonWords:
-    """The broadcast part of a word table, which a task inflates once."""
+    """The broadcast part of a word table. It travels deflated, and each Python worker inflates it once, in place."""
 
-    deflated: Broadcast
+    shared: Broadcast
 
-    @cached_property
+    @classmethod
+    def broadcast(cls, words: DataFrame) -> "_CommonWords":
+        by_frequency = words.toArrow().sort_by([("occurrences", "descending"), ("word", "ascending")])
+        return cls(words.sparkSession.sparkContext.broadcast({"deflated": _deflate(by_frequency.drop("occurrences"))}))
+
+    @property
     def columns(self) -> dict[str, pa.Array]:
-        return _inflate(self.deflated.value)
+        if "deflated" in self.shared.value:
+            self.shared.value.update(_inflate(self.shared.value.pop("deflated")))
+        return self.shared.value
 
     def ranks(self, distinct: pa.Array) -> np.ndarray:
         """Each word's rank, from 1, or 0 if it is not common. The hash table is built of the fewer, given words."""
@@ -142,21 +169,12 @@ class _CommonWords:
         return ranks
 
 
-def marked_words(texts: pa.Array) -> Words:
-    """The marked words of non-null texts, with each marker written as a space. An empty text has none."""
-    spaced = pc.binary_replace_slice(pc.replace_substring(texts, MARKER, " "), 0, 0, " ")
-    data, bounds = byte_view(pc.if_else(pc.equal(texts, ""), texts, spaced))
-    is_space = data == ord(" ")
-    is_cut = np.append(is_space & ~np.roll(is_space, 1), True)
-    return Words.cut(data, bounds, is_cut)
-
-
 def word_table(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``(word, occurrences, ids)`` for each distinct marked word of the texts. Blocks count before Spark shuffles."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
-            words = marked_words(block["text"])
+            words = model.words(block["text"])
             yield pa.record_batch({"word": words.distinct, "seen": np.bincount(words.codes.flatten().to_numpy())})
 
     @F.arrow_udf("ARRAY<INT>")
@@ -188,9 +206,8 @@ def encode_documents(
     with scratch_scope() as keep:
         table = settle(word_table(docs, model))
         is_common = _is_common(table, common_bytes)
-        by_frequency = table.where(is_common).toArrow().sort_by([("occurrences", "descending"), ("word", "ascending")])
-        common = _CommonWords(spark.sparkContext.broadcast(_deflate(by_frequency.select(["word", "ids"]))))
-        sections = keep(settle(_code_words(docs, common)))
+        common = _CommonWords.broadcast(table.where(is_common))
+        sections = keep(settle(_code_words(docs, model, common)))
         wanted = sections.selectExpr("section", "posexplode(rare) AS (slot, word)")
         others = table.where(~is_common).select("word", packed("ids").alias("ids"))
         found = keep(settle(salted_join(wanted, others, ["word"], "inner").drop("word")))
@@ -209,6 +226,10 @@ def decode_ids(ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("STRING")
     def decode(lists: pa.Array) -> pa.Array:
+        parts = _sections(lists.value_lengths().fill_null(0).to_numpy(), _DECODED_IDS)
+        return pa.concat_arrays([decode_some(lists[part]) for part in parts])
+
+    def decode_some(lists: pa.Array) -> pa.Array:
         surfaces, is_marked = model.token_bytes, pc.starts_with(model.pieces, MARKER).to_numpy(zero_copy_only=False)
         flat, offsets = lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
         content = joined(surfaces.take(flat), offsets)
@@ -231,7 +252,7 @@ def _is_common(table: DataFrame, budget: int) -> Column:
     return is_short
 
 
-def _code_words(docs: DataFrame, common: _CommonWords) -> DataFrame:
+def _code_words(docs: DataFrame, model: PieceModel, common: _CommonWords) -> DataFrame:
     """One row per ``section`` of the ``texts``, with the ``rare`` words that they have, in order.
 
     A text is its id and a code per word: the word's rank among the common ones, from 1, or 0 for the next rare one.
@@ -239,17 +260,16 @@ def _code_words(docs: DataFrame, common: _CommonWords) -> DataFrame:
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in numbered_blocks(batches, _BLOCK_BYTES):
-            words = marked_words(block["text"])
+            words = model.words(block["text"])
             ranks = common.ranks(words.distinct)
-            starts = np.unique(list_offsets(words.codes)[:-1] // _SECTION_WORDS, return_index=True)[1]
-            for start, stop in pairwise([*starts, len(block)]):
-                texts = words.codes[start:stop]
+            for rows in _sections(words.codes.value_lengths().to_numpy(), _SECTION_WORDS):
+                texts = words.codes[rows]
                 places = texts.flatten().to_numpy()
                 codes = varints.pack(ranks[places], list_offsets(texts))
-                coded = _deflate(pa.table({"doc_id": block["doc_id"][start:stop], "codes": codes}))
+                coded = _deflate(pa.table({"doc_id": block["doc_id"][rows], "codes": codes}))
                 rare = words.distinct.take(places[ranks[places] == 0])
                 yield pa.record_batch(
-                    {"section": [number + start], "texts": [coded], "rare": list_array([0, len(rare)], rare)}
+                    {"section": [number + rows.start], "texts": [coded], "rare": list_array([0, len(rare)], rare)}
                 )
 
     return docs.select("doc_id", whole_text()).mapInArrow(code, "section BIGINT, texts BINARY, rare ARRAY<STRING>")
@@ -268,6 +288,12 @@ def _join_by_position(texts: dict[str, pa.Array], common: pa.Array, rare: pa.Tab
     return pa.table({"doc_id": texts["doc_id"], "ids": ids})
 
 
+def _sections(lengths: np.ndarray, size: int) -> list[slice]:
+    """Consecutive rows whose lengths add up to about ``size``."""
+    starts = np.unique(offsets_of(lengths)[:-1] // size, return_index=True)[1]
+    return [slice(*span) for span in pairwise([*starts, len(lengths)])]
+
+
 def _deflate(table: pa.Table) -> bytes:
     """A table as one value. Its entropy coding shrinks codes that the light compression of a shuffle cannot."""
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
