@@ -1,5 +1,8 @@
 """Loading real CSV files, from the library and from the command line."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -86,6 +89,25 @@ def test_a_stream_follows_the_committed_versions_of_an_ingested_table(spark, odd
         assert_same_rows(profile, rows.groupBy("bidder_id").count())
 
 
+def test_a_running_stream_picks_up_a_later_version(spark, odd_dir, tmp_path):
+    tables, output = str(tmp_path / "tables"), str(tmp_path / "out")
+    profile = output_store(spark, output, "bidder_profile")
+    with ThreadPoolExecutor(1) as pool:
+        for number, name in enumerate(["plain.csv", "large.csv"], start=1):
+            rows = ingest_bid_files(spark, odd_dir, tables, land(tmp_path / "raw", [name]))
+            if number == 1:
+                running = pool.submit(stream_bidder_profile, spark, tables, output, every="1 second")
+            deadline = time.monotonic() + 120
+            while profile.latest_number() < number and not running.done() and time.monotonic() < deadline:
+                time.sleep(0.2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        running.result()
+    counts = profile.read("summary").selectExpr("bidder_id", "total_bids AS count")
+    assert_same_rows(counts, rows.groupBy("bidder_id").count())
+
+
 def test_ingested_tables_serve_as_a_data_folder(tmp_path, capsys):
     raw, tables = land(tmp_path / "raw", ["large.csv", "labels.csv"]), str(tmp_path / "tables")
     cli.main(["ingest_bid_files", raw, "--bids-csv", "large.csv", "--output-dir", tables])
