@@ -157,7 +157,7 @@ def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
     docs, derived = read_corpus_table(spark, data_dir), {"groups_sha256 STRING": digests}
     scored = token_alignment.score_links(docs, *_aligned_tokenizers(tokenizer_dir), derived)
-    return scored.select("doc_id", *token_alignment.SIZES, "n_best", "count_sum", "groups_sha256")
+    return scored.select("doc_id", *token_alignment.SIZES, "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def map_vocabularies(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

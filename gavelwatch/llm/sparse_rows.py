@@ -23,9 +23,9 @@ class SparseRows:
         return cls(starts, np.arange(starts[-1]), np.ones(starts[-1], np.int32), int(starts[-1]))
 
     @classmethod
-    def assigning(cls, classes: np.ndarray, width: int) -> "SparseRows":
-        """The incidence matrix of items and classes: each row has a single one, in the column of its class."""
-        return cls(np.arange(len(classes) + 1), classes, np.ones(len(classes), np.int32), width)
+    def assigning(cls, classes: np.ndarray, weights: np.ndarray, width: int) -> "SparseRows":
+        """The incidence matrix of items and classes: a row has its weight, unless 0, in the column of its class."""
+        return cls(offsets_of(weights > 0), classes[weights > 0], weights[weights > 0], width)
 
     @property
     def height(self) -> int:

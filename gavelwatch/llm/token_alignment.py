@@ -3,7 +3,8 @@
 Both tokenizations cover the same bytes. With A and B the incidence matrices of tokens and bytes, A·Bᵀ holds the bytes
 that any two tokens share: the *overlaps*. Chains of overlaps end where both tokenizations end a token, which cuts a
 text into *groups*. With G and H the incidence matrices of tokens and groups, G·Hᵀ holds the *links*, all pairs of
-tokens within a group.
+tokens within a group. Repeats of an id within a group share one row, weighted by their number: two tokenizations of
+a long periodic text may never meet, and its links are then counted without being listed.
 
 Both tokenizers end a token wherever spaces follow a word, so the matrices are block-diagonal by words. A task
 therefore multiplies them for the distinct words of a block of texts, and spreads the results over the texts.
@@ -57,10 +58,11 @@ ARRAYS = {
     "overlap_bytes": None,
     "link_a": "a_ids",
     "link_b": "b_ids",
+    "link_count": None,
 }
 
 # The counts that ``score_links`` reports, each with the array whose length it is.
-SIZES = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_group_sizes", "n_links": "link_a"}
+SIZES = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_group_sizes"}
 
 # The bytes of text whose words are aligned, and whose id pairs are counted, together.
 _BLOCK_BYTES = 6 * 2**20
@@ -211,13 +213,14 @@ def align_documents(docs: DataFrame, a: ByteTokenizer, b: ByteTokenizer) -> Data
     * ``a_ids``, ``b_ids``: the tokens.
     * ``a_group_sizes``, ``b_group_sizes``: how many of them each group has, in order.
     * ``overlap_a``, ``overlap_b``, ``overlap_bytes``: the places, from 0, of tokens that share bytes, and how many.
-    * ``link_a``, ``link_b``: the places of tokens that share a group.
+    * ``link_a``, ``link_b``, ``link_count``: the places of tokens that share a group. Where an id repeats in the
+      group only its first place is given, and the count, otherwise 1, says how many links the entry stands for.
 
     All arrays are empty for a text that is null, empty, or not spelled out by both tokenizers, such as one that
     holds U+2581. A text of any length is aligned whole. Repeated rows each give a row, a null ``doc_id`` stays
     null, other columns are ignored, and no rows give no rows.
     """
-    columns = (f"{name} ARRAY<INT>" for name in ARRAYS)
+    columns = (f"{name} ARRAY<{'BIGINT' if name == 'link_count' else 'INT'}>" for name in ARRAYS)
     return _per_block(docs, a, b, lambda aligned: list(map(aligned.array, ARRAYS)), columns).drop("block")
 
 
@@ -238,10 +241,10 @@ def score_links(
 ) -> DataFrame:
     """For every row of ``align_documents``, its ``doc_id``, its SIZES, and how usual its links are among all rows.
 
-    ``n_best`` counts the links whose pair ``is_best`` by ``count_linked_pairs``, and ``count_sum`` adds up their
-    pairs' counts; both are 0 without tokens. ``derived`` adds columns, each given as ``name TYPE``, that are worked
-    out from the alignments in the same pass. A pair is counted and looked up once per block, not per link, and a
-    row waits for the counts as its distinct pairs alone.
+    Of its ``n_links``, ``n_best`` have a pair that ``is_best`` by ``count_linked_pairs``, and ``count_sum`` adds up
+    the counts of all; without tokens the three are 0. ``derived`` adds columns, each given as ``name TYPE``, that are
+    worked out from the alignments in the same pass. A pair is counted and looked up once per block, not per link,
+    and a row waits for the counts as its distinct pairs alone.
     """
     derived = derived or {}
 
@@ -254,8 +257,9 @@ def score_links(
         (steps, offsets), (times, _) = (varints.unpack(rows[name].combine_chunks()) for name in ("slot_steps", "times"))
         passed = offsets_of(steps)
         slots = passed[1:] - np.repeat(passed[offsets[:-1]], np.diff(offsets))
-        for name, weight in (("n_best", "is_best"), ("count_sum", "documents")):
-            rows = rows.append_column(name, [segment_sums(times * counts[weight].to_numpy()[slots], offsets)])
+        weights = {"n_best": counts["is_best"].to_numpy()[slots], "count_sum": counts["documents"].to_numpy()[slots]}
+        for name, weight in {"n_links": 1, **weights}.items():
+            rows = rows.append_column(name, [segment_sums(times * weight, offsets)])
         return rows.drop_columns(["block", "slot_steps", "times"])
 
     columns = [*(f"{name} BIGINT" for name in SIZES), *derived, *_HELD_PAIRS]
@@ -266,7 +270,7 @@ def score_links(
     tasks = task_count(docs.sparkSession)
     rows, counts = (side.repartition(tasks, "block").groupBy("block") for side in (blocks.drop("pairs"), found))
     kept = blocks.drop("block", "slot_steps", "times", "pairs").schema.toDDL()
-    return rows.cogroup(counts).applyInArrow(score, f"{kept}, n_best BIGINT, count_sum BIGINT")
+    return rows.cogroup(counts).applyInArrow(score, f"{kept}, n_links BIGINT, n_best BIGINT, count_sum BIGINT")
 
 
 def _per_block(
@@ -296,6 +300,13 @@ class _Tokens:
     lengths: np.ndarray
     offsets: np.ndarray
 
+    def by_group(self, groups: np.ndarray, count: int) -> SparseRows:
+        """The incidence matrix of tokens and groups. The first of a group's equal tokens stands for them all."""
+        _, firsts, repeats = np.unique(groups << 32 | self.ids, return_index=True, return_counts=True)
+        weights = np.zeros(len(groups), np.int64)
+        weights[firsts] = repeats
+        return SparseRows.assigning(groups, weights, count)
+
     def places(self, tokens: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         """Numbers of tokens, in one segment per text, as places within their texts."""
         return _int_lists(offsets, tokens - np.repeat(self.offsets[:-1], np.diff(offsets)))
@@ -324,7 +335,7 @@ def _align(a: _Tokens, b: _Tokens) -> pa.RecordBatch:
     b_groups[overlaps.columns] = a_groups[overlapping]
 
     count = int(groups_before[-1])
-    links = SparseRows.assigning(a_groups, count) @ SparseRows.assigning(b_groups, count).transposed()
+    links = a.by_group(a_groups, count) @ b.by_group(b_groups, count).transposed()
     of_groups, of_overlaps, of_links = (starts[a.offsets] for starts in (groups_before, overlaps.starts, links.starts))
     arrays = [
         *(_int_lists(side.offsets, side.ids) for side in (a, b)),
@@ -334,6 +345,7 @@ def _align(a: _Tokens, b: _Tokens) -> pa.RecordBatch:
         _int_lists(of_overlaps, overlaps.values),
         a.places(links.rows(), of_links),
         b.places(links.columns, of_links),
+        list_array(of_links, links.values),
     ]
     return pa.record_batch(arrays, list(ARRAYS))
 
@@ -345,7 +357,9 @@ def _held_pairs(aligned: Alignment) -> list[pa.Array]:
     ascending, each as the step from the one before.
     """
     pairs, linked = aligned.linked_pairs()
-    held, times = np.unique(linked.value_parent_indices().to_numpy() << 32 | linked.flatten(), return_counts=True)
+    keys = linked.value_parent_indices().to_numpy() << 32 | linked.flatten()
+    (held, times), links = np.unique(keys, return_counts=True), aligned.array("link_count").flatten().to_numpy()
+    np.add.at(times, np.searchsorted(held, keys[links > 1]), links[links > 1] - 1)
     offsets, slots = np.searchsorted(held, np.arange(len(linked) + 1) << 32), held & 0xFFFFFFFF
     documents = np.bincount(slots)
     used = np.flatnonzero(documents)

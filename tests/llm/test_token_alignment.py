@@ -86,6 +86,18 @@ def test_aligning_by_distinct_words_gives_the_ids_of_whole_texts(byte_level, pie
         assert aligned.array(name).to_pylist() == expected
 
 
+def first_places(tokens):
+    places = {}
+    return [places.setdefault(token, place) for place, token, *_ in tokens]
+
+
+def test_the_links_of_a_huge_group_are_counted_without_being_listed(spark, byte_level, piece_model, plain_groups):
+    texts = [unit * 100_000 for unit in ("a", "ha", "er", "an", "=")]
+    expected = [sum(len(a) * len(b) for a, b in plain_groups(text)) for text in texts]
+    scored = sorted(score_links(documents(spark, list(enumerate(texts))), byte_level, piece_model).collect())
+    assert [row.n_links for row in scored] == expected and max(expected) > 2**32
+
+
 def test_groups_overlaps_and_links(spark, byte_level, piece_model, plain_groups):
     texts = [*AWKWARD_TEXTS, "a marker ▁ in the text", "1234567890" * 9, prose(1, 300, "de"), prose(2, 200, "ru")]
     aligned = align_documents(documents(spark, list(enumerate(texts))), byte_level, piece_model).collect()
@@ -96,7 +108,8 @@ def test_groups_overlaps_and_links(spark, byte_level, piece_model, plain_groups)
         shared = [(a[0], b[0], min(a[3], b[3]) - max(a[2], b[2])) for a, b in pairs]
         assert [row.a_ids, row.b_ids] == [[token[1] for group in groups for token in group[side]] for side in (0, 1)]
         assert list(zip(row.a_group_sizes, row.b_group_sizes)) == [(len(a), len(b)) for a, b in groups]
-        assert list(zip(row.link_a, row.link_b)) == [(a[0], b[0]) for a, b in pairs]
+        links = Counter(pair for group in groups for pair in product(*map(first_places, group)))
+        assert list(zip(zip(row.link_a, row.link_b), row.link_count)) == sorted(links.items())
         assert list(zip(row.overlap_a, row.overlap_b, row.overlap_bytes)) == [link for link in shared if link[2] > 0]
 
 
