@@ -114,13 +114,11 @@ class Lattice:
         # Starting the backward sums at count / likelihood makes each product below an expected count.
         after = np.full(self.size, -np.inf)
         after[self.lasts] = np.log(word_counts) - before[self.lasts]
-        counts = np.zeros(len(log_probabilities))
         for stop, first in pairwise(self._steps[::-1]):
             starts, ends, ids = self._edges[:, first:stop]
-            leaving = log_probabilities[ids] + after[ends]
-            np.logaddexp.at(after, starts, leaving)
-            np.add.at(counts, ids, np.exp(before[starts] + leaving))
-        return counts
+            np.logaddexp.at(after, starts, log_probabilities[ids] + after[ends])
+        starts, ends, ids = self._edges
+        return np.bincount(ids, np.exp(before[starts] + log_probabilities[ids] + after[ends]), len(log_probabilities))
 
 
 @dataclass(frozen=True)
