@@ -134,10 +134,13 @@ class _Search:
         placed = in_cells.join(F.broadcast(points.sparkSession.createDataFrame(pa.table(spans))), "cell")
         points = materialize(placed.withColumns({"block": block, "sketch": sketch("steps")}).drop("start", "size"))
         at_home = materialize(self.within_blocks(points.selectExpr("*", "0 AS curve"), curves=1))
-        radii = at_home.groupBy("bidder_id").agg(*exprs(f"if(count(*) = {self.k}, max(distance), NULL) AS radius"))
+        radius = f"if(count(*) = {self.k}, max(distance), NULL) AS radius"
+        radii = at_home.groupBy("bidder_id").agg(*exprs(radius, "max(neighbour_id) AS last_id"))
+        # A point with k equal ones of lower id is nobody's neighbour but theirs.
+        hosts = lookup(points, radii.where("radius = 0 AND last_id < bidder_id"), ["bidder_id"], "left_anti")
         searching = points.join(radii, "bidder_id", "left").fillna(math.inf, "radius")
         found = [at_home.join(radii.where("radius = 0"), "bidder_id", "left_anti")]
-        found.append(self._in_other_blocks(searching.where("radius > 0"), points, index))
+        found.append(self._in_other_blocks(searching.where("radius > 0"), hosts, index))
         if not at_home.where("distance = 0").isEmpty():
             found.append(self._among_copies(searching.where("radius = 0"), points))
         return union_all(found)

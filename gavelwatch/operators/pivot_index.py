@@ -27,7 +27,7 @@ from gavelwatch.functions.sql import exprs
 from gavelwatch.sources.scratch import materialize
 
 # One sequence in this many becomes a pivot. Smaller cells prune more, but are compared less efficiently.
-CELL_ROWS = 32
+CELL_ROWS = 16
 MAX_PIVOTS = 16_384
 
 # The lengths at which the bands start, about 6% apart.
@@ -36,8 +36,9 @@ BANDS = np.unique(np.rint(np.geomspace(1, MAX_LEN, 110)).astype(int))
 # A cell has rings up to the start of its own band and of the next shorter ones. Further off, the tail alone decides.
 _RINGS = 6
 
-# Sequences are measured this many at a time.
+# Sequences are measured this many at a time, and held against a band's rings in at most this many pairs.
 _CHUNK = 256
+_CHUNK_PAIRS = 2**17
 
 # Deviations come from sums of squares, and so are right to about 1e-8 of a sequence's norm.
 _MARGIN = 1e-6
@@ -93,17 +94,15 @@ class Pivots:
         rows = np.unique(np.vstack([spare, to_matrix(drawn.limit(MAX_PIVOTS).toArrow()[0], spare.shape[1])]), axis=0)
         return cls(rows[:, 2:].copy().view(np.complex128), rows[:, 0].astype(int))
 
-    def of_band(self, band: int) -> slice:
-        return slice(*np.searchsorted(self.bands, [band, band + 1]))
-
     def nearest(self, measured: Profiles) -> np.ndarray:
         """The cell of each sequence."""
         bands, cells = measured.bands, np.empty(len(measured.lengths), int)
-        own = measured.up_to(bands)
+        own = measured.up_to(bands).view(np.float64)
         for band in np.unique(bands):
-            pivots = self.of_band(band)
-            distances = np.linalg.norm(own[bands == band, None] - self.profiles[pivots], axis=2)
-            cells[bands == band] = pivots.start + distances.argmin(axis=1)
+            first, stop = np.searchsorted(self.bands, [band, band + 1])
+            pivots = self.profiles[first:stop].view(np.float64)
+            remoteness = np.vecdot(pivots, pivots) - 2 * own[bands == band] @ pivots.T
+            cells[bands == band] = first + remoteness.argmin(axis=1)
         return cells
 
 
@@ -169,8 +168,9 @@ class PivotIndex:
     def cells_in_reach(self, batch: StepBatch, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that are ``in_reach``, as query numbers and cells, ascending."""
         found = [np.empty((0, 2), int)]
-        for start, chunk in zip(range(0, len(batch), _CHUNK), batch.chunks(_CHUNK), strict=True):
-            found.append(np.argwhere(self.in_reach(chunk, radii[start : start + _CHUNK])) + [start, 0])
+        size = min(_CHUNK, _CHUNK_PAIRS // np.bincount(self.pivots.bands).max())
+        for start, chunk in zip(range(0, len(batch), size), batch.chunks(size), strict=True):
+            found.append(np.argwhere(self.in_reach(chunk, radii[start : start + size])) + [start, 0])
         return tuple(np.concatenate(found).T)
 
 
