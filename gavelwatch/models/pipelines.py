@@ -23,8 +23,8 @@ from gavelwatch.models.classifier import EPOCHS, TOLERANCE, predict, predict_vec
 from gavelwatch.models.passes import sharded
 from gavelwatch.operators.scaling import Scaler
 
-# There are far more inputs than real bots, so the ridge penalty is much stronger than on summaries.
-STEP_RIDGE = 0.3
+# There are far more inputs than real bots, so the ridge penalty is stronger than on summaries.
+STEP_RIDGE = 0.03
 
 _MIN_SHARD_ROWS = 1_000
 
@@ -77,13 +77,17 @@ class StepPipeline:
 
 
 def step_vectors(sequences: DataFrame, scaler: Scaler, n_steps: int = MAX_LEN) -> DataFrame:
-    """Replace ``steps`` by the sparse vector ``features``. The inverse hyperbolic sine tames the gaps' long tail."""
-    width = len(scaler.features)
+    """Replace ``steps`` by the sparse vector ``features``.
+
+    The inverse hyperbolic sine tames long tails. It takes gaps in seconds: their own scale is set by pauses of
+    days, on which a bot's pace and a human's would both be zero.
+    """
+    width, units = len(scaler.features), np.where(np.array(scaler.features) == "time_diff", 1000, scaler.scale)
 
     @F.arrow_udf(VectorUDT())
     def vectors(steps: pa.Array) -> pa.Array:
         batch = StepBatch.from_arrow(steps, width)
-        cells, offsets = np.arcsinh(batch.steps / scaler.scale).ravel(), (batch.offsets * width).astype(np.int32)
+        cells, offsets = np.arcsinh(batch.steps / units).ravel(), (batch.offsets * width).astype(np.int32)
         places = np.arange(len(cells), dtype=np.int32) - np.repeat(offsets[:-1], np.diff(offsets))
         fields = {
             "type": np.zeros(len(batch), np.int8),

@@ -73,7 +73,8 @@ def test_step_vectors_hold_only_the_real_steps(spark):
     scaler, steps = Scaler(FEATURES, (5.0,) * 8, (2.0,) * 8), np.arange(16.0).reshape(2, 8)
     frame = spark.createDataFrame(pa.table({"steps": [steps.tolist(), []]}))
     vectors = [row.features for row in step_vectors(frame, scaler).collect()]
-    assert vectors == [SparseVector(4000, range(16), np.arcsinh(steps.ravel() / 2)), SparseVector(4000, [], [])]
+    cells = np.arcsinh(steps / [2, 1000, 2, 2, 2, 2, 2, 2]).ravel()
+    assert vectors == [SparseVector(4000, range(16), cells), SparseVector(4000, [], [])]
     assert all(isinstance(vector, SparseVector) for vector in vectors)
 
 
