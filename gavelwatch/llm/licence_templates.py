@@ -151,10 +151,14 @@ _MARKS = {
 
 
 def _notices(licence: str) -> list[Template]:
-    """A notice is mostly boilerplate, so the name in it is its mark: without the article, if a bigram is left."""
     tagged = Template(licence, f"SPDX-License-Identifier: {licence}", (f"Identifier: {licence}",))
-    marks = {name: re.sub(r"^(the|a) (?=\w+\W)", "", name) for name in _NAMES[licence]}
-    return [tagged, *(Template(licence, form.format(name), (marks[name],)) for name in marks for form in _NOTICES)]
+    worded = (Template(licence, form.format(name), _marks(name)) for name in _NAMES[licence] for form in _NOTICES)
+    return [tagged, *worded]
+
+
+def _marks(name: str) -> tuple[str, ...]:
+    """A notice is mostly boilerplate, so it must have the name. "Under" sets it apart from a mere mention of that."""
+    return re.sub(r"^(the|a) (?=\w+\W)", "", name), *(["under the"] if name.startswith("the ") else [])
 
 
 STANDARD_TEMPLATES = (

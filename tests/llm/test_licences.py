@@ -54,6 +54,7 @@ def test_a_licence_is_named_only_with_its_name_and_version(spark):
         notice.format("Unlicense"): ["Unlicense"],
         notice.format("BSD 4-Clause License"): ["BSD-4-Clause"],
         notice.format("Zlib License"): [],
+        "One such licence is the GNU Affero General Public License, version 3.": [],
         notice.format("Apache License, Version 1.1"): [],
         header.replace("GNU General", "GNU Library General").replace("program", "library"): ["LGPL-2.0"],
         header.replace("version 2 of the License", "version 1"): ["GPL-1.0"],
