@@ -177,12 +177,11 @@ class _Search:
     def _in_other_blocks(self, searching: DataFrame, points: DataFrame, index: PivotIndex) -> DataFrame:
         """The nearest within each point's ``radius`` in every other block that may hold one."""
         weights, k, block_rows = self.weights, self.k, self.block_rows
-        shared = points.sparkSession.sparkContext.broadcast(index)
 
         @F.arrow_udf("ARRAY<STRUCT<visited: INT, cells: ARRAY<INT>>>")
         def plan_visits(steps: pa.Array, radii: pa.Array, homes: pa.Array) -> pa.Array:
-            rows, cells = shared.value.cells_in_reach(StepBatch.from_arrow(steps, len(weights)), radii.to_numpy())
-            return _by_block(rows, cells, shared.value.sizes, block_rows, homes.to_numpy())
+            rows, cells = index.cells_in_reach(StepBatch.from_arrow(steps, len(weights)), radii.to_numpy())
+            return _by_block(rows, cells, index.sizes, block_rows, homes.to_numpy())
 
         def screen(queries: pa.Table, candidates: pa.Table) -> pa.Table:
             if not len(queries) or not len(candidates):
