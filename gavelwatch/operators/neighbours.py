@@ -25,7 +25,7 @@ from gavelwatch.functions import distances
 from gavelwatch.functions.arrow import StepBatch, to_list_array
 from gavelwatch.functions.sql import exprs
 from gavelwatch.operators.ordering import number_rows
-from gavelwatch.operators.pivot_index import CELL_ROWS, PivotIndex
+from gavelwatch.operators.pivot_index import CELL_ROWS, PivotIndex, build_index
 from gavelwatch.operators.skew import lookup, salted_join, task_count, with_few_partials
 from gavelwatch.sources.frames import union_all
 from gavelwatch.sources.scratch import materialize
@@ -127,7 +127,7 @@ class _Search:
         def sketch(steps: pa.Array) -> pa.Array:
             return distances.sketches(StepBatch.from_arrow(steps, len(weights)), weights)
 
-        index, in_cells = PivotIndex.build(points, weights, self.count, cell_rows)
+        index, in_cells = build_index(points, weights, self.count, cell_rows)
         spans = {"cell": np.arange(len(index.sizes)), "start": index.sizes.cumsum() - index.sizes, "size": index.sizes}
         # The members of a cell take its stretch of the order at random, so a crowded cell fills several blocks.
         block = F.expr(f"int((start + pmod(xxhash64(bidder_id, 'place'), size)) DIV {self.block_rows})")

@@ -117,37 +117,6 @@ class PivotIndex:
     outer: np.ndarray
     tails: np.ndarray
 
-    @classmethod
-    def build(
-        cls, sequences: DataFrame, weights: np.ndarray, count: int, cell_rows: int = CELL_ROWS
-    ) -> tuple["PivotIndex", DataFrame]:
-        """Index all ``count`` non-empty sequences. Also returns them, stored, with their ``cell``."""
-        pivots = Pivots.draw(sequences, weights, count, cell_rows)
-
-        def locate(batch: StepBatch) -> np.ndarray:
-            measured = Profiles.of(batch, weights)
-            cells = pivots.nearest(measured)
-            radii = [np.abs(measured.up_to(measured.bands - back) - pivots.profiles[cells]) for back in range(_RINGS)]
-            return np.column_stack([cells, *radii, -np.hstack(radii), measured.tails])
-
-        located = materialize(sequences.withColumn("place", _per_sequence(locate, weights)))
-        least = (
-            located.selectExpr("int(place[0]) AS cell", "posexplode(place) AS (axis, value)")
-            .groupBy("cell", "axis")
-            .agg(*exprs("min(value) AS value", "count(*) AS size"))
-            .groupBy("cell")
-            .agg(*exprs("sort_array(collect_list(struct(axis, value))).value AS values", "max(size) AS size"))
-            .toArrow()
-        )
-        ring_cells, filled = _RINGS * len(weights), least["cell"].to_numpy()
-        extents = np.full((len(pivots.bands), 1 + 2 * ring_cells + len(BANDS)), np.inf)
-        extents[filled] = to_matrix(least["values"], extents.shape[1])
-        sizes = np.bincount(filled, least["size"].to_numpy(), len(extents)).astype(np.int64)
-        _, inner, outer, tails = np.split(extents, [1, 1 + ring_cells, 1 + 2 * ring_cells], axis=1)
-        rings = (radii.reshape(len(extents), _RINGS, -1) for radii in (inner, -outer))
-        index = cls(weights, pivots, sizes, *rings, tails)
-        return index, located.selectExpr("* EXCEPT (place)", "int(place[0]) AS cell")
-
     def in_reach(self, batch: StepBatch, radii: np.ndarray) -> np.ndarray:
         """For each query and cell, whether the cell may hold a sequence within the query's radius."""
         queries = Profiles.of(batch, self.weights)
@@ -174,6 +143,37 @@ class PivotIndex:
         return tuple(np.concatenate(found).T)
 
 
+def build_index(
+    sequences: DataFrame, weights: np.ndarray, count: int, cell_rows: int = CELL_ROWS
+) -> tuple[PivotIndex, DataFrame]:
+    """Index all ``count`` non-empty sequences. Also returns them, stored, with their ``cell``."""
+    pivots = Pivots.draw(sequences, weights, count, cell_rows)
+
+    def locate(batch: StepBatch) -> np.ndarray:
+        measured = Profiles.of(batch, weights)
+        cells = pivots.nearest(measured)
+        radii = [np.abs(measured.up_to(measured.bands - back) - pivots.profiles[cells]) for back in range(_RINGS)]
+        return np.column_stack([cells, *radii, -np.hstack(radii), measured.tails])
+
+    located = materialize(sequences.withColumn("place", _per_sequence(locate, weights)))
+    least = (
+        located.selectExpr("int(place[0]) AS cell", "posexplode(place) AS (axis, value)")
+        .groupBy("cell", "axis")
+        .agg(*exprs("min(value) AS value", "count(*) AS size"))
+        .groupBy("cell")
+        .agg(*exprs("sort_array(collect_list(struct(axis, value))).value AS values", "max(size) AS size"))
+        .toArrow()
+    )
+    ring_cells, filled = _RINGS * len(weights), least["cell"].to_numpy()
+    extents = np.full((len(pivots.bands), 1 + 2 * ring_cells + len(BANDS)), np.inf)
+    extents[filled] = to_matrix(least["values"], extents.shape[1])
+    sizes = np.bincount(filled, least["size"].to_numpy(), len(extents)).astype(np.int64)
+    _, inner, outer, tails = np.split(extents, [1, 1 + ring_cells, 1 + 2 * ring_cells], axis=1)
+    rings = (radii.reshape(len(extents), _RINGS, -1) for radii in (inner, -outer))
+    index = PivotIndex(weights, pivots, sizes, *rings, tails)
+    return index, located.selectExpr("* EXCEPT (place)", "int(place[0]) AS cell")
+
+
 def _per_sequence(measure: Callable[[StepBatch], np.ndarray], weights: np.ndarray) -> Column:
     @F.arrow_udf("ARRAY<DOUBLE>")
     def measured(steps: pa.Array) -> pa.Array:

@@ -1,5 +1,6 @@
 """One Spark session for all tests, and the data folders that they run on."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -13,8 +14,11 @@ from tests.support import AS_IF_HUGE, settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone is far from UTC, which no result may depend on."""
-    session = (
+    """A local session. Its time zone is far from UTC, which no result may depend on.
+
+    It starts in an empty folder, so that its workers cannot import the library, as on a cluster without it.
+    """
+    builder = (
         SparkSession.builder.master("local[*]")
         .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
@@ -24,8 +28,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn400m -XX:+ExitOnOutOfMemoryError")
         .config("spark.buffer.pageSize", "1m")
-        .getOrCreate()
     )
+    with contextlib.chdir(tmp_path_factory.mktemp("session")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("FATAL")
     yield session
     session.stop()

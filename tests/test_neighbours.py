@@ -8,7 +8,7 @@ from gavelwatch.config import FEATURES
 from gavelwatch.functions import distances
 from gavelwatch.functions.arrow import StepBatch, to_list_array
 from gavelwatch.operators import neighbours
-from gavelwatch.operators.pivot_index import PivotIndex
+from gavelwatch.operators.pivot_index import build_index
 from gavelwatch.operators.scaling import Scaler
 from gavelwatch.operators.smote import synthesize_bots
 from gavelwatch.plans import preparation
@@ -73,7 +73,7 @@ def test_exact_search_equals_brute_force_where_most_cells_are_pruned(spark):
 def test_the_share_of_cells_in_reach_halves_with_ten_times_the_bots(spark):
     def share(count):
         batch = scripted_bots(count)
-        index, _ = PivotIndex.build(as_frame(spark, batch), 1 / np.array(SCALE), count)
+        index, _ = build_index(as_frame(spark, batch), 1 / np.array(SCALE), count)
         points = (batch.dense(40) / SCALE).reshape(count, -1)
         radii = np.array([np.sort(np.linalg.norm(points - point, axis=1))[5] for point in points[:50]])
         assert index.sizes.sum() == count
@@ -85,7 +85,7 @@ def test_the_share_of_cells_in_reach_halves_with_ten_times_the_bots(spark):
 def test_both_lower_bounds_hold_and_sketches_leave_little_doubt(crowd):
     frame, ids, points = crowd
     weights = 1 / np.array(SCALE)
-    index, in_cells = PivotIndex.build(frame, weights, len(ids), cell_rows=1)
+    index, in_cells = build_index(frame, weights, len(ids), cell_rows=1)
     table = in_cells.toArrow()
     points, cells = points[[ids.index(name) for name in table["bidder_id"].to_pylist()]], table["cell"].to_numpy()
     batch = StepBatch.from_arrow(table["steps"], 8)
