@@ -10,7 +10,7 @@ from gavelwatch.functions.sql import exprs
 from gavelwatch.sources.store import Layout, Version, output_store
 from gavelwatch.sources.tables import stream_table
 from gavelwatch.streaming.runner import run_into_store
-from gavelwatch.streaming.state import Rows, combine_in_tasks, update_bidders
+from gavelwatch.streaming.state import Rows, pack_by_bidder, update_bidders
 
 __all__ = ["stream_bid_bursts"]
 
@@ -42,7 +42,7 @@ def stream_bid_bursts(
 
     def changes_of(bids: DataFrame) -> DataFrame:
         by_minute = bids.selectExpr("*", f"time DIV {BURST_GAP_MS} AS minute")
-        return update_bidders(combine_in_tasks(by_minute, _spans, f"bidder_id STRING, {_SPAN}"), _update, _SPAN, _SPAN)
+        return update_bidders(pack_by_bidder(by_minute, _spans), _update, _SPAN)
 
     bids = stream_table(spark, data_dir, "bids", lambda rows: rows.select("bidder_id", "time"), files_per_batch)
     run_into_store(bids, changes_of, store, write, every=every)

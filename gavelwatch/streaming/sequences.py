@@ -21,7 +21,7 @@ from gavelwatch.sources.scratch import materialize
 from gavelwatch.sources.store import Layout, Store, Version, output_store
 from gavelwatch.sources.tables import read_tables, stream_table
 from gavelwatch.streaming.runner import run_into_store
-from gavelwatch.streaming.state import Rows, combine_in_tasks, distinct_rows, update_bidders
+from gavelwatch.streaming.state import Rows, distinct_rows, pack_by_bidder, update_bidders
 
 __all__ = ["stream_predict_roster", "stream_sequences"]
 
@@ -42,7 +42,7 @@ def stream_sequences(
         version.write("steps", add_step_features(changes))
 
     def changes_of(bids: DataFrame) -> DataFrame:
-        return _changed_bidders(_candidates(bids, once=False), once=False)
+        return _changed_bidders(_candidates(bids), like=bids)
 
     def narrow(bids: DataFrame) -> DataFrame:
         return fill_missing(bids.select("bidder_id", "bid_id", "time", "auction", "device"))
@@ -83,7 +83,8 @@ def stream_predict_roster(
     def changes_of(delivered: DataFrame) -> DataFrame:
         arrivals = lookup(_candidates(delivered, once=True), bidders, ["bidder_id"], "left_semi", like=bidders)
         known = spark.readStream.schema(kept.schema).parquet(literal(f"{start.path}/kept.parquet"))
-        return _changed_bidders(arrivals.unionByName(known.selectExpr(*SEQUENCE_INPUTS, "false AS is_new")), once=True)
+        both = arrivals.union(_candidates(known.select(*SEQUENCE_INPUTS), is_new=False))
+        return _changed_bidders(both, like=delivered, once=True)
 
     def narrow(delivery: DataFrame) -> DataFrame:
         return fill_missing(delivery.selectExpr(*SEQUENCE_INPUTS))
@@ -105,8 +106,8 @@ def _starting_point(spark: SparkSession, data_dir: str, saved: Store) -> Version
     return saved.latest()
 
 
-def _candidates(bids: DataFrame, *, once: bool) -> DataFrame:
-    """The arriving bids that may be among their bidder's earliest, marked ``is_new``. ``once`` drops copies."""
+def _candidates(bids: DataFrame, *, is_new: bool = True, once: bool = False) -> DataFrame:
+    """The arriving bids that may be among their bidder's earliest, packed. ``once`` drops copies."""
 
     def limit(table: pa.Table) -> pa.Table:
         order = [(name, "ascending") for name in ("bidder_id", *BID_ORDER)]
@@ -114,14 +115,17 @@ def _candidates(bids: DataFrame, *, once: bool) -> DataFrame:
         ends = np.append(0, pc.run_end_encode(table["bidder_id"].combine_chunks()).run_ends)
         return table.filter(np.arange(len(table)) - np.repeat(ends[:-1], np.diff(ends)) < MAX_LEN)
 
-    return combine_in_tasks(bids, limit, bids.schema.toNullable()).selectExpr("*", "true AS is_new")
+    return pack_by_bidder(_in_state_order(bids, is_new), limit)
 
 
-def _changed_bidders(bids: DataFrame, *, once: bool) -> DataFrame:
+def _changed_bidders(candidates: DataFrame, *, like: DataFrame, once: bool = False) -> DataFrame:
     """All earliest bids, with ``pos``, of each bidder who gains a new one. ``once`` ignores copies of known ones."""
-    ordered = bids.selectExpr("bidder_id", *BID_ORDER, "is_new", "* EXCEPT (bidder_id, time, bid_id, is_new)")
-    columns = ordered.drop("bidder_id").schema.toNullable().toDDL()
-    return update_bidders(ordered, partial(_merge, once=once), columns, f"{columns}, pos INT").drop("is_new")
+    columns = _in_state_order(like, True).drop("bidder_id").schema.toNullable().toDDL()
+    return update_bidders(candidates, partial(_merge, once=once), f"{columns}, pos INT").drop("is_new")
+
+
+def _in_state_order(bids: DataFrame, is_new: bool) -> DataFrame:
+    return bids.selectExpr("bidder_id", *BID_ORDER, f"{is_new} AS is_new", "* EXCEPT (bidder_id, time, bid_id)")
 
 
 def _merge(kept: Rows, chunks: Iterable[Rows], *, once: bool) -> tuple[Rows, Rows]:

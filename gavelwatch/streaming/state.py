@@ -1,16 +1,21 @@
-"""The two building blocks of the stateful streams."""
+"""The building blocks of the stateful streams."""
 
+import json
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 # A task combines this many rows at a time.
 COMBINED_ROWS = 500_000
 
+_PACKED = "bidder_id STRING, rows STRING"
+
 Rows = list[tuple]
 
 # From a bidder's rows of state and the chunks of their arriving rows to the new state and the rows to put out.
@@ -39,18 +44,39 @@ def distinct_rows(table: pa.Table) -> pa.Table:
     return table.group_by(table.column_names, use_threads=False).aggregate([])
 
 
-def update_bidders(rows: DataFrame, update: Update, state_columns: str, output_columns: str) -> DataFrame:
-    """Keep a list of rows per bidder in the state store. ``update`` sees all columns but ``bidder_id``, as tuples."""
-    columns = [name for name in rows.columns if name != "bidder_id"]
-    schemas = StructType.fromDDL(f"bidder_id STRING, {output_columns}"), f"rows ARRAY<STRUCT<{state_columns}>>"
+def pack_by_bidder(rows: DataFrame, combine: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """``combine_in_tasks``, and then a single row for what is left of each bidder. ``bidder_id`` must come first."""
+
+    def pack(table: pa.Table) -> pa.Table:
+        by_bidder = defaultdict(list)
+        for bidder, *row in zip(*(column.to_numpy().tolist() for column in combine(table).columns), strict=True):
+            by_bidder[bidder].append(row)
+        return pa.table({"bidder_id": list(by_bidder), "rows": list(map(json.dumps, by_bidder.values()))})
+
+    return combine_in_tasks(rows, pack, _PACKED)
+
+
+def update_bidders(packed: DataFrame, update: Update, output_columns: str) -> DataFrame:
+    """Keep a list of rows per bidder in the state store, and ``update`` it with the arrivals of ``pack_by_bidder``.
+
+    Spark's cost per key grows with the columns that cross into Python and back, so all rows travel as one JSON text.
+    """
+    names = StructType.fromDDL(output_columns).names
 
     def on_arrival(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        chunks = (list(zip(*(frame[name].tolist() for name in columns), strict=True)) for frame in frames)
-        before = list(map(tuple, state.get[0])) if state.exists else []
-        after, output = update(before, chunks)
+        before = _rows(state.get[0]) if state.exists else []
+        after, output = update(before, (_rows(text) for frame in frames for text in frame["rows"]))
         if after != before:
-            state.update((after,))
+            state.update((json.dumps(after),))
         if output:
-            yield pd.DataFrame([(*key, *row) for row in output], columns=schemas[0].names)
+            records = json.dumps([dict(zip(names, row, strict=True)) for row in output])
+            yield pd.DataFrame([[*key, records]], columns=["bidder_id", "rows"])
+
+    changed = packed.groupBy("bidder_id").applyInPandasWithState(
+        on_arrival, _PACKED, "rows STRING", "update", GroupStateTimeout.NoTimeout
+    )
+    return changed.select("bidder_id", F.inline(F.from_json("rows", f"ARRAY<STRUCT<{output_columns}>>")))
+
 
-    return rows.groupBy("bidder_id").applyInPandasWithState(on_arrival, *schemas, "update", GroupStateTimeout.NoTimeout)
+def _rows(text: str) -> Rows:
+    return list(map(tuple, json.loads(text)))
