@@ -9,7 +9,13 @@ from gavelwatch.operators.encoding import code_drift, encode, fill_missing, fit_
 from gavelwatch.operators.features import history_features, keep_earliest
 from gavelwatch.operators.labels import attach_labels, keep_labelled
 from gavelwatch.operators.observed_build import labelled_steps_and_histories
-from gavelwatch.operators.sequences import build_roster_sequences, collect_sequences, pad_sequences, per_roster_row
+from gavelwatch.operators.sequences import (
+    build_roster_sequences,
+    collect_sequences,
+    pad_sequences,
+    per_roster_row,
+    sample_log,
+)
 from gavelwatch.operators.skew import task_count
 from gavelwatch.plans.inputs import LabelledLog
 from gavelwatch.session import together
@@ -114,13 +120,18 @@ def built_sequence_store(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def write_build(spark: SparkSession, data_dir: str, version: Version) -> DataFrame:
     """Write dictionary, sequences and report to ``version``, and return the unpadded sequences as read back."""
-    log = LabelledLog.read(spark, data_dir, version)
-    steps, histories = labelled_steps_and_histories(log.bids, log.labels, log.sample)
-    coded = encode(steps, log.dictionary, like=log.sample).repartition(task_count(spark), "bidder_id")
+    bids, labels = read_tables(spark, data_dir, "bids", "bidder_labels")
+    sample = sample_log(bids)
+    dictionary, (steps, histories) = together(
+        spark,
+        lambda: version.write("dictionary", fit_dictionary(keep_labelled(bids, labels, sample))),
+        lambda: labelled_steps_and_histories(bids, labels, sample),
+    )
+    coded = encode(steps, dictionary, like=sample).repartition(task_count(spark), "bidder_id")
     sequences, _ = together(
         spark,
         lambda: _write_sequences(collect_sequences(coded, ["bidder_id", "outcome"]), version),
-        lambda: version.write("report", _build_report(histories, log.dictionary)),
+        lambda: version.write("report", _build_report(histories, dictionary)),
     )
     return sequences
 

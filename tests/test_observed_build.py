@@ -3,13 +3,13 @@
 import pytest
 
 from gavelwatch.plans.sequences import build_labelled_sequences, sequence_store
-from gavelwatch.plans.sequences_sql import SEQUENCE_BUILD_REPORT
+from gavelwatch.plans.sequences_sql import LABELLED_SEQUENCES, SEQUENCE_BUILD_REPORT
 from tests.marketplace import bid, label, write_tables
 from tests.support import AS_IF_HUGE, assert_same_rows, run_sql, settings
 
 
 def assert_report_is_right(spark, data_dir, output_dir):
-    build_labelled_sequences(spark, data_dir, output_dir)
+    assert_same_rows(build_labelled_sequences(spark, data_dir, output_dir), run_sql(data_dir, LABELLED_SEQUENCES))
     assert_same_rows(sequence_store(spark, output_dir).read("report"), run_sql(data_dir, SEQUENCE_BUILD_REPORT))
 
 
