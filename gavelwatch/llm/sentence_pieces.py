@@ -1,9 +1,9 @@
 """SentencePiece encoding by a table of distinct words, and decoding.
 
-A model marks every space, and the start of a text, with U+2581. If no piece has a marker after another character,
-a text falls into *marked words*, each a run of markers and what follows up to the next, that are segmented
-independently. So each distinct word of the corpus is segmented once, and its ids are joined back by position. Where
-no piece holds a line feed, that starts a word too, which spares the table every pair of words around a line break.
+A model marks every space, and the start of a text, with U+2581. If no piece has a marker after another character, a
+text falls into *marked words*, each a run of markers and what follows up to the next, that are segmented
+independently. So each distinct word of the corpus is segmented once, and its ids are joined back by position. A line
+feed or a punctuation mark starts a word too, where no piece joins it to what precedes. That halves the table.
 
 That join is split by frequency. The commonest words, as many as fit a fixed number of bytes, are broadcast, which
 also takes the hot keys out of the shuffle. Only occurrences of the other words travel to the table and back. The
@@ -59,6 +59,8 @@ _SECTION_WORDS = 50_000
 _WORDS_PER_CALL = 2_000
 _DECODED_IDS = 2**18
 
+_BREAKS, _SHIELD = b"\n!,.:;?", "\n"
+
 # Any normalisation beyond marking spaces would change this text.
 _PROBE = " A  ﬁ\té "
 
@@ -108,30 +110,37 @@ class PieceModel:
         return pa.array([spelling(token, piece) for token, piece in enumerate(strings(self.pieces))], pa.binary())
 
     @cached_property
-    def _breaks_at_lines(self) -> bool:
-        is_byte = self.processor.is_byte(self.processor.encode("\n")[-1])
-        return is_byte and not pc.any(pc.match_substring(self.pieces, "\n")).as_py()
+    def _is_break(self) -> np.ndarray:
+        """For two bytes, whether the second is one of _BREAKS and no piece holds them side by side."""
+        is_joined = np.zeros((256, 256), bool)
+        data, bounds = byte_view(self.pieces)
+        inner = np.setdiff1d(np.arange(len(data)), bounds)
+        is_joined[data[inner - 1], data[inner]] = True
+        is_joined[ord(" ")] |= is_joined[MARKER.encode()[-1]]
+        has_shield = self.processor.is_byte(self.processor.encode(_SHIELD)[-1]) and ord(_SHIELD) not in data
+        return ~is_joined & np.isin(np.arange(256), list(_BREAKS)) & has_shield
 
     def words(self, texts: pa.Array) -> Words:
         """The marked words of non-null texts, with each marker written as a space. An empty text has none."""
         spaced = pc.binary_replace_slice(pc.replace_substring(texts, MARKER, " "), 0, 0, " ")
         data, bounds = byte_view(pc.if_else(pc.equal(texts, ""), texts, spaced))
         is_space = data == ord(" ")
-        is_cut = is_space & ~np.roll(is_space, 1) | (data == ord("\n")) & self._breaks_at_lines
+        is_cut, places = is_space & ~np.roll(is_space, 1), np.flatnonzero((data <= max(_BREAKS)) & ~is_space)
+        is_cut[places] = self._is_break[data[places - 1], data[places]]
         return Words.cut(data, bounds, np.append(is_cut, True))
 
     def segment(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of some ``words``.
 
-        The library puts a marker before any text but the empty one. That takes the place of a word's first, and is
-        dropped again before a line feed.
+        The library puts a marker before any text but the empty one. That takes the place of a word's first. A word
+        without one is shielded from it by a character that joins nothing, and both are dropped again.
         """
         processor, parts = self.processor, [pa.array([], TOKEN_IDS)]
         lone_marker = [processor.piece_to_id(MARKER)]
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = strings(words.slice(start, _WORDS_PER_CALL))
-            encoded = zip(some, processor.encode([word.removeprefix(" ") for word in some], num_threads=1), strict=True)
-            own = [(ids or lone_marker) if word[0] == " " else ids[1:] for word, ids in encoded]
+            encoded = processor.encode([word[1:] if word[0] == " " else _SHIELD + word for word in some], num_threads=1)
+            own = [(ids or lone_marker) if word[0] == " " else ids[2:] for word, ids in zip(some, encoded, strict=True)]
             parts.append(pa.array(own, TOKEN_IDS))
         return pa.concat_arrays(parts)
 

@@ -19,7 +19,7 @@ MARKED_ROWS = [(300, "a▁b ▁ c▁"), (301, "▁"), (302, " lead" + " " * 40 +
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(st.sampled_from("ab  ▁\n\r;{é日😀\x00")) | st.text(), min_size=1, max_size=5))
+@given(st.lists(st.text(st.sampled_from("ab  ▁\n\r;{)..,1é日😀\x00")) | st.text(), min_size=1, max_size=5))
 def test_words_are_segmented_independently(piece_model, texts):
     encoded = piece_model.encoder()(pa.array(texts, pa.string()))
     assert encoded.to_pylist() == [piece_model.processor.encode(text) for text in texts]
