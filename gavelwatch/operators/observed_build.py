@@ -28,7 +28,8 @@ def labelled_steps_and_histories(bids: DataFrame, labels: DataFrame, like: Like)
     """The stored, not yet coded steps of labelled bidders, and what ``summarise_histories`` would report.
 
     The report counts what the label filter and the length limit then drop. It is observed in the stage that writes
-    the steps: Spark adds up each task of a last stage exactly once, however often executors are lost.
+    the steps: Spark adds up each task of a last stage exactly once, however often executors are lost. Pass tables
+    that were read in an ``observing_session``.
     """
     step = f"if(pos <= {MAX_LEN}, struct(int(pos) AS pos, bid_id, {listed(FEATURES)}), NULL)"
     stretches = (

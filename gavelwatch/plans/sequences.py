@@ -18,7 +18,7 @@ from gavelwatch.operators.sequences import (
 )
 from gavelwatch.operators.skew import task_count
 from gavelwatch.plans.inputs import LabelledLog
-from gavelwatch.session import together
+from gavelwatch.session import observing_session, together
 from gavelwatch.sources.scratch import materialize
 from gavelwatch.sources.store import Layout, Store, Version, output_store
 from gavelwatch.sources.tables import read_table, read_tables
@@ -120,19 +120,20 @@ def built_sequence_store(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def write_build(spark: SparkSession, data_dir: str, version: Version) -> DataFrame:
     """Write dictionary, sequences and report to ``version``, and return the unpadded sequences as read back."""
-    bids, labels = read_tables(spark, data_dir, "bids", "bidder_labels")
-    sample = sample_log(bids)
-    dictionary, (steps, histories) = together(
-        spark,
-        lambda: version.write("dictionary", fit_dictionary(keep_labelled(bids, labels, sample))),
-        lambda: labelled_steps_and_histories(bids, labels, sample),
-    )
-    coded = encode(steps, dictionary, like=sample).repartition(task_count(spark), "bidder_id")
-    sequences, _ = together(
-        spark,
-        lambda: _write_sequences(collect_sequences(coded, ["bidder_id", "outcome"]), version),
-        lambda: version.write("report", _build_report(histories, dictionary)),
-    )
+    with observing_session(spark) as session:
+        bids, labels = read_tables(session, data_dir, "bids", "bidder_labels")
+        sample = sample_log(bids)
+        dictionary, (steps, histories) = together(
+            spark,
+            lambda: version.write("dictionary", fit_dictionary(keep_labelled(bids, labels, sample))),
+            lambda: labelled_steps_and_histories(bids, labels, sample),
+        )
+        coded = encode(steps, dictionary, like=sample).repartition(task_count(spark), "bidder_id")
+        sequences, _ = together(
+            spark,
+            lambda: _write_sequences(collect_sequences(coded, ["bidder_id", "outcome"]), version),
+            lambda: version.write("report", _build_report(histories, dictionary)),
+        )
     return sequences
 
 

@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
@@ -28,6 +29,23 @@ def get_session(app_name: str = "gavelwatch") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
+@contextmanager
+def observing_session(spark: SparkSession) -> Iterator[SparkSession]:
+    """A session with the same settings, for work that uses an ``Observation``.
+
+    In Spark 4.1 a session that has had one can no longer be serialised, and neither can the MLlib models that are
+    fitted in it afterwards. The caller's session is spared that.
+    """
+    twin = spark.newSession()
+    for name, value in spark.conf.getAll.items() - twin.conf.getAll.items():
+        twin.conf.set(name, value)
+    try:
+        yield twin
+    finally:
+        # A session becomes the active one by making a frame of local rows; this hands that role back.
+        spark.createDataFrame([], "nothing INT")
+
+
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run a few independent actions at once, so that one's tasks fill the gaps of another's."""
     with ThreadPoolExecutor(len(actions)) as pool:

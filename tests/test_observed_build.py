@@ -1,7 +1,9 @@
 """The report that a sequence build observes equals the one that is computed on its own."""
 
 import pytest
+from pyspark.sql import SparkSession
 
+from gavelwatch.models.classifier import fit_logistic, predict
 from gavelwatch.plans.sequences import build_labelled_sequences, sequence_store
 from gavelwatch.plans.sequences_sql import LABELLED_SEQUENCES, SEQUENCE_BUILD_REPORT
 from tests.marketplace import bid, label, write_tables
@@ -22,3 +24,10 @@ def test_the_stored_report_equals_its_statement(spark, request, tmp_path, folder
 @pytest.mark.parametrize(("bids", "labels"), [([], [label("x", 1.0)]), ([bid(1, "x", 5)], [])], ids=["bids", "labels"])
 def test_an_empty_table_leaves_a_right_report(spark, tmp_path, bids, labels):
     assert_report_is_right(spark, write_tables(tmp_path, bids=bids, bidder_labels=labels), str(tmp_path / "out"))
+
+
+def test_mllib_still_works_in_the_callers_session(spark, odd_dir):
+    build_labelled_sequences(spark, odd_dir)
+    examples = spark.range(8).selectExpr("int(id % 2) AS outcome", "array(double(id % 2)) AS inputs")
+    assert len(predict(fit_logistic(examples), examples).collect()) == 8
+    assert SparkSession.getActiveSession()._jsparkSession.equals(spark._jsparkSession)
