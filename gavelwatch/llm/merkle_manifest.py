@@ -12,7 +12,7 @@ child's siblings put in front. Texts are hashed where they are read, and no grou
 
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelwatch.llm.frames import settle
@@ -45,9 +45,8 @@ class LabelQueue:
 
     def push(self, messages: DataFrame) -> DataFrame:
         """Add messages, and return them as stored."""
-        held = Observation()
-        run = settle(messages.sortWithinPartitions(*_LABEL).observe(held, F.collect_set("step").alias("steps")))
-        for step in held.get["steps"]:
+        run = settle(messages.sortWithinPartitions(*_LABEL))
+        for (step,) in run.select("step").distinct().collect():
             self._runs.setdefault(step, []).append(run)
         return run
 
