@@ -82,6 +82,20 @@ class Detector:
     dictionary: DataFrame
     calibration: Calibration | None = None
 
+    @classmethod
+    def of(
+        cls,
+        model: Model,
+        scaler: Scaler,
+        dictionary: DataFrame,
+        metrics: dict[str, float | None],
+        tuning: Tuning | None = None,
+    ) -> "Detector":
+        """Bundle a freshly fitted model, by default at the standard threshold of its type."""
+        chosen, features = tuning or Tuning.standard(model.model_type), scaler.features
+        card = ModelCard(model.model_type, chosen.threshold, model.n_steps, features, model.architecture, metrics)
+        return cls(model, card, scaler, dictionary, chosen.calibration)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str, model_type: str) -> "Detector":
         """Load what ``save`` wrote, from its ``bundle_folder``."""

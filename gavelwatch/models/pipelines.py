@@ -23,8 +23,8 @@ from gavelwatch.models.classifier import EPOCHS, TOLERANCE, predict, predict_vec
 from gavelwatch.models.passes import sharded
 from gavelwatch.operators.scaling import Scaler
 
-# There are far more inputs than real bots, so the ridge penalty is stronger than on summaries.
-STEP_RIDGE = 0.03
+# There are far more inputs than real bots. Under a weak penalty, a small training set drives most scores to 0 or 1.
+STEP_RIDGE = 1.0
 
 _MIN_SHARD_ROWS = 1_000
 

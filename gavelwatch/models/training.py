@@ -25,7 +25,6 @@ from gavelwatch.operators.scaling import Scaler, fit_scaler
 from gavelwatch.operators.sequences import unfold_steps
 from gavelwatch.operators.smote import synthesize_bots
 from gavelwatch.session import side_by_side
-from gavelwatch.sources.checkpoints import ModelCard
 from gavelwatch.sources.frames import small_frame, union_all
 from gavelwatch.sources.scratch import materialize
 from gavelwatch.sources.store import Version
@@ -201,8 +200,6 @@ def _publish(
     else:
         measured.append(version.read("overfitting").select("train_loss", "test_loss", "gap"))
     metrics = {name: value for report in measured for row in report.take(1) for name, value in row.asDict().items()}
-    features = data.scaler.features
-    card = ModelCard(model.model_type, tuning.threshold, model.n_steps, features, model.architecture, metrics)
-    detector = Detector(model, card, data.scaler, dictionary, tuning.calibration)
+    detector = Detector.of(model, data.scaler, dictionary, metrics, tuning)
     detector.save(version)
     return detector
