@@ -31,16 +31,13 @@ def get_session(app_name: str = "gavelwatch") -> SparkSession:
 
 @contextmanager
 def observing_session(spark: SparkSession) -> Iterator[SparkSession]:
-    """A session with the same settings, for work that uses an ``Observation``.
+    """A copy of the session, for work that uses an ``Observation``.
 
     In Spark 4.1 a session that has had one can no longer be serialised, and neither can the MLlib models that are
     fitted in it afterwards. The caller's session is spared that.
     """
-    twin = spark.newSession()
-    for name, value in spark.conf.getAll.items() - twin.conf.getAll.items():
-        twin.conf.set(name, value)
     try:
-        yield twin
+        yield SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     finally:
         # A session becomes the active one by making a frame of local rows; this hands that role back.
         spark.createDataFrame([], "nothing INT")
