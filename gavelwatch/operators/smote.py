@@ -16,6 +16,9 @@ from gavelwatch.operators.scaling import Scaler
 from gavelwatch.operators.skew import lookup, task_count
 from gavelwatch.sources.scratch import materialize
 
+# Fewer synthetic bots than this are not worth a task, or a file, of their own.
+_MIN_TASK_DRAWS = 400
+
 
 def synthesize_bots(sequences: DataFrame, scaler: Scaler, *, k: int = NEIGHBOURS, seed: int = SEED) -> DataFrame:
     """As many synthetic bots as make the classes of a stored table of sequences equal in size.
@@ -37,7 +40,8 @@ def synthesize_bots(sequences: DataFrame, scaler: Scaler, *, k: int = NEIGHBOURS
         .join(parents, "bidder_id")
         .selectExpr("place", "bigint(rank) AS rank", "bidder_id AS parent_id", "neighbour_id")
     )
-    draws = spark.range(1, wanted + 1, numPartitions=task_count(spark)).selectExpr(
+    tasks = min(task_count(spark), wanted // _MIN_TASK_DRAWS + 1)
+    draws = spark.range(1, wanted + 1, numPartitions=tasks).selectExpr(
         "id AS sample_no",
         f"{random_choice('id', 'parent', seed, max(bot_count, 1))} AS place",
         f"{random_choice('id', 'neighbour', seed, max(min(k, bot_count - 1), 1))} AS rank",
