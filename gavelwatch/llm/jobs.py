@@ -28,12 +28,16 @@ from gavelwatch.llm.licence_templates import STANDARD_TEMPLATES, load_templates
 from gavelwatch.llm.token_counts import INSERT, TokenLedger, count_tokens
 from gavelwatch.llm.vocabularies import BYTE_BPE, MULTILINGUAL_BYTE_BPE, WORD_BPE, load_vocabulary
 from gavelwatch.llm.words import list_offsets, strings
+from gavelwatch.sources.files import literal
 
 __all__ = [
+    "align_documents",
     "align_tokenizers",
     "build_manifest",
     "encode_and_decode",
     "encode_and_decode_pieces",
+    "encode_pieces",
+    "find_changed_documents",
     "find_exact_duplicates",
     "find_near_duplicates",
     "fingerprint_documents",
@@ -44,6 +48,7 @@ __all__ = [
     "scan_licences",
     "score_documents",
     "update_token_totals",
+    "verify_documents",
 ]
 
 # The id that closes every packed document.
@@ -137,6 +142,12 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     )
 
 
+def encode_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document with its SentencePiece ids, between the begin and the end id."""
+    model = sentence_pieces.PieceModel.load(folder=tokenizer_dir)
+    return sentence_pieces.encode_documents(read_corpus_table(spark, data_dir), model)
+
+
 def encode_and_decode_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For every document, the number and digest of its SentencePiece ids, and the digest of what they decode to."""
     model = sentence_pieces.PieceModel.load(folder=tokenizer_dir)
@@ -148,6 +159,11 @@ def encode_and_decode_pieces(spark: SparkSession, data_dir: str, tokenizer_dir:
     )
 
 
+def align_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document with its byte-level and SentencePiece ids, and their groups, overlaps and links."""
+    return token_alignment.align_documents(read_corpus_table(spark, data_dir), *_aligned_tokenizers(tokenizer_dir))
+
+
 def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For every document, how its byte-level and SentencePiece tokens line up, and how usual their links are."""
 
@@ -170,6 +186,17 @@ def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return merkle_manifest.build_manifest(read_corpus_table(spark, data_dir))
 
 
+def verify_documents(spark: SparkSession, data_dir: str, manifest_dir: str, root: str) -> DataFrame:
+    """Every document with whether the stored result of ``build_manifest`` proves it to belong under a trusted root."""
+    manifest = spark.read.parquet(literal(manifest_dir))
+    return merkle_manifest.verify_documents(read_corpus_table(spark, data_dir), manifest, root)
+
+
+def find_changed_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """The rows that came or went since a result of ``build_manifest`` was stored; none if the dataset is the same."""
+    return merkle_manifest.compare_manifests(spark.read.parquet(literal(manifest_dir)), build_manifest(spark, data_dir))
+
+
 def _aligned_tokenizers(folder: str | None) -> tuple[token_alignment.ByteTokenizer, ...]:
     return token_alignment.ByteLevelTokenizer.load(folder=folder), sentence_pieces.PieceModel.load(folder=folder)
 

@@ -104,11 +104,34 @@ def verify_documents(docs: DataFrame, manifest: DataFrame, root: str, fields: Se
 
     The manifest itself need not be trusted. A changed, added or misplaced row is false, and copies are judged alike.
     """
-    proven = manifest.where(fold_proof(F.col("leaf"), F.col("proof")) == root).selectExpr("leaf", "true AS is_proven")
+    leads_to_root = _has_only_digests(F.col("proof")) & (fold_proof(F.col("leaf"), F.col("proof")) == root)
+    proven = manifest.where(leads_to_root).selectExpr("leaf", "true AS is_proven")
     leaves = settle(docs.select("doc_id", leaf_digest(fields).alias("leaf")))
     return lookup(leaves, settle(proven.distinct()), ["leaf"]).selectExpr("doc_id", "is_proven IS TRUE AS verified")
 
 
+def compare_manifests(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``(doc_id, source, leaf, change)`` for each row that the second manifest holds more or less often than the first.
+
+    ``change`` is the signed difference, so a revised or moved document gives -1 for its old leaf and 1 for its new
+    one. A source whose subroot is the same in both is ruled out whole, and its leaves are never compared. Nulls equal
+    nulls, other columns are ignored, and either manifest may be empty.
+    """
+    entries = union_all(
+        manifest.selectExpr("doc_id", "source", "leaf", "struct(source, subroot) AS tree", f"{sign}L AS change")
+        for manifest, sign in ((before, -1), (after, 1))
+    )
+    trees = entries.groupBy("tree").agg((F.min("change") == F.max("change")).alias("is_one_sided"))
+    suspects = lookup(entries, settle(trees.where("is_one_sided").select("tree")), ["tree"], "inner")
+    return suspects.groupBy("doc_id", "source", "leaf").agg(F.sum("change").alias("change")).where("change != 0")
+
+
+def _has_only_digests(proof: Column) -> Column:
+    """Other siblings could spell out a true row that quotes a forged leaf, and so pass that row off as its parent."""
+    siblings = F.flatten(F.transform(proof, lambda level: F.concat(level["before"], level["after"])))
+    return F.forall(siblings, lambda sibling: sibling.rlike(r"\A[0-9a-f]{64}\z"))
+
+
 def _with_places(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """Add each stored row's ``index`` in its group, from 0, and the group's ``width``.
 

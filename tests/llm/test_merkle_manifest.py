@@ -1,23 +1,32 @@
 """The manifest against trees built in memory."""
 
 import hashlib
+from collections import Counter
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from gavelwatch.llm.merkle_manifest import LabelQueue, build_manifest, fold_proof, verify_documents
+from gavelwatch.llm import jobs
+from gavelwatch.llm.merkle_manifest import LabelQueue, build_manifest, compare_manifests, fold_proof, verify_documents
 from tests.llm.corpus import documents, in_any_order, odd_rows
 
 FIELDS = ("doc_id", "text", "lang", "source")
 
+MANIFEST = """doc_id BIGINT, source STRING, leaf STRING, subroot STRING, root STRING,
+    proof ARRAY<STRUCT<before: ARRAY<STRING>, after: ARRAY<STRING>>>"""
+
 
 def digest(*parts):
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 
 
+def framed(row):
+    return "".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row)
+
+
 def leaf(row):
-    return digest(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+    return digest(framed(row))
 
 
 def plain_tree(nodes, fan_out):
@@ -84,6 +93,46 @@ def test_changed_rows_and_forged_entries_do_not_verify(spark):
     assert sorted(judged) == sorted((row[0], row[0] > 1) for row in rows)
 
 
+def test_a_document_that_quotes_a_forged_leaf_does_not_prove_it(spark):
+    # The attack is made up for the test: a true row quotes the forged one's digest and poses as its parent.
+    forged = (99, "never in the dataset", "en", "a")
+    carrier = (1, f"see {leaf(forged)} there", "en", "a")
+    entries = plain_manifest([carrier, (2, "Text", "en", "a")], 16)
+    *_, subroot, root, proof = entries[0]
+    head, tail = framed(carrier).split(leaf(forged))
+    entries.append((99, "a", leaf(forged), subroot, root, [([head], [tail]), *proof]))
+    manifest = spark.createDataFrame(entries, MANIFEST)
+    assert manifest.where(fold_proof(F.col("leaf"), F.col("proof")) == root).count() == 3
+    judged = verify_documents(documents(spark, [carrier, forged]), manifest, root, FIELDS)
+    assert sorted(judged.collect()) == [(1, True), (99, False)]
+
+
+@pytest.mark.parametrize("case", ["edited", "unchanged", "emptied"])
+def test_comparing_manifests_equals_comparing_all_rows(spark, as_if_huge, case):
+    before = of_sizes({"hot": 40, "same": 20, None: 3, "gone": 2}) + [(None, None, None, None)] * 3
+    added = [(0, "revised", "en", "hot"), (7, "Text 1", "en", "moved"), before[5]]
+    after = {"edited": before[2:63] + before[-1:] + added, "unchanged": before[::-1], "emptied": []}[case]
+    changes = Counter(after)
+    changes.subtract(before)
+    manifests = (spark.createDataFrame(rows and plain_manifest(rows, 16), MANIFEST) for rows in (before, after))
+    expected = [(row[0], row[3], leaf(row), change) for row, change in changes.items() if change]
+    assert in_any_order(compare_manifests(*manifests).collect()) == in_any_order(expected)
+
+
+def test_the_jobs_hold_a_folder_against_a_stored_manifest(spark, tmp_path):
+    def write(name, rows):
+        docs = documents(spark, rows).withColumn("n_chars", F.length("text"))
+        docs.write.parquet(str(tmp_path / name / "documents.parquet"))
+        return str(tmp_path / name)
+
+    rows, stored = of_sizes({"a": 3}), str(tmp_path / "manifest")
+    jobs.build_manifest(spark, write("first", rows)).write.parquet(stored)
+    later, root = write("later", [rows[0], (7, "revised", "en", "a")]), spark.read.parquet(stored).first().root
+    assert sorted(jobs.verify_documents(spark, later, stored, root).collect()) == [(0, True), (7, False)]
+    changed = jobs.find_changed_documents(spark, later, stored).select("doc_id", "change")
+    assert sorted(changed.collect()) == [(7, -1), (7, 1), (14, -1)]
+
+
 @pytest.mark.parametrize(("reverse", "expected"), [(False, [(1, 1), (3, 2), (5, 1)]), (True, [(5, 1), (3, 2), (1, 1)])])
 def test_the_queue_delivers_in_label_order(spark, reverse, expected):
     queue = LabelQueue(reverse=reverse)
