@@ -109,6 +109,11 @@ class PieceModel:
 
         return pa.array([spelling(token, piece) for token, piece in enumerate(strings(self.pieces))], pa.binary())
 
+    @cached_property
+    def is_continuation(self) -> np.ndarray:
+        """For each id, whether it is a byte that cannot start a character."""
+        return np.array([b"\x80" <= spelling < b"\xc0" for spelling in self.token_bytes.to_pylist()])
+
     @cached_property
     def _is_break(self) -> np.ndarray:
         """For two bytes, whether the second is one of _BREAKS and no piece holds them side by side."""
@@ -229,8 +234,8 @@ def encode_documents(
 def decode_ids(ids: Column, model: PieceModel) -> Column:
     """The text that the library decodes from an array of ids; null for null.
 
-    The first marker is dropped, begin and end ids give nothing, and each byte that is not UTF-8 gives U+FFFD.
-    An id outside the vocabulary raises.
+    The first marker is dropped, begin and end ids give nothing, and each byte that is not UTF-8 gives U+FFFD, as do
+    those of a character that a begin or end id interrupts. An id outside the vocabulary raises.
     """
 
     @F.arrow_udf("STRING")
@@ -241,8 +246,11 @@ def decode_ids(ids: Column, model: PieceModel) -> Column:
     def decode_some(lists: pa.Array) -> pa.Array:
         surfaces, is_marked = model.token_bytes, pc.starts_with(model.pieces, MARKER).to_numpy(zero_copy_only=False)
         flat, offsets = lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        content = joined(surfaces.take(flat), offsets)
-        visible = np.flatnonzero((pc.binary_length(surfaces).to_numpy() > 0)[flat])
+        is_visible = (pc.binary_length(surfaces).to_numpy() > 0)[flat]
+        # No character holds the byte 0xFF, so it keeps the two parts of an interrupted one apart.
+        is_cut_off = model.is_continuation[flat] & ~np.roll(is_visible, 1)
+        content = joined(surfaces.take(np.where(is_cut_off, model.processor.piece_to_id("<0xFF>"), flat)), offsets)
+        visible = np.flatnonzero(is_visible)
         starts_marked = np.append(is_marked[flat[visible]], False)[np.searchsorted(visible, offsets[:-1])]
         content = pc.if_else(starts_marked, pc.binary_replace_slice(content, 0, 1, b""), content)
         return pc.if_else(lists.is_valid(), _as_text(content), None)

@@ -54,6 +54,21 @@ def test_any_ids_decode_as_in_the_library(spark, piece_model):
         assert text == (None if ids is None else piece_model.processor.decode(ids))
 
 
+def test_a_character_that_a_control_id_interrupts_is_not_put_together(spark, piece_model):
+    spelled = [[piece_model.processor.piece_to_id(f"<0x{byte:02X}>") for byte in text.encode()] for text in "é日😀"]
+    lists = [ids[:at] + gap + ids[at:] for ids in spelled for at in range(len(ids) + 1) for gap in ([1], [2, 1], [0])]
+    rows = spark.createDataFrame(pa.table({"ids": pa.array(lists, pa.list_(pa.int32()))}))
+    decoded = rows.select("ids", decode_ids(F.col("ids"), piece_model)).collect()
+    assert in_any_order(decoded) == in_any_order((ids, piece_model.processor.decode(ids)) for ids in lists)
+
+
+def test_the_jobs_that_return_ids_give_those_of_the_library(spark, tmp_path, piece_model):
+    rows = [(1, "Café 日本  😀"), (2, None)]
+    folder, ids = write_documents(tmp_path, rows), [piece_model.processor.encode(text or "") for _, text in rows]
+    assert sorted(jobs.encode_pieces(spark, folder).collect()) == [(1, [1, *ids[0], 2]), (2, [1, 2])]
+    assert [row.b_ids for row in sorted(jobs.align_documents(spark, folder).collect())] == ids
+
+
 def test_the_job_digests_what_the_library_gives(spark, tmp_path, piece_model):
     rows, expected = odd_rows() + MARKED_ROWS, []
     for doc_id, text, *_ in rows:
