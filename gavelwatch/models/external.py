@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +19,14 @@ from gavelwatch.sources.files import literal
 
 FLAT = (MAX_LEN * len(FEATURES),)
 STEPS = (MAX_LEN, len(FEATURES))
+CHANNELS = (len(FEATURES), MAX_LEN)
 
 # A model file goes to every executor.
 MAX_FILE_BYTES = 512 * 2**20
 
-# Takes inputs of shape (bidders, *input_shape), and returns one score per bidder.
+_ONNX_FLOATS = {"tensor(float16)": np.float16, "tensor(float)": np.float32, "tensor(double)": np.float64}
+
+# Takes inputs of shape (bidders, *input_shape). Returns per bidder one score, or two: the human's and the bot's.
 Predict = Callable[[np.ndarray], np.ndarray]
 
 
@@ -34,6 +37,7 @@ class ExternalModel:
     Attributes:
         name: Names the model's output folder, so it holds only letters, digits, ``_``, ``-`` and inner dots.
         input_shape: How the 4,000 values of a bidder, step after step, are arranged; for example FLAT or STEPS.
+            With CHANNELS, which convolutions take, they come feature after feature instead. Axes of 1 may be added.
         threshold: The score above which a bidder is called a bot.
         load: Makes the function that predicts. Each Python worker calls it once, so it may be slow.
         batch_size: The most bidders that the function gets at a time.
@@ -53,35 +57,72 @@ class ExternalModel:
 
     @classmethod
     def from_onnx(cls, spark: SparkSession, path: str, name: str, threshold: float) -> "ExternalModel":
-        """An ONNX file on shared storage, with one input whose first axis is the batch. It needs ``onnxruntime``."""
+        """An ONNX file on shared storage, with one input whose first axis is the batch. It needs ``onnxruntime``.
+
+        Any axis may have been exported as fixed or as open. The scores are the first output of floating-point numbers.
+        """
         too_large = "raise_error('The model file is too large to be sent to every executor')"
         files = spark.read.format("binaryFile").load(literal(path))
         content = bytes(files.selectExpr(f"if(length <= {MAX_FILE_BYTES}, content, {too_large})").first()[0])
         shared = spark.sparkContext.broadcast(content)
-
-        def load() -> Predict:
-            session = _onnx_session(shared.value)
-            (given,) = session.get_inputs()
-            dtype = np.float64 if given.type == "tensor(double)" else np.float32
-            return lambda inputs: session.run(None, {given.name: inputs.astype(dtype)})[0]
-
-        return cls(name, tuple(_onnx_session(content).get_inputs()[0].shape[1:]), threshold, load)
+        return cls(name, open_onnx(content)[0], threshold, lambda: open_onnx(shared.value)[1])
 
     def score(self, sequences: DataFrame, scaler: Scaler) -> DataFrame:
         """Replace ``steps`` by ``score``. Rows are spread by count first, so that no padding is shuffled."""
-        load = self.load
+        load, shape = self.load, self.input_shape
 
-        def load_flat() -> Predict:
+        def load_for_steps() -> Predict:
             predict = load()
-            return lambda inputs: np.asarray(predict(inputs), np.float64).reshape(len(inputs))
+            return lambda steps: bot_scores(predict(arranged(steps, shape)), len(steps))
 
         score = predict_batch_udf(
-            load_flat, return_type=DoubleType(), batch_size=self.batch_size, input_tensor_shapes=[[*self.input_shape]]
+            load_for_steps, return_type=DoubleType(), batch_size=self.batch_size, input_tensor_shapes=[[*STEPS]]
         )
         spread = sequences.drop("bid_ids").repartition(task_count(sequences.sparkSession))
         return flatten_sequences(scale_and_pad(spread, scaler)).withColumn("score", score("features")).drop("features")
 
 
+def arranged(steps: np.ndarray, input_shape: Sequence[int]) -> np.ndarray:
+    """A batch of shape (bidders, *STEPS) as a model with this ``input_shape`` takes it."""
+    is_by_feature = tuple(size for size in input_shape if size != 1) == CHANNELS
+    return np.ascontiguousarray(steps.swapaxes(1, 2) if is_by_feature else steps).reshape(len(steps), *input_shape)
+
+
+def bot_scores(output: np.ndarray, bidders: int) -> np.ndarray:
+    """One score per bidder from what a model returned for them. Any other number of scores raises ValueError."""
+    scores = np.asarray(output, np.float64)
+    if scores.shape == (bidders, 2):
+        return scores[:, 1]
+    if scores.size != bidders:
+        raise ValueError(f"A model returned scores of shape {scores.shape} for {bidders} bidders")
+    return scores.reshape(bidders)
+
+
+def open_onnx(content: bytes) -> tuple[tuple[int, ...], Predict]:
+    """The input shape and the function of an ONNX model. It runs on one thread, as Spark runs a task per core."""
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    session = onnxruntime.InferenceSession(content, options, providers=["CPUExecutionProvider"])
+    given, *others = session.get_inputs()
+    wanted = [output.name for output in session.get_outputs() if output.type in _ONNX_FLOATS][:1]
+    if others or given.type not in _ONNX_FLOATS or not given.shape or not wanted:
+        raise ValueError("An ONNX model must take one batch of floating-point numbers, and return one")
+    batch_axis, *axes = (size if isinstance(size, int) and size > 0 else None for size in given.shape)
+
+    def run(inputs: np.ndarray) -> np.ndarray:
+        (output,) = session.run(wanted, {given.name: inputs.astype(_ONNX_FLOATS[given.type])})
+        return bot_scores(output, len(inputs))
+
+    def run_in_full_batches(inputs: np.ndarray) -> np.ndarray:
+        """The last batch is filled up with repeats, whose scores are dropped."""
+        batches = np.resize(inputs, (math.ceil(len(inputs) / batch_axis), batch_axis, *inputs.shape[1:]))
+        return np.concatenate([run(batch) for batch in batches])[: len(inputs)]
+
+    return _closed_axes(axes), run_in_full_batches if batch_axis else run
+
+
 def flat_model(tensors: Tensors, threshold: float) -> ExternalModel:
     """A one-layer network ``tanh(down(x))`` over all values, under a classifier's head."""
 
@@ -104,10 +145,8 @@ def recurrent_model(tensors: Tensors, threshold: float) -> ExternalModel:
     return ExternalModel("recurrent", STEPS, threshold, lambda: predict)
 
 
-def _onnx_session(content: bytes):
-    """A session on one thread, as Spark already runs a task per core."""
-    import onnxruntime
-
-    options = onnxruntime.SessionOptions()
-    options.intra_op_num_threads = 1
-    return onnxruntime.InferenceSession(content, options, providers=["CPUExecutionProvider"])
+def _closed_axes(axes: list[int | None]) -> tuple[int, ...]:
+    """An open axis takes what the others leave of a sequence's values."""
+    if axes.count(None) > 1:
+        raise ValueError("Besides the batch only one axis may be open, or steps cannot be told from features")
+    return tuple(size or FLAT[0] // math.prod(filter(None, axes)) for size in axes)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gavelwatch.models.external import FLAT, STEPS, ExternalModel
+from gavelwatch.models.external import CHANNELS, FLAT, STEPS, ExternalModel, arranged, bot_scores, open_onnx
 from gavelwatch.plans import serving, unlabelled
 from gavelwatch.plans.inputs_sql import LABELLED_STEPS, padded_steps, scaled, sequences
 from gavelwatch.plans.maintenance_sql import MERGED_LABELS
@@ -42,8 +42,8 @@ def predictions(name, roster, scores, threshold):
     return pa.table({**columns, "prediction": scores, "decision": (scores > threshold).astype(np.int32)})
 
 
-def onnx_product(weights):
-    """An ONNX file that multiplies flat inputs by ``weights``, written field by field as a protocol buffer."""
+def onnx_product(weights, axes=("batch", *FLAT), label_first=False):
+    """An ONNX file that multiplies flattened inputs by ``weights``, written field by field as a protocol buffer."""
 
     def varint(value):
         return bytes([value]) if value < 128 else bytes([value % 128 + 128]) + varint(value // 128)
@@ -54,13 +54,19 @@ def onnx_product(weights):
             for tag, item in fields
         )
 
-    def declared(name, width):
-        shape = message((1, message((2, b"batch"))), (1, message((1, width))))
-        return message((1, name), (2, message((1, message((1, 1), (2, shape))))))
+    def declared(name, sizes, element_type=1):
+        shape = message(*((1, message((1, size) if isinstance(size, int) else (2, size.encode()))) for size in sizes))
+        return message((1, name), (2, message((1, message((1, element_type), (2, shape))))))
 
-    node = message((1, b"x"), (1, b"w"), (2, b"y"), (4, b"MatMul"))
-    constant = message((1, weights.size), (1, 1), (2, 1), (8, b"w"), (9, weights.astype("<f4").tobytes()))
-    graph = message((1, node), (2, b"g"), (5, constant), (11, declared(b"x", weights.size)), (12, declared(b"y", 1)))
+    classes = weights.size // FLAT[0]
+    nodes = [
+        (1, message((1, b"x"), (2, b"flat"), (4, b"Flatten"))),
+        (1, message((1, b"flat"), (1, b"w"), (2, b"y"), (4, b"MatMul"))),
+        (1, message((1, b"y"), (2, b"label"), (4, b"ArgMax"), (5, message((1, b"axis"), (3, 1), (20, 2))))),
+    ]
+    outputs = [(12, declared(b"label", [axes[0], 1], 7))] * label_first + [(12, declared(b"y", [axes[0], classes]))]
+    constant = message((1, FLAT[0]), (1, classes), (2, 1), (8, b"w"), (9, weights.astype("<f4").tobytes()))
+    graph = message(*nodes, (2, b"g"), (5, constant), (11, declared(b"x", axes)), *outputs)
     return message((1, 8), (7, graph), (8, message((2, 13))))
 
 
@@ -90,10 +96,11 @@ def test_the_flat_and_the_recurrent_network(spark, odd_dir, roster, served):
     assert list(stored.read("summary").first()) == pytest.approx(summary)
 
 
-def test_fixed_linear_weights_give_the_same_in_either_shape(spark, odd_dir, roster, served):
+def test_fixed_linear_weights_give_the_same_in_every_shape(spark, odd_dir, roster, served):
     models = [
         ExternalModel("nested", STEPS, 0.1, lambda: lambda x: np.einsum("ijk,jk->i", x, WEIGHTS), batch_size=2),
         ExternalModel("column", FLAT, 0.1, lambda: lambda x: x @ WEIGHTS.reshape(-1, 1)),
+        ExternalModel("channels", CHANNELS, 0.1, lambda: lambda x: np.einsum("ikj,jk,c->ic", x, WEIGHTS, [-1, 1])),
     ]
     inputs = read_tables(spark, odd_dir, "bids", "score_roster")
     scores = (tensor(roster) * WEIGHTS).sum(axis=(1, 2))
@@ -107,6 +114,32 @@ def test_an_onnx_file_is_served(spark, odd_dir, roster, served, tmp_path):
     assert_same_rows(found, predictions("linear", roster, (tensor(roster) * WEIGHTS).sum(axis=(1, 2)), 0.4), atol=1e-4)
 
 
+@pytest.mark.parametrize("bidders", [1, 7])
+@pytest.mark.parametrize(
+    ("axes", "weights"),
+    [
+        (("batch", "steps", 8), WEIGHTS),
+        ((1, 500, 8), WEIGHTS),
+        ((3, 4000), WEIGHTS),
+        (("batch", 8, "steps"), WEIGHTS.T),
+        ((32, 1, 8, 500), WEIGHTS.T),
+        (("batch", 50, 80), np.stack([-WEIGHTS, WEIGHTS], axis=-1)),
+    ],
+    ids=["open steps", "batch of one", "batch of three", "channels", "image", "two classes"],
+)
+def test_onnx_exports_of_any_layout_score_alike(axes, weights, bidders):
+    steps = np.random.default_rng(1).normal(size=(bidders, *STEPS))
+    shape, predict = open_onnx(onnx_product(weights, axes, label_first=True))
+    np.testing.assert_allclose(predict(arranged(steps, shape)), (steps * WEIGHTS).sum(axis=(1, 2)), atol=1e-4)
+
+
+def test_what_would_have_to_be_guessed_is_refused():
+    with pytest.raises(ValueError, match="only one axis"):
+        open_onnx(onnx_product(WEIGHTS, ("batch", "rows", "columns")))
+    with pytest.raises(ValueError, match="for 4 bidders"):
+        bot_scores(np.zeros((4, 3)), 4)
+
+
 @pytest.mark.parametrize(("name", "shape", "fault"), [("../up", FLAT, "folder"), ("short", (64, 8), "4000 values")])
 def test_unusable_models_are_refused(name, shape, fault):
     with pytest.raises(ValueError, match=fault):
