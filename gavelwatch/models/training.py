@@ -101,6 +101,17 @@ def fit_to_summaries(summaries: DataFrame) -> SummaryClassifier:
     return SummaryClassifier({"terms": _newton_path(summaries)[-1]})
 
 
+def fit_summary_perceptron(data: TrainingData, hidden: Sequence[int] = HIDDEN_LAYERS) -> SummaryPipeline:
+    """The model of ``train_perceptron``, without reports."""
+    snapshots = fit_perceptron(data.summaries().where("split = 'train'"), hidden)
+    return SummaryPipeline(snapshots[max(snapshots)])
+
+
+def fit_step_classifier(data: TrainingData, hidden: Sequence[int] = ()) -> StepPipeline:
+    """The model of ``train_step_classifier``, without reports."""
+    return StepPipeline.fit(materialize(data.examples().where("split = 'train'")), data.scaler, hidden)
+
+
 def train_summary_classifier(
     data: TrainingData, dictionary: DataFrame, version: Version, tuning: Tuning | None = None
 ) -> Detector:
@@ -118,23 +129,31 @@ def train_summary_classifier(
 
 
 def train_perceptron(
-    data: TrainingData, dictionary: DataFrame, version: Version, hidden: Sequence[int] = HIDDEN_LAYERS
+    data: TrainingData,
+    dictionary: DataFrame,
+    version: Version,
+    hidden: Sequence[int] = HIDDEN_LAYERS,
+    tuning: Tuning | None = None,
 ) -> Detector:
     """Fit a perceptron to the summaries of the balanced set, and write it with its reports."""
     summaries = data.summaries()
     snapshots = fit_perceptron(summaries.where("split = 'train'"), hidden)
     version.write("loss_curve", loss_curve(snapshots, summaries))
     last = snapshots[max(snapshots)]
-    return publish_classifier(SummaryPipeline(last), data, dictionary, predict(last, summaries), version)
+    return publish_classifier(SummaryPipeline(last), data, dictionary, predict(last, summaries), version, tuning)
 
 
 def train_step_classifier(
-    data: TrainingData, dictionary: DataFrame, version: Version, hidden: Sequence[int] = ()
+    data: TrainingData,
+    dictionary: DataFrame,
+    version: Version,
+    hidden: Sequence[int] = (),
+    tuning: Tuning | None = None,
 ) -> Detector:
     """Fit a classifier to all steps of the balanced set in their order, and write it with its reports."""
     examples = materialize(data.examples())
     model = StepPipeline.fit(examples.where("split = 'train'"), data.scaler, hidden)
-    return publish_classifier(model, data, dictionary, model.score(examples, data.scaler), version)
+    return publish_classifier(model, data, dictionary, model.score(examples, data.scaler), version, tuning)
 
 
 def train_subspace(
@@ -147,12 +166,17 @@ def train_subspace(
 
 
 def publish_classifier(
-    model: Model, data: TrainingData, dictionary: DataFrame, scored: DataFrame, version: Version
+    model: Model,
+    data: TrainingData,
+    dictionary: DataFrame,
+    scored: DataFrame,
+    version: Version,
+    tuning: Tuning | None = None,
 ) -> Detector:
     """Write a fitted classifier with its reports, given its scores on all ``TrainingData.examples``."""
     scored = materialize(scored.selectExpr("bidder_id", "outcome", "split", "score", "'final' AS state"))
     version.write("overfitting", evaluation.measure_overfitting(scored, ["state"]))
-    return _publish(model, data, dictionary, scored.where("split = 'test'"), version)
+    return _publish(model, data, dictionary, scored.where("split = 'test'"), version, tuning)
 
 
 def _newton_path(summaries: DataFrame) -> list[np.ndarray]:

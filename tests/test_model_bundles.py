@@ -11,7 +11,7 @@ from gavelwatch.config import FEATURES
 from gavelwatch.models import tuning
 from gavelwatch.models.classifier import summarise
 from gavelwatch.models.detector import Detector
-from gavelwatch.models.pipelines import StepPipeline, step_vectors
+from gavelwatch.models.pipelines import StepPipeline, SummaryPipeline, step_vectors
 from gavelwatch.models.self_training import self_train
 from gavelwatch.models.training import TrainingData, fit_to_summaries
 from gavelwatch.operators.scaling import Scaler
@@ -152,6 +152,28 @@ def test_tuned_models_keep_their_threshold_and_calibration(spark, small_dir, tmp
         np.testing.assert_allclose(served.calibrated, plain_isotonic(train.score, train.outcome, served.prediction))
 
 
+@pytest.mark.parametrize(("kind", "model"), [("order_aware", StepPipeline), ("perceptron", SummaryPipeline)])
+def test_mllib_classifiers_are_tuned_and_served_at_their_own_threshold(spark, tiny_dir, tmp_path, kind, model):
+    rows = training.tune_classifier(spark, tiny_dir, str(tmp_path), kind, folds=2).toPandas()
+    train = rows[rows.split == "train"]
+    threshold = plain_threshold(train.score.to_numpy(), train.outcome.to_numpy())
+    assert sorted(train.fold.unique()) == [1, 2] and (rows.threshold == threshold).all()
+
+    detector = Detector.load(spark, str(tmp_path / f"tuned_{kind}"), "classifier")
+    assert isinstance(detector.model, model) and detector.card.threshold == threshold
+    served = detector.score(output_store(spark, str(tmp_path), "sequences").read("sequences")).toPandas()
+    test = rows[rows.split == "test"].merge(served, on=["bidder_id", "decision"])
+    assert len(test) == len(rows) - len(train) > 0
+    np.testing.assert_allclose(test.score_x, test.score_y, atol=1e-12)
+    np.testing.assert_allclose(served.calibrated, plain_isotonic(train.score, train.outcome, served.score), atol=1e-12)
+
+
+@pytest.mark.parametrize("options", [{"kind": "forest"}, {"folds": 1}])
+def test_tuning_refuses_unusable_options_before_it_reads_anything(options):
+    with pytest.raises(ValueError, match="two folds or more"):
+        training.tune_classifier(None, "nowhere", **options)
+
+
 def test_self_training_turns_the_boundary_towards_the_gap_between_two_crowds(spark):
     # The crowds lie apart along the first axis alone, but the two labelled points also differ along the second.
     truth = np.arange(400) % 2
