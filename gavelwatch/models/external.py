@@ -12,9 +12,9 @@ from pyspark.sql.types import DoubleType
 
 from gavelwatch.config import FEATURES, MAX_LEN
 from gavelwatch.models.layers import Tensors, bot_probability, linear
+from gavelwatch.models.passes import spread_for_scoring
 from gavelwatch.operators.scaling import Scaler, scale_and_pad
 from gavelwatch.operators.sequences import flatten_sequences
-from gavelwatch.operators.skew import task_count
 from gavelwatch.sources.files import literal
 
 FLAT = (MAX_LEN * len(FEATURES),)
@@ -78,7 +78,7 @@ class ExternalModel:
         score = predict_batch_udf(
             load_for_steps, return_type=DoubleType(), batch_size=self.batch_size, input_tensor_shapes=[[*STEPS]]
         )
-        spread = sequences.drop("bid_ids").repartition(task_count(sequences.sparkSession))
+        spread = spread_for_scoring(sequences.drop("bid_ids"))
         return flatten_sequences(scale_and_pad(spread, scaler)).withColumn("score", score("features")).drop("features")
 
 

@@ -21,6 +21,9 @@ MAX_SHARD_ROWS = 200_000
 # Partial sums are added in a tree with this many branches, so no process receives more of them.
 FAN_IN = 32
 
+# Scoring takes this many tasks per core at most: enough to even out slow executors and to keep a retry short.
+SCORING_WAVES = 4
+
 
 def scaled_batch(sequences: pa.Array, scaler: Scaler, dtype: type = np.float64) -> tuple[StepBatch, np.ndarray]:
     """The scaled real steps of a column of sequences, and the scaled padding step."""
@@ -29,25 +32,29 @@ def scaled_batch(sequences: pa.Array, scaler: Scaler, dtype: type = np.float64)
     return StepBatch(scaled.astype(dtype, copy=False), raw.offsets), np.array(scaler.padding, dtype)
 
 
+def spread_for_scoring(sequences: DataFrame) -> DataFrame:
+    """Deal rows out by count, as a model costs the same for a short row as for a long one.
+
+    Sized by bytes, the work would end up in a few tasks. A task streams its rows, so their number follows the cores;
+    any more would only load the model more often. A cluster that grows on demand gets all that it is set up for.
+    """
+    spark, tasks = sequences.sparkSession, task_count(sequences.sparkSession)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        tasks = min(tasks, SCORING_WAVES * spark.sparkContext.defaultParallelism)
+    return sequences.repartition(tasks)
+
+
 def measure_sequences(
     sequences: DataFrame, measure: Callable[[pa.Array], tuple[np.ndarray, ...]], *names: str
 ) -> DataFrame:
-    """Replace ``steps`` by the DOUBLE columns that ``measure`` computes from a batch of them.
-
-    A model costs the same for a short row as for a long one, so rows are spread by count. Sized by
-    bytes, the work would end up in a few tasks.
-    """
+    """Replace ``steps`` by the DOUBLE columns that ``measure`` computes from a batch of them."""
 
     @F.arrow_udf(f"STRUCT<{', '.join(f'{name}: DOUBLE' for name in names)}>")
     def measured(steps: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays([column.astype(np.float64) for column in measure(steps)], names)
 
     kept = [name for name in sequences.columns if name not in ("steps", "bid_ids")]
-    return (
-        sequences.repartition(task_count(sequences.sparkSession))
-        .select(*kept, measured("steps").alias("measured"))
-        .select(*kept, "measured.*")
-    )
+    return spread_for_scoring(sequences).select(*kept, measured("steps").alias("measured")).select(*kept, "measured.*")
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from gavelwatch.models.external import CHANNELS, FLAT, STEPS, ExternalModel, arranged, bot_scores, open_onnx
+from gavelwatch.models.passes import SCORING_WAVES, spread_for_scoring
 from gavelwatch.plans import serving, unlabelled
 from gavelwatch.plans.inputs_sql import LABELLED_STEPS, padded_steps, scaled, sequences
 from gavelwatch.plans.maintenance_sql import MERGED_LABELS
@@ -15,7 +16,7 @@ from gavelwatch.sources.store import output_store
 from gavelwatch.sources.tables import read_tables
 from tests import dense
 from tests.marketplace import write_table
-from tests.support import assert_same_rows, run_sql, tensor
+from tests.support import assert_same_rows, plan_of, run_sql, settings, tensor
 
 ROSTER_INPUTS = f"""
 WITH {LABELLED_STEPS}, {padded_steps("roster_steps", "score_roster", "training_codes", "history")},
@@ -146,6 +147,12 @@ def test_unusable_models_are_refused(name, shape, fault):
         ExternalModel(name, shape, 0.5, lambda: np.sum)
 
 
+def test_scoring_tasks_follow_the_cores_and_not_the_size_of_the_log(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        plan = plan_of(spread_for_scoring(spark.range(10)))
+    assert f"RoundRobinPartitioning({SCORING_WAVES * spark.sparkContext.defaultParallelism})" in plan
+
+
 def test_the_review_queue_ranks_every_undecided_bidder(spark, as_if_huge, odd_dir, tmp_path):
     decided = f"SELECT bidder_id FROM ({MERGED_LABELS}) WHERE outcome IS NOT NULL"
     counts = f"SELECT bidder_id, count(*) AS total_bids FROM bids WHERE bidder_id NOT IN ({decided}) GROUP BY 1"
