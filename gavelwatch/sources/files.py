@@ -4,7 +4,7 @@ They go through Hadoop's client, so every path that Spark can read works here to
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -19,6 +19,7 @@ class SharedPath:
     """A path on the storage that the cluster shares."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -30,6 +31,20 @@ class SharedPath:
         """Whether a single file is there."""
         return self._file_system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file."""
+        return self._file_system.getFileStatus(self._path).getLen()
+
+    def mounted_at(self) -> str | None:
+        """The path by which the operating system knows this one, if it does."""
+        uri = self._file_system.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
+    def children(self, prefix: str) -> list["SharedPath"]:
+        """The entries of a folder whose names start with ``prefix``."""
+        paths = (status.getPath() for status in self._file_system.listStatus(self._path))
+        return [SharedPath(self._spark, path.toString()) for path in paths if path.getName().startswith(prefix)]
+
     def names_from_last(self) -> Iterator[str]:
         """The names of the files or folders that this path matches as a glob pattern, in descending order."""
         found = self._file_system.globStatus(self._path) or []
@@ -52,6 +67,25 @@ class SharedPath:
         if not self._file_system.rename(draft, self._path):
             raise OSError(f"Could not create {self._path}")
 
+    def create_from(self, parts: Sequence["SharedPath"]) -> None:
+        """Create a file from non-empty drafts in its folder, end to end, which may use them up.
+
+        HDFS only relinks their blocks. On storage that cannot, the bytes are streamed through a small buffer.
+        """
+        first, *others = parts
+        if others and self._file_system.hasPathCapability(self._path, "fs.capability.paths.concat"):
+            path_class = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+            sources = self._spark.sparkContext._gateway.new_array(path_class, len(others))
+            for index, part in enumerate(others):
+                sources[index] = part._path
+            self._file_system.concat(first._path, sources)
+            first.rename(self)
+            return
+        with closing(self._file_system.create(self._path, False)) as sink:
+            for part in parts:
+                with closing(self._file_system.open(part._path)) as source:
+                    source.transferTo(sink)
+
     def rename(self, target: "SharedPath") -> None:
         """Give a finished draft its final name."""
         if not self._file_system.rename(self._path, target._path):
