@@ -1,6 +1,6 @@
 """Moving batches of sequences between Arrow and NumPy inside a task, without per-row Python."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,11 @@ class StepBatch:
         cells = pc.list_flatten(sequences, recursive=True).to_numpy()
         return cls(cells.reshape(-1, width), np.concatenate([[0], np.cumsum(lengths)]))
 
+    @classmethod
+    def of(cls, sequences: Sequence[np.ndarray]) -> "StepBatch":
+        """From one or more arrays of steps."""
+        return cls(np.concatenate(sequences), np.cumsum([0, *map(len, sequences)]))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

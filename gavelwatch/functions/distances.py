@@ -4,6 +4,7 @@ A scaler's mean cancels in a difference. A sequence is therefore just its real s
 ``weights``, the inverse scales, followed by zeros.
 """
 
+import hashlib
 from collections import Counter
 
 import numpy as np
@@ -17,7 +18,9 @@ from gavelwatch.functions.arrow import StepBatch
 _LENGTH_WEIGHT = 32
 _CURVE_BITS = 9
 
+# Only this many pairs, or sequences, are padded at a time, whatever the size of a block.
 _CHUNK = 64
+_TILE = 128
 _SCREEN_CHUNK = 256
 
 
@@ -52,22 +55,27 @@ def within_reach(queries: pa.Table, candidates: pa.Table, width: int) -> tuple[n
 
     A query is compared only with the candidates whose ``cell`` is among its ``cells``.
     """
-    (own, own_errors), (others, other_errors) = (_unsketched(side["sketch"], width) for side in (queries, candidates))
-    shared = min(own.shape[1], others.shape[1])
+    own, own_errors = _unsketched(queries["sketch"], width)
+    offered = candidates["sketch"].combine_chunks()
     # Shrinking the norms by this much outweighs all rounding in single precision.
-    slack = 1 - 2 * (max(own.shape[1], others.shape[1]) + 8) * np.finfo(np.float32).eps
-    own_norms, other_norms = slack * np.vecdot(own, own), slack * np.vecdot(others, others)
+    slack = 1 - 2 * (max(own.shape[1], _most_cells(offered, width)) + 8) * np.finfo(np.float32).eps
+    own_norms = slack * np.vecdot(own, own)
     reach = queries["radius"].to_numpy() + own_errors
-    asks, is_asked = np.zeros(len(own), bool), np.zeros(len(others), bool)
-    askers, wanted = (part(queries["cells"]).to_numpy() for part in (pc.list_parent_indices, pc.list_flatten))
+    asks, is_asked = np.zeros(len(own), bool), np.zeros(len(offered), bool)
+    wanted, ends = pc.list_flatten(queries["cells"]).to_numpy(), np.cumsum(pc.list_value_length(queries["cells"]))
     cells = candidates["cell"].to_numpy()
     for cell in np.unique(cells):
-        members, visitors = np.flatnonzero(cells == cell), askers[wanted == cell]
-        for rows in np.array_split(visitors, len(visitors) // _SCREEN_CHUNK + 1):
-            bounds = own_norms[rows, None] + other_norms[members] - 2 * own[rows, :shared] @ others[members, :shared].T
-            is_near = bounds <= np.square(reach[rows, None] + other_errors[members])
-            asks[rows] |= is_near.any(axis=1)
-            is_asked[members] |= is_near.any(axis=0)
+        visitors = np.searchsorted(ends, np.flatnonzero(wanted == cell), side="right")
+        if not len(visitors):
+            continue
+        for members in _tiles(np.flatnonzero(cells == cell), _SCREEN_CHUNK):
+            others, other_errors = _unsketched(offered.take(members), width)
+            other_norms, shared = slack * np.vecdot(others, others), min(own.shape[1], others.shape[1])
+            for rows in _tiles(visitors, _SCREEN_CHUNK):
+                bounds = own_norms[rows, None] + other_norms - 2 * (own[rows, :shared] @ others[:, :shared].T)
+                is_near = bounds <= np.square(reach[rows, None] + other_errors)
+                asks[rows] |= is_near.any(axis=1)
+                is_asked[members] |= is_near.any(axis=0)
     return asks, is_asked
 
 
@@ -79,38 +87,78 @@ def closest(queries: pa.Table, candidates: pa.Table, weights: np.ndarray, k: int
     """
     if not len(queries) or not len(candidates):
         return _pair_table(queries, candidates, [])
-    candidates = _without_surplus_copies(candidates.sort_by("bidder_id"), len(weights), k)
-    asking, offered = (StepBatch.from_arrow(side["steps"], len(weights)) for side in (queries, candidates))
+    asking, offered = (_in_place(side["steps"], len(weights)) for side in (queries, candidates))
+    by_id = pc.sort_indices(candidates["bidder_id"]).to_numpy().astype(int)
+    id_ranks, hosts = np.argsort(by_id), _by_length(offered, _without_surplus_copies(offered, by_id, k))
     own_column = pc.index_in(queries["bidder_id"], candidates["bidder_id"]).fill_null(-1).to_numpy()
     limits = np.square(queries["radius"].to_numpy())
     metric = np.square(weights)
-    width = max(asking.lengths.max(), offered.lengths.max())
-    others = offered.dense(width)
-    other_norms = np.einsum("ijk,ijk->ik", others, others) @ metric
-    last = min(k, len(others)) - 1
+    other_norms = np.concatenate([_norms(_padded(offered, tile), metric) for tile in _tiles(hosts, _TILE)])
+    last = min(k, len(hosts)) - 1
 
     found = []
-    for start, chunk in zip(range(0, len(asking), _CHUNK), asking.chunks(_CHUNK), strict=True):
-        own, part = chunk.dense(width), slice(start, start + len(chunk))
-        own_norms = np.einsum("ijk,ijk->ik", own, own) @ metric
-        products = (own * metric).reshape(len(own), -1) @ others.reshape(len(others), -1).T
-        is_other = own_column[part, None] != np.arange(len(others))
+    for part in _tiles(_by_length(asking, np.arange(len(asking))), _TILE):
+        own = _padded(asking, part)
+        own_norms, weighted = _norms(own, metric), own * metric
+        products = np.hstack([_products(weighted, _padded(offered, tile)) for tile in _tiles(hosts, _TILE)])
+        is_other = own_column[part, None] != hosts
         estimates = np.where(is_other, own_norms[:, None] + other_norms - 2 * products, np.inf)
         cut = np.minimum(np.partition(estimates, last, axis=1)[:, last], limits[part])
         margin = 1e-11 * (own_norms + other_norms.max())
-        rows, columns = np.nonzero(is_other & (estimates <= (cut + margin)[:, None]))
+        rows, places = np.nonzero(is_other & (estimates <= (cut + margin)[:, None]))
 
-        distances = _distances(own, rows, others, columns, metric)
-        order = np.lexsort((columns, distances, rows))
+        columns = hosts[places]
+        distances = _distances(asking, part[rows], offered, columns, metric)
+        order = np.lexsort((id_ranks[columns], distances, rows))
         best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        found.append((rows[best] + start, columns[best], distances[best]))
+        found.append((part[rows[best]], columns[best], distances[best]))
     return _pair_table(queries, candidates, found)
 
 
-def _unsketched(column: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _in_place(column: pa.ChunkedArray, width: int) -> list[np.ndarray]:
+    """Each sequence as a view of the memory that it arrived in."""
+    batches = (StepBatch.from_arrow(chunk, width) for chunk in column.chunks)
+    return [batch[row] for batch in batches for row in range(len(batch))]
+
+
+def _by_length(sequences: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    return rows[np.argsort([len(sequences[row]) for row in rows], kind="stable")]
+
+
+def _tiles(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
+
+
+def _padded(sequences: list[np.ndarray], rows: np.ndarray, least_steps: int = 0) -> np.ndarray:
+    chosen = [sequences[row] for row in rows]
+    padded = np.zeros((len(chosen), max(least_steps, *map(len, chosen)), chosen[0].shape[1]))
+    for place, steps in enumerate(chosen):
+        padded[place, : len(steps)] = steps
+    return padded
+
+
+def _norms(padded: np.ndarray, metric: np.ndarray) -> np.ndarray:
+    return np.einsum("ijk,ijk->ik", padded, padded) @ metric
+
+
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """All inner products of two tiles. Beyond the shorter one, every term is zero."""
+    shared = min(left.shape[1], right.shape[1])
+    return left[:, :shared].reshape(len(left), -1) @ right[:, :shared].reshape(len(right), -1).T
+
+
+def _header_bytes(width: int) -> int:
+    return 8 * (2 * width + 1)
+
+
+def _most_cells(column: pa.Array | pa.ChunkedArray, width: int) -> int:
+    return pc.max(pc.binary_length(column)).as_py() - _header_bytes(width)
+
+
+def _unsketched(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The flat cells that sketches stand for, and how far each row may be from its sequence."""
-    header_bytes = 8 * (2 * width + 1)
-    cells = np.zeros((len(column), pc.max(pc.binary_length(column)).as_py() - header_bytes), np.float32)
+    header_bytes = _header_bytes(width)
+    cells = np.zeros((len(column), _most_cells(column, width)), np.float32)
     errors = np.empty(len(column))
     for row, sketch in enumerate(column.to_pylist()):
         header, codes = np.frombuffer(sketch[:header_bytes]), np.frombuffer(sketch, np.uint8, offset=header_bytes)
@@ -119,25 +167,25 @@ def _unsketched(column: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.nda
     return cells, errors
 
 
-def _without_surplus_copies(candidates: pa.Table, width: int, k: int) -> pa.Table:
+def _without_surplus_copies(sequences: list[np.ndarray], by_id: np.ndarray, k: int) -> np.ndarray:
     """Of equal sequences in id order, only the first ``k + 1`` can be among anyone's nearest."""
-    batch = StepBatch.from_arrow(candidates["steps"], width)
     seen: Counter[bytes] = Counter()
     kept = []
-    for row in range(len(batch)):
-        cells = batch[row].tobytes()
-        seen[cells] += 1
-        kept.append(seen[cells] <= k + 1)
-    return candidates if all(kept) else candidates.filter(kept)
+    for row in by_id:
+        digest = hashlib.sha256(sequences[row].tobytes()).digest()
+        seen[digest] += 1
+        kept.append(seen[digest] <= k + 1)
+    return by_id[kept]
 
 
 def _distances(
-    left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray, metric: np.ndarray
+    left: list[np.ndarray], rows: np.ndarray, right: list[np.ndarray], columns: np.ndarray, metric: np.ndarray
 ) -> np.ndarray:
     distances = np.empty(len(rows))
     for start in range(0, len(rows), _CHUNK):
         part = slice(start, start + _CHUNK)
-        differences = left[rows[part]] - right[columns[part]]
+        differences = _padded(left, rows[part], max(len(right[column]) for column in columns[part]))
+        differences -= _padded(right, columns[part], differences.shape[1])
         distances[part] = np.sqrt((np.square(differences).sum(axis=1) * metric).sum(axis=1))
     return distances
 

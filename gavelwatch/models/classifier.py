@@ -30,6 +30,7 @@ HIDDEN_LAYERS = (32,)
 TOLERANCE = 1e-5
 
 _MIN_SHARD_ROWS = 2_000
+_SUMMARY_CHUNK = 128
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,17 @@ class SummaryClassifier:
 
 
 def summarise(sequences: DataFrame, scaler: Scaler, n_steps: int = MAX_LEN) -> DataFrame:
-    """Replace ``steps`` by the array ``inputs``, row by row.
+    """Replace ``steps`` by the array ``inputs``, the sequence's row of ``summary_matrix``."""
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def inputs(steps: pa.Array) -> pa.Array:
+        return to_list_array(summary_matrix(StepBatch.from_arrow(steps, len(scaler.features)), scaler, n_steps))
+
+    return sequences.withColumn("inputs", inputs("steps")).drop("steps", "bid_ids")
+
+
+def summary_matrix(sequences: StepBatch, scaler: Scaler, n_steps: int = MAX_LEN) -> np.ndarray:
+    """One row of classifier inputs per unscaled sequence.
 
     It holds the log length, each feature's mean over the padded sequence, and its mean and spread
     over the real steps. The last two are left out for time: interpolating with padding gives
@@ -60,17 +71,15 @@ def summarise(sequences: DataFrame, scaler: Scaler, n_steps: int = MAX_LEN) -> D
     """
     is_kept = np.array(scaler.features) != "time"
 
-    @F.arrow_udf("ARRAY<DOUBLE>")
-    def inputs(steps: pa.Array) -> pa.Array:
-        batch = StepBatch.from_arrow(steps, len(scaler.features))
+    def rows(batch: StepBatch) -> np.ndarray:
         means = batch.means()
         deviations = StepBatch(np.square(batch.steps - np.repeat(means, batch.lengths, axis=0)), batch.offsets)
         pooled = (means * batch.lengths[:, None] / n_steps - scaler.mean) / scaler.scale
         real = np.array([means - scaler.mean, np.sqrt(deviations.means())]) / scaler.scale
         # The inverse hyperbolic sine tames long tails, above all that of the gaps.
-        return to_list_array(np.column_stack([np.log1p(batch.lengths), pooled, *np.arcsinh(real[..., is_kept])]))
+        return np.column_stack([np.log1p(batch.lengths), pooled, *np.arcsinh(real[..., is_kept])])
 
-    return sequences.withColumn("inputs", inputs("steps")).drop("steps", "bid_ids")
+    return np.vstack(list(map(rows, sequences.chunks(_SUMMARY_CHUNK))))
 
 
 def fit_logistic(examples: DataFrame) -> LogisticRegressionModel:

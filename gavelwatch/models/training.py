@@ -6,6 +6,7 @@ bidders alone. Nothing that a model learns from has seen a test bidder.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -13,7 +14,14 @@ from pyspark.sql import DataFrame
 
 from gavelwatch.config import AUTOENCODER, FEATURES, HUMAN
 from gavelwatch.functions.sql import array, double
-from gavelwatch.models.classifier import HIDDEN_LAYERS, SummaryClassifier, fit_perceptron, predict, summarise
+from gavelwatch.models.classifier import (
+    HIDDEN_LAYERS,
+    SummaryClassifier,
+    fit_perceptron,
+    predict,
+    summarise,
+    summary_matrix,
+)
 from gavelwatch.models.detector import Detector, Model, Tuning
 from gavelwatch.models.linear import probability, trace_logistic
 from gavelwatch.models.pipelines import StepPipeline, SummaryPipeline
@@ -24,13 +32,15 @@ from gavelwatch.operators.sampling import assign_split
 from gavelwatch.operators.scaling import Scaler, fit_scaler
 from gavelwatch.operators.sequences import unfold_steps
 from gavelwatch.operators.smote import synthesize_bots
-from gavelwatch.session import side_by_side
+from gavelwatch.session import side_by_side, small_batches
 from gavelwatch.sources.frames import small_frame, union_all
 from gavelwatch.sources.scratch import materialize
 from gavelwatch.sources.store import Version
 
 EXAMPLE_ID = "concat('bidder:', bidder_id) AS example_id"
 
+_AS_SYNTHETIC = ("concat('synthetic:', sample_no) AS example_id", "1 AS outcome", "'train' AS split")
+
 
 @dataclass(frozen=True)
 class TrainingData:
@@ -72,20 +82,16 @@ class TrainingData:
         and ``neighbour_id`` they were made from.
         """
         synthetic = synthesize_bots(self.training, self.scaler).selectExpr(
-            "concat('synthetic:', sample_no) AS example_id",
-            "1 AS outcome",
-            "'train' AS split",
-            "length",
-            "steps",
-            "parent_id",
-            "neighbour_id",
+            *_AS_SYNTHETIC, "length", "steps", "parent_id", "neighbour_id"
         )
         return self.sequences.selectExpr(EXAMPLE_ID, "*").unionByName(synthetic, allowMissingColumns=True)
 
     def summaries(self) -> DataFrame:
         """The ``examples`` as a stored table of classifier ``inputs``."""
-        examples = self.examples().select("example_id", "bidder_id", "outcome", "split", "steps")
-        return materialize(summarise(examples, self.scaler))
+        real = summarise(self.sequences.selectExpr(EXAMPLE_ID, "bidder_id", "outcome", "split", "steps"), self.scaler)
+        with small_batches(self.sequences.sparkSession):
+            synthetic = synthesize_bots(self.training, self.scaler, summary=partial(summary_matrix, scaler=self.scaler))
+            return materialize(union_all([real, synthetic.selectExpr(*_AS_SYNTHETIC, "inputs")]))
 
 
 def loss_curve(snapshots: dict[int, PipelineModel], summaries: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from gavelwatch.functions.sql import exprs
 from gavelwatch.operators.ordering import number_rows
 from gavelwatch.operators.pivot_index import CELL_ROWS, PivotIndex, build_index
 from gavelwatch.operators.skew import lookup, salted_join, task_count, with_few_partials
+from gavelwatch.session import small_batches
 from gavelwatch.sources.frames import union_all
 from gavelwatch.sources.scratch import materialize
 
@@ -37,6 +38,9 @@ NEIGHBOURS = 5
 BLOCK_ROWS = (64, 2048)
 EXACT_BLOCK_ROWS = (512, 4096)
 
+# A query may reach thousands of cells, so visits are planned for this many queries at a time.
+_PLANNED_ROWS = 128
+
 _PAIRS = "bidder_id STRING, neighbour_id STRING, distance DOUBLE"
 
 # A sequence's part in the visit of one party of queries to a block. A candidate has no radius.
@@ -66,7 +70,8 @@ def nearest_neighbours(
     if search.blocks == 1:
         pairs = search.within_blocks(points.selectExpr("*", "0 AS curve", "0 AS block"), curves=1)
     else:
-        pairs = _each_once(search.exact(points, cell_rows) if exact else search.approximate(points))
+        with small_batches(sequences.sparkSession):
+            pairs = _each_once(search.exact(points, cell_rows) if exact else search.approximate(points))
     return _nearest(pairs, k)
 
 
@@ -180,8 +185,11 @@ class _Search:
 
         @F.arrow_udf("ARRAY<STRUCT<visited: INT, cells: ARRAY<INT>>>")
         def plan_visits(steps: pa.Array, radii: pa.Array, homes: pa.Array) -> pa.Array:
-            rows, cells = index.cells_in_reach(StepBatch.from_arrow(steps, len(weights)), radii.to_numpy())
-            return _by_block(rows, cells, index.sizes, block_rows, homes.to_numpy())
+            plans = []
+            for number, chunk in enumerate(StepBatch.from_arrow(steps, len(weights)).chunks(_PLANNED_ROWS)):
+                radius, home = (side.slice(number * _PLANNED_ROWS, len(chunk)).to_numpy() for side in (radii, homes))
+                plans.append(_by_block(*index.cells_in_reach(chunk, radius), index.sizes, block_rows, home))
+            return pa.concat_arrays(plans)
 
         def screen(queries: pa.Table, candidates: pa.Table) -> pa.Table:
             if not len(queries) or not len(candidates):

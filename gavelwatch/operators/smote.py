@@ -4,10 +4,18 @@ Interpolating commutes with scaling, so synthetic sequences are made from unscal
 and afterwards treated like any other. Only the choice of neighbours needs the scaler.
 """
 
+from collections.abc import Callable, Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gavelwatch.config import BOT, EXACT_NEIGHBOURS, SEED
+from gavelwatch.functions.arrow import StepBatch, to_list_array
 from gavelwatch.functions.draws import random_choice, random_fraction
+from gavelwatch.functions.sql import exprs
 from gavelwatch.functions.steps import interpolated
 from gavelwatch.operators.labels import class_sizes, class_subset
 from gavelwatch.operators.neighbours import NEIGHBOURS, nearest_neighbours
@@ -19,13 +27,25 @@ from gavelwatch.sources.scratch import materialize
 # Fewer synthetic bots than this are not worth a task, or a file, of their own.
 _MIN_TASK_DRAWS = 400
 
+# A pair of real bots is fetched once for about this many of its draws, and a task holds this many bots at a time.
+_PAIR_DRAWS = 16
+_CHUNK = 64
+
+# From some sequences to one row of numbers for each.
+Summary = Callable[[StepBatch], np.ndarray]
+
 
-def synthesize_bots(sequences: DataFrame, scaler: Scaler, *, k: int = NEIGHBOURS, seed: int = SEED) -> DataFrame:
+def synthesize_bots(
+    sequences: DataFrame, scaler: Scaler, *, k: int = NEIGHBOURS, seed: int = SEED, summary: Summary | None = None
+) -> DataFrame:
     """As many synthetic bots as make the classes of a stored table of sequences equal in size.
 
     Returns ``(sample_no, parent_id, neighbour_id, weight, length, steps)``, and no rows if there
     are fewer than two bots or no fewer bots than humans. For a class too large for the exact
     search, a session setting allows approximate neighbours.
+
+    With a ``summary``, the task that makes a bot's steps replaces them by the array ``inputs`` at once. The synthetic
+    steps, many times the size of the real ones, then never pile up or move.
     """
     spark = sequences.sparkSession
     exact = spark.conf.get(*EXACT_NEIGHBOURS).lower() != "false"
@@ -40,22 +60,25 @@ def synthesize_bots(sequences: DataFrame, scaler: Scaler, *, k: int = NEIGHBOURS
         .join(parents, "bidder_id")
         .selectExpr("place", "bigint(rank) AS rank", "bidder_id AS parent_id", "neighbour_id")
     )
+    ranks = max(min(k, bot_count - 1), 1)
     tasks = min(task_count(spark), wanted // _MIN_TASK_DRAWS + 1)
     draws = spark.range(1, wanted + 1, numPartitions=tasks).selectExpr(
         "id AS sample_no",
         f"{random_choice('id', 'parent', seed, max(bot_count, 1))} AS place",
-        f"{random_choice('id', 'neighbour', seed, max(min(k, bot_count - 1), 1))} AS rank",
+        f"{random_choice('id', 'neighbour', seed, ranks)} AS rank",
         f"{random_fraction('id', 'weight', seed)} AS weight",
     )
     drawn = lookup(draws, links, ["place", "rank"], "inner")
 
     step_bytes = 8 * width + 24
     size = bots.selectExpr(f"nvl(sum(octet_length(bidder_id) + length * {step_bytes}), 0)").collect()[0][0]
-    samples = drawn
-    for end in ("parent", "neighbour"):
-        steps = bots.selectExpr(f"bidder_id AS {end}_id", f"steps AS {end}_steps")
-        samples = lookup(samples, steps, [f"{end}_id"], "inner", dimension_bytes=size, like=drawn)
-    return samples.selectExpr(
+    if summary:
+        portion = f"sample_no DIV {max(bot_count, 1) * ranks * _PAIR_DRAWS} AS portion"
+        per_pair = drawn.selectExpr("*", portion).groupBy("parent_id", "neighbour_id", "portion")
+        pairs = materialize(per_pair.agg(*exprs("sort_array(collect_list(struct(sample_no, weight))) AS draws")))
+        spread = pairs.repartition(tasks, "parent_id", "neighbour_id", "portion")
+        return _summarised(_with_ends(spread, materialize(_packed(bots, width)), size, like=pairs), width, summary)
+    return _with_ends(drawn, bots, size, like=drawn).selectExpr(
         "sample_no",
         "parent_id",
         "neighbour_id",
@@ -63,3 +86,50 @@ def synthesize_bots(sequences: DataFrame, scaler: Scaler, *, k: int = NEIGHBOURS
         "greatest(size(parent_steps), size(neighbour_steps)) AS length",
         f"{interpolated('parent_steps', 'neighbour_steps', 'weight', width)} AS steps",
     )
+
+
+def _with_ends(pairs: DataFrame, bots: DataFrame, size: int, like: DataFrame) -> DataFrame:
+    """Add ``parent_steps`` and ``neighbour_steps`` from bots of ``size`` bytes."""
+    for end in ("parent", "neighbour"):
+        steps = bots.selectExpr(f"bidder_id AS {end}_id", f"steps AS {end}_steps")
+        pairs = lookup(pairs, steps, [f"{end}_id"], "inner", dimension_bytes=size, like=like)
+    return pairs
+
+
+def _packed(bots: DataFrame, width: int) -> DataFrame:
+    """The steps as the bytes of their cells, which Spark moves in one piece instead of value by value."""
+
+    @F.arrow_udf("BINARY")
+    def pack(steps: pa.Array) -> pa.Array:
+        batch = StepBatch.from_arrow(steps, width)
+        return pa.array([batch[row].tobytes() for row in range(len(batch))], pa.binary())
+
+    return bots.select("bidder_id", pack("steps").alias("steps"))
+
+
+def _summarised(pairs: DataFrame, width: int, summary: Summary) -> DataFrame:
+    """One row for each of the ``draws`` of a pair with packed ends."""
+
+    @F.arrow_udf("ARRAY<ARRAY<DOUBLE>>")
+    def inputs(parents: pa.Array, neighbours: pa.Array, weights: pa.Array) -> pa.Array:
+        made = batched(_between(parents, neighbours, weights, width), _CHUNK)
+        rows = to_list_array(np.vstack([summary(StepBatch.of(chunk)) for chunk in made]))
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(weights.value_lengths())).astype(np.int32), rows)
+
+    length = f"int(greatest(length(parent_steps), length(neighbour_steps)) DIV {8 * width}) AS length"
+    # No pair is without draws, but for a plain inline Spark may check that by running the function twice.
+    return (
+        pairs.withColumn("inputs", inputs("parent_steps", "neighbour_steps", "draws.weight"))
+        .selectExpr("parent_id", "neighbour_id", length, "inline_outer(arrays_zip(draws, inputs))")
+        .select("draws.sample_no", "parent_id", "neighbour_id", "draws.weight", "length", "inputs")
+    )
+
+
+def _between(parents: pa.Array, neighbours: pa.Array, weights: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The ``interpolated`` steps for each weight of each pair."""
+    for *ends, shares in zip(parents, neighbours, weights.to_pylist(), strict=True):
+        parent, neighbour = (np.frombuffer(end.as_buffer()) for end in ends)
+        x, z = np.zeros((2, max(len(parent), len(neighbour))))
+        x[: len(parent)], z[: len(neighbour)] = parent, neighbour
+        for share in shares:
+            yield (x + share * (z - x)).reshape(-1, width)

@@ -1,5 +1,7 @@
 """Starting a Spark session, and running independent jobs on it side by side."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,6 +25,12 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
+# Spark's own bound is 64 MB, and a worker holds several times its batch.
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(4 * 2**20))
+
+_batch_lock = threading.Lock()
+_batch_scopes: Counter[SparkSession] = Counter()
+
 
 def get_session(app_name: str = "gavelwatch") -> SparkSession:
     """The session for command-line runs. Master, sizes and folders come from ``spark-submit``."""
@@ -43,6 +51,30 @@ def observing_session(spark: SparkSession) -> Iterator[SparkSession]:
         spark.createDataFrame([], "nothing INT")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the block's actions hand long sequences to Python a few megabytes at a time.
+
+    Blocks may overlap in several threads; the last to end leaves the session as it was. A bound that the user has
+    set stays in force.
+    """
+    name, size = BATCH_BYTES
+    with _batch_lock:
+        is_ours = spark in _batch_scopes or spark.conf.get(name, None) is None
+        if is_ours:
+            spark.conf.set(name, size)
+            _batch_scopes[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _batch_lock:
+                _batch_scopes[spark] -= 1
+                if not _batch_scopes[spark]:
+                    del _batch_scopes[spark]
+                    spark.conf.unset(name)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run a few independent actions at once, so that one's tasks fill the gaps of another's."""
     with ThreadPoolExecutor(len(actions)) as pool:

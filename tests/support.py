@@ -1,5 +1,6 @@
 """Running SQL on a data folder, and comparing results regardless of row order."""
 
+import tracemalloc
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -87,6 +88,15 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def peak_bytes(action):
+    """The result of an action, and the most memory that Python and NumPy held for it at once."""
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def _sorted(rows):
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     scalars = [field for field in table.schema if not pa.types.is_nested(field.type)]
