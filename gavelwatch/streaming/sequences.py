@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from functools import partial
-from itertools import pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -130,8 +130,8 @@ def _in_state_order(bids: DataFrame, is_new: bool) -> DataFrame:
 
 def _merge(kept: Rows, chunks: Iterable[Rows], *, once: bool) -> tuple[Rows, Rows]:
     """Rows start with ``(time, bid_id, is_new)``. A bid that was seen before is either kept or too late to be now."""
-    for arrivals in chunks:
-        merged = pairwise([(), *sorted(kept + arrivals)])
+    for arrivals in batched(chain.from_iterable(chunks), MAX_LEN):
+        merged = pairwise([(), *sorted([*kept, *arrivals])])
         kept = [bid for before, bid in merged if not (once and bid[2] and bid[:2] == before[:2])][:MAX_LEN]
     numbered = [(*bid, pos) for pos, bid in enumerate(kept, start=1)] if any(bid[2] for bid in kept) else []
     return [(*bid[:2], False, *bid[3:]) for bid in kept], numbered

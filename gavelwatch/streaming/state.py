@@ -6,13 +6,18 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-# A task combines this many rows at a time.
+# A task combines this many rows at a time, or fewer if they take this many bytes.
 COMBINED_ROWS = 500_000
+COMBINED_BYTES = 16 * 2**20
+
+# As Python objects, rows take several times their size in Arrow, so only this many are converted at a time.
+_PACKED_ROWS = 10_000
 
 _PACKED = "bidder_id STRING, rows STRING"
 
@@ -30,11 +35,7 @@ def combine_in_tasks(rows: DataFrame, combine: Callable[[pa.Table], pa.Table], s
 
     def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
-            portion, count = [first], len(first)
-            while count < COMBINED_ROWS and (batch := next(batches, None)) is not None:
-                portion.append(batch)
-                count += len(batch)
-            yield from combine(pa.Table.from_batches(portion)).to_batches()
+            yield from combine(_portion(first, batches)).to_batches()
 
     return rows.mapInArrow(in_portions, schema)
 
@@ -45,15 +46,8 @@ def distinct_rows(table: pa.Table) -> pa.Table:
 
 
 def pack_by_bidder(rows: DataFrame, combine: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """``combine_in_tasks``, and then a single row for what is left of each bidder. ``bidder_id`` must come first."""
-
-    def pack(table: pa.Table) -> pa.Table:
-        by_bidder = defaultdict(list)
-        for bidder, *row in zip(*(column.to_numpy().tolist() for column in combine(table).columns), strict=True):
-            by_bidder[bidder].append(row)
-        return pa.table({"bidder_id": list(by_bidder), "rows": list(map(json.dumps, by_bidder.values()))})
-
-    return combine_in_tasks(rows, pack, _PACKED)
+    """``combine_in_tasks``, and then what is left of each bidder packed together. ``bidder_id`` must come first."""
+    return combine_in_tasks(rows, lambda table: _packed(combine(table)), _PACKED)
 
 
 def update_bidders(packed: DataFrame, update: Update, output_columns: str) -> DataFrame:
@@ -78,5 +72,24 @@ def update_bidders(packed: DataFrame, update: Update, output_columns: str) -> Da
     return changed.select("bidder_id", F.inline(F.from_json("rows", f"ARRAY<STRUCT<{output_columns}>>")))
 
 
+def _portion(first: pa.RecordBatch, later: Iterator[pa.RecordBatch]) -> pa.Table:
+    batches, count, size = [first], len(first), first.nbytes
+    while count < COMBINED_ROWS and size < COMBINED_BYTES and (batch := next(later, None)) is not None:
+        batches.append(batch)
+        count, size = count + len(batch), size + batch.nbytes
+    return pa.Table.from_batches(batches).combine_chunks()
+
+
+def _packed(table: pa.Table) -> pa.Table:
+    table, order, parts = table.combine_chunks(), pc.sort_indices(table["bidder_id"]), []
+    schema = pa.schema({"bidder_id": pa.string(), "rows": pa.string()})
+    for start in range(0, len(table), _PACKED_ROWS):
+        columns, by_bidder = table.take(order[start : start + _PACKED_ROWS]).columns, defaultdict(list)
+        for bidder, *row in zip(*(column.to_numpy().tolist() for column in columns), strict=True):
+            by_bidder[bidder].append(row)
+        parts.append(pa.record_batch([list(by_bidder), list(map(json.dumps, by_bidder.values()))], schema=schema))
+    return pa.Table.from_batches(parts, schema)
+
+
 def _rows(text: str) -> Rows:
     return list(map(tuple, json.loads(text)))
