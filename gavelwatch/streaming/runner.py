@@ -12,7 +12,9 @@ from gavelwatch.sources.store import Store, Version
 from gavelwatch.sources.tables import RowStream, Transformation
 
 # What a query starts with unless the session says otherwise: state on disk, of which a batch uploads only its changes.
+# A row may hold a bidder's whole history, so fewer than usual cross into Python at a time.
 STATE_SETTINGS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
