@@ -45,9 +45,10 @@ THRESHOLD_GRIDS = {
 }
 
 # Session settings, each with its default: the largest measured table and the largest Bloom filter that are
-# broadcast, the number of rows below which a group is not worth splitting, and whether synthetic bots
-# need exact neighbours.
+# broadcast, the numbers of rows below which a group is not worth splitting and above which a task is too
+# large, and whether synthetic bots need exact neighbours.
 BROADCAST_BYTES = ("spark.gavelwatch.broadcastBytes", str(64 * 2**20))
 BLOOM_BYTES = ("spark.gavelwatch.bloomBytes", str(256 * 2**20))
 MIN_TASK_ROWS = ("spark.gavelwatch.minTaskRows", "20000")
+MAX_TASK_ROWS = ("spark.gavelwatch.maxTaskRows", "500000")
 EXACT_NEIGHBOURS = ("spark.gavelwatch.exactNeighbours", "true")

@@ -7,6 +7,7 @@ from gavelwatch.functions.bids import HOUR_MS, MINUTE_MS
 from gavelwatch.functions.sql import exprs
 from gavelwatch.operators.labels import attach_labels
 from gavelwatch.operators.ordering import with_previous
+from gavelwatch.operators.skew import in_tasks, tasks_for
 
 
 def bot_shares(bids: DataFrame, labels: DataFrame) -> DataFrame:
@@ -39,16 +40,26 @@ def bot_shares(bids: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def bid_velocity(bids: DataFrame) -> DataFrame:
-    """Per auction and bidder: the busiest minute, and how quickly they answer a rival's bid."""
+    """Per auction and bidder: the busiest minute, and how quickly they answer a rival's bid.
+
+    Nearly every bid is a group of its own in each step, so the number of tasks follows the number of bids.
+    """
     placed = bids.where("auction IS NOT NULL").select("auction", "bidder_id", *BID_ORDER)
+    tasks = tasks_for(bids.sparkSession, placed.count())
     instants = (
-        with_previous(placed, ["auction"], BID_ORDER, ["bidder_id", "time"])
+        with_previous(placed, ["auction"], BID_ORDER, ["bidder_id", "time"], tasks=tasks)
         .selectExpr("*", "if(bidder_id != previous_bidder_id, time - previous_time, NULL) AS delay")
         .groupBy("auction", "slice", "bidder_id", "time")
         .agg(*exprs("count(*) AS bids", "count(delay) AS answers", "sum(delay) AS waited"))
     )
+    sums = (f"sum({name}) AS {name}" for name in ("bids", "answers", "waited"))
+    hours = (
+        _with_bids_in_minute(instants, tasks)
+        .groupBy("auction", "bidder_id", "hour")
+        .agg(*exprs(*sums, "max(in_minute) AS in_minute"))
+    )
     return (
-        _with_bids_in_minute(instants)
+        in_tasks(hours, tasks, "auction", "bidder_id")
         .groupBy("auction", "bidder_id")
         .agg(
             *exprs(
@@ -61,7 +72,7 @@ def bid_velocity(bids: DataFrame) -> DataFrame:
     )
 
 
-def _with_bids_in_minute(instants: DataFrame) -> DataFrame:
+def _with_bids_in_minute(instants: DataFrame, tasks: int) -> DataFrame:
     """Add ``in_minute``, the pair's bids in the sixty seconds from each instant on.
 
     The window runs per clock hour, which has only so many instants however busy a pair is. An
@@ -73,6 +84,7 @@ def _with_bids_in_minute(instants: DataFrame) -> DataFrame:
     in_minute = f"sum(bids) OVER ({up_to} {MINUTE_MS - 1} FOLLOWING) - nvl(sum(bids) OVER ({up_to} 1 PRECEDING), 0)"
     return (
         instants.selectExpr("*", f"explode(sequence((time - {MINUTE_MS}) DIV {HOUR_MS}, {hour})) AS hour")
+        .transform(in_tasks, tasks, "auction", "bidder_id", "hour")
         .selectExpr("*", f"{in_minute} AS in_minute")
         .where(f"hour = {hour}")
     )

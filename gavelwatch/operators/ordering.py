@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelwatch.functions.sql import exprs, listed
-from gavelwatch.operators.skew import SAMPLES_PER_SHARE, Like, repeat_rows, sample_shares
+from gavelwatch.operators.skew import SAMPLES_PER_SHARE, Like, in_tasks, repeat_rows, sample_shares
 
 # Slices are a quarter of a task's share, so that two of them meeting in one task does no harm.
 _SAMPLES_PER_SLICE = SAMPLES_PER_SHARE // 4
@@ -56,23 +56,26 @@ def with_previous(
     *,
     numbered: bool = False,
     like: Like | None = None,
+    tasks: int = 0,
 ) -> DataFrame:
     """Add ``previous_COLUMN`` from the row before, null at a group's first row.
 
     ``numbered`` adds ``pos``, from 1, at the price of one more pass over the large groups. Rows that
     tie in ``order`` must be copies of each other; they take consecutive positions. ``like`` may name
-    a cheaper table, of which the rows are some whole groups, to find the cuts in.
+    a cheaper table, of which the rows are some whole groups, to find the cuts in. ``tasks`` may ask
+    for more tasks than the session gives a shuffle.
 
     The result is partitioned by the keys and its column ``slice``, so an aggregate that groups by
     at least those needs no further shuffle.
     """
     cuts = _find_cuts(rows if like is None else like, keys, order, columns)
     if cuts is None or not cuts.has_many_copies:
-        return _scan(rows, keys, order, cuts, running={"pos": "1"} if numbered else {}, lagged=columns)
+        return _scan(rows, keys, order, cuts, running={"pos": "1"} if numbered else {}, lagged=columns, tasks=tasks)
 
     # No cut can separate copies, so they are ordered as one counted row and multiplied out again.
     counted = rows.groupBy(*rows.columns).agg(*exprs("count(*) AS _copies"))
-    scanned = _scan(counted, keys, order, cuts, running={"pos": "_copies"} if numbered else {}, lagged=columns)
+    running = {"pos": "_copies"} if numbered else {}
+    scanned = _scan(counted, keys, order, cuts, running=running, lagged=columns, tasks=tasks)
     return repeat_rows(scanned, "_copies", [*keys, *order]).selectExpr(
         *rows.columns,
         *(["pos - _copies + copy_no AS pos"] if numbered else []),
@@ -128,6 +131,7 @@ def _scan(
     running: Mapping[str, str],
     totals: Mapping[str, str] | None = None,
     lagged: Sequence[str] = (),
+    tasks: int = 0,
 ) -> DataFrame:
     """Add running sums, group sums, lagged columns and ``slice``."""
     totals = totals or {}
@@ -135,7 +139,7 @@ def _scan(
 
     def windowed(source: DataFrame, partition: Sequence[str]) -> DataFrame:
         window = f"PARTITION BY {listed(partition)} ORDER BY {listed(order)}"
-        return source.selectExpr(
+        return in_tasks(source, tasks, *partition).selectExpr(
             "*",
             f"lag({order[0]}) OVER ({window}) IS NULL AS _is_first",
             *(f"sum({value}) OVER ({window} {_SO_FAR}) AS {name}" for name, value in running.items()),

@@ -12,7 +12,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelwatch.config import BROADCAST_BYTES, MIN_TASK_ROWS, SEED
+from gavelwatch.config import BROADCAST_BYTES, MAX_TASK_ROWS, MIN_TASK_ROWS, SEED
 from gavelwatch.functions.sql import exprs, listed
 from gavelwatch.operators.bloom import possibly_among
 from gavelwatch.sources.scratch import materialize
@@ -35,6 +35,16 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """``task_count``, or more where that would give a task too many of the rows."""
+    return max(task_count(spark), math.ceil(row_count / int(spark.conf.get(*MAX_TASK_ROWS))))
+
+
+def in_tasks(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Have the next grouping by ``keys`` run in ``tasks`` tasks, if Spark's own shuffle would have fewer."""
+    return rows.repartition(tasks, *keys) if tasks > task_count(rows.sparkSession) else rows
+
+
 def with_few_partials(rows: DataFrame) -> DataFrame:
     """Merge input splits without a shuffle, ahead of a sketch or a per-group limit.
 
@@ -96,7 +106,7 @@ def sample_shares(rows: Like) -> DataFrame | None:
         return rows.take()
     spark = rows.sparkSession
     total = rows.count()
-    shares = min(task_count(spark), MAX_SHARES)
+    shares = min(tasks_for(spark, total), MAX_SHARES)
     share = max(int(spark.conf.get(*MIN_TASK_ROWS)), math.ceil(total / shares))
     if total <= share:
         return None
