@@ -32,12 +32,27 @@ def relu(values: np.ndarray) -> np.ndarray:
 
 def layer_norm(tensors: Tensors, layer: str, inputs: np.ndarray) -> np.ndarray:
     """Standardise each row, then apply the layer's weight and bias."""
-    centred = inputs - inputs.mean(axis=1, keepdims=True)
-    deviation = np.sqrt(np.square(centred).mean(axis=1, keepdims=True) + _NORM_EPSILON)
-    return centred / deviation * tensors[f"{layer}.weight"] + tensors[f"{layer}.bias"]
+    outputs, factors = _centred(inputs)
+    outputs *= factors[:, None]
+    outputs *= tensors[f"{layer}.weight"]
+    outputs += tensors[f"{layer}.bias"]
+    return outputs
+
+
+def mean_layer_norm(tensors: Tensors, layer: str, inputs: np.ndarray) -> np.ndarray:
+    """The mean row of ``layer_norm``."""
+    centred, factors = _centred(inputs)
+    return factors @ centred / len(inputs) * tensors[f"{layer}.weight"] + tensors[f"{layer}.bias"]
 
 
 def bot_probability(tensors: Tensors, summaries: np.ndarray) -> np.ndarray:
     """A classifier's head: ``sigmoid(head2(relu(head1(x))))`` for each row x."""
     logits = linear(tensors, "head2", relu(linear(tensors, "head1", summaries)))[:, 0]
     return np.exp(-np.logaddexp(0, -logits))
+
+
+def _centred(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row less its mean, and its inverse deviation. On short rows, products are far faster than sums."""
+    width = inputs.shape[1]
+    centred = inputs - (inputs @ np.ones(width, inputs.dtype) / width)[:, None]
+    return centred, 1 / np.sqrt(np.vecdot(centred, centred) / width + _NORM_EPSILON)

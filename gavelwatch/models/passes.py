@@ -28,7 +28,8 @@ SCORING_WAVES = 4
 def scaled_batch(sequences: pa.Array, scaler: Scaler, dtype: type = np.float64) -> tuple[StepBatch, np.ndarray]:
     """The scaled real steps of a column of sequences, and the scaled padding step."""
     raw = StepBatch.from_arrow(sequences, len(scaler.features))
-    scaled = (raw.steps - scaler.mean) / scaler.scale
+    scaled = raw.steps - scaler.mean
+    scaled /= scaler.scale
     return StepBatch(scaled.astype(dtype, copy=False), raw.offsets), np.array(scaler.padding, dtype)
 
 

@@ -85,6 +85,20 @@ def test_sharing_the_padding_changes_no_probability():
     np.testing.assert_allclose(attention.AttentionNetwork(tensors, 40).probabilities(batch, padding), expected, 1e-10)
 
 
+def test_sequences_without_steps_pass_the_network_once(monkeypatch):
+    tensors, feed_forward_of, seen = double_tensors(attention.SHAPES), attention._tiled_feed_forward, []
+
+    def feed_forward(u):
+        seen.append(u)
+        return feed_forward_of(tensors)(u)
+
+    monkeypatch.setattr(attention, "_tiled_feed_forward", lambda _: feed_forward)
+    batch, padding = random_batch([0, 30, 0, 3, 0, 3])
+    expected = [dense.probability(tensors, steps) for steps in batch.dense(40, padding)]
+    np.testing.assert_allclose(attention.AttentionNetwork(tensors, 40).probabilities(batch, padding), expected, 1e-10)
+    assert len(seen) == 4
+
+
 @pytest.mark.parametrize("model_type", ["classifier", "autoencoder"])
 def test_a_stored_network_serves_from_a_bundle(spark, odd_dir, tmp_path, model_type):
     ids, _, _, points = scaled_tensor(odd_dir)
