@@ -22,6 +22,7 @@ _CURVE_BITS = 9
 _CHUNK = 64
 _TILE = 128
 _SCREEN_CHUNK = 256
+_SCREEN_QUERIES = 768
 
 
 def curve_keys(batch: StepBatch, weights: np.ndarray, curves: int) -> np.ndarray:
@@ -55,15 +56,24 @@ def within_reach(queries: pa.Table, candidates: pa.Table, width: int) -> tuple[n
 
     A query is compared only with the candidates whose ``cell`` is among its ``cells``.
     """
+    offered, cells = candidates["sketch"].combine_chunks(), candidates["cell"].to_numpy()
+    asks, is_asked = np.zeros(len(queries), bool), np.zeros(len(offered), bool)
+    for start in range(0, len(queries), _SCREEN_QUERIES):
+        part = slice(start, start + _SCREEN_QUERIES)
+        asks[part], is_near = _screen(queries[part], offered, cells, width)
+        is_asked |= is_near
+    return asks, is_asked
+
+
+def _screen(queries: pa.Table, offered: pa.Array, cells: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """``within_reach`` for as many queries as may be padded at once."""
     own, own_errors = _unsketched(queries["sketch"], width)
-    offered = candidates["sketch"].combine_chunks()
     # Shrinking the norms by this much outweighs all rounding in single precision.
     slack = 1 - 2 * (max(own.shape[1], _most_cells(offered, width)) + 8) * np.finfo(np.float32).eps
     own_norms = slack * np.vecdot(own, own)
     reach = queries["radius"].to_numpy() + own_errors
     asks, is_asked = np.zeros(len(own), bool), np.zeros(len(offered), bool)
     wanted, ends = pc.list_flatten(queries["cells"]).to_numpy(), np.cumsum(pc.list_value_length(queries["cells"]))
-    cells = candidates["cell"].to_numpy()
     for cell in np.unique(cells):
         visitors = np.searchsorted(ends, np.flatnonzero(wanted == cell), side="right")
         if not len(visitors):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gavelwatch.config import FEATURES
 from gavelwatch.functions import distances
-from gavelwatch.functions.arrow import to_list_array
+from gavelwatch.functions.arrow import StepBatch, to_list_array
 from gavelwatch.models.classifier import summarise
 from gavelwatch.models.training import TrainingData
 from gavelwatch.operators.scaling import Scaler
@@ -29,6 +29,21 @@ def test_a_block_is_searched_without_a_copy_of_it():
     assert len(pairs) == 5 * 1500 and peak < block.nbytes * 0.6
 
 
+def test_screening_five_times_the_visitors_takes_no_more_memory():
+    batch = StepBatch.from_arrow(sequence_table([500] * 40)["steps"], 8)
+    hosts = pa.table({"sketch": distances.sketches(batch, np.ones(8)), "cell": np.arange(40) % 2})
+
+    def peak_for(count):
+        rows = np.arange(count) * 40 // count
+        visitors = pa.table({"sketch": hosts["sketch"].take(rows), "radius": np.ones(count), "cells": [[0]] * count})
+        (asks, is_asked), peak = peak_bytes(lambda: distances.within_reach(visitors, hosts, 8))
+        assert (asks == (rows % 2 == 0)).all() and is_asked.tolist() == [True, False] * 20
+        return peak
+
+    few, many = peak_for(800), peak_for(4000)
+    assert many < 1.1 * few
+
+
 def test_bots_summarised_where_they_are_made_equal_the_summaries_of_their_steps(spark):
     rows = spark.createDataFrame(sequence_table([1 + row * 7 % 12 for row in range(150)]))
     labels = ("size(steps) AS length", "int(bidder_id IN ('u0', 'u1', 'u2')) AS outcome", "'train' AS split")
