@@ -2,11 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from gavelwatch.config import FEATURES
 from gavelwatch.functions import distances
 from gavelwatch.functions.arrow import StepBatch, to_list_array
+from gavelwatch.models import subspace
 from gavelwatch.models.classifier import summarise
 from gavelwatch.models.training import TrainingData
 from gavelwatch.operators.scaling import Scaler
@@ -66,3 +68,29 @@ def test_batches_are_small_within_the_block_and_the_session_is_left_as_it_was(sp
     assert spark.conf.get(name, None) is None
     with settings(spark, {name: "1m"}), small_batches(spark):
         assert spark.conf.get(name) == "1m"
+
+
+def test_the_subspace_is_fitted_from_small_batches(spark, monkeypatch):
+    moments, limit = subspace._moments, 1.1 * int(BATCH_BYTES[1])
+
+    def checked_moments(scaler, batches, directions):
+        batches = list(batches)
+        if max(batch.nbytes for batch in batches) > limit:
+            raise MemoryError("A batch is too large")
+        return moments(scaler, batches, directions)
+
+    monkeypatch.setattr(subspace, "_moments", checked_moments)
+    table = sequence_table([500] * 200)
+    model, _ = subspace.Subspace.fit(materialize(spark.createDataFrame(table)), SCALER)
+    points = StepBatch.from_arrow(table["steps"], 8).steps.reshape(200, -1)
+    np.testing.assert_allclose(model.tensors["mean"], points.mean(axis=0), atol=1e-12)
+
+
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+@pytest.mark.parametrize("rows", [slice(0, 5), slice(2, 4), slice(1, 2), slice(0, 0)])
+def test_packed_steps_read_like_nested_ones(kind, rows):
+    nested = sequence_table([3, 0, 500, 1, 2])["steps"]
+    expected, packed = StepBatch.from_arrow(nested[rows], 8), StepBatch.from_arrow(nested, 8).packed().cast(kind)[rows]
+    for column in (packed, pa.chunked_array([packed[:1], packed[1:]])):
+        found = StepBatch.from_arrow(column, 8)
+        assert np.array_equal(found.steps, expected.steps) and np.array_equal(found.offsets, expected.offsets)
