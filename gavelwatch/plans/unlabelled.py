@@ -17,7 +17,7 @@ from gavelwatch.operators.ordering import number_rows
 from gavelwatch.operators.sequences import SEQUENCE_INPUTS, coded_steps, collect_sequences
 from gavelwatch.plans.inputs import LabelledLog
 from gavelwatch.plans.scoring import score_with_checkpoint
-from gavelwatch.session import together
+from gavelwatch.session import small_batches, together
 from gavelwatch.sources.frames import union_all
 from gavelwatch.sources.scratch import materialize
 from gavelwatch.sources.store import output_store
@@ -38,7 +38,8 @@ def train_with_unlabelled_bidders(spark: SparkSession, data_dir: str, output_dir
         sequences = materialize(with_outcome(collect_sequences(steps).drop("bid_ids"), log.labels))
         data = TrainingData.split(sequences.where("outcome IS NOT NULL"))
         others = sequences.where("outcome IS NULL").selectExpr(EXAMPLE_ID, "*", "'unlabelled' AS split")
-        summaries, unlabelled = together(spark, data.summaries, lambda: materialize(summarise(others, data.scaler)))
+        with small_batches(spark):
+            summaries, unlabelled = together(spark, data.summaries, lambda: materialize(summarise(others, data.scaler)))
 
         baseline = fit_to_summaries(summaries)
         model = self_train(baseline, summaries.where("split = 'train'"), unlabelled)
