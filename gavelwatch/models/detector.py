@@ -1,5 +1,6 @@
 """Saving and loading models together with everything that scoring needs."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import get_args
 
@@ -14,8 +15,9 @@ from gavelwatch.models.calibration import Calibration
 from gavelwatch.models.classifier import SummaryClassifier
 from gavelwatch.models.pipelines import StepPipeline, SummaryPipeline
 from gavelwatch.models.subspace import Subspace
+from gavelwatch.operators.encoding import have_same_codes
 from gavelwatch.operators.scaling import Scaler
-from gavelwatch.operators.sequences import build_roster_sequences, coded_steps, sequences_for
+from gavelwatch.operators.sequences import build_roster_sequences, build_steps, coded_steps, sequences_for, store_packed
 from gavelwatch.session import side_by_side
 from gavelwatch.sources.checkpoints import ModelCard, load_tensors, tensor_table
 from gavelwatch.sources.files import SharedPath, literal
@@ -129,3 +131,20 @@ class Detector:
     def score_roster(self, bids: DataFrame, roster: DataFrame) -> DataFrame:
         """``score`` each distinct roster bidder from raw bids."""
         return self.score(build_roster_sequences(bids, roster, self.dictionary, self.card.n_steps))
+
+
+def score_with_each(detectors: Mapping[str, Detector], bids: DataFrame, bidders: DataFrame) -> dict[str, DataFrame]:
+    """Each detector's ``score`` for a stored table of distinct ``bidders``, from raw bids and in its own codes.
+
+    Building sequences costs more than scoring them, so detectors whose codes are equal share one build.
+    """
+    sequences: dict[str, DataFrame] = {}
+    for name, detector in detectors.items():
+        for earlier in sequences:
+            if have_same_codes(detectors[earlier].dictionary, detector.dictionary):
+                sequences[name] = sequences[earlier]
+                break
+        else:
+            steps = build_steps(bids, bidders.select("bidder_id"), detector.dictionary)
+            sequences[name] = store_packed(sequences_for(bidders, steps))
+    return {name: detector.score(sequences[name]) for name, detector in detectors.items()}

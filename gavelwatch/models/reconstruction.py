@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gavelwatch.functions.arrow import StepBatch
 from gavelwatch.models.passes import measure_sequences, scaled_batch
 from gavelwatch.operators.scaling import Scaler
 
@@ -33,15 +34,19 @@ def rebuilding_errors(
     ``real_error`` over the real steps alone.
     """
 
+    def errors_of(chunk: StepBatch, padding: np.ndarray) -> np.ndarray:
+        original = chunk.dense(n_steps, padding)
+        miss = rebuild(original) - original
+        per_step = np.einsum("ijk,ijk->ij", miss, miss)
+        masks = np.stack([nonzero_steps(original), chunk.real_mask(n_steps)])
+        return (per_step * masks).sum(axis=2) / (len(padding) * masks.sum(axis=2) + MASK_EPSILON)
+
     def measure(steps: pa.Array) -> tuple[np.ndarray, ...]:
         batch, padding = scaled_batch(steps, scaler)
-        errors = [np.empty((2, 0))]
-        for chunk in batch.chunks(DENSE_CHUNK):
-            original = chunk.dense(n_steps, padding)
-            miss = rebuild(original) - original
-            per_step = np.einsum("ijk,ijk->ij", miss, miss)
-            masks = np.stack([nonzero_steps(original), chunk.real_mask(n_steps)])
-            errors.append((per_step * masks).sum(axis=2) / (len(padding) * masks.sum(axis=2) + MASK_EPSILON))
-        return tuple(np.hstack(errors))
+        errors = np.hstack([np.empty((2, 0)), *(errors_of(chunk, padding) for chunk in batch.chunks(DENSE_CHUNK))])
+        # A matrix product rounds a row by its place in the chunk, but bidders without bids must share one score.
+        if len(empty := np.flatnonzero(batch.lengths == 0)):
+            errors[:, empty] = errors_of(batch.take(empty[:1]), padding)
+        return tuple(errors)
 
     return measure_sequences(sequences, measure, "score", "real_error")

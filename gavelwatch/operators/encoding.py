@@ -45,6 +45,12 @@ def dictionary_additions(dictionary: DataFrame, bids: DataFrame) -> DataFrame:
     )
 
 
+def have_same_codes(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two dictionaries hold exactly the same entries."""
+    both = left.selectExpr("*", "1 AS side").unionByName(right.selectExpr("*", "-1 AS side"))
+    return both.groupBy(*left.columns).agg(*exprs("sum(side) AS surplus")).where("surplus != 0").isEmpty()
+
+
 def category_bytes(dictionary: DataFrame) -> dict[str, int]:
     """The measured size of each category's entries."""
     return dict(dictionary.groupBy("column_name").agg(*exprs(TABLE_BYTES)).collect())

@@ -24,6 +24,8 @@ from gavelwatch.operators.bloom import possibly_among
 from gavelwatch.operators.encoding import encode, fill_missing
 from gavelwatch.operators.features import add_step_features, keep_earliest
 from gavelwatch.operators.skew import Like, SharedSample, fits_broadcast, salted_join, size_in_bytes
+from gavelwatch.session import small_batches
+from gavelwatch.sources.scratch import materialize
 
 # The columns of a bid that a sequence is made from.
 SEQUENCE_INPUTS = ("bidder_id", "bid_id", "time", *CATEGORIES)
@@ -128,6 +130,14 @@ def pack_steps(sequences: DataFrame, width: int = len(FEATURES)) -> DataFrame:
     return sequences.withColumn("steps", pack("steps"))
 
 
+def store_packed(sequences: DataFrame, width: int = len(FEATURES)) -> DataFrame:
+    """``pack_steps``, computed once for several passes. Sequences that are packed already are taken as they are."""
+    if ("steps", "binary") in sequences.dtypes:
+        return sequences
+    with small_batches(sequences.sparkSession):
+        return materialize(pack_steps(sequences, width))
+
+
 def select_features(sequences: DataFrame, features: Sequence[str]) -> DataFrame:
     """Rebuild unscaled steps from some of the standard features and, if named, the UTC ``hour``."""
     cells = {name: f"step[{index}]" for index, name in enumerate(FEATURES)}

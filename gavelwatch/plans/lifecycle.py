@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavelwatch.config import AUTOENCODER, CATEGORIES, CLASSIFIER
 from gavelwatch.functions.sql import double, unpivot
-from gavelwatch.models.detector import Detector
+from gavelwatch.models.detector import Detector, score_with_each
 from gavelwatch.models.training import TrainingData, train_summary_classifier
 from gavelwatch.operators import drift
 from gavelwatch.operators.deliveries import merge_earliest, unseen_bids
@@ -39,11 +39,14 @@ def predict_with_saved_models(spark: SparkSession, data_dir: str, output_dir: st
     bids, roster = read_tables(spark, data_dir, "bids", "score_roster")
     labelled = output_store(spark, output_dir, "sequences").read("sequences").select("bidder_id", "outcome")
     listed = roster.selectExpr("bidder_id", "true AS on_roster").distinct()
+    types = (CLASSIFIER, AUTOENCODER)
+    loaded = side_by_side(spark, lambda model_type: Detector.load(spark, models.path, model_type), types)
+    detectors = dict(zip(types, loaded, strict=True))
 
     def serve(model_type: str) -> DataFrame:
-        detector, section = Detector.load(spark, models.path, model_type), version.section(model_type)
+        detector, section = detectors[model_type], version.section(model_type)
         in_training = models.section(model_type).read("test_scores").selectExpr("bidder_id", "score AS test_score")
-        scored = materialize(detector.score_kept(kept, bidders).join(in_training, "bidder_id", "left"))
+        scored = materialize(scores[model_type].join(in_training, "bidder_id", "left"))
         write_predictions(roster, scored, detector.card.threshold, section)
         section.write("serving_check", scored.selectExpr("max(abs(score - test_score)) AS greatest_difference"))
         rows = scored.selectExpr(
@@ -61,8 +64,8 @@ def predict_with_saved_models(spark: SparkSession, data_dir: str, output_dir: st
 
     with output_store(spark, output_dir, "served_predictions").publish() as version:
         bidders = materialize(listed.join(labelled, "bidder_id", "full"))
-        kept = materialize(kept_bids(bids, bidders.select("bidder_id")))
-        return union_all(side_by_side(spark, serve, (CLASSIFIER, AUTOENCODER)))
+        scores = score_with_each(detectors, bids, bidders)
+        return union_all(side_by_side(spark, serve, types))
 
 
 def refresh_detector(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
