@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from gavelwatch.plans import unlabelled
+from gavelwatch.plans import training, unlabelled
 from gavelwatch.session import BATCH_BYTES
 from tests.support import plan_of
 
@@ -28,3 +28,8 @@ def test_unlabelled_bidders_come_in_small_batches_even_after_the_rebalancing(spa
     monkeypatch.setattr(unlabelled, "together", lambda _, *actions: [action() for action in actions])
     unlabelled.train_with_unlabelled_bidders(spark, odd_dir)
     assert batch_bounds == {SMALL}
+
+
+def test_the_reloaded_perceptron_scores_in_small_batches(spark, odd_dir, batch_bounds, tmp_path):
+    training.train_perceptron_classifier(spark, odd_dir).write.parquet(str(tmp_path / "scores"))
+    assert batch_bounds == {SMALL}
