@@ -26,6 +26,7 @@ from gavelwatch.functions.arrow import StepBatch, to_list_array
 from gavelwatch.functions.sql import exprs
 from gavelwatch.operators.ordering import number_rows
 from gavelwatch.operators.pivot_index import CELL_ROWS, PivotIndex, build_index
+from gavelwatch.operators.sequences import store_packed
 from gavelwatch.operators.skew import lookup, salted_join, task_count, with_few_partials
 from gavelwatch.session import small_batches
 from gavelwatch.sources.frames import union_all
@@ -58,7 +59,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``(bidder_id, rank, neighbour_id, distance)`` for the ``k`` nearest others of each sequence.
 
-    ``sequences`` is a stored table of unscaled, non-empty sequences. Ties go to the lower id.
+    ``sequences`` is a stored table of unscaled, non-empty sequences, packed or not. Ties go to the lower id.
     """
     count = sequences.count()
     if block_rows is None:
@@ -70,6 +71,7 @@ def nearest_neighbours(
     if search.blocks == 1:
         pairs = search.within_blocks(points.selectExpr("*", "0 AS curve", "0 AS block"), curves=1)
     else:
+        points = store_packed(points, len(scale))
         with small_batches(sequences.sparkSession):
             pairs = _each_once(search.exact(points, cell_rows) if exact else search.approximate(points))
     return _nearest(pairs, k)

@@ -70,6 +70,20 @@ def test_exact_search_equals_brute_force_where_most_cells_are_pruned(spark):
     assert_same_rows(found, brute_force([f"u{row}" for row in range(600)], batch.dense(40) / SCALE))
 
 
+def test_blocks_reach_their_tasks_as_bare_cells(spark, monkeypatch):
+    closest = distances.closest
+
+    def checked_closest(queries, candidates, weights, k):
+        if any(len(side) and side["steps"].type != pa.binary() for side in (queries, candidates)):
+            raise TypeError("The steps are not packed")
+        return closest(queries, candidates, weights, k)
+
+    monkeypatch.setattr(distances, "closest", checked_closest)
+    batch = scripted_bots(60)
+    found = neighbours.nearest_neighbours(as_frame(spark, batch), SCALE, block_rows=20, cell_rows=4)
+    assert_same_rows(found, brute_force([f"u{row}" for row in range(60)], batch.dense(40) / SCALE))
+
+
 def test_the_share_of_cells_in_reach_halves_with_ten_times_the_bots(spark):
     def share(count):
         batch = scripted_bots(count)
