@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from gavelwatch.plans import training, unlabelled
+from gavelwatch.plans import stages, training, unlabelled
 from gavelwatch.session import BATCH_BYTES
 from tests.support import plan_of
 
@@ -33,3 +33,9 @@ def test_unlabelled_bidders_come_in_small_batches_even_after_the_rebalancing(spa
 def test_the_reloaded_perceptron_scores_in_small_batches(spark, odd_dir, batch_bounds, tmp_path):
     training.train_perceptron_classifier(spark, odd_dir).write.parquet(str(tmp_path / "scores"))
     assert batch_bounds == {SMALL}
+
+
+def test_the_stages_score_labelled_and_roster_bidders_in_small_batches(spark, odd_dir, batch_bounds, tmp_path):
+    for stage in ("sequences", "model", "predictions"):
+        stages.run_all_stages(spark, odd_dir, str(tmp_path), stage)
+    assert batch_bounds == {SMALL}
