@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gavelwatch.functions.arrow import to_matrix
-from gavelwatch.functions.sql import double
+from gavelwatch.functions.sql import array, double
 from gavelwatch.models.passes import sharded
 
 RIDGE = 0.01
@@ -61,6 +61,21 @@ def probability(terms: np.ndarray) -> str:
     return f"1 / (1 + exp(-({' + '.join([*products, double(terms[-1])])})))"
 
 
+def scores_per_epoch(examples: DataFrame, path: list[np.ndarray]) -> DataFrame:
+    """Each row once per ``epoch`` of a fit, from 1, with ``inputs`` replaced by the ``probability`` as ``score``.
+
+    The terms are data here. Spelled out for every epoch, they make a method too long for the JVM to compile.
+    """
+    states = array(
+        f"({epoch} AS epoch, {array(map(double, terms[:-1]))} AS slopes, {double(terms[-1])} AS intercept)"
+        for epoch, terms in enumerate(path, start=1)
+    )
+    logit = "aggregate(zip_with(slopes, inputs, (slope, x) -> slope * x), 0D, (total, x) -> total + x) + intercept"
+    return examples.selectExpr("*", f"inline({states})").selectExpr(
+        "* EXCEPT (inputs, slopes, intercept)", f"1 / (1 + exp(-({logit}))) AS score"
+    )
+
+
 def _sum_derivatives(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> np.ndarray:
     """A shard's weight, and its weighted loss, gradient and Hessian, end to end."""
     sums = np.zeros(2 + len(terms) + len(terms) ** 2)

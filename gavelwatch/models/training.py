@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from gavelwatch.config import AUTOENCODER, FEATURES, HUMAN
-from gavelwatch.functions.sql import array, double
+from gavelwatch.functions.sql import double
 from gavelwatch.models.classifier import (
     HIDDEN_LAYERS,
     SummaryClassifier,
@@ -23,7 +23,7 @@ from gavelwatch.models.classifier import (
     summary_matrix,
 )
 from gavelwatch.models.detector import Detector, Model, Tuning
-from gavelwatch.models.linear import probability, trace_logistic
+from gavelwatch.models.linear import scores_per_epoch, trace_logistic
 from gavelwatch.models.pipelines import StepPipeline, SummaryPipeline
 from gavelwatch.models.subspace import Subspace
 from gavelwatch.operators import evaluation
@@ -127,7 +127,7 @@ def train_summary_classifier(
     """
     summaries = data.summaries()
     path = _newton_path(summaries)
-    scored = summaries.selectExpr("outcome", "split", _per_epoch(list(map(probability, path))))
+    scored = scores_per_epoch(summaries.select("outcome", "split", "inputs"), path)
     curve = version.write("loss_curve", evaluation.measure_overfitting(scored, ["epoch"]))
     version.write("overfitting", curve.where(f"epoch = {len(path)}"))
     model = SummaryClassifier({"terms": path[-1]})
@@ -195,11 +195,6 @@ def _training_curve(losses: list[float], version: Version) -> DataFrame:
     return small_frame(version.spark, enumerate(losses, start=1), "epoch INT, train_loss DOUBLE").coalesce(1)
 
 
-def _per_epoch(scores: list[str]) -> str:
-    """A generator of one ``(epoch, score)`` row per expression."""
-    return f"inline({array(f'({epoch} AS epoch, {score} AS score)' for epoch, score in enumerate(scores, start=1))})"
-
-
 def _publish(
     model: Model,
     data: TrainingData,

@@ -21,6 +21,7 @@ from gavelwatch.operators.labels import class_sizes, class_subset
 from gavelwatch.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from gavelwatch.operators.sampling import shuffle_classes
 from gavelwatch.operators.scaling import Scaler
+from gavelwatch.operators.sequences import store_packed
 from gavelwatch.operators.skew import lookup, task_count
 from gavelwatch.sources.scratch import materialize
 
@@ -53,10 +54,11 @@ def synthesize_bots(
     human_count, bot_count = class_sizes(sequences)
     wanted = max(human_count - bot_count, 0) if bot_count > 1 else 0
     bots = class_subset(sequences, BOT) if wanted else sequences.where("false")
+    packed = store_packed(bots.select("bidder_id", "outcome", "length", "steps"), width)
 
-    parents = shuffle_classes(bots, "parent", seed)
+    parents = shuffle_classes(packed, "parent", seed)
     links = materialize(
-        nearest_neighbours(bots, scaler.scale, k, exact=exact)
+        nearest_neighbours(packed, scaler.scale, k, exact=exact)
         .join(parents, "bidder_id")
         .selectExpr("place", "bigint(rank) AS rank", "bidder_id AS parent_id", "neighbour_id")
     )
@@ -71,13 +73,13 @@ def synthesize_bots(
     drawn = lookup(draws, links, ["place", "rank"], "inner")
 
     step_bytes = 8 * width + 24
-    size = bots.selectExpr(f"nvl(sum(octet_length(bidder_id) + length * {step_bytes}), 0)").collect()[0][0]
+    size = packed.selectExpr(f"nvl(sum(octet_length(bidder_id) + length * {step_bytes}), 0)").collect()[0][0]
     if summary:
         portion = f"sample_no DIV {max(bot_count, 1) * ranks * _PAIR_DRAWS} AS portion"
         per_pair = drawn.selectExpr("*", portion).groupBy("parent_id", "neighbour_id", "portion")
         pairs = materialize(per_pair.agg(*exprs("sort_array(collect_list(struct(sample_no, weight))) AS draws")))
         spread = pairs.repartition(tasks, "parent_id", "neighbour_id", "portion")
-        return _summarised(_with_ends(spread, materialize(_packed(bots, width)), size, like=pairs), width, summary)
+        return _summarised(_with_ends(spread, packed, size, like=pairs), width, summary)
     return _with_ends(drawn, bots, size, like=drawn).selectExpr(
         "sample_no",
         "parent_id",
@@ -96,17 +98,6 @@ def _with_ends(pairs: DataFrame, bots: DataFrame, size: int, like: DataFrame) ->
     return pairs
 
 
-def _packed(bots: DataFrame, width: int) -> DataFrame:
-    """The steps as the bytes of their cells, which Spark moves in one piece instead of value by value."""
-
-    @F.arrow_udf("BINARY")
-    def pack(steps: pa.Array) -> pa.Array:
-        batch = StepBatch.from_arrow(steps, width)
-        return pa.array([batch[row].tobytes() for row in range(len(batch))], pa.binary())
-
-    return bots.select("bidder_id", pack("steps").alias("steps"))
-
-
 def _summarised(pairs: DataFrame, width: int, summary: Summary) -> DataFrame:
     """One row for each of the ``draws`` of a pair with packed ends."""
 

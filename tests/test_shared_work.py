@@ -3,13 +3,19 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from gavelwatch.config import FEATURES
+from gavelwatch.functions.arrow import StepBatch, to_list_array
 from gavelwatch.models.classifier import SummaryClassifier
 from gavelwatch.models.detector import Detector, score_with_each
+from gavelwatch.models.linear import scores_per_epoch
 from gavelwatch.operators.scaling import Scaler
 from gavelwatch.operators.sequences import kept_bids
+from gavelwatch.operators.smote import synthesize_bots
 from gavelwatch.plans.inputs import LabelledLog
+from gavelwatch.sources.frames import union_all
 from gavelwatch.sources.scratch import materialize
 from gavelwatch.sources.tables import read_table
 from tests.support import assert_same_rows
@@ -33,3 +39,27 @@ def test_only_detectors_with_equal_codes_share_their_sequences(spark, odd_dir):
     kept = materialize(kept_bids(log.bids, bidders))
     for name, detector in detectors.items():
         assert_same_rows(scores[name], detector.score_kept(kept, bidders), rtol=0, atol=0)
+
+
+def test_rebalancing_fetches_the_steps_of_each_bot_once(spark):
+    fetched = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("ARRAY<ARRAY<DOUBLE>>")
+    def steps(numbers: pa.Array) -> pa.Array:
+        fetched.add(len(numbers))
+        return pa.array([[[float(number)] * 8] for number in numbers.to_pylist()])
+
+    rows = spark.range(30).selectExpr("id", "string(id) AS bidder_id", "int(id < 10) AS outcome", "1 AS length")
+    made = synthesize_bots(rows.withColumn("steps", steps("id")), SCALER, summary=StepBatch.means)
+    assert len(made.collect()) == 10 and fetched.value == 10
+
+
+def test_one_formula_gives_the_exact_scores_of_every_epoch(spark):
+    rng = np.random.default_rng(0)
+    rows = spark.createDataFrame(pa.table({"number": range(20), "inputs": to_list_array(rng.normal(size=(20, 23)))}))
+    path = list(rng.normal(size=(3, 24)))
+    expected = union_all(
+        SummaryClassifier({"terms": terms}).predict(rows).selectExpr("number", f"{epoch} AS epoch", "score")
+        for epoch, terms in enumerate(path, start=1)
+    )
+    assert_same_rows(scores_per_epoch(rows, path), expected, rtol=0, atol=0)
