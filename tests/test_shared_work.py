@@ -14,11 +14,12 @@ from gavelwatch.models.linear import scores_per_epoch
 from gavelwatch.operators.scaling import Scaler
 from gavelwatch.operators.sequences import kept_bids
 from gavelwatch.operators.smote import synthesize_bots
+from gavelwatch.plans import scoring
 from gavelwatch.plans.inputs import LabelledLog
 from gavelwatch.sources.frames import union_all
 from gavelwatch.sources.scratch import materialize
-from gavelwatch.sources.tables import read_table
-from tests.support import assert_same_rows
+from gavelwatch.sources.tables import read_table, read_tables
+from tests.support import assert_same_rows, plan_of
 
 SCALER = Scaler(FEATURES, (0.0,) * 8, (4e11, 1e6, 30, 20, 50, 5, 0.2, 0.2))
 
@@ -63,3 +64,17 @@ def test_one_formula_gives_the_exact_scores_of_every_epoch(spark):
         for epoch, terms in enumerate(path, start=1)
     )
     assert_same_rows(scores_per_epoch(rows, path), expected, rtol=0, atol=0)
+
+
+def test_neither_the_scaler_nor_the_roster_orders_the_kept_bids_again(spark, odd_dir, monkeypatch):
+    plans = []
+
+    def fit_scaler(steps):
+        plans.append(plan_of(steps))
+        return SCALER
+
+    monkeypatch.setattr(scoring, "fit_scaler", fit_scaler)
+    bids, labels, roster = read_tables(spark, odd_dir, "bids", "bidder_labels", "score_roster")
+    model = SummaryClassifier({"terms": np.ones(24)})
+    plans.append(plan_of(scoring.score_with_checkpoint(model, bids, labels, roster.select("bidder_id").distinct())))
+    assert ["Window" in plan for plan in plans] == [False, False]
