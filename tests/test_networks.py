@@ -99,6 +99,18 @@ def test_sequences_without_steps_pass_the_network_once(monkeypatch):
     assert len(seen) == 4
 
 
+@pytest.mark.parametrize(("dtype", "tolerance"), [(np.float64, 1e-10), (np.float32, 1e-6)])
+def test_many_sequences_pass_the_wide_layer_in_groups_with_the_same_probabilities(monkeypatch, dtype, tolerance):
+    tensors = double_tensors(attention.SHAPES)
+    tensors["ff1.weight"][:3] = 0
+    batch, padding = random_batch([0, 1, 2, 3, 7, 39, 40] * 90)
+    batch.steps[3] *= 200
+    expected = [dense.probability(tensors, steps) for steps in batch.dense(40, padding)]
+    monkeypatch.delattr(attention, "_tiled_feed_forward")
+    network = attention.AttentionNetwork({name: cells.astype(dtype) for name, cells in tensors.items()}, 40)
+    np.testing.assert_allclose(network.probabilities(batch, padding), expected, tolerance)
+
+
 @pytest.mark.parametrize("model_type", ["classifier", "autoencoder"])
 def test_a_stored_network_serves_from_a_bundle(spark, odd_dir, tmp_path, model_type):
     ids, _, _, points = scaled_tensor(odd_dir)
