@@ -1,12 +1,19 @@
 """Moving batches of sequences between Arrow and NumPy inside a task, without per-row Python."""
 
+import os
+import tempfile
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A portion is full at this size. It is filled a few rows at a time, however large the batches are that arrive.
+PORTION_BYTES = 8 * 2**20
+_PIECE_ROWS = 32
+
 
 @dataclass(frozen=True)
 class StepBatch:
@@ -77,6 +84,37 @@ class StepBatch:
         return pa.array([(self[row] + 0.0).tobytes() for row in range(len(self))], pa.binary())
 
 
+@dataclass(frozen=True)
+class Portions:
+    """Rows that were ``set_aside``, as tables of about ``PORTION_BYTES``. Several passes may run at once."""
+
+    pieces: pa.ipc.RecordBatchFileReader
+
+    def __iter__(self) -> Iterator[pa.Table]:
+        held, size = [], 0
+        for piece in map(self.pieces.get_batch, range(self.pieces.num_record_batches)):
+            held.append(piece)
+            size += held[-1].nbytes
+            if size >= PORTION_BYTES:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+        if held:
+            yield pa.Table.from_batches(held)
+
+
+@contextmanager
+def set_aside(group: Iterator[pa.RecordBatch]) -> Iterator[Portions]:
+    """Keep a group of one or more batches in a nameless file on the executor's local disk, to read it repeatedly."""
+    folder = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0]
+    with tempfile.TemporaryFile(dir=folder or None) as file:
+        batch = next(group)
+        with pa.ipc.new_file(file, batch.schema) as writer:
+            while batch is not None:
+                writer.write_table(pa.Table.from_batches([batch]), _PIECE_ROWS)
+                batch = next(group, None)
+        yield Portions(pa.ipc.open_file(file))
+
+
 def to_list_array(matrix: np.ndarray) -> pa.ListArray:
     """An array column with one row of the matrix per row."""
     rows, width = matrix.shape

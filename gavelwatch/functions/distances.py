@@ -6,13 +6,14 @@ A scaler's mean cancels in a difference. A sequence is therefore just its real s
 
 import hashlib
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from gavelwatch.config import SEED
-from gavelwatch.functions.arrow import StepBatch
+from gavelwatch.functions.arrow import Portions, StepBatch
 
 # One step more adds as much distance as a very different step does, so length dominates the curve.
 _LENGTH_WEIGHT = 32
@@ -125,6 +126,35 @@ def closest(queries: pa.Table, candidates: pa.Table, weights: np.ndarray, k: int
     return _pair_table(queries, candidates, found)
 
 
+def closest_in_portions(
+    queries: Portions, candidates: Portions, weights: np.ndarray, k: int
+) -> Iterator[pa.RecordBatch]:
+    """``closest``, with only one portion of each side at hand. What a query has found narrows its further search."""
+    for asking in queries:
+        best = _pair_table(asking, asking, [])
+        for offered in candidates:
+            found = closest(_narrowed(asking, best, k), offered, weights, k)
+            best = _best(pa.concat_tables([best, found]), k)
+        yield from best.to_batches()
+
+
+def _best(pairs: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` nearest, in order. Ties go to the lower id."""
+    ordered = pairs.sort_by([(name, "ascending") for name in ("bidder_id", "distance", "neighbour_id")])
+    return ordered.filter(_ranks(ordered) <= k)
+
+
+def _ranks(ordered: pa.Table) -> np.ndarray:
+    return np.arange(1, len(ordered) + 1) - pc.index_in(ordered["bidder_id"], ordered["bidder_id"]).to_numpy()
+
+
+def _narrowed(queries: pa.Table, best: pa.Table, k: int) -> pa.Table:
+    """Cut the ``radius`` of each query that has ``k`` pairs among the ``best`` to the distance of the last."""
+    last = best.filter(_ranks(best) == k)
+    reached = last["distance"].take(pc.index_in(queries["bidder_id"], last["bidder_id"]))
+    return queries.drop_columns("radius").append_column("radius", pc.min_element_wise(queries["radius"], reached))
+
+
 def _in_place(column: pa.ChunkedArray, width: int) -> list[np.ndarray]:
     """Each sequence as a view of the memory that it arrived in."""
     batches = (StepBatch.from_arrow(chunk, width) for chunk in column.chunks)

@@ -2,7 +2,8 @@
 
 Sequences are put in an order that keeps similar ones together, and the order is cut into blocks of
 equal, bounded size. A task compares two blocks and emits only each sequence's best few candidates, so
-its work is bounded and no region of the space can be hot.
+its work is bounded and no region of the space can be hot. Whole sequences wait on the executor's local disk
+and are compared a few megabytes at a time, so a larger block of them takes no more memory.
 
 * The approximate search looks only within a sequence's own block, along several shifted Z-order curves.
   Its cost is n log n.
@@ -13,7 +14,7 @@ its work is bounded and no region of the space can be hot.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from gavelwatch.functions import distances
-from gavelwatch.functions.arrow import StepBatch, to_list_array
+from gavelwatch.functions.arrow import StepBatch, set_aside, to_list_array
 from gavelwatch.functions.sql import exprs
 from gavelwatch.operators.ordering import number_rows
 from gavelwatch.operators.pivot_index import CELL_ROWS, PivotIndex, build_index
@@ -156,8 +157,9 @@ class _Search:
         """Each point's nearest within its ``block`` on each ``curve``."""
         weights, k = self.weights, self.k
 
-        def search(block: pa.Table) -> pa.Table:
-            return distances.closest(block, block, weights, k)
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with set_aside(batches) as block:
+                yield from distances.closest_in_portions(block, block, weights, k)
 
         return (
             points.selectExpr("curve", "block", "bidder_id", "steps", "double('inf') AS radius")
