@@ -2,7 +2,7 @@
 
 import os
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -86,14 +86,18 @@ class StepBatch:
 
 @dataclass(frozen=True)
 class Portions:
-    """Rows that were ``set_aside``, as tables of about ``PORTION_BYTES``. Several passes may run at once."""
+    """Rows that were ``set_aside``, as tables of about ``PORTION_BYTES``. Several passes may run at once.
+
+    With a ``mask``, just the rows that it marks are read.
+    """
 
     pieces: pa.ipc.RecordBatchFileReader
+    mask: Callable[[pa.RecordBatch], pa.Array] | None = None
 
     def __iter__(self) -> Iterator[pa.Table]:
         held, size = [], 0
         for piece in map(self.pieces.get_batch, range(self.pieces.num_record_batches)):
-            held.append(piece)
+            held.append(piece.filter(self.mask(piece)) if self.mask else piece)
             size += held[-1].nbytes
             if size >= PORTION_BYTES:
                 yield pa.Table.from_batches(held)

@@ -19,11 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gavelwatch.functions import distances
-from gavelwatch.functions.arrow import StepBatch, set_aside, to_list_array
+from gavelwatch.functions.arrow import Portions, StepBatch, set_aside, to_list_array
 from gavelwatch.functions.sql import exprs
 from gavelwatch.operators.ordering import number_rows
 from gavelwatch.operators.pivot_index import CELL_ROWS, PivotIndex, build_index
@@ -78,12 +78,9 @@ def nearest_neighbours(
     return _nearest(pairs, k)
 
 
-def _per_visit(queries: DataFrame, candidates: DataFrame) -> PandasCogroupedOps:
-    left, right = (
-        side.toDF(*side.columns).repartition(task_count(side.sparkSession), "visited", "party")
-        for side in (queries, candidates)
-    )
-    return left.groupBy("visited", "party").cogroup(right.groupBy("visited", "party"))
+def _per_visit(rows: DataFrame) -> GroupedData:
+    spread = rows.toDF(*rows.columns).repartition(task_count(rows.sparkSession), "visited", "party")
+    return spread.groupBy("visited", "party")
 
 
 def _by_block(rows: np.ndarray, cells: np.ndarray, sizes: np.ndarray, block_rows: int, homes: np.ndarray) -> pa.Array:
@@ -201,8 +198,11 @@ class _Search:
             sides = zip((queries, candidates), distances.within_reach(queries, candidates, len(weights)))
             return pa.concat_tables(side.select(_VISIT).filter(is_near) for side, is_near in sides)
 
-        def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            return distances.closest(queries, candidates, weights, k)
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with set_aside(batches) as visit:
+                asking = Portions(visit.pieces, lambda rows: rows["radius"].is_valid())
+                offered = Portions(visit.pieces, lambda rows: rows["radius"].is_null())
+                yield from distances.closest_in_portions(asking, offered, weights, k)
 
         planned = plan_visits("steps", "radius", "block").alias("visits")
         visitors = materialize(searching.select("bidder_id", "sketch", "radius", planned))
@@ -214,9 +214,10 @@ class _Search:
         hosts = points.selectExpr("block AS visited", "cell", "bidder_id", "sketch", "double(NULL) AS radius")
         every_party = F.expr("explode(sequence(0, parties - 1))")
         candidates = lookup(hosts, parties, ["visited"], "inner").withColumn("party", every_party)
-        in_doubt = materialize(_per_visit(queries, candidates).applyInArrow(screen, queries.select(_VISIT).schema))
+        meetings = _per_visit(queries).cogroup(_per_visit(candidates))
+        in_doubt = materialize(meetings.applyInArrow(screen, queries.select(_VISIT).schema))
         whole = in_doubt.join(points.select("bidder_id", "steps"), "bidder_id")
-        return _per_visit(whole.where("radius IS NOT NULL"), whole.where("radius IS NULL")).applyInArrow(search, _PAIRS)
+        return _per_visit(whole).applyInArrow(search, _PAIRS)
 
     def _among_copies(self, copied: DataFrame, points: DataFrame) -> DataFrame:
         """A point with ``k`` equal ones needs no search: its nearest are the lowest ids among them."""

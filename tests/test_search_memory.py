@@ -38,6 +38,10 @@ def test_a_large_block_is_searched_in_small_portions(spark, monkeypatch):
     assert_searched_in_small_portions(spark, monkeypatch, 600, block_rows=600)
 
 
+def test_a_large_visit_to_another_block_is_searched_in_small_portions(spark, monkeypatch):
+    assert_searched_in_small_portions(spark, monkeypatch, 900, block_rows=450)
+
+
 def test_a_block_of_three_times_the_size_takes_no_more_memory():
     def peak_for(count):
         batches = packed_block([500] * count).to_batches()
