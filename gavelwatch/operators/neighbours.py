@@ -73,6 +73,7 @@ def nearest_neighbours(
         pairs = search.within_blocks(points.selectExpr("*", "0 AS curve", "0 AS block"), curves=1)
     else:
         points = store_packed(points, len(scale))
+        # Both searches store what their tasks find, so no Python work is left for an action outside this block.
         with small_batches(sequences.sparkSession):
             pairs = _each_once(search.exact(points, cell_rows) if exact else search.approximate(points))
     return _nearest(pairs, k)
@@ -122,7 +123,7 @@ class _Search:
     def approximate(self, points: DataFrame) -> DataFrame:
         """The best of each point's own blocks. More blocks need more curves for the same recall."""
         curves = math.ceil(1.5 * math.log2(self.blocks))
-        return self.within_blocks(self._with_blocks(points, curves), curves)
+        return materialize(self.within_blocks(self._with_blocks(points, curves), curves))
 
     def exact(self, points: DataFrame, cell_rows: int) -> DataFrame:
         """Pairs that include each point's true nearest."""
@@ -217,7 +218,7 @@ class _Search:
         meetings = _per_visit(queries).cogroup(_per_visit(candidates))
         in_doubt = materialize(meetings.applyInArrow(screen, queries.select(_VISIT).schema))
         whole = in_doubt.join(points.select("bidder_id", "steps"), "bidder_id")
-        return _per_visit(whole).applyInArrow(search, _PAIRS)
+        return materialize(_per_visit(whole).applyInArrow(search, _PAIRS))
 
     def _among_copies(self, copied: DataFrame, points: DataFrame) -> DataFrame:
         """A point with ``k`` equal ones needs no search: its nearest are the lowest ids among them."""

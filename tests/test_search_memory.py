@@ -7,8 +7,10 @@ import pytest
 from gavelwatch.functions import arrow, distances
 from gavelwatch.functions.arrow import StepBatch
 from gavelwatch.operators import neighbours
+from gavelwatch.operators.smote import synthesize_bots
+from gavelwatch.session import BATCH_BYTES
 from gavelwatch.sources.scratch import materialize
-from tests.support import assert_same_rows, peak_bytes
+from tests.support import assert_same_rows, peak_bytes, settings
 from tests.test_task_memory import SCALER, sequence_table
 
 WEIGHTS = np.ones(8)
@@ -66,3 +68,19 @@ def test_portions_keep_the_lowest_ids_among_ties(monkeypatch, k):
         assert len(list(block)) == 7
         found = pa.Table.from_batches(distances.closest_in_portions(block, block, WEIGHTS, k))
     assert_same_rows(found, distances.closest(table, table, WEIGHTS, k), rtol=0, atol=0)
+
+
+@pytest.mark.parametrize("exact", ["true", "false"])
+def test_the_search_for_synthetic_bots_takes_small_batches_to_its_end(spark, monkeypatch, exact):
+    set_aside, limit = arrow.set_aside, 1.1 * int(BATCH_BYTES[1])
+
+    def checked(batch):
+        if batch.nbytes > limit:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    monkeypatch.setattr(neighbours, "set_aside", lambda batches: set_aside(map(checked, batches)))
+    rows = spark.createDataFrame(sequence_table([500] * 520 + [1] * 530))
+    sequences = materialize(rows.selectExpr("*", "size(steps) AS length", "int(size(steps) > 1) AS outcome"))
+    with settings(spark, {"spark.gavelwatch.exactNeighbours": exact}):
+        assert synthesize_bots(sequences, SCALER).count() == 10
